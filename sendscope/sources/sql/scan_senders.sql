@@ -1,0 +1 @@
+SELECT * FROM sender_accounts

@@ -1,0 +1,55 @@
+"""Merging a micro-batch into a partitioned table by key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sendscope.operators.joins import lookup_join
+from sendscope.operators.metrics import stack
+from sendscope.sources.scratch import Scratch
+from sendscope.sources.versions import VersionedTable
+
+
+def upsert(
+    table: VersionedTable,
+    rows: DataFrame,
+    keys: Sequence[str],
+    scratch: Scratch,
+    *,
+    latest_by: Sequence[Column | str] = (),
+    earliest_by: Sequence[Column | str] = (),
+    search_from: str = "",
+) -> None:
+    """Let each of `rows` replace the stored rows with its `keys`, or add it if there are none.
+
+    The stored rows are found by reading only their keys. Then just the partitions that lose or
+    gain a row are rewritten, and with time-based partitions those are the last few.
+
+    Args:
+        rows: A written table with one row per key, none of them null.
+        latest_by: Replace a stored row only by one that is greater in these columns.
+        earliest_by: Replace a stored row only by one that is smaller in these columns.
+        search_from: The first partition that can hold any of the keys.
+    """
+    keys, label = list(keys), table.partitioning().label()
+    rank = F.struct(*(latest_by or earliest_by or keys))
+    searched = table.read([name for name in table.partitions() if name >= search_from])
+    held = (
+        lookup_join(searched, rows.select(*keys), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.max(rank).alias("_held_rank"), F.collect_set(label).alias("_held_in"))
+    )
+    accepted = rows.join(held, keys, "left")
+    if latest_by or earliest_by:
+        wins = rank > F.col("_held_rank") if latest_by else rank < F.col("_held_rank")
+        accepted = accepted.where(F.col("_held_in").isNull() | wins)
+    accepted = scratch.materialize(accepted.drop("_held_rank"))
+
+    affected = F.array_append(F.coalesce("_held_in", F.array()), label)
+    touched = [row[0] for row in accepted.select(F.explode(affected)).distinct().collect()]
+    if touched:
+        unchanged = lookup_join(table.read(touched), accepted.select(*keys), keys, "left_anti")
+        table.replace_partitions(stack([unchanged, accepted.drop("_held_in")]), touched)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ from sendscope.dimensions import INTENT, OTHER_INDUSTRY, PROSPECTING
 from sendscope.functions.addresses import provider_domain
 from sendscope.settings import Settings
 
+_SQL_TYPES = {str: "string", int: "int", float: "double"}
+
 
 def was_sent() -> Column:
     return F.expr("send_status = 'sent'")
@@ -60,12 +63,13 @@ def recipient_class_of(address: str, mx_provider: str, settings: Settings) -> Co
     )
 
 
-def mapped(key: Column, mapping: Mapping[str, object]) -> Column:
+def mapped(key: Column, mapping: Mapping[str, str | int | float]) -> Column:
     """The value that a small mapping holds for `key`, or null."""
     if not mapping:
         return F.lit(None)
-    entries = [F.lit(item) for entry in mapping.items() for item in entry]
-    return F.try_element_at(F.create_map(*entries), key)
+    kind = _SQL_TYPES[type(next(iter(mapping.values())))]
+    # Spark folds the JSON into a constant, and one literal is far cheaper to build than many.
+    return F.try_element_at(F.from_json(F.lit(json.dumps(mapping)), f"map<string, {kind}>"), key)
 
 
 def not_among(column: str, allowed: Sequence[str]) -> Column:

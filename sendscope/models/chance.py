@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from sendscope.session import run_concurrently
+from sendscope.session import run_for_each
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import Version, VersionedOutput
 
@@ -66,7 +66,7 @@ class ChanceModel(VersionedOutput):
                 own = patterns.where(F.col("_segment") == row.name)
                 regression.fit(_hashed(own, features)).save(f"{self.root}/{folders[row.name]}")
 
-            run_concurrently(self.spark, fit, learnable)
+            run_for_each(self.spark, fit, learnable)
         layout = {
             "features": list(features),
             "segment": segment,
@@ -81,7 +81,7 @@ class ChanceModel(VersionedOutput):
         segment = F.expr(version.layout["segment"])
         chances = {key: F.lit(rate) for key, rate in version.layout["base_rates"].items()}
         paths = [f"{self.root}/{folder}" for folder in version.folders.values()]
-        models = run_concurrently(self.spark, LogisticRegressionModel.load, paths)
+        models = run_for_each(self.spark, LogisticRegressionModel.load, paths)
 
         scored = _hashed(rows, version.layout["features"])
         for place, (key, model) in enumerate(zip(version.folders, models, strict=True)):

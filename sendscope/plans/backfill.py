@@ -19,7 +19,7 @@ from sendscope.operators.filters import eligible_sends, sent_in_weeks
 from sendscope.operators.metrics import side_by_side
 from sendscope.plans.ingest import send_weeks
 from sendscope.reports.sections import SUMMARY_KEYS, summary
-from sendscope.session import run_concurrently
+from sendscope.session import run_for_each
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import VersionedTable, by_week
@@ -108,4 +108,4 @@ class ReportArchive:
             table = self._sections[name].create(rows.schema, by_week("report_week"))
             table.replace_partitions(rows, [week.isoformat() for week in weeks])
 
-        run_concurrently(cube.sparkSession, write, SUMMARY_KEYS)
+        run_for_each(cube.sparkSession, write, SUMMARY_KEYS)

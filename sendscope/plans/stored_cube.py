@@ -13,7 +13,7 @@ from sendscope.operators import merge
 from sendscope.operators.cube import build_cube
 from sendscope.operators.filters import sent_in_weeks
 from sendscope.plans.ingest import send_weeks, sends_matching
-from sendscope.session import run_concurrently
+from sendscope.session import run_for_each
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import UNDATED, Notes, VersionedTable, by_week
@@ -45,7 +45,7 @@ def pending_changes(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> Changes:
     """Work out the weeks that hold either version of a synced send, or a send of a new lead."""
-    versions, added = run_concurrently(
+    versions, added = run_for_each(
         sends.sparkSession,
         scratch.materialize,
         [merge.latest_versions(feed), merge.new_leads(leads, deliveries, settings)],

@@ -10,7 +10,7 @@ from datetime import date
 from sendscope.plans.ingest import write_imported_leads, write_synced_sends
 from sendscope.plans.publish import publish_from_cube
 from sendscope.plans.stored_cube import CUBE_TABLE, store_cube
-from sendscope.session import run_concurrently
+from sendscope.session import run_for_each
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SENDERS, SENDS
 from sendscope.sources.versions import Bundle, Notes, VersionedOutput, VersionedTable
@@ -39,7 +39,7 @@ def sync_to_report(
     # Tables that are updated in place change with every run, so they don't count as inputs.
     in_place = source.root == str(output).rstrip("/")
     inputs = [FEED, DELIVERIES, SENDERS] + ([] if in_place else [LEADS, SENDS])
-    state = dict(zip(inputs, run_concurrently(spark, source.fingerprint, inputs), strict=True))
+    state = dict(zip(inputs, run_for_each(spark, source.fingerprint, inputs), strict=True))
 
     _run_stage(
         leads,

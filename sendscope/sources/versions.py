@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sendscope.session import run_concurrently
+from sendscope.session import run_for_each
 from sendscope.sources.files import Folder
 
 Notes = Mapping[str, Any]
@@ -219,7 +219,7 @@ class Bundle(VersionedOutput):
         """Replace everything published before with `datasets`."""
         number, parent = self.next_number(), self.new_folder()
         folders = {name: f"{parent}/{name}" for name in datasets}
-        run_concurrently(
+        run_for_each(
             self.spark,
             lambda name: datasets[name].write.parquet(f"{self.root}/{folders[name]}"),
             datasets,
@@ -230,7 +230,7 @@ class Bundle(VersionedOutput):
 
     def export_csv(self, target: str) -> None:
         """Copy each dataset to a new folder `<target>/<name>`, for readers with a spreadsheet."""
-        run_concurrently(
+        run_for_each(
             self.spark,
             lambda name: write_csv(self.read(name), f"{target}/{name}"),
             self.names(),

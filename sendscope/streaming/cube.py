@@ -17,6 +17,7 @@ from sendscope.operators.filters import week_range
 from sendscope.operators.merge import FEED_ORDER, latest_versions
 from sendscope.plans.ingest import quarantine_path
 from sendscope.plans.stored_cube import CUBE_TABLE, store_cube
+from sendscope.session import run_together
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.schemas import FEED, SCHEMAS, SENDS
 from sendscope.sources.versions import VersionedTable, by_week
@@ -58,16 +59,19 @@ def stream_cube_refresh(
     after_refresh(cube)
 
     def refresh(batch: Batch) -> None:
-        quarantine(batch, "send_id", quarantine_path(output, FEED))
-        versions = batch.scratch.materialize(latest_versions(batch.rows))
+        versions, last_sync, _ = run_together(
+            spark,
+            lambda: batch.scratch.materialize(latest_versions(batch.rows)),
+            lambda: batch.rows.agg(F.max("synced_at")).first()[0],
+            lambda: quarantine(batch, "send_id", quarantine_path(output, FEED)),
+        )
         upsert(log, versions, ["send_id"], batch.scratch, latest_by=FEED_ORDER)
 
         weeks = sorted(log.changed_since(cube.notes()["log_version"]))
-        sync_times = [synced_through(cube), batch.rows.agg(F.max("synced_at")).first()[0]]
         notes = {
             "log_version": log.current().number,
             "refreshed_weeks": weeks,
-            "synced_through": max(filter(None, sync_times), default=None),
+            "synced_through": max(filter(None, [synced_through(cube), last_sync]), default=None),
         }
         cube.replace_partitions(build_cube(log.read(weeks), leads, senders, settings), weeks, notes)
         after_refresh(cube)

@@ -12,6 +12,7 @@ from sendscope.operators.joins import lookup_join
 from sendscope.operators.merge import delivered_leads
 from sendscope.operators.metrics import stack
 from sendscope.plans.ingest import quarantine_path
+from sendscope.session import run_together
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.schemas import DELIVERIES, FEED, LEADS
 from sendscope.sources.versions import VersionedTable, by_week
@@ -46,16 +47,15 @@ def stream_lead_import(
         table.overwrite(leads.withColumns(original), by_week("created_at"))
 
     def add_leads(batch: Batch) -> None:
-        quarantine(batch, "lead_id", quarantine_path(output, DELIVERIES))
-        delivered = delivered_leads(batch.rows, settings).withColumn("is_new", F.lit(True))
-        # `is_new` comes first, so no delivery ever displaces one of the original leads.
-        upsert(
-            table,
-            batch.scratch.materialize(delivered),
-            ["lead_id"],
-            batch.scratch,
-            earliest_by=["is_new", "created_at", "delivery_row_id"],
+        candidates = delivered_leads(batch.rows, settings).withColumn("is_new", F.lit(True))
+        delivered, _ = run_together(
+            spark,
+            lambda: batch.scratch.materialize(candidates),
+            lambda: quarantine(batch, "lead_id", quarantine_path(output, DELIVERIES)),
         )
+        # `is_new` comes first, so no delivery ever displaces one of the original leads.
+        seniority = ["is_new", "created_at", "delivery_row_id"]
+        upsert(table, delivered, ["lead_id"], batch.scratch, earliest_by=seniority)
 
     deliveries = read_arrivals(spark, DELIVERIES, landing, pace)
     return start_job(deliveries, add_leads, f"{output}/checkpoints/{LEADS}", pace)

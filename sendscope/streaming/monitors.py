@@ -84,10 +84,11 @@ def stream_send_lifecycle(
     table = VersionedTable(spark, f"{output}/{LIFECYCLE_TABLE}").create(lifecycles.schema, first_week)
 
     def publish(batch: Batch) -> None:
+        changed = batch.scratch.materialize(batch.rows)
         # A send's first sync only ever moves earlier, so it cannot be stored in an older week.
-        earliest = batch.rows.agg(F.min(first_week.label())).first()[0]
+        earliest = changed.agg(F.min(first_week.label())).first()[0]
         if earliest:
-            upsert(table, batch.rows, ["send_id"], batch.scratch, search_from=earliest)
+            upsert(table, changed, ["send_id"], batch.scratch, search_from=earliest)
 
     checkpoint = f"{output}/checkpoints/{LIFECYCLE_TABLE}"
     return start_job(lifecycles, publish, checkpoint, pace, "update", large_state=True)

@@ -68,15 +68,12 @@ def start_job(
     *,
     large_state: bool = False,
 ) -> StreamingQuery:
-    """Pass each micro-batch of `stream` to `handle`, which must tolerate getting one twice.
-
-    The batch is written down first, so its state is updated once however often it is read.
-    """
+    """Pass each micro-batch of `stream` to `handle`, which must tolerate getting one twice."""
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
-            handle(Batch(scratch.materialize(rows), number, scratch))
+            handle(Batch(rows, number, scratch))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)

@@ -1,4 +1,4 @@
-"""Finding the test tables, and comparing results with DuckDB and with each other."""
+"""Finding the test tables, comparing results, and interrupting jobs."""
 
 from __future__ import annotations
 
@@ -6,12 +6,20 @@ import math
 import os
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from sendscope.sources.schemas import SCHEMAS
+from sendscope.sources.versions import VersionedOutput
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -83,6 +91,28 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_commit(suffix: str, after: int = 0) -> Iterator[None]:
+    """Kill the job when it is about to publish to a root ending in `suffix`.
+
+    The first `after` such versions still go through.
+    """
+    commit, passes = VersionedOutput.commit, count()
+
+    def interrupted(output: VersionedOutput, *arguments: object) -> None:
+        if output.root.endswith(suffix) and next(passes) >= after:
+            raise Stopped(f"Stopped before publishing {suffix}")
+        commit(output, *arguments)
+
+    with patch.object(VersionedOutput, "commit", interrupted):
+        with pytest.raises((Stopped, StreamingQueryException), match="Stopped before publishing"):
+            yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

@@ -135,7 +135,10 @@ def approx_top_recipient_domains(enriched: DataFrame, min_share: float = 0.005)
     )
     frequent = sketches.withColumn("top", F.expr(f"explode(approx_top_k_estimate(sketch, {most}))"))
     return frequent.selectExpr(
-        "recipient_class", "top.item AS recipient_domain", "class_sends", "top.count AS approx_sends"
+        "recipient_class",
+        "top.item AS recipient_domain",
+        "class_sends",
+        "top.count AS approx_sends",
     ).where(F.col("approx_sends") >= (min_share - slack) * F.col("class_sends"))
 
 

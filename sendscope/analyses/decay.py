@@ -16,7 +16,13 @@ from sendscope.dimensions import CELL
 from sendscope.functions.ratios import exact_product, percent, share, whole_ratio, without_noise
 from sendscope.operators.filters import trailing_weeks
 from sendscope.operators.metrics import min_sample_guard, sum_counts
-from sendscope.operators.windows import ascending, one_week_earlier, weekly_series, weeks_back
+from sendscope.operators.windows import (
+    ascending,
+    one_week_earlier,
+    weekly_series,
+    weeks_back,
+    with_group_totals,
+)
 
 MIN_WEEKLY_SENDS = 5_000
 HISTORY_WEEKS = 12
@@ -118,7 +124,8 @@ def source_resilience(
         )
         .where(F.col("weeks_with_data") >= min_weeks)
     )
-    slope_error = F.sqrt(share("greatest(variance_ratio - slope * slope, 0)", "weeks_with_data - 2"))
+    unexplained = "greatest(variance_ratio - slope * slope, 0)"
+    slope_error = F.sqrt(share(unexplained, "weeks_with_data - 2"))
     label = (
         F.when(F.col("slope") < -z * slope_error, "degrading")
         .when(F.col("cv") > max_cv, "volatile")
@@ -275,3 +282,31 @@ def reply_signal_diagnosis(cube: DataFrame, min_change_pct: float = 10) -> DataF
         auto_change.alias("auto_change_pct"),
         label.alias("label"),
     )
+
+
+def reply_change_decomposition(cube: DataFrame) -> DataFrame:
+    """Split each cohort's weekly change in HRR, in points, into a rate part and a mix part.
+
+    An average can fall while every cell holds steady, just because volume moved to weaker cells.
+    `rate_points` is the change within the cells that were mailed in both weeks, each weighted by
+    its mean share of the volume (Kitagawa, 1955). `mix_points` is the rest.
+    """
+    counts = ["sends", "human_replies"]
+    cohort_week = ["cohort_type", "send_week"]
+    cells = with_group_totals(weekly_hrr(cube, CELL), "cohort", cohort_week, ["sends"]).withColumns(
+        {"rate": share("100 * human_replies", "sends"), "weight": share("sends", "cohort_sends")}
+    )
+    mean_weight = (F.col("weight") + one_week_earlier("weight", CELL)) / 2
+    within_cell = mean_weight * (F.col("rate") - one_week_earlier("rate", CELL))
+    weekly = sum_counts(
+        cells.withColumn("within", F.coalesce(within_cell, F.lit(0.0))),
+        cohort_week,
+        [*counts, "within"],
+    ).withColumn("rate", share("100 * human_replies", "sends"))
+    changed = weekly.withColumn("change", F.col("rate") - one_week_earlier("rate", ["cohort_type"]))
+    return changed.dropna(subset="change").select(
+        *cohort_week,
+        without_noise(F.col("change")).alias("change_points"),
+        without_noise(F.col("within")).alias("rate_points"),
+        without_noise(F.col("change") - F.col("within")).alias("mix_points"),
+    )

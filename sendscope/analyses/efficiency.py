@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendscope.dimensions import CELL, COHORTS
@@ -120,6 +120,21 @@ def efficiency_outliers(
     )
 
 
+def opportunity_concentration(cube: DataFrame) -> DataFrame:
+    """How few of a cohort's sends bring how many of its opportunities.
+
+    Each cell shows the cohort's shares in all cells that convert at least as well as it does.
+    """
+    cells = with_group_totals(sum_counts(cube, CELL, _YIELD), "cohort", ["cohort_type"], _YIELD)
+    as_good = Window.partitionBy("cohort_type").orderBy(share("opportunities", "sends").desc())
+
+    def cumulative(count: str) -> Column:
+        so_far = F.try_divide(100 * F.sum(count).over(as_good), F.col(f"cohort_{count}"))
+        return so_far.alias(f"cumulative_{count}_pct")
+
+    return cells.select(*CELL, *_YIELD, *map(cumulative, _YIELD))
+
+
 def source_kill_review(cube: DataFrame, min_sends: int = MIN_CELL_SENDS) -> DataFrame:
     """The cells of each source that converts worse than its cohort, with a verdict on each.
 
@@ -129,7 +144,7 @@ def source_kill_review(cube: DataFrame, min_sends: int = MIN_CELL_SENDS) -> Data
     cells = with_group_totals(sum_counts(cube, CELL, _YIELD), "cohort", ["cohort_type"], _YIELD)
     cells = with_group_totals(cells, "source", ["cohort_type", "lead_source"], _YIELD)
 
-    def below_cohort(prefix: str):
+    def below_cohort(prefix: str) -> Column:
         own = exact_product(f"{prefix}opportunities", "cohort_sends")
         return own < exact_product("cohort_opportunities", f"{prefix}sends")
 

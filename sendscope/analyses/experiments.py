@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 from itertools import combinations, product
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sendscope.analyses.decay import MIN_HISTORY_WEEKS, weekly_hrr
+from sendscope.dimensions import CELL
 from sendscope.functions.ratios import exact_product, percent, share, without_noise
-from sendscope.functions.statistics import Z_95, rate_variance
+from sendscope.functions.statistics import Z_95, pooled_z_score, rate_variance
 from sendscope.operators.enrich import lead_dimensions
 from sendscope.operators.filters import trailing_weeks, unmailed_leads
 from sendscope.operators.metrics import sum_counts
 from sendscope.operators.running import number_rows
 from sendscope.operators.windows import ascending
 from sendscope.settings import DEFAULT_SETTINGS, Settings
+from sendscope.sources.scratch import materialize
 
 # A variant tag gives the level, 1 or 2, of the subject, the body and the call to action.
 FACTORS = "SBC"
@@ -47,28 +51,84 @@ def power_baseline(cube: DataFrame, as_of: date | None = None, weeks: int = 8) -
     )
 
 
+@dataclass(frozen=True)
+class Sensitivity:
+    """The relative `lift` in HRR that a test must detect, at two-sided `alpha` and `power`."""
+
+    lift: float = 0.20
+    alpha: float = 0.05
+    power: float = 0.80
+
+    def __post_init__(self) -> None:
+        if self.lift == 0 or self.lift < -1:
+            raise ValueError("The lift must be a non-zero change of at least -1")
+
+    def sends_per_arm(self, replies: str, sends: str) -> Column:
+        """The unrounded size of each arm; null without replies or if the lift would exceed 100%.
+
+        This is the normal approximation for two proportions (Lachin, Controlled Clinical Trials 2,
+        1981).
+        """
+        z_alpha, z_power = map(NormalDist().inv_cdf, (1 - self.alpha / 2, self.power))
+        control = share(replies, sends)
+        treated = control * (1 + self.lift)
+        pooled = (control + treated) / 2
+        without_effect = F.sqrt(2 * pooled * (1 - pooled))
+        with_effect = F.sqrt(control * (1 - control) + treated * (1 - treated))
+        root = F.try_divide(z_alpha * without_effect + z_power * with_effect, treated - control)
+        reachable = exact_product(1 + Decimal(str(self.lift)), replies) <= F.col(sends)
+        return F.when(reachable, F.pow(root, 2))
+
+
+DEFAULT_SENSITIVITY = Sensitivity()
+
+
 def sample_size_per_arm(
-    baseline: DataFrame, lift: float = 0.20, alpha: float = 0.05, power: float = 0.80
+    baseline: DataFrame, sensitivity: Sensitivity = DEFAULT_SENSITIVITY
 ) -> DataFrame:
-    """The sends each arm needs to detect a relative `lift` on each row of `power_baseline`.
+    """The sends that each arm of a test needs, for each row of `power_baseline`."""
+    size = F.ceil(sensitivity.sends_per_arm("total_replies", "total_sends_8_weeks"))
+    return baseline.select("cohort_type", "sender_esp", "baseline_hrr_pct", size.alias("n_per_arm"))
 
-    This is the two-sided normal approximation for two proportions (Lachin, Controlled Clinical
-    Trials 2, 1981). It is null without replies, or if the lifted rate would exceed 100%.
+
+def cell_test_feasibility(
+    cube: DataFrame,
+    sensitivity: Sensitivity = DEFAULT_SENSITIVITY,
+    arms: int = 2,
+    min_weeks: int = MIN_HISTORY_WEEKS,
+) -> DataFrame:
+    """How many sends, and how many weeks at its usual volume, a test inside each cell takes.
+
+    `dispersion` is how much more the cell's weekly HRR varies than sampling alone explains
+    (Pearson's chi-square per degree of freedom). Above 1, it raises the sample size in proportion.
     """
-    if lift == 0 or lift < -1:
-        raise ValueError("The lift must be a non-zero change of at least -1")
-    z_alpha, z_power = NormalDist().inv_cdf(1 - alpha / 2), NormalDist().inv_cdf(power)
-    control = share("total_replies", "total_sends_8_weeks")
-    treated = control * (1 + lift)
-    pooled = (control + treated) / 2
-    spread = z_alpha * F.sqrt(2 * pooled * (1 - pooled)) + z_power * F.sqrt(
-        control * (1 - control) + treated * (1 - treated)
+    cells = (
+        weekly_hrr(cube, CELL)
+        .groupBy(*CELL)
+        .agg(
+            F.count("*").alias("weeks_with_data"),
+            F.sum("sends").alias("sends"),
+            F.sum("human_replies").alias("human_replies"),
+            F.expr("sum(human_replies / sends * human_replies) AS weighted_squares"),
+        )
+        .where(F.col("weeks_with_data") >= min_weeks)
+        .withColumn("rate", share("human_replies", "sends"))
+    )
+    dispersion = share(
+        "weighted_squares - rate * human_replies", "rate * (1 - rate) * (weeks_with_data - 1)"
     )
-    reachable = exact_product(1 + Decimal(str(lift)), "total_replies") <= F.col("total_sends_8_weeks")
-    size = F.ceil(F.pow(F.try_divide(spread, treated - control), 2))
-    return baseline.select(
-        "cohort_type", "sender_esp", "baseline_hrr_pct", F.when(reachable, size).alias("n_per_arm")
+    inflation = F.greatest(dispersion, F.lit(1.0))
+    size = F.ceil(inflation * sensitivity.sends_per_arm("human_replies", "sends"))
+    sized = cells.select(
+        *CELL,
+        "weeks_with_data",
+        "sends",
+        "human_replies",
+        without_noise(dispersion).alias("dispersion"),
+        size.alias("n_per_arm"),
     )
+    duration = share(f"{arms:d} * n_per_arm * weeks_with_data", "sends")
+    return sized.withColumn("weeks_needed", F.ceil(duration))
 
 
 def variant_ab_test(variant_cube: DataFrame, control: str = CONTROL, z: float = Z_95) -> DataFrame:
@@ -90,12 +150,9 @@ def variant_ab_test(variant_cube: DataFrame, control: str = CONTROL, z: float =
     ).where(~is_control & F.col("control_sends").isNotNull())
 
     control_rate = share("control_replies", "control_sends")
-    gain = share("human_replies", "sends") - control_rate
-    pooled = share("human_replies + control_replies", "sends + control_sends")
-    error = F.sqrt(pooled * (1 - pooled) * F.expr("1 / sends + 1 / control_sends"))
-    scored = paired.withColumns(
-        {"lift_pct": F.try_divide(100 * gain, control_rate), "z_score": F.try_divide(gain, error)}
-    )
+    lift = F.try_divide(100 * (share("human_replies", "sends") - control_rate), control_rate)
+    z_score = pooled_z_score("human_replies", "sends", "control_replies", "control_sends")
+    scored = paired.withColumns({"lift_pct": lift, "z_score": z_score})
     return scored.withColumn("significant", (F.abs("z_score") > z).eqNullSafe(True))
 
 
@@ -144,6 +201,7 @@ def factorial_test_assignment(
     """
     stratum = ["cohort_type", "lead_source", "industry"]
     waiting = lead_dimensions(unmailed_leads(leads, sends), settings).select("lead_id", *stratum)
-    shuffled = number_rows(waiting, stratum, [F.xxhash64(F.lit(seed), "lead_id"), "lead_id"], "turn")
+    by_chance = [F.xxhash64(F.lit(seed), "lead_id"), "lead_id"]
+    shuffled = number_rows(materialize(waiting), stratum, by_chance, "turn")
     arm = F.pmod(F.col("turn") + F.hash(F.lit(seed), *stratum), len(arms)).cast("int")
     return shuffled.select("lead_id", *stratum, F.get(F.lit(list(arms)), arm).alias("copy_variant"))

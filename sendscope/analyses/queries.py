@@ -13,12 +13,15 @@ from sendscope.analyses import (
     economics,
     efficiency,
     experiments,
+    list_health,
     routing,
     send_level,
     settling,
 )
 from sendscope.functions.weeks import weeks_before
 from sendscope.operators.cube import build_cube
+from sendscope.operators.enrich import attributed_sends
+from sendscope.operators.filters import sends_in_week_range
 from sendscope.operators.metrics import stack
 from sendscope.presets import (
     AS_OF,
@@ -77,6 +80,11 @@ def efficiency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return efficiency.efficiency_outliers(cube, min_sends=SMALL_VOLUME_CELL_SENDS)
 
 
+def opportunity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each cohort's sends and opportunities that its best cells hold."""
+    return efficiency.opportunity_concentration(cube_of(spark, data_dir))
+
+
 def source_kill_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cells of each weak source drag it down, and which are worth keeping."""
     return efficiency.source_kill_review(cube_of(spark, data_dir), SMALL_VOLUME_CELL_SENDS)
@@ -165,6 +173,11 @@ def reply_signal_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return decay.reply_signal_diagnosis(cube_of(spark, data_dir))
 
 
+def reply_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each weekly move in reply rate came from the cells and how much from the mix."""
+    return decay.reply_change_decomposition(cube_of(spark, data_dir))
+
+
 def power_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-week reply rate and its standard error, per cohort and platform."""
     return experiments.power_baseline(_last_weeks(spark, data_dir, 8))
@@ -175,6 +188,11 @@ def sample_size_per_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.sample_size_per_arm(power_baseline(spark, data_dir))
 
 
+def cell_test_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sends and weeks that a two-armed test takes in each cell, given its last twelve weeks."""
+    return experiments.cell_test_feasibility(_last_weeks(spark, data_dir, decay.HISTORY_WEEKS))
+
+
 def variant_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each copy variant's reply rate tested against the control's."""
     return experiments.variant_ab_test(cube_of(spark, data_dir, extra_dimensions=["copy_variant"]))
@@ -219,6 +237,28 @@ def sender_domain_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return send_level.sender_domain_health(tables.sends, tables.senders)
 
 
+def sender_account_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's bounces in the last four weeks, against the rest of its platform."""
+    tables = Warehouse(spark, data_dir)
+    recent = sends_in_week_range(tables.sends, weeks_before(AS_OF, 4))
+    return list_health.sender_account_health(attributed_sends(recent, tables.senders))
+
+
+def list_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How results change with the number of weeks in which a mailbox was mailed before."""
+    return list_health.list_saturation(enriched_of(spark, data_dir))
+
+
+def delivery_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's leads from each source, against that source's other deliveries."""
+    return list_health.delivery_batch_quality(enriched_of(spark, data_dir))
+
+
+def sends_after_bounce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mail that still went to mailboxes which had already bounced."""
+    return list_health.sends_after_bounce(enriched_of(spark, data_dir))
+
+
 def cost_per_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of an opportunity for each cohort, source and platform."""
     tables = Warehouse(spark, data_dir)

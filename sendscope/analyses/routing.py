@@ -67,7 +67,10 @@ def sender_migration_impact(cube: DataFrame, z: float = Z_95) -> DataFrame:
     """
     platforms = sum_counts(cube.where("sender_esp IS NOT NULL"), ["cohort_type", "sender_esp"])
     rated = platforms.withColumns(
-        {"rate": share("opportunities", "sends"), "variance": rate_variance("opportunities", "sends")}
+        {
+            "rate": share("opportunities", "sends"),
+            "variance": rate_variance("opportunities", "sends"),
+        }
     )
     best_first = Window.partitionBy("cohort_type").orderBy(F.desc("rate"), "sender_esp")
     best = F.first(F.struct("sender_esp", "rate", "variance")).over(best_first)

@@ -24,7 +24,9 @@ from sendscope.operators.windows import ascending, one_week_earlier
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 
 
-def send_level_rollup(enriched: DataFrame, grains: Sequence[str] = ("campaign", "lead")) -> DataFrame:
+def send_level_rollup(
+    enriched: DataFrame, grains: Sequence[str] = ("campaign", "lead")
+) -> DataFrame:
     """Counts and metrics per cohort and `<grain>_id`, for all `grains` in one pass."""
     entities = F.array(
         *(F.expr(f"struct('{grain}' AS grain, {grain}_id AS entity_id)") for grain in grains)
@@ -59,7 +61,8 @@ def sequence_step_performance(
         parts.append(number_rows(distinct_sends, sequence, ascending(*order), "step"))
 
     steps = sum_counts(stack(parts), keys, ["sends", "human_replies", "opportunities"])
-    return steps.select("*", percent("human_replies", "sends", 4).alias("hrr_pct"), emails_per_opp())
+    reply_rate = percent("human_replies", "sends", 4).alias("hrr_pct")
+    return steps.select("*", reply_rate, emails_per_opp())
 
 
 def sender_domain_health(sends: DataFrame, senders: DataFrame) -> DataFrame:

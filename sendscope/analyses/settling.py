@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendscope.functions.ratios import percent
@@ -24,7 +25,7 @@ def settled_rates(daily_cube: DataFrame, as_of: date, settle_days: int = SETTLE_
     """
     rates_through = as_of - timedelta(days=settle_days)
 
-    def settled(count: str):
+    def settled(count: str) -> Column:
         in_time = F.when(F.col("send_date") <= rates_through, F.col(count)).otherwise(0)
         return F.sum(in_time).alias(f"settled_{count}")
 
@@ -85,13 +86,13 @@ def late_outcome_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """The cohorts and weeks whose sends, replies or opportunities differ between two cubes."""
     keys = ["cohort_type", "send_week"]
     figures = {"sends": "sends", "replies": "human_replies", "opps": "opportunities"}
-    cubes = {"before": before, "after": after}
-    both = side_by_side(
-        keys,
-        *(
-            cube.selectExpr(*keys, *(f"{count} AS {name}_{side}" for name, count in figures.items()))
-            for side, cube in cubes.items()
-        ),
+
+    def side(cube: DataFrame, when: str) -> DataFrame:
+        return cube.selectExpr(*keys, *(f"{figures[name]} AS {name}_{when}" for name in figures))
+
+    pairs = [(f"{name}_before", f"{name}_after") for name in figures]
+    return (
+        side_by_side(keys, side(before, "before"), side(after, "after"))
+        .where(" OR ".join(f"{old} <> {new}" for old, new in pairs))
+        .select(*keys, *chain(*pairs))
     )
-    changed = " OR ".join(f"{name}_before <> {name}_after" for name in figures)
-    return both.where(changed).select(*keys, *(f"{name}_{side}" for name in figures for side in cubes))

@@ -25,6 +25,14 @@ def rate_variance(successes: str, trials: str) -> Column:
     return rate * (1 - rate) / F.col(trials)
 
 
+def pooled_z_score(successes: str, trials: str, other_successes: str, other_trials: str) -> Column:
+    """One rate minus another, in standard errors of their pooled rate; null if that is 0."""
+    gap = share(successes, trials) - share(other_successes, other_trials)
+    pooled = share(f"{successes} + {other_successes}", f"{trials} + {other_trials}")
+    variance = pooled * (1 - pooled) * (share("1", trials) + share("1", other_trials))
+    return F.try_divide(gap, F.sqrt(variance))
+
+
 def _stirling_remainder(z: Column) -> Column:
     """`ln Gamma(z)` minus Stirling's approximation of it."""
 

@@ -93,14 +93,12 @@ def volume_allocation_plan(
     best_first = [F.desc("shrunk_rate_pct"), "unit_cost", *CELL]
     same_leads = Window.partitionBy("lead_source", "recipient_class").orderBy(*best_first)
     supply = F.floor(F.col("unmailed_leads") * F.col("class_share") * limits.sends_per_lead)
-
-    def granted(request: str, requested_so_far, available):
-        left = available - (requested_so_far - F.col(request))
-        return F.greatest(F.least(F.col(request), left), F.lit(0))
-
-    supplied = options.withColumn("supplied", granted("wanted", F.sum("wanted").over(same_leads), supply))
-    queued = running_total(supplied, [], best_first, F.col("supplied"), "queued")
-    plan = queued.withColumn("extra", granted("supplied", F.col("queued"), F.lit(volume - reserved)))
+    supplied = _granted("wanted", F.sum("wanted").over(same_leads), supply)
+    queue = running_total(
+        options.withColumn("supplied", supplied), [], best_first, F.col("supplied"), "queued"
+    )
+    spare = F.lit(volume - reserved)
+    plan = queue.withColumn("extra", _granted("supplied", F.col("queued"), spare))
 
     planned = F.col("minimum") + F.col("extra")
     limited_by = (
@@ -119,3 +117,9 @@ def volume_allocation_plan(
         (planned * F.col("unit_cost")).alias("expected_cost"),
         limited_by.alias("limited_by"),
     )
+
+
+def _granted(request: str, requested_so_far: Column, available: Column) -> Column:
+    """How much of a row's `request` is met when `available` is handed out in row order."""
+    left = available - (requested_so_far - F.col(request))
+    return F.greatest(F.least(F.col(request), left), F.lit(0))

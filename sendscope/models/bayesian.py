@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 from numpy.polynomial import Chebyshev
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.analyses.decay import HISTORY_WEEKS
@@ -31,29 +31,29 @@ LogLikelihood = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def bayesian_decay_alerts(
-    cube: DataFrame, weeks: int = HISTORY_WEEKS, threshold: float = 0.025
+    cube: DataFrame,
+    weeks: int = HISTORY_WEEKS,
+    threshold: float = 0.025,
+    outcome: str = "human_replies",
 ) -> DataFrame:
     """How likely a cell was to get so few replies in a week, given its preceding `weeks`.
 
     The reply chance has a flat prior, updated by that history. This needs no minimum sample and
-    no grace period: a thin history simply makes few results surprising.
+    no grace period: a thin history simply makes few results surprising. That also makes it work
+    for an `outcome` as rare as `opportunities`.
     """
-    history = weeks_back(CELL, weeks, 1)
-    counts = ["sends", "human_replies"]
+    history, earlier = weeks_back(CELL, weeks, 1), f"history_{outcome.removeprefix('human_')}"
+    dated = cube.where("send_week IS NOT NULL")
     weekly = (
-        sum_counts(cube.where("send_week IS NOT NULL"), [*CELL, "send_week"], counts)
-        .withColumns(
-            {
-                "history_sends": F.sum("sends").over(history),
-                "history_replies": F.sum("human_replies").over(history),
-            }
-        )
+        sum_counts(dated, [*CELL, "send_week"], ["sends", outcome])
+        .withColumn("history_sends", F.sum("sends").over(history))
+        .withColumn(earlier, F.sum(outcome).over(history))
         .where("history_sends > 0")
     )
     # With whole-number parameters, the beta-binomial's lower tail is a hypergeometric upper tail.
     tail = hypergeometric_tail(
-        at_least=F.expr("double(history_replies + 1)"),
-        draws=F.expr("double(history_replies + 1 + human_replies)"),
+        at_least=F.expr(f"double({earlier} + 1)"),
+        draws=F.expr(f"double({earlier} + 1 + {outcome})"),
         marked=F.expr("double(history_sends + 1)"),
         unmarked=F.expr("double(sends)"),
     )
@@ -71,7 +71,7 @@ def cell_rate_shrinkage(cube: DataFrame) -> DataFrame:
     cells = materialize(sum_counts(cube, CELL, ["sends", "opportunities"]))
     priors = {cohort: _best_prior(curve) for cohort, curve in _log_likelihoods(cells).items()}
 
-    def parameter(place: int):
+    def parameter(place: int) -> Column:
         values = {cohort: prior[place] for cohort, prior in priors.items()}
         return mapped(F.col("cohort_type"), values).cast("double")
 
@@ -89,7 +89,8 @@ def _log_likelihoods(cells: DataFrame) -> dict[str, LogLikelihood]:
     """
     log_nodes = Chebyshev.basis(NODES, domain=_LOG_RANGE).roots()
     outcomes = cells.selectExpr(
-        "cohort_type", "posexplode(array(opportunities, sends - opportunities, sends)) AS (curve, n)"
+        "cohort_type",
+        "posexplode(array(opportunities, sends - opportunities, sends)) AS (curve, n)",
     )
     sums = (
         outcomes.where("n > 0")

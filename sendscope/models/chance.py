@@ -1,4 +1,4 @@
-"""A saved logistic model of a yes-or-no outcome, and how to judge its scores."""
+"""A saved logistic model of a yes-or-no outcome."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sendscope.session import run_for_each
@@ -100,34 +100,3 @@ def _hashed(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         inputCols=list(features), outputCol="_features", numFeatures=HASHED_FEATURES
     )
     return hasher.transform(rows)
-
-
-def score_quality(scored: DataFrame, label: str, score: str) -> DataFrame:
-    """Each cohort's labelled rows, observed and predicted rate, log loss and ROC area.
-
-    The area is computed on a histogram of the scores to six decimals, so it needs no sort of the
-    rows. It is null for a cohort that lacks either outcome.
-    """
-    loss = F.expr(f"-ln(if({label}, {score}, 1 - {score}))")
-    levels = (
-        scored.dropna(subset=label)
-        .groupBy("cohort_type", F.floor(F.col(score) * 1e6).alias("level"))
-        .agg(
-            F.count_if(label).alias("yes"),
-            F.count_if(~F.col(label)).alias("no"),
-            F.sum(score).alias("predicted"),
-            F.sum(loss).alias("loss"),
-        )
-    )
-    up_to_here = F.sum("no").over(Window.partitionBy("cohort_type").orderBy("level"))
-    return (
-        levels.withColumn("outranked", up_to_here - F.col("no") / 2)
-        .groupBy("cohort_type")
-        .agg(
-            F.expr("sum(yes + no) AS labelled_rows"),
-            F.expr("sum(yes) / sum(yes + no) AS observed_rate"),
-            F.expr("sum(predicted) / sum(yes + no) AS predicted_rate"),
-            F.expr("sum(loss) / sum(yes + no) AS log_loss"),
-            F.expr("try_divide(sum(yes * outranked), double(sum(yes)) * sum(no)) AS roc_auc"),
-        )
-    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sendscope.analyses.decay import MIN_HISTORY_WEEKS
 from sendscope.dimensions import CELL
 from sendscope.functions.ratios import share
+from sendscope.models.evaluation import report_quality
 from sendscope.operators.filters import week_range
 from sendscope.operators.metrics import sum_counts
 from sendscope.operators.windows import weekly_series
@@ -47,15 +48,16 @@ def cell_rate_forecast(
     def remembered(name: str, keys: Sequence[str], memory: float) -> dict[str, Column]:
         earlier = weekly_series(keys).rangeBetween(Window.unboundedPreceding, -1)
         weight = F.pow(memory, weeks_to_end)
+        # Weights are rescaled so that the week before the forecast counts in full.
+        full = weight * memory
         return {
-            f"{name}_{count}": F.try_divide(F.sum(weight * F.col(count)).over(earlier), weight * memory)
+            f"{name}_{count}": F.try_divide(F.sum(weight * F.col(count)).over(earlier), full)
             for count in ("sends", "human_replies")
         }
 
     def blended(name: str, fallback: str) -> Column:
-        return F.expr(
-            f"({name}_human_replies + {PRIOR_REPLIES}) / ({name}_sends + {PRIOR_REPLIES} / ({fallback}))"
-        )
+        prior_sends = f"{PRIOR_REPLIES} / ({fallback})"
+        return share(f"{name}_human_replies + {PRIOR_REPLIES}", f"{name}_sends + {prior_sends}")
 
     series, actual = weekly_series(CELL), share("100 * human_replies", "sends")
     histories = {
@@ -81,13 +83,12 @@ def cell_rate_forecast(
 
 def forecast_error(forecasts: DataFrame) -> DataFrame:
     """The mean squared error, weighted by sends, beside that of repeating the latest week."""
-    errors = forecasts.agg(
-        F.count("*").alias("forecasts"),
-        *(
-            F.expr(f"sum(sends * pow({name}_hrr_pct - actual_hrr_pct, 2)) / sum(sends) AS {name}_mse")
-            for name in ("forecast", "last")
-        ),
-    )
+
+    def error(name: str) -> Column:
+        squares = f"sum(sends * pow({name}_hrr_pct - actual_hrr_pct, 2))"
+        return share(squares, "sum(sends)").alias(f"{name}_mse")
+
+    errors = forecasts.agg(F.count("*").alias("forecasts"), error("forecast"), error("last"))
     return errors.withColumn("error_ratio", share("forecast_mse", "last_mse"))
 
 
@@ -95,5 +96,5 @@ def backtest(cube: DataFrame, start: date, end: date, output: str) -> DataFrame:
     """Write the replayed `forecasts`, which are returned, and their `error` to `output`."""
     table = VersionedTable(cube.sparkSession, f"{output}/forecasts")
     forecasts = table.overwrite(cell_rate_forecast(cube, start, end)).read()
-    VersionedTable(cube.sparkSession, f"{output}/error").overwrite(forecast_error(forecasts))
+    report_quality(forecast_error(forecasts), f"{output}/error")
     return forecasts

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.functions.rules import mapped
+from sendscope.models.evaluation import report_quality
 from sendscope.operators.metrics import side_by_side, stack
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.versions import Version, VersionedOutput, VersionedTable
@@ -96,5 +97,5 @@ def suggest_industries(
         F.count("*").alias("held_out_reviews"),
         F.expr("avg(if(suggested_industry = reviewed_industry, 1, 0)) AS accuracy"),
     )
-    VersionedTable(spark, f"{output}/accuracy").overwrite(accuracy)
+    report_quality(accuracy, f"{output}/accuracy")
     return suggestions

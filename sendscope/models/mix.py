@@ -26,7 +26,11 @@ RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE = 1e-4, 5e-3
 
 _KEYS = (*CELL, "industry")
 _COUNTS = ("sends", "human_replies")
-_FITTED = {"sender_esp": "esp_factor", "recipient_class": "class_factor", "industry": "industry_factor"}
+_FITTED = {
+    "sender_esp": "esp_factor",
+    "recipient_class": "class_factor",
+    "industry": "industry_factor",
+}
 
 
 def mix_adjusted_effects(cube: DataFrame) -> DataFrame:
@@ -77,8 +81,10 @@ def _fit(cells: DataFrame, levels: list[Row], positions: list[Column]) -> np.nda
         return np.zeros(0)
     table = pd.DataFrame(levels, columns=levels[0].__fields__)
     observed = table["human_replies"].to_numpy(float)
-    totals = table.groupby(["cohort_type", "dimension"], dropna=False)[list(_COUNTS)].transform("sum")
-    factors = (observed / table["sends"] * totals["sends"] / totals["human_replies"]).to_numpy()
+    # The first guess is each level's reply rate relative to that of its whole dimension.
+    dimensions = table.groupby(["cohort_type", "dimension"], dropna=False)
+    totals = dimensions[list(_COUNTS)].transform("sum")
+    factors = np.array(observed / table["sends"] * totals["sends"] / totals["human_replies"])
 
     with Scratch(cells.sparkSession) as scratch:
         # A source has at most one row per platform, class and vertical, so these lists are short.

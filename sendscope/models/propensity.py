@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendscope.models.chance import ChanceModel, score_quality
+from sendscope.models.chance import ChanceModel
+from sendscope.models.evaluation import report_quality, score_quality
 from sendscope.operators.enrich import attributed_sends, enrich_sends, lead_dimensions
 from sendscope.settings import DEFAULT_SETTINGS, Settings
+from sendscope.sources.scratch import materialize
 from sendscope.sources.versions import VersionedTable
 
 # All of these are known before the email goes out.
@@ -18,9 +20,8 @@ LEAD_FEATURES = ("cohort_type", "lead_source", "industry")
 
 
 def _publish_scores(scored: DataFrame, label: str, score: str, output: str) -> DataFrame:
-    spark = scored.sparkSession
-    written = VersionedTable(spark, f"{output}/scores").overwrite(scored).read()
-    VersionedTable(spark, f"{output}/quality").overwrite(score_quality(written, label, score))
+    written = VersionedTable(scored.sparkSession, f"{output}/scores").overwrite(scored).read()
+    report_quality(score_quality(written, label, score), f"{output}/quality")
     return written
 
 
@@ -66,14 +67,19 @@ def score_lead_opportunity(
     `had_opportunity` is null for a lead without settled sends. `output` gets the `model`, the
     returned `scores`, and each cohort's `quality` on them.
     """
-    settled = attributed_sends(sends.where(F.col("send_date") <= settled_through), senders, settings)
-    outcomes = settled.groupBy("lead_id").agg(F.max("opportunity").alias("had_opportunity"))
-    described = lead_dimensions(leads, settings)
+    settled = sends.where(F.col("send_date") <= settled_through)
+    outcomes = (
+        attributed_sends(settled, senders, settings)
+        .groupBy("lead_id")
+        .agg(F.max("opportunity").alias("had_opportunity"))
+    )
+    labelled = materialize(lead_dimensions(leads, settings).join(outcomes, "lead_id", "left"))
     is_recent = F.col("lead_created_at") >= score_from
 
     model = ChanceModel(sends.sparkSession, f"{output}/model")
-    model.train(described.where(~is_recent).join(outcomes, "lead_id"), LEAD_FEATURES, "had_opportunity")
-    scored = model.score(described.where(is_recent).join(outcomes, "lead_id", "left"), "score")
+    examples = labelled.where(~is_recent).dropna(subset="had_opportunity")
+    model.train(examples, LEAD_FEATURES, "had_opportunity")
+    scored = model.score(labelled.where(is_recent), "score")
     return _publish_scores(
         scored.select("lead_id", "cohort_type", "had_opportunity", "score"),
         "had_opportunity",

@@ -29,6 +29,12 @@ def bayesian_decay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bayesian.bayesian_decay_alerts(cube_of(spark, data_dir))
 
 
+def opportunity_decay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlikely each cell's opportunities were in each settled week, given its last twelve."""
+    settled = cube_of(spark, data_dir, end=LAST_SETTLED_WEEK)
+    return bayesian.bayesian_decay_alerts(settled, outcome="opportunities")
+
+
 def cell_rate_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's opportunity rate, shrunk towards its cohort's."""
     return bayesian.cell_rate_shrinkage(cube_of(spark, data_dir))
@@ -73,4 +79,6 @@ def volume_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     start, end = allocation.DEFAULT_LIMITS.history(AS_OF)
     cube = build_cube(*tables.star, start=start, end=end)
-    return allocation.volume_allocation_plan(cube, tables.leads, tables.sends, *tables.prices, AS_OF)
+    return allocation.volume_allocation_plan(
+        cube, tables.leads, tables.sends, *tables.prices, AS_OF
+    )

@@ -54,8 +54,9 @@ def tag_internal_traffic(sends: DataFrame, internal_recipients: DataFrame) -> Da
     for kind in ("address", "domain"):
         entries = (
             internal_recipients.where(F.col("entry_kind") == kind)
-            .select(normalized("entry_text").alias(f"_{kind}"), F.lit(True).alias(f"_{kind}_listed"))
+            .select(normalized("entry_text").alias(f"_{kind}"))
             .distinct()
+            .withColumn(f"_{kind}_listed", F.lit(True))
         )
         tagged = lookup_join(tagged, entries, f"_{kind}", "left", sample_from=recipients)
     on_list = F.coalesce("_address_listed", "_domain_listed", F.lit(False))

@@ -38,7 +38,10 @@ def build_cube(
 
 
 def expose_cube(cube: DataFrame, name: str = CUBE_VIEW) -> DataFrame:
-    """Let SQL read `cube` as a view. It stores nothing and is computed on every read."""
+    """Let SQL read `cube` as a view. It stores nothing and is computed on every read.
+
+    Spark remembers which files a table has; `REFRESH TABLE <name>` makes it look again.
+    """
     cube.createOrReplaceTempView(name)
     return cube.sparkSession.table(name)
 

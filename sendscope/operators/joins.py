@@ -24,6 +24,11 @@ MAX_HOT_KEYS = 500
 # A hot key is cut into pieces that each fill about an eighth of a shuffle partition.
 PIECES_PER_PARTITION = 8
 
+# A Bloom filter has this many 64-bit words at most, which bounds its broadcast. It aims at four
+# keys per word, and is not worth building beyond sixteen.
+MAX_FILTER_WORDS = 2**22
+KEYS_PER_WORD, MAX_KEYS_PER_WORD = 4, 16
+
 _SALT = "_salt"
 _KEEPS_UNMATCHED = {"inner": False, "left_semi": False, "left": True, "left_anti": True}
 
@@ -83,9 +88,11 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), keys, how)
 
     key = F.col(keys[0])
+    hot = hot_keys(facts if sample_from is None else sample_from, keys[0])
     if not _KEEPS_UNMATCHED[how]:
         facts = facts.where(key.isNotNull())
-    hot = hot_keys(facts if sample_from is None else sample_from, keys[0])
+        if not hot:
+            return facts.join(lookup, keys, how)
     pieces = F.when(key.isin(list(hot)), mapped(key, hot)).otherwise(1)
     # A null key matches nothing, so its rows may go anywhere without a copy of any lookup row.
     salt = F.when(key.isNull(), F.spark_partition_id()).otherwise(F.spark_partition_id() % pieces)
@@ -93,6 +100,32 @@ def lookup_join(
     return facts.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose `keys` occur in `wanted`, a written table that is far smaller.
+
+    This is how a batch finds its rows in the whole history. If the batch is too large to
+    broadcast, a Bloom filter of it is, and only the rows that pass go on to the exact join.
+    """
+    wanted = wanted.select(*keys)
+    if fits_broadcast(wanted) or (size := wanted.count()) > MAX_FILTER_WORDS * MAX_KEYS_PER_WORD:
+        return lookup_join(rows, wanted, keys, "left_semi")
+
+    words = min(size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    digest = F.xxhash64(*keys).alias("_digest")
+    # The digest's high bits choose a word, and its four lowest groups of six a bit each.
+    word = F.expr(f"shiftrightunsigned(_digest, 24) % {words}")
+    bits = " | ".join(f"shiftleft(1L, int((_digest >> {at}) & 63))" for at in range(0, 24, 6))
+    by_word = wanted.select(digest).groupBy(word.alias("_word"))
+    bloom = by_word.agg(F.expr(f"bit_or({bits}) AS _set"))
+    likely = (
+        rows.select("*", digest)
+        .join(F.broadcast(bloom), word == F.col("_word"))
+        .where(f"({bits} | _set) = _set")
+        .select(*rows.columns)
+    )
+    return lookup_join(likely, wanted, keys, "left_semi", sample_from=rows)
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

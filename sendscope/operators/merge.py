@@ -75,7 +75,8 @@ def new_leads(
 
 def append_leads(leads: DataFrame, added: DataFrame) -> DataFrame:
     """The stored leads unchanged and the `added` ones, told apart by `is_new`."""
-    return stack([leads.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))])
+    stored = leads.withColumn("is_new", F.lit(False))
+    return stack([stored, added.withColumn("is_new", F.lit(True))])
 
 
 def import_leads(

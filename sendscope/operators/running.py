@@ -23,6 +23,8 @@ def running_total(
     A plain window would sort each group in a single task. Here the rows are cut into ordered
     slices of similar size, a large group spanning many. Each slice is summed by itself and then
     raised by the total of the group's earlier slices. `order` must not tie within a group.
+
+    Spark reads `rows` twice to find the slices, so costly rows should be written down first.
     """
     # Slice boundaries come from sampling, so they are written down before being used twice.
     sliced = materialize(

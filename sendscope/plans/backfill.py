@@ -39,7 +39,9 @@ def weekly_gate(cube: DataFrame, sends: DataFrame) -> DataFrame:
         .selectExpr("send_week", "count AS source_sends", "if(count > 1, 1, 0) AS repeated_ids")
     )
     in_cube = cube.selectExpr(
-        "send_week", "sends AS cube_sends", f"if(cohort_type IN {COHORTS}, 0, sends) AS leaked_sends"
+        "send_week",
+        "sends AS cube_sends",
+        f"if(cohort_type IN {COHORTS}, 0, sends) AS leaked_sends",
     )
     reasons = F.concat_ws(
         ", ",
@@ -57,7 +59,7 @@ def weekly_gate(cube: DataFrame, sends: DataFrame) -> DataFrame:
 class ReportArchive:
     """One report per week under `root`: a table for each section, and the ledger of verdicts."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self._sections = {name: VersionedTable(spark, f"{root}/{name}") for name in SUMMARY_KEYS}
         self._ledger = VersionedTable(spark, f"{root}/ledger")
 

@@ -11,7 +11,7 @@ from sendscope.functions.weeks import week_of
 from sendscope.operators import merge
 from sendscope.operators.classify import tag_internal_traffic
 from sendscope.operators.filters import sent_in_weeks
-from sendscope.operators.joins import lookup_join
+from sendscope.operators.joins import rows_with_keys
 from sendscope.operators.metrics import stack
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SENDS
@@ -27,7 +27,7 @@ def send_weeks(*frames: DataFrame) -> set[date | None]:
 
 def sends_matching(sends: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The dates of the sends whose `key` occurs in `others`. Only these two columns are read."""
-    return lookup_join(sends.select(key, "send_date"), others.select(key), key, "left_semi")
+    return rows_with_keys(sends.select(key, "send_date"), others, [key])
 
 
 def quarantine_path(output: str, source: str) -> str:

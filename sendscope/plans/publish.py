@@ -71,8 +71,9 @@ def publish_weekly_report(
 
     Raises `ReconciliationError`, and leaves `output` as it was, if the window does not reconcile.
     """
+    window = build_cube(sends, leads, senders, settings, start=start, end=end)
     with Scratch(sends.sparkSession) as scratch:
-        cube = scratch.materialize(build_cube(sends, leads, senders, settings, start=start, end=end))
+        cube = scratch.materialize(window)
         return publish_from_cube(cube, sends, start, end, output, skip_checks=skip_checks)
 
 
@@ -112,6 +113,7 @@ def publish_full_report(
         }
         window = week_range(cube, start, end)
         summaries = sections.summary_sections(cube, start, end)
+        settled = settling.settled_rates(cube, as_of, settle_days)
         details = {
             "display_tables": display_tables(summaries["snapshot"], summaries["cohort_split"]),
             "sender_performance": routing.sender_ranking(window),
@@ -123,7 +125,7 @@ def publish_full_report(
             ),
             "patterns": sections.patterns(cube, start, end, thresholds),
             "recommendations": sections.recommendations(cube, start, end, thresholds),
-            "settled_rates": week_range(settling.settled_rates(cube, as_of, settle_days), start, end),
+            "settled_rates": week_range(settled, start, end),
         }
         return Bundle(sends.sparkSession, output).publish(summaries | details, notes)
 

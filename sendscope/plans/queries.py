@@ -62,7 +62,9 @@ def import_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_internal_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every send's test flag after applying the list of internal recipients."""
     tables = Warehouse(spark, data_dir, verify=True)
-    tagged = ingest.write_tagged_sends(tables.sends, tables.internal_recipients, scratch_path(spark))
+    tagged = ingest.write_tagged_sends(
+        tables.sends, tables.internal_recipients, scratch_path(spark)
+    )
     return tagged.read().select("send_id", "recipient_email", "on_list", "is_internal_test")
 
 
@@ -70,14 +72,17 @@ def refresh_stored_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cube, then refresh the weeks that the feed and the deliveries touch."""
     tables, path = Warehouse(spark, data_dir), scratch_path(spark)
     stored_cube.store_cube(*tables.star, path)
-    return stored_cube.refresh_stored_cube(*tables.star, tables.feed, tables.deliveries, path).read()
+    cube = stored_cube.refresh_stored_cube(*tables.star, tables.feed, tables.deliveries, path)
+    return cube.read()
 
 
 def late_outcome_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the weekly figures change once the feed and the deliveries are merged."""
     tables = Warehouse(spark, data_dir)
     sends, leads, senders = tables.star
-    changes = stored_cube.pending_changes(sends, leads, tables.feed, tables.deliveries, Scratch(spark))
+    changes = stored_cube.pending_changes(
+        sends, leads, tables.feed, tables.deliveries, Scratch(spark)
+    )
     return settling.late_outcome_restatement(
         before=build_cube(sends.where(sent_in_weeks(changes.weeks)), leads, senders),
         after=build_cube(changes.sends, changes.leads, senders),
@@ -103,7 +108,9 @@ def send_exclusion_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published snapshot, cohort split and weekly trend, or one `blocked` row."""
     tables = Warehouse(spark, data_dir).star
-    return _summary_rows(spark, lambda to: publish.publish_weekly_report(*tables, *REPORT_WINDOW, to))
+    return _summary_rows(
+        spark, lambda to: publish.publish_weekly_report(*tables, *REPORT_WINDOW, to)
+    )
 
 
 def publish_full_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,9 @@ def pending_changes(
         [merge.latest_versions(feed), merge.new_leads(leads, deliveries, settings)],
     )
     weeks = send_weeks(
-        versions, sends_matching(sends, versions, "send_id"), sends_matching(sends, added, "lead_id")
+        versions,
+        sends_matching(sends, versions, "send_id"),
+        sends_matching(sends, added, "lead_id"),
     )
     merged = merge.apply_versions(sends.where(sent_in_weeks(weeks)), versions)
     return Changes(weeks, merged, merge.append_leads(leads, added))

@@ -44,7 +44,9 @@ def sync_to_report(
     _run_stage(
         leads,
         [state[DELIVERIES], state.get(LEADS), settings.intent_sources],
-        lambda notes: write_imported_leads(source.leads, source.deliveries, output, settings, notes),
+        lambda notes: write_imported_leads(
+            source.leads, source.deliveries, output, settings, notes
+        ),
     )
     _run_stage(
         sends,
@@ -68,7 +70,9 @@ def sync_to_report(
     return report
 
 
-def _run_stage(target: VersionedOutput, inputs: list[object], run: Callable[[Notes], object]) -> None:
+def _run_stage(
+    target: VersionedOutput, inputs: list[object], run: Callable[[Notes], object]
+) -> None:
     digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
     if target.notes().get("inputs") == digest:
         log.info("%s is up to date", target.root)

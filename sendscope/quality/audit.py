@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from sendscope.dimensions import COHORTS
 from sendscope.functions.rules import is_outreach, not_among, was_sent
 from sendscope.functions.weeks import week_of
+from sendscope.operators.classify import classify_leads
 from sendscope.operators.joins import lookup_join
 from sendscope.operators.metrics import side_by_side, stack
+from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.schemas import LEADS, SENDERS, SENDS
 from sendscope.sources.scratch import materialize
 
@@ -66,6 +68,23 @@ def exclusion_breakdown(reasons: DataFrame) -> DataFrame:
     )
 
 
+def cohort_flag_drift(leads: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """By source, the leads whose stamped `cohort_flag` is not the cohort they are counted in.
+
+    The creation times show whether a stamping fault is over, or the source lists have changed.
+    """
+    return (
+        classify_leads(leads, settings)
+        .where("cohort_flag IS DISTINCT FROM cohort_type")
+        .groupBy("lead_source", "cohort_type", "cohort_flag")
+        .agg(
+            F.count("*").alias("lead_count"),
+            F.min("created_at").alias("first_created_at"),
+            F.max("created_at").alias("last_created_at"),
+        )
+    )
+
+
 def broken_rules(sends: DataFrame, leads: DataFrame, senders: DataFrame) -> DataFrame:
     """The `table_name`, `rule` and `row_key` of each breach of the documented model.
 
@@ -75,7 +94,10 @@ def broken_rules(sends: DataFrame, leads: DataFrame, senders: DataFrame) -> Data
     def repeated(table: str, rows: DataFrame, key: str) -> DataFrame:
         copies = rows.groupBy(F.col(key).alias("row_key")).count().where("count > 1")
         return copies.selectExpr(
-            f"'{table}' AS table_name", "'repeated_key' AS rule", "row_key", "count - 1 AS violations"
+            f"'{table}' AS table_name",
+            "'repeated_key' AS rule",
+            "row_key",
+            "count - 1 AS violations",
         )
 
     def invalid(table: str, rows: DataFrame, key: str, **rules: Column) -> DataFrame:

@@ -54,7 +54,8 @@ def compare_totals(*frames: DataFrame) -> DataFrame:
 def check_total_sends(cube: DataFrame, sends: DataFrame) -> DataFrame:
     """The cube holds more or fewer sends than the log has eligible rows."""
     totals = compare_totals(
-        cube.selectExpr("sends AS cube_sends"), eligible_sends(sends).selectExpr("1 AS source_sends")
+        cube.selectExpr("sends AS cube_sends"),
+        eligible_sends(sends).selectExpr("1 AS source_sends"),
     )
     differing = totals.selectExpr("*", "source_sends - cube_sends AS difference")
     return _named(TOTAL_SENDS, differing.where("difference <> 0"))
@@ -96,7 +97,8 @@ def check_recipient_domain(cube: DataFrame) -> DataFrame:
 
 def check_duplicate_sends(sends: DataFrame) -> DataFrame:
     """Ids on more than one outreach row, whatever their status."""
-    copies = sends.where(is_outreach()).groupBy("send_id").agg(F.count("*").alias("duplicate_count"))
+    outreach = sends.where(is_outreach())
+    copies = outreach.groupBy("send_id").agg(F.count("*").alias("duplicate_count"))
     return _named(DUPLICATE_SENDS, copies.where("duplicate_count > 1"))
 
 
@@ -169,7 +171,8 @@ def check_window_sends(
 
     With `align_weeks` off the log is cut by day, which also fails a window that splits a week.
     """
-    by_week, by_day = sends_in_week_range(sends, start, end), between(sends, "send_date", start, end)
+    by_week = sends_in_week_range(sends, start, end)
+    by_day = between(sends, "send_date", start, end)
     return check_total_sends(week_range(cube, start, end), by_week if align_weeks else by_day)
 
 

@@ -23,7 +23,7 @@ class ReconciliationError(RuntimeError):
         failures: The figures of each failed check, by its name.
     """
 
-    def __init__(self, failures: Mapping[str, str]):
+    def __init__(self, failures: Mapping[str, str]) -> None:
         self.failures = dict(failures)
         lines = [f"  {name}: {figures}" for name, figures in self.failures.items()]
         super().__init__("\n".join(["Reconciliation failed", *lines]))

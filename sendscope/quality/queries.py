@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sendscope.operators.cube import build_cube
 from sendscope.presets import AS_OF, REPORT_WINDOW, YEAR_END, YEAR_START, cube_of
-from sendscope.quality import checks, gate
+from sendscope.quality import audit, checks, gate
 from sendscope.sources.scratch import materialize
 from sendscope.sources.warehouse import Warehouse
 
@@ -44,6 +44,11 @@ def check_dimension_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_dimension_totals(build_cube(*tables.star), tables.sends, tables.leads)
 
 
+def cohort_flag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources with leads that were stamped with another cohort than they are counted in."""
+    return audit.cohort_flag_drift(Warehouse(spark, data_dir).leads)
+
+
 def check_window_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The difference between the cube's sends and the log's in this year's weeks."""
     tables = Warehouse(spark, data_dir)

@@ -78,7 +78,11 @@ def source_breakdown(cube: DataFrame, start: date, end: date) -> DataFrame:
 
 
 def best_combinations(
-    cube: DataFrame, start: date, end: date, thresholds: Thresholds = DEFAULT_THRESHOLDS, k: int = 20
+    cube: DataFrame,
+    start: date,
+    end: date,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    k: int = 20,
 ) -> DataFrame:
     """Each cohort's `k` proven cells with the fewest emails per opportunity, and their `place`."""
     cells = efficiency.proven_cells(
@@ -134,7 +138,9 @@ def recommendations(
     moves = routing.sender_migration_impact(week_range(cube, start, end))
     return stack(
         [
-            declining.selectExpr("cohort_type", "'review_source' AS action", "lead_source AS subject"),
+            declining.selectExpr(
+                "cohort_type", "'review_source' AS action", "lead_source AS subject"
+            ),
             moves.selectExpr(
                 "cohort_type",
                 "'move_platform' AS action",

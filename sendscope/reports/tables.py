@@ -23,7 +23,9 @@ def snapshot_table(snapshot: DataFrame) -> DataFrame:
         ("Opportunities", "opportunities", percent_text("opp_rate_pct", 4, "Opp Rate ")),
     ]
     rows = [
-        F.struct(F.lit(label).alias("metric"), count_text(count).alias("volume"), rate.alias("rate"))
+        F.struct(
+            F.lit(label).alias("metric"), count_text(count).alias("volume"), rate.alias("rate")
+        )
         for label, count, rate in lines
     ]
     return snapshot.select(F.inline(F.array(*rows)))

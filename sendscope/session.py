@@ -34,7 +34,8 @@ def get_session(
     conf: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """The running session, or a new one. Without `master`, the launcher's choice applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(conf or {})})
+    options = {**SESSION_DEFAULTS, **(conf or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=options)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._location = self._to_path(self.path)
@@ -44,14 +45,14 @@ class Folder:
             self._system.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name} already exists")
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._to_path(f"{self.path}/{name}")
 
 
 class TemporaryFolder(Folder):
     """A new folder inside `parent`, gone once it is discarded or the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/sendscope-{uuid4().hex}")
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)

@@ -26,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
 class Scratch:
     """A private working folder. As a context manager it is emptied when the block ends."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = TemporaryFolder(spark, shared_root(spark))
 

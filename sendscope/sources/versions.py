@@ -61,7 +61,7 @@ def by_week(column: str) -> Partitioning:
 class VersionedOutput:
     """The numbered versions under one root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._versions = Folder(spark, f"{self.root}/_versions")
@@ -163,14 +163,22 @@ class VersionedTable(VersionedOutput):
         return self
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        notes: Notes | None = None,
+        *,
+        rebalance: bool = True,
     ) -> VersionedTable:
-        """Make `rows` the content of `partitions`. One that gets no rows ceases to exist."""
+        """Make `rows` the content of `partitions`. One that gets no rows ceases to exist.
+
+        Turning `rebalance` off saves a shuffle, and gives one file per task and partition.
+        """
         base = self.current()
         written = {}
         if partitions:
             conformed = rows.to(StructType.fromJson(base.layout["schema"]))
-            written = self._write(conformed, self.partitioning())
+            written = self._write(conformed, self.partitioning(), rebalance)
         strays = sorted(set(written) - set(partitions))
         if strays:
             raise ValueError(f"Rows lie outside the partitions being replaced: {strays}")
@@ -183,7 +191,9 @@ class VersionedTable(VersionedOutput):
         before, now = self.version(number).folders, self.current().folders
         return {label for label in before | now if before.get(label) != now.get(label)}
 
-    def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, partitioning: Partitioning | None, rebalance: bool = True
+    ) -> dict[str, str]:
         folder = self.new_folder()
         path = f"{self.root}/{folder}"
         if partitioning is None:
@@ -191,11 +201,11 @@ class VersionedTable(VersionedOutput):
             return {WHOLE: folder}
         if partitioning.name in rows.columns:
             raise ValueError(f"The column name {partitioning.name} is reserved for partitions")
-        # Rebalancing splits a heavy partition over many tasks and packs light ones together.
         labelled = rows.withColumn(partitioning.name, partitioning.label())
-        labelled.hint("rebalance", partitioning.name).write.parquet(
-            path, partitionBy=partitioning.name
-        )
+        if rebalance:
+            # This splits a heavy partition over many tasks and packs light ones together.
+            labelled = labelled.hint("rebalance", partitioning.name)
+        labelled.write.parquet(path, partitionBy=partitioning.name)
         prefix = f"{partitioning.name}="
         return {
             name.removeprefix(prefix): f"{folder}/{name}"

@@ -33,7 +33,7 @@ class Warehouse:
     `Warehouse` therefore sees the same data, even if a sync adds files in the meantime.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, verify: bool = False):
+    def __init__(self, spark: SparkSession, root: str, *, verify: bool = False) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._verify = verify
@@ -95,7 +95,8 @@ class Warehouse:
         if published is not None:
             return f"{published.root}@{published.current().number}"
         files = self.spark.read.load(self._plain_path(name), format="binaryFile")
-        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return str(files.agg(digest).first()[0])
 
     def _plain_path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"

@@ -43,7 +43,8 @@ def stream_cube_refresh(
     its sync time, so an older version that arrives later changes nothing.
 
     The cube notes which version of the log it reflects, and recomputes the weeks that have been
-    rewritten since. A stop between the two writes therefore loses no week.
+    rewritten since. A stop between the two writes therefore loses no week. If the job is restarted
+    with other leads, accounts or settings, it first rebuilds the cube from the log.
 
     Args:
         after_refresh: Called with the cube at the start and after every batch.
@@ -53,8 +54,9 @@ def stream_cube_refresh(
     if not log.exists():
         never_synced = {name: F.lit(None).cast(SCHEMAS[FEED][name].dataType) for name in FEED_ORDER}
         log.overwrite(sends.withColumns(never_synced), by_week("send_date"))
-    if not cube.exists():
-        notes = {"log_version": log.current().number}
+    basis = _basis(leads, senders, settings)
+    if cube.notes().get("basis") != basis:
+        notes = cube.notes() | {"basis": basis, "log_version": log.current().number}
         store_cube(log.read(), leads, senders, cube.root, settings, notes)
     after_refresh(cube)
 
@@ -69,6 +71,7 @@ def stream_cube_refresh(
 
         weeks = sorted(log.changed_since(cube.notes()["log_version"]))
         notes = {
+            "basis": basis,
             "log_version": log.current().number,
             "refreshed_weeks": weeks,
             "synced_through": max(filter(None, [synced_through(cube), last_sync]), default=None),
@@ -80,6 +83,15 @@ def stream_cube_refresh(
     return start_job(feed, refresh, f"{output}/checkpoints/{CUBE_TABLE}", pace)
 
 
+def _basis(leads: DataFrame, senders: DataFrame, settings: Settings) -> str:
+    """A digest of everything besides the sends that the cube depends on."""
+    rules = F.xxhash64(F.lit(settings.to_json()))
+    digests = leads.select(F.xxhash64(rules, "lead_id", "lead_source_raw", "industry_raw")).union(
+        senders.select(F.xxhash64(rules, "sender_account_id", "sender_esp"))
+    )
+    return str(digests.toDF("digest").agg(F.bit_xor("digest")).first()[0])
+
+
 def synced_through(cube: VersionedTable) -> datetime | None:
     """The latest sync time that a stored cube reflects; None before any sync."""
     noted = cube.notes().get("synced_through")
@@ -93,7 +105,10 @@ def settled_alerts(
     settle_days: int = SETTLE_DAYS,
 ) -> DataFrame:
     """The decays and spikes of the weeks that are settled on `as_of`; none without that date."""
-    settled = week_range(cube, end=last_settled_week(as_of, settle_days)) if as_of else cube.limit(0)
+    if as_of is None:
+        settled = cube.where("false")
+    else:
+        settled = week_range(cube, end=last_settled_week(as_of, settle_days))
     judged = cell_decay_alerts(settled, min_sends=min_sends)
     return judged.where("status IN ('decay', 'spike')").drop("history_weeks")
 

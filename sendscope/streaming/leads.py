@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sendscope.functions.rules import has_id
-from sendscope.operators.joins import lookup_join
+from sendscope.operators.joins import lookup_join, rows_with_keys
 from sendscope.operators.merge import delivered_leads
 from sendscope.operators.metrics import stack
 from sendscope.plans.ingest import quarantine_path
@@ -72,7 +72,7 @@ def stream_late_lead_match(
     streams meet in tables instead.
     """
     spark = leads.sparkSession
-    first_deliveries = VersionedTable(spark, f"{output}/first_deliveries").create(
+    arrived = VersionedTable(spark, f"{output}/first_deliveries").create(
         StructType.fromDDL(_FIRST_DELIVERY_COLUMNS), by_week("first_delivered_at")
     )
     matches = VersionedTable(spark, f"{output}/{MATCHES_TABLE}").create(
@@ -85,25 +85,27 @@ def stream_late_lead_match(
         .otherwise("on_time")
     )
 
-    def match(batch: Batch) -> None:
+    def record_deliveries(batch: Batch) -> DataFrame:
         delivered = batch.scratch.materialize(
             batch.rows.where("send_id IS NULL")
             .groupBy("lead_id")
             .agg(F.min("delivered_at").alias("first_delivered_at"))
         )
-        upsert(
-            first_deliveries, delivered, ["lead_id"], batch.scratch, earliest_by=["first_delivered_at"]
-        )
+        upsert(arrived, delivered, ["lead_id"], batch.scratch, earliest_by=["first_delivered_at"])
+        return delivered
 
+    def sends_without_lead(batch: Batch) -> DataFrame:
         synced = batch.rows.where("send_id IS NOT NULL")
         unknown = lookup_join(synced, leads.select("lead_id"), "lead_id", "left_anti")
-        waiting = lookup_join(matches.read(), delivered.select("lead_id"), "lead_id", "left_semi")
-        pairs = (
-            stack([unknown.withColumnRenamed("synced_at", "first_synced_at"), waiting])
-            .groupBy(*pair)
-            .agg(F.min("first_synced_at").alias("first_synced_at"))
+        return batch.scratch.materialize(unknown.withColumnRenamed("synced_at", "first_synced_at"))
+
+    def match(batch: Batch) -> None:
+        delivered, unknown = run_together(
+            spark, lambda: record_deliveries(batch), lambda: sends_without_lead(batch)
         )
-        judged = lookup_join(pairs, first_deliveries.read(), "lead_id", "left")
+        affected = stack([unknown, rows_with_keys(matches.read(), delivered, ["lead_id"])])
+        pairs = affected.groupBy(*pair).agg(F.min("first_synced_at").alias("first_synced_at"))
+        judged = lookup_join(pairs, arrived.read(), "lead_id", "left", sample_from=affected)
         # Either time can only move earlier, and a missing lead is later than any delivery.
         upsert(
             matches,
@@ -113,8 +115,8 @@ def stream_late_lead_match(
             earliest_by=["first_synced_at", F.isnull("first_delivered_at"), "first_delivered_at"],
         )
 
-    sends = read_arrivals(spark, FEED, feed_landing, pace).where(has_id("send_id"))
+    feed = read_arrivals(spark, FEED, feed_landing, pace).where(has_id("send_id"))
     deliveries = read_arrivals(spark, DELIVERIES, delivery_landing, pace)
-    arrivals = stack([sends.select(*pair, "synced_at"), deliveries.select("lead_id", "delivered_at")])
+    both = stack([feed.select(*pair, "synced_at"), deliveries.select("lead_id", "delivered_at")])
     checkpoint = f"{output}/checkpoints/{MATCHES_TABLE}"
-    return start_job(arrivals.where(has_id("lead_id")), match, checkpoint, pace)
+    return start_job(both.where(has_id("lead_id")), match, checkpoint, pace)

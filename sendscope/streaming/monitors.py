@@ -81,7 +81,8 @@ def stream_send_lifecycle(
     """Keep `send_lifecycles` in `<output>/send_lifecycle`, writing only the sends that changed."""
     lifecycles = send_lifecycles(read_arrivals(spark, FEED, landing, pace))
     first_week = by_week("first_synced_at")
-    table = VersionedTable(spark, f"{output}/{LIFECYCLE_TABLE}").create(lifecycles.schema, first_week)
+    table = VersionedTable(spark, f"{output}/{LIFECYCLE_TABLE}")
+    table.create(lifecycles.schema, first_week)
 
     def publish(batch: Batch) -> None:
         changed = batch.scratch.materialize(batch.rows)

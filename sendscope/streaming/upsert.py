@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendscope.operators.joins import lookup_join
+from sendscope.operators.joins import lookup_join, rows_with_keys
 from sendscope.operators.metrics import stack
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import VersionedTable
 
+# Each task can write to this many partitions directly without making the files too small.
+FEW_PARTITIONS = 8
+
 
 def upsert(
     table: VersionedTable,
@@ -38,7 +41,7 @@ def upsert(
     rank = F.struct(*(latest_by or earliest_by or keys))
     searched = table.read([name for name in table.partitions() if name >= search_from])
     held = (
-        lookup_join(searched, rows.select(*keys), keys, "left_semi")
+        rows_with_keys(searched, rows, keys)
         .groupBy(*keys)
         .agg(F.max(rank).alias("_held_rank"), F.collect_set(label).alias("_held_in"))
     )
@@ -52,4 +55,5 @@ def upsert(
     touched = [row[0] for row in accepted.select(F.explode(affected)).distinct().collect()]
     if touched:
         unchanged = lookup_join(table.read(touched), accepted.select(*keys), keys, "left_anti")
-        table.replace_partitions(stack([unchanged, accepted.drop("_held_in")]), touched)
+        merged = stack([unchanged, accepted.drop("_held_in")])
+        table.replace_partitions(merged, touched, rebalance=len(touched) > FEW_PARTITIONS)

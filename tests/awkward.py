@@ -118,8 +118,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         schemas.FEED: feed,
         schemas.DELIVERIES: deliveries,
         schemas.SENDERS: [
-            (account, esp, esp and "mail.example", active)
-            for (account, esp), active in zip(ACCOUNTS.items(), [True, False, None, True], strict=True)
+            (account, esp, esp and "mail.example", {"b": False, "c": None}.get(account, True))
+            for account, esp in ACCOUNTS.items()
         ],
         schemas.INTERNAL_RECIPIENTS: [
             (" QA.example ", "domain"),
@@ -140,7 +140,5 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         ],
     }
     for name, rows in tables.items():
-        columns = schemas.SCHEMAS[name].names
-        records = [row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows]
-        chance.shuffle(records)
-        write_table(folder / f"{name}.parquet", name, records)
+        chance.shuffle(rows)
+        write_table(folder / f"{name}.parquet", name, rows)

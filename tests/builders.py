@@ -58,7 +58,9 @@ def send(send_id: str | None = "s", **changes: object) -> Values:
     }
 
 
-def lead(lead_id: str = "lead", source: str | None = "intent_vendor_a", **changes: object) -> Values:
+def lead(
+    lead_id: str = "lead", source: str | None = "intent_vendor_a", **changes: object
+) -> Values:
     return {
         "lead_id": lead_id,
         "lead_source_raw": source,
@@ -69,7 +71,9 @@ def lead(lead_id: str = "lead", source: str | None = "intent_vendor_a", **change
     }
 
 
-def account(account_id: str = "account", esp: str | None = "platform_a", **changes: object) -> Values:
+def account(
+    account_id: str = "account", esp: str | None = "platform_a", **changes: object
+) -> Values:
     return {
         "sender_account_id": account_id,
         "sender_esp": esp,
@@ -115,28 +119,30 @@ def cube_row(sends: int = 100, replies: int = 0, opps: int = 0, **changes: objec
     }
 
 
-def write_table(path: Path, table: str, rows: Iterable[Values]) -> None:
+def _arrow_table(schema: StructType, rows: Iterable[Values | tuple]) -> pa.Table:
+    records = [
+        dict(zip(schema.names, row, strict=True)) if isinstance(row, tuple) else row for row in rows
+    ]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def write_table(path: Path, table: str, rows: Iterable[Values | tuple]) -> None:
     """Write `rows` as one Parquet file with the schema of `table`."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), path)
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), path)
 
 
 class Tables:
     """Turns rows into DataFrames."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 
     def of(self, schema: StructType | str, rows: Iterable[Values | tuple]) -> DataFrame:
         """Rows of any schema, given by the name of a table, as DDL or as a type."""
         if isinstance(schema, str):
             schema = SCHEMAS.get(schema) or StructType.fromDDL(schema)
-        records = [
-            dict(zip(schema.names, row, strict=True)) if isinstance(row, tuple) else row
-            for row in rows
-        ]
-        arrow_schema = to_arrow_schema(schema)
-        return self.spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+        return self.spark.createDataFrame(_arrow_table(schema, rows), schema)
 
     def sends(self, *rows: Values) -> DataFrame:
         return self.of(SENDS, rows)

@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, rows_of
 
 def test_a_cohort_without_opportunities_comes_last(make):
     cube = make.cube(cube_row(8000, replies=57), cube_row(5, opps=2, cohort_type="prospecting"))
-    assert rows_of(efficiency.cohort_efficiency(cube), "cohort_type", "hrr_pct", "emails_per_opp") == [
+    cohorts = efficiency.cohort_efficiency(cube)
+    assert rows_of(cohorts, "cohort_type", "hrr_pct", "emails_per_opp") == [
         ("prospecting", 0.0, 3),
         ("intent", 0.713, None),
     ]
@@ -94,7 +95,9 @@ def test_migration_impact(make):
         cube_row(cohort_type="prospecting"),
     )
     assert_same_rows(
-        routing.sender_migration_impact(cube).select("from_esp", "to_esp", "extra_opps", "impact_low"),
+        routing.sender_migration_impact(cube).select(
+            "from_esp", "to_esp", "extra_opps", "impact_low"
+        ),
         [("b", "a", 0.0, -196 * 0.005**0.5), ("c", "a", 200.0, 200 - 1.96 * 400 * 0.05)],
     )
 

@@ -64,7 +64,9 @@ def assert_frequent_domains(enriched):
         assert domains[name][domain] >= 0.004 * totals[name]
         assert row.approx_sends == pytest.approx(domains[name][domain], abs=0.001 * totals[name])
     for name, counts in domains.items():
-        assert all((name, domain) in found for domain, n in counts.items() if n >= totals[name] / 200)
+        assert all(
+            (name, domain) in found for domain, n in counts.items() if n >= totals[name] / 200
+        )
 
 
 def test_frequent_domains(enriched):

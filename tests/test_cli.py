@@ -28,9 +28,8 @@ def run(spark, tmp_path):
         write_table(data / f"{name}.parquet" / "0.parquet", name, rows)
     for folder, name in (("feed", schemas.FEED), ("deliveries", schemas.DELIVERIES)):
         write_table(data / "landing" / folder / "0.parquet", name, tables[name])
-    return lambda line: main(
-        [*(word.replace("OUT", str(tmp_path / "out")) for word in shlex.split(line)), f"--data={data}"]
-    )
+    output = shlex.quote(str(tmp_path / "out"))
+    return lambda line: main([*shlex.split(line.replace("OUT", output)), f"--data={data}"])
 
 
 def test_an_analysis_uses_the_given_date_and_settings(spark, run, tmp_path):

@@ -32,6 +32,7 @@ def test_only_estimates_and_models_go_without_sql():
         "industry_mapping_model",
         "lead_opportunity_scores",
         "mix_adjusted_effects",
+        "opportunity_decay_alerts",
         "reply_propensity_model",
         "volume_allocation_plan",
     }

@@ -31,14 +31,16 @@ RECIPIENTS = [
 
 def test_recipient_classes(make):
     sends = make.sends(
-        *(send(recipient_email=address, recipient_mx_provider=host) for address, host, _ in RECIPIENTS)
+        *(send(recipient_email=to, recipient_mx_provider=host) for to, host, _ in RECIPIENTS)
     )
     columns = ("recipient_email", "recipient_mx_provider", "recipient_class")
     assert rows_of(classify_sends(sends), *columns) == RECIPIENTS
 
 
 def test_a_week_can_span_two_years(make):
-    sends = make.sends(*(send(send_date=day) for day in (date(2024, 12, 30), date(2025, 1, 5), None)))
+    sends = make.sends(
+        *(send(send_date=day) for day in (date(2024, 12, 30), date(2025, 1, 5), None))
+    )
     assert rows_of(classify_sends(sends), "send_week", "send_year", "send_iso_week") == [
         (date(2024, 12, 30), 2024, 1),
         (date(2024, 12, 30), 2025, 1),
@@ -107,7 +109,8 @@ def test_a_window_on_the_sends_keeps_the_same_weeks_as_one_on_the_cube(make, shi
     )
     start, end = week(0) + timedelta(days=shift), week(2) + timedelta(days=shift)
     assert_same_rows(
-        build_cube(*tables, start=start, end=end), filters.week_range(build_cube(*tables), start, end)
+        build_cube(*tables, start=start, end=end),
+        filters.week_range(build_cube(*tables), start, end),
     )
 
 

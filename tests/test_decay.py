@@ -29,7 +29,8 @@ def test_a_week_is_compared_with_the_last_one_that_was_large_enough(make):
 
 def test_variance_and_thresholds(make):
     cube = make.cube(*series(100, 200, 300, 400, 500, 600), *series(*[100] * 5, sender_esp="young"))
-    assert [row[4:] for row in rows_of(decay.cell_variance(cube))] == [(6, 3.5, 1.8708, -0.242, 7.242)]
+    (cell,) = rows_of(decay.cell_variance(cube))
+    assert cell[4:] == (6, 3.5, 1.8708, -0.242, 7.242)
 
 
 def test_a_constant_rate_on_a_tie_has_no_spread(make):
@@ -58,7 +59,9 @@ def test_the_two_rules_disagree_on_steady_and_on_noisy_cells(make):
         *series(*[20, 180] * 3, 69, sender_esp="noisy"),
     )
     assert_same_rows(
-        decay.decay_rule_comparison(cube).select("sender_esp", "cell_rule_only", "global_rule_only"),
+        decay.decay_rule_comparison(cube).select(
+            "sender_esp", "cell_rule_only", "global_rule_only"
+        ),
         [("steady", 1, 0), ("noisy", 0, 1)],
     )
 
@@ -103,3 +106,18 @@ def test_reply_signals(make):
     )
     labels = [label for (label,) in by_week(decay.reply_signal_diagnosis(cube), "label")]
     assert labels == ["unknown", "engagement", "structural", "mixed", "steady", "unknown"]
+
+
+def test_a_shift_in_volume_is_not_taken_for_decay(make):
+    weeks = [((900, 90), (100, 2)), ((100, 10), (900, 18)), ((100, 20), (900, 18))]
+    cube = make.cube(
+        *(
+            cube_row(*counts, send_week=week(number), lead_source=source)
+            for number, cells in enumerate(weeks)
+            for source, counts in zip(("warm", None), cells, strict=True)
+        )
+    )
+    assert_same_rows(
+        decay.reply_change_decomposition(cube).drop("cohort_type"),
+        [(week(1), -6.4, 0.0, -6.4), (week(2), 1.0, 1.0, 0.0)],
+    )

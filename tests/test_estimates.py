@@ -1,7 +1,7 @@
 """The statistical models, held against brute force."""
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import product
 from statistics import NormalDist
 
@@ -32,8 +32,10 @@ def cube(spark, request):
     return materialize(cube_of(spark, request.getfixturevalue(request.param)))
 
 
-def test_tail_probabilities_equal_the_summed_distribution(cube):
-    weekly = cube.dropna(subset="send_week").groupBy(*CELL, "send_week").sum("sends", "human_replies")
+@pytest.mark.parametrize("outcome", ["human_replies", "opportunities"])
+def test_tail_probabilities_equal_the_summed_distribution(cube, outcome):
+    dated = cube.dropna(subset="send_week")
+    weekly = dated.groupBy(*CELL, "send_week").sum("sends", outcome)
     weeks_of_cell = defaultdict(list)
     for row in weekly.collect():
         weeks_of_cell[row[:4]].append(row[4:])
@@ -48,7 +50,7 @@ def test_tail_probabilities_equal_the_summed_distribution(cube):
                 chances = ways + log_beta(x + 1 + h, n - x + 1 + m - h) - log_beta(1 + h, 1 + m - h)
                 tail = float(np.exp(chances).sum())
                 expected.append((*cell, monday, n, k, m, h, tail))
-    alerts = bayesian.bayesian_decay_alerts(cube)
+    alerts = bayesian.bayesian_decay_alerts(cube, outcome=outcome)
     assert_same_rows(alerts.drop("alert"), expected)
     assert alerts.where("alert <> (tail_probability < 0.025) OR tail_probability > 1").isEmpty()
 
@@ -169,11 +171,10 @@ def test_the_forecast_cannot_see_its_own_week(cube):
 
 
 def test_no_allowed_plan_brings_more_opportunities(make):
-    cells = {("a", "scarce"): 4, ("b", "scarce"): 3, ("a", "plenty"): 1, ("b", "plenty"): 0}
+    results = [("a", "scarce", 4), ("b", "scarce", 3), ("a", "plenty", 1), ("b", "plenty", 0)]
+    cells = [cube_row(4, opps=n, sender_esp=esp, lead_source=source) for esp, source, n in results]
     plan = volume_allocation_plan(
-        make.cube(
-            *(cube_row(4, opps=opps, sender_esp=key[0], lead_source=key[1]) for key, opps in cells.items())
-        ),
+        make.cube(*cells),
         make.leads(*(lead(str(n), "scarce" if n < 8 else "plenty") for n in range(50))),
         make.sends(),
         make.of(SEND_COSTS, []),
@@ -195,7 +196,9 @@ def test_no_allowed_plan_brings_more_opportunities(make):
 def test_the_plan_improves_on_today_within_its_limits(spark, sample_dir):
     plan = queries.volume_allocation_plan(spark, sample_dir).toPandas()
     assert plan.planned_sends.sum() == round(plan.current_sends.sum())
-    assert plan.planned_sends.between(plan.current_sends // 4, np.ceil(2 * plan.current_sends)).all()
+    assert plan.planned_sends.between(
+        plan.current_sends // 4, np.ceil(2 * plan.current_sends)
+    ).all()
     assert plan.expected_opps.sum() > 1.2 * plan.current_opps.sum()
 
 

@@ -5,7 +5,7 @@ import pytest
 from sendscope import Warehouse
 from sendscope.analyses import experiments
 from sendscope.analyses.experiments import FULL_FACTORIAL, HALF_FACTORIAL
-from tests.builders import CUBE_COLUMNS, cube_row
+from tests.builders import CUBE_COLUMNS, cube_row, week
 from tests.support import NO_COALESCING, assert_same_rows, configured, duckdb_over, rows_of
 
 
@@ -25,6 +25,21 @@ def test_sample_sizes(make):
     }
 
 
+def test_a_restless_cell_needs_a_larger_test(make):
+    replies = {"calm": [50] * 6, "restless": [20, 80] * 3}
+    cube = make.cube(
+        *(
+            cube_row(10_000, count, send_week=week(number), sender_esp=name)
+            for name, counts in replies.items()
+            for number, count in enumerate(counts)
+        )
+    )
+    calm, restless = experiments.cell_test_feasibility(cube).orderBy("sender_esp").collect()
+    assert (calm.dispersion, calm.n_per_arm, calm.weeks_needed) == (0, 85_862, 18)
+    assert restless.dispersion == pytest.approx(6 * 30**2 / 49.75 / 5)
+    assert restless.n_per_arm == pytest.approx(85_862 * restless.dispersion, rel=1e-4)
+
+
 def test_a_standard_error_on_a_tie_goes_up(make):
     baseline = experiments.power_baseline(make.cube(cube_row(16_384, 8_192)))
     assert rows_of(baseline, "std_error_of_rate") == [(0.39063,)]
@@ -40,7 +55,9 @@ def test_variants_are_tested_against_their_own_cohorts_control(make):
         cube_row(50, 9, copy_variant="better", cohort_type="prospecting"),
     )
     assert_same_rows(
-        experiments.variant_ab_test(cube).select("copy_variant", "lift_pct", "z_score", "significant"),
+        experiments.variant_ab_test(cube).select(
+            "copy_variant", "lift_pct", "z_score", "significant"
+        ),
         [("better", None, 5.0, True), ("s1b1c1", None, None, False)],
     )
 

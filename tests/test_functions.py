@@ -80,7 +80,8 @@ def test_log_beta_matches_the_standard_library(make):
     values = [0.001, 0.5, 1.0, 9.99, 10.0, 123.4, 1e5]
     frame = make.of("p double, q double", [(p, q) for p in values for q in values])
     for p, q, found in frame.select("p", "q", log_beta(F.col("p"), F.col("q"))).collect():
-        assert found == pytest.approx(math.lgamma(p) + math.lgamma(q) - math.lgamma(p + q), abs=1e-8)
+        expected = math.lgamma(p) + math.lgamma(q) - math.lgamma(p + q)
+        assert found == pytest.approx(expected, abs=1e-8)
 
 
 def test_log_beta_keeps_its_precision_for_huge_counts(spark):
@@ -99,5 +100,7 @@ def test_hypergeometric_tail_matches_counting(make):
     frame = make.of("least double, draws double, marked double, unmarked double", cases)
     tails = frame.select(hypergeometric_tail(*map(F.col, frame.columns))).collect()
     for (least, draws, marked, unmarked), (found,) in zip(cases, tails, strict=True):
-        ways = sum(math.comb(marked, x) * math.comb(unmarked, draws - x) for x in range(least, draws + 1))
+        ways = sum(
+            math.comb(marked, x) * math.comb(unmarked, draws - x) for x in range(least, draws + 1)
+        )
         assert found == pytest.approx(ways / math.comb(marked + unmarked, draws), abs=1e-10)

@@ -10,7 +10,9 @@ from tests.support import assert_same_rows, rows_of, stopping_before_commit
 
 
 def test_the_last_version_replaces_every_stored_copy(spark, make, tmp_path):
-    sends = make.sends(*2 * [send("kept")], send("x", has_opportunity=True), send("x", send_date=None))
+    sends = make.sends(
+        *2 * [send("kept")], send("x", has_opportunity=True), send("x", send_date=None)
+    )
     feed = make.feed(
         version(9, "x", at=0, send_status="earlier"),
         version(1, "x", at=1, send_status="same time"),
@@ -49,7 +51,9 @@ def test_a_stopped_sync_leaves_the_earlier_table(spark, make, tmp_path):
 def test_columns_that_only_one_side_has_survive_a_sync(make):
     sends = make.sends(send("old")).withColumn("legacy", F.lit(1))
     feed = make.feed(version(1, "new")).withColumn("added", F.lit(2))
-    assert_same_rows(merge.sync_sends(sends, feed).select("legacy", "added"), [(1, None), (None, 2)])
+    assert_same_rows(
+        merge.sync_sends(sends, feed).select("legacy", "added"), [(1, None), (None, 2)]
+    )
 
 
 def test_a_lead_comes_from_its_first_delivery_and_never_changes(spark, make, tmp_path):
@@ -73,7 +77,9 @@ def test_a_lead_comes_from_its_first_delivery_and_never_changes(spark, make, tmp
     )
     rejected = VersionedTable(spark, ingest.quarantine_path(tmp_path, DELIVERIES)).read()
     assert rows_of(rejected, "delivery_row_id", "reason") == [(6, "empty_lead_id")]
-    assert_same_rows(merge.import_leads(imported, deliveries).drop("is_new"), imported.drop("is_new"))
+    assert_same_rows(
+        merge.import_leads(imported, deliveries).drop("is_new"), imported.drop("is_new")
+    )
 
 
 def test_a_refresh_rewrites_only_touched_weeks_and_equals_a_rebuild(make, tmp_path):
@@ -89,7 +95,9 @@ def test_a_refresh_rewrites_only_touched_weeks_and_equals_a_rebuild(make, tmp_pa
     with stopping_before_commit("cube"):
         stored_cube.refresh_stored_cube(*tables, feed, deliveries, path)
 
-    rebuilt = build_cube(merge.sync_sends(sends, feed), merge.import_leads(leads, deliveries), senders)
+    rebuilt = build_cube(
+        merge.sync_sends(sends, feed), merge.import_leads(leads, deliveries), senders
+    )
     touched = [week(1).isoformat(), week(2).isoformat(), UNDATED]
     for _ in range(2):
         cube = stored_cube.refresh_stored_cube(*tables, feed, deliveries, path)

@@ -32,7 +32,9 @@ def test_reply_scores_beat_the_cohort_mean_without_seeing_the_future(spark, samp
     scores = propensity.score_reply_propensity(sends, leads, senders, *period, tmp_path)
     enriched, found = enriched_of(spark, sample_dir), scores.toPandas()
     own = scores.columns[:-1]
-    assert_same_rows(scores.select(own), enriched.where(F.col("send_date").between(first, last)).select(own))
+    assert_same_rows(
+        scores.select(own), enriched.where(F.col("send_date").between(first, last)).select(own)
+    )
 
     trained_on = enriched.where(F.col("send_date") < first).groupBy("cohort_type")
     means = dict(trained_on.agg(F.expr("avg(int(human_reply))")).collect())
@@ -109,7 +111,9 @@ def test_industry_texts_are_read_whole_and_later_labels_are_not_learned(make, tm
     labels = [
         (f"manufacturing {n}", label, day)
         for n, (label, day) in enumerate(
-            3 * [("healthcare", date(2025, 5, 1)), ("healthcare", None), ("Other", date(2025, 1, 1))]
+            3 * [
+                ("healthcare", date(2025, 5, 1)), ("healthcare", None), ("Other", date(2025, 1, 1))
+            ]
         )
     ]
     found = industry.suggest_industries(

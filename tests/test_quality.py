@@ -59,7 +59,8 @@ def test_an_empty_cube_does_not_pass_for_a_full_one(make, healthy):
     sends, empty = healthy[0], make.cube()
     assert findings(checks.check_total_sends(empty, sends)) == [(0, 2, 2)]
     assert_same_rows(
-        checks.check_outcome_totals(empty, sends), [("human_replies", 0, 1), ("opportunities", 0, 1)]
+        checks.check_outcome_totals(empty, sends),
+        [("human_replies", 0, 1), ("opportunities", 0, 1)],
     )
     assert checks.check_cohort_split(empty).isEmpty()
     assert checks.check_industry_coverage(empty).isEmpty()
@@ -93,7 +94,8 @@ def test_a_cutoff_inside_a_week_is_no_fault(make):
     assert checks.check_window_sends(cube, sends, friday, week(2)).isEmpty()
     strict = {"align_weeks": False}
     assert findings(checks.check_date_coverage(cube, sends, friday, 1, **strict)) == [(friday,)]
-    assert findings(checks.check_window_sends(cube, sends, friday, week(2), **strict)) == [(0, 1, 1)]
+    by_day = checks.check_window_sends(cube, sends, friday, week(2), **strict)
+    assert findings(by_day) == [(0, 1, 1)]
 
 
 def test_warm_up_in_the_cube(healthy):
@@ -144,7 +146,8 @@ def test_orphans_are_written_for_repair(spark, make, tmp_path):
     orphans = VersionedTable(spark, tmp_path / "orphans").read()
     assert orphans.columns == [*tables[0].columns, "reason"]
     assert_same_rows(
-        orphans.select("send_id", "reason"), [("both", "unknown_lead"), ("account", "unknown_sender")]
+        orphans.select("send_id", "reason"),
+        [("both", "unknown_lead"), ("account", "unknown_sender")],
     )
 
 

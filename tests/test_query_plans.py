@@ -47,7 +47,9 @@ def test_a_cohort_filter_is_applied_before_the_leads_are_joined(spark, sample_di
         "settled_rates",
     ],
 )
-def test_large_plans_have_no_products_broadcasts_or_python(spark, sample_dir, without_broadcast, name):
+def test_large_plans_have_no_products_broadcasts_or_python(
+    spark, sample_dir, without_broadcast, name
+):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
     assert "Broadcast" not in plan or "_carried" in plan

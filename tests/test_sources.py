@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sendscope import Warehouse, build_cube
+from sendscope.operators.cube import CUBE_VIEW, expose_cube
 from sendscope.sources import monthly
 from sendscope.sources.schemas import LEADS, SENDS, SchemaError
 from sendscope.sources.scratch import Scratch, shared_root
@@ -21,7 +22,9 @@ def test_extra_columns_pass_through_and_can_become_dimensions(spark, make, tmp_p
     make.sends(send()).drop("copy_variant").withColumn("region", F.lit("north")).write.parquet(path)
     sends = scan(spark, SENDS, path, verify=True)
     assert rows_of(sends, "copy_variant", "region") == [(None, "north")]
-    cube = build_cube(sends, make.leads(lead()), make.senders(account()), extra_dimensions=["region"])
+    cube = build_cube(
+        sends, make.leads(lead()), make.senders(account()), extra_dimensions=["region"]
+    )
     assert rows_of(cube, "region", "sends") == [("north", 1)]
 
 
@@ -43,6 +46,14 @@ def test_a_warehouse_does_not_see_files_that_arrive_later(spark, tmp_path):
     assert later.leads.count() == 2 and later.fingerprint(LEADS) != before
 
 
+def test_the_view_follows_its_source_files(spark, make, tmp_path):
+    write_table(tmp_path / "first.parquet", SENDS, [send()])
+    expose_cube(build_cube(scan(spark, SENDS, str(tmp_path)), *make.star()[1:]))
+    write_table(tmp_path / "second.parquet", SENDS, [send()])
+    spark.sql(f"REFRESH TABLE {CUBE_VIEW}")
+    assert rows_of(spark.table(CUBE_VIEW), "sends") == [(2,)]
+
+
 def test_a_published_table_takes_the_place_of_the_plain_one(spark, make, tmp_path):
     write_table(tmp_path / f"{LEADS}.parquet", LEADS, [lead("plain")])
     VersionedTable(spark, tmp_path / LEADS).overwrite(make.leads(lead("published")))
@@ -88,14 +99,17 @@ def test_a_bundle_changes_as_a_whole(spark, tmp_path):
     bundle.publish({"old": spark.range(1)}, {"edition": 1})
     with stopping_before_commit("bundle"):
         bundle.publish({"old": spark.range(2), "new": spark.range(2)})
-    assert (bundle.names(), bundle.read("old").count(), bundle.notes()) == (["old"], 1, {"edition": 1})
+    assert (bundle.names(), bundle.notes()) == (["old"], {"edition": 1})
+    assert bundle.read("old").count() == 1
     assert bundle.publish({"new": spark.range(0)}).names() == ["new"]
 
 
 def test_csv_copies_keep_quotes_and_padding(spark, make, tmp_path):
     texts = make.of("text string", [('say "hi", twice',), ("padded ",)])
     Bundle(spark, tmp_path / "bundle").publish({"texts": texts}).export_csv(tmp_path / "csv")
-    assert_same_rows(spark.read.csv(str(tmp_path / "csv" / "texts"), header=True, escape='"'), texts)
+    assert_same_rows(
+        spark.read.csv(str(tmp_path / "csv" / "texts"), header=True, escape='"'), texts
+    )
 
 
 def test_scratch_lies_in_the_shared_folder_and_clears_only_itself(spark):

@@ -61,6 +61,14 @@ def test_a_stop_between_the_log_and_the_cube_loses_no_week(spark, make, land, pu
     assert_same_rows(published(quarantine_path(".", FEED)).select("feed_row_id"), [(3,), (4,)])
 
 
+def test_a_restart_with_more_leads_brings_their_old_sends_in(make, land, published, tmp_path):
+    sends, known, senders = make.star(send("orphan", lead_id="late", send_date=week(-5)))
+    landing = land(FEED, [version(1, "new")])
+    for lead_table, weeks in ((known, [0]), (make.leads(lead(), lead("late")), [-5, 0])):
+        cube.stream_cube_refresh(sends, lead_table, senders, landing, tmp_path).awaitTermination()
+        assert_same_rows(published("cube").select("send_week"), [(week(n),) for n in weeks])
+
+
 def test_the_streamed_cube_equals_a_rebuild(spark, awkward_dir, published, tmp_path):
     tables, landing = Warehouse(spark, awkward_dir), str(tmp_path / "landing")
     tables.feed.repartition(2).write.parquet(landing)
@@ -70,7 +78,9 @@ def test_the_streamed_cube_equals_a_rebuild(spark, awkward_dir, published, tmp_p
     assert_same_rows(published("cube"), build_cube(merged, tables.leads, tables.senders))
 
 
-def test_an_alert_waits_for_its_week_to_settle_and_can_be_withdrawn(make, land, published, tmp_path):
+def test_an_alert_waits_for_its_week_to_settle_and_can_be_withdrawn(
+    make, land, published, tmp_path
+):
     history = [send(f"old{n}", send_date=week(1 - n), has_human_reply=True) for n in range(6)]
     tables = make.star(*history, send("quiet", send_date=week(2)))
 
@@ -93,7 +103,9 @@ def test_the_earliest_delivery_wins_even_if_it_arrives_last(make, land, publishe
     ]
     landing = land(DELIVERIES, *portions)
     run_with_a_stop(
-        lambda: leads.stream_lead_import(stored, landing, tmp_path, pace=FILE_BY_FILE), f"/{LEADS}", 1
+        lambda: leads.stream_lead_import(stored, landing, tmp_path, pace=FILE_BY_FILE),
+        f"/{LEADS}",
+        1,
     )
     in_one_go = merge.import_leads(stored, make.deliveries(*sum(portions, [])))
     assert_same_rows(published(LEADS).drop("delivery_row_id"), in_one_go)
@@ -119,7 +131,9 @@ def test_sends_are_matched_with_leads_that_arrive_in_any_order(make, land, publi
         [delivery(3, "slow", at=200), delivery(4, "")],
     )
     run_with_a_stop(
-        lambda: leads.stream_late_lead_match(make.leads(lead()), feed, deliveries, tmp_path, FILE_BY_FILE),
+        lambda: leads.stream_late_lead_match(
+            make.leads(lead()), feed, deliveries, tmp_path, FILE_BY_FILE
+        ),
         leads.MATCHES_TABLE,
         after=3,
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendscope.dimensions import INTENT
+from sendscope.dimensions import INTENT, SOURCE
 from sendscope.functions.addresses import domain_of, normalized
 from sendscope.operators.components import component_roots
 from sendscope.operators.joins import lookup_join
@@ -22,8 +22,6 @@ from sendscope.sources.scratch import materialize
 # A big group's sketches are merged in this many lanes first, so no task has to merge them all.
 MERGE_LANES = 256
 
-_SOURCE = ("cohort_type", "lead_source")
-
 
 def _lane() -> Column:
     return (F.spark_partition_id() % MERGE_LANES).alias("lane")
@@ -35,12 +33,12 @@ def approx_lead_reach(enriched: DataFrame, precision: int = 14) -> DataFrame:
     Weekly HyperLogLog sketches of `2 ** precision` registers are merged for the total. The
     default has a standard error of 0.8%.
     """
-    weekly = enriched.groupBy(*_SOURCE, "send_week", _lane()).agg(
+    weekly = enriched.groupBy(*SOURCE, "send_week", _lane()).agg(
         F.count("*").alias("sends"),
         F.hll_sketch_agg(F.xxhash64("lead_id"), precision).alias("sketch"),
     )
-    keys = [*_SOURCE, "send_week"]
-    reach = weekly.groupingSets([keys, _SOURCE], *keys).agg(
+    keys = [*SOURCE, "send_week"]
+    reach = weekly.groupingSets([keys, SOURCE], *keys).agg(
         F.expr("if(grouping(send_week) = 0, 'week', 'all') AS grain"),
         F.sum("sends").alias("sends"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("leads"),
@@ -94,7 +92,7 @@ def approx_lead_age_quantiles(
 
     Ages are whole days, so a histogram is smaller than a quantile sketch and has no error.
     """
-    keys = [*_SOURCE, "send_week"]
+    keys = [*SOURCE, "send_week"]
     age = F.datediff("send_date", F.col("lead_created_at").cast("date")).alias("age")
     histogram = enriched.select(*keys, age).dropna(subset="age").groupBy(*keys, "age").count()
     group = Window.partitionBy(*keys)

@@ -1,8 +1,8 @@
-"""Ready-made analyses. Each reads only the weeks that it looks at."""
+"""Ready-made analyses. Each reads only the weeks and columns that it looks at."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from sendscope.analyses import (
     send_level,
     settling,
 )
+from sendscope.dimensions import CELL, CELL_WEEK, COHORT_WEEK, PLATFORM, SOURCE
 from sendscope.functions.weeks import weeks_before
 from sendscope.operators.cube import build_cube
 from sendscope.operators.enrich import attributed_sends
@@ -32,15 +33,18 @@ from sendscope.presets import (
     cube_of,
     enriched_of,
 )
-from sendscope.sources.scratch import scratch_path
+from sendscope.sources.scratch import materialize, scratch_path
 from sendscope.sources.versions import VersionedTable
 from sendscope.sources.warehouse import Warehouse
 
-_PLATFORM = ("cohort_type", "sender_esp")
+_PLATFORM_WEEK = (*PLATFORM, "send_week")
+_SOURCE_WEEK = (*SOURCE, "send_week")
+_ROUTE = (*PLATFORM, "recipient_class", "industry")
+_VARIANT = ("cohort_type", "copy_variant")
 
 
-def _last_weeks(spark: SparkSession, data_dir: str, weeks: int) -> DataFrame:
-    return cube_of(spark, data_dir, weeks_before(AS_OF, weeks))
+def _last_weeks(spark: SparkSession, data_dir: str, by: Sequence[str], weeks: int) -> DataFrame:
+    return cube_of(spark, data_dir, by, weeks_before(AS_OF, weeks))
 
 
 def _by_minimum(results: Mapping[int, DataFrame]) -> DataFrame:
@@ -50,12 +54,14 @@ def _by_minimum(results: Mapping[int, DataFrame]) -> DataFrame:
 
 def cohort_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emails that each cohort needed per opportunity this year."""
-    return efficiency.cohort_efficiency(cube_of(spark, data_dir, YEAR_START, YEAR_END))
+    return efficiency.cohort_efficiency(
+        cube_of(spark, data_dir, ["cohort_type"], YEAR_START, YEAR_END)
+    )
 
 
 def top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's twenty most efficient cells, at the default and the small-volume minimum."""
-    cube = cube_of(spark, data_dir, YEAR_START)
+    cube = cube_of(spark, data_dir, CELL, YEAR_START)
     small = efficiency.top_cells(
         cube, min_sends=SMALL_VOLUME_CELL_SENDS, min_opps=SMALL_VOLUME.cell_opps
     )
@@ -66,121 +72,125 @@ def top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipient_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both cohorts' volume and reply rate per recipient class over the last four weeks."""
-    return efficiency.recipient_by_cohort(_last_weeks(spark, data_dir, 4))
+    cube = _last_weeks(spark, data_dir, ["cohort_type", "recipient_class"], 4)
+    return efficiency.recipient_by_cohort(cube)
 
 
 def cohort_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The efficiency gap between the cohorts and their share of volume, week by week."""
-    return efficiency.cohort_gap_trend(cube_of(spark, data_dir))
+    return efficiency.cohort_gap_trend(cube_of(spark, data_dir, COHORT_WEEK))
 
 
 def efficiency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that convert at least five times as well as their cohort."""
-    cube = cube_of(spark, data_dir)
+    cube = cube_of(spark, data_dir, CELL)
     return efficiency.efficiency_outliers(cube, min_sends=SMALL_VOLUME_CELL_SENDS)
 
 
 def opportunity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each cohort's sends and opportunities that its best cells hold."""
-    return efficiency.opportunity_concentration(cube_of(spark, data_dir))
+    return efficiency.opportunity_concentration(cube_of(spark, data_dir, CELL))
 
 
 def source_kill_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cells of each weak source drag it down, and which are worth keeping."""
-    return efficiency.source_kill_review(cube_of(spark, data_dir), SMALL_VOLUME_CELL_SENDS)
+    return efficiency.source_kill_review(cube_of(spark, data_dir, CELL), SMALL_VOLUME_CELL_SENDS)
 
 
 def sender_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's platforms ranked by opportunity rate over the last four weeks."""
-    return routing.sender_ranking(_last_weeks(spark, data_dir, 4))
+    return routing.sender_ranking(_last_weeks(spark, data_dir, PLATFORM, 4))
 
 
 def industry_sender_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platforms ranked by reply rate in each cohort and industry, at two sample minimums."""
-    cube = _last_weeks(spark, data_dir, 4)
+    cube = _last_weeks(spark, data_dir, [*PLATFORM, "industry"], 4)
     minimums = (routing.MIN_GROUP_SENDS, SMALL_VOLUME.industry_sends)
     return _by_minimum({n: routing.industry_sender_ranking(cube, min_sends=n) for n in minimums})
 
 
 def industry_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning platform and recipient class for each cohort and industry."""
-    return routing.industry_routing(cube_of(spark, data_dir), SMALL_VOLUME.industry_sends)
+    return routing.industry_routing(cube_of(spark, data_dir, _ROUTE), SMALL_VOLUME.industry_sends)
 
 
 def sender_migration_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What moving each platform's sends to the cohort's best platform would bring."""
-    return routing.sender_migration_impact(cube_of(spark, data_dir))
+    return routing.sender_migration_impact(cube_of(spark, data_dir, PLATFORM))
 
 
 def cohort_winner_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the best platform, recipient class and industry differ between the cohorts."""
-    return routing.cohort_winner_comparison(cube_of(spark, data_dir))
+    return routing.cohort_winner_comparison(cube_of(spark, data_dir, _ROUTE))
 
 
 def source_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's weekly reply rate and its change over eight weeks, at two sample minimums."""
-    cube = _last_weeks(spark, data_dir, 8)
+    cube = _last_weeks(spark, data_dir, _SOURCE_WEEK, 8)
     minimums = (decay.MIN_WEEKLY_SENDS, SMALL_VOLUME.source_weekly_sends)
     return _by_minimum({n: decay.source_decay(cube, min_sends=n) for n in minimums})
 
 
 def cell_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's spread in reply rate and its thresholds, at two sample minimums."""
-    cube = _last_weeks(spark, data_dir, decay.HISTORY_WEEKS)
+    cube = _last_weeks(spark, data_dir, CELL_WEEK, decay.HISTORY_WEEKS)
     minimums = (decay.MIN_WEEKLY_SENDS, SMALL_VOLUME.cell_weekly_sends)
     return _by_minimum({n: decay.cell_variance(cube, min_sends=n) for n in minimums})
 
 
 def platform_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each platform's weekly reply rate and its change, by cohort."""
-    return decay.week_over_week(decay.weekly_hrr(cube_of(spark, data_dir), _PLATFORM), _PLATFORM)
+    cube = cube_of(spark, data_dir, _PLATFORM_WEEK)
+    return decay.week_over_week(decay.weekly_hrr(cube, PLATFORM), PLATFORM)
 
 
 def platform_rate_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of each platform's weekly reply rate, by cohort."""
-    return decay.rate_moments(decay.weekly_hrr(cube_of(spark, data_dir), _PLATFORM), _PLATFORM)
+    cube = cube_of(spark, data_dir, _PLATFORM_WEEK)
+    return decay.rate_moments(decay.weekly_hrr(cube, PLATFORM), PLATFORM)
 
 
 def cell_decay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week of every cell, judged against that cell's own earlier weeks."""
-    cube = cube_of(spark, data_dir)
+    cube = cube_of(spark, data_dir, CELL_WEEK)
     return decay.cell_decay_alerts(cube, min_sends=SMALL_VOLUME.cell_weekly_sends)
 
 
 def decay_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the per-cell rule and a global 30% drop rule agree."""
-    cube = cube_of(spark, data_dir)
+    cube = cube_of(spark, data_dir, CELL_WEEK)
     return decay.decay_rule_comparison(cube, min_sends=SMALL_VOLUME.cell_weekly_sends)
 
 
 def source_decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources whose reply rate has fallen several weeks in a row."""
-    return decay.source_decline_streaks(cube_of(spark, data_dir), SMALL_VOLUME.source_weekly_sends)
+    cube = cube_of(spark, data_dir, _SOURCE_WEEK)
+    return decay.source_decline_streaks(cube, SMALL_VOLUME.source_weekly_sends)
 
 
 def source_rolling_hrr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's reply rate over rolling windows of three weeks."""
-    return decay.source_rolling_hrr(cube_of(spark, data_dir))
+    return decay.source_rolling_hrr(cube_of(spark, data_dir, _SOURCE_WEEK))
 
 
 def source_resilience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources were degrading, volatile or stable over the last twelve weeks."""
-    return decay.source_resilience(_last_weeks(spark, data_dir, decay.HISTORY_WEEKS))
+    return decay.source_resilience(_last_weeks(spark, data_dir, _SOURCE_WEEK, decay.HISTORY_WEEKS))
 
 
 def reply_signal_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each weekly move in reply rate came from engagement or from the recipient pool."""
-    return decay.reply_signal_diagnosis(cube_of(spark, data_dir))
+    return decay.reply_signal_diagnosis(cube_of(spark, data_dir, COHORT_WEEK))
 
 
 def reply_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each weekly move in reply rate came from the cells and how much from the mix."""
-    return decay.reply_change_decomposition(cube_of(spark, data_dir))
+    return decay.reply_change_decomposition(cube_of(spark, data_dir, CELL_WEEK))
 
 
 def power_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-week reply rate and its standard error, per cohort and platform."""
-    return experiments.power_baseline(_last_weeks(spark, data_dir, 8))
+    return experiments.power_baseline(_last_weeks(spark, data_dir, PLATFORM, 8))
 
 
 def sample_size_per_arm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,17 +200,18 @@ def sample_size_per_arm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_test_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sends and weeks that a two-armed test takes in each cell, given its last twelve weeks."""
-    return experiments.cell_test_feasibility(_last_weeks(spark, data_dir, decay.HISTORY_WEEKS))
+    cube = _last_weeks(spark, data_dir, CELL_WEEK, decay.HISTORY_WEEKS)
+    return experiments.cell_test_feasibility(cube)
 
 
 def variant_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each copy variant's reply rate tested against the control's."""
-    return experiments.variant_ab_test(cube_of(spark, data_dir, extra_dimensions=["copy_variant"]))
+    return experiments.variant_ab_test(cube_of(spark, data_dir, _VARIANT))
 
 
 def factorial_copy_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate and joint effects of subject, body and call to action."""
-    cube = cube_of(spark, data_dir, extra_dimensions=["copy_variant"])
+    cube = cube_of(spark, data_dir, _VARIANT)
     return experiments.factorial_copy_effects(cube)
 
 
@@ -213,7 +224,8 @@ def factorial_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly volume from all sends, and rates from those at least seven days old."""
-    return settling.settled_rates(cube_of(spark, data_dir, extra_dimensions=["send_date"]), AS_OF)
+    daily = materialize(cube_of(spark, data_dir, [*COHORT_WEEK, "send_date"]))
+    return settling.settled_rates(daily, AS_OF)
 
 
 def reply_settling_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,8 +280,9 @@ def cost_per_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_scaling_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each proven cell could get from its source's unmailed leads."""
     tables = Warehouse(spark, data_dir)
+    cube = build_cube(*tables.star, dimensions=CELL)
     return economics.cell_scaling_headroom(
-        build_cube(*tables.star), tables.leads, tables.sends, SMALL_VOLUME_CELL_SENDS
+        cube, tables.leads, tables.sends, SMALL_VOLUME_CELL_SENDS
     )
 
 

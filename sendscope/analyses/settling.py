@@ -21,7 +21,8 @@ _OUTCOME_FLAGS = ("has_human_reply", "has_auto_reply", "has_opportunity", "is_bo
 def settled_rates(daily_cube: DataFrame, as_of: date, settle_days: int = SETTLE_DAYS) -> DataFrame:
     """Weekly volume from all sends, but rates only from those at least `settle_days` old.
 
-    `daily_cube` has `send_date` in its grain, because the cutoff can fall inside a week.
+    `daily_cube` has `send_date` in its grain, because the cutoff can fall inside a week. It is
+    read twice, so it should be a stored one.
     """
     rates_through = as_of - timedelta(days=settle_days)
 
@@ -32,10 +33,7 @@ def settled_rates(daily_cube: DataFrame, as_of: date, settle_days: int = SETTLE_
     weekly = daily_cube.groupBy("cohort_type", "send_week").agg(
         F.sum("sends").alias("sends"),
         *map(settled, ("sends", "human_replies", "opportunities")),
-        F.max("send_date").alias("last_date"),
     )
-    # Two rows per calendar week remain, so one window over all of them is small at any volume.
-    all_weeks = Window.partitionBy()
     return weekly.select(
         "cohort_type",
         "send_week",
@@ -45,7 +43,7 @@ def settled_rates(daily_cube: DataFrame, as_of: date, settle_days: int = SETTLE_
         percent("settled_opportunities", "settled_sends", 6).alias("opp_rate_pct"),
         emails_per_opp("settled_sends", "settled_opportunities"),
         F.lit(rates_through).alias("rates_through"),
-        F.max("last_date").over(all_weeks).alias("volume_through"),
+        daily_cube.agg(F.max("send_date")).scalar().alias("volume_through"),
     )
 
 

@@ -15,14 +15,17 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
 from pathlib import Path
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sendscope.analyses import decay, efficiency, experiments, routing
 from sendscope.functions.weeks import weeks_before
+from sendscope.models import bayesian, mix
 from sendscope.operators.cube import build_cube, cube_sql
 from sendscope.operators.filters import week_range
+from sendscope.operators.metrics import rollup_metrics
 from sendscope.plans import ingest, publish, reconcile, stored_cube
 from sendscope.plans.backfill import ReportArchive
 from sendscope.plans.sync_to_report import sync_to_report
@@ -38,28 +41,49 @@ from sendscope.streaming import leads as lead_stream
 from sendscope.streaming import monitors
 from sendscope.streaming.runner import Pace
 
+Result = TypeVar("Result")
 Options = argparse.Namespace
 Command = Callable[[Warehouse, Options], DataFrame | None]
 
 QUERY_PACKAGES = ("sources", "operators", "analyses", "quality", "reports", "plans", "models")
 
-# The standard analyses, each with the weeks it looks back. None means the year so far.
-ANALYSES = {
-    "cohort_efficiency": (efficiency.cohort_efficiency, None),
-    "top_cells": (efficiency.top_cells, None),
-    "source_decay": (decay.source_decay, 8),
-    "sender_ranking": (routing.sender_ranking, 4),
-    "recipient_by_cohort": (efficiency.recipient_by_cohort, 4),
-    "industry_sender_ranking": (routing.industry_sender_ranking, 4),
-    "cell_variance": (decay.cell_variance, decay.HISTORY_WEEKS),
-    "power_baseline": (experiments.power_baseline, 8),
+# The analyses that need only the cube, each with the weeks it looks back unless told otherwise.
+_USUAL_WEEKS = {
+    efficiency.cohort_efficiency: None,
+    efficiency.top_cells: None,
+    efficiency.recipient_by_cohort: 4,
+    efficiency.cohort_gap_trend: None,
+    efficiency.efficiency_outliers: None,
+    efficiency.opportunity_concentration: None,
+    efficiency.source_kill_review: None,
+    routing.sender_ranking: 4,
+    routing.industry_sender_ranking: 4,
+    routing.industry_routing: None,
+    routing.sender_migration_impact: None,
+    routing.cohort_winner_comparison: None,
+    decay.source_decay: 8,
+    decay.source_decline_streaks: None,
+    decay.source_rolling_hrr: None,
+    decay.source_resilience: decay.HISTORY_WEEKS,
+    decay.cell_variance: decay.HISTORY_WEEKS,
+    decay.cell_decay_alerts: None,
+    decay.decay_rule_comparison: None,
+    decay.reply_signal_diagnosis: None,
+    decay.reply_change_decomposition: None,
+    experiments.power_baseline: 8,
+    experiments.cell_test_feasibility: decay.HISTORY_WEEKS,
+    bayesian.bayesian_decay_alerts: None,
+    bayesian.cell_rate_shrinkage: None,
+    mix.mix_adjusted_effects: None,
+    rollup_metrics: None,
 }
+ANALYSES = {analysis.__name__: analysis for analysis in _USUAL_WEEKS}
 
 STREAMS = ("cube", "alerts", "leads", "lead-matches", "volume", "lifecycle", "gaps")
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
-    "analysis": {"choices": ANALYSES},
+    "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of: %(choices)s"},
     "job": {"choices": STREAMS},
     "name": {"help": "a function in one of the packages' `queries` modules"},
     "statement": {"help": "a query over the view outreach_cube, with :name markers"},
@@ -115,13 +139,23 @@ def _saved(result: DataFrame, options: Options) -> DataFrame:
     return result
 
 
-@_command("analyze", "analysis", "--as-of --start --end --cube --output")
+def _call(function: Callable[..., Result], *arguments: object, given: dict[str, object]) -> Result:
+    """Call `function` with keyword arguments that the user wrote, and so may have mistyped."""
+    try:
+        inspect.signature(function).bind(*arguments, **given)
+    except TypeError as error:
+        raise ValueError(f"{function.__name__}: {error}") from error
+    return function(*arguments, **given)
+
+
+@_command("analyze", "analysis", "--as-of --start --end --parameters --cube --output")
 def _analyze(tables: Warehouse, options: Options) -> DataFrame:
-    """Run a standard analysis on its usual recent weeks, or on the given window."""
-    analysis, weeks = ANALYSES[options.analysis]
-    usual_start = weeks_before(options.as_of, weeks) if weeks else date(options.as_of.year, 1, 1)
+    """Run an analysis of the cube on its usual weeks, or on the given window."""
+    analysis = ANALYSES[options.analysis]
+    weeks = _USUAL_WEEKS[analysis]
+    usual_start = weeks_before(options.as_of, weeks) if weeks else None
     cube = _cube(tables, options, options.start or usual_start, options.end)
-    return _saved(analysis(cube), options)
+    return _saved(_call(analysis, cube, given=options.parameters), options)
 
 
 @_command("sql", "statement", "--parameters --start --end --cube --output")
@@ -169,7 +203,7 @@ def _report(tables: Warehouse, options: Options) -> DataFrame:
     inputs = (*tables.star, options.start, options.end)
     shared = {key: getattr(options, key) for key in ("output", "settings", "skip_checks")}
     if options.full:
-        limits = Thresholds(**options.thresholds)
+        limits = _call(Thresholds, given=options.thresholds)
         report = publish.publish_full_report(*inputs, options.as_of, thresholds=limits, **shared)
     else:
         report = publish.publish_weekly_report(*inputs, **shared)
@@ -238,16 +272,19 @@ def _load_database(tables: Warehouse, options: Options) -> None:
     database.load_from_database(tables.spark, source, tables.root, ranges)
 
 
-@_command("stream", "job --output", "--feed --deliveries --interval --files-per-batch")
+@_command("stream", "job --output", "--feed --deliveries --interval --files-per-batch --thresholds")
 def _stream(tables: Warehouse, options: Options) -> None:
     """Keep tables current from landing folders, by default those under DATA/landing."""
     feed = options.feed or f"{tables.root}/landing/feed"
     deliveries = options.deliveries or f"{tables.root}/landing/deliveries"
     to = {"output": options.output, "pace": Pace(options.files_per_batch, options.interval)}
     classed = {**to, "settings": options.settings}
+    minimum = _call(Thresholds, given=options.thresholds).cell_weekly_sends
     jobs = {
         "cube": lambda: cube_stream.stream_cube_refresh(*tables.star, feed, **classed),
-        "alerts": lambda: cube_stream.stream_decay_alerts(*tables.star, feed, **classed),
+        "alerts": lambda: cube_stream.stream_decay_alerts(
+            *tables.star, feed, min_sends=minimum, **classed
+        ),
         "leads": lambda: lead_stream.stream_lead_import(tables.leads, deliveries, **classed),
         "lead-matches": lambda: lead_stream.stream_late_lead_match(
             tables.leads, feed, deliveries, **to

@@ -28,6 +28,12 @@ DIMENSIONS = (
 # A cell is the grain at which sending decisions are made: no week and no industry.
 CELL = ("cohort_type", "sender_esp", "recipient_class", "lead_source")
 
+# Other grains that several jobs work at.
+CELL_WEEK = (*CELL, "send_week")
+COHORT_WEEK = ("cohort_type", "send_week")
+PLATFORM = ("cohort_type", "sender_esp")
+SOURCE = ("cohort_type", "lead_source")
+
 # Each outcome count of the cube, and the flag of an enriched send that it counts.
 OUTCOME_COUNTS = {
     "human_replies": "human_reply",

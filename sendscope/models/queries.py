@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from sendscope.analyses.settling import SETTLE_DAYS
+from sendscope.dimensions import CELL, CELL_WEEK
 from sendscope.functions.weeks import last_settled_week, weeks_before
 from sendscope.models import allocation, bayesian, forecast, industry, mix, propensity
 from sendscope.operators.cube import build_cube
@@ -26,28 +27,28 @@ REVIEWS_HELD_OUT_FROM = date(2025, 5, 1)
 
 def bayesian_decay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlikely each cell's weekly replies were, given its last twelve weeks."""
-    return bayesian.bayesian_decay_alerts(cube_of(spark, data_dir))
+    return bayesian.bayesian_decay_alerts(cube_of(spark, data_dir, CELL_WEEK))
 
 
 def opportunity_decay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlikely each cell's opportunities were in each settled week, given its last twelve."""
-    settled = cube_of(spark, data_dir, end=LAST_SETTLED_WEEK)
+    settled = cube_of(spark, data_dir, CELL_WEEK, end=LAST_SETTLED_WEEK)
     return bayesian.bayesian_decay_alerts(settled, outcome="opportunities")
 
 
 def cell_rate_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's opportunity rate, shrunk towards its cohort's."""
-    return bayesian.cell_rate_shrinkage(cube_of(spark, data_dir))
+    return bayesian.cell_rate_shrinkage(cube_of(spark, data_dir, CELL))
 
 
 def mix_adjusted_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate effects of platform, recipient class, source and industry on replies."""
-    return mix.mix_adjusted_effects(cube_of(spark, data_dir))
+    return mix.mix_adjusted_effects(cube_of(spark, data_dir, [*CELL, "industry"]))
 
 
 def cell_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's forecast and actual reply rate in the last four settled weeks."""
-    cube = cube_of(spark, data_dir, end=LAST_SETTLED_WEEK)
+    cube = cube_of(spark, data_dir, CELL_WEEK, end=LAST_SETTLED_WEEK)
     replayed = forecast.backtest(cube, FIRST_JUDGED_WEEK, LAST_SETTLED_WEEK, scratch_path(spark))
     return replayed.drop("last_hrr_pct")
 
@@ -78,7 +79,7 @@ def volume_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's sends per cell, shared out for the most opportunities."""
     tables = Warehouse(spark, data_dir)
     start, end = allocation.DEFAULT_LIMITS.history(AS_OF)
-    cube = build_cube(*tables.star, start=start, end=end)
+    cube = build_cube(*tables.star, start=start, end=end, dimensions=CELL_WEEK)
     return allocation.volume_allocation_plan(
         cube, tables.leads, tables.sends, *tables.prices, AS_OF
     )

@@ -24,6 +24,7 @@ def build_cube(
     *,
     start: date | None = None,
     end: date | None = None,
+    dimensions: Sequence[str] = DIMENSIONS,
     extra_dimensions: Sequence[str] = (),
 ) -> DataFrame:
     """Five counts and five metrics for each combination of the dimensions that occurs.
@@ -31,10 +32,11 @@ def build_cube(
     Args:
         start: Leave out weeks whose Monday is earlier. The bound reaches the file scan.
         end: Leave out weeks whose Monday is later.
+        dimensions: Fewer give the same totals, and the columns behind the others are not read.
         extra_dimensions: Columns of `sends` to add to the grain, such as `copy_variant`.
     """
     enriched = enrich_sends(sends_in_week_range(sends, start, end), leads, senders, settings)
-    return with_metrics(count_outcomes(enriched, [*DIMENSIONS, *extra_dimensions]))
+    return with_metrics(count_outcomes(enriched, [*dimensions, *extra_dimensions]))
 
 
 def expose_cube(cube: DataFrame, name: str = CUBE_VIEW) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Collection
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +15,8 @@ from sendscope.operators.joins import lookup_join
 # More date ranges than this make a predicate that is too deep to be worth pushing down.
 MAX_PUSHED_RANGES = 32
 
+_EPOCH = date(1970, 1, 1)
+
 
 def eligible_sends(sends: DataFrame) -> DataFrame:
     """Sends that went out and are known to be neither warm-up nor test mail."""
@@ -49,18 +49,20 @@ def sends_in_week_range(
 
 def sent_in_weeks(weeks: Collection[date | None]) -> Column:
     """True for sends of the given weeks, where None stands for undated sends; never null."""
-    mondays = sorted(week for week in weeks if week is not None)
-    ranges: list[list[date]] = []
+    # Day numbers also cope with placeholder dates, whose week can end after 9999-12-31.
+    mondays = sorted((week - _EPOCH).days for week in weeks if week is not None)
+    ranges: list[list[int]] = []
     for monday in mondays:
-        if ranges and ranges[-1][1] + timedelta(days=1) == monday:
-            ranges[-1][1] = sunday_of(monday)
+        if ranges and ranges[-1][1] + 1 == monday:
+            ranges[-1][1] = monday + 6
         else:
-            ranges.append([monday, sunday_of(monday)])
+            ranges.append([monday, monday + 6])
     day = F.col("send_date")
     if len(ranges) > MAX_PUSHED_RANGES:
-        dated = week_of(day).isin(mondays)
+        dated = F.unix_date(week_of(day)).isin(mondays)
     else:
-        dated = reduce(operator.or_, (day.between(*days) for days in ranges), F.lit(False))
+        inside = "send_date BETWEEN date_from_unix_date({}) AND date_from_unix_date({})"
+        dated = F.expr(" OR ".join(inside.format(*days) for days in ranges) or "false")
     return day.isNull() | dated if None in weeks else day.isNotNull() & dated
 
 

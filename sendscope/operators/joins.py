@@ -44,7 +44,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
     """The non-null keys too heavy for one task, each with the number of pieces it needs."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     heaviest = (
-        rows.select(key)
+        rows.select(F.col(key).cast("string"))
         .sample(SAMPLE_FRACTION, seed=0)
         .rollup(key)
         .agg(F.count("*").alias("sampled"), F.grouping(key).alias("is_total"))
@@ -87,7 +87,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    key = F.col(keys[0])
+    key = F.col(keys[0]).cast("string")
     hot = hot_keys(facts if sample_from is None else sample_from, keys[0])
     if not _KEEPS_UNMATCHED[how]:
         facts = facts.where(key.isNotNull())

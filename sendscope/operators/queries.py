@@ -89,12 +89,12 @@ def build_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_with_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cube with the copy variant as a seventh dimension."""
-    return cube_of(spark, data_dir, extra_dimensions=["copy_variant"])
+    return cube.build_cube(*Warehouse(spark, data_dir).star, extra_dimensions=["copy_variant"])
 
 
 def cube_of_report_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cube's rows for the weeks of the report."""
-    return cube_of(spark, data_dir, *REPORT_WINDOW)
+    return cube_of(spark, data_dir, DIMENSIONS, *REPORT_WINDOW)
 
 
 def cube_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,21 +112,22 @@ def rollup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five counts over the whole cube."""
-    return metrics.sum_counts(cube_of(spark, data_dir))
+    return metrics.sum_counts(cube_of(spark, data_dir, ["cohort_type"]))
 
 
 def well_sampled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """All counts and metrics of the cells that are large enough to judge."""
-    cells = metrics.rollup_metrics(cube_of(spark, data_dir), CELL)
+    cells = cube_of(spark, data_dir, CELL)
     return metrics.min_sample_guard(cells, SMALL_VOLUME_CELL_SENDS, SMALL_VOLUME.cell_opps)
 
 
 def industry_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both cohorts' sends and opportunities, side by side for each industry."""
-    return metrics.pivot_cohorts(cube_of(spark, data_dir), ["industry"], ["sends", "opportunities"])
+    industries = cube_of(spark, data_dir, ["cohort_type", "industry"])
+    return metrics.pivot_cohorts(industries, ["industry"], ["sends", "opportunities"])
 
 
 def industry_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's industries, ranked by opportunity rate."""
-    industries = metrics.rollup_metrics(cube_of(spark, data_dir), ["industry"])
+    industries = cube_of(spark, data_dir, ["cohort_type", "industry"])
     return industries.withColumn("rank_in_cohort", rank_by_rate("opportunities", ["cohort_type"]))

@@ -29,9 +29,10 @@ def running_total(
     # Slice boundaries come from sampling, so they are written down before being used twice.
     sliced = materialize(
         rows.repartitionByRange(*group, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_amount": amount}
+            {"_slice": F.spark_partition_id(), "_amount": amount, "_all": F.lit(True)}
         )
     )
+    group = group or ["_all"]
     piece = ["_slice", *group]
 
     earlier_slices = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sendscope.dimensions import COHORTS
+from sendscope.dimensions import COHORT_WEEK, COHORTS
 from sendscope.functions.weeks import week_of
 from sendscope.operators.cube import build_cube
 from sendscope.operators.filters import eligible_sends, sent_in_weeks
@@ -93,8 +93,9 @@ class ReportArchive:
             steps = steps or [[]]
         for weeks in steps:
             step_sends = sends.where(sent_in_weeks(weeks))
+            counts = build_cube(step_sends, leads, senders, settings, dimensions=COHORT_WEEK)
             with Scratch(sends.sparkSession) as scratch:
-                cube = scratch.materialize(build_cube(step_sends, leads, senders, settings))
+                cube = scratch.materialize(counts)
                 verdicts = scratch.materialize(weekly_gate(cube, step_sends))
                 passing = [row.send_week for row in verdicts.where("published").collect()]
                 self._write_sections(cube, passing)
@@ -102,12 +103,13 @@ class ReportArchive:
         return self
 
     def _write_sections(self, cube: DataFrame, weeks: list[date]) -> None:
-        reported = cube.where(F.col("send_week").isin(weeks))
+        labels = [week.isoformat() for week in weeks]
+        reported = cube.where(F.col("send_week").cast("string").isin(labels))
         reported = reported.withColumn("report_week", F.col("send_week"))
 
         def write(name: str) -> None:
             rows = summary(reported, ["report_week", *SUMMARY_KEYS[name]])
             table = self._sections[name].create(rows.schema, by_week("report_week"))
-            table.replace_partitions(rows, [week.isoformat() for week in weeks])
+            table.replace_partitions(rows, labels)
 
         run_for_each(cube.sparkSession, write, SUMMARY_KEYS)

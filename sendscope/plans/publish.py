@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.analyses import decay, efficiency, routing, settling
+from sendscope.dimensions import COHORT_WEEK
 from sendscope.functions.weeks import weeks_before
 from sendscope.operators.cube import build_cube
 from sendscope.operators.filters import week_range
@@ -71,7 +72,9 @@ def publish_weekly_report(
 
     Raises `ReconciliationError`, and leaves `output` as it was, if the window does not reconcile.
     """
-    window = build_cube(sends, leads, senders, settings, start=start, end=end)
+    window = build_cube(
+        sends, leads, senders, settings, start=start, end=end, dimensions=COHORT_WEEK
+    )
     with Scratch(sends.sparkSession) as scratch:
         cube = scratch.materialize(window)
         return publish_from_cube(cube, sends, start, end, output, skip_checks=skip_checks)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sendscope.analyses import settling
+from sendscope.dimensions import COHORT_WEEK
 from sendscope.operators.cube import build_cube
 from sendscope.operators.filters import sent_in_weeks
 from sendscope.plans import ingest, publish, reconcile, stored_cube
@@ -83,9 +84,10 @@ def late_outcome_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = stored_cube.pending_changes(
         sends, leads, tables.feed, tables.deliveries, Scratch(spark)
     )
+    stored = sends.where(sent_in_weeks(changes.weeks))
     return settling.late_outcome_restatement(
-        before=build_cube(sends.where(sent_in_weeks(changes.weeks)), leads, senders),
-        after=build_cube(changes.sends, changes.leads, senders),
+        before=build_cube(stored, leads, senders, dimensions=COHORT_WEEK),
+        after=build_cube(changes.sends, changes.leads, senders, dimensions=COHORT_WEEK),
     )
 
 

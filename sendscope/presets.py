@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sendscope.dimensions import DIMENSIONS
 from sendscope.operators.cube import build_cube
 from sendscope.operators.enrich import enrich_sends
 from sendscope.reports.sections import Thresholds
@@ -32,13 +33,12 @@ SMALL_VOLUME_CELL_SENDS = 150
 def cube_of(
     spark: SparkSession,
     data_dir: str,
+    by: Sequence[str] = DIMENSIONS,
     start: date | None = None,
     end: date | None = None,
-    extra_dimensions: Sequence[str] = (),
 ) -> DataFrame:
-    """The cube of the tables in `data_dir`, reading only the weeks from `start` to `end`."""
-    tables = Warehouse(spark, data_dir).star
-    return build_cube(*tables, start=start, end=end, extra_dimensions=extra_dimensions)
+    """The cube of the tables in `data_dir`, reading only what its grain and its weeks need."""
+    return build_cube(*Warehouse(spark, data_dir).star, start=start, end=end, dimensions=by)
 
 
 def enriched_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sendscope.analyses import decay, efficiency, routing
+from sendscope.dimensions import CELL, PLATFORM, SOURCE
 from sendscope.functions.weeks import weeks_before
 from sendscope.presets import REPORT_WINDOW, SMALL_VOLUME, cube_of
 from sendscope.reports import sections, tables
 from sendscope.sources.scratch import materialize
 
 
-def _window(spark: SparkSession, data_dir: str, history_weeks: int = 0) -> DataFrame:
+def _window(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = ("cohort_type",), history_weeks: int = 0
+) -> DataFrame:
     start, end = REPORT_WINDOW
-    return cube_of(spark, data_dir, weeks_before(start, history_weeks), end)
+    return cube_of(spark, data_dir, [*by, "send_week"], weeks_before(start, history_weeks), end)
 
 
 def report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,37 +54,38 @@ def report_display_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_sender_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's platforms ranked by opportunity rate."""
-    return routing.sender_ranking(_window(spark, data_dir))
+    return routing.sender_ranking(_window(spark, data_dir, PLATFORM))
 
 
 def report_source_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's lead sources ranked by opportunity rate."""
-    return sections.source_breakdown(_window(spark, data_dir), *REPORT_WINDOW)
+    return sections.source_breakdown(_window(spark, data_dir, SOURCE), *REPORT_WINDOW)
 
 
 def report_best_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's twenty most efficient cells."""
-    return sections.best_combinations(_window(spark, data_dir), *REPORT_WINDOW, SMALL_VOLUME)
+    return sections.best_combinations(_window(spark, data_dir, CELL), *REPORT_WINDOW, SMALL_VOLUME)
 
 
 def report_recipient_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both cohorts' volume and reply rate per recipient class."""
-    return efficiency.recipient_by_cohort(_window(spark, data_dir))
+    cube = _window(spark, data_dir, ["cohort_type", "recipient_class"])
+    return efficiency.recipient_by_cohort(cube)
 
 
 def report_industry_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platforms ranked by reply rate in each cohort and industry."""
-    cube = _window(spark, data_dir)
+    cube = _window(spark, data_dir, [*PLATFORM, "industry"])
     return routing.industry_sender_ranking(cube, min_sends=SMALL_VOLUME.industry_sends)
 
 
 def report_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that are decaying and the cells that stand out."""
-    cube = materialize(_window(spark, data_dir, decay.HISTORY_WEEKS))
+    cube = materialize(_window(spark, data_dir, CELL, decay.HISTORY_WEEKS))
     return sections.patterns(cube, *REPORT_WINDOW, SMALL_VOLUME)
 
 
 def report_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources to review and the platform moves to consider."""
-    cube = materialize(_window(spark, data_dir, decay.MIN_DECLINES))
+    cube = materialize(_window(spark, data_dir, [*SOURCE, "sender_esp"], decay.MIN_DECLINES))
     return sections.recommendations(cube, *REPORT_WINDOW, SMALL_VOLUME)

@@ -91,6 +91,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     sends = [stored_send(number) for number in range(6000)]
     clean = {"send_status": "sent", "is_warmup": False, "is_internal_test": False}
     sends += [send("copied", date(2024, 12, 31), ["lead-7"], []) | clean] * 600
+    for day in (date.min, date.max):
+        sends += [send(f"placeholder-{day}", day, ["lead-1"], []) | clean]
+        sends += [send(f"orphan-{day}", day, ["late-1"], []) | {"send_status": "queued"}]
     feed = [feed_row(number) for number in range(900)]
     feed += chance.sample(feed, 60)
     leads = [

@@ -42,6 +42,11 @@ def test_an_analysis_uses_the_given_date_and_settings(spark, run, tmp_path):
     assert saved.read().isEmpty()
 
 
+def test_an_analysis_takes_its_minimums_as_parameters(run, capsys):
+    assert run("""analyze top_cells --parameters '{"min_sends": 2, "min_opps": 1}'""") == 0
+    assert "platform_a" in capsys.readouterr().out
+
+
 def test_sql_can_read_a_stored_and_refreshed_cube(run, capsys):
     assert run("store-cube --output OUT") == run("refresh-cube --cube OUT") == 0
     statement = "SELECT 1000 * sum(sends) FROM outreach_cube WHERE cohort_type = :cohort"
@@ -84,5 +89,8 @@ def test_each_job_publishes_something(run, tmp_path, line):
 def test_mistakes_are_explained(run, monkeypatch, capsys):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     assert run(f"load-database {WINDOW}") == run("query nonsense") == 2
+    assert run("""analyze top_cells --parameters '{"min_send": 1}'""") == 2
+    assert run(f"""report {WINDOW} --full --thresholds '{{"cell_send": 1}}' --output OUT""") == 2
     complaints = capsys.readouterr().err
-    assert URL_VARIABLE in complaints and "cohort_efficiency" in complaints
+    for named in (URL_VARIABLE, "cohort_efficiency", "'min_send'", "'cell_send'"):
+        assert named in complaints

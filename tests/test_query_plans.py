@@ -1,13 +1,26 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large log."""
 
 import re
+from datetime import date
 
 import pytest
 
-from sendscope.cli import ANALYSES, ready_made_queries
+from sendscope import Warehouse
+from sendscope.cli import ready_made_queries
+from sendscope.operators.filters import sent_in_weeks
 from tests.support import plan_of
 
 QUERIES = ready_made_queries()
+ANALYSES = [
+    "cohort_efficiency",
+    "top_cells",
+    "source_decay",
+    "sender_ranking",
+    "recipient_by_cohort",
+    "industry_sender_ranking",
+    "cell_variance",
+    "power_baseline",
+]
 
 
 def scans_of(plan: str, table: str) -> list[str]:
@@ -29,6 +42,18 @@ def test_date_windows_reach_the_scan(spark, sample_dir, name):
     assert scans and all("GreaterThanOrEqual(send_date" in scan for scan in scans)
 
 
+@pytest.mark.parametrize("name", ["cohort_efficiency", "sender_ranking", "source_decay"])
+def test_dimensions_that_an_analysis_ignores_are_not_read(spark, sample_dir, name):
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert "recipient_email" not in plan and "industry_raw" not in plan
+
+
+def test_scattered_weeks_reach_the_scan_as_date_ranges(spark, sample_dir):
+    weeks = sent_in_weeks([date(2024, 1, 1), date(2025, 5, 12), date(2025, 5, 19), None])
+    plan = plan_of(Warehouse(spark, sample_dir).sends.where(weeks))
+    assert "GreaterThanOrEqual(send_date,2025-05-12),LessThanOrEqual(send_date,2025-05-25)" in plan
+
+
 def test_a_cohort_filter_is_applied_before_the_leads_are_joined(spark, sample_dir):
     plan = plan_of(QUERIES["cube_sql"](spark, sample_dir))
     assert re.search(r"Condition : .*lead_source_raw#\d+ IN \(intent_vendor_a", plan)

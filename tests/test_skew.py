@@ -44,6 +44,11 @@ def test_a_salted_join_equals_a_plain_one(facts, lookup, without_broadcast, how)
     assert Counter(joined.collect()) == Counter(facts.join(lookup, "key", how).collect())
 
 
+def test_keys_need_not_be_text(spark, without_broadcast):
+    facts = spark.range(20_000).selectExpr("least(id, 100) AS id")
+    assert lookup_join(facts, spark.range(50, 101), "id").count() == 19_950
+
+
 def test_salting_spreads_hot_and_null_keys(spark, facts, lookup, without_broadcast):
     with configured(spark, NO_COALESCING):
         assert largest_task_share(facts.join(lookup, "key", "left")) > 1 / 3

@@ -23,7 +23,7 @@ from sendscope.functions.weeks import weeks_before
 from sendscope.operators.cube import build_cube
 from sendscope.operators.enrich import attributed_sends
 from sendscope.operators.filters import sends_in_week_range
-from sendscope.operators.metrics import stack
+from sendscope.operators.metrics import union_all
 from sendscope.presets import (
     AS_OF,
     SMALL_VOLUME,
@@ -49,7 +49,9 @@ def _last_weeks(spark: SparkSession, data_dir: str, by: Sequence[str], weeks: in
 
 def _by_minimum(results: Mapping[int, DataFrame]) -> DataFrame:
     """One analysis at several sample minimums, told apart by `min_sends`."""
-    return stack(rows.select(F.lit(size).alias("min_sends"), "*") for size, rows in results.items())
+    return union_all(
+        rows.select(F.lit(size).alias("min_sends"), "*") for size, rows in results.items()
+    )
 
 
 def cohort_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from sendscope.dimensions import COHORTS
 from sendscope.functions.ratios import percent, share
 from sendscope.functions.statistics import Z_95, rate_variance
 from sendscope.operators.filters import trailing_weeks
-from sendscope.operators.metrics import headline_metrics, min_sample_guard, stack, sum_counts
+from sendscope.operators.metrics import headline_metrics, min_sample_guard, sum_counts, union_all
 from sendscope.operators.windows import ascending, rank_by_rate
 
 # Replies are common enough for a rate to be usable from this many sends on.
@@ -113,7 +113,7 @@ def cohort_winner_comparison(
         for cohort in COHORTS
     ]
     return (
-        stack([rated, listed])
+        union_all([rated, listed])
         .groupBy("dimension")
         .agg(*winners)
         .withColumn("differs", F.expr("intent_winner <> prospecting_winner"))

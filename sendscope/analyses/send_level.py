@@ -15,8 +15,8 @@ from sendscope.operators.joins import hot_keys
 from sendscope.operators.metrics import (
     count_outcomes,
     emails_per_opp,
-    stack,
     sum_counts,
+    union_all,
     with_metrics,
 )
 from sendscope.operators.running import number_rows
@@ -60,7 +60,7 @@ def sequence_step_performance(
         distinct_sends = count_outcomes(heavy, ["cohort_type", *sequence, *order])
         parts.append(number_rows(distinct_sends, sequence, ascending(*order), "step"))
 
-    steps = sum_counts(stack(parts), keys, ["sends", "human_replies", "opportunities"])
+    steps = sum_counts(union_all(parts), keys, ["sends", "human_replies", "opportunities"])
     reply_rate = percent("human_replies", "sends", 4).alias("hrr_pct")
     return steps.select("*", reply_rate, emails_per_opp())
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ STIRLING_FROM = 10
 # Terms further from the mode than this many standard deviations add less than 1e-12.
 TAIL_SIGMAS = 8
 
+# A distribution of counts with a larger standard deviation is treated as smooth.
+SMOOTH_FROM_SIGMA = 20
+
+# The constants of formula 26.2.17 in Abramowitz and Stegun, Handbook of Mathematical Functions.
+_TAIL_SCALE = 0.2316419
+_TAIL_FACTORS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+
 
 def rate_variance(successes: str, trials: str) -> Column:
     """The sampling variance `p * (1 - p) / n` of an observed rate."""
@@ -55,44 +63,63 @@ def log_beta(p: Column, q: Column) -> Column:
     return leading + _stirling_remainder(p) + _stirling_remainder(q) - _stirling_remainder(p + q)
 
 
+def normal_density(z: Column) -> Column:
+    return F.exp(z * z / -2) / math.sqrt(2 * math.pi)
+
+
+def normal_tail(z: Column) -> Column:
+    """The chance that a standard normal value exceeds `z`, within 1e-7."""
+    t = 1 / (1 + _TAIL_SCALE * F.abs(z))
+    polynomial = reduce(lambda inner, factor: (inner + factor) * t, reversed(_TAIL_FACTORS), 0)
+    return 0.5 + F.signum(z) * (normal_density(z) * polynomial - 0.5)
+
+
 def hypergeometric_tail(
     at_least: Column, draws: Column, marked: Column, unmarked: Column
 ) -> Column:
     """The chance of drawing `at_least` marked items without replacement. Arguments are doubles.
 
-    Probabilities are summed outwards from the mode, each as a multiple of its neighbour, so no
-    factorial is needed and the work grows only with the square root of the counts.
+    A narrow distribution is summed exactly. A wide one is taken as normal, corrected for its skew
+    and its steps, which is within 1e-4. The work per row is therefore bounded for any counts.
     """
     population = marked + unmarked
-    mode = F.floor((draws + 1) * (marked + 1) / (population + 2))
-    variance = draws * (population - draws) * marked * unmarked / F.pow(population, 3)
-    steps = F.sequence(F.lit(1), F.ceil(TAIL_SIGMAS * (F.sqrt(variance) + 2)).cast("int"))
-
-    def side(direction: int) -> Column:
-        def add_term(sums: Column, _: Column) -> Column:
-            value = sums["value"] + direction
-            upper = value if direction > 0 else sums["value"]
-            rise = (marked - upper + 1) * (draws - upper + 1)
-            fall = upper * (unmarked - draws + upper)
-            ratio = F.try_divide(rise, fall) if direction > 0 else F.try_divide(fall, rise)
-            weight = sums["weight"] * F.greatest(ratio, F.lit(0.0))
-            return _running_sums(
-                value,
-                weight,
-                sums["total"] + weight,
-                sums["tail"] + F.when(value >= at_least, weight).otherwise(0.0),
-            )
+    marked_share, drawn_share = marked / population, draws / population
+    sigma = F.sqrt(draws * (1 - drawn_share) * marked_share * (1 - marked_share))
+
+    z = (at_least - 0.5 - draws * marked_share) / sigma
+    skew = (1 - 2 * marked_share) * (1 - 2 * drawn_share) / sigma
+    smooth = normal_tail(z) + skew / 6 * (z * z - 1) * normal_density(z)
+    bounded = F.least(F.greatest(smooth, F.lit(0.0)), F.lit(1.0))
 
-        return F.aggregate(steps, _running_sums(mode, F.lit(1.0), F.lit(0.0), F.lit(0.0)), add_term)
+    summed = _summed_tail(at_least, draws, marked, unmarked, TAIL_SIGMAS * (sigma + 2))
+    return F.when(sigma > SMOOTH_FROM_SIGMA, bounded).otherwise(summed)
 
-    def add_side(sums: Column, other: Column) -> Column:
-        return F.array(sums[0] + other["tail"], sums[1] + other["total"])
 
-    at_mode = F.array((mode >= at_least).cast("double"), F.lit(1.0))
-    return F.aggregate(F.array(side(-1), side(1)), at_mode, add_side, lambda s: s[0] / s[1])
+def _summed_tail(
+    at_least: Column, draws: Column, marked: Column, unmarked: Column, reach: Column
+) -> Column:
+    """Walk up to `reach` values either way from the mode, each term a multiple of the last."""
+    mode = F.floor((draws + 1) * (marked + 1) / (marked + unmarked + 2))
+
+    def side(direction: int, room: Column) -> Column:
+        def add_term(walk: Column, _: Column) -> Column:
+            value, weight, total, tail = (walk[place] for place in range(4))
+            upper = value + 1 if direction > 0 else value
+            rise = (marked - upper + 1) * (draws - upper + 1)
+            fall = upper * (unmarked - draws + upper)
+            return F.array(
+                value + direction,
+                weight * (rise / fall if direction > 0 else fall / rise),
+                total + weight,
+                F.when(value >= at_least, tail + weight).otherwise(tail),
+            )
 
+        # Both sides include the mode, so each starts out owing half of it.
+        start = F.array(mode, F.lit(1.0), F.lit(-0.5), (mode >= at_least).cast("double") / -2)
+        terms = F.array_repeat(F.lit(direction), F.least(reach, room).cast("int") + 1)
+        return F.aggregate(terms, start, add_term)
 
-def _running_sums(value: Column, weight: Column, total: Column, tail: Column) -> Column:
-    return F.struct(
-        value.alias("value"), weight.alias("weight"), total.alias("total"), tail.alias("tail")
-    )
+    below = side(-1, mode - F.greatest(draws - unmarked, F.lit(0.0)))
+    above = side(1, F.least(draws, marked) - mode)
+    both = F.array(F.zip_with(below, above, lambda one, other: one + other))
+    return F.transform(both, lambda walk: walk[3] / walk[2])[0]

@@ -51,15 +51,15 @@ def bayesian_decay_alerts(
         .where("history_sends > 0")
     )
     # With whole-number parameters, the beta-binomial's lower tail is a hypergeometric upper tail.
-    tail = hypergeometric_tail(
-        at_least=F.expr(f"double({earlier} + 1)"),
-        draws=F.expr(f"double({earlier} + 1 + {outcome})"),
-        marked=F.expr("double(history_sends + 1)"),
-        unmarked=F.expr("double(sends)"),
-    )
-    return weekly.withColumn("tail_probability", tail).withColumn(
-        "alert", F.col("tail_probability") < threshold
-    )
+    urn = {
+        "at_least": F.expr(f"double({earlier} + 1)"),
+        "draws": F.expr(f"double({earlier} + 1 + {outcome})"),
+        "marked": F.expr("double(history_sends + 1)"),
+        "unmarked": F.expr("double(sends)"),
+    }
+    tail = hypergeometric_tail(*map(F.col, urn)).alias("tail_probability")
+    judged = weekly.withColumns(urn).select(*weekly.columns, tail)
+    return judged.withColumn("alert", F.col("tail_probability") < threshold)
 
 
 def cell_rate_shrinkage(cube: DataFrame) -> DataFrame:

@@ -62,6 +62,7 @@ class ChanceModel(VersionedOutput):
                     weightCol="count",
                     regParam=1 / (PRIOR_SIGMA**2 * row.rows),
                     standardization=False,
+                    tol=1e-5,
                 )
                 own = patterns.where(F.col("_segment") == row.name)
                 regression.fit(_hashed(own, features)).save(f"{self.root}/{folders[row.name]}")

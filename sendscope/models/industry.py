@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sendscope.functions.rules import mapped
 from sendscope.models.evaluation import report_quality
-from sendscope.operators.metrics import side_by_side, stack
+from sendscope.operators.metrics import side_by_side, union_all
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.versions import Version, VersionedOutput, VersionedTable
 
@@ -46,7 +46,7 @@ class IndustryModel(VersionedOutput):
         )
         codes = {vertical: float(code) for code, vertical in enumerate(settings.verticals)}
         examples = (
-            stack([reviews, vocabulary])
+            union_all([reviews, vocabulary])
             .select("industry_raw", mapped(F.col("reviewed_industry"), codes).alias("label"))
             .dropna()
         )

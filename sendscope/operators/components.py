@@ -7,8 +7,6 @@ gathers a node's neighbours: each is a minimum per node followed by a skew-safe
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +20,10 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
         F.greatest(left, right).alias("child"), F.least(left, right).alias("parent")
     )
     with Scratch(edges.sparkSession) as scratch:
-        for step in cycle([_small_star, _large_star]):
-            links = scratch.materialize(links.distinct())
-            if _only_stars(links):
-                break
-            links = step(links)
+        links = scratch.materialize(links.distinct())
+        while not _only_stars(links):
+            for step in (_small_star, _large_star):
+                links = scratch.materialize(step(links).distinct())
         return materialize(links.toDF("node", "root"))
 
 

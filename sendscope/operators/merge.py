@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sendscope.functions.rules import cohort_of, has_id
 from sendscope.operators.joins import lookup_join
-from sendscope.operators.metrics import stack
+from sendscope.operators.metrics import union_all
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 
 # What orders the versions of a send, and the deliveries of a lead.
@@ -50,7 +50,7 @@ def apply_versions(sends: DataFrame, versions: DataFrame) -> DataFrame:
         .withColumn("origin", F.lit("updated"))
     )
     arrived = versions.drop(*FEED_ORDER).join(replaced, "send_id", "left")
-    return stack([kept, arrived.fillna({"origin": "inserted"})])
+    return union_all([kept, arrived.fillna({"origin": "inserted"})])
 
 
 def sync_sends(sends: DataFrame, feed: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def new_leads(
 def append_leads(leads: DataFrame, added: DataFrame) -> DataFrame:
     """The stored leads unchanged and the `added` ones, told apart by `is_new`."""
     stored = leads.withColumn("is_new", F.lit(False))
-    return stack([stored, added.withColumn("is_new", F.lit(True))])
+    return union_all([stored, added.withColumn("is_new", F.lit(True))])
 
 
 def import_leads(

@@ -96,7 +96,7 @@ def pivot_cohorts(cube: DataFrame, keys: Sequence[str], counts: Sequence[str]) -
     )
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`. A column that one of them lacks is null in its rows."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
@@ -106,8 +106,8 @@ def side_by_side(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
 
     This is a full outer join in which null matches null, done as one partial aggregation.
     """
-    stacked = stack(frames)
-    measures = [name for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(
+    combined = union_all(frames)
+    measures = [name for name in combined.columns if name not in keys]
+    return combined.groupBy(*keys).agg(
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures)
     )

@@ -12,7 +12,8 @@ from sendscope.operators import merge
 from sendscope.operators.classify import tag_internal_traffic
 from sendscope.operators.filters import sent_in_weeks
 from sendscope.operators.joins import rows_with_keys
-from sendscope.operators.metrics import stack
+from sendscope.operators.metrics import union_all
+from sendscope.session import run_together
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SENDS
 from sendscope.sources.scratch import Scratch
@@ -21,7 +22,7 @@ from sendscope.sources.versions import Notes, VersionedTable
 
 def send_weeks(*frames: DataFrame) -> set[date | None]:
     """The weeks that the given sends lie in; None stands for undated sends."""
-    dates = stack(sends.select("send_date") for sends in frames)
+    dates = union_all(sends.select("send_date") for sends in frames)
     return {row[0] for row in dates.select(week_of("send_date")).distinct().collect()}
 
 
@@ -43,13 +44,16 @@ def write_synced_sends(
     rest of the history is copied across without a shuffle.
     """
     spark = sends.sparkSession
-    rejected = merge.rejected_rows(feed, "send_id")
-    VersionedTable(spark, quarantine_path(output, FEED)).overwrite(rejected)
+    quarantine = VersionedTable(spark, quarantine_path(output, FEED))
     with Scratch(spark) as scratch:
-        versions = scratch.materialize(merge.latest_versions(feed))
+        versions, _ = run_together(
+            spark,
+            lambda: scratch.materialize(merge.latest_versions(feed)),
+            lambda: quarantine.overwrite(merge.rejected_rows(feed, "send_id")),
+        )
         touched = sent_in_weeks(send_weeks(sends_matching(sends, versions, "send_id")))
         untouched = sends.where(~touched).withColumn("origin", F.lit("kept"))
-        merged = stack([merge.apply_versions(sends.where(touched), versions), untouched])
+        merged = union_all([merge.apply_versions(sends.where(touched), versions), untouched])
         return VersionedTable(spark, f"{output}/{SENDS}").overwrite(merged, notes=notes)
 
 

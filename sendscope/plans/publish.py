@@ -17,7 +17,7 @@ from sendscope.dimensions import COHORT_WEEK
 from sendscope.functions.weeks import weeks_before
 from sendscope.operators.cube import build_cube
 from sendscope.operators.filters import week_range
-from sendscope.operators.metrics import stack
+from sendscope.operators.metrics import union_all
 from sendscope.quality import gate
 from sendscope.reports import sections
 from sendscope.reports.sections import DEFAULT_THRESHOLDS, Thresholds
@@ -136,7 +136,7 @@ def publish_full_report(
 def summary_rows(report: Bundle) -> DataFrame:
     """The three published summary sections as one table. Keys that a section lacks are null."""
     keys = ["section", "cohort_type", "send_week"]
-    rows = stack(
+    rows = union_all(
         report.read(name).withColumn("section", F.lit(name)) for name in sections.SUMMARY_KEYS
     )
     return rows.select(*keys, *(name for name in rows.columns if name not in keys))
@@ -144,7 +144,7 @@ def summary_rows(report: Bundle) -> DataFrame:
 
 def manifest(report: Bundle) -> DataFrame:
     """Each published `section` with the `row_count` that is read back from it."""
-    return stack(
+    return union_all(
         report.read(name).agg(F.lit(name).alias("section"), F.count("*").alias("row_count"))
         for name in report.names()
     )

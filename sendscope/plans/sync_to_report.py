@@ -40,42 +40,36 @@ def sync_to_report(
     in_place = source.root == str(output).rstrip("/")
     inputs = [FEED, DELIVERIES, SENDERS] + ([] if in_place else [LEADS, SENDS])
     state = dict(zip(inputs, run_for_each(spark, source.fingerprint, inputs), strict=True))
+    rules = settings.to_json()
 
-    _run_stage(
-        leads,
-        [state[DELIVERIES], state.get(LEADS), settings.intent_sources],
-        lambda notes: write_imported_leads(
-            source.leads, source.deliveries, output, settings, notes
-        ),
-    )
-    _run_stage(
-        sends,
-        [state[FEED], state.get(SENDS)],
-        lambda notes: write_synced_sends(source.sends, source.feed, output, notes),
-    )
-    _run_stage(
-        cube,
-        [leads.current().number, sends.current().number, state[SENDERS], settings.to_json()],
-        lambda notes: store_cube(
-            sends.read(), leads.read(), source.senders, cube.root, settings, notes
-        ),
-    )
-    _run_stage(
-        report,
-        [cube.current().number, start, end],
-        lambda notes: publish_from_cube(
-            cube.read(), sends.read(), start, end, report.root, notes=notes
-        ),
+    def import_leads(notes: Notes) -> None:
+        write_imported_leads(source.leads, source.deliveries, output, settings, notes)
+
+    def sync_sends(notes: Notes) -> None:
+        write_synced_sends(source.sends, source.feed, output, notes)
+
+    def build_cube(notes: Notes) -> None:
+        store_cube(sends.read(), leads.read(), source.senders, cube.root, settings, notes)
+
+    def publish(notes: Notes) -> None:
+        publish_from_cube(cube.read(), sends.read(), start, end, report.root, notes=notes)
+
+    lead_version, send_version = run_together(
+        spark,
+        lambda: _run_stage(leads, import_leads, state[DELIVERIES], state.get(LEADS), rules),
+        lambda: _run_stage(sends, sync_sends, state[FEED], state.get(SENDS)),
     )
+    cube_version = _run_stage(cube, build_cube, lead_version, send_version, state[SENDERS], rules)
+    _run_stage(report, publish, cube_version, start, end)
     return report
 
 
-def _run_stage(
-    target: VersionedOutput, inputs: list[object], run: Callable[[Notes], object]
-) -> None:
+def _run_stage(target: VersionedOutput, run: Callable[[Notes], None], *inputs: object) -> int:
+    """Call `run` unless `target` was made from the same `inputs`, and return its version number."""
     digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
     if target.notes().get("inputs") == digest:
         log.info("%s is up to date", target.root)
     else:
         log.info("Writing %s", target.root)
         run({"inputs": digest})
+    return target.current().number

@@ -10,7 +10,7 @@ from sendscope.functions.rules import is_outreach, not_among, was_sent
 from sendscope.functions.weeks import week_of
 from sendscope.operators.classify import classify_leads
 from sendscope.operators.joins import lookup_join
-from sendscope.operators.metrics import side_by_side, stack
+from sendscope.operators.metrics import side_by_side, union_all
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.schemas import LEADS, SENDERS, SENDS
 from sendscope.sources.scratch import materialize
@@ -109,7 +109,7 @@ def broken_rules(sends: DataFrame, leads: DataFrame, senders: DataFrame) -> Data
             F.lit(1).alias("violations"),
         ).where("rule IS NOT NULL")
 
-    return stack(
+    return union_all(
         [
             repeated(SENDS, sends, "send_id"),
             repeated(LEADS, leads, "lead_id"),

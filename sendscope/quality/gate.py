@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.operators.filters import eligible_sends, sends_in_week_range
-from sendscope.operators.metrics import stack
+from sendscope.operators.metrics import union_all
 from sendscope.quality import checks
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 
@@ -72,7 +72,7 @@ def all_violations(named_checks: Checks) -> DataFrame:
         detail = F.to_json(figures, {"ignoreNullFields": "false"})
         return rows.select(F.lit(name).alias("check_name"), detail.alias("detail"))
 
-    return stack(described(name, rows) for name, rows in named_checks.items())
+    return union_all(described(name, rows) for name, rows in named_checks.items())
 
 
 def summarize(violations: DataFrame, check_names: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from sendscope.dimensions import CELL
 from sendscope.functions.ratios import share
 from sendscope.functions.weeks import monday_of
 from sendscope.operators.filters import week_range
-from sendscope.operators.metrics import headline_metrics, stack, sum_counts
+from sendscope.operators.metrics import headline_metrics, sum_counts, union_all
 from sendscope.operators.windows import ascending, rank_by_rate
 
 # The three sections of the weekly report, and what each is broken down by.
@@ -107,7 +107,7 @@ def patterns(
         thresholds.cell_sends,
         thresholds.cell_opps,
     )
-    return stack(
+    return union_all(
         [
             decaying.selectExpr(
                 "'decay' AS kind",
@@ -136,7 +136,7 @@ def recommendations(
     streaks = decay.source_decline_streaks(cube, thresholds.source_weekly_sends)
     declining = week_range(streaks, max(start, monday_of(end)), end).where("flagged")
     moves = routing.sender_migration_impact(week_range(cube, start, end))
-    return stack(
+    return union_all(
         [
             declining.selectExpr(
                 "cohort_type", "'review_source' AS action", "lead_source AS subject"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.functions.display import DASH, count_text, percent_text
-from sendscope.operators.metrics import stack
+from sendscope.operators.metrics import union_all
 
 # The headings of each table's columns, after the one that labels its lines.
 HEADINGS = {
@@ -45,7 +45,7 @@ def cohort_table(cohort_split: DataFrame) -> DataFrame:
 def display_tables(snapshot: DataFrame, cohort_split: DataFrame) -> DataFrame:
     """Both tables with one row per table cell, for any renderer to place."""
     tables = {"snapshot": snapshot_table(snapshot), "cohort_split": cohort_table(cohort_split)}
-    return stack(
+    return union_all(
         table.toDF("row_label", *HEADINGS[section])
         .unpivot("row_label", None, "column_label", "cell_text")
         .select(F.lit(section).alias("section"), "*")

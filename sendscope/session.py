@@ -23,7 +23,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # With thousands of partitions Spark averages block sizes, which would hide a skewed one.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Jobs of many steps, and streams, reuse more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,6 +41,11 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs inside one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -19,11 +19,6 @@ def scan_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir, verify=True).leads
 
 
-def scan_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sender accounts, checked against their schema."""
-    return Warehouse(spark, data_dir, verify=True).senders
-
-
 def write_sends_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the send log by month, and take stock of each month from the stored copy."""
     stored = monthly.write_sends_by_month(scan_sends(spark, data_dir), scratch_path(spark))

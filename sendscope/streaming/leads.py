@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from sendscope.functions.rules import has_id
 from sendscope.operators.joins import lookup_join, rows_with_keys
 from sendscope.operators.merge import delivered_leads
-from sendscope.operators.metrics import stack
+from sendscope.operators.metrics import union_all
 from sendscope.plans.ingest import quarantine_path
 from sendscope.session import run_together
 from sendscope.settings import DEFAULT_SETTINGS, Settings
@@ -103,7 +103,7 @@ def stream_late_lead_match(
         delivered, unknown = run_together(
             spark, lambda: record_deliveries(batch), lambda: sends_without_lead(batch)
         )
-        affected = stack([unknown, rows_with_keys(matches.read(), delivered, ["lead_id"])])
+        affected = union_all([unknown, rows_with_keys(matches.read(), delivered, ["lead_id"])])
         pairs = affected.groupBy(*pair).agg(F.min("first_synced_at").alias("first_synced_at"))
         judged = lookup_join(pairs, arrived.read(), "lead_id", "left", sample_from=affected)
         # Either time can only move earlier, and a missing lead is later than any delivery.
@@ -117,6 +117,8 @@ def stream_late_lead_match(
 
     feed = read_arrivals(spark, FEED, feed_landing, pace).where(has_id("send_id"))
     deliveries = read_arrivals(spark, DELIVERIES, delivery_landing, pace)
-    both = stack([feed.select(*pair, "synced_at"), deliveries.select("lead_id", "delivered_at")])
+    both = union_all(
+        [feed.select(*pair, "synced_at"), deliveries.select("lead_id", "delivered_at")]
+    )
     checkpoint = f"{output}/checkpoints/{MATCHES_TABLE}"
     return start_job(both.where(has_id("lead_id")), match, checkpoint, pace)

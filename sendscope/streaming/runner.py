@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sendscope.operators.merge import rejected_rows
+from sendscope.session import is_local
 from sendscope.sources.schemas import SCHEMAS
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import Partitioning, VersionedTable
@@ -77,7 +78,11 @@ def start_job(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-    with _unless_configured(spark, _DISK_STATE if large_state else {}):
+    defaults = dict(_DISK_STATE) if large_state else {}
+    if is_local(spark):
+        # State partitions are never merged, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _unless_configured(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.operators.joins import lookup_join, rows_with_keys
-from sendscope.operators.metrics import stack
+from sendscope.operators.metrics import union_all
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import VersionedTable
 
@@ -55,5 +55,5 @@ def upsert(
     touched = [row[0] for row in accepted.select(F.explode(affected)).distinct().collect()]
     if touched:
         unchanged = lookup_join(table.read(touched), accepted.select(*keys), keys, "left_anti")
-        merged = stack([unchanged, accepted.drop("_held_in")])
+        merged = union_all([unchanged, accepted.drop("_held_in")])
         table.replace_partitions(merged, touched, rebalance=len(touched) > FEW_PARTITIONS)

@@ -18,7 +18,6 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.leafNodeDefaultParallelism": "2",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = get_session("sendscope-tests", "local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")

@@ -2,6 +2,7 @@ import math
 from datetime import date, timedelta
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,23 @@ def test_hypergeometric_tail_matches_counting(make):
             math.comb(marked, x) * math.comb(unmarked, draws - x) for x in range(least, draws + 1)
         )
         assert found == pytest.approx(ways / math.comb(marked + unmarked, draws), abs=1e-10)
+
+
+@pytest.mark.parametrize(
+    ("draws", "marked", "unmarked"),
+    [(3300, 3300, 3300), (41_500, 10**7, 10**5), (5900, 10**5, 10**6)],
+)
+def test_the_tail_of_a_wide_distribution_is_close_to_its_sum(make, draws, marked, unmarked):
+    values = np.arange(draws + 1)
+    later = values[1:]
+    log_steps = np.log(
+        (marked - later + 1) * (draws - later + 1) / (later * (unmarked - draws + later))
+    )
+    log_weights = np.append(0, log_steps.cumsum())
+    tails = np.exp(log_weights - log_weights.max())[::-1].cumsum()[::-1]
+    near_the_mean = values[np.abs(values - log_weights.argmax()) < 150]
+    frame = make.of("least double", [(float(value),) for value in near_the_mean])
+    counts = (F.lit(float(count)) for count in (draws, marked, unmarked))
+    found = [row[0] for row in frame.select(hypergeometric_tail(F.col("least"), *counts)).collect()]
+    assert found == pytest.approx(tails[near_the_mean] / tails[0], abs=1e-4)
+    assert 0 <= min(found) and max(found) <= 1

@@ -10,7 +10,7 @@ from datetime import date
 from sendscope.plans.ingest import write_imported_leads, write_synced_sends
 from sendscope.plans.publish import publish_from_cube
 from sendscope.plans.stored_cube import CUBE_TABLE, store_cube
-from sendscope.session import run_for_each
+from sendscope.session import run_for_each, run_together
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SENDERS, SENDS
 from sendscope.sources.versions import Bundle, Notes, VersionedOutput, VersionedTable

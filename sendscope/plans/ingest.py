@@ -20,15 +20,21 @@ from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import Notes, VersionedTable
 
 
-def send_weeks(*frames: DataFrame) -> set[date | None]:
+def send_weeks(sends: DataFrame) -> set[date | None]:
     """The weeks that the given sends lie in; None stands for undated sends."""
-    dates = union_all(sends.select("send_date") for sends in frames)
-    return {row[0] for row in dates.select(week_of("send_date")).distinct().collect()}
+    return {row[0] for row in sends.select(week_of("send_date")).distinct().collect()}
 
 
-def sends_matching(sends: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The dates of the sends whose `key` occurs in `others`. Only these two columns are read."""
-    return rows_with_keys(sends.select(key, "send_date"), others, [key])
+def weeks_matching(sends: DataFrame, others: DataFrame, key: str) -> set[date | None]:
+    """The weeks of the sends whose `key` occurs in `others`. Only keys and dates are read."""
+    return send_weeks(rows_with_keys(sends.select(key, "send_date"), others, [key]))
+
+
+def merge_in_weeks(sends: DataFrame, versions: DataFrame, weeks: set[date | None]) -> DataFrame:
+    """`apply_versions`, where only `weeks` hold replaced rows. The others bypass its join."""
+    inside = sent_in_weeks(weeks)
+    untouched = sends.where(~inside).withColumn("origin", F.lit("kept"))
+    return union_all([merge.apply_versions(sends.where(inside), versions), untouched])
 
 
 def quarantine_path(output: str, source: str) -> str:
@@ -51,9 +57,7 @@ def write_synced_sends(
             lambda: scratch.materialize(merge.latest_versions(feed)),
             lambda: quarantine.overwrite(merge.rejected_rows(feed, "send_id")),
         )
-        touched = sent_in_weeks(send_weeks(sends_matching(sends, versions, "send_id")))
-        untouched = sends.where(~touched).withColumn("origin", F.lit("kept"))
-        merged = union_all([merge.apply_versions(sends.where(touched), versions), untouched])
+        merged = merge_in_weeks(sends, versions, weeks_matching(sends, versions, "send_id"))
         return VersionedTable(spark, f"{output}/{SENDS}").overwrite(merged, notes=notes)
 
 

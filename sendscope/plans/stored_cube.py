@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from sendscope.operators import merge
 from sendscope.operators.cube import build_cube
 from sendscope.operators.filters import sent_in_weeks
-from sendscope.plans.ingest import send_weeks, sends_matching
-from sendscope.session import run_for_each
+from sendscope.plans.ingest import merge_in_weeks, send_weeks, weeks_matching
+from sendscope.session import run_for_each, run_together
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import UNDATED, Notes, VersionedTable, by_week
@@ -50,12 +50,14 @@ def pending_changes(
         scratch.materialize,
         [merge.latest_versions(feed), merge.new_leads(leads, deliveries, settings)],
     )
-    weeks = send_weeks(
-        versions,
-        sends_matching(sends, versions, "send_id"),
-        sends_matching(sends, added, "lead_id"),
+    losing, gaining, with_new_leads = run_together(
+        sends.sparkSession,
+        lambda: weeks_matching(sends, versions, "send_id"),
+        lambda: send_weeks(versions),
+        lambda: weeks_matching(sends, added, "lead_id"),
     )
-    merged = merge.apply_versions(sends.where(sent_in_weeks(weeks)), versions)
+    weeks = losing | gaining | with_new_leads
+    merged = merge_in_weeks(sends.where(sent_in_weeks(weeks)), versions, losing)
     return Changes(weeks, merged, merge.append_leads(leads, added))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,20 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def add_text_columns(
+    docs: DataFrame, describe: Callable[[pa.Array], pa.RecordBatch], types: Mapping[str, str]
+) -> DataFrame:
+    """Add the columns that `describe` gives for a batch of texts, replacing any of their names."""
+
+    def described(texts: pa.Array) -> pa.Array:
+        return describe(texts).to_struct_array()
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    fields = F.arrow_udf(described, schema)(F.col("text").cast("string"))
+    # A generator evaluates the function once, however later steps filter on its fields.
+    return docs.drop(*types).select("*", F.inline_outer(F.array(fields)))
+
+
 def text_portions(texts: pa.Array, max_bytes: int, max_rows: int) -> Iterator[slice]:
     """Slices of `texts` within both limits. A longer text is never cut; it stands alone."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendscope.llm.arrays import offsets_of
-from sendscope.llm.batches import CHUNK_BYTES, TERMS, as_terms, sum_terms, text_portions
+from sendscope.llm.batches import (
+    CHUNK_BYTES,
+    TERMS,
+    add_text_columns,
+    as_terms,
+    sum_terms,
+    text_portions,
+)
 from sendscope.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -81,8 +88,8 @@ class LanguageModel:
     log_lengths: tuple[float, ...] = (0.0,)
     usual_cosines: tuple[float, ...] = (0.0,)
 
-    def judge(self, texts: pa.Array, min_closeness: float) -> pa.Array:
-        """The verdicts that `identify_language` describes, as an array of structs."""
+    def judge(self, texts: pa.Array, min_closeness: float) -> pa.RecordBatch:
+        """The verdicts that `identify_language` describes."""
         nearest, cosine, letters = [np.zeros(0, int)], [np.zeros(0)], [np.zeros(0, int)]
         for counts, n_letters in self.ngrams.count(texts):
             cosines = _unit_tf_idf(counts, self.idf) @ self.centroids.T
@@ -99,7 +106,7 @@ class LanguageModel:
             "rejected": (letters == 0) | (score < min_closeness * usual),
             "n_letters": letters,
         }
-        return pa.record_batch(verdicts).to_struct_array()
+        return pa.record_batch(verdicts)
 
 
 def fit_language_model(
@@ -148,15 +155,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_closeness: floa
     times the usual cosine for its length. A null text or one without letters is `und`, scores 0
     and is rejected. Every row gives one row, and the new columns replace any of the same name.
     """
-
-    def judge(texts: pa.Array) -> pa.Array:
-        return model.judge(texts, min_closeness)
-
-    fields = {"lang_pred": "string", "score": "double", "rejected": "boolean", "n_letters": "long"}
-    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    verdict = F.arrow_udf(judge, schema)(F.col("text").cast("string"))
-    # A generator evaluates the function once, however later steps filter on its fields.
-    return docs.drop(*fields).select("*", F.inline_outer(F.array(verdict)))
+    types = {"lang_pred": "string", "score": "double", "rejected": "boolean", "n_letters": "long"}
+    return add_text_columns(docs, partial(model.judge, min_closeness=min_closeness), types)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.llm import warc
+from sendscope.llm.encoding import encode
 from sendscope.llm.language import fit_language_model, identify_language
 from sendscope.llm.mixing import Recipe, plan_mix
 from sendscope.llm.near_duplicates import Similarity, near_duplicate_groups
+from sendscope.llm.nn_descent import Search, near_duplicate_vectors
+from sendscope.llm.piece_model import PieceModel, load_piece_model
+from sendscope.llm.pseudo_likelihood import fit_masked_model, score_documents
 from sendscope.llm.substrings import remove_repeated_passages
 from sendscope.llm.words import SEPARATORS
 from sendscope.sources.scratch import scratch_path
@@ -25,17 +31,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def standard_piece_model(folder: str | None = None) -> PieceModel:
+    """The 32,000-piece model in `folder`, or else in the folder that TOKENIZER_DIR names."""
+    return load_piece_model(Path(folder or os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, rebuild their WARC records, and describe each from what was read."""
     archive = scratch_path(spark)
     warc.archive_pages(read_table(spark, data_dir, "pages"), archive, CAPTURED_AT)
     return warc.read_archive(spark, archive).select(
-        warc.page_id_of(warc.header_field("header", "WARC-Record-ID")).alias("page_id"),
+        warc.page_id_of(warc.header_field("record", "WARC-Record-ID")).alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
-        warc.header_field("header", "WARC-Type").alias("record_type"),
-        warc.page_id_of(warc.header_field("header", "WARC-Refers-To")).alias("refers_to"),
-        F.length("record").cast("long").alias("record_bytes"),
+        warc.header_field("record", "WARC-Type").alias("record_type"),
+        warc.page_id_of(warc.header_field("record", "WARC-Refers-To")).alias("refers_to"),
     )
 
 
@@ -49,12 +59,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked model on all documents, and give each one's pseudo-log-likelihood."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_documents(docs, fit_masked_model(docs)).drop("text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, and into which shards."""
     usage = plan_mix(read_table(spark, data_dir, "documents"), TRAINING_MIX).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label whose cosine is at least 0.93."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return near_duplicate_vectors(vectors, Search(min_cosine=0.93)).groups
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of every document, and whether decoding them gives its text back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode(docs, standard_piece_model(), verify=True).drop("text")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 80% of their word pairs."""
     docs = read_table(spark, data_dir, "documents")

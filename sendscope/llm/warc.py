@@ -86,7 +86,7 @@ def archive_records(records: DataFrame, path: str) -> None:
     warc_end = F.position(blank_line, spelled) + 3
     block_end = F.length(record) - len(BLANK_LINE)
     http_end = F.nullifzero(F.position(blank_line, spelled, warc_end + 1)) + 3
-    is_http = header_field(F.substring(record, 1, warc_end), "Content-Type").ilike("application/http%")
+    is_http = header_field("record", "Content-Type").ilike("application/http%")
     header_end = F.when(is_http, F.least(http_end, block_end)).otherwise(warc_end)
     parts = records.where(record.isNotNull()).select(
         F.substring(record, 1, header_end).alias("header"),
@@ -134,11 +134,11 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(_split_files, "record binary")
 
 
-def header_field(header: Column | str, name: str) -> Column:
-    """The value of a field of the WARC header, or null."""
-    fields = F.substring_index(F.decode(header, "ISO-8859-1"), BLANK_LINE, 1)
+def header_field(record: str, name: str) -> Column:
+    """The value of a field in the WARC header with which the column `record` begins, or null."""
+    fields = F.substring_index(F.col(record).cast("string"), BLANK_LINE, 1)
     value = F.regexp_extract(fields, rf"(?i)\n{re.escape(name)}:[ \t]*([^\r\n]*)", 1)
-    return F.nullif(F.encode(value, "ISO-8859-1").cast("string"), F.lit(""))
+    return F.nullif(value, F.lit(""))
 
 
 def page_id_of(record_id: Column) -> Column:

@@ -12,10 +12,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sendscope.llm.encoding import encode
 from sendscope.llm.language import UNDETERMINED, fit_language_model, identify_language
 from sendscope.llm.mixing import plan_mix
 from sendscope.llm.near_duplicates import drop_near_duplicates
-from sendscope.llm.queries import TRAINING_MIX, read_table
+from sendscope.llm.queries import TRAINING_MIX, read_table, standard_piece_model
 from sendscope.llm.substrings import remove_repeated_passages
 from sendscope.sources.scratch import Scratch, materialize
 
@@ -62,11 +63,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_mix(docs, replace(TRAINING_MIX, exact=False)).apply(docs).select(*COLUMNS)
 
 
+def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace each text by its token ids, and check them by decoding. A null text has none."""
+    return encode(docs.select(*COLUMNS), standard_piece_model(), verify=True).drop("text")
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("near_dedup", keep_one_of_each_group),
     ("substring_dedup", cut_repeated_passages),
     ("mix_sources", mix_sources),
+    ("sentencepiece", encode_documents),
 ]
 
 

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendscope.dimensions import OUTCOME_COUNTS
+from sendscope.dimensions import OUTCOME_COUNTS, SOURCE
 from sendscope.functions.addresses import normalized
-from sendscope.functions.statistics import pooled_z_score
+from sendscope.functions.ratios import share
+from sendscope.functions.statistics import binomial_tail
 from sendscope.operators.joins import lookup_join
 from sendscope.operators.metrics import count_outcomes, sum_counts, with_metrics
+from sendscope.operators.windows import with_group_totals
 from sendscope.sources.scratch import materialize
 
-# Hundreds of batches and accounts are compared at once, so two standard errors would be noise.
-OUTLIER_Z = 3
+FALSE_ALARM_LEVEL = 0.05
+
+# One or two bounces may be a single dead mailbox, however rare bounces are elsewhere.
+MIN_BOUNCES = 3
 
 
 def _to_mailboxes(enriched: DataFrame) -> DataFrame:
@@ -24,11 +29,32 @@ def _to_mailboxes(enriched: DataFrame) -> DataFrame:
     return addressed.dropna(subset=["mailbox", "send_date"])
 
 
-def _z_against_peers(outcome: str, peers: Sequence[str]) -> Column:
-    """How far a row's `outcome` rate lies from that of the other rows with the same `peers`."""
-    group = f"OVER (PARTITION BY {', '.join(peers)})"
-    others = (f"sum({count}) {group} - {count}" for count in (outcome, "sends"))
-    return pooled_z_score(outcome, "sends", *others)
+def _against_peers(
+    rows: DataFrame, peers: Sequence[str], member: str, outcomes: Sequence[str]
+) -> DataFrame:
+    """Each member's counts, and the `expected_` ones at its peer group's rates in the same weeks.
+
+    Comparing week by week keeps a change in the whole group from being blamed on whichever
+    members were active at the time.
+    """
+    counts, group_week = ["sends", *outcomes], [*peers, "send_week"]
+    weekly = with_group_totals(count_outcomes(rows, [*group_week, member]), "all", group_week, counts)
+    expected = {f"expected_{name}": F.expr(f"sends * (all_{name} / all_sends)") for name in outcomes}
+    return materialize(sum_counts(weekly.withColumns(expected), [*peers, member], [*counts, *expected]))
+
+
+def _chance_of(count: str, expected: str) -> Column:
+    """The exact binomial tail for `count` or more of a row's sends.
+
+    Chances that differ by week only make a total vary less (Hoeffding, 1956), so this is safe.
+    """
+    at_least, sends = (F.expr(f"double({value})") for value in (count, "sends"))
+    return binomial_tail(at_least, sends, share(expected, "sends"))
+
+
+def _is_clear(chance: str, members: DataFrame, level: float) -> Column:
+    """Whether `chance` is small even for the most extreme of all `members` (Bonferroni)."""
+    return F.col(chance) * members.agg(F.count("*")).scalar() < level
 
 
 def list_saturation(enriched: DataFrame) -> DataFrame:
@@ -43,23 +69,27 @@ def list_saturation(enriched: DataFrame) -> DataFrame:
     return with_metrics(sum_counts(exposed, ["cohort_type", "earlier_weeks"]))
 
 
-def delivery_batch_quality(enriched: DataFrame, z: float = OUTLIER_Z) -> DataFrame:
-    """The results of the leads that each source delivered on each day.
+def delivery_batch_quality(
+    enriched: DataFrame, settled_through: date, level: float = FALSE_ALARM_LEVEL
+) -> DataFrame:
+    """The settled results of the leads that each source delivered on each day.
 
     A batch is `suspect` if it gets clearly fewer replies, or clearly more bounces, than the
-    source's other batches. That is a case for a refund rather than for dropping the vendor.
+    source's batches that were mailed in the same weeks. That is a case for a refund rather than
+    for dropping the vendor. If all batches are alike, the chance that any is flagged is below
+    `level`.
     """
-    source = ["cohort_type", "lead_source"]
-    dated = enriched.withColumn("delivered_on", F.col("lead_created_at").cast("date"))
-    batches = count_outcomes(dated.dropna(subset="delivered_on"), [*source, "delivered_on"])
+    settled = enriched.where(F.col("send_date") <= settled_through).dropna(subset="lead_created_at")
+    dated = settled.withColumn("delivered_on", F.col("lead_created_at").cast("date"))
+    batches = _against_peers(dated, SOURCE, "delivered_on", ["human_replies", "bounces"])
     scored = batches.withColumns(
         {
-            "reply_z": _z_against_peers("human_replies", source),
-            "bounce_z": _z_against_peers("bounces", source),
+            "reply_p": _chance_of("sends - human_replies", "sends - expected_human_replies"),
+            "bounce_p": _chance_of("bounces", "expected_bounces"),
         }
     )
-    suspect = (F.col("reply_z") < -z) | (F.col("bounce_z") > z)
-    return scored.withColumn("suspect", suspect.eqNullSafe(True))
+    bouncing = _is_clear("bounce_p", batches, level / 2) & (F.col("bounces") >= MIN_BOUNCES)
+    return scored.withColumn("suspect", _is_clear("reply_p", batches, level / 2) | bouncing)
 
 
 def sends_after_bounce(enriched: DataFrame) -> DataFrame:
@@ -77,17 +107,13 @@ def sends_after_bounce(enriched: DataFrame) -> DataFrame:
     return with_metrics(count_outcomes(avoidable, keys))
 
 
-def sender_account_health(attributed: DataFrame, z: float = OUTLIER_Z) -> DataFrame:
-    """Each account's bounces against the rest of its platform; far above means `at_risk`.
+def sender_account_health(attributed: DataFrame, level: float = FALSE_ALARM_LEVEL) -> DataFrame:
+    """Each account's bounces against its platform's in the same weeks; clearly more is `at_risk`.
 
-    `attributed` comes from `attributed_sends`: a bounce does harm whether or not its lead is known.
+    If all accounts are alike, the chance that any is flagged is below `level`. `attributed` comes
+    from `attributed_sends`: a bounce does harm whether or not its lead is known.
     """
-    accounts = count_outcomes(attributed, ["sender_esp", "sender_account_id"])
-    scored = accounts.select(
-        "sender_esp",
-        "sender_account_id",
-        "sends",
-        "bounces",
-        _z_against_peers("bounces", ["sender_esp"]).alias("bounce_z"),
-    )
-    return scored.withColumn("at_risk", (F.col("bounce_z") > z).eqNullSafe(True))
+    accounts = _against_peers(attributed, ["sender_esp"], "sender_account_id", ["bounces"])
+    scored = accounts.withColumn("bounce_p", _chance_of("bounces", "expected_bounces"))
+    at_risk = _is_clear("bounce_p", accounts, level) & (F.col("bounces") >= MIN_BOUNCES)
+    return scored.withColumn("at_risk", at_risk)

@@ -22,10 +22,10 @@ from sendscope.dimensions import CELL, CELL_WEEK, COHORT_WEEK, PLATFORM, SOURCE
 from sendscope.functions.weeks import weeks_before
 from sendscope.operators.cube import build_cube
 from sendscope.operators.enrich import attributed_sends
-from sendscope.operators.filters import sends_in_week_range
 from sendscope.operators.metrics import union_all
 from sendscope.presets import (
     AS_OF,
+    SETTLED_THROUGH,
     SMALL_VOLUME,
     SMALL_VOLUME_CELL_SENDS,
     YEAR_END,
@@ -252,10 +252,9 @@ def sender_domain_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sender_account_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's bounces in the last four weeks, against the rest of its platform."""
+    """Each account's bounces over the whole log, against its platform's in the same weeks."""
     tables = Warehouse(spark, data_dir)
-    recent = sends_in_week_range(tables.sends, weeks_before(AS_OF, 4))
-    return list_health.sender_account_health(attributed_sends(recent, tables.senders))
+    return list_health.sender_account_health(attributed_sends(tables.sends, tables.senders))
 
 
 def list_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +264,7 @@ def list_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's leads from each source, against that source's other deliveries."""
-    return list_health.delivery_batch_quality(enriched_of(spark, data_dir))
+    return list_health.delivery_batch_quality(enriched_of(spark, data_dir), SETTLED_THROUGH)
 
 
 def sends_after_bounce(spark: SparkSession, data_dir: str) -> DataFrame:

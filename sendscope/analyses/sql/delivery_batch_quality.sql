@@ -1,24 +1,32 @@
 -- uses: enrich_sends
-WITH batches AS (
+WITH rated AS (
+    SELECT *, avg(human_reply::INTEGER) OVER peers AS reply_rate,
+           avg(bounced::INTEGER) OVER peers AS bounce_rate
+    FROM enrich_sends
+    JOIN leads USING (lead_id)
+    WHERE created_at IS NOT NULL AND send_date <= DATE '2025-05-26'
+    WINDOW peers AS (PARTITION BY lead_source, send_week)
+), batches AS (
     SELECT cohort_type, lead_source, created_at::DATE AS delivered_on,
            count(*) AS sends,
            count(*) FILTER (human_reply) AS human_replies,
-           count(*) FILTER (auto_reply) AS auto_replies,
-           count(*) FILTER (opportunity) AS opportunities,
-           count(*) FILTER (bounced) AS bounces
-    FROM enrich_sends
-    JOIN leads USING (lead_id)
-    WHERE created_at IS NOT NULL
+           count(*) FILTER (bounced) AS bounces,
+           sum(reply_rate) AS expected_human_replies,
+           sum(bounce_rate) AS expected_bounces
+    FROM rated
+    GROUP BY ALL
+), outcomes AS (
+    SELECT *, lgamma(sends + 1) - lgamma(k + 1) - lgamma(sends - k + 1) AS ways,
+           expected_human_replies / sends AS p, expected_bounces / sends AS q
+    FROM (SELECT *, unnest(range(sends + 1)) AS k FROM batches)
+), judged AS (
+    SELECT * EXCLUDE (k, ways, p, q),
+           sum(exp(ways + k * ln(p + 1e-300) + (sends - k) * ln(1 - p + 1e-300)))
+               FILTER (k <= human_replies) AS reply_p,
+           sum(exp(ways + k * ln(q + 1e-300) + (sends - k) * ln(1 - q + 1e-300)))
+               FILTER (k >= bounces) AS bounce_p
+    FROM outcomes
     GROUP BY ALL
-), compared AS (
-    SELECT *, sum(human_replies) OVER source / sum(sends) OVER source AS p,
-           sum(bounces) OVER source / sum(sends) OVER source AS q,
-           sends * (1 - sends / sum(sends) OVER source) AS size
-    FROM batches
-    WINDOW source AS (PARTITION BY lead_source)
 )
-SELECT * EXCLUDE (p, q, size),
-       (human_replies - sends * p) / nullif(sqrt(size * p * (1 - p)), 0) AS reply_z,
-       (bounces - sends * q) / nullif(sqrt(size * q * (1 - q)), 0) AS bounce_z,
-       coalesce(reply_z < -3 OR bounce_z > 3, false) AS suspect
-FROM compared
+SELECT *, least(reply_p, if(bounces >= 3, bounce_p, 1)) * count(*) OVER () < 0.025 AS suspect
+FROM judged

@@ -1,17 +1,22 @@
 -- uses: counted_sends
-WITH accounts AS (
-    SELECT sender_esp, sender_account_id, count(*) AS sends, count(*) FILTER (bounced) AS bounces
+WITH rated AS (
+    SELECT *, avg(bounced::INTEGER) OVER (PARTITION BY sender_esp, send_week) AS bounce_rate
     FROM counted_sends
     JOIN sender_accounts USING (sender_account_id)
-    WHERE send_week >= DATE '2025-05-05'
+), accounts AS (
+    SELECT sender_esp, sender_account_id, count(*) AS sends, count(*) FILTER (bounced) AS bounces,
+           sum(bounce_rate) AS expected_bounces
+    FROM rated
+    GROUP BY ALL
+), judged AS (
+    SELECT * EXCLUDE (k, q),
+           sum(exp(lgamma(sends + 1) - lgamma(k + 1) - lgamma(sends - k + 1)
+                   + k * ln(q + 1e-300) + (sends - k) * ln(1 - q + 1e-300))) AS bounce_p
+    FROM (
+        SELECT *, unnest(range(bounces, sends + 1)) AS k, expected_bounces / sends AS q
+        FROM accounts
+    )
     GROUP BY ALL
-), compared AS (
-    SELECT *, sum(bounces) OVER platform / sum(sends) OVER platform AS p,
-           sends * (1 - sends / sum(sends) OVER platform) AS size
-    FROM accounts
-    WINDOW platform AS (PARTITION BY sender_esp)
 )
-SELECT * EXCLUDE (p, size),
-       (bounces - sends * p) / nullif(sqrt(size * p * (1 - p)), 0) AS bounce_z,
-       coalesce(bounce_z > 3, false) AS at_risk
-FROM compared
+SELECT *, bounces >= 3 AND bounce_p * count(*) OVER () < 0.05 AS at_risk
+FROM judged

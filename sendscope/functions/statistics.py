@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,13 +19,6 @@ STIRLING_FROM = 10
 # Terms further from the mode than this many standard deviations add less than 1e-12.
 TAIL_SIGMAS = 8
 
-# A distribution of counts with a larger standard deviation is treated as smooth.
-SMOOTH_FROM_SIGMA = 20
-
-# The constants of formula 26.2.17 in Abramowitz and Stegun, Handbook of Mathematical Functions.
-_TAIL_SCALE = 0.2316419
-_TAIL_FACTORS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
-
 
 def rate_variance(successes: str, trials: str) -> Column:
     """The sampling variance `p * (1 - p) / n` of an observed rate."""
@@ -63,53 +56,53 @@ def log_beta(p: Column, q: Column) -> Column:
     return leading + _stirling_remainder(p) + _stirling_remainder(q) - _stirling_remainder(p + q)
 
 
-def normal_density(z: Column) -> Column:
-    return F.exp(z * z / -2) / math.sqrt(2 * math.pi)
-
-
-def normal_tail(z: Column) -> Column:
-    """The chance that a standard normal value exceeds `z`, within 1e-7."""
-    t = 1 / (1 + _TAIL_SCALE * F.abs(z))
-    polynomial = reduce(lambda inner, factor: (inner + factor) * t, reversed(_TAIL_FACTORS), 0)
-    return 0.5 + F.signum(z) * (normal_density(z) * polynomial - 0.5)
-
-
 def hypergeometric_tail(
     at_least: Column, draws: Column, marked: Column, unmarked: Column
 ) -> Column:
-    """The chance of drawing `at_least` marked items without replacement. Arguments are doubles.
-
-    A narrow distribution is summed exactly. A wide one is taken as normal, corrected for its skew
-    and its steps, which is within 1e-4. The work per row is therefore bounded for any counts.
-    """
+    """The chance of drawing `at_least` marked items without replacement. Arguments are doubles."""
     population = marked + unmarked
     marked_share, drawn_share = marked / population, draws / population
-    sigma = F.sqrt(draws * (1 - drawn_share) * marked_share * (1 - marked_share))
-
-    z = (at_least - 0.5 - draws * marked_share) / sigma
-    skew = (1 - 2 * marked_share) * (1 - 2 * drawn_share) / sigma
-    smooth = normal_tail(z) + skew / 6 * (z * z - 1) * normal_density(z)
-    bounded = F.least(F.greatest(smooth, F.lit(0.0)), F.lit(1.0))
-
-    summed = _summed_tail(at_least, draws, marked, unmarked, TAIL_SIGMAS * (sigma + 2))
-    return F.when(sigma > SMOOTH_FROM_SIGMA, bounded).otherwise(summed)
+    return _summed_tail(
+        at_least,
+        mode=F.floor((draws + 1) * (marked + 1) / (population + 2)),
+        variance=draws * (1 - drawn_share) * marked_share * (1 - marked_share),
+        support=(F.greatest(draws - unmarked, F.lit(0.0)), F.least(draws, marked)),
+        step=lambda k: ((marked - k + 1) * (draws - k + 1), k * (unmarked - draws + k)),
+    )
+
+
+def binomial_tail(at_least: Column, trials: Column, chance: Column) -> Column:
+    """The chance of `at_least` successes in independent `trials`. Arguments are doubles."""
+    return _summed_tail(
+        at_least,
+        mode=F.least(F.floor((trials + 1) * chance), trials),
+        variance=trials * chance * (1 - chance),
+        support=(F.lit(0.0), trials),
+        step=lambda k: ((trials - k + 1) * chance, k * (1 - chance)),
+    )
 
 
 def _summed_tail(
-    at_least: Column, draws: Column, marked: Column, unmarked: Column, reach: Column
+    at_least: Column,
+    mode: Column,
+    variance: Column,
+    support: tuple[Column, Column],
+    step: Callable[[Column], tuple[Column, Column]],
 ) -> Column:
-    """Walk up to `reach` values either way from the mode, each term a multiple of the last."""
-    mode = F.floor((draws + 1) * (marked + 1) / (marked + unmarked + 2))
+    """Sum a distribution of counts outwards from its mode, in the same way at every size.
+
+    `step(k)` is the chance of `k` over that of `k - 1`, as a numerator and a denominator. The
+    number of terms grows only with the square root of the counts.
+    """
+    reach = TAIL_SIGMAS * (F.sqrt(variance) + 2)
 
     def side(direction: int, room: Column) -> Column:
         def add_term(walk: Column, _: Column) -> Column:
             value, weight, total, tail = (walk[place] for place in range(4))
-            upper = value + 1 if direction > 0 else value
-            rise = (marked - upper + 1) * (draws - upper + 1)
-            fall = upper * (unmarked - draws + upper)
+            ratio = step(value + 1) if direction > 0 else reversed(step(value))
             return F.array(
                 value + direction,
-                weight * (rise / fall if direction > 0 else fall / rise),
+                weight * F.try_divide(*ratio),
                 total + weight,
                 F.when(value >= at_least, tail + weight).otherwise(tail),
             )
@@ -119,7 +112,6 @@ def _summed_tail(
         terms = F.array_repeat(F.lit(direction), F.least(reach, room).cast("int") + 1)
         return F.aggregate(terms, start, add_term)
 
-    below = side(-1, mode - F.greatest(draws - unmarked, F.lit(0.0)))
-    above = side(1, F.least(draws, marked) - mode)
+    below, above = side(-1, mode - support[0]), side(1, support[1] - mode)
     both = F.array(F.zip_with(below, above, lambda one, other: one + other))
     return F.transform(both, lambda walk: walk[3] / walk[2])[0]

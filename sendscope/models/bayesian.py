@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from numpy.polynomial import Chebyshev
@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.analyses.decay import HISTORY_WEEKS
-from sendscope.dimensions import CELL
+from sendscope.dimensions import CELL, CELL_WEEK, COHORT_WEEK
+from sendscope.functions.ratios import whole_ratio
 from sendscope.functions.rules import mapped
 from sendscope.functions.statistics import hypergeometric_tail, log_beta
+from sendscope.operators.joins import null_safe_join
 from sendscope.operators.metrics import sum_counts
 from sendscope.operators.windows import weeks_back
 from sendscope.sources.scratch import materialize
@@ -31,35 +33,64 @@ LogLikelihood = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def bayesian_decay_alerts(
+    cube: DataFrame, weeks: int = HISTORY_WEEKS, threshold: float = 0.025
+) -> DataFrame:
+    """How likely a cell was to get so few replies in a week, given its preceding `weeks`.
+
+    The reply chance has a flat prior, updated by that history, so no grace period is needed. But
+    that prior expects a rate of 50%, and a history too short to hold a few replies does not correct
+    it. For such cells, and for rarer outcomes, use `rare_outcome_alerts`.
+    """
+    weekly = _with_history(cube, CELL, "human_replies", weeks).where("history_sends > 0")
+    judged = _judged(weekly, "human_replies", "history_human_replies + 1", "history_sends + 1")
+    renamed = judged.withColumnRenamed("history_human_replies", "history_replies")
+    return renamed.withColumn("alert", F.col("tail_probability") < threshold)
+
+
+def rare_outcome_alerts(
     cube: DataFrame,
     weeks: int = HISTORY_WEEKS,
     threshold: float = 0.025,
-    outcome: str = "human_replies",
+    outcome: str = "opportunities",
 ) -> DataFrame:
-    """How likely a cell was to get so few replies in a week, given its preceding `weeks`.
+    """Like `bayesian_decay_alerts`, with a prior fitted on the cohort's same earlier weeks.
 
-    The reply chance has a flat prior, updated by that history. This needs no minimum sample and
-    no grace period: a thin history simply makes few results surprising. That also makes it work
-    for an `outcome` as rare as `opportunities`.
+    The prior is worth one outcome in `prior_sends`, which is how many sends the cohort's other
+    cells needed for one. A young cell is thus expected to do about as they do, give or take a lot.
+    If they had no outcome, `prior_sends` is null and the test is Fisher's exact one.
     """
-    history, earlier = weeks_back(CELL, weeks, 1), f"history_{outcome.removeprefix('human_')}"
-    dated = cube.where("send_week IS NOT NULL")
-    weekly = (
-        sum_counts(dated, [*CELL, "send_week"], ["sends", outcome])
-        .withColumn("history_sends", F.sum("sends").over(history))
-        .withColumn(earlier, F.sum(outcome).over(history))
-        .where("history_sends > 0")
+    earlier = f"history_{outcome}"
+    cells = materialize(sum_counts(cube, CELL_WEEK, ["sends", outcome]))
+    cohorts = _with_history(cells, ["cohort_type"], outcome, weeks).selectExpr(
+        *COHORT_WEEK, "history_sends AS cohort_sends", f"{earlier} AS cohort_outcomes"
     )
+    weekly = _with_history(cells, CELL, outcome, weeks).where("history_sends > 0")
+    prior_sends = whole_ratio("cohort_sends - history_sends", f"cohort_outcomes - {earlier}")
+    with_prior = null_safe_join(weekly, cohorts, COHORT_WEEK).select(
+        *weekly.columns, prior_sends.alias("prior_sends")
+    )
+    successes, trials = f"{earlier} + nvl2(prior_sends, 1, 0)", "history_sends + nvl(prior_sends, 0)"
+    judged = _judged(with_prior, outcome, successes, trials)
+    return judged.withColumn("alert", F.col("tail_probability") < threshold)
+
+
+def _with_history(cube: DataFrame, keys: Sequence[str], outcome: str, weeks: int) -> DataFrame:
+    counts, history = ["sends", outcome], weeks_back(keys, weeks, 1)
+    weekly = sum_counts(cube.where("send_week IS NOT NULL"), [*keys, "send_week"], counts)
+    return weekly.withColumns({f"history_{name}": F.sum(name).over(history) for name in counts})
+
+
+def _judged(weekly: DataFrame, outcome: str, successes: str, trials: str) -> DataFrame:
+    """Add the `tail_probability` for a chance that is Beta(successes, trials - successes + 1)."""
     # With whole-number parameters, the beta-binomial's lower tail is a hypergeometric upper tail.
     urn = {
-        "at_least": F.expr(f"double({earlier} + 1)"),
-        "draws": F.expr(f"double({earlier} + 1 + {outcome})"),
-        "marked": F.expr("double(history_sends + 1)"),
+        "at_least": F.expr(f"double({successes})"),
+        "draws": F.expr(f"double({successes} + {outcome})"),
+        "marked": F.expr(f"double({trials})"),
         "unmarked": F.expr("double(sends)"),
     }
     tail = hypergeometric_tail(*map(F.col, urn)).alias("tail_probability")
-    judged = weekly.withColumns(urn).select(*weekly.columns, tail)
-    return judged.withColumn("alert", F.col("tail_probability") < threshold)
+    return weekly.withColumns(urn).select(*weekly.columns, tail)
 
 
 def cell_rate_shrinkage(cube: DataFrame) -> DataFrame:

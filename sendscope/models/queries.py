@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +11,10 @@ from sendscope.dimensions import CELL, CELL_WEEK
 from sendscope.functions.weeks import last_settled_week, weeks_before
 from sendscope.models import allocation, bayesian, forecast, industry, mix, propensity
 from sendscope.operators.cube import build_cube
-from sendscope.presets import AS_OF, cube_of
+from sendscope.presets import AS_OF, SETTLED_THROUGH, cube_of
 from sendscope.sources.scratch import scratch_path
 from sendscope.sources.warehouse import Warehouse
 
-SETTLED_THROUGH = AS_OF - timedelta(days=SETTLE_DAYS)
-
 # Models of sends are judged on the last four settled weeks, and learn from those before.
 LAST_SETTLED_WEEK = last_settled_week(AS_OF, SETTLE_DAYS)
 FIRST_JUDGED_WEEK = weeks_before(LAST_SETTLED_WEEK, 3)
@@ -31,9 +29,9 @@ def bayesian_decay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opportunity_decay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unlikely each cell's opportunities were in each settled week, given its last twelve."""
+    """How unlikely each cell's settled weekly opportunities were, by its and its cohort's past."""
     settled = cube_of(spark, data_dir, CELL_WEEK, end=LAST_SETTLED_WEEK)
-    return bayesian.bayesian_decay_alerts(settled, outcome="opportunities")
+    return bayesian.rare_outcome_alerts(settled)
 
 
 def cell_rate_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:

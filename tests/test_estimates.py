@@ -32,29 +32,77 @@ def cube(spark, request):
     return materialize(cube_of(spark, request.getfixturevalue(request.param)))
 
 
-@pytest.mark.parametrize("outcome", ["human_replies", "opportunities"])
-def test_tail_probabilities_equal_the_summed_distribution(cube, outcome):
-    dated = cube.dropna(subset="send_week")
-    weekly = dated.groupBy(*CELL, "send_week").sum("sends", outcome)
-    weeks_of_cell = defaultdict(list)
-    for row in weekly.collect():
-        weeks_of_cell[row[:4]].append(row[4:])
-    expected = []
-    for cell, weeks in weeks_of_cell.items():
-        for monday, n, k in weeks:
-            past = [counts for day, *counts in weeks if 7 <= (monday - day).days <= 84]
-            if past:
-                m, h = map(sum, zip(*past, strict=True))
-                x = np.arange(k + 1)
-                ways = -math.log(n + 1) - log_beta(x + 1, n - x + 1)
-                chances = ways + log_beta(x + 1 + h, n - x + 1 + m - h) - log_beta(1 + h, 1 + m - h)
-                tail = float(np.exp(chances).sum())
-                expected.append((*cell, monday, n, k, m, h, tail))
-    alerts = bayesian.bayesian_decay_alerts(cube, outcome=outcome)
+def weeks_with_history(cube, outcome):
+    """Per cell and week: its counts, its last twelve weeks', and those of its cohort's others."""
+    weekly = cube.dropna(subset="send_week").groupBy(*CELL, "send_week").sum("sends", outcome)
+    rows, past = rows_of(weekly), defaultdict(lambda: np.zeros(2, int))
+    for (*cell, monday, n, k), ahead in product(rows, range(1, 13)):
+        for group in (tuple(cell), cell[0]):
+            past[group, monday.toordinal() + 7 * ahead] += (n, k)
+    for *cell, monday, n, k in rows:
+        own, cohort = (past[group, monday.toordinal()] for group in (tuple(cell), cell[0]))
+        if own[0]:
+            yield (*cell, monday), (n, k), own.tolist(), (cohort - own).tolist()
+
+
+def chance_of_at_most(k, n, a, b):
+    x = np.arange(k + 1)
+    ways = -math.log(n + 1) - log_beta(x + 1, n - x + 1)
+    return float(np.exp(ways + log_beta(x + a, n - x + b) - log_beta(a, b)).sum()) if a else 1.0
+
+
+def test_tail_probabilities_equal_the_summed_distribution(cube):
+    expected = [
+        (*key, n, k, m, h, chance_of_at_most(k, n, 1 + h, 1 + m - h))
+        for key, (n, k), (m, h), _ in weeks_with_history(cube, "human_replies")
+    ]
+    alerts = bayesian.bayesian_decay_alerts(cube)
     assert_same_rows(alerts.drop("alert"), expected)
     assert alerts.where("alert <> (tail_probability < 0.025) OR tail_probability > 1").isEmpty()
 
 
+def test_rare_outcomes_take_their_prior_from_the_cohorts_earlier_weeks(cube):
+    expected = []
+    for key, (n, k), (m, h), (others, theirs) in weeks_with_history(cube, "opportunities"):
+        prior = (2 * others + theirs) // (2 * theirs) if theirs else None
+        a, trials = (h + 1, m + prior) if prior else (h, m)
+        expected.append((*key, n, k, m, h, prior, chance_of_at_most(k, n, a, trials - a + 1)))
+    assert_same_rows(bayesian.rare_outcome_alerts(cube).drop("alert"), expected)
+
+
+@pytest.mark.parametrize("history", [20, 100, 5000])
+def test_healthy_young_cells_stay_below_the_alert_level(make, history):
+    random = np.random.default_rng(history)
+    healthy = [
+        cube_row(sends, opps=random.binomial(sends, 0.0007), lead_source=str(n), send_week=week(w))
+        for n in range(500)
+        for w, sends in enumerate((history, 5000))
+    ]
+    assert bayesian.rare_outcome_alerts(make.cube(*healthy)).where("alert").count() <= 0.025 * 500
+
+
+def test_a_collapse_alerts_and_a_first_success_does_not(make):
+    cube = make.cube(
+        cube_row(10),
+        cube_row(2000, opps=3, send_week=week(1)),
+        cube_row(100_000, opps=70, lead_source="collapses"),
+        cube_row(20_000, opps=2, lead_source="collapses", send_week=week(1)),
+    )
+    assert_same_rows(
+        bayesian.rare_outcome_alerts(cube).select("lead_source", "prior_sends", "alert"),
+        [("intent_vendor_a", 1429, False), ("collapses", None, True)],
+    )
+
+
+@pytest.mark.parametrize("sends", [10**2, 10**4, 10**6])
+def test_one_tail_method_is_exact_at_every_size(make, sends):
+    replies = round(sends * 0.05 - math.sqrt(sends * 0.05))
+    cube = make.cube(cube_row(20 * sends, sends), cube_row(sends, replies, send_week=week(1)))
+    (found,) = bayesian.bayesian_decay_alerts(cube).collect()
+    exact = chance_of_at_most(replies, sends, 1 + sends, 1 + 19 * sends)
+    assert found.tail_probability == pytest.approx(exact, abs=1e-7)
+
+
 def test_tail_probabilities_of_billions_of_sends(make):
     sends, history, rate = 10**10, 10**11, 0.01
     sigma = math.sqrt(sends * rate * (1 - rate) * (1 + sends / history))

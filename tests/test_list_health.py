@@ -1,5 +1,7 @@
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from sendscope.analyses import list_health
 from sendscope.operators.enrich import attributed_sends, enrich_sends
 from tests.builders import MONDAY, account, lead, send, week
@@ -37,14 +39,61 @@ def test_only_the_days_after_a_bounce_were_avoidable(make):
     assert rows_of(avoidable, "send_week", "sends", "bounces") == [(MONDAY, 1, 1)]
 
 
-def test_a_bad_batch_stands_out_but_a_lone_one_cannot(make):
+def simulated(spark, sends, batches, reply_rate="0.02", bounce_rate="0.02"):
+    """Made-up sends of one source and platform. Later batches, and accounts, are far smaller."""
+    rows = spark.range(sends, numPartitions=2).selectExpr(f"int({batches} * pow(rand(1), 4)) AS n")
+    weeks = rows.selectExpr("*", f"n * 8 div {batches} + int(3 * rand(2)) AS w")
+    return weeks.selectExpr(
+        *(f"'same' AS {name}" for name in ("cohort_type", "lead_source", "sender_esp")),
+        "string(n) AS sender_account_id",
+        "date_add(DATE '2020-01-01', n) AS lead_created_at",
+        f"date_add(DATE '{week(-12)}', int(7 * w)) AS send_week",
+        "send_week AS send_date",
+        f"rand(3) < {reply_rate} AS human_reply",
+        f"rand(4) < {bounce_rate} AS bounced",
+        "false AS auto_reply",
+        "false AS opportunity",
+    )
+
+
+def flagged(sends):
+    batches = list_health.delivery_batch_quality(sends, MONDAY).where("suspect")
+    accounts = list_health.sender_account_health(sends).where("at_risk")
+    days = sorted(row.delivered_on.day for row in batches.collect())
+    return days, rows_of(accounts, "sender_account_id")
+
+
+def test_thousands_of_tiny_healthy_groups_raise_no_alarm(spark):
+    assert flagged(simulated(spark, 30_000, batches=3000)) == ([], [])
+
+
+def test_a_decline_of_the_whole_source_is_blamed_on_nobody(spark):
+    declining = simulated(spark, 300_000, 30, "if(w < 6, 0.05, 0.005)", "if(w < 6, 0.01, 0.2)")
+    assert flagged(declining) == ([], [])
+
+
+def test_planted_faults_are_found(spark):
+    faulty = simulated(spark, 100_000, 30, "if(n = 4, 0, 0.02)", "if(n = 20, 0.1, 0.02)")
+    assert flagged(faulty) == ([5, 21], [("20",)])
+
+
+def test_one_bounced_email_flags_nothing(spark):
+    healthy = simulated(spark, 50_000, 1, bounce_rate="0")
+    single = healthy.limit(1).withColumns(
+        {"bounced": F.lit(True), "sender_account_id": F.lit("new"), "lead_created_at": F.lit(MONDAY)}
+    )
+    assert flagged(healthy.union(single)) == ([], [])
+
+
+def test_a_bad_batch_stands_out_but_a_lone_or_unsettled_one_cannot(make):
     leads = make.leads(lead(), lead("bad", created_at=datetime(2025, 5, 2, 9)), lead("lone", "new"))
     sends = make.sends(
         *20 * [send(), send(lead_id="bad", is_bounced=True), send(lead_id="lone", is_bounced=True)]
     )
     enriched = enrich_sends(sends, leads, make.senders(account()))
-    batches = list_health.delivery_batch_quality(enriched)
+    batches = list_health.delivery_batch_quality(enriched, MONDAY)
     assert rows_of(batches.where("suspect"), "delivered_on") == [(date(2025, 5, 2),)]
+    assert list_health.delivery_batch_quality(enriched, week(-1)).isEmpty()
 
 
 def test_an_account_is_judged_against_its_own_platform(make):
@@ -53,6 +102,6 @@ def test_an_account_is_judged_against_its_own_platform(make):
     attributed = attributed_sends(make.sends(*8 * [send(lead_id=None), *bouncing]), senders)
     health = list_health.sender_account_health(attributed)
     assert_same_rows(
-        health.select("sender_account_id", "bounce_z", "at_risk"),
-        [("account", -4.0, False), ("failing", 4.0, True), ("alone", None, False)],
+        health.select("sender_account_id", "expected_bounces", "bounce_p", "at_risk"),
+        [("account", 4.0, 1.0, False), ("failing", 4.0, 1 / 256, True), ("alone", 8.0, 1.0, False)],
     )

@@ -17,7 +17,7 @@ from sendscope.functions.addresses import domain_of, normalized
 from sendscope.operators.components import component_roots
 from sendscope.operators.joins import lookup_join
 from sendscope.operators.running import number_rows
-from sendscope.sources.scratch import materialize
+from sendscope.sources.scratch import Scratch, materialize
 
 # A big group's sketches are merged in this many lanes first, so no task has to merge them all.
 MERGE_LANES = 256
@@ -49,39 +49,45 @@ def approx_lead_reach(enriched: DataFrame, precision: int = 14) -> DataFrame:
 def approx_source_overlap(enriched: DataFrame, precision: int = 20) -> DataFrame:
     """The mailboxes that each two lead sources share, which shows who sells the same people.
 
-    Each source is reduced to a theta sketch of `2 ** precision` hashes, and only sketches are
-    paired. By default the figures are exact up to a million mailboxes per source; beyond that
-    the standard error stays below 0.1% of the two sources' union.
+    Each source retains the mailboxes with its roughly `2 ** precision` smallest hashes, as a theta
+    sketch does, but as rows. Grouping those by hash shows which sources occur together, so a hash
+    is shuffled equally often however many pairs there are. By default the figures are exact up to
+    about a million mailboxes per source; beyond that the standard error stays below 0.1% of the two
+    sources' union.
     """
     mailboxes = enriched.select("lead_source", normalized("recipient_email").alias("mailbox"))
-    sketches = materialize(
-        mailboxes.dropna()
-        .groupBy("lead_source", _lane())
-        .agg(F.theta_sketch_agg("mailbox", precision).alias("sketch"))
-        .groupBy("lead_source")
-        .agg(F.theta_union_agg("sketch", precision).alias("sketch"))
+    draw = "shiftrightunsigned(xxhash64(mailbox), 1) AS draw"
+    with Scratch(enriched.sparkSession) as scratch:
+        hashed = scratch.materialize(mailboxes.dropna().selectExpr("lead_source", draw))
+        theta = F.least(2**precision / F.approx_count_distinct("draw"), F.lit(1.0)).alias("theta")
+        thetas = scratch.materialize(hashed.groupBy("lead_source").agg(theta))
+        retained = lookup_join(hashed, thetas, "lead_source").where("draw <= theta * pow(2, 63)")
+        # Mailboxes that the same sources sell are counted together before any pair is formed.
+        circles = materialize(
+            retained.groupBy("draw")
+            .agg(F.sort_array(F.collect_set(F.struct("lead_source", "theta"))).alias("sellers"))
+            .groupBy("sellers")
+            .count()
+        )
+    shared = (
+        circles.selectExpr("*", "posexplode(sellers) AS (place, a)")
+        .selectExpr("a", "count", "explode(slice(sellers, place + 2, size(sellers))) AS b")
+        .groupBy(F.expr("a.lead_source AS source_a"), F.expr("b.lead_source AS source_b"))
+        .agg(F.expr("bigint(round(sum(count) / min(least(a.theta, b.theta)))) AS shared"))
     )
-    places = number_rows(sketches.select("lead_source"), [], ["lead_source"], "place")
-    sources = sketches.join(places, "lead_source")
-
-    def side(name: str) -> list[str]:
-        return [
-            f"lead_source AS source_{name}",
-            f"theta_sketch_estimate(sketch) AS mailboxes_{name}",
-            f"sketch AS sketch_{name}",
-        ]
-
-    earlier = sources.selectExpr("place", *side("a"))
-    later = sources.where("place > 1").selectExpr(
-        "explode(sequence(1, place - 1)) AS place", *side("b")
+    sizes = (
+        circles.select("count", F.inline("sellers"))
+        .groupBy("lead_source")
+        .agg(F.expr("bigint(round(sum(count) / min(theta))) AS mailboxes"))
     )
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    return later.join(earlier, "place").select(
-        "source_a",
-        "source_b",
-        "mailboxes_a",
-        "mailboxes_b",
-        F.least(shared, "mailboxes_a", "mailboxes_b").alias("shared_mailboxes"),
+    sources = materialize(number_rows(sizes, [], ["lead_source"], "place"))
+    later = sources.where("place > 1").withColumn("place", F.expr("explode(sequence(1, place - 1))"))
+    return (
+        sources.toDF("source_a", "mailboxes_a", "place")
+        .join(later.toDF("source_b", "mailboxes_b", "place"), "place")
+        .join(shared, ["source_a", "source_b"], "left")
+        .withColumn("shared_mailboxes", F.expr("least(nvl(shared, 0), mailboxes_a, mailboxes_b)"))
+        .drop("place", "shared")
     )
 
 

@@ -51,6 +51,23 @@ def test_overlap_of_sources_larger_than_their_sketches(spark):
     assert found.shared_mailboxes == pytest.approx(1_500_000, abs=0.005 * 3_000_000)
 
 
+def test_overlap_of_hundreds_of_sources(spark):
+    """Source n sells the mailboxes from 100 n on. Every tenth one outgrows its sketch."""
+    sizes = [60_000 if n % 10 == 0 else 150 for n in range(300)]
+    mailboxes = "explode(sequence(100 * id, 100 * id + if(id % 10 = 0, 59999, 149)))"
+    rows = spark.range(300).selectExpr("string(1000 + id) AS lead_source", f"{mailboxes} AS box")
+    rows = rows.selectExpr("lead_source", "concat(box, '@firm.example') AS recipient_email")
+    found = audience.approx_source_overlap(rows, precision=15).collect()
+    assert len(found) == 300 * 299 // 2
+    for row in found:
+        a, b = int(row.source_a) - 1000, int(row.source_b) - 1000
+        shared = max(min(100 * a + sizes[a], 100 * b + sizes[b]) - 100 * b, 0)
+        assert row[2:4] == pytest.approx((sizes[a], sizes[b]), rel=0.05)
+        # These sketches are 32 times smaller than the default, which is held to 0.5% of the union.
+        allowed = max(0.005 * 32**0.5 * (sizes[a] + sizes[b] - shared), 3) * (shared > 0)
+        assert row.shared_mailboxes == pytest.approx(shared, abs=allowed)
+
+
 def assert_frequent_domains(enriched):
     domains = defaultdict(Counter)
     for name, address in enriched.select("recipient_class", "recipient_email").dropna().collect():

@@ -40,7 +40,7 @@ def weekly_hrr(cube: DataFrame, keys: Sequence[str], min_sends: int = 0) -> Data
     """Each group's counts, `hrr` and `hrr_pct` in every dated week with enough sends."""
     weekly = sum_counts(cube.where("send_week IS NOT NULL"), [*keys, "send_week"])
     return (
-        min_sample_guard(weekly, min_sends)
+        min_sample_guard(weekly, max(min_sends, 1))
         .withColumn("hrr", whole_ratio("human_replies", "sends", 100 * _UNITS))
         .withColumn("hrr_pct", F.col("hrr") / _UNITS)
     )

@@ -12,7 +12,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from importlib import import_module
 from pathlib import Path
 from typing import TypeVar
@@ -21,20 +21,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sendscope.analyses import decay, efficiency, experiments, routing
+from sendscope.analyses.settling import SETTLE_DAYS
 from sendscope.functions.weeks import weeks_before
 from sendscope.models import bayesian, mix
-from sendscope.operators.cube import build_cube, cube_sql
+from sendscope.operators.cube import NO_RULES, CubeRules, build_cube, build_settled_cube, cube_sql
 from sendscope.operators.filters import week_range
 from sendscope.operators.metrics import rollup_metrics
 from sendscope.plans import ingest, publish, reconcile, stored_cube
 from sendscope.plans.backfill import ReportArchive
+from sendscope.plans.remapping import Mappings, restate_cube
+from sendscope.plans.store import Store
 from sendscope.plans.sync_to_report import sync_to_report
 from sendscope.quality.gate import ReconciliationError
 from sendscope.reports.sections import Thresholds
 from sendscope.session import get_session
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources import database, monthly
-from sendscope.sources.versions import VersionedTable
+from sendscope.sources.schemas import LEADS, SENDS
+from sendscope.sources.versions import VersionedOutput, VersionedTable
 from sendscope.sources.warehouse import Warehouse
 from sendscope.streaming import cube as cube_stream
 from sendscope.streaming import leads as lead_stream
@@ -73,13 +77,14 @@ _USUAL_WEEKS = {
     experiments.power_baseline: 8,
     experiments.cell_test_feasibility: decay.HISTORY_WEEKS,
     bayesian.bayesian_decay_alerts: None,
+    bayesian.rare_outcome_alerts: None,
     bayesian.cell_rate_shrinkage: None,
     mix.mix_adjusted_effects: None,
     rollup_metrics: None,
 }
 ANALYSES = {analysis.__name__: analysis for analysis in _USUAL_WEEKS}
 
-STREAMS = ("cube", "alerts", "leads", "lead-matches", "volume", "lifecycle", "gaps")
+STREAMS = ("cube", "alerts", "clean", "leads", "lead-matches", "volume", "lifecycle", "gaps")
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
@@ -87,6 +92,7 @@ _ARGUMENTS = {
     "job": {"choices": STREAMS},
     "name": {"help": "a function in one of the packages' `queries` modules"},
     "statement": {"help": "a query over the view outreach_cube, with :name markers"},
+    "--active-accounts": {"action": "store_true", "help": "leave out inactive accounts"},
     "--as-of": {**_DATE, "default": date.today(), "help": "default: today"},
     "--connections": {"type": int, "default": 5, "help": "the most to open at once"},
     "--csv": {"help": "a new folder for a CSV copy of each section"},
@@ -96,13 +102,21 @@ _ARGUMENTS = {
     "--feed": {"help": "the folder in which sync batches land"},
     "--files-per-batch": {"type": int},
     "--full": {"action": "store_true", "help": "all twelve sections instead of three"},
+    "--intent": {"nargs": "*", "default": [], "help": "sources to add to the intent cohort"},
     "--interval": {"help": "keep running and look for files this often, e.g. '30 minutes'"},
+    "--keep": {"type": int, "default": 2, "help": "how many versions stay readable"},
     "--output": {"help": "the folder to publish to"},
     "--parameters": {"type": json.loads, "default": {}, "help": "a JSON object of values"},
+    "--settle-days": {"type": int, "help": "leave this many last days out of the rates"},
+    "--settled": {"action": "store_true", "help": "rates, rankings and alerts of settled sends"},
     "--skip-checks": {"action": "store_true", "help": "publish without reconciling"},
     "--start": {**_DATE, "help": "the first day of the window"},
+    "--strict": {"action": "store_true", "help": "also check outcomes, cohorts and weeks"},
+    "--tag-internal": {"action": "store_true", "help": "flag mail to internal recipients for good"},
     "--thresholds": {"type": json.loads, "default": {}, "help": "a JSON object of minimums"},
+    "--whole-weeks": {"action": "store_true", "help": "leave out weeks that the window cuts"},
 }
+_RULES = "--as-of --settle-days --active-accounts --whole-weeks"
 _COMMANDS: dict[str, tuple[Command, list[str], list[str]]] = {}
 
 
@@ -128,9 +142,25 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _cube(tables: Warehouse, options: Options, start: date | None, end: date | None) -> DataFrame:
+    days = options.settle_days
+    rates_through = None if days is None else options.as_of - timedelta(days=days)
+    rules = CubeRules(rates_through, options.active_accounts, options.whole_weeks)
+    if options.cube and rules != NO_RULES:
+        raise ValueError("A stored cube has no days or accounts left to apply rules to")
     if options.cube:
         return week_range(VersionedTable(tables.spark, options.cube).read(), start, end)
-    return build_cube(*tables.star, options.settings, start=start, end=end)
+    if rules == NO_RULES:
+        return build_cube(*tables.star, options.settings, start=start, end=end)
+    if rules.whole_weeks:
+        end = end or options.as_of - timedelta(days=1)
+    return build_settled_cube(*tables.star, rules, options.settings, start=start, end=end)
+
+
+def _store(tables: Warehouse, options: Options, root: str | None, *names: str) -> Store:
+    """The store in `root`, or else in the data folder itself, with the named tables started."""
+    listed = tables.internal_recipients if getattr(options, "tag_internal", False) else None
+    store = Store(tables.spark, root or tables.root, options.settings, listed)
+    return store.start_from(tables, *names)
 
 
 def _saved(result: DataFrame, options: Options) -> DataFrame:
@@ -148,7 +178,7 @@ def _call(function: Callable[..., Result], *arguments: object, given: dict[str,
     return function(*arguments, **given)
 
 
-@_command("analyze", "analysis", "--as-of --start --end --parameters --cube --output")
+@_command("analyze", "analysis", f"--start --end --parameters --cube --output {_RULES}")
 def _analyze(tables: Warehouse, options: Options) -> DataFrame:
     """Run an analysis of the cube on its usual weeks, or on the given window."""
     analysis = ANALYSES[options.analysis]
@@ -158,7 +188,7 @@ def _analyze(tables: Warehouse, options: Options) -> DataFrame:
     return _saved(_call(analysis, cube, given=options.parameters), options)
 
 
-@_command("sql", "statement", "--parameters --start --end --cube --output")
+@_command("sql", "statement", f"--parameters --start --end --cube --output {_RULES}")
 def _sql(tables: Warehouse, options: Options) -> DataFrame:
     """Run a read-only SQL query on the cube."""
     cube = _cube(tables, options, options.start, options.end)
@@ -174,12 +204,12 @@ def _query(tables: Warehouse, options: Options) -> DataFrame:
     return _saved(queries[options.name](tables.spark, tables.root), options)
 
 
-@_command("reconcile", "--output", "--as-of --cube")
+@_command("reconcile", "--output", "--as-of --cube --strict")
 def _reconcile(tables: Warehouse, options: Options) -> None:
     """Run the ten checks, and fail if any of them finds rows."""
     stored = VersionedTable(tables.spark, options.cube).read() if options.cube else None
     outcome = reconcile.run_reconciliation(
-        *tables.star, options.as_of, options.output, options.settings, stored
+        *tables.star, options.as_of, options.output, options.settings, stored, strict=options.strict
     )
     outcome.summary.show(truncate=False)
     outcome.raise_on_failure()
@@ -197,16 +227,34 @@ def _exclusions(tables: Warehouse, options: Options) -> DataFrame:
     return reconcile.explain_exclusions(*tables.star, options.output).orderBy("send_week", "reason")
 
 
-@_command("report", "--start --end --output", "--full --as-of --thresholds --skip-checks --csv")
+@_command(
+    "report",
+    "--start --end --output",
+    f"--full --settled --cube --thresholds --skip-checks --csv {_RULES}",
+)
 def _report(tables: Warehouse, options: Options) -> DataFrame:
-    """Reconcile a window and publish its report."""
+    """Reconcile a window and publish its report. A stored cube gives the full one, strictly gated."""
+    if sum([options.settled, bool(options.cube), options.skip_checks]) > 1:
+        raise ValueError("Choose only one of --settled, --cube and --skip-checks")
+    if options.full if options.settled else options.active_accounts or options.whole_weeks:
+        raise ValueError("--active-accounts and --whole-weeks go with --settled, and --full does not")
     inputs = (*tables.star, options.start, options.end)
-    shared = {key: getattr(options, key) for key in ("output", "settings", "skip_checks")}
-    if options.full:
-        limits = _call(Thresholds, given=options.thresholds)
-        report = publish.publish_full_report(*inputs, options.as_of, thresholds=limits, **shared)
+    shared = {"output": options.output, "settings": options.settings}
+    dated = shared | {
+        "as_of": options.as_of,
+        "thresholds": _call(Thresholds, given=options.thresholds),
+        "settle_days": SETTLE_DAYS if options.settle_days is None else options.settle_days,
+    }
+    if options.settled:
+        rules = {name: getattr(options, name) for name in ("active_accounts", "whole_weeks")}
+        report = publish.publish_settled_report(*inputs, **dated, **rules)
+    elif options.cube:
+        cube = VersionedTable(tables.spark, options.cube).read()
+        report = publish.publish_from_stored_cube(cube, *inputs, **dated)
+    elif options.full:
+        report = publish.publish_full_report(*inputs, **dated, skip_checks=options.skip_checks)
     else:
-        report = publish.publish_weekly_report(*inputs, **shared)
+        report = publish.publish_weekly_report(*inputs, **shared, skip_checks=options.skip_checks)
     if options.csv:
         report.export_csv(options.csv)
     return publish.manifest(report)
@@ -219,16 +267,31 @@ def _backfill(tables: Warehouse, options: Options) -> DataFrame:
     return archive.ledger().orderBy("send_week")
 
 
-@_command("sync", "--output")
+@_command("restate", "--output")
+def _restate(tables: Warehouse, options: Options) -> DataFrame:
+    """Update the past weeks' reports to the synced data, and list what changed."""
+    inputs = _store(tables, options, None, SENDS, LEADS).inputs(tables.senders)
+    return ReportArchive(tables.spark, options.output).restate(inputs).orderBy("send_week")
+
+
+@_command("remap", "--output", "--intent --as-of")
+def _remap(tables: Warehouse, options: Options) -> DataFrame:
+    """Restate the cube with the industry reviews and any new intent sources, and show what moved."""
+    before = Mappings(options.settings)
+    after = Mappings(options.settings.with_intent_sources(*options.intent), tables.industry_reviews)
+    return restate_cube(*tables.star, before, after, options.as_of, options.output).read("moves")
+
+
+@_command("sync", "--output", "--tag-internal")
 def _sync(tables: Warehouse, options: Options) -> None:
-    """Merge the sync feed into the send log."""
-    ingest.write_synced_sends(tables.sends, tables.feed, options.output)
+    """Merge the sync feed into the send log of the store in OUTPUT."""
+    _store(tables, options, options.output, SENDS).sync(tables.feed)
 
 
 @_command("import-leads", "--output")
 def _import_leads(tables: Warehouse, options: Options) -> None:
-    """Add the delivered leads to the lead table."""
-    ingest.write_imported_leads(tables.leads, tables.deliveries, options.output, options.settings)
+    """Add the delivered leads to the lead table of the store in OUTPUT."""
+    _store(tables, options, options.output, LEADS).import_leads(tables.deliveries)
 
 
 @_command("tag-internal", "--output")
@@ -246,22 +309,32 @@ def _by_month(tables: Warehouse, options: Options) -> None:
 @_command("store-cube", "--output")
 def _store_cube(tables: Warehouse, options: Options) -> None:
     """Build the whole cube and store it by week."""
-    stored_cube.store_cube(*tables.star, options.output, options.settings)
+    store = Store(tables.spark, tables.root, options.settings)
+    is_store = store.sends.is_started() and store.leads.is_started()
+    notes = store.inputs(tables.senders).state() if is_store else None
+    stored_cube.store_cube(*tables.star, options.output, options.settings, notes)
 
 
-@_command("refresh-cube", "--cube")
+@_command("refresh-cube", "", "--output --cube --tag-internal")
 def _refresh_cube(tables: Warehouse, options: Options) -> None:
-    """Recompute the weeks of a stored cube that the feed and the deliveries touch."""
-    stored_cube.refresh_stored_cube(
-        *tables.star, tables.feed, tables.deliveries, options.cube, options.settings
-    )
+    """Import and sync into the store in OUTPUT (default: DATA), and refresh its cube, or CUBE."""
+    store = _store(tables, options, options.output, SENDS, LEADS)
+    store.take_in(tables.feed, tables.deliveries)
+    stored_cube.refresh_cube(store.inputs(tables.senders), options.cube or store.cube.root)
 
 
-@_command("sync-to-report", "--start --end --output")
+@_command("sync-to-report", "--start --end --output", "--tag-internal")
 def _sync_to_report(tables: Warehouse, options: Options) -> DataFrame:
-    """Import, sync, store the cube, reconcile and publish, resuming an interrupted run."""
-    report = sync_to_report(tables, options.start, options.end, options.output, options.settings)
-    return publish.summary_rows(report)
+    """Import, sync, refresh the cube, reconcile and publish, resuming an interrupted run."""
+    arguments = (options.start, options.end, options.output, options.settings)
+    return publish.summary_rows(sync_to_report(tables, *arguments, tag_internal=options.tag_internal))
+
+
+@_command("unused-folders", "--output", "--keep")
+def _unused_folders(tables: Warehouse, options: Options) -> None:
+    """Print the folders of a published table or report that a retention job may remove."""
+    for folder in VersionedOutput(tables.spark, options.output).unused_folders(options.keep):
+        print(folder)
 
 
 @_command("load-database", "--start --end", "--connections")
@@ -285,6 +358,9 @@ def _stream(tables: Warehouse, options: Options) -> None:
         "alerts": lambda: cube_stream.stream_decay_alerts(
             *tables.star, feed, min_sends=minimum, **classed
         ),
+        "clean": lambda: cube_stream.stream_clean_ingest(
+            tables.sends, tables.internal_recipients, feed, **to
+        ),
         "leads": lambda: lead_stream.stream_lead_import(tables.leads, deliveries, **classed),
         "lead-matches": lambda: lead_stream.stream_late_lead_match(
             tables.leads, feed, deliveries, **to

@@ -6,24 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.functions.addresses import domain_of, normalized
-from sendscope.functions.rules import cohort_of, recipient_class_of, vertical_of
+from sendscope.functions.rules import cohort_of, not_among, recipient_class_of, vertical_of
 from sendscope.functions.weeks import week_of
 from sendscope.operators.joins import lookup_join
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 
 
-def classify_leads(leads: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def classify_leads(
+    leads: DataFrame, settings: Settings = DEFAULT_SETTINGS, reviews: DataFrame | None = None
+) -> DataFrame:
     """Add `lead_source`, `cohort_type` and `industry`.
 
     The cohort follows from the source as it is listed today, not from the stored `cohort_flag`.
+    With analysts' `reviews`, an industry text that the settings lack takes its reviewed vertical.
     """
-    return leads.withColumns(
+    classified = leads.withColumns(
         {
             "lead_source": F.col("lead_source_raw"),
             "cohort_type": cohort_of("lead_source_raw", settings),
             "industry": vertical_of("industry_raw", settings),
         }
     )
+    if reviews is None:
+        return classified
+    reviewed = lookup_join(classified, usable_reviews(reviews, settings), "industry_raw", "left")
+    industry = F.coalesce("reviewed_industry", "industry")
+    return reviewed.withColumn("industry", industry).select(*classified.columns)
+
+
+def usable_reviews(reviews: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The reviews that give a valid vertical to a text outside the vocabulary."""
+    unlisted = not_among("industry_raw", list(settings.vertical_of_text))
+    valid = F.col("reviewed_industry").isin(list(settings.verticals))
+    return reviews.where(unlisted & valid).select("industry_raw", "reviewed_industry")
 
 
 def classify_sends(sends: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -64,3 +79,12 @@ def tag_internal_traffic(sends: DataFrame, internal_recipients: DataFrame) -> Da
     return tagged.withColumns({"on_list": on_list, "is_internal_test": flag}).select(
         *sends.drop("on_list").columns, "on_list"
     )
+
+
+def tag_internal_sends(sends: DataFrame, internal_recipients: DataFrame) -> DataFrame:
+    """Set `is_internal_test` on all rows of each send that has a flagged or a listed row."""
+    tagged = tag_internal_traffic(sends, internal_recipients).where("is_internal_test")
+    internal = tagged.select("send_id", F.lit(True).alias("_internal")).distinct()
+    flag = F.coalesce("_internal", "is_internal_test")
+    flagged = sends.join(internal, "send_id", "left").withColumn("is_internal_test", flag)
+    return flagged.select(*sends.columns)

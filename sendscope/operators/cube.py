@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sendscope.dimensions import DIMENSIONS
+from sendscope.dimensions import DIMENSIONS, OUTCOME_COUNTS
 from sendscope.operators.enrich import enrich_sends
 from sendscope.operators.filters import sends_in_week_range
 from sendscope.operators.metrics import count_outcomes, with_metrics
@@ -26,6 +28,7 @@ def build_cube(
     end: date | None = None,
     dimensions: Sequence[str] = DIMENSIONS,
     extra_dimensions: Sequence[str] = (),
+    reviews: DataFrame | None = None,
 ) -> DataFrame:
     """Five counts and five metrics for each combination of the dimensions that occurs.
 
@@ -34,11 +37,65 @@ def build_cube(
         end: Leave out weeks whose Monday is later.
         dimensions: Fewer give the same totals, and the columns behind the others are not read.
         extra_dimensions: Columns of `sends` to add to the grain, such as `copy_variant`.
+        reviews: Analysts' verticals for industry texts that the settings lack.
     """
-    enriched = enrich_sends(sends_in_week_range(sends, start, end), leads, senders, settings)
+    window = sends_in_week_range(sends, start, end)
+    enriched = enrich_sends(window, leads, senders, settings, reviews)
     return with_metrics(count_outcomes(enriched, [*dimensions, *extra_dimensions]))
 
 
+@dataclass(frozen=True)
+class CubeRules:
+    """Which sends a fair comparison leaves out. By default none.
+
+    Attributes:
+        rates_through: Later and undated sends count only as volume, as their replies may be due.
+        active_accounts: Leave out accounts that are not known to be active.
+        whole_weeks: Leave out undated sends, and weeks that reach beyond the window.
+    """
+
+    rates_through: date | None = None
+    active_accounts: bool = False
+    whole_weeks: bool = False
+
+    @classmethod
+    def all_on(cls, as_of: date, settle_days: int) -> CubeRules:
+        return cls(as_of - timedelta(days=settle_days), active_accounts=True, whole_weeks=True)
+
+
+NO_RULES = CubeRules()
+
+
+def build_settled_cube(
+    sends: DataFrame,
+    leads: DataFrame,
+    senders: DataFrame,
+    rules: CubeRules,
+    settings: Settings = DEFAULT_SETTINGS,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """The cube under `rules`, which every analysis and report accepts in place of the plain one.
+
+    Its counts and metrics come from settled sends alone. It also has `volume_sends`, settled or
+    not, and the `last_send_date` among those.
+    """
+    if rules.active_accounts:
+        senders = senders.where("is_active")
+    if rules.whole_weeks:
+        sends, end = sends.dropna(subset="send_date"), end and end - timedelta(days=6)
+    enriched = enrich_sends(sends_in_week_range(sends, start, end), leads, senders, settings)
+    settled = F.col("send_date") <= rules.rates_through if rules.rates_through else F.lit(True)
+    counts = enriched.groupBy(*DIMENSIONS).agg(
+        F.max("send_date").alias("last_send_date"),
+        F.count("*").alias("volume_sends"),
+        F.count_if(settled).alias("sends"),
+        *(F.count_if(settled & F.col(flag)).alias(count) for count, flag in OUTCOME_COUNTS.items()),
+    )
+    return with_metrics(counts)
+
+
 def expose_cube(cube: DataFrame, name: str = CUBE_VIEW) -> DataFrame:
     """Let SQL read `cube` as a view. It stores nothing and is computed on every read.
 

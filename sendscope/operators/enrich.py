@@ -12,9 +12,11 @@ from sendscope.operators.joins import lookup_join
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 
 
-def lead_dimensions(leads: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def lead_dimensions(
+    leads: DataFrame, settings: Settings = DEFAULT_SETTINGS, reviews: DataFrame | None = None
+) -> DataFrame:
     """What a send takes from its lead."""
-    return classify_leads(leads, settings).select(
+    return classify_leads(leads, settings, reviews).select(
         "lead_id",
         "cohort_type",
         "lead_source",
@@ -40,7 +42,11 @@ def attributed_sends(
 
 
 def enrich_sends(
-    sends: DataFrame, leads: DataFrame, senders: DataFrame, settings: Settings = DEFAULT_SETTINGS
+    sends: DataFrame,
+    leads: DataFrame,
+    senders: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    reviews: DataFrame | None = None,
 ) -> DataFrame:
     """One row per eligible send whose lead and account are known, with all its own columns.
 
@@ -49,7 +55,7 @@ def enrich_sends(
     """
     return lookup_join(
         attributed_sends(sends, senders, settings),
-        lead_dimensions(leads, settings),
+        lead_dimensions(leads, settings, reviews),
         "lead_id",
         sample_from=sends,
     )

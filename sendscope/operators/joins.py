@@ -24,10 +24,11 @@ MAX_HOT_KEYS = 500
 # A hot key is cut into pieces that each fill about an eighth of a shuffle partition.
 PIECES_PER_PARTITION = 8
 
-# A Bloom filter has this many 64-bit words at most, which bounds its broadcast. It aims at four
-# keys per word, and is not worth building beyond sixteen.
-MAX_FILTER_WORDS = 2**22
-KEYS_PER_WORD, MAX_KEYS_PER_WORD = 4, 16
+# A stored table can note a column's heaviest values under this name in the column's metadata.
+KEY_SHARES = "key_shares"
+
+_MAX_REMEMBERED = 256
+_remembered_shares: dict[int, dict[str, float]] = {}
 
 _SALT = "_salt"
 _KEEPS_UNMATCHED = {"inner": False, "left_semi": False, "left": True, "left_anti": True}
@@ -40,26 +41,37 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
+def key_shares(rows: DataFrame, key: str) -> dict[str, float]:
+    """The heaviest non-null keys with their shares of the rows.
+
+    They are sampled once per table and key, unless the table has noted them. An outdated answer
+    can cost time but never rows.
+    """
+    if KEY_SHARES in (noted := rows.schema[key].metadata):
+        return noted[KEY_SHARES]
+    values = rows.select(F.col(key).cast("string"))
+    if (shares := _remembered_shares.get(values.semanticHash())) is None:
+        heaviest = (
+            values.sample(SAMPLE_FRACTION, seed=0)
+            .rollup(key)
+            .agg(F.count("*").alias("sampled"), F.grouping(key).alias("is_total"))
+            .where(F.col("sampled") >= MIN_SAMPLED_ROWS)
+            .orderBy(F.desc("is_total"), F.desc("sampled"))
+            .take(MAX_HOT_KEYS + 1)
+        )
+        named = (row for row in heaviest[1:] if row[key] is not None)
+        shares = {row[key]: row.sampled / heaviest[0].sampled for row in named}
+        if len(_remembered_shares) >= _MAX_REMEMBERED:
+            _remembered_shares.clear()
+        _remembered_shares[values.semanticHash()] = shares
+    return shares
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
     """The non-null keys too heavy for one task, each with the number of pieces it needs."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heaviest = (
-        rows.select(F.col(key).cast("string"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("sampled"), F.grouping(key).alias("is_total"))
-        .where(F.col("sampled") >= MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("is_total"), F.desc("sampled"))
-        .take(MAX_HOT_KEYS + 1)
-    )
-    if not heaviest:
-        return {}
-    piece = heaviest[0].sampled / (partitions * PIECES_PER_PARTITION)
-    return {
-        row[key]: math.ceil(row.sampled / piece)
-        for row in heaviest[1:]
-        if row[key] is not None and row.sampled > piece
-    }
+    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
+    needed = {value: math.ceil(part * pieces) for value, part in key_shares(rows, key).items()}
+    return {value: count for value, count in needed.items() if count > 1}
 
 
 def lookup_join(
@@ -100,32 +112,6 @@ def lookup_join(
     return facts.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose `keys` occur in `wanted`, a written table that is far smaller.
-
-    This is how a batch finds its rows in the whole history. If the batch is too large to
-    broadcast, a Bloom filter of it is, and only the rows that pass go on to the exact join.
-    """
-    wanted = wanted.select(*keys)
-    if fits_broadcast(wanted) or (size := wanted.count()) > MAX_FILTER_WORDS * MAX_KEYS_PER_WORD:
-        return lookup_join(rows, wanted, keys, "left_semi")
-
-    words = min(size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-    digest = F.xxhash64(*keys).alias("_digest")
-    # The digest's high bits choose a word, and its four lowest groups of six a bit each.
-    word = F.expr(f"shiftrightunsigned(_digest, 24) % {words}")
-    bits = " | ".join(f"shiftleft(1L, int((_digest >> {at}) & 63))" for at in range(0, 24, 6))
-    by_word = wanted.select(digest).groupBy(word.alias("_word"))
-    bloom = by_word.agg(F.expr(f"bit_or({bits}) AS _set"))
-    likely = (
-        rows.select("*", digest)
-        .join(F.broadcast(bloom), word == F.col("_word"))
-        .where(f"({bits} | _set) = _set")
-        .select(*rows.columns)
-    )
-    return lookup_join(likely, wanted, keys, "left_semi", sample_from=rows)
-
-
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -101,8 +101,7 @@ def cube_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intent cohort's cells in the latest week, through SQL with bound parameters."""
     monday = weeks_before(AS_OF, 1)
     week = {"start": monday, "end": sunday_of(monday)}
-    latest = cube_of(spark, data_dir, **week)
-    return cube.cube_sql(latest, COHORT_SLICE, {"cohort": "intent", **week})
+    return cube.cube_sql(cube_of(spark, data_dir), COHORT_SLICE, {"cohort": "intent", **week})
 
 
 def rollup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ WITH vocabulary(industry, texts) AS (
 )
 SELECT lead_id,
        lead_source_raw AS lead_source,
-       if(regexp_full_match(lead_source_raw, 'intent_vendor_[abc]'), 'intent', 'prospecting')
-           AS cohort_type,
+       -- The vendors whose leads make up the intent cohort.
+       if(lead_source_raw IN ('intent_vendor_a', 'intent_vendor_b', 'intent_vendor_c'),
+          'intent', 'prospecting') AS cohort_type,
        coalesce(known.industry, 'other') AS industry
 FROM leads
 LEFT JOIN (SELECT industry, unnest(texts) AS industry_raw FROM vocabulary) known

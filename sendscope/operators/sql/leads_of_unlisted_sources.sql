@@ -1,3 +1,7 @@
 SELECT *
 FROM leads
-WHERE regexp_full_match(lead_source_raw, '(intent_vendor|prospecting_platform)_[abc]') IS NOT TRUE
+-- The sources that are known to be intent vendors or prospecting platforms.
+WHERE (lead_source_raw IN (
+    'intent_vendor_a', 'intent_vendor_b', 'intent_vendor_c',
+    'prospecting_platform_a', 'prospecting_platform_b', 'prospecting_platform_c'
+)) IS NOT TRUE

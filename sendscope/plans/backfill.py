@@ -1,14 +1,16 @@
-"""Regenerating the weekly report of every past week.
+"""Regenerating the weekly report of every past week, and restating those whose figures change.
 
-Many weeks go through each Spark job together. A step writes the sections of its passing weeks
-and only then enters them in the ledger, so a week counts as published once the ledger says so.
+Many weeks go through each Spark job together. A step writes the sections of its weeks and only
+then enters them in the ledger. The ledger names the version of each section that readers see, so
+a week's three sections appear, change and disappear together.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Collection
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,11 +20,21 @@ from sendscope.operators.cube import build_cube
 from sendscope.operators.filters import eligible_sends, sent_in_weeks
 from sendscope.operators.metrics import side_by_side
 from sendscope.plans.ingest import send_weeks
-from sendscope.reports.sections import SUMMARY_KEYS, summary
+from sendscope.plans.stored_cube import CubeInputs
+from sendscope.reports.sections import SUMMARY_COUNTS, SUMMARY_KEYS, summary
 from sendscope.session import run_for_each
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.scratch import Scratch
-from sendscope.sources.versions import VersionedTable, by_week
+from sendscope.sources.versions import (
+    UNDATED,
+    Partitioning,
+    Version,
+    VersionedTable,
+    by_week,
+    no_rows,
+)
+
+WEEKS_PER_STEP = 52
 
 LEDGER_COLUMNS = (
     "send_week date, source_sends bigint, cube_sends bigint, repeated_ids bigint,"
@@ -30,8 +42,11 @@ LEDGER_COLUMNS = (
 )
 
 
-def weekly_gate(cube: DataFrame, sends: DataFrame) -> DataFrame:
-    """The report gate for each week by itself, as rows of the ledger."""
+def weekly_gate(cube: DataFrame, sends: DataFrame, known_weeks: DataFrame) -> DataFrame:
+    """The report gate for each week by itself, as rows of the ledger.
+
+    One of the `known_weeks` gets a row even if no eligible send is left in it.
+    """
     logged = (
         eligible_sends(sends)
         .groupBy(week_of("send_date").alias("send_week"), "send_id")
@@ -48,9 +63,10 @@ def weekly_gate(cube: DataFrame, sends: DataFrame) -> DataFrame:
         F.when(F.col("source_sends") != F.col("cube_sends"), "totals differ"),
         F.when(F.col("leaked_sends") != 0, "cohorts do not add up"),
         F.when(F.col("repeated_ids") > 0, "repeated send ids"),
+        F.when(F.col("source_sends") == 0, "no eligible sends"),
     )
     return (
-        side_by_side(["send_week"], logged, in_cube)
+        side_by_side(["send_week"], logged, in_cube, known_weeks.select("send_week"))
         .withColumns({"published": reasons == "", "held_back_for": F.nullif(reasons, F.lit(""))})
         .drop("leaked_sends")
     )
@@ -60,19 +76,22 @@ class ReportArchive:
     """One report per week under `root`: a table for each section, and the ledger of verdicts."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
         self._sections = {name: VersionedTable(spark, f"{root}/{name}") for name in SUMMARY_KEYS}
         self._ledger = VersionedTable(spark, f"{root}/ledger")
+        self._changes = VersionedTable(spark, f"{root}/changes")
 
     def ledger(self) -> DataFrame:
         """Each week's totals, whether it was published, and otherwise why not."""
         return self._ledger.read()
 
-    def published_weeks(self) -> set[date]:
-        return {row.send_week for row in self.ledger().where("published").collect()}
-
     def section(self, name: str) -> DataFrame:
         """One section of all published reports, told apart by `report_week`."""
-        return self._sections[name].read({week.isoformat() for week in self.published_weeks()})
+        return self._sections[name].read(version=self._version_of(name, self._ledger.current()))
+
+    def changes(self) -> DataFrame:
+        """Every week that `restate` has changed, with its figures and the ledger's `edition`."""
+        return self._changes.read(self._ledger.notes().get("restatements", []))
 
     def backfill(
         self,
@@ -80,36 +99,138 @@ class ReportArchive:
         leads: DataFrame,
         senders: DataFrame,
         settings: Settings = DEFAULT_SETTINGS,
-        weeks_per_step: int = 52,
+        weeks_per_step: int = WEEKS_PER_STEP,
     ) -> ReportArchive:
         """Publish the weeks that are still missing. Those held back before are tried again.
 
         A stop loses the work of one step at most.
         """
-        self._ledger.create(StructType.fromDDL(LEDGER_COLUMNS), by_week("send_week"))
-        missing = sorted(send_weeks(eligible_sends(sends)) - {None} - self.published_weeks())
-        steps = [missing[at : at + weeks_per_step] for at in range(0, len(missing), weeks_per_step)]
-        if not all(table.exists() for table in self._sections.values()):
-            steps = steps or [[]]
-        for weeks in steps:
+        self._create()
+        published = self._published(self._ledger.current())
+        dated = send_weeks(eligible_sends(sends)) - {None}
+        for weeks in _steps([day for day in dated if str(day) not in published], weeks_per_step):
             step_sends = sends.where(sent_in_weeks(weeks))
-            counts = build_cube(step_sends, leads, senders, settings, dimensions=COHORT_WEEK)
-            with Scratch(sends.sparkSession) as scratch:
-                cube = scratch.materialize(counts)
-                verdicts = scratch.materialize(weekly_gate(cube, step_sends))
-                passing = [row.send_week for row in verdicts.where("published").collect()]
-                self._write_sections(cube, passing)
-                self._ledger.replace_partitions(verdicts, [week.isoformat() for week in weeks])
+            edition = self._revise(step_sends, leads, senders, settings, list(map(str, weeks)))
+            self._ledger.commit(edition, edition.notes | {"inputs": {}})
         return self
 
-    def _write_sections(self, cube: DataFrame, weeks: list[date]) -> None:
-        labels = [week.isoformat() for week in weeks]
-        reported = cube.where(F.col("send_week").cast("string").isin(labels))
-        reported = reported.withColumn("report_week", F.col("send_week"))
-
-        def write(name: str) -> None:
-            rows = summary(reported, ["report_week", *SUMMARY_KEYS[name]])
-            table = self._sections[name].create(rows.schema, by_week("report_week"))
-            table.replace_partitions(rows, labels)
+    def restate(self, inputs: CubeInputs, weeks_per_step: int = WEEKS_PER_STEP) -> DataFrame:
+        """Make the reports equal a fresh backfill from `inputs`, touching only those that differ.
 
-        run_for_each(cube.sparkSession, write, SUMMARY_KEYS)
+        Only the weeks whose sends or leads changed since the last restatement are read and gated.
+        Returns each week's figures before and after, and its `action`: `restated`, `unchanged`,
+        `released`, `withdrawn` or `held`.
+        """
+        self._create()
+        before, state = self._ledger.current(), inputs.state()
+        changed = inputs.weeks_changed_since(before.notes.get("inputs", {}))
+        if changed is None:
+            changed = inputs.weeks() | set(before.folders)
+        for weeks in _steps(changed - {UNDATED}, weeks_per_step):
+            edition = self._revise(*inputs.star(weeks), inputs.settings, weeks)
+            self._ledger.commit(edition, edition.notes | self._record_changes(edition))
+        if self._ledger.notes().get("inputs") != state:
+            self._ledger.replace_partitions(self.ledger(), [], self._ledger.notes() | {"inputs": state})
+        return self._differences(before, self._ledger.current())
+
+    def _create(self) -> None:
+        if not self._ledger.exists():
+            counts = ", ".join(f"{count} bigint" for count in SUMMARY_COUNTS)
+            columns = f"report_week date, cohort_type string, send_week date, {counts}"
+            cube = no_rows(self._spark, StructType.fromDDL(columns))
+            for name, table in self._sections.items():
+                table.create(_section_rows(name, cube).schema, by_week("report_week"))
+            self._ledger.create(StructType.fromDDL(LEDGER_COLUMNS), by_week("send_week"))
+
+    def _version_of(self, name: str, edition: Version) -> Version:
+        return self._sections[name].version(edition.notes.get("sections", {}).get(name, 1))
+
+    def _published(self, edition: Version) -> dict[str, str]:
+        """The folder of each published week's snapshot."""
+        return self._version_of("snapshot", edition).folders
+
+    def _revise(
+        self,
+        sends: DataFrame,
+        leads: DataFrame,
+        senders: DataFrame,
+        settings: Settings,
+        weeks: list[str],
+    ) -> Version:
+        """Write what has to change in `weeks`, and draft the ledger that would publish it."""
+        current = self._ledger.current()
+        trend = self._sections["weekly_trend"].read(weeks, self._version_of("weekly_trend", current))
+        counts = build_cube(sends, leads, senders, settings, dimensions=COHORT_WEEK)
+        with Scratch(self._spark) as scratch:
+            cube = scratch.materialize(counts.select(*COHORT_WEEK, *SUMMARY_COUNTS))
+            verdicts = scratch.materialize(weekly_gate(cube, sends, self._ledger.read(weeks)))
+            passing = _weeks_of(verdicts.where("published"))
+            # The trend has the finest grain, so it differs if any section does.
+            both = cube.union(trend.select(*cube.columns))
+            differing = _weeks_of(both.groupBy(*cube.columns).count().where("count = 1"))
+            written, failing = passing & differing, set(weeks) - passing
+            reported = cube.where(_among(written)).withColumn("report_week", F.col("send_week"))
+
+            def write(name: str) -> int:
+                table, base = self._sections[name], self._version_of(name, current)
+                rows = _section_rows(name, reported)
+                table.commit(table.draft_partitions(rows, written | failing, base))
+                return table.current().number
+
+            numbers = run_for_each(self._spark, write, SUMMARY_KEYS)
+            notes = current.notes | {"sections": dict(zip(SUMMARY_KEYS, numbers, strict=True))}
+            return replace(self._ledger.draft_partitions(verdicts, weeks), notes=notes)
+
+    def _record_changes(self, edition: Version) -> dict[str, list[str]]:
+        """Write what `edition` changes, and return the note that makes it part of `changes`."""
+        rows = (
+            self._differences(self._ledger.current(), edition)
+            .where("action NOT IN ('unchanged', 'held')")
+            .withColumn("edition", F.lit(edition.number))
+        )
+        self._changes.create(rows.schema, Partitioning("of_edition", "edition"))
+        self._changes.replace_partitions(rows, [str(edition.number)])
+        return {"restatements": [*edition.notes.get("restatements", []), str(edition.number)]}
+
+    def _differences(self, before: Version, after: Version) -> DataFrame:
+        def figures(edition: Version, when: str) -> DataFrame:
+            snapshots = self._sections["snapshot"].read(version=self._version_of("snapshot", edition))
+            return snapshots.selectExpr(
+                "report_week AS send_week",
+                f"sends AS sends_{when}",
+                f"human_replies AS replies_{when}",
+                f"opportunities AS opps_{when}",
+            )
+
+        old, new = self._published(before), self._published(after)
+        action = (
+            F.when(_among(dict(old.items() & new.items())), "unchanged")
+            .when(_among(old.keys() & new.keys()), "restated")
+            .when(_among(new), "released")
+            .when(_among(old), "withdrawn")
+            .otherwise("held")
+        )
+        ledgers = self._ledger.read(version=before).union(self._ledger.read(version=after))
+        weeks = ledgers.where("source_sends > 0").select("send_week").distinct()
+        compared = [f"{n}_{when}" for n in ("sends", "replies", "opps") for when in ("before", "after")]
+        return (
+            weeks.join(figures(before, "before"), "send_week", "left")
+            .join(figures(after, "after"), "send_week", "left")
+            .select("send_week", action.alias("action"), *compared)
+        )
+
+
+def _section_rows(name: str, cube: DataFrame) -> DataFrame:
+    return summary(cube, ["report_week", *SUMMARY_KEYS[name]])
+
+
+def _steps(weeks: Collection, size: int) -> list[list]:
+    return [sorted(weeks)[at : at + size] for at in range(0, len(weeks), size)]
+
+
+def _among(weeks: Collection[str]) -> Column:
+    return F.col("send_week").cast("string").isin(list(weeks))
+
+
+def _weeks_of(rows: DataFrame) -> set[str]:
+    return {str(row.send_week) for row in rows.select("send_week").distinct().collect()}

@@ -1,23 +1,24 @@
-"""Writing the send and lead tables after a sync, an import or a change to the internal list."""
+"""Steps around taking in a batch: quarantine, tagging, and a preview of what it would change."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sendscope.analyses.settling import late_outcome_restatement
+from sendscope.dimensions import COHORT_WEEK
 from sendscope.functions.weeks import week_of
 from sendscope.operators import merge
 from sendscope.operators.classify import tag_internal_traffic
+from sendscope.operators.cube import build_cube
 from sendscope.operators.filters import sent_in_weeks
-from sendscope.operators.joins import rows_with_keys
-from sendscope.operators.metrics import union_all
-from sendscope.session import run_together
+from sendscope.operators.joins import lookup_join
+from sendscope.session import run_for_each
 from sendscope.settings import DEFAULT_SETTINGS, Settings
-from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SENDS
-from sendscope.sources.scratch import Scratch
-from sendscope.sources.versions import Notes, VersionedTable
+from sendscope.sources.schemas import SENDS
+from sendscope.sources.scratch import materialize
+from sendscope.sources.versions import SENDS_BY_WEEK, VersionedTable, by_week
 
 
 def send_weeks(sends: DataFrame) -> set[date | None]:
@@ -25,55 +26,20 @@ def send_weeks(sends: DataFrame) -> set[date | None]:
     return {row[0] for row in sends.select(week_of("send_date")).distinct().collect()}
 
 
-def weeks_matching(sends: DataFrame, others: DataFrame, key: str) -> set[date | None]:
-    """The weeks of the sends whose `key` occurs in `others`. Only keys and dates are read."""
-    return send_weeks(rows_with_keys(sends.select(key, "send_date"), others, [key]))
-
-
-def merge_in_weeks(sends: DataFrame, versions: DataFrame, weeks: set[date | None]) -> DataFrame:
-    """`apply_versions`, where only `weeks` hold replaced rows. The others bypass its join."""
-    inside = sent_in_weeks(weeks)
-    untouched = sends.where(~inside).withColumn("origin", F.lit("kept"))
-    return union_all([merge.apply_versions(sends.where(inside), versions), untouched])
-
-
 def quarantine_path(output: str, source: str) -> str:
     return f"{output}/quarantine/{source}"
 
 
-def write_synced_sends(
-    sends: DataFrame, feed: DataFrame, output: str, notes: Notes | None = None
-) -> VersionedTable:
-    """Publish the send log after `feed` in `output`, and quarantine the rows without an id.
+def quarantine(batch: DataFrame, key: str, order: tuple[str, str], path: str) -> None:
+    """Add the batch's rows without a `key` to the table at `path`, each only once.
 
-    The ids alone show which weeks the feed touches. Only those go through the merge's join; the
-    rest of the history is copied across without a shuffle.
+    `order` names a row's time of arrival and its id.
     """
-    spark = sends.sparkSession
-    quarantine = VersionedTable(spark, quarantine_path(output, FEED))
-    with Scratch(spark) as scratch:
-        versions, _ = run_together(
-            spark,
-            lambda: scratch.materialize(merge.latest_versions(feed)),
-            lambda: quarantine.overwrite(merge.rejected_rows(feed, "send_id")),
-        )
-        merged = merge_in_weeks(sends, versions, weeks_matching(sends, versions, "send_id"))
-        return VersionedTable(spark, f"{output}/{SENDS}").overwrite(merged, notes=notes)
-
-
-def write_imported_leads(
-    leads: DataFrame,
-    deliveries: DataFrame,
-    output: str,
-    settings: Settings = DEFAULT_SETTINGS,
-    notes: Notes | None = None,
-) -> VersionedTable:
-    """Publish the lead table after `deliveries` in `output`, and quarantine rows without an id."""
-    spark = leads.sparkSession
-    rejected = merge.rejected_rows(deliveries, "lead_id")
-    VersionedTable(spark, quarantine_path(output, DELIVERIES)).overwrite(rejected)
-    imported = merge.import_leads(leads, deliveries, settings)
-    return VersionedTable(spark, f"{output}/{LEADS}").overwrite(imported, notes=notes)
+    rejected, weekly = merge.rejected_rows(batch, key), by_week(order[0])
+    table = VersionedTable(batch.sparkSession, path).create(rejected.schema, weekly)
+    if weeks := [row[0] for row in rejected.select(weekly.label()).distinct().collect()]:
+        both = table.read(weeks).unionByName(rejected, allowMissingColumns=True)
+        table.replace_partitions(both.dropDuplicates(list(order)), weeks)
 
 
 def write_tagged_sends(
@@ -81,4 +47,35 @@ def write_tagged_sends(
 ) -> VersionedTable:
     """Publish the send log in `output` with mail to internal recipients flagged as test mail."""
     tagged = tag_internal_traffic(sends, internal_recipients)
-    return VersionedTable(sends.sparkSession, f"{output}/{SENDS}").overwrite(tagged)
+    return VersionedTable(sends.sparkSession, f"{output}/{SENDS}").overwrite(tagged, SENDS_BY_WEEK)
+
+
+def preview_restatement(
+    sends: DataFrame,
+    leads: DataFrame,
+    senders: DataFrame,
+    feed: DataFrame,
+    deliveries: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The weekly figures that `feed` and `deliveries` would change. Nothing is published.
+
+    One pass over the log's ids finds the weeks concerned, and only those are counted.
+    """
+    versions, added = run_for_each(
+        sends.sparkSession,
+        materialize,
+        [merge.latest_versions(feed), merge.new_leads(leads, deliveries, settings)],
+    )
+    concerned = (
+        lookup_join(sends, added.selectExpr("lead_id", "true AS _has_new_lead"), "lead_id", "left")
+        .join(versions.selectExpr("send_id", "true AS _is_synced"), "send_id", "left")
+        .where("_has_new_lead OR _is_synced")
+    )
+    weeks = send_weeks(concerned.select("send_date").union(versions.select("send_date")))
+    stored = sends.where(sent_in_weeks(weeks))
+    merged = merge.apply_versions(stored, versions), merge.append_leads(leads, added)
+    return late_outcome_restatement(
+        before=build_cube(stored, leads, senders, settings, dimensions=COHORT_WEEK),
+        after=build_cube(*merged, senders, settings, dimensions=COHORT_WEEK),
+    )

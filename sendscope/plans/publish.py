@@ -7,37 +7,45 @@ numbers published are the numbers that were checked.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.analyses import decay, efficiency, routing, settling
 from sendscope.dimensions import COHORT_WEEK
 from sendscope.functions.weeks import weeks_before
-from sendscope.operators.cube import build_cube
+from sendscope.operators.cube import CubeRules, build_cube, build_settled_cube
 from sendscope.operators.filters import week_range
 from sendscope.operators.metrics import union_all
-from sendscope.quality import gate
+from sendscope.plans.stored_cube import rule_notes
+from sendscope.quality import checks, gate
 from sendscope.reports import sections
 from sendscope.reports.sections import DEFAULT_THRESHOLDS, Thresholds
 from sendscope.reports.tables import display_tables
+from sendscope.session import run_for_each
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import Bundle, Notes
 
 
+def _window(start: date, end: date) -> dict[str, object]:
+    if start > end:
+        raise ValueError(f"The report window starts on {start}, after its end on {end}")
+    return {"start": start, "end": end}
+
+
 def _pass_gate(
     cube: DataFrame, sends: DataFrame, start: date, end: date, skip_checks: bool
 ) -> dict[str, object]:
     """Raise unless the window reconciles, and return what a report should record about that."""
-    if start > end:
-        raise ValueError(f"The report window starts on {start}, after its end on {end}")
+    notes = _window(start, end)
     if skip_checks:
         warnings.warn("Reconciliation was skipped: this report is unverified", stacklevel=2)
     else:
         gate.enforce(gate.all_violations(gate.window_checks(cube, sends, start, end)))
-    return {"start": start, "end": end, "reconciled": not skip_checks}
+    return notes | {"reconciled": not skip_checks}
 
 
 def publish_from_cube(
@@ -109,37 +117,134 @@ def publish_full_report(
     )
     with Scratch(sends.sparkSession) as scratch:
         cube = scratch.materialize(with_history)
-        notes = _pass_gate(cube, sends, start, end, skip_checks) | {
-            "as_of": as_of,
-            "rates_through": as_of - timedelta(days=settle_days),
-            "volume_through": cube.agg(F.max("send_date")).first()[0],
-        }
-        window = week_range(cube, start, end)
-        summaries = sections.summary_sections(cube, start, end)
+        notes = _pass_gate(cube, sends, start, end, skip_checks) | _dates(cube, as_of, settle_days)
         settled = settling.settled_rates(cube, as_of, settle_days)
-        details = {
-            "display_tables": display_tables(summaries["snapshot"], summaries["cohort_split"]),
-            "sender_performance": routing.sender_ranking(window),
-            "source_breakdown": sections.source_breakdown(cube, start, end),
-            "best_combinations": sections.best_combinations(cube, start, end, thresholds),
-            "recipient_behavior": efficiency.recipient_by_cohort(window),
-            "industry_hierarchy": routing.industry_sender_ranking(
-                window, min_sends=thresholds.industry_sends
-            ),
-            "patterns": sections.patterns(cube, start, end, thresholds),
-            "recommendations": sections.recommendations(cube, start, end, thresholds),
-            "settled_rates": week_range(settled, start, end),
-        }
-        return Bundle(sends.sparkSession, output).publish(summaries | details, notes)
+        datasets = _full_sections(cube, settled, start, end, thresholds)
+        return Bundle(sends.sparkSession, output).publish(datasets, notes)
+
+
+def publish_from_stored_cube(
+    cube: DataFrame,
+    sends: DataFrame,
+    leads: DataFrame,
+    senders: DataFrame,
+    start: date,
+    end: date,
+    as_of: date,
+    output: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    *,
+    settle_days: int = settling.SETTLE_DAYS,
+) -> Bundle:
+    """Publish the twelve sections from a stored `cube`, behind the strict gate.
+
+    A stored cube can have the right sends and yet miss late replies. So besides the usual gate,
+    each cohort and week's sends, replies and opportunities must equal a recount from the log.
+    That recount, from `start` on, also gives the day-level settled rates; no history is rebuilt.
+
+    Either way `gate_findings` then has the `verdicts`, the `differences` with both figures, and
+    the usual gate's `violations`. Raises `ReconciliationError`, publishing nothing, on any.
+    """
+    spark, notes = sends.sparkSession, _window(start, end)
+    by_day = [*COHORT_WEEK, "send_date"]
+    recount = build_cube(sends, leads, senders, settings, start=start, dimensions=by_day)
+    usual = gate.all_violations(gate.window_checks(cube, sends, start, end))
+    with Scratch(spark) as scratch:
+        daily, violations = run_for_each(spark, scratch.materialize, [recount, usual])
+        figures = checks.weekly_figures(week_range(cube, start, end), week_range(daily, start, end))
+        figures = scratch.materialize(figures)
+        differences = figures.where("cube_value <> source_value")
+        verdicts = gate.strict_verdicts(violations, figures)
+        gate_findings(spark, output).publish(
+            {"verdicts": verdicts, "differences": differences, "violations": violations}, notes
+        )
+        gate.enforce(violations.union(gate.all_violations({checks.WEEKLY_OUTCOMES: differences})))
+
+        with_history = week_range(cube, weeks_before(start, decay.HISTORY_WEEKS), end)
+        settled = settling.settled_rates(daily, as_of, settle_days)
+        return Bundle(spark, output).publish(
+            _full_sections(with_history, settled, start, end, thresholds),
+            notes | {"reconciled": True} | _dates(daily, as_of, settle_days),
+        )
+
+
+def gate_findings(spark: SparkSession, output: str) -> Bundle:
+    """What the strict gate found on its last run for the report in `output`."""
+    return Bundle(spark, f"{output}/gate")
+
+
+def publish_settled_report(
+    sends: DataFrame,
+    leads: DataFrame,
+    senders: DataFrame,
+    start: date,
+    end: date,
+    as_of: date,
+    output: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    *,
+    settle_days: int = settling.SETTLE_DAYS,
+    active_accounts: bool = True,
+    whole_weeks: bool = True,
+) -> Bundle:
+    """Publish rates, rankings and decay alerts from settled sends, behind the weekly gate.
+
+    A week whose replies are still arriving would otherwise look like decay, and favour whichever
+    platform sent least in it. The notes record the dates that rates and volume run through.
+    """
+    spark = sends.sparkSession
+    rules = CubeRules(as_of - timedelta(days=settle_days), active_accounts, whole_weeks)
+    first = weeks_before(start, decay.HISTORY_WEEKS)
+    cubes = [
+        build_cube(sends, leads, senders, settings, start=start, end=end, dimensions=COHORT_WEEK),
+        build_settled_cube(sends, leads, senders, rules, settings, start=first, end=end),
+    ]
+    with Scratch(spark) as scratch:
+        counted, settled = run_for_each(spark, scratch.materialize, cubes)
+        notes = _pass_gate(counted, sends, start, end, False) | rule_notes(settled, rules)
+        datasets = sections.settled_sections(settled, start, end, rules.rates_through, thresholds)
+        return Bundle(spark, output).publish(datasets, notes | {"as_of": as_of})
+
+
+def _dates(daily_cube: DataFrame, as_of: date, settle_days: int) -> dict[str, object]:
+    return {
+        "as_of": as_of,
+        "rates_through": as_of - timedelta(days=settle_days),
+        "volume_through": daily_cube.agg(F.max("send_date")).first()[0],
+    }
+
+
+def _full_sections(
+    cube: DataFrame, settled_rates: DataFrame, start: date, end: date, thresholds: Thresholds
+) -> dict[str, DataFrame]:
+    window = week_range(cube, start, end)
+    summaries = sections.summary_sections(cube, start, end)
+    return summaries | {
+        "display_tables": display_tables(summaries["snapshot"], summaries["cohort_split"]),
+        "sender_performance": routing.sender_ranking(window),
+        "source_breakdown": sections.source_breakdown(cube, start, end),
+        "best_combinations": sections.best_combinations(cube, start, end, thresholds),
+        "recipient_behavior": efficiency.recipient_by_cohort(window),
+        "industry_hierarchy": routing.industry_sender_ranking(
+            window, min_sends=thresholds.industry_sends
+        ),
+        "patterns": sections.patterns(cube, start, end, thresholds),
+        "recommendations": sections.recommendations(cube, start, end, thresholds),
+        "settled_rates": week_range(settled_rates, start, end),
+    }
+
+
+def stacked_sections(report: Bundle, names: Iterable[str], keys: Sequence[str]) -> DataFrame:
+    """Published sections as one table, led by `section` and `keys`. Keys that one lacks are null."""
+    rows = union_all(report.read(name).withColumn("section", F.lit(name)) for name in names)
+    return rows.select("section", *keys, *rows.drop("section", *keys).columns)
 
 
 def summary_rows(report: Bundle) -> DataFrame:
-    """The three published summary sections as one table. Keys that a section lacks are null."""
-    keys = ["section", "cohort_type", "send_week"]
-    rows = union_all(
-        report.read(name).withColumn("section", F.lit(name)) for name in sections.SUMMARY_KEYS
-    )
-    return rows.select(*keys, *(name for name in rows.columns if name not in keys))
+    """The three published summary sections as one table."""
+    return stacked_sections(report, sections.SUMMARY_KEYS, COHORT_WEEK)
 
 
 def manifest(report: Bundle) -> DataFrame:

@@ -7,18 +7,23 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sendscope.analyses import settling
-from sendscope.dimensions import COHORT_WEEK
-from sendscope.operators.cube import build_cube
-from sendscope.operators.filters import sent_in_weeks
+from sendscope.dimensions import CELL_WEEK, COUNTS, DIMENSIONS
+from sendscope.operators.cube import CubeRules
+from sendscope.operators.merge import FEED_ORDER
+from sendscope.operators.metrics import union_all
 from sendscope.plans import ingest, publish, reconcile, stored_cube
 from sendscope.plans.backfill import ReportArchive
+from sendscope.plans.remapping import Mappings, restate_cube
+from sendscope.plans.store import Store
 from sendscope.plans.sync_to_report import sync_to_report as run_sync_to_report
-from sendscope.presets import AS_OF, REPORT_WINDOW, SMALL_VOLUME
+from sendscope.presets import AS_OF, REPORT_WINDOW, SMALL_VOLUME, YEAR_START
 from sendscope.quality.gate import ReconciliationError
-from sendscope.sources.scratch import Scratch, scratch_path
+from sendscope.settings import DEFAULT_SETTINGS
+from sendscope.sources.scratch import scratch_path
 from sendscope.sources.versions import Bundle, null_row
 from sendscope.sources.warehouse import Warehouse
 
@@ -27,11 +32,23 @@ log = logging.getLogger(__name__)
 # The last stored week and the two that the feeds add.
 SYNCED_WINDOW = (date(2025, 5, 26), date(2025, 6, 15))
 
+# The days on which the second and the third period of the feeds begin.
+PERIOD_STARTS = (date(2025, 6, 7), date(2025, 6, 11))
+
+# The source that the mapping check reports, and that turns out to sell intent data.
+NEW_VENDOR = "intent_vendor_d"
+
 _SUMMARY_COLUMNS = (
     "section string, cohort_type string, send_week date, sends bigint, human_replies bigint,"
     " opportunities bigint, bounces bigint, hrr_pct double, opp_rate_pct double,"
     " emails_per_opp bigint"
 )
+_SETTLED_COLUMNS = (
+    "section string, cohort_type string, sender_esp string, recipient_class string,"
+    " lead_source string, send_week date, volume_sends bigint, sends bigint,"
+    " human_replies bigint, opportunities bigint, hrr_pct double, opp_rate_pct double,"
+    " emails_per_opp bigint, rank_in_cohort int, rates_through date"
+)
 _MANIFEST_COLUMNS = "section string, row_count bigint"
 
 
@@ -51,13 +68,15 @@ def _summary_rows(spark: SparkSession, run: Callable[[str], Bundle]) -> DataFram
 def sync_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The send log after the sync feed, with each row's `origin`."""
     tables = Warehouse(spark, data_dir, verify=True)
-    return ingest.write_synced_sends(tables.sends, tables.feed, scratch_path(spark)).read()
+    store = Store(spark, scratch_path(spark)).start(sends=tables.sends)
+    return store.sync(tables.feed).read().drop(*FEED_ORDER)
 
 
 def import_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lead table after the vendors' deliveries."""
     tables = Warehouse(spark, data_dir, verify=True)
-    return ingest.write_imported_leads(tables.leads, tables.deliveries, scratch_path(spark)).read()
+    store = Store(spark, scratch_path(spark)).start(leads=tables.leads)
+    return store.import_leads(tables.deliveries).read().drop("delivery_row_id", "added_in")
 
 
 def tag_internal_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,26 +88,58 @@ def tag_internal_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.read().select("send_id", "recipient_email", "on_list", "is_internal_test")
 
 
+def _store_with_cube(tables: Warehouse) -> Store:
+    store = Store(tables.spark, scratch_path(tables.spark)).start(tables.sends, tables.leads)
+    store.refresh_cube(tables.senders)
+    return store
+
+
 def refresh_stored_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cube, then refresh the weeks that the feed and the deliveries touch."""
-    tables, path = Warehouse(spark, data_dir), scratch_path(spark)
-    stored_cube.store_cube(*tables.star, path)
-    cube = stored_cube.refresh_stored_cube(*tables.star, tables.feed, tables.deliveries, path)
-    return cube.read()
+    tables = Warehouse(spark, data_dir)
+    return _store_with_cube(tables).run_cycle(tables.senders, tables.feed, tables.deliveries).read()
 
 
-def late_outcome_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the weekly figures change once the feed and the deliveries are merged."""
+def run_sync_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cube after each of three cycles. The feed's middle period arrives last."""
     tables = Warehouse(spark, data_dir)
-    sends, leads, senders = tables.star
-    changes = stored_cube.pending_changes(
-        sends, leads, tables.feed, tables.deliveries, Scratch(spark)
-    )
-    stored = sends.where(sent_in_weeks(changes.weeks))
-    return settling.late_outcome_restatement(
-        before=build_cube(stored, leads, senders, dimensions=COHORT_WEEK),
-        after=build_cube(changes.sends, changes.leads, senders, dimensions=COHORT_WEEK),
+    store, cubes = _store_with_cube(tables), []
+
+    def of_period(rows: DataFrame, column: str, period: int) -> DataFrame:
+        begun = [(F.col(column).cast("date") >= day).cast("int") for day in PERIOD_STARTS]
+        return rows.where(sum(begun, F.lit(1)) == period)
+
+    for cycle, feed_period in enumerate((1, 3, 2), start=1):
+        feed = of_period(tables.feed, "synced_at", feed_period)
+        deliveries = of_period(tables.deliveries, "delivered_at", cycle)
+        cube = store.run_cycle(tables.senders, feed, deliveries).read()
+        cubes.append(cube.select(F.lit(cycle).alias("cycle"), *DIMENSIONS, *COUNTS))
+    return union_all(cubes)
+
+
+def build_settled_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This year's cube of active accounts and whole weeks, with rates from settled days only."""
+    cube = stored_cube.store_settled_cube(
+        *Warehouse(spark, data_dir).star,
+        scratch_path(spark),
+        CubeRules.all_on(AS_OF, settling.SETTLE_DAYS),
+        start=YEAR_START,
+        end=REPORT_WINDOW[1],
     )
+    return cube.read().drop("last_send_date")
+
+
+def apply_mapping_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moves between cohorts and industries with a new intent vendor and the reviews."""
+    tables = Warehouse(spark, data_dir)
+    after = Mappings(DEFAULT_SETTINGS.with_intent_sources(NEW_VENDOR), tables.industry_reviews)
+    return restate_cube(*tables.star, Mappings(), after, AS_OF, scratch_path(spark)).read("moves")
+
+
+def late_outcome_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the weekly figures would change if the feed and the deliveries were merged."""
+    tables = Warehouse(spark, data_dir)
+    return ingest.preview_restatement(*tables.star, tables.feed, tables.deliveries)
 
 
 def reconciliation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +178,28 @@ def publish_full_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.manifest(report)
 
 
+def publish_settled_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published rates, rankings and decay alerts of settled sends, or one `blocked` row."""
+    tables = Warehouse(spark, data_dir).star
+    try:
+        report = publish.publish_settled_report(
+            *tables, *REPORT_WINDOW, AS_OF, scratch_path(spark), thresholds=SMALL_VOLUME
+        )
+    except ReconciliationError as error:
+        return _blocked(spark, _SETTLED_COLUMNS, error)
+    return publish.stacked_sections(report, report.names(), CELL_WEEK)
+
+
+def restate_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every week, merge the feed and the deliveries, and update the weeks that changed."""
+    tables = Warehouse(spark, data_dir)
+    store = Store(spark, scratch_path(spark)).start(tables.sends, tables.leads)
+    archive, inputs = ReportArchive(spark, f"{store.root}/reports"), store.inputs(tables.senders)
+    archive.restate(inputs)
+    store.take_in(tables.feed, tables.deliveries)
+    return archive.restate(inputs)
+
+
 def backfill_weekly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on every past week, with the outcomes of those that were published."""
     archive = ReportArchive(spark, scratch_path(spark)).backfill(*Warehouse(spark, data_dir).star)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from sendscope.operators.cube import build_cube
 from sendscope.quality import audit, gate
+from sendscope.quality.checks import daily_tally
+from sendscope.session import run_for_each
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import VersionedTable
@@ -35,16 +37,22 @@ def run_reconciliation(
     output: str,
     settings: Settings = DEFAULT_SETTINGS,
     cube: DataFrame | None = None,
+    *,
+    strict: bool = False,
 ) -> Reconciliation:
     """Run the ten standard checks as one job and write what they find to `<output>/violations`.
 
     They audit `cube` if it is given, and otherwise a fresh one that is built once for all ten.
+    `strict` adds the totals of outcomes, and of each cohort and week.
     """
-    table = VersionedTable(sends.sparkSession, f"{output}/violations")
-    with Scratch(sends.sparkSession) as scratch:
-        if cube is None:
-            cube = scratch.materialize(build_cube(sends, leads, senders, settings))
-        checks = gate.standard_checks(cube, sends, leads, as_of, settings)
+    spark = sends.sparkSession
+    table = VersionedTable(spark, f"{output}/violations")
+    audited = build_cube(sends, leads, senders, settings) if cube is None else cube
+    with Scratch(spark) as scratch:
+        cube, tally = run_for_each(spark, scratch.materialize, [audited, daily_tally(sends)])
+        checks = gate.standard_checks(cube, sends, leads, as_of, settings, tally)
+        if strict:
+            checks = {**checks, **gate.strict_checks(cube, sends, leads)}
         violations = table.overwrite(gate.all_violations(checks), notes={"as_of": as_of}).read()
     return Reconciliation(gate.summarize(violations, list(checks)), violations)
 

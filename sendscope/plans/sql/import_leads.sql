@@ -1,7 +1,9 @@
 SELECT *, false AS is_new FROM leads
 UNION ALL
 SELECT lead_id, lead_source_raw, industry_raw,
-       if(regexp_full_match(lead_source_raw, 'intent_vendor_[abc]'), 'intent', 'prospecting'),
+       -- The vendors whose leads make up the intent cohort.
+       if(lead_source_raw IN ('intent_vendor_a', 'intent_vendor_b', 'intent_vendor_c'),
+          'intent', 'prospecting'),
        delivered_at, true
 FROM lead_deliveries
 ANTI JOIN leads USING (lead_id)

@@ -1,64 +1,85 @@
-"""A cube stored by week, and kept current by recomputing only the weeks that have changed."""
+"""A cube stored by week, and kept current by recomputing only the weeks that have changed.
+
+The cube notes which versions of the sends and leads it reflects, and a refresh asks those tables
+what has changed since. So it does not matter how many syncs and imports came in between, in which
+order, or whether a job was stopped after one of them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, dataclass
+from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendscope.operators import merge
-from sendscope.operators.cube import build_cube
-from sendscope.operators.filters import sent_in_weeks
-from sendscope.plans.ingest import merge_in_weeks, send_weeks, weeks_matching
-from sendscope.session import run_for_each, run_together
+from sendscope.operators.cube import CubeRules, build_cube, build_settled_cube
 from sendscope.settings import DEFAULT_SETTINGS, Settings
-from sendscope.sources.scratch import Scratch
-from sendscope.sources.versions import UNDATED, Notes, VersionedTable, by_week
+from sendscope.sources.keyed import KeyedTable
+from sendscope.sources.monthly import BY_MONTH, weeks_of_month
+from sendscope.sources.versions import CUBE_BY_WEEK, SENDS_BY_WEEK, Notes, VersionedTable
 
 CUBE_TABLE = "cube"
 
 
 @dataclass(frozen=True)
-class Changes:
-    """What a sync and a lead import do to the cube's inputs.
-
-    Attributes:
-        weeks: The weeks whose figures can change; None stands for undated sends.
-        sends: All sends of those weeks after the sync.
-        leads: The whole lead table after the import.
-    """
-
-    weeks: set[date | None]
-    sends: DataFrame
-    leads: DataFrame
-
-
-def pending_changes(
-    sends: DataFrame,
-    leads: DataFrame,
-    feed: DataFrame,
-    deliveries: DataFrame,
-    scratch: Scratch,
-    settings: Settings = DEFAULT_SETTINGS,
-) -> Changes:
-    """Work out the weeks that hold either version of a synced send, or a send of a new lead."""
-    versions, added = run_for_each(
-        sends.sparkSession,
-        scratch.materialize,
-        [merge.latest_versions(feed), merge.new_leads(leads, deliveries, settings)],
-    )
-    losing, gaining, with_new_leads = run_together(
-        sends.sparkSession,
-        lambda: weeks_matching(sends, versions, "send_id"),
-        lambda: send_weeks(versions),
-        lambda: weeks_matching(sends, added, "lead_id"),
-    )
-    weeks = losing | gaining | with_new_leads
-    merged = merge_in_weeks(sends.where(sent_in_weeks(weeks)), versions, losing)
-    return Changes(weeks, merged, merge.append_leads(leads, added))
+class CubeInputs:
+    """What a cube is made from. `leads` are a store's, or else a fixed table."""
+
+    log: KeyedTable
+    leads: KeyedTable | DataFrame
+    senders: DataFrame
+    settings: Settings = DEFAULT_SETTINGS
+
+    def state(self) -> dict[str, object]:
+        """What to note with a result, so that `weeks_changed_since` can be asked later."""
+        tables = {"log": self.log} | ({"leads": self.leads} if self._has_stored_leads else {})
+        versions = {name: table.current() for name, table in tables.items()}
+        basis = [self._fixed_digest, *(version.layout["lineage"] for version in versions.values())]
+        return {"basis": basis} | {f"{name}_version": one.number for name, one in versions.items()}
+
+    def weeks_changed_since(self, noted: Notes) -> set[str] | None:
+        """The weeks whose figures can differ from the `noted` state's; None if any of them can."""
+        if noted.get("basis") != self.state()["basis"]:
+            return None
+        changed = self.log.changed_since(noted["log_version"])
+        if self._has_stored_leads and (rewritten := self.leads.changed_since(noted["leads_version"])):
+            added = self.leads.read(rewritten).where(F.col("added_in") > noted["leads_version"])
+            changed |= self.log.partitions_with(added, "lead_id")
+        return self._weeks_in(changed)
+
+    def weeks(self) -> set[str]:
+        return self._weeks_in(self.log.partitions())
+
+    def star(self, weeks: Collection[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The sends of `weeks`, and all leads and sender accounts."""
+        needed = [label for label in self.log.partitions() if self._weeks_in([label]) & set(weeks)]
+        sends = self.log.read(needed).where(SENDS_BY_WEEK.label().isin(list(weeks)))
+        return sends, self.leads.read() if self._has_stored_leads else self.leads, self.senders
+
+    @property
+    def _has_stored_leads(self) -> bool:
+        return isinstance(self.leads, KeyedTable)
+
+    @cached_property
+    def _fixed_digest(self) -> str:
+        rules = F.xxhash64(F.lit(self.settings.to_json()))
+        fixed = [self.senders.select(rules, "sender_account_id", "sender_esp")]
+        if not self._has_stored_leads:
+            fixed.append(self.leads.select("lead_id", "lead_source_raw", "industry_raw"))
+        return "/".join(map(content_digest, fixed))
+
+    def _weeks_in(self, partitions: Iterable[str]) -> set[str]:
+        if self.log.partitioning() == BY_MONTH:
+            return {week for month in partitions for week in weeks_of_month(month)}
+        return set(partitions)
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A text that changes when the rows do, but not with their order."""
+    return str(rows.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()[0])
 
 
 def store_cube(
@@ -71,42 +92,51 @@ def store_cube(
 ) -> VersionedTable:
     """Build the whole cube and publish it at `path`, one folder per week."""
     cube = build_cube(sends, leads, senders, settings)
-    return VersionedTable(sends.sparkSession, path).overwrite(cube, by_week("send_week"), notes)
+    return VersionedTable(sends.sparkSession, path).overwrite(cube, CUBE_BY_WEEK, notes)
 
 
-def refresh_weeks(
-    sends: DataFrame,
-    leads: DataFrame,
-    senders: DataFrame,
-    path: str,
-    weeks: Collection[date | None],
-    settings: Settings = DEFAULT_SETTINGS,
-    notes: Notes | None = None,
-) -> VersionedTable:
-    """Recompute `weeks` of the cube at `path`. A week that is left without sends disappears."""
-    cube = build_cube(sends.where(sent_in_weeks(weeks)), leads, senders, settings)
-    labels = sorted(UNDATED if week is None else week.isoformat() for week in weeks)
-    return VersionedTable(sends.sparkSession, path).replace_partitions(
-        cube, labels, {"refreshed_weeks": labels, **(notes or {})}
-    )
+def refresh_cube(inputs: CubeInputs, path: str) -> VersionedTable:
+    """Make the cube at `path` equal a rebuild from `inputs`. An emptied week disappears.
 
+    A cube that is missing, or was made from other tables, accounts or settings, is built anew.
+    The notes record the `refreshed_weeks` and the time it is `synced_through`.
+    """
+    cube, state = VersionedTable(inputs.log.spark, path), inputs.state()
+    if all(cube.notes().get(name) == value for name, value in state.items()):
+        return cube
+    changed = inputs.weeks_changed_since(cube.notes())
+    weeks = sorted(inputs.weeks() if changed is None else changed)
+    notes = state | {"refreshed_weeks": weeks, "synced_through": synced_through(inputs.log)}
+    if changed is None:
+        return store_cube(*inputs.star(weeks), path, inputs.settings, notes)
+    return cube.replace_partitions(build_cube(*inputs.star(weeks), inputs.settings), weeks, notes)
 
-def refresh_stored_cube(
+
+def synced_through(table: VersionedTable) -> datetime | None:
+    """The latest sync time that a stored log or cube reflects; None before any sync."""
+    noted = table.notes().get("synced_through")
+    return datetime.fromisoformat(noted) if noted else None
+
+
+def store_settled_cube(
     sends: DataFrame,
     leads: DataFrame,
     senders: DataFrame,
-    feed: DataFrame,
-    deliveries: DataFrame,
     path: str,
+    rules: CubeRules,
     settings: Settings = DEFAULT_SETTINGS,
+    *,
+    start: date | None = None,
+    end: date | None = None,
 ) -> VersionedTable:
-    """Bring the stored cube of `sends` and `leads` up to date with `feed` and `deliveries`.
+    """Publish `build_settled_cube` at `path`, with its window and `rule_notes`."""
+    table = VersionedTable(sends.sparkSession, path)
+    cube = build_settled_cube(sends, leads, senders, rules, settings, start=start, end=end)
+    draft = table.draft(cube, CUBE_BY_WEEK)
+    table.commit(draft, {"start": start, "end": end} | rule_notes(table.read(version=draft), rules))
+    return table
 
-    The new version's notes record the `refreshed_weeks` and the time it is `synced_through`.
-    """
-    notes = {"synced_through": feed.agg(F.max("synced_at")).first()[0]}
-    with Scratch(sends.sparkSession) as scratch:
-        changes = pending_changes(sends, leads, feed, deliveries, scratch, settings)
-        return refresh_weeks(
-            changes.sends, changes.leads, senders, path, changes.weeks, settings, notes
-        )
+
+def rule_notes(settled_cube: DataFrame, rules: CubeRules) -> dict[str, object]:
+    """The rules, which include `rates_through`, and the date that volume runs through."""
+    return asdict(rules) | {"volume_through": settled_cube.agg(F.max("last_send_date")).first()[0]}

@@ -1,4 +1,4 @@
-"""The whole flow in one call: import leads, sync sends, store the cube, reconcile and publish."""
+"""The whole flow in one call: import leads, sync sends, refresh the cube, reconcile and publish."""
 
 from __future__ import annotations
 
@@ -6,70 +6,60 @@ import hashlib
 import logging
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from sendscope.plans.ingest import write_imported_leads, write_synced_sends
 from sendscope.plans.publish import publish_from_cube
-from sendscope.plans.stored_cube import CUBE_TABLE, store_cube
+from sendscope.plans.store import Store
 from sendscope.session import run_for_each, run_together
 from sendscope.settings import DEFAULT_SETTINGS, Settings
-from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SENDERS, SENDS
-from sendscope.sources.versions import Bundle, Notes, VersionedOutput, VersionedTable
+from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SENDS
+from sendscope.sources.versions import Bundle, Notes, VersionedOutput
 from sendscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def sync_to_report(
-    source: Warehouse, start: date, end: date, output: str, settings: Settings = DEFAULT_SETTINGS
+    source: Warehouse,
+    start: date,
+    end: date,
+    output: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    *,
+    tag_internal: bool = False,
 ) -> Bundle:
-    """Write the new leads, sends and cube to `output`, and the window's report to its `report`.
+    """Run one cycle on the store in `output`, and publish the window's report to its `report`.
 
-    Each stage notes a digest of its inputs with what it publishes. A later run skips the stages
-    whose inputs are unchanged, so it goes on where a stopped run left off. `output` may be the
-    source folder itself, and then each run builds on the tables of the one before.
+    Only the weeks that the feed and the deliveries touch are rewritten. Each stage notes a digest
+    of its inputs with what it publishes, and a later run skips those that are unchanged, so it
+    goes on where a stopped run left off. `output` may be the source folder itself.
 
     Raises `ReconciliationError` if the gate fails; the new tables are kept in that case.
     """
-    spark = source.spark
-    leads, sends, cube = (
-        VersionedTable(spark, f"{output}/{name}") for name in (LEADS, SENDS, CUBE_TABLE)
+    spark, listed = source.spark, source.internal_recipients if tag_internal else None
+    store = Store(spark, output, settings, listed).start_from(source, SENDS, LEADS)
+    feed_state, delivery_state = run_for_each(spark, source.fingerprint, [FEED, DELIVERIES])
+    import_leads = partial(store.import_leads, source.deliveries)
+    sync = partial(store.sync, source.feed)
+    run_together(
+        spark,
+        lambda: _run_stage(store.leads, import_leads, delivery_state),
+        lambda: _run_stage(store.sends, sync, feed_state),
     )
-    report = Bundle(spark, f"{output}/report")
-
-    # Tables that are updated in place change with every run, so they don't count as inputs.
-    in_place = source.root == str(output).rstrip("/")
-    inputs = [FEED, DELIVERIES, SENDERS] + ([] if in_place else [LEADS, SENDS])
-    state = dict(zip(inputs, run_for_each(spark, source.fingerprint, inputs), strict=True))
-    rules = settings.to_json()
-
-    def import_leads(notes: Notes) -> None:
-        write_imported_leads(source.leads, source.deliveries, output, settings, notes)
-
-    def sync_sends(notes: Notes) -> None:
-        write_synced_sends(source.sends, source.feed, output, notes)
-
-    def build_cube(notes: Notes) -> None:
-        store_cube(sends.read(), leads.read(), source.senders, cube.root, settings, notes)
+    cube, report = store.refresh_cube(source.senders), Bundle(spark, f"{output}/report")
 
     def publish(notes: Notes) -> None:
-        publish_from_cube(cube.read(), sends.read(), start, end, report.root, notes=notes)
+        publish_from_cube(cube.read(), store.sends.read(), start, end, report.root, notes=notes)
 
-    lead_version, send_version = run_together(
-        spark,
-        lambda: _run_stage(leads, import_leads, state[DELIVERIES], state.get(LEADS), rules),
-        lambda: _run_stage(sends, sync_sends, state[FEED], state.get(SENDS)),
-    )
-    cube_version = _run_stage(cube, build_cube, lead_version, send_version, state[SENDERS], rules)
-    _run_stage(report, publish, cube_version, start, end)
+    _run_stage(report, publish, cube.current().number, start, end)
     return report
 
 
-def _run_stage(target: VersionedOutput, run: Callable[[Notes], None], *inputs: object) -> int:
-    """Call `run` unless `target` was made from the same `inputs`, and return its version number."""
+def _run_stage(target: VersionedOutput, run: Callable[[Notes], object], *inputs: object) -> None:
+    """Call `run` unless `target` was made from the same `inputs`."""
     digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
     if target.notes().get("inputs") == digest:
         log.info("%s is up to date", target.root)
     else:
         log.info("Writing %s", target.root)
         run({"inputs": digest})
-    return target.current().number

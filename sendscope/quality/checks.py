@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendscope.dimensions import COHORTS, OTHER_INDUSTRY, RECIPIENT_CLASSES
+from sendscope.dimensions import COHORT_WEEK, COHORTS, OTHER_INDUSTRY, RECIPIENT_CLASSES
 from sendscope.functions.ratios import exact_product, percent
 from sendscope.functions.rules import is_outreach, outcome_flags, was_sent
 from sendscope.functions.weeks import week_of
@@ -38,6 +38,14 @@ RATE_BOUNDS = "CHECK 8: Rate out of bounds"
 INDUSTRY_COVERAGE = 'CHECK 9: Too many leads in industry "other"'
 SOURCE_MAPPING = "CHECK 10: Unmapped lead source"
 
+# The checks that a strict run adds.
+OUTCOME_TOTALS = "STRICT: Outcome totals mismatch"
+DIMENSION_TOTALS = "STRICT: Cohort or week totals mismatch"
+WEEKLY_OUTCOMES = "STRICT: Weekly figures mismatch"
+STRICT_MEASURES = ("sends", "human_replies", "opportunities")
+
+_TALLY = "tallied_rows"
+
 
 def _named(check_name: str, violations: DataFrame) -> DataFrame:
     return violations.select(F.lit(check_name).alias("check_name"), "*")
@@ -51,11 +59,21 @@ def compare_totals(*frames: DataFrame) -> DataFrame:
     return side_by_side([], *frames)
 
 
+def daily_tally(sends: DataFrame) -> DataFrame:
+    """A few rows per day that stand in for the log in the total, coverage and exclusion checks."""
+    kinds = sends.groupBy("send_date", "send_status", "is_warmup", "is_internal_test")
+    return kinds.agg(F.count("*").alias(_TALLY))
+
+
+def _rows_each(sends: DataFrame) -> str:
+    return _TALLY if _TALLY in sends.columns else "1"
+
+
 def check_total_sends(cube: DataFrame, sends: DataFrame) -> DataFrame:
     """The cube holds more or fewer sends than the log has eligible rows."""
     totals = compare_totals(
         cube.selectExpr("sends AS cube_sends"),
-        eligible_sends(sends).selectExpr("1 AS source_sends"),
+        eligible_sends(sends).selectExpr(f"{_rows_each(sends)} AS source_sends"),
     )
     differing = totals.selectExpr("*", "source_sends - cube_sends AS difference")
     return _named(TOTAL_SENDS, differing.where("difference <> 0"))
@@ -126,7 +144,8 @@ def check_exclusions(cube: DataFrame, sends: DataFrame) -> DataFrame:
     totals = compare_totals(
         cube.selectExpr("sends AS cube_sends"),
         sends.where(was_sent()).selectExpr(
-            "1 AS all_sent", "if(is_warmup OR is_internal_test, 1, 0) AS warmup_in_source"
+            f"{_rows_each(sends)} AS all_sent",
+            f"if(is_warmup OR is_internal_test, {_rows_each(sends)}, 0) AS warmup_in_source",
         ),
     ).selectExpr("*", "all_sent - warmup_in_source AS expected_cube_sends")
     return _named(EXCLUSIONS, totals.where("cube_sends > expected_cube_sends"))
@@ -192,6 +211,16 @@ def check_outcome_totals(cube: DataFrame, sends: DataFrame) -> DataFrame:
     ).where("cube_value <> source_value")
 
 
+def weekly_figures(cube: DataFrame, recounted: DataFrame) -> DataFrame:
+    """Per cohort, week and `measure`: the `cube_value`, and the `source_value` of a recount."""
+    measures = list(STRICT_MEASURES)
+    return side_by_side(
+        [*COHORT_WEEK, "measure"],
+        cube.unpivot(list(COHORT_WEEK), measures, "measure", "cube_value"),
+        recounted.unpivot(list(COHORT_WEEK), measures, "measure", "source_value"),
+    )
+
+
 def check_dimension_totals(cube: DataFrame, sends: DataFrame, leads: DataFrame) -> DataFrame:
     """Cohorts and weeks whose sends differ between the cube and the log.
 

@@ -35,22 +35,35 @@ def standard_checks(
     leads: DataFrame,
     as_of: date,
     settings: Settings = DEFAULT_SETTINGS,
+    tally: DataFrame | None = None,
 ) -> Checks:
-    """The ten checks of the whole history, in their order."""
+    """The ten checks of the whole history, in their order.
+
+    A written `daily_tally` of the sends saves three of them a scan of the log.
+    """
+    tally = sends if tally is None else tally
     return {
-        checks.TOTAL_SENDS: checks.check_total_sends(cube, sends),
+        checks.TOTAL_SENDS: checks.check_total_sends(cube, tally),
         checks.COHORT_SPLIT: checks.check_cohort_split(cube),
         checks.COHORT_DOMAIN: checks.check_cohort_domain(cube),
         checks.RECIPIENT_DOMAIN: checks.check_recipient_domain(cube),
         checks.DUPLICATE_SENDS: checks.check_duplicate_sends(sends),
-        checks.DATE_COVERAGE: checks.check_date_coverage(cube, sends, as_of),
-        checks.EXCLUSIONS: checks.check_exclusions(cube, sends),
+        checks.DATE_COVERAGE: checks.check_date_coverage(cube, tally, as_of),
+        checks.EXCLUSIONS: checks.check_exclusions(cube, tally),
         checks.RATE_BOUNDS: checks.check_rate_bounds(cube),
         checks.INDUSTRY_COVERAGE: checks.check_industry_coverage(cube, settings),
         checks.SOURCE_MAPPING: checks.check_source_mapping(leads, as_of, settings=settings),
     }
 
 
+def strict_checks(cube: DataFrame, sends: DataFrame, leads: DataFrame) -> Checks:
+    """What equal send totals can hide: stale outcomes, and sends in the wrong cohort or week."""
+    return {
+        checks.OUTCOME_TOTALS: checks.check_outcome_totals(cube, sends),
+        checks.DIMENSION_TOTALS: checks.check_dimension_totals(cube, sends, leads),
+    }
+
+
 def window_checks(cube: DataFrame, sends: DataFrame, start: date, end: date) -> Checks:
     """What a report's weeks must pass. Faults in other weeks do not hold it back.
 
@@ -89,6 +102,23 @@ def summarize(violations: DataFrame, check_names: Sequence[str]) -> DataFrame:
     return summary.withColumn("passed", F.col("violations") == 0)
 
 
+def strict_verdicts(violations: DataFrame, figures: DataFrame) -> DataFrame:
+    """A row for the usual gate's `violations`, and one for each measure of `weekly_figures`.
+
+    `row_count` is 0 for an `item` that passes. A measure also shows the totals of both sides.
+    """
+
+    def verdict(measure: str) -> DataFrame:
+        return figures.where(F.col("measure") == measure).agg(
+            F.lit(measure).alias("item"),
+            F.expr("count_if(cube_value <> source_value) AS row_count"),
+            *(F.expr(f"nvl(sum({side}), 0) AS {side}") for side in ("cube_value", "source_value")),
+        )
+
+    usual = violations.selectExpr("'standard_gate' AS item", "least(count(*), 1) AS row_count")
+    return union_all([usual, *map(verdict, checks.STRICT_MEASURES)])
+
+
 def enforce(violations: DataFrame) -> None:
     """Raise `ReconciliationError` if there are any. One example per check is fetched."""
     failed = violations.groupBy("check_name").agg(F.count("*"), F.min("detail")).collect()

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendscope.analyses import decay, efficiency, routing
-from sendscope.dimensions import CELL
+from sendscope.dimensions import CELL, CELL_WEEK, COHORT_WEEK, PLATFORM, SOURCE
 from sendscope.functions.ratios import share
-from sendscope.functions.weeks import monday_of
+from sendscope.functions.weeks import last_settled_week, monday_of
 from sendscope.operators.filters import week_range
+from sendscope.operators.joins import null_safe_join
 from sendscope.operators.metrics import headline_metrics, sum_counts, union_all
 from sendscope.operators.windows import ascending, rank_by_rate
 
@@ -23,6 +24,7 @@ SUMMARY_KEYS = {
     "cohort_split": ("cohort_type",),
     "weekly_trend": ("cohort_type", "send_week"),
 }
+SUMMARY_COUNTS = ("sends", "human_replies", "opportunities", "bounces")
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,7 @@ DEFAULT_THRESHOLDS = Thresholds()
 
 def summary(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The report's four counts and three metrics by `keys`."""
-    counts = ["sends", "human_replies", "opportunities", "bounces"]
-    return sum_counts(cube, keys, counts).select("*", *headline_metrics())
+    return sum_counts(cube, keys, SUMMARY_COUNTS).select("*", *headline_metrics())
 
 
 def summary_section(name: str, cube: DataFrame, start: date, end: date) -> DataFrame:
@@ -151,3 +152,38 @@ def recommendations(
             ),
         ]
     )
+
+
+def settled_sections(
+    settled_cube: DataFrame,
+    start: date,
+    end: date,
+    rates_through: date,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> dict[str, DataFrame]:
+    """The five sections of the settled report. Only wholly settled weeks are judged for decay.
+
+    `settled_cube` should reach back twelve weeks before `start`.
+    """
+    window = week_range(settled_cube, start, end)
+    by_rate = F.when(F.col("sends") > 0, rank_by_rate("opportunities", ["cohort_type"]))
+
+    def section(keys: Sequence[str], ranked: bool = False) -> DataFrame:
+        sums = sum_counts(window, keys, ["volume_sends", "sends", "human_replies", "opportunities"])
+        return sums.select(
+            "*",
+            *headline_metrics(),
+            (by_rate if ranked else F.lit(None).cast("int")).alias("rank_in_cohort"),
+            F.lit(rates_through).alias("rates_through"),
+        )
+
+    judged = week_range(settled_cube, end=last_settled_week(rates_through, 0))
+    alerts = decay.cell_decay_alerts(judged, min_sends=thresholds.cell_weekly_sends)
+    decaying = alerts.where("status = 'decay'").select(*CELL_WEEK)
+    return {
+        "cohort_split": section(["cohort_type"]),
+        "weekly_trend": section(COHORT_WEEK),
+        "sender_performance": section(PLATFORM, ranked=True),
+        "source_breakdown": section(SOURCE, ranked=True),
+        "decay": null_safe_join(section(CELL_WEEK), decaying, CELL_WEEK, "left_semi"),
+    }

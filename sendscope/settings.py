@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, fields
+from dataclasses import asdict, dataclass, field, fields, replace
 
 from sendscope.dimensions import OTHER_INDUSTRY
 
@@ -67,6 +67,14 @@ class Settings:
     def vertical_of_text(self) -> dict[str, str]:
         return {text: vertical for vertical, texts in self.industries.items() for text in texts}
 
+    def with_intent_sources(self, *sources: str) -> Settings:
+        """The same settings, with `sources` moved or added to the intent cohort."""
+        return replace(
+            self,
+            intent_sources=tuple(dict.fromkeys([*self.intent_sources, *sources])),
+            prospecting_sources=tuple(one for one in self.prospecting_sources if one not in sources),
+        )
+
     @classmethod
     def from_json(cls, text: str) -> Settings:
         """Read a JSON object of attributes. Those it leaves out keep their defaults."""

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.rules import is_eligible
-from sendscope.sources.versions import Partitioning, VersionedTable
+from sendscope.functions.weeks import monday_of
+from sendscope.sources.versions import UNDATED, Partitioning, VersionedTable
 
-BY_MONTH = Partitioning("send_month", "date_format(send_date, 'yyyy-MM')")
+BY_MONTH = Partitioning("send_month", "date_format(send_date, 'yyyy-MM')", "send_date")
 
 
 def write_sends_by_month(sends: DataFrame, path: str) -> VersionedTable:
@@ -26,6 +28,15 @@ def read_sends_between(spark: SparkSession, path: str, start: date, end: date) -
     return table.read(months).where(F.col("send_date").between(start, end))
 
 
+def weeks_of_month(month: str) -> list[str]:
+    """The labels of the weeks that have a day in the partition `month`."""
+    if month == UNDATED:
+        return [UNDATED]
+    year, number = map(int, month.split("-"))
+    days = (date(year, number, day + 1) for day in range(monthrange(year, number)[1]))
+    return sorted({monday_of(day).isoformat() for day in days})
+
+
 def month_inventory(sends: DataFrame) -> DataFrame:
     """Rows, distinct ids, eligible rows and the date span of each month."""
     return sends.groupBy(F.expr(BY_MONTH.expression).alias("send_month")).agg(

@@ -4,7 +4,7 @@ Plain Parquet has no transactions: overwriting a folder deletes the old files be
 exist. So Spark always writes to a fresh folder here, and a small numbered JSON file then says
 which folders are current:
 
-    <root>/data/<random name>/...       written once by Spark, never changed
+    <root>/data/written=<random>/...    written once by Spark, never changed
     <root>/_versions/0000000007.json    the highest number is what readers see
 
 A job that stops before that last step has changed nothing. Each root has one writer at a time.
@@ -14,7 +14,7 @@ Nothing is ever deleted; `unused_folders` tells a retention job what it may remo
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -32,6 +32,8 @@ Notes = Mapping[str, Any]
 UNDATED = "undated"
 WHOLE = "all"
 
+_WRITTEN = "written"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -41,21 +43,32 @@ class Version:
     folders: dict[str, str]
     layout: dict[str, Any]
     notes: dict[str, Any] = field(default_factory=dict)
+    indexes: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Rows go to folders called `<name>=<label>`, where the label is a SQL expression."""
+    """Rows go to folders called `<name>=<label>`, where the label is a SQL expression.
+
+    With `pruned_by`, each holds a subfolder per value of that column. Spark then skips files for
+    any filter that derives from the column, such as one on the week of a date.
+    """
 
     name: str
     expression: str
+    pruned_by: str | None = None
 
     def label(self) -> Column:
         return F.expr(f"coalesce(CAST({self.expression} AS STRING), '{UNDATED}')")
 
 
-def by_week(column: str) -> Partitioning:
-    return Partitioning("week_of", f"trunc({column}, 'week')")
+def by_week(column: str, *, pruned: bool = False) -> Partitioning:
+    """One partition per week. Only a date column should be `pruned`."""
+    return Partitioning("week_of", f"trunc({column}, 'week')", column if pruned else None)
+
+
+SENDS_BY_WEEK = by_week("send_date", pruned=True)
+CUBE_BY_WEEK = by_week("send_week", pruned=True)
 
 
 class VersionedOutput:
@@ -93,8 +106,8 @@ class VersionedOutput:
         return version.notes if version else {}
 
     def new_folder(self) -> str:
-        """An unused folder, relative to the root."""
-        return f"data/{uuid4().hex}"
+        """An unused folder, relative to the root. Spark can read several as one table."""
+        return f"data/{_WRITTEN}={uuid4().hex}"
 
     def next_number(self) -> int:
         version = self.latest()
@@ -111,7 +124,8 @@ class VersionedOutput:
         if keep < 1:
             raise ValueError("The current version must be kept")
         last = self.current().number
-        used = [set(self.version(number).folders.values()) for number in range(1, last + 1)]
+        versions = map(self.version, range(1, last + 1))
+        used = [{*version.folders.values(), *version.indexes.values()} for version in versions]
         unused = set().union(*used[:-keep]).difference(*used[-keep:])
         return sorted(f"{self.root}/{folder}" for folder in unused)
 
@@ -141,7 +155,12 @@ class VersionedTable(VersionedOutput):
         ]
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        partitioning = version.layout["partitioning"] or {}
+        if not partitioning.get("pruned_by"):
+            return self.spark.read.schema(schema).parquet(*paths)
+        found = StructType([*schema]).add(_WRITTEN, "string").add(partitioning["name"], "string")
+        reader = self.spark.read.schema(found).option("basePath", f"{self.root}/data")
+        return reader.parquet(*paths).to(schema)
 
     def create(self, schema: StructType, partitioning: Partitioning) -> VersionedTable:
         """Start an empty table, unless there is one already."""
@@ -162,38 +181,48 @@ class VersionedTable(VersionedOutput):
         self.commit(self.draft(rows, partitioning), notes)
         return self
 
-    def replace_partitions(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str],
-        notes: Notes | None = None,
-        *,
-        rebalance: bool = True,
-    ) -> VersionedTable:
-        """Make `rows` the content of `partitions`. One that gets no rows ceases to exist.
+    def draft_partitions(
+        self, rows: DataFrame, partitions: Collection[str], base: Version | None = None
+    ) -> Version:
+        """Write, without publishing it, `base` with `rows` as the content of `partitions`.
 
-        Turning `rebalance` off saves a shuffle, and gives one file per task and partition.
+        A partition that gets no rows ceases to exist. New columns are null in the others.
         """
-        base = self.current()
-        written = {}
-        if partitions:
-            conformed = rows.to(StructType.fromJson(base.layout["schema"]))
-            written = self._write(conformed, self.partitioning(), rebalance)
+        base = base or self.current()
+        stored = StructType.fromJson(base.layout["schema"])
+        schema = StructType([*stored, *rows.drop(*stored.names).schema.toNullable()])
+        written = self._write(rows.to(schema), self.partitioning()) if partitions else {}
         strays = sorted(set(written) - set(partitions))
         if strays:
             raise ValueError(f"Rows lie outside the partitions being replaced: {strays}")
         kept = {label: folder for label, folder in base.folders.items() if label not in partitions}
-        self.commit(Version(base.number + 1, kept | written, base.layout), notes)
+        layout = base.layout | {"schema": schema.jsonValue()}
+        return Version(self.next_number(), kept | written, layout, indexes=base.indexes)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], notes: Notes | None = None
+    ) -> VersionedTable:
+        """Make `rows` the content of `partitions`, and leave the others' files alone."""
+        self.commit(self.draft_partitions(rows, partitions), notes)
         return self
 
+    def follow(self, source: VersionedTable, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep this table equal to `derive(source)`, redoing only the partitions that changed.
+
+        `derive` must work on each partition by itself, and keep the column that names it.
+        """
+        seen, notes = self.notes().get("source_version"), {"source_version": source.current().number}
+        if seen is None:
+            self.overwrite(derive(source.read()), source.partitioning(), notes)
+        elif changed := source.changed_since(seen):
+            self.replace_partitions(derive(source.read(changed)), changed, notes)
+
     def changed_since(self, number: int) -> set[str]:
         """The partitions that were added, rewritten or removed after version `number`."""
         before, now = self.version(number).folders, self.current().folders
         return {label for label in before | now if before.get(label) != now.get(label)}
 
-    def _write(
-        self, rows: DataFrame, partitioning: Partitioning | None, rebalance: bool = True
-    ) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> dict[str, str]:
         folder = self.new_folder()
         path = f"{self.root}/{folder}"
         if partitioning is None:
@@ -202,10 +231,9 @@ class VersionedTable(VersionedOutput):
         if partitioning.name in rows.columns:
             raise ValueError(f"The column name {partitioning.name} is reserved for partitions")
         labelled = rows.withColumn(partitioning.name, partitioning.label())
-        if rebalance:
-            # This splits a heavy partition over many tasks and packs light ones together.
-            labelled = labelled.hint("rebalance", partitioning.name)
-        labelled.write.parquet(path, partitionBy=partitioning.name)
+        levels = [name for name in (partitioning.name, partitioning.pruned_by) if name]
+        # This splits a heavy partition over many tasks and packs light ones together.
+        labelled.hint("rebalance", *levels).write.parquet(path, partitionBy=levels)
         prefix = f"{partitioning.name}="
         return {
             name.removeprefix(prefix): f"{folder}/{name}"
@@ -266,7 +294,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _table_layout(schema: StructType, partitioning: Partitioning | None) -> dict[str, Any]:
+    """The `lineage` stays the same until the table is next written as a whole."""
     return {
+        "lineage": uuid4().hex,
         "schema": schema.toNullable().jsonValue(),
         "partitioning": asdict(partitioning) if partitioning else None,
     }

@@ -2,7 +2,8 @@
 
 Rows can arrive days late and none may be dropped, so no job uses a watermark. Instead every
 result is built from minima, maxima and sets, which makes it independent of how the rows are
-split and ordered, and makes it harmless to repeat a micro-batch after a stop.
+split and ordered, and makes it harmless to repeat a micro-batch after a stop. What a job
+knows about single sends lies in its tables, never in stream state.
 
 Each job takes an `output` folder for its tables and its checkpoint, and returns the started
 `StreamingQuery`. Starting it again with the same `output` resumes it.

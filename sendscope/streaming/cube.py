@@ -3,26 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sendscope.analyses.decay import MIN_WEEKLY_SENDS, cell_decay_alerts
 from sendscope.analyses.settling import SETTLE_DAYS
 from sendscope.functions.weeks import last_settled_week
-from sendscope.operators.cube import build_cube
 from sendscope.operators.filters import week_range
-from sendscope.operators.merge import FEED_ORDER, latest_versions
-from sendscope.plans.ingest import quarantine_path
-from sendscope.plans.stored_cube import CUBE_TABLE, store_cube
-from sendscope.session import run_together
+from sendscope.plans.store import TRAFFIC_FOLDER, Store
+from sendscope.plans.stored_cube import CUBE_TABLE, CubeInputs, refresh_cube, synced_through
 from sendscope.settings import DEFAULT_SETTINGS, Settings
-from sendscope.sources.schemas import FEED, SCHEMAS, SENDS
-from sendscope.sources.versions import VersionedTable, by_week
-from sendscope.streaming.runner import CATCH_UP, Batch, Pace, quarantine, read_arrivals, start_job
-from sendscope.streaming.upsert import upsert
+from sendscope.sources.schemas import FEED
+from sendscope.sources.versions import VersionedTable
+from sendscope.streaming.runner import CATCH_UP, Pace, read_arrivals, start_job
 
 ALERTS_TABLE = "decay_alerts"
 
@@ -37,65 +32,44 @@ def stream_cube_refresh(
     pace: Pace = CATCH_UP,
     after_refresh: Callable[[VersionedTable], object] = lambda cube: None,
 ) -> StreamingQuery:
-    """Merge each batch into `<output>/email_send_events` and refresh `<output>/cube`.
+    """Sync each batch into the `Store` in `output`, and refresh the weeks of its cube that change.
 
-    Both tables are stored by week, and start from `sends` on the first run. Each synced row keeps
-    its sync time, so an older version that arrives later changes nothing.
-
-    The cube notes which version of the log it reflects, and recomputes the weeks that have been
-    rewritten since. A stop between the two writes therefore loses no week. If the job is restarted
-    with other leads, accounts or settings, it first rebuilds the cube from the log.
+    The store starts from `sends` on the first run. If the job is restarted with other leads,
+    accounts or settings, it first rebuilds the cube from the stored log.
 
     Args:
         after_refresh: Called with the cube at the start and after every batch.
     """
     spark = sends.sparkSession
-    log, cube = (VersionedTable(spark, f"{output}/{name}") for name in (SENDS, CUBE_TABLE))
-    if not log.exists():
-        never_synced = {name: F.lit(None).cast(SCHEMAS[FEED][name].dataType) for name in FEED_ORDER}
-        log.overwrite(sends.withColumns(never_synced), by_week("send_date"))
-    basis = _basis(leads, senders, settings)
-    if cube.notes().get("basis") != basis:
-        notes = cube.notes() | {"basis": basis, "log_version": log.current().number}
-        store_cube(log.read(), leads, senders, cube.root, settings, notes)
-    after_refresh(cube)
-
-    def refresh(batch: Batch) -> None:
-        versions, last_sync, _ = run_together(
-            spark,
-            lambda: batch.scratch.materialize(latest_versions(batch.rows)),
-            lambda: batch.rows.agg(F.max("synced_at")).first()[0],
-            lambda: quarantine(batch, "send_id", quarantine_path(output, FEED)),
-        )
-        upsert(log, versions, ["send_id"], batch.scratch, latest_by=FEED_ORDER)
-
-        weeks = sorted(log.changed_since(cube.notes()["log_version"]))
-        notes = {
-            "basis": basis,
-            "log_version": log.current().number,
-            "refreshed_weeks": weeks,
-            "synced_through": max(filter(None, [synced_through(cube), last_sync]), default=None),
-        }
-        cube.replace_partitions(build_cube(log.read(weeks), leads, senders, settings), weeks, notes)
-        after_refresh(cube)
+    store = Store(spark, output, settings).start(sends=sends)
+    inputs = CubeInputs(store.sends, leads, senders, settings)
+    after_refresh(refresh_cube(inputs, store.cube.root))
+
+    def take_in(batch: DataFrame) -> None:
+        store.sync(batch)
+        after_refresh(refresh_cube(inputs, store.cube.root))
 
     feed = read_arrivals(spark, FEED, landing, pace)
-    return start_job(feed, refresh, f"{output}/checkpoints/{CUBE_TABLE}", pace)
+    return start_job(feed, take_in, f"{output}/checkpoints/{CUBE_TABLE}", pace)
 
 
-def _basis(leads: DataFrame, senders: DataFrame, settings: Settings) -> str:
-    """A digest of everything besides the sends that the cube depends on."""
-    rules = F.xxhash64(F.lit(settings.to_json()))
-    digests = leads.select(F.xxhash64(rules, "lead_id", "lead_source_raw", "industry_raw")).union(
-        senders.select(F.xxhash64(rules, "sender_account_id", "sender_esp"))
-    )
-    return str(digests.toDF("digest").agg(F.bit_xor("digest")).first()[0])
+def stream_clean_ingest(
+    sends: DataFrame, internal_recipients: DataFrame, landing: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Sync each batch with the internal list applied, and keep `Store.separate_traffic` current.
 
+    The list also applies to the stored sends, and does so again if a restart brings a new one.
+    """
+    spark = sends.sparkSession
+    store = Store(spark, output, internal_recipients=internal_recipients).start(sends=sends)
+    store.separate_traffic()
+
+    def take_in(batch: DataFrame) -> None:
+        store.sync(batch)
+        store.separate_traffic()
 
-def synced_through(cube: VersionedTable) -> datetime | None:
-    """The latest sync time that a stored cube reflects; None before any sync."""
-    noted = cube.notes().get("synced_through")
-    return datetime.fromisoformat(noted) if noted else None
+    feed = read_arrivals(spark, FEED, landing, pace)
+    return start_job(feed, take_in, f"{output}/checkpoints/{TRAFFIC_FOLDER}", pace)
 
 
 def settled_alerts(

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sendscope.functions.rules import has_id
-from sendscope.operators.joins import lookup_join, rows_with_keys
-from sendscope.operators.merge import delivered_leads
+from sendscope.operators.joins import lookup_join
 from sendscope.operators.metrics import union_all
-from sendscope.plans.ingest import quarantine_path
+from sendscope.plans.store import Store
 from sendscope.session import run_together
 from sendscope.settings import DEFAULT_SETTINGS, Settings
+from sendscope.sources.keyed import KeyedTable
 from sendscope.sources.schemas import DELIVERIES, FEED, LEADS
-from sendscope.sources.versions import VersionedTable, by_week
-from sendscope.streaming.runner import CATCH_UP, Batch, Pace, quarantine, read_arrivals, start_job
-from sendscope.streaming.upsert import upsert
+from sendscope.sources.scratch import Scratch
+from sendscope.sources.versions import by_week
+from sendscope.streaming.runner import CATCH_UP, Pace, read_arrivals, start_job
 
 MATCHES_TABLE = "lead_matches"
 
 _FIRST_DELIVERY_COLUMNS = "lead_id string, first_delivered_at timestamp_ntz"
+_MATCH_TIMES = ("first_synced_at", "first_delivered_at")
 _MATCH_COLUMNS = (
     "send_id string, lead_id string, first_synced_at timestamp_ntz,"
     " first_delivered_at timestamp_ntz, status string"
@@ -41,24 +42,9 @@ def stream_lead_import(
     last.
     """
     spark = leads.sparkSession
-    table = VersionedTable(spark, f"{output}/{LEADS}")
-    if not table.exists():
-        original = {"is_new": F.lit(False), "delivery_row_id": F.lit(None).cast("long")}
-        table.overwrite(leads.withColumns(original), by_week("created_at"))
-
-    def add_leads(batch: Batch) -> None:
-        candidates = delivered_leads(batch.rows, settings).withColumn("is_new", F.lit(True))
-        delivered, _ = run_together(
-            spark,
-            lambda: batch.scratch.materialize(candidates),
-            lambda: quarantine(batch, "lead_id", quarantine_path(output, DELIVERIES)),
-        )
-        # `is_new` comes first, so no delivery ever displaces one of the original leads.
-        seniority = ["is_new", "created_at", "delivery_row_id"]
-        upsert(table, delivered, ["lead_id"], batch.scratch, earliest_by=seniority)
-
+    store = Store(spark, output, settings).start(leads=leads)
     deliveries = read_arrivals(spark, DELIVERIES, landing, pace)
-    return start_job(deliveries, add_leads, f"{output}/checkpoints/{LEADS}", pace)
+    return start_job(deliveries, store.import_leads, f"{output}/checkpoints/{LEADS}", pace)
 
 
 def stream_late_lead_match(
@@ -72,53 +58,40 @@ def stream_late_lead_match(
     streams meet in tables instead.
     """
     spark = leads.sparkSession
-    arrived = VersionedTable(spark, f"{output}/first_deliveries").create(
-        StructType.fromDDL(_FIRST_DELIVERY_COLUMNS), by_week("first_delivered_at")
-    )
-    matches = VersionedTable(spark, f"{output}/{MATCHES_TABLE}").create(
-        StructType.fromDDL(_MATCH_COLUMNS), by_week("first_synced_at")
-    )
     pair = ["send_id", "lead_id"]
-    status = (
-        F.when(F.col("first_delivered_at").isNull(), "missing")
-        .when(F.col("first_delivered_at") > F.col("first_synced_at"), "late")
-        .otherwise("on_time")
-    )
-
-    def record_deliveries(batch: Batch) -> DataFrame:
-        delivered = batch.scratch.materialize(
-            batch.rows.where("send_id IS NULL")
-            .groupBy("lead_id")
-            .agg(F.min("delivered_at").alias("first_delivered_at"))
-        )
-        upsert(arrived, delivered, ["lead_id"], batch.scratch, earliest_by=["first_delivered_at"])
-        return delivered
-
-    def sends_without_lead(batch: Batch) -> DataFrame:
-        synced = batch.rows.where("send_id IS NOT NULL")
+    arrived = KeyedTable(spark, f"{output}/first_deliveries", ["lead_id"])
+    arrived.create(StructType.fromDDL(_FIRST_DELIVERY_COLUMNS), by_week("first_delivered_at"))
+    matches = KeyedTable(spark, f"{output}/{MATCHES_TABLE}", pair, also_indexed=["lead_id"])
+    matches.create(StructType.fromDDL(_MATCH_COLUMNS), by_week("first_synced_at"))
+
+    def judged(_: Column) -> Column:
+        synced, delivered = (F.min(name).alias(name) for name in _MATCH_TIMES)
+        status = F.when(delivered > synced, "late").when(delivered <= synced, "on_time")
+        return F.struct(*pair, synced, delivered, status.otherwise("missing").alias("status"))
+
+    def match(batch: DataFrame) -> None:
+        delivered = batch.where("send_id IS NULL").select("lead_id", "first_delivered_at")
+        synced = batch.where("send_id IS NOT NULL").select(*pair, "first_synced_at")
         unknown = lookup_join(synced, leads.select("lead_id"), "lead_id", "left_anti")
-        return batch.scratch.materialize(unknown.withColumnRenamed("synced_at", "first_synced_at"))
-
-    def match(batch: Batch) -> None:
-        delivered, unknown = run_together(
-            spark, lambda: record_deliveries(batch), lambda: sends_without_lead(batch)
-        )
-        affected = union_all([unknown, rows_with_keys(matches.read(), delivered, ["lead_id"])])
-        pairs = affected.groupBy(*pair).agg(F.min("first_synced_at").alias("first_synced_at"))
-        judged = lookup_join(pairs, arrived.read(), "lead_id", "left", sample_from=affected)
-        # Either time can only move earlier, and a missing lead is later than any delivery.
-        upsert(
-            matches,
-            batch.scratch.materialize(judged.withColumn("status", status)),
-            pair,
-            batch.scratch,
-            earliest_by=["first_synced_at", F.isnull("first_delivered_at"), "first_delivered_at"],
-        )
+        with Scratch(spark) as scratch:
+            unknown, _ = run_together(
+                spark,
+                lambda: scratch.materialize(unknown),
+                lambda: arrived.upsert(delivered, F.min),
+            )
+            waiting = matches.rows_with(delivered, ["lead_id"]).select(*unknown.columns)
+            affected = scratch.materialize(unknown.union(waiting))
+            times = scratch.materialize(arrived.rows_with(affected, ["lead_id"]))
+            timed = scratch.materialize(lookup_join(affected, times, "lead_id", "left"))
+            matches.upsert(timed, judged)
 
     feed = read_arrivals(spark, FEED, feed_landing, pace).where(has_id("send_id"))
     deliveries = read_arrivals(spark, DELIVERIES, delivery_landing, pace)
     both = union_all(
-        [feed.select(*pair, "synced_at"), deliveries.select("lead_id", "delivered_at")]
+        [
+            feed.selectExpr(*pair, "synced_at AS first_synced_at"),
+            deliveries.selectExpr("lead_id", "delivered_at AS first_delivered_at"),
+        ]
     )
     checkpoint = f"{output}/checkpoints/{MATCHES_TABLE}"
     return start_job(both.where(has_id("lead_id")), match, checkpoint, pace)

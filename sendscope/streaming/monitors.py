@@ -1,18 +1,17 @@
-"""Stateful views of the sync feed itself: daily volume, each send's history, and outages."""
+"""Running views of the sync feed itself: daily volume, each send's history, and outages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sendscope.functions.rules import has_id, outcome_flags
 from sendscope.operators.filters import eligible_sends
-from sendscope.operators.merge import FEED_ORDER
+from sendscope.sources.keyed import KeyedTable
 from sendscope.sources.schemas import FEED
 from sendscope.sources.versions import VersionedTable, by_week
-from sendscope.streaming.runner import CATCH_UP, Batch, Pace, read_arrivals, start_job
-from sendscope.streaming.upsert import upsert
+from sendscope.streaming.runner import CATCH_UP, Pace, read_arrivals, start_job
 
 VOLUME_TABLE = "daily_volume"
 LIFECYCLE_TABLE = "send_lifecycle"
@@ -28,71 +27,72 @@ def stream_daily_volume(
 ) -> StreamingQuery:
     """Keep the exact number of distinct sends per day and platform in `<output>/daily_volume`.
 
-    Later versions take nothing back: a send seen under two dates counts once under each.
+    Later versions take nothing back: a send seen under two dates counts once under each. The
+    sends seen so far are kept in `<output>/counted_sends`, and only weeks that gain one are counted
+    again.
     """
     spark = senders.sparkSession
-    table = VersionedTable(spark, f"{output}/{VOLUME_TABLE}")
-    day = ["send_date", "sender_esp"]
-    feed = eligible_sends(read_arrivals(spark, FEED, landing, pace))
-    counts = (
-        _with_platform(feed.where(has_id("send_id")).dropna(subset="send_date"), senders)
-        .select("send_id", *day)
-        .dropDuplicates()
-        .groupBy(*day)
-        .agg(F.count("*").alias("sends"))
+    feed = eligible_sends(read_arrivals(spark, FEED, landing, pace)).where(has_id("send_id"))
+    sightings = _with_platform(feed.dropna(subset="send_date"), senders).select(
+        "send_id", "send_date", F.array("sender_esp").alias("platforms")
     )
+    seen = KeyedTable(spark, f"{output}/counted_sends", ["send_id", "send_date"])
+    seen.create(sightings.schema, by_week("send_date"))
+    volume = VersionedTable(spark, f"{output}/{VOLUME_TABLE}")
 
-    def publish(batch: Batch) -> None:
-        table.overwrite(batch.rows)
-
-    checkpoint = f"{output}/checkpoints/{VOLUME_TABLE}"
-    return start_job(counts, publish, checkpoint, pace, "complete", large_state=True)
-
-
-def send_lifecycles(feed: DataFrame) -> DataFrame:
-    """When each send appeared and got its reply and opportunity, and how it stands now."""
-    outcomes = outcome_flags()
-    synced_at = F.col("synced_at")
-    histories = (
-        feed.where(has_id("send_id"))
-        .groupBy("send_id")
-        .agg(
-            F.min(synced_at).alias("first_synced_at"),
-            F.min(F.when(outcomes["human_reply"], synced_at)).alias("first_reply_at"),
-            F.min(F.when(outcomes["opportunity"], synced_at)).alias("first_opportunity_at"),
-            F.max(F.struct(*FEED_ORDER, "send_status", "has_opportunity")).alias("last"),
-        )
-    )
-    return histories.selectExpr(
+    def on_all_platforms(row: Column) -> Column:
+        platforms = F.array_distinct(F.flatten(F.collect_set("platforms")))
+        return F.first(row).withField("platforms", F.sort_array(platforms))
+
+    def counts(sends: DataFrame) -> DataFrame:
+        each = sends.select("send_date", F.explode("platforms").alias("sender_esp"))
+        return each.groupBy("send_date", "sender_esp").agg(F.count("*").alias("sends"))
+
+    def publish(batch: DataFrame) -> None:
+        seen.upsert(batch, on_all_platforms)
+        volume.follow(seen, counts)
+
+    volume.follow(seen, counts)
+    return start_job(sightings, publish, f"{output}/checkpoints/{VOLUME_TABLE}", pace)
+
+
+def _lifecycle_per_version(feed: DataFrame) -> DataFrame:
+    """For each feed row, the history that its send would have if that were its only version."""
+    outcomes, synced_at = outcome_flags(), F.col("synced_at")
+    return feed.where(has_id("send_id")).select(
         "send_id",
-        "first_synced_at",
-        "last.synced_at AS last_synced_at",
-        "first_reply_at",
-        "first_opportunity_at",
-        "last.send_status AS last_status",
-        "first_opportunity_at IS NOT NULL AND last.has_opportunity IS NOT TRUE"
-        " AS opportunity_withdrawn",
+        synced_at.alias("first_synced_at"),
+        synced_at.alias("last_synced_at"),
+        F.when(outcomes["human_reply"], synced_at).alias("first_reply_at"),
+        F.when(outcomes["opportunity"], synced_at).alias("first_opportunity_at"),
+        F.col("send_status").alias("last_status"),
+        F.lit(False).alias("opportunity_withdrawn"),
+        F.col("feed_row_id").alias("last_feed_row_id"),
     )
 
 
+def _joint_lifecycle(row: Column) -> Column:
+    """The aggregate that makes one history of several partial ones."""
+    last = F.max_by(row, F.struct("last_synced_at", "last_feed_row_id"))
+    stands = last.first_opportunity_at.isNotNull() & ~last.opportunity_withdrawn
+    joint = last.withField("opportunity_withdrawn", (F.count("first_opportunity_at") > 0) & ~stands)
+    for name in ("first_synced_at", "first_reply_at", "first_opportunity_at"):
+        joint = joint.withField(name, F.min(name))
+    return joint
+
+
 def stream_send_lifecycle(
     spark: SparkSession, landing: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep `send_lifecycles` in `<output>/send_lifecycle`, writing only the sends that changed."""
-    lifecycles = send_lifecycles(read_arrivals(spark, FEED, landing, pace))
-    first_week = by_week("first_synced_at")
-    table = VersionedTable(spark, f"{output}/{LIFECYCLE_TABLE}")
-    table.create(lifecycles.schema, first_week)
-
-    def publish(batch: Batch) -> None:
-        changed = batch.scratch.materialize(batch.rows)
-        # A send's first sync only ever moves earlier, so it cannot be stored in an older week.
-        earliest = changed.agg(F.min(first_week.label())).first()[0]
-        if earliest:
-            upsert(table, changed, ["send_id"], batch.scratch, search_from=earliest)
+    """Keep one row per send in `<output>/send_lifecycle`, by merging each batch into that table.
 
+    It says when the send appeared and got its reply and opportunity, and how it stands now.
+    """
+    histories = _lifecycle_per_version(read_arrivals(spark, FEED, landing, pace))
+    table = KeyedTable(spark, f"{output}/{LIFECYCLE_TABLE}", ["send_id"])
+    table.create(histories.schema, by_week("first_synced_at"))
     checkpoint = f"{output}/checkpoints/{LIFECYCLE_TABLE}"
-    return start_job(lifecycles, publish, checkpoint, pace, "update", large_state=True)
+    return start_job(histories, lambda rows: table.upsert(rows, _joint_lifecycle), checkpoint, pace)
 
 
 def stream_sync_gaps(
@@ -113,9 +113,9 @@ def stream_sync_gaps(
         .agg(F.min("synced_at").alias("first_sync"), F.max("synced_at").alias("last_sync"))
     )
 
-    def publish(batch: Batch) -> None:
+    def publish(batch: DataFrame) -> None:
         in_order = Window.partitionBy("sender_esp").orderBy("slot")
-        silences = batch.rows.select(
+        silences = batch.select(
             "sender_esp",
             F.lag("last_sync").over(in_order).alias("gap_start"),
             F.col("first_sync").alias("gap_end"),

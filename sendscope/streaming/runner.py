@@ -7,22 +7,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sendscope.operators.merge import rejected_rows
 from sendscope.session import is_local
 from sendscope.sources.schemas import SCHEMAS
-from sendscope.sources.scratch import Scratch
-from sendscope.sources.versions import Partitioning, VersionedTable
-
-# State with a row per send outgrows the heap, so it is kept on disk unless the session objects.
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 @dataclass(frozen=True)
@@ -42,15 +30,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One micro-batch: its rows, its number, and a working folder that is cleared after it."""
-
-    rows: DataFrame
-    number: int
-    scratch: Scratch
-
-
 def read_arrivals(spark: SparkSession, table: str, landing: str, pace: Pace) -> DataFrame:
     """The Parquet files that appear in `landing`, as a stream with the schema of `table`."""
     # By default Spark would skip a file whose timestamp is a week behind the newest one.
@@ -62,23 +41,20 @@ def read_arrivals(spark: SparkSession, table: str, landing: str, pace: Pace) ->
 
 def start_job(
     stream: DataFrame,
-    handle: Callable[[Batch], None],
+    handle: Callable[[DataFrame], object],
     checkpoint: str,
     pace: Pace,
     mode: str = "append",
-    *,
-    large_state: bool = False,
 ) -> StreamingQuery:
     """Pass each micro-batch of `stream` to `handle`, which must tolerate getting one twice."""
     spark = stream.sparkSession
 
-    def on_batch(rows: DataFrame, number: int) -> None:
-        with Scratch(spark) as scratch:
-            handle(Batch(rows, number, scratch))
+    def on_batch(rows: DataFrame, _: int) -> None:
+        handle(rows)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-    defaults = dict(_DISK_STATE) if large_state else {}
+    defaults = {}
     if is_local(spark):
         # State partitions are never merged, and Spark's 200 would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -86,14 +62,6 @@ def start_job(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def quarantine(batch: Batch, key: str, path: str) -> None:
-    """Keep the batch's rows without a `key`. A repeated batch replaces its own partition."""
-    rejected = rejected_rows(batch.rows, key).withColumn("micro_batch", F.lit(batch.number))
-    table = VersionedTable(batch.rows.sparkSession, path)
-    table.create(rejected.schema, Partitioning("batch", "micro_batch"))
-    table.replace_partitions(rejected, [str(batch.number)])
-
-
 @contextmanager
 def _unless_configured(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply `defaults` while a query starts. The query keeps its own copy of the settings."""

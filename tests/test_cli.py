@@ -23,6 +23,7 @@ def run(spark, tmp_path):
         schemas.FEED: [version(1, "c")],
         schemas.DELIVERIES: [delivery(1, "new")],
         schemas.INTERNAL_RECIPIENTS: [],
+        schemas.INDUSTRY_REVIEWS: [],
     }
     for name, rows in tables.items():
         write_table(data / f"{name}.parquet" / "0.parquet", name, rows)
@@ -54,6 +55,33 @@ def test_sql_can_read_a_stored_and_refreshed_cube(run, capsys):
     assert "3000" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("sync_first", [True, False])
+def test_the_order_of_sync_and_refresh_does_not_matter(spark, run, tmp_path, capsys, sync_first):
+    merges = [f"{job} --output {tmp_path}/data" for job in ("sync", "import-leads")]
+    refresh = ["refresh-cube --cube OUT"]
+    for line in ["store-cube --output OUT", *(merges + refresh if sync_first else refresh + merges)]:
+        assert run(line) == 0
+    assert rows_of(VersionedTable(spark, tmp_path / "out").read(), "sends") == [(3,)]
+    assert run(f"unused-folders --keep 1 --output {tmp_path}/data/{schemas.SENDS}") == 0
+    assert capsys.readouterr().out.count("week_of=2025-05-12") == 1
+
+
+def test_rules_apply_to_an_analysis(spark, run, tmp_path):
+    saved = VersionedTable(spark, tmp_path / "out")
+    for rules, sends in (("--active-accounts", [(2,)]), ("--settle-days 7", [(0,)]), ("--whole-weeks", [])):
+        assert run(f"analyze rollup_metrics --as-of 2025-05-14 {rules} --output OUT") == 0
+        assert rows_of(saved.read(), "sends") == sends
+
+
+def test_only_the_strict_checks_see_a_stale_cube(run, tmp_path):
+    assert run("store-cube --output OUT") == 0
+    answered = [send("a", has_opportunity=True), send("b", has_human_reply=True)]
+    write_table(tmp_path / "data" / f"{schemas.SENDS}.parquet" / "0.parquet", schemas.SENDS, answered)
+    audit = "reconcile --as-of 2025-06-02 --cube OUT --output OUT/audit"
+    report = f"report {WINDOW} --cube OUT --output OUT/report"
+    assert (run(audit), run(f"{audit} --strict"), run(report)) == (0, 1, 1)
+
+
 def test_the_exit_status_tells_whether_the_numbers_reconcile(run, tmp_path, capsys):
     assert run("reconcile --as-of 2025-06-02 --output OUT") == 0
     repeat = tmp_path / "data" / f"{schemas.SENDS}.parquet" / "1.parquet"
@@ -70,13 +98,18 @@ def test_the_exit_status_tells_whether_the_numbers_reconcile(run, tmp_path, caps
         "validate",
         "exclusions",
         "backfill",
+        "restate",
+        "remap --intent vendor",
         "sync",
+        "sync --tag-internal",
+        "refresh-cube",
         "import-leads",
         "tag-internal",
         "by-month",
         "query build_cube",
         f"report {WINDOW} --csv OUT/csv",
         f"""report {WINDOW} --full --thresholds '{{"cell_sends": 1}}'""",
+        f"report {WINDOW} --settled --active-accounts --whole-weeks",
         f"sync-to-report {WINDOW}",
         *(f"stream {job}" for job in STREAMS),
     ],

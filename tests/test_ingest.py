@@ -1,15 +1,31 @@
+"""The store equals one merge of all its batches, and rewrites only what they touch."""
+
+from datetime import date
+
+import pytest
 from pyspark.sql import functions as F
 
-from sendscope import Warehouse, build_cube
+from sendscope import Settings, Store, Warehouse, build_cube
 from sendscope.operators import merge
-from sendscope.plans import ingest, stored_cube
-from sendscope.sources.schemas import DELIVERIES, FEED, SENDS
+from sendscope.plans.ingest import quarantine_path
+from sendscope.sources import keyed
+from sendscope.sources.monthly import write_sends_by_month
+from sendscope.sources.schemas import DELIVERIES, FEED, INTERNAL_RECIPIENTS, SENDS
 from sendscope.sources.versions import UNDATED, VersionedTable
-from tests.builders import delivery, hour, lead, send, version, week
-from tests.support import assert_same_rows, rows_of, stopping_before_commit
+from tests.builders import account, delivery, hour, lead, send, version, week, write_table
+from tests.support import assert_same_rows, plan_of, rows_of, stopping_before_commit
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, tmp_path)
 
 
-def test_the_last_version_replaces_every_stored_copy(spark, make, tmp_path):
+def labels(*weeks):
+    return {UNDATED if number is None else str(week(number)) for number in weeks}
+
+
+def test_the_last_version_replaces_every_stored_copy(spark, make, store):
     sends = make.sends(
         *2 * [send("kept")], send("x", has_opportunity=True), send("x", send_date=None)
     )
@@ -21,7 +37,7 @@ def test_the_last_version_replaces_every_stored_copy(spark, make, tmp_path):
         version(4, None),
         version(5, ""),
     )
-    merged = ingest.write_synced_sends(sends, feed, tmp_path).read()
+    merged = store.start(sends).sync(feed).read().drop(*merge.FEED_ORDER)
     assert_same_rows(
         merged.select("send_id", "send_status", "has_opportunity", "origin"),
         [
@@ -31,32 +47,30 @@ def test_the_last_version_replaces_every_stored_copy(spark, make, tmp_path):
         ],
     )
     assert_same_rows(merge.sync_sends(sends, feed), merged)
-    rejected = VersionedTable(spark, ingest.quarantine_path(tmp_path, FEED)).read()
+    assert store.sync(feed).current().number == 2
+    rejected = VersionedTable(spark, quarantine_path(store.root, FEED)).read()
     assert_same_rows(
         rejected.select("feed_row_id", "reason"), [(4, "missing_send_id"), (5, "empty_send_id")]
     )
-    again = ingest.write_synced_sends(Warehouse(spark, tmp_path).sends, feed, tmp_path).read()
-    assert_same_rows(again.drop("origin"), merged.drop("origin"))
 
 
-def test_a_stopped_sync_leaves_the_earlier_table(spark, make, tmp_path):
-    sends = ingest.write_synced_sends(make.sends(send("a")), make.feed(), tmp_path).read()
+def test_a_stopped_sync_leaves_the_earlier_table(spark, make, store):
+    store.start(make.sends(send("a")))
     feed = make.feed(version(1, "b"))
     with stopping_before_commit(SENDS):
-        ingest.write_synced_sends(sends, feed, tmp_path)
-    assert Warehouse(spark, tmp_path).sends.count() == 1
-    assert ingest.write_synced_sends(sends, feed, tmp_path).read().count() == 2
+        store.sync(feed)
+    assert Warehouse(spark, store.root).sends.count() == 1
+    assert store.sync(feed).read().count() == 2
 
 
-def test_columns_that_only_one_side_has_survive_a_sync(make):
-    sends = make.sends(send("old")).withColumn("legacy", F.lit(1))
+def test_columns_that_only_one_side_has_survive_a_sync(make, store):
+    sends = make.sends(send("old", send_date=week(-1))).withColumn("legacy", F.lit(1))
     feed = make.feed(version(1, "new")).withColumn("added", F.lit(2))
-    assert_same_rows(
-        merge.sync_sends(sends, feed).select("legacy", "added"), [(1, None), (None, 2)]
-    )
+    for merged in (merge.sync_sends(sends, feed), store.start(sends).sync(feed).read()):
+        assert_same_rows(merged.select("legacy", "added"), [(1, None), (None, 2)])
 
 
-def test_a_lead_comes_from_its_first_delivery_and_never_changes(spark, make, tmp_path):
+def test_a_lead_comes_from_its_first_delivery_and_never_changes(spark, make, store):
     leads = make.leads(lead("stored", None, cohort_flag=None, created_at=None))
     deliveries = make.deliveries(
         delivery(1, "stored"),
@@ -66,7 +80,7 @@ def test_a_lead_comes_from_its_first_delivery_and_never_changes(spark, make, tmp
         delivery(5, "New", source=None),
         delivery(6, ""),
     )
-    imported = ingest.write_imported_leads(leads, deliveries, tmp_path).read()
+    imported = store.start(leads=leads).import_leads(deliveries).read().select(*leads.columns, "is_new")
     assert_same_rows(
         imported.drop("industry_raw"),
         [
@@ -75,33 +89,120 @@ def test_a_lead_comes_from_its_first_delivery_and_never_changes(spark, make, tmp
             ("New", None, "prospecting", hour(0), True),
         ],
     )
-    rejected = VersionedTable(spark, ingest.quarantine_path(tmp_path, DELIVERIES)).read()
+    assert_same_rows(merge.import_leads(leads, deliveries), imported)
+    assert store.import_leads(deliveries).current().number == 2
+    rejected = VersionedTable(spark, quarantine_path(store.root, DELIVERIES)).read()
     assert rows_of(rejected, "delivery_row_id", "reason") == [(6, "empty_lead_id")]
-    assert_same_rows(
-        merge.import_leads(imported, deliveries).drop("is_new"), imported.drop("is_new")
-    )
 
 
-def test_a_refresh_rewrites_only_touched_weeks_and_equals_a_rebuild(make, tmp_path):
-    sends, leads, senders = tables = make.star(
+def test_a_refresh_rewrites_only_touched_weeks_and_equals_a_rebuild(make, store):
+    sends, leads, senders = make.star(
         send("untouched"),
         send("moves", send_date=week(1)),
         send("orphan", send_date=week(2), lead_id="late"),
     )
     feed = make.feed(version(1, "moves", send_date=None), version(2, None, at=3))
     deliveries = make.deliveries(delivery(1, "late"))
-    path = tmp_path / "cube"
-    stored_cube.store_cube(*tables, path)
+    store.start(sends, leads).refresh_cube(senders)
     with stopping_before_commit("cube"):
-        stored_cube.refresh_stored_cube(*tables, feed, deliveries, path)
+        store.run_cycle(senders, feed, deliveries)
 
     rebuilt = build_cube(
         merge.sync_sends(sends, feed), merge.import_leads(leads, deliveries), senders
     )
-    touched = [week(1).isoformat(), week(2).isoformat(), UNDATED]
     for _ in range(2):
-        cube = stored_cube.refresh_stored_cube(*tables, feed, deliveries, path)
+        cube = store.run_cycle(senders, feed, deliveries)
         assert_same_rows(cube.read(), rebuilt)
-        assert cube.partitions() == [week(0).isoformat(), week(2).isoformat(), UNDATED]
-        assert cube.changed_since(1) == set(touched)
-        assert cube.notes() == {"refreshed_weeks": touched, "synced_through": str(hour(3))}
+        assert set(cube.partitions()) == labels(0, 2, None) and cube.current().number == 2
+        assert cube.changed_since(1) == set(cube.notes()["refreshed_weeks"]) == labels(1, 2, None)
+        assert store.sends.changed_since(1) == labels(1, None)
+        assert cube.notes()["synced_through"] == str(hour(3))
+
+
+@pytest.mark.parametrize("refresh_between", [True, False])
+def test_three_feeds_with_a_late_one_equal_a_rebuild(make, store, refresh_between):
+    sends, leads, senders = make.star(
+        send("a"), *(send(name, send_date=week(-n), lead_id=name) for n, name in ((1, "x"), (2, "y")))
+    )
+    cycles = [
+        ([version(1, "a", at=1, has_human_reply=True), version(2, "b", at=1)], [delivery(1, "x")]),
+        ([version(5, "b", at=9, send_date=week(1), has_opportunity=True)], []),
+        ([version(3, "b", at=5, is_bounced=True), version(4, "c", at=5)], [delivery(2, "y")]),
+    ]
+    store.start(sends, leads).refresh_cube(senders)
+    for versions, delivered in cycles:
+        store.take_in(make.feed(*versions), make.deliveries(*delivered))
+        if refresh_between:
+            store.refresh_cube(senders)
+    cube = store.refresh_cube(senders)
+    assert_same_rows(
+        cube.read().select("send_week", "sends", "human_replies", "opportunities", "bounces"),
+        [(week(-2), 1, 0, 0, 0), (week(-1), 1, 0, 0, 0), (week(0), 2, 1, 0, 0), (week(1), 1, 0, 1, 0)],
+    )
+    last = labels(-2, 0) if refresh_between else labels(-2, -1, 0, 1)
+    assert set(cube.notes()["refreshed_weeks"]) == last
+
+
+def test_a_cycle_opens_no_file_of_an_untouched_week(make, store, tmp_path, without_broadcast):
+    sends, leads, senders = make.star(send("old", send_date=week(-9)), send("recent"))
+    store.start(sends, leads).refresh_cube(senders)
+    (file,) = (tmp_path / SENDS).glob(f"data/*/week_of={week(-9)}/*/*.parquet")
+    file.write_bytes(b"made unreadable on purpose")
+    feed = make.feed(version(1, "recent", has_opportunity=True), version(2, "new", lead_id="late"))
+    cube = store.run_cycle(senders, feed, make.deliveries(delivery(1, "late")))
+    assert_same_rows(cube.read().select("sends", "opportunities"), [(1, 0), (2, 1)])
+
+
+def test_the_key_index_is_joined_without_being_shuffled(make, store, without_broadcast):
+    entries = store.start(make.sends(send())).sends.index_entries(make.sends(send()), "send_id")
+    plan = plan_of(entries)
+    assert "Bucketed: true" in plan and plan.count("hashpartitioning") == 1
+
+
+def test_indexes_are_renewed_and_then_forget_moved_keys(make, store, monkeypatch):
+    monkeypatch.setattr(keyed, "MERGES_PER_INDEX", 1)
+    store.start(make.sends(send()))
+    for number, expected in ((1, labels(0, 1)), (2, labels(2))):
+        store.sync(make.feed(version(number, "s", send_date=week(number))))
+        assert store.sends.partitions_with(make.sends(send()), "send_id") == expected
+        assert rows_of(store.sends.read(), "send_date") == [(week(number),)]
+    assert sum("/keys/" in folder for folder in store.sends.unused_folders(keep=1)) == 2
+
+
+def test_a_monthly_log_stays_monthly(spark, make, store):
+    sends, leads, senders = make.star(send("may", send_date=date(2025, 5, 31)), send("early"))
+    write_sends_by_month(sends, store.sends.root)
+    store.start(Warehouse(spark, store.root).sends, leads).refresh_cube(senders)
+    feed = make.feed(version(1, "june", send_date=date(2025, 6, 1)))
+    cube = store.run_cycle(senders, feed, make.deliveries())
+    assert store.sends.changed_since(2) == {"2025-06"}
+    assert_same_rows(cube.read().select("send_week", "sends"), [(week(0), 1), (week(2), 2)])
+
+
+def test_other_accounts_or_settings_rebuild_the_cube(spark, make, store):
+    sends, leads, senders = make.star(send())
+    store.start(sends, leads).refresh_cube(senders)
+    moved = make.senders(account(esp="moved"))
+    assert rows_of(store.refresh_cube(moved).read(), "sender_esp") == [("moved",)]
+    remapped = Store(spark, store.root, Settings(intent_sources=())).refresh_cube(moved)
+    assert rows_of(remapped.read(), "cohort_type") == [("prospecting",)]
+
+
+def test_a_new_internal_list_reaches_stored_sends_and_no_sync_undoes_it(spark, make, store):
+    staff = send("staff", recipient_email="qa@inside.example")
+    store.start(make.sends(staff, send("other", send_date=week(-1))))
+    listed = make.of(INTERNAL_RECIPIENTS, [("inside.example", "domain")])
+    Store(spark, store.root, internal_recipients=listed).sync(make.feed())
+    store.sync(make.feed(version(1, "staff")))
+    flags = store.sends.read().select("send_id", "is_internal_test")
+    assert_same_rows(flags, [("staff", True), ("other", False)])
+    assert store.sends.changed_since(1) == labels(0)
+
+
+def test_a_source_that_changes_behind_the_store_is_refused(spark, store, tmp_path):
+    source = tmp_path / "source"
+    write_table(source / f"{SENDS}.parquet" / "0.parquet", SENDS, [send("a")])
+    store.start_from(Warehouse(spark, source), SENDS)
+    write_table(source / f"{SENDS}.parquet" / "1.parquet", SENDS, [send("b")])
+    with pytest.raises(ValueError, match="started from other files"):
+        store.start_from(Warehouse(spark, source), SENDS)

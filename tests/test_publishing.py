@@ -2,7 +2,7 @@ from datetime import timedelta
 
 import pytest
 
-from sendscope import Warehouse
+from sendscope import Store, Warehouse, build_cube
 from sendscope.cli import ready_made_queries
 from sendscope.functions.display import DASH
 from sendscope.operators.filters import week_range
@@ -12,7 +12,7 @@ from sendscope.plans.sync_to_report import sync_to_report
 from sendscope.presets import AS_OF, REPORT_WINDOW, SMALL_VOLUME
 from sendscope.quality import checks
 from sendscope.quality.gate import ReconciliationError
-from sendscope.reports.sections import summary_sections
+from sendscope.reports.sections import SUMMARY_KEYS, Thresholds, summary_sections
 from sendscope.reports.tables import display_tables
 from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SENDERS, SENDS
 from sendscope.sources.versions import VersionedOutput
@@ -88,6 +88,84 @@ def test_each_published_section_equals_its_own_query(spark, sample_dir, tmp_path
     assert (notes["rates_through"], notes["volume_through"]) == ("2025-05-26", "2025-06-01")
 
 
+def test_the_strict_gate_refuses_a_cube_with_stale_replies(spark, make, tmp_path):
+    stale, tables = build_cube(*make.star(send())), make.star(send(has_human_reply=True))
+    with pytest.raises(ReconciliationError) as failure:
+        publish.publish_from_stored_cube(stale, *tables, *WINDOW, AS_OF, tmp_path)
+    assert list(failure.value.failures) == [checks.WEEKLY_OUTCOMES]
+    assert not VersionedOutput(spark, tmp_path).exists()
+    findings = publish.gate_findings(spark, tmp_path)
+    assert rows_of(findings.read("differences")) == [("intent", week(0), "human_replies", 0, 1)]
+
+    # Only the stored cube knows this platform, so the sections must come from there.
+    stored = make.cube(cube_row(1, replies=1, sender_esp="stored"))
+    report = publish.publish_from_stored_cube(stored, *tables, *WINDOW, AS_OF, tmp_path)
+    assert rows_of(report.read("sender_performance"), "sender_esp") == [("stored",)]
+    assert len(report.names()) == 12 and findings.read("differences").isEmpty()
+
+
+@pytest.mark.parametrize(("settle_days", "alerts"), [(7, []), (0, [(week(2),)])])
+def test_an_unsettled_week_raises_no_decay_alert(make, tmp_path, settle_days, alerts):
+    answered = [send(f"old{n}", send_date=week(1 - n), has_human_reply=True) for n in range(6)]
+    waiting = [send(f"new{n}", send_date=week(2) + timedelta(days=n)) for n in range(3)]
+    report = publish.publish_settled_report(
+        *make.star(*answered, *waiting),
+        *WINDOW,
+        AS_OF,
+        tmp_path,
+        thresholds=Thresholds(cell_weekly_sends=1),
+        settle_days=settle_days,
+    )
+    assert rows_of(report.read("decay"), "send_week") == alerts
+    split = rows_of(report.read("cohort_split"), "volume_sends", "sends", "hrr_pct")
+    assert split == [(5, 3, 66.667) if settle_days else (5, 5, 40)]
+    assert report.notes()["rates_through"] == str(AS_OF - timedelta(days=settle_days))
+    assert report.notes()["volume_through"] == "2025-05-28"
+
+
+def test_reports_are_restated_released_and_withdrawn_whole(spark, make, tmp_path):
+    names = ["same", "bounces", "orphan", "breaks", "leaves", "lost"]
+    leads = {"orphan": "late", "lost": "never"}
+    sends, known, senders = make.star(
+        *(send(name, send_date=week(n), lead_id=leads.get(name, "lead")) for n, name in enumerate(names))
+    )
+    store, archive = Store(spark, tmp_path).start(sends, known), ReportArchive(spark, tmp_path / "out")
+    archive.backfill(sends, known, senders)
+    before = {name: archive.section(name) for name in SUMMARY_KEYS}
+    feed = make.feed(
+        version(1, "same", campaign_id="renamed"),
+        version(2, "bounces", send_date=week(1), is_bounced=True),
+        version(3, "breaks", send_date=week(3), lead_id=None),
+        version(4, "leaves", send_date=None),
+    )
+    store.take_in(feed, make.deliveries(delivery(1, "late")))
+    with stopping_before_commit("ledger"):
+        archive.restate(store.inputs(senders))
+    for name, rows in before.items():
+        assert_same_rows(archive.section(name), rows)
+
+    actions = archive.restate(store.inputs(senders)).orderBy("send_week")
+    assert rows_of(actions, "action", "sends_before", "sends_after") == [
+        ("unchanged", 1, 1),
+        ("restated", 1, 1),
+        ("released", None, 1),
+        ("withdrawn", 1, None),
+        ("withdrawn", 1, None),
+        ("held", None, None),
+    ]
+    snapshots = archive.section("snapshot")
+    assert_same_rows(snapshots.select("report_week", "bounces"), [(week(n), n % 2) for n in range(3)])
+    assert len(set(snapshots.inputFiles()) & set(before["snapshot"].inputFiles())) == 1
+    reasons = rows_of(archive.ledger().orderBy("send_week"), "held_back_for")
+    assert reasons[3:5] == [("totals differ",), ("no eligible sends",)]
+    changed = actions.where("action NOT IN ('held', 'unchanged')")
+    assert_same_rows(archive.changes().drop("edition"), changed)
+
+    files = set((tmp_path / "out").rglob("*"))
+    assert {row.action for row in archive.restate(store.inputs(senders)).collect()} == {"held", "unchanged"}
+    assert set((tmp_path / "out").rglob("*")) == files
+
+
 def test_a_backfill_resumes_and_retries_held_back_weeks(spark, make, tmp_path):
     sends, leads, senders = make.star(
         send("fine", has_human_reply=True),
@@ -132,6 +210,7 @@ def source(tmp_path):
 
 
 def stage_versions(spark, output):
+    """The leads and sends get their first version when the store is filled."""
     stages = (VersionedOutput(spark, output / name) for name in (LEADS, SENDS, "cube", "report"))
     return [stage.next_number() - 1 for stage in stages]
 
@@ -140,11 +219,11 @@ def test_the_whole_flow_goes_on_after_the_last_finished_stage(spark, source, tmp
     output = tmp_path / "output"
     with stopping_before_commit("cube"):
         sync_to_report(Warehouse(spark, source), *WINDOW, output)
-    assert stage_versions(spark, output) == [1, 1, 0, 0]
+    assert stage_versions(spark, output) == [2, 2, 0, 0]
     for _ in range(2):
         report = sync_to_report(Warehouse(spark, source), *WINDOW, output)
         assert rows_of(report.read("snapshot"), "sends", "opportunities") == [(2, 1)]
-        assert stage_versions(spark, output) == [1, 1, 1, 1]
+        assert stage_versions(spark, output) == [2, 2, 1, 1]
 
 
 def test_in_place_a_failed_gate_keeps_the_new_tables_and_the_old_report(spark, source):
@@ -152,12 +231,17 @@ def test_in_place_a_failed_gate_keeps_the_new_tables_and_the_old_report(spark, s
     write_table(source / f"{FEED}.parquet" / "1.parquet", FEED, [version(3, "x", lead_id="never")])
     with pytest.raises(ReconciliationError):
         sync_to_report(Warehouse(spark, source), *WINDOW, source)
-    assert stage_versions(spark, source) == [1, 2, 2, 1]
+    assert stage_versions(spark, source) == [2, 3, 2, 1]
     assert Warehouse(spark, source).sends.count() == 3
 
 
 @pytest.mark.parametrize(
-    ("name", "rest"), [("publish_weekly_report", [None] * 9), ("publish_full_report", [0])]
+    ("name", "rest"),
+    [
+        ("publish_weekly_report", [None] * 9),
+        ("publish_full_report", [0]),
+        ("publish_settled_report", [None] * 14),
+    ],
 )
 def test_a_held_back_trial_run_says_so_in_one_row(spark, source, name, rest):
     write_table(source / f"{SENDS}.parquet" / "1.parquet", SENDS, [send("stored")])

@@ -5,10 +5,16 @@ from datetime import date
 
 import pytest
 
-from sendscope import Warehouse
+from sendscope import Store, Warehouse, build_cube
 from sendscope.cli import ready_made_queries
+from sendscope.operators.cube import CUBE_VIEW, cube_sql
 from sendscope.operators.filters import sent_in_weeks
-from tests.support import plan_of
+from sendscope.plans.stored_cube import store_cube
+from sendscope.sources.monthly import write_sends_by_month
+from sendscope.sources.schemas import LEADS, SENDERS, SENDS
+from sendscope.sources.versions import VersionedTable
+from tests.builders import account, lead, send, week, write_table
+from tests.support import assert_same_rows, plan_of, rows_of
 
 QUERIES = ready_made_queries()
 ANALYSES = [
@@ -36,7 +42,7 @@ def test_the_cube_reads_each_table_once_and_only_the_columns_it_needs(spark, sam
     assert plan.count("hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("name", [*ANALYSES, "cube_sql", "report_snapshot", "full_weeks_only"])
+@pytest.mark.parametrize("name", [*ANALYSES, "report_snapshot", "full_weeks_only"])
 def test_date_windows_reach_the_scan(spark, sample_dir, name):
     scans = scans_of(plan_of(QUERIES[name](spark, sample_dir)), "email_send_events")
     assert scans and all("GreaterThanOrEqual(send_date" in scan for scan in scans)
@@ -54,6 +60,43 @@ def test_scattered_weeks_reach_the_scan_as_date_ranges(spark, sample_dir):
     assert "GreaterThanOrEqual(send_date,2025-05-12),LessThanOrEqual(send_date,2025-05-25)" in plan
 
 
+def test_sql_leaves_the_whole_cube_exposed(spark, sample_dir):
+    whole = build_cube(*Warehouse(spark, sample_dir).star)
+    QUERIES["cube_sql"](spark, sample_dir)
+    assert_same_rows(spark.table(CUBE_VIEW), whole)
+
+
+@pytest.fixture(scope="module", params=["weekly", "monthly"])
+def stored_dir(spark, make, request, tmp_path_factory):
+    """A stored log of three months whose files can be read only for the week of `week(0)`."""
+    folder = tmp_path_factory.mktemp(request.param)
+    sends = make.sends(*(send(send_date=day) for day in (week(-5), week(0), week(1), week(5), None)))
+    if request.param == "weekly":
+        Store(spark, folder).start(sends=sends)
+    else:
+        write_sends_by_month(sends, folder / SENDS)
+    store_cube(sends, *make.star()[1:], folder / "cube")
+    for file in folder.glob("*/data/**/*.parquet"):
+        if not file.parent.name.endswith(f"={week(0)}"):
+            file.write_bytes(b"made unreadable on purpose")
+    write_table(folder / f"{LEADS}.parquet", LEADS, [lead()])
+    write_table(folder / f"{SENDERS}.parquet", SENDERS, [account()])
+    return folder
+
+
+def test_a_window_of_a_stored_log_opens_only_its_weeks(spark, stored_dir, without_broadcast):
+    cube = build_cube(*Warehouse(spark, stored_dir).star, start=week(0), end=week(0))
+    assert re.search(r"PartitionFilters: \[.*send_date", plan_of(cube))
+    assert rows_of(cube, "send_week", "sends") == [(week(0), 1)]
+
+
+def test_sql_on_the_uncut_view_opens_only_its_weeks(spark, stored_dir, without_broadcast):
+    live = build_cube(*Warehouse(spark, stored_dir).star)
+    for cube in (live, VersionedTable(spark, stored_dir / "cube").read()):
+        statement = "SELECT sum(sends) FROM outreach_cube WHERE send_week = :week"
+        assert rows_of(cube_sql(cube, statement, {"week": week(0)})) == [(1,)]
+
+
 def test_a_cohort_filter_is_applied_before_the_leads_are_joined(spark, sample_dir):
     plan = plan_of(QUERIES["cube_sql"](spark, sample_dir))
     assert re.search(r"Condition : .*lead_source_raw#\d+ IN \(intent_vendor_a", plan)

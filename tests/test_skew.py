@@ -3,11 +3,11 @@
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from sendscope.operators import joins
 from sendscope.operators.components import component_roots
 from sendscope.operators.joins import hot_keys, lookup_join
 from sendscope.operators.running import number_rows, running_total
@@ -37,6 +37,12 @@ def test_only_heavy_keys_are_hot(facts):
     assert hot_keys(facts.limit(0), "key") == {}
 
 
+def test_a_table_is_sampled_once_per_key(facts):
+    found = hot_keys(facts, "key")
+    with patch.object(type(facts), "sample", side_effect=AssertionError):
+        assert hot_keys(facts, "key") == found
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(facts, lookup, without_broadcast, how):
     joined = lookup_join(facts, lookup, "key", how)
@@ -65,15 +71,6 @@ def test_joins_that_keep_lookup_rows_are_refused(facts, lookup):
         lookup_join(facts, lookup, "key", "full")
 
 
-@pytest.mark.parametrize("max_words", [2**22, 100, 1])
-def test_a_bloom_filter_loses_no_row(facts, lookup, without_broadcast, monkeypatch, max_words):
-    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", max_words)
-    wanted = lookup.where("value < 1000")
-    found = joins.rows_with_keys(facts, wanted, ["key"])
-    assert ("Broadcast" in plan_of(found)) == (max_words > 1)
-    assert Counter(found.collect()) == Counter(facts.join(wanted, "key", "left_semi").collect())
-
-
 def test_running_totals_cross_slice_boundaries(spark, make):
     chance = random.Random(3)
     groups = [None] * 30 + ["big"] * 50 + list("abcdefghij")

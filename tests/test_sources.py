@@ -137,5 +137,5 @@ def test_the_monthly_copy_is_exact_and_a_window_opens_only_its_months(spark, awk
     start, end = date(2025, 3, 31), date(2025, 4, 1)
     window = monthly.read_sends_between(spark, tmp_path, start, end)
     assert_same_rows(window, sends.where(F.col("send_date").between(start, end)))
-    opened = {Path(file).parent.name for file in window.inputFiles()}
+    opened = {Path(file).parents[1].name for file in window.inputFiles()}
     assert opened == {"send_month=2025-03", "send_month=2025-04"}

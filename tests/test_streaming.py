@@ -8,7 +8,7 @@ import pytest
 from sendscope import Warehouse, build_cube
 from sendscope.operators import merge
 from sendscope.plans.ingest import quarantine_path
-from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SCHEMAS, SENDS
+from sendscope.sources.schemas import DELIVERIES, FEED, INTERNAL_RECIPIENTS, LEADS, SCHEMAS, SENDS
 from sendscope.sources.versions import VersionedTable
 from sendscope.streaming import cube, leads, monitors
 from sendscope.streaming.runner import Pace
@@ -41,7 +41,9 @@ def published(spark, tmp_path):
 def run_with_a_stop(start, table, after):
     with stopping_before_commit(table, after):
         start().awaitTermination()
-    start().awaitTermination()
+    resumed = start()
+    resumed.awaitTermination()
+    return resumed
 
 
 def test_a_stop_between_the_log_and_the_cube_loses_no_week(spark, make, land, published, tmp_path):
@@ -94,6 +96,30 @@ def test_an_alert_waits_for_its_week_to_settle_and_can_be_withdrawn(
     assert alerts_after(version(3, "quiet", send_date=week(2), has_human_reply=True)) == []
 
 
+def test_a_send_moves_between_traffic_tables_but_never_loses_its_tag(make, land, published, tmp_path):
+    staff = "qa@inside.example"
+    sends = make.sends(send("twin"), send("twin", recipient_email=staff), send("late"), send("warms"))
+    listed = make.of(INTERNAL_RECIPIENTS, [("inside.example", "domain")])
+    landing = land(
+        FEED,
+        [version(2, "late", at=5), version(3, "warms", is_warmup=True), version(4, "")],
+        [version(1, "late", recipient_email=staff), version(5, "unknown", is_internal_test=None)],
+        [version(6, "late", at=9, is_warmup=True)],
+    )
+    run_with_a_stop(
+        lambda: cube.stream_clean_ingest(sends, listed, landing, tmp_path, FILE_BY_FILE),
+        "traffic/internal",
+        after=2,
+    )
+    expected = {
+        "send_log": [("unknown", None)],
+        "warmup": [("warms", False)],
+        "internal": [("late", True), ("twin", True), ("twin", True)],
+    }
+    for name, rows in expected.items():
+        assert_same_rows(published(f"traffic/{name}").select("send_id", "is_internal_test"), rows)
+
+
 def test_the_earliest_delivery_wins_even_if_it_arrives_last(make, land, published, tmp_path):
     stored = make.leads(lead("stored", None, created_at=hour(900)))
     portions = [
@@ -108,7 +134,7 @@ def test_the_earliest_delivery_wins_even_if_it_arrives_last(make, land, publishe
         1,
     )
     in_one_go = merge.import_leads(stored, make.deliveries(*sum(portions, [])))
-    assert_same_rows(published(LEADS).drop("delivery_row_id"), in_one_go)
+    assert_same_rows(published(LEADS).drop("delivery_row_id", "added_in"), in_one_go)
     assert rows_of(published(quarantine_path(".", DELIVERIES)), "delivery_row_id") == [(7,)]
 
 
@@ -155,13 +181,14 @@ def test_a_resynced_send_counts_once_per_day(spark, make, land, published, tmp_p
         [version(5, "a"), version(6, "b", send_date=tuesday), version(7, "d", send_date=None)],
     )
     before = dict(spark.conf.getAll)
-    run_with_a_stop(
+    job = run_with_a_stop(
         lambda: monitors.stream_daily_volume(senders, landing, tmp_path, FILE_BY_FILE),
         monitors.VOLUME_TABLE,
         after=1,
     )
     assert_same_rows(published(monitors.VOLUME_TABLE), [(MONDAY, None, 2), (tuesday, None, 1)])
     assert dict(spark.conf.getAll) == before
+    assert job.lastProgress.stateOperators == []
 
 
 def test_a_lifecycle_is_pieced_together_from_late_rows(spark, land, published, tmp_path):
@@ -171,7 +198,7 @@ def test_a_lifecycle_is_pieced_together_from_late_rows(spark, land, published, t
         [version(3, "a", at=400, has_opportunity=True, has_human_reply=True)],
         [version(1, "a", at=0, has_human_reply=True, has_auto_reply=None), version(2, None)],
     )
-    run_with_a_stop(
+    job = run_with_a_stop(
         lambda: monitors.stream_send_lifecycle(spark, landing, tmp_path, FILE_BY_FILE),
         monitors.LIFECYCLE_TABLE,
         after=2,
@@ -179,10 +206,11 @@ def test_a_lifecycle_is_pieced_together_from_late_rows(spark, land, published, t
     assert_same_rows(
         published(monitors.LIFECYCLE_TABLE),
         [
-            ("a", hour(0), hour(400), hour(400), hour(400), None, True),
-            ("b", hour(400), hour(400), None, None, "sent", False),
+            ("a", hour(0), hour(400), hour(400), hour(400), None, True, 4),
+            ("b", hour(400), hour(400), None, None, "sent", False, 5),
         ],
     )
+    assert job.lastProgress.stateOperators == []
 
 
 def test_a_late_row_splits_or_closes_a_gap(make, land, published, tmp_path):

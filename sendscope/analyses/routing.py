@@ -65,7 +65,8 @@ def sender_migration_impact(cube: DataFrame, z: float = Z_95) -> DataFrame:
     The range is `z` standard errors either way. The estimate is observational: it credits a
     platform for the mix it was given, which `mix_adjusted_effects` separates out.
     """
-    platforms = sum_counts(cube.where("sender_esp IS NOT NULL"), ["cohort_type", "sender_esp"])
+    known = cube.where("sender_esp IS NOT NULL AND sends > 0")
+    platforms = sum_counts(known, ["cohort_type", "sender_esp"])
     rated = platforms.withColumns(
         {
             "rate": share("opportunities", "sends"),
@@ -101,7 +102,9 @@ def cohort_winner_comparison(
     counts = ["sends", "human_replies"]
     values = cube.unpivot(["cohort_type", *counts], list(dimensions), "dimension", "value")
     rated = sum_counts(
-        values.where("value IS NOT NULL"), ["dimension", "cohort_type", "value"], counts
+        values.where("value IS NOT NULL AND sends > 0"),
+        ["dimension", "cohort_type", "value"],
+        counts,
     )
     # A row without figures for each dimension keeps it in the result even if it has no values.
     listed = cube.sparkSession.range(1, numPartitions=1).select(

@@ -1,6 +1,7 @@
 """The settled cube's three rules, and restating the cube under new mappings."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
@@ -59,11 +60,10 @@ def test_a_stored_settled_cube_records_its_dates(tables, tmp_path):
 
 def test_analyses_and_sections_accept_groups_without_settled_sends(tables):
     cube = materialize(build_settled_cube(*tables, CubeRules(MONDAY)))
-    results = [analysis(cube) for analysis in ANALYSES.values()]
-    for section in (sections.best_combinations, sections.patterns, sections.recommendations):
-        results.append(section(cube, MONDAY, week(2), SMALL_VOLUME))
-    values = [value for result in results for row in result.collect() for value in row]
-    assert values and all(value == value for value in values)
+    window = {"start": MONDAY, "end": week(2), "thresholds": SMALL_VOLUME}
+    reported = (sections.best_combinations, sections.patterns, sections.recommendations)
+    for analysis in (*ANALYSES.values(), *(partial(section, **window) for section in reported)):
+        assert set(rows_of(analysis(cube))) >= set(rows_of(analysis(cube.where("sends > 0"))))
 
 
 def test_new_mappings_move_sends_and_are_stored_with_the_cube(spark, make, tmp_path):

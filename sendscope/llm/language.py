@@ -25,7 +25,6 @@ from sendscope.llm.batches import (
     sum_terms,
     text_portions,
 )
-from sendscope.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -78,7 +77,7 @@ class LanguageModel:
     """Unit `centroids` with their `languages`.
 
     Short texts lie further from every centroid than long ones, so `usual_cosines` holds the
-    median cosine of the training texts at each of the `log_lengths`.
+    mean cosine of the training texts at each of the `log_lengths`.
     """
 
     ngrams: NGrams
@@ -117,7 +116,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of the rows that have a language and a letter.
 
-    Document frequencies are counted over all of those rows. Centroids and usual cosines are
+    Document frequencies and the usual cosines come from all of those rows. Only the centroids are
     fitted on at most `texts_per_language` distinct whole texts of each language, those with the
     smallest hashes, so neither order nor partitioning matters. With nothing to learn from, the
     model calls every text `und` and rejects only those without letters.
@@ -134,17 +133,15 @@ def fit_language_model(
         sums = _spherical_kmeans(vectors, centroids_per_language)
         return pa.table({"lang": texts["lang"][:1], "sums": [sums.tobytes()]})
 
-    with Scratch(rows.sparkSession) as scratch:
-        sample = scratch.materialize(_sample(rows, texts_per_language))
-        found = sample.groupBy("lang").applyInArrow(cluster, "lang string, sums binary").collect()
-        if not found:
-            nowhere = np.zeros((1, ngrams.size), np.float32)
-            return LanguageModel(ngrams, idf, nowhere, (UNDETERMINED,))
-        clusters = {
-            lang: np.frombuffer(sums, np.float32).reshape(-1, ngrams.size)
-            for lang, sums in sorted(found)
-        }
-        return _calibrated(LanguageModel(ngrams, idf, *_loyal_centroids(clusters)), sample)
+    sample = _sample(rows, texts_per_language)
+    found = sample.groupBy("lang").applyInArrow(cluster, "lang string, sums binary").collect()
+    if not found:
+        return LanguageModel(ngrams, idf, np.zeros((1, ngrams.size), np.float32), (UNDETERMINED,))
+    clusters = {
+        lang: np.frombuffer(sums, np.float32).reshape(-1, ngrams.size)
+        for lang, sums in sorted(found)
+    }
+    return _calibrated(LanguageModel(ngrams, idf, *_loyal_centroids(clusters)), rows)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.4) -> DataFrame:
@@ -218,11 +215,11 @@ def _loyal_centroids(clusters: dict[str, np.ndarray]) -> tuple[np.ndarray, tuple
     return np.vstack(centroids), tuple(languages)
 
 
-def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
+def _calibrated(model: LanguageModel, rows: DataFrame) -> LanguageModel:
     usual = (
-        identify_language(sample, model)
+        identify_language(rows, model)
         .groupBy(F.round(F.log2(F.col("n_letters") + 1)))
-        .agg(F.median("score"))
+        .agg(F.avg(F.col("score").cast("decimal(5, 4)")).cast("double"))
         .collect()
     )
     log_lengths, cosines = zip(*sorted(usual), strict=True)

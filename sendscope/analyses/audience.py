@@ -81,7 +81,8 @@ def approx_source_overlap(enriched: DataFrame, precision: int = 20) -> DataFrame
         .agg(F.expr("bigint(round(sum(count) / min(theta))) AS mailboxes"))
     )
     sources = materialize(number_rows(sizes, [], ["lead_source"], "place"))
-    later = sources.where("place > 1").withColumn("place", F.expr("explode(sequence(1, place - 1))"))
+    earlier_places = F.expr("explode(sequence(1, place - 1))")
+    later = sources.where("place > 1").withColumn("place", earlier_places)
     return (
         sources.toDF("source_a", "mailboxes_a", "place")
         .join(later.toDF("source_b", "mailboxes_b", "place"), "place")

@@ -37,7 +37,8 @@ def power_baseline(cube: DataFrame, as_of: date | None = None, weeks: int = 8) -
     """The HRR of each cohort and platform, with its standard error in percentage points."""
     keys = ["cohort_type", "sender_esp"]
     # In units of the fifth decimal, scaled before dividing so that ties stay exact.
-    error = F.expr("sqrt(1e14 * human_replies * (sends - human_replies) / nullif(sends, 0)) / sends")
+    spread = "sqrt(1e14 * human_replies * (sends - human_replies) / nullif(sends, 0))"
+    error = share(spread, "sends")
     return (
         sum_counts(trailing_weeks(cube, as_of, weeks), keys)
         .select(

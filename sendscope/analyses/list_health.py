@@ -38,9 +38,11 @@ def _against_peers(
     members were active at the time.
     """
     counts, group_week = ["sends", *outcomes], [*peers, "send_week"]
-    weekly = with_group_totals(count_outcomes(rows, [*group_week, member]), "all", group_week, counts)
-    expected = {f"expected_{name}": F.expr(f"sends * (all_{name} / all_sends)") for name in outcomes}
-    return materialize(sum_counts(weekly.withColumns(expected), [*peers, member], [*counts, *expected]))
+    weekly = count_outcomes(rows, [*group_week, member])
+    weekly = with_group_totals(weekly, "all", group_week, counts)
+    expected = {f"expected_{of}": F.expr(f"sends * (all_{of} / all_sends)") for of in outcomes}
+    members = sum_counts(weekly.withColumns(expected), [*peers, member], [*counts, *expected])
+    return materialize(members)
 
 
 def _chance_of(count: str, expected: str) -> Column:

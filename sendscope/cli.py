@@ -233,11 +233,11 @@ def _exclusions(tables: Warehouse, options: Options) -> DataFrame:
     f"--full --settled --cube --thresholds --skip-checks --csv {_RULES}",
 )
 def _report(tables: Warehouse, options: Options) -> DataFrame:
-    """Reconcile a window and publish its report. A stored cube gives the full one, strictly gated."""
+    """Reconcile a window and publish its report; from a stored cube, in full and strictly gated."""
     if sum([options.settled, bool(options.cube), options.skip_checks]) > 1:
         raise ValueError("Choose only one of --settled, --cube and --skip-checks")
     if options.full if options.settled else options.active_accounts or options.whole_weeks:
-        raise ValueError("--active-accounts and --whole-weeks go with --settled, and --full does not")
+        raise ValueError("--active-accounts and --whole-weeks need --settled; --full excludes it")
     inputs = (*tables.star, options.start, options.end)
     shared = {"output": options.output, "settings": options.settings}
     dated = shared | {
@@ -276,7 +276,7 @@ def _restate(tables: Warehouse, options: Options) -> DataFrame:
 
 @_command("remap", "--output", "--intent --as-of")
 def _remap(tables: Warehouse, options: Options) -> DataFrame:
-    """Restate the cube with the industry reviews and any new intent sources, and show what moved."""
+    """Restate the cube with the industry reviews and new intent sources, and show what moved."""
     before = Mappings(options.settings)
     after = Mappings(options.settings.with_intent_sources(*options.intent), tables.industry_reviews)
     return restate_cube(*tables.star, before, after, options.as_of, options.output).read("moves")
@@ -327,7 +327,8 @@ def _refresh_cube(tables: Warehouse, options: Options) -> None:
 def _sync_to_report(tables: Warehouse, options: Options) -> DataFrame:
     """Import, sync, refresh the cube, reconcile and publish, resuming an interrupted run."""
     arguments = (options.start, options.end, options.output, options.settings)
-    return publish.summary_rows(sync_to_report(tables, *arguments, tag_internal=options.tag_internal))
+    report = sync_to_report(tables, *arguments, tag_internal=options.tag_internal)
+    return publish.summary_rows(report)
 
 
 @_command("unused-folders", "--output", "--keep")

@@ -69,7 +69,8 @@ def rare_outcome_alerts(
     with_prior = null_safe_join(weekly, cohorts, COHORT_WEEK).select(
         *weekly.columns, prior_sends.alias("prior_sends")
     )
-    successes, trials = f"{earlier} + nvl2(prior_sends, 1, 0)", "history_sends + nvl(prior_sends, 0)"
+    successes = f"{earlier} + nvl2(prior_sends, 1, 0)"
+    trials = "history_sends + nvl(prior_sends, 0)"
     judged = _judged(with_prior, outcome, successes, trials)
     return judged.withColumn("alert", F.col("tail_probability") < threshold)
 

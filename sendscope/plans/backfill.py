@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ class ReportArchive:
 
     def section(self, name: str) -> DataFrame:
         """One section of all published reports, told apart by `report_week`."""
-        return self._sections[name].read(version=self._version_of(name, self._ledger.current()))
+        return self._read(name, self._ledger.current())
 
     def changes(self) -> DataFrame:
         """Every week that `restate` has changed, with its figures and the ledger's `edition`."""
@@ -130,7 +131,8 @@ class ReportArchive:
             edition = self._revise(*inputs.star(weeks), inputs.settings, weeks)
             self._ledger.commit(edition, edition.notes | self._record_changes(edition))
         if self._ledger.notes().get("inputs") != state:
-            self._ledger.replace_partitions(self.ledger(), [], self._ledger.notes() | {"inputs": state})
+            notes = self._ledger.notes() | {"inputs": state}
+            self._ledger.replace_partitions(self.ledger(), [], notes)
         return self._differences(before, self._ledger.current())
 
     def _create(self) -> None:
@@ -145,6 +147,9 @@ class ReportArchive:
     def _version_of(self, name: str, edition: Version) -> Version:
         return self._sections[name].version(edition.notes.get("sections", {}).get(name, 1))
 
+    def _read(self, name: str, edition: Version, weeks: list[str] | None = None) -> DataFrame:
+        return self._sections[name].read(weeks, self._version_of(name, edition))
+
     def _published(self, edition: Version) -> dict[str, str]:
         """The folder of each published week's snapshot."""
         return self._version_of("snapshot", edition).folders
@@ -159,7 +164,7 @@ class ReportArchive:
     ) -> Version:
         """Write what has to change in `weeks`, and draft the ledger that would publish it."""
         current = self._ledger.current()
-        trend = self._sections["weekly_trend"].read(weeks, self._version_of("weekly_trend", current))
+        trend = self._read("weekly_trend", current, weeks)
         counts = build_cube(sends, leads, senders, settings, dimensions=COHORT_WEEK)
         with Scratch(self._spark) as scratch:
             cube = scratch.materialize(counts.select(*COHORT_WEEK, *SUMMARY_COUNTS))
@@ -194,7 +199,7 @@ class ReportArchive:
 
     def _differences(self, before: Version, after: Version) -> DataFrame:
         def figures(edition: Version, when: str) -> DataFrame:
-            snapshots = self._sections["snapshot"].read(version=self._version_of("snapshot", edition))
+            snapshots = self._read("snapshot", edition)
             return snapshots.selectExpr(
                 "report_week AS send_week",
                 f"sends AS sends_{when}",
@@ -212,7 +217,7 @@ class ReportArchive:
         )
         ledgers = self._ledger.read(version=before).union(self._ledger.read(version=after))
         weeks = ledgers.where("source_sends > 0").select("send_week").distinct()
-        compared = [f"{n}_{when}" for n in ("sends", "replies", "opps") for when in ("before", "after")]
+        compared = map("_".join, product(("sends", "replies", "opps"), ("before", "after")))
         return (
             weeks.join(figures(before, "before"), "send_week", "left")
             .join(figures(after, "after"), "send_week", "left")

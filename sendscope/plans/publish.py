@@ -237,7 +237,7 @@ def _full_sections(
 
 
 def stacked_sections(report: Bundle, names: Iterable[str], keys: Sequence[str]) -> DataFrame:
-    """Published sections as one table, led by `section` and `keys`. Keys that one lacks are null."""
+    """Published sections as one table, led by `section` and `keys`. A missing key is null."""
     rows = union_all(report.read(name).withColumn("section", F.lit(name)) for name in names)
     return rows.select("section", *keys, *rows.drop("section", *keys).columns)
 

@@ -64,7 +64,8 @@ def restate_cube(
     spark, star = sends.sparkSession, (sends, leads, senders)
     table = VersionedTable(spark, f"{output}/{CUBE_TABLE}")
     draft = table.draft(build_cube(*star, after.settings, reviews=after.reviews), CUBE_BY_WEEK)
-    old, new = build_cube(*star, before.settings, dimensions=["send_week"]), table.read(version=draft)
+    old = build_cube(*star, before.settings, dimensions=["send_week"])
+    new = table.read(version=draft)
     weekly = side_by_side(
         ["send_week", "measure"],
         old.unpivot("send_week", list(COUNTS), "measure", "before"),

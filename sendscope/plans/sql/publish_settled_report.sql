@@ -33,7 +33,8 @@ SELECT * EXCLUDE (in_window),
        round(1e5 * human_replies / nullif(sends, 0)) / 1e3 AS hrr_pct,
        round(1e6 * opportunities / nullif(sends, 0)) / 1e4 AS opp_rate_pct,
        round(sends / nullif(opportunities, 0))::BIGINT AS emails_per_opp,
-       CASE WHEN sends > 0 AND section IN ('sender_performance', 'source_breakdown') THEN rank() OVER (
+       CASE WHEN sends > 0 AND section IN ('sender_performance', 'source_breakdown')
+       THEN rank() OVER (
            PARTITION BY section, cohort_type ORDER BY opportunities / nullif(sends, 0) DESC
        )::INTEGER END AS rank_in_cohort,
        DATE '2025-05-26' AS rates_through

@@ -110,7 +110,7 @@ class Store:
         return self.sends
 
     def import_leads(self, deliveries: DataFrame, notes: Notes | None = None) -> KeyedTable:
-        """Add each new lead from its earliest delivery. Those the store started with never change."""
+        """Add each new lead from its earliest delivery. The store's original leads never change."""
         delivered = delivered_leads(deliveries, self.settings).withColumns(
             {"is_new": F.lit(True), "added_in": F.lit(self.leads.next_number())}
         )
@@ -133,8 +133,10 @@ class Store:
         """Recompute the weeks whose sends or leads have changed since the last refresh."""
         return refresh_cube(self.inputs(senders), self.cube.root)
 
-    def run_cycle(self, senders: DataFrame, feed: DataFrame, deliveries: DataFrame) -> VersionedTable:
-        """Import, sync and refresh, and return the cube. A stopped cycle can simply be run again."""
+    def run_cycle(
+        self, senders: DataFrame, feed: DataFrame, deliveries: DataFrame
+    ) -> VersionedTable:
+        """Import, sync and refresh, and return the cube. A stopped cycle can be run again."""
         self.take_in(feed, deliveries)
         return self.refresh_cube(senders)
 

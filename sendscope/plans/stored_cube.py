@@ -45,7 +45,7 @@ class CubeInputs:
         if noted.get("basis") != self.state()["basis"]:
             return None
         changed = self.log.changed_since(noted["log_version"])
-        if self._has_stored_leads and (rewritten := self.leads.changed_since(noted["leads_version"])):
+        if rewritten := self._has_stored_leads and self.leads.changed_since(noted["leads_version"]):
             added = self.leads.read(rewritten).where(F.col("added_in") > noted["leads_version"])
             changed |= self.log.partitions_with(added, "lead_id")
         return self._weeks_in(changed)

@@ -69,10 +69,11 @@ class Settings:
 
     def with_intent_sources(self, *sources: str) -> Settings:
         """The same settings, with `sources` moved or added to the intent cohort."""
+        cold = (source for source in self.prospecting_sources if source not in sources)
         return replace(
             self,
             intent_sources=tuple(dict.fromkeys([*self.intent_sources, *sources])),
-            prospecting_sources=tuple(one for one in self.prospecting_sources if one not in sources),
+            prospecting_sources=tuple(cold),
         )
 
     @classmethod

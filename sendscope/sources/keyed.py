@@ -54,7 +54,8 @@ class KeyedTable(VersionedTable):
     def draft(self, rows: DataFrame, partitioning: Partitioning | None = None) -> Version:
         if partitioning is None:
             raise ValueError("A keyed table must be partitioned")
-        return self._with_new_indexes(rows, partitioning, partial(super().draft, rows, partitioning))
+        write = partial(super().draft, rows, partitioning)
+        return self._with_new_indexes(rows, partitioning, write)
 
     def index_entries(self, wanted: DataFrame, column: str) -> DataFrame:
         """The `key_hash` and partition `label` of the entries for `wanted`'s indexed `column`."""

@@ -211,7 +211,8 @@ class VersionedTable(VersionedOutput):
 
         `derive` must work on each partition by itself, and keep the column that names it.
         """
-        seen, notes = self.notes().get("source_version"), {"source_version": source.current().number}
+        seen = self.notes().get("source_version")
+        notes = {"source_version": source.current().number}
         if seen is None:
             self.overwrite(derive(source.read()), source.partitioning(), notes)
         elif changed := source.changed_since(seen):

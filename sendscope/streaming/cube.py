@@ -54,7 +54,11 @@ def stream_cube_refresh(
 
 
 def stream_clean_ingest(
-    sends: DataFrame, internal_recipients: DataFrame, landing: str, output: str, pace: Pace = CATCH_UP
+    sends: DataFrame,
+    internal_recipients: DataFrame,
+    landing: str,
+    output: str,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Sync each batch with the internal list applied, and keep `Store.separate_traffic` current.
 

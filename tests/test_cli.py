@@ -59,7 +59,8 @@ def test_sql_can_read_a_stored_and_refreshed_cube(run, capsys):
 def test_the_order_of_sync_and_refresh_does_not_matter(spark, run, tmp_path, capsys, sync_first):
     merges = [f"{job} --output {tmp_path}/data" for job in ("sync", "import-leads")]
     refresh = ["refresh-cube --cube OUT"]
-    for line in ["store-cube --output OUT", *(merges + refresh if sync_first else refresh + merges)]:
+    steps = merges + refresh if sync_first else refresh + merges
+    for line in ["store-cube --output OUT", *steps]:
         assert run(line) == 0
     assert rows_of(VersionedTable(spark, tmp_path / "out").read(), "sends") == [(3,)]
     assert run(f"unused-folders --keep 1 --output {tmp_path}/data/{schemas.SENDS}") == 0
@@ -68,7 +69,8 @@ def test_the_order_of_sync_and_refresh_does_not_matter(spark, run, tmp_path, cap
 
 def test_rules_apply_to_an_analysis(spark, run, tmp_path):
     saved = VersionedTable(spark, tmp_path / "out")
-    for rules, sends in (("--active-accounts", [(2,)]), ("--settle-days 7", [(0,)]), ("--whole-weeks", [])):
+    expected = {"--active-accounts": [(2,)], "--settle-days 7": [(0,)], "--whole-weeks": []}
+    for rules, sends in expected.items():
         assert run(f"analyze rollup_metrics --as-of 2025-05-14 {rules} --output OUT") == 0
         assert rows_of(saved.read(), "sends") == sends
 
@@ -76,7 +78,7 @@ def test_rules_apply_to_an_analysis(spark, run, tmp_path):
 def test_only_the_strict_checks_see_a_stale_cube(run, tmp_path):
     assert run("store-cube --output OUT") == 0
     answered = [send("a", has_opportunity=True), send("b", has_human_reply=True)]
-    write_table(tmp_path / "data" / f"{schemas.SENDS}.parquet" / "0.parquet", schemas.SENDS, answered)
+    write_table(tmp_path / f"data/{schemas.SENDS}.parquet/0.parquet", schemas.SENDS, answered)
     audit = "reconcile --as-of 2025-06-02 --cube OUT --output OUT/audit"
     report = f"report {WINDOW} --cube OUT --output OUT/report"
     assert (run(audit), run(f"{audit} --strict"), run(report)) == (0, 1, 1)

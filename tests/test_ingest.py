@@ -80,7 +80,8 @@ def test_a_lead_comes_from_its_first_delivery_and_never_changes(spark, make, sto
         delivery(5, "New", source=None),
         delivery(6, ""),
     )
-    imported = store.start(leads=leads).import_leads(deliveries).read().select(*leads.columns, "is_new")
+    store.start(leads=leads).import_leads(deliveries)
+    imported = store.leads.read().select(*leads.columns, "is_new")
     assert_same_rows(
         imported.drop("industry_raw"),
         [
@@ -122,7 +123,9 @@ def test_a_refresh_rewrites_only_touched_weeks_and_equals_a_rebuild(make, store)
 @pytest.mark.parametrize("refresh_between", [True, False])
 def test_three_feeds_with_a_late_one_equal_a_rebuild(make, store, refresh_between):
     sends, leads, senders = make.star(
-        send("a"), *(send(name, send_date=week(-n), lead_id=name) for n, name in ((1, "x"), (2, "y")))
+        send("a"),
+        send("x", send_date=week(-1), lead_id="x"),
+        send("y", send_date=week(-2), lead_id="y"),
     )
     cycles = [
         ([version(1, "a", at=1, has_human_reply=True), version(2, "b", at=1)], [delivery(1, "x")]),
@@ -137,7 +140,12 @@ def test_three_feeds_with_a_late_one_equal_a_rebuild(make, store, refresh_betwee
     cube = store.refresh_cube(senders)
     assert_same_rows(
         cube.read().select("send_week", "sends", "human_replies", "opportunities", "bounces"),
-        [(week(-2), 1, 0, 0, 0), (week(-1), 1, 0, 0, 0), (week(0), 2, 1, 0, 0), (week(1), 1, 0, 1, 0)],
+        [
+            (week(-2), 1, 0, 0, 0),
+            (week(-1), 1, 0, 0, 0),
+            (week(0), 2, 1, 0, 0),
+            (week(1), 1, 0, 1, 0),
+        ],
     )
     last = labels(-2, 0) if refresh_between else labels(-2, -1, 0, 1)
     assert set(cube.notes()["refreshed_weeks"]) == last

@@ -80,7 +80,11 @@ def test_planted_faults_are_found(spark):
 def test_one_bounced_email_flags_nothing(spark):
     healthy = simulated(spark, 50_000, 1, bounce_rate="0")
     single = healthy.limit(1).withColumns(
-        {"bounced": F.lit(True), "sender_account_id": F.lit("new"), "lead_created_at": F.lit(MONDAY)}
+        {
+            "bounced": F.lit(True),
+            "sender_account_id": F.lit("new"),
+            "lead_created_at": F.lit(MONDAY),
+        }
     )
     assert flagged(healthy.union(single)) == ([], [])
 

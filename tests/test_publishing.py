@@ -127,9 +127,13 @@ def test_reports_are_restated_released_and_withdrawn_whole(spark, make, tmp_path
     names = ["same", "bounces", "orphan", "breaks", "leaves", "lost"]
     leads = {"orphan": "late", "lost": "never"}
     sends, known, senders = make.star(
-        *(send(name, send_date=week(n), lead_id=leads.get(name, "lead")) for n, name in enumerate(names))
+        *(
+            send(name, send_date=week(n), lead_id=leads.get(name, "lead"))
+            for n, name in enumerate(names)
+        )
     )
-    store, archive = Store(spark, tmp_path).start(sends, known), ReportArchive(spark, tmp_path / "out")
+    store = Store(spark, tmp_path).start(sends, known)
+    archive = ReportArchive(spark, tmp_path / "out")
     archive.backfill(sends, known, senders)
     before = {name: archive.section(name) for name in SUMMARY_KEYS}
     feed = make.feed(
@@ -154,7 +158,8 @@ def test_reports_are_restated_released_and_withdrawn_whole(spark, make, tmp_path
         ("held", None, None),
     ]
     snapshots = archive.section("snapshot")
-    assert_same_rows(snapshots.select("report_week", "bounces"), [(week(n), n % 2) for n in range(3)])
+    bounces = snapshots.select("report_week", "bounces")
+    assert_same_rows(bounces, [(week(0), 0), (week(1), 1), (week(2), 0)])
     assert len(set(snapshots.inputFiles()) & set(before["snapshot"].inputFiles())) == 1
     reasons = rows_of(archive.ledger().orderBy("send_week"), "held_back_for")
     assert reasons[3:5] == [("totals differ",), ("no eligible sends",)]
@@ -162,7 +167,8 @@ def test_reports_are_restated_released_and_withdrawn_whole(spark, make, tmp_path
     assert_same_rows(archive.changes().drop("edition"), changed)
 
     files = set((tmp_path / "out").rglob("*"))
-    assert {row.action for row in archive.restate(store.inputs(senders)).collect()} == {"held", "unchanged"}
+    again = archive.restate(store.inputs(senders))
+    assert {row.action for row in again.collect()} == {"held", "unchanged"}
     assert set((tmp_path / "out").rglob("*")) == files
 
 

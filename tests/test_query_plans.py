@@ -70,7 +70,7 @@ def test_sql_leaves_the_whole_cube_exposed(spark, sample_dir):
 def stored_dir(spark, make, request, tmp_path_factory):
     """A stored log of three months whose files can be read only for the week of `week(0)`."""
     folder = tmp_path_factory.mktemp(request.param)
-    sends = make.sends(*(send(send_date=day) for day in (week(-5), week(0), week(1), week(5), None)))
+    sends = make.sends(send(send_date=None), *(send(send_date=week(n)) for n in (-5, 0, 1, 5)))
     if request.param == "weekly":
         Store(spark, folder).start(sends=sends)
     else:

@@ -96,9 +96,9 @@ def test_an_alert_waits_for_its_week_to_settle_and_can_be_withdrawn(
     assert alerts_after(version(3, "quiet", send_date=week(2), has_human_reply=True)) == []
 
 
-def test_a_send_moves_between_traffic_tables_but_never_loses_its_tag(make, land, published, tmp_path):
+def test_a_send_changes_its_table_but_never_loses_its_tag(make, land, published, tmp_path):
     staff = "qa@inside.example"
-    sends = make.sends(send("twin"), send("twin", recipient_email=staff), send("late"), send("warms"))
+    sends = make.sends(*map(send, ("twin", "late", "warms")), send("twin", recipient_email=staff))
     listed = make.of(INTERNAL_RECIPIENTS, [("inside.example", "domain")])
     landing = land(
         FEED,

@@ -65,7 +65,8 @@ def test_the_cohort_gap_is_undefined_without_prospecting_opportunities(make):
 def test_cells_of_equal_rate_share_their_place_in_the_concentration(make):
     results = {"a": (100, 2), None: (200, 4), "c": (200, 2), "d": (500, 0)}
     rows = [cube_row(n, opps=k, lead_source=source) for source, (n, k) in results.items()]
-    shares = efficiency.opportunity_concentration(make.cube(*rows, cube_row(lead_source="e", **COLD)))
+    cube = make.cube(*rows, cube_row(lead_source="e", **COLD))
+    shares = efficiency.opportunity_concentration(cube)
     assert_same_rows(
         shares.select("lead_source", "cumulative_sends_pct", "cumulative_opportunities_pct"),
         [("a", 30.0, 75.0), (None, 30.0, 75.0), ("c", 50.0, 100.0), ("d", 100.0, 100.0)]
@@ -89,7 +90,9 @@ def test_headroom_shares_unmailed_leads_by_the_past_recipient_mix(make):
 
 
 def test_a_campaign_is_split_by_cohort_and_may_be_null(make):
-    sends = make.sends(send(has_opportunity=True), *2 * [send(campaign_id=None)], send(lead_id="cold"))
+    sends = make.sends(
+        send(has_opportunity=True), *2 * [send(campaign_id=None)], send(lead_id="cold")
+    )
     enriched = enrich_sends(sends, make.leads(lead(), lead("cold", None)), make.senders(account()))
     rollup = send_level.send_level_rollup(enriched)
     assert_same_rows(
@@ -110,7 +113,9 @@ def test_a_restatement_lists_only_weeks_whose_figures_move(make):
         send("moves", send_date=week(1), has_opportunity=True),
         send("orphan", send_date=week(2), lead_id="late", has_human_reply=True),
     )
-    feed = make.feed(version(1, "only bounces", is_bounced=True), version(2, "moves", send_date=None))
+    feed = make.feed(
+        version(1, "only bounces", is_bounced=True), version(2, "moves", send_date=None)
+    )
     assert_same_rows(
         preview_restatement(*tables, feed, make.deliveries(delivery(1, "late", source=None))),
         [
@@ -197,7 +202,7 @@ def test_a_missing_week_breaks_a_decline_and_a_move_has_a_range(make):
         for source, numbers in weeks.items()
         for step, number in enumerate(numbers)
     ]
-    platforms = [cube_row(100, opps=k, sender_esp=name, **COLD) for name, k in (("a", 0), ("b", 20))]
+    platforms = [cube_row(sender_esp="a", **COLD), cube_row(opps=20, sender_esp="b", **COLD)]
     # Moving 100 sends to a rate of 20% brings 20, give or take 1.96 * sqrt(100 * 0.2 * 0.8).
     assert_same_rows(
         sections.recommendations(make.cube(*declines, *platforms), *THIS_WEEK, LOW),

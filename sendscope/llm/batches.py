@@ -96,7 +96,8 @@ def in_tiles(rows: DataFrame, row_id: str, block_rows: int) -> DataFrame:
 
     targets = side(False, "target_block", "query_block")
     both = targets.unionByName(side(True, "query_block", "target_block"))
-    return both.drop("n_queries", "n_rows").repartition(*TILE).sortWithinPartitions(*TILE, "is_query")
+    tiled = both.drop("n_queries", "n_rows").repartition(*TILE)
+    return tiled.sortWithinPartitions(*TILE, "is_query")
 
 
 TERMS = "position int, value double"

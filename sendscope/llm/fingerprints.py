@@ -59,7 +59,8 @@ class Fingerprinter:
 
         def of_pairs(first: pa.Array, second: pa.Array) -> pa.Array:
             known = pc.and_(first.is_valid(), second.is_valid())
-            return pc.if_else(known, self._estimate(self._planes(first), self._planes(second)), None)
+            estimates = self._estimate(self._planes(first), self._planes(second))
+            return pc.if_else(known, estimates, None)
 
         return F.arrow_udf(of_pairs, "double")(left, right)
 

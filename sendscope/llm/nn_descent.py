@@ -38,7 +38,9 @@ TILE_ROWS = 1024
 # Bars that every cosine passes, and that none does.
 OPEN, CLOSED = -2.0, 2.0
 
-_NO_NEIGHBOURS = "cast(array() AS array<struct<rank float, other long, cosine double, new boolean>>)"
+_NO_NEIGHBOURS = (
+    "cast(array() AS array<struct<rank float, other long, cosine double, new boolean>>)"
+)
 
 
 @dataclass(frozen=True)
@@ -116,13 +118,14 @@ def _rows(vectors: DataFrame) -> DataFrame:
         "label IS NOT NULL AND exists(embedding, x -> x != 0)"
         " AND forall(embedding, x -> abs(x) < double('inf'))"
     )
+    digest = F.sha2(F.to_json(F.struct("label", "embedding")), 256)
     return (
         vectors.where("vec_id IS NOT NULL")
         .select(F.col("vec_id").cast("long"), F.struct("label", "embedding").alias("row"))
         .groupBy("vec_id")
         .agg(F.max("row").alias("row"))
         .select("vec_id", "row.*")
-        .withColumn("digest", F.when(usable, F.sha2(F.to_json(F.struct("label", "embedding")), 256)))
+        .withColumn("digest", F.when(usable, digest))
     )
 
 
@@ -243,7 +246,7 @@ def _propose(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             order = unknown[np.lexsort((other[unknown], rank[unknown], guest[unknown]))]
             order = order[opens_run(pair[order])]
             order = order[ranges(0, np.diff(run_offsets(guest[order]))) < search.max_neighbours]
-            offers = {"id": guest, "rank": rank.astype(np.float32), "other": other, "cosine": cosine}
+            offers = {"id": guest, "rank": np.float32(rank), "other": other, "cosine": cosine}
             yield pa.record_batch(offers).take(order)
 
 
@@ -305,7 +308,7 @@ def _groups(
     roots = connected_components(links.select("vec_id", "other"), scratch).toDF("id", "root")
     points = scratch.materialize(
         graph.join(roots, "id", "left").selectExpr(
-            "id", "digest", "copies", "embedding", "coalesce(root, id) scope", f"bar = {CLOSED} asks"
+            "id", "digest", "copies", "embedding", "nvl(root, id) scope", f"bar = {CLOSED} asks"
         )
     )
 
@@ -317,7 +320,9 @@ def _groups(
         .join(roomy.toDF("other", "linked"), "other")
         .select("id", "linked")
     )
-    dense = points.groupBy("scope").agg(F.expr("count_if(asks) n_queries"), F.expr("count(*) n_rows"))
+    dense = points.groupBy("scope").agg(
+        F.count_if("asks").alias("n_queries"), F.count("*").alias("n_rows")
+    )
     dense = lookup_join(points, scratch.materialize(dense.where("n_queries > 0")), "scope")
     counted = in_tiles(dense.drop("digest"), "id", TILE_ROWS).mapInArrow(
         partial(_count_links, search.min_cosine), "id long, linked long"

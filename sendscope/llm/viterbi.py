@@ -46,7 +46,7 @@ class Merges:
         verdict, pair = np.ones(len(left), bool), np.arange(len(left))
         left_step = right_step = np.zeros(len(left), np.int64)
         while len(pair):
-            seam = self.tails[left, left_step].astype(np.int64) << 32 | self.heads[right, right_step]
+            seam = np.int64(self.tails[left, left_step]) << 32 | self.heads[right, right_step]
             across = self.pair_scores[self.pairs.get_indexer(seam)]
             on_left, on_right = self.steps[left, left_step], self.steps[right, right_step]
             crosses = (across > on_left) & (across >= on_right)
@@ -234,7 +234,8 @@ class _Stream:
             ahead = np.flatnonzero(boundary > agreed[lane])
             if not len(ahead):
                 return agreed
-            boundary[ahead] -= self.lattice.lengths[self._piece_before(lane[ahead], boundary[ahead])]
+            piece = self._piece_before(lane[ahead], boundary[ahead])
+            boundary[ahead] -= self.lattice.lengths[piece]
 
     def _piece_before(self, lane: np.ndarray, boundary: np.ndarray) -> np.ndarray:
         return self.pointers[boundary - self.position - 1, lane]

@@ -66,7 +66,8 @@ def archive_pages(
             .where("n > 1")
         )
         is_revisit = F.coalesce(F.col("first_id") < F.col("page_id"), F.lit(False))
-        headers = lookup_join(index, scratch.materialize(repeated), "payload_digest", "left").select(
+        matched = lookup_join(index, scratch.materialize(repeated), "payload_digest", "left")
+        headers = matched.select(
             _page_header(is_revisit, captured_at).alias("header"),
             "payload_digest",
             (~is_revisit).alias("holds_payload"),

@@ -15,11 +15,14 @@ ALPHABETS = [("one", "aeioukltn"), ("two", "aeiourszv"), ("two", "аеиоурс
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [
-        (lang, text_of((letters, n), 3 + n, letters)) for lang, letters in ALPHABETS for n in range(90)
+        (lang, text_of((letters, n), 3 + n, letters))
+        for lang, letters in ALPHABETS
+        for n in range(90)
     ]
     mislabelled = [("three", text_of(n, 80, ALPHABETS[0][1])) for n in range(12)]
     unusable = [(None, "text"), ("one", None), ("digits", "123")]
-    return fit_language_model(spark.createDataFrame(rows + mislabelled + unusable, ["lang", "text"]))
+    labelled = spark.createDataFrame(rows + mislabelled + unusable, ["lang", "text"])
+    return fit_language_model(labelled)
 
 
 def judge(spark, model, texts):
@@ -37,7 +40,7 @@ def test_held_out_accuracy_on_the_supplied_documents(spark, sample_dir):
 
 
 def test_each_script_has_its_centroid_and_wrong_labels_have_none(spark, model):
-    texts = [text_of(("new", n), 40, letters).upper() for _, letters in ALPHABETS for n in range(20)]
+    texts = [text_of(("new", n), 40, abc).upper() for _, abc in ALPHABETS for n in range(20)]
     assert judge(spark, model, texts) == [(lang, False) for lang, _ in ALPHABETS for _ in range(20)]
     assert set(model.languages) == {"one", "two", "three"} and model.languages.count("two") > 1
 
@@ -56,7 +59,8 @@ def test_a_very_long_text_is_judged_whole(spark, model):
 def test_texts_without_letters_repeated_rows_and_clashing_columns(spark, model):
     rows = [(1, None), (1, None), (None, ""), (2, "12 + 3 = ½ …")]
     judged = identify_language(with_clutter(docs_frame(spark, rows), "score", "lang"), model)
-    assert rows_of(judged, "lang", "lang_pred", "score", "rejected") == [("clutter", "und", 0, True)] * 4
+    verdicts = rows_of(judged, "lang", "lang_pred", "score", "rejected")
+    assert verdicts == [("clutter", "und", 0, True)] * 4
     assert plan_of(judged.where(~F.col("rejected"))).count(") ArrowEvalPython") == 1
 
 

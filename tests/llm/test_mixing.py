@@ -53,7 +53,8 @@ def test_the_mixed_rows_meet_the_targets(spark, without_broadcast, exact):
     by_source, by_doc = Counter(), Counter()
     for row in mixed:
         whole = ROWS[row.doc_id][2]
-        assert row.size == "clutter" and (whole.startswith(row.text) if exact else whole == row.text)
+        assert row.size == "clutter"
+        assert whole.startswith(row.text) if exact else whole == row.text
         by_source[row.source] += len(words_of(row.text))
         by_doc[row.doc_id] += len(words_of(row.text))
     assert by_source == pytest.approx(TARGETS, abs=0 if exact else 32)
@@ -75,7 +76,8 @@ def test_the_plan_depends_on_the_seed_but_not_on_order_or_repeats(spark):
 
 def test_odd_rows_and_named_weights(spark):
     long = text_of(0, LONG_TEXT_WORDS)
-    rows = [(1, "a", None), (2, "blank", " "), (None, "a", "x y"), (3, "left out", "z"), (4, None, long)]
+    rows = [(1, "a", None), (2, "blank", " "), (None, "a", "x y")]
+    rows += [(3, "left out", "z"), (4, None, long)]
     recipe = Recipe({"a": 1, "blank": 1, None: 1}, volume=3, max_repeats=2)
     usage = plan_mix(spark.createDataFrame(rows, SCHEMA), recipe).usage()
     assert_same_rows(

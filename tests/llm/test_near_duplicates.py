@@ -78,7 +78,7 @@ def test_the_threshold_is_inclusive_and_odd_texts_are_defined(spark):
     rows = list(enumerate(texts))
     docs = with_clutter(docs_frame(spark, rows), "bucket", "group", "kept", "n_shingles")
     expected = brute_force(rows, 2)
-    assert [root for _, _, root, _ in expected] == [0, 0, 2, 3, 4, 5, 6, 6, 8, 9, 10, 11, 12, 12, 14]
+    assert [row[2] for row in expected] == [0, 0, 2, 3, 4, 5, 6, 6, 8, 9, 10, 11, 12, 12, 14]
     assert_same_rows(near_duplicate_groups(docs, Similarity(shingle_words=2)), expected)
 
 

@@ -17,6 +17,7 @@ def test_on_the_supplied_tables(spark, sample_dir, name):
     connection = duckdb.connect()
     for table in ("documents", "embeddings", "pages"):
         connection.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
-    expected, result = connection.sql(crosscheck_sql(name)), getattr(queries, name)(spark, sample_dir)
+    expected = connection.sql(crosscheck_sql(name))
+    result = getattr(queries, name)(spark, sample_dir)
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())

@@ -14,7 +14,8 @@ def in_order(spark, *texts):
 
 
 def test_levels_are_parsed_without_attributions():
-    text = "Hi.\r\n\r\nOn Monday, Kim wrote:\n\n> Lee wrote:\n>> one\n> > two\n >three\n\n  a > b\nI wrote:"
+    quoted = "> Lee wrote:\n>> one\n> > two\n >three"
+    text = f"Hi.\r\n\r\nOn Monday, Kim wrote:\n\n{quoted}\n\n  a > b\nI wrote:"
     assert quote_levels(text) == {0: "Hi.\n\n  a > b\nI wrote:", 1: "three", 2: "one\ntwo"}
     assert quote_levels("See this:\n> quoted") == {0: "See this:", 1: "quoted"}
     assert quote_levels(None) == quote_levels(" \n>") == {}
@@ -54,7 +55,8 @@ def test_deeper_levels_tell_equal_texts_apart_and_bridge_lost_messages(spark):
         "> Written only later.\nA quotation cannot precede its source.",
         "Written only later.",
     )
-    parents = rows_of(linked.where("message_id > 3").orderBy("message_id"), "parent_id", "quote_depth")
+    later = linked.where("message_id > 3").orderBy("message_id")
+    parents = rows_of(later, "parent_id", "quote_depth")
     assert parents == [(3, 1), (0, 2), (None, None), (None, None)]
 
 
@@ -83,7 +85,8 @@ def test_odd_rows(spark):
         (5, 6, None, None),
         (None, 7, "user", "no id"),
     ]
-    linked = link_replies(with_clutter(spark.createDataFrame(rows, SCHEMA), "body", "turn", "place"))
+    messages = with_clutter(spark.createDataFrame(rows, SCHEMA), "body", "turn", "place")
+    linked = link_replies(messages)
     assert_same_rows(
         linked.select("message_id", "parent_id", "body"),
         [(1, None, long), (2, 1, ""), (3, None, "ping"), (4, 3, "pong"), (5, None, "")],

@@ -52,7 +52,7 @@ def test_layout_other_columns_and_odd_rows_are_kept(spark):
     rows = [(1, " a b c\n"), (1, " a b c\n"), (2, " x\n\na  b\tc y\n"), (3, "a b c"), (4, None)]
     docs = with_clutter(docs_frame(spark, [*rows, (None, "a b c")]), "spans", "others", "n_words")
     result = remove_repeated_passages(docs, window=3)
-    assert result.columns == ["doc_id", "text", "spans", "others", "odd.name", "n_words", "n_removed"]
+    assert result.columns == [*docs.drop("n_words").columns, "n_words", "n_removed"]
     assert_same_rows(
         result.select("doc_id", "text", "spans", "n_removed"),
         [

@@ -24,11 +24,12 @@ def record(kind: str, block: bytes, *fields: str) -> bytes:
 
 BINARY = bytes(range(256)) + b"\r\n\r\nWARC/1.1\r\n\r\n"
 HTTP, DIGEST = "Content-Type: application/http", "WARC-Payload-Digest: sha256:"
+BINARY_DIGEST = DIGEST + sha256(BINARY).hexdigest()
 RECORDS = [
     record("warcinfo", b""),
     record("resource", BINARY),
-    record("response", b"HTTP/1.0 200 \xff\r\n\r\n" + BINARY, HTTP, DIGEST + sha256(BINARY).hexdigest()),
-    record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", HTTP, DIGEST + sha256(BINARY).hexdigest()),
+    record("response", b"HTTP/1.0 200 \xff\r\n\r\n" + BINARY, HTTP, BINARY_DIGEST),
+    record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", HTTP, BINARY_DIGEST),
     record("request", b"GET / HTTP/1.1\r\n", HTTP),
 ]
 
@@ -64,8 +65,10 @@ def test_responses_and_revisits_of_odd_pages(spark, without_broadcast, tmp_path)
 def test_the_exact_bytes_of_a_page_record(spark, tmp_path):
     pages = spark.createDataFrame([(n, "http://a.example/x y", BODY) for n in (1, 2)], SCHEMA)
     warc.archive_pages(pages, f"{tmp_path}/a", WHEN)
-    response, revisit = sorted(row.record for row in warc.read_archive(spark, f"{tmp_path}/a").collect())
-    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 100\r\n\r\n"
+    (response,), (revisit,) = sorted(rows_of(warc.read_archive(spark, f"{tmp_path}/a"), "record"))
+    http = (
+        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 100\r\n\r\n"
+    )
     assert response.decode() == (
         "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x-page:1>\r\n"
         "WARC-Date: 2025-01-02T03:04:05Z\r\nWARC-Target-URI: http://a.example/x%20y\r\n"

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.functions.rules import mapped
+from sendscope.session import run_for_each
 
 # The sample only steers how rows are spread. It never affects which rows come out.
 SAMPLE_FRACTION = 0.01
@@ -24,8 +26,8 @@ MAX_HOT_KEYS = 500
 # A hot key is cut into pieces that each fill about an eighth of a shuffle partition.
 PIECES_PER_PARTITION = 8
 
-# A stored table can note a column's heaviest values under this name in the column's metadata.
-KEY_SHARES = "key_shares"
+# A stored table can note this many of a column's heaviest values in the column's metadata.
+KEY_SHARES, MAX_NOTED_KEYS = "key_shares", 20
 
 _MAX_REMEMBERED = 256
 _remembered_shares: dict[int, dict[str, float]] = {}
@@ -67,6 +69,14 @@ def key_shares(rows: DataFrame, key: str) -> dict[str, float]:
     return shares
 
 
+def with_key_shares(rows: DataFrame, *keys: str) -> DataFrame:
+    """`rows` with their heaviest `keys` noted, so that readers of a stored copy need no sample."""
+    found = run_for_each(rows.sparkSession, partial(key_shares, rows), keys)
+    for key, shares in zip(keys, found, strict=True):
+        rows = rows.withMetadata(key, {KEY_SHARES: dict(list(shares.items())[:MAX_NOTED_KEYS])})
+    return rows
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
     """The non-null keys too heavy for one task, each with the number of pieces it needs."""
     pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION

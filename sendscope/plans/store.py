@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sendscope.functions.rules import has_id
 from sendscope.operators.classify import tag_internal_sends, tag_internal_traffic
-from sendscope.operators.joins import KEY_SHARES, key_shares
+from sendscope.operators.joins import with_key_shares
 from sendscope.operators.merge import DELIVERY_ORDER, FEED_ORDER, delivered_leads
 from sendscope.plans.ingest import quarantine, quarantine_path
 from sendscope.plans.stored_cube import (
@@ -28,7 +28,7 @@ from sendscope.session import run_for_each, run_together
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.keyed import KeyedTable
 from sendscope.sources.monthly import BY_MONTH
-from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SENDS
+from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SEND_REFERENCES, SENDS
 from sendscope.sources.versions import SENDS_BY_WEEK, WHOLE, Notes, VersionedTable, by_week
 from sendscope.sources.warehouse import Warehouse
 
@@ -163,13 +163,13 @@ class Store:
     def _fill_sends(self, sends: DataFrame, seed: str | None) -> None:
         if self.sends.is_started():
             return
-        notes, heavy_leads = {"seed": seed}, {KEY_SHARES: key_shares(sends, "lead_id")}
+        notes, sends = {"seed": seed}, with_key_shares(sends, *SEND_REFERENCES)
         if self.internal_recipients is not None:
             sends = tag_internal_sends(sends, self.internal_recipients)
             notes["internal_list"] = content_digest(self.internal_recipients)
         is_partitioned = self.sends.exists() and self.sends.partitions() != [WHOLE]
         is_monthly = is_partitioned and self.sends.partitioning().name == BY_MONTH.name
-        rows = _with_history(sends, _SEND_HISTORY).withMetadata("lead_id", heavy_leads)
+        rows = _with_history(sends, _SEND_HISTORY)
         self.sends.overwrite(rows, BY_MONTH if is_monthly else SENDS_BY_WEEK, notes)
 
     def _fill_leads(self, leads: DataFrame, seed: str | None) -> None:

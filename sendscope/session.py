@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -46,6 +47,25 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those `defaults` that the session does not set itself."""
+    applied = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, an action frees its shuffle files at once, not at some later collection."""
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return unless_configured(spark, {cleanup: "true"})
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from sendscope.functions.rules import is_eligible
 from sendscope.functions.weeks import monday_of
+from sendscope.operators.joins import with_key_shares
+from sendscope.sources.schemas import SEND_REFERENCES
 from sendscope.sources.versions import UNDATED, Partitioning, VersionedTable
 
 BY_MONTH = Partitioning("send_month", "date_format(send_date, 'yyyy-MM')", "send_date")
@@ -17,7 +19,8 @@ BY_MONTH = Partitioning("send_month", "date_format(send_date, 'yyyy-MM')", "send
 
 def write_sends_by_month(sends: DataFrame, path: str) -> VersionedTable:
     """Replace the copy at `path` with one folder per month, and one for undated sends."""
-    return VersionedTable(sends.sparkSession, path).overwrite(sends, BY_MONTH)
+    noted = with_key_shares(sends, *SEND_REFERENCES)
+    return VersionedTable(sends.sparkSession, path).overwrite(noted, BY_MONTH)
 
 
 def read_sends_between(spark: SparkSession, path: str, start: date, end: date) -> DataFrame:

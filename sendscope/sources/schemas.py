@@ -26,6 +26,9 @@ SEND_COSTS = "send_costs"
 LEAD_COSTS = "lead_costs"
 INDUSTRY_REVIEWS = "industry_reviews"
 
+# The columns by which sends are joined to their lead and account.
+SEND_REFERENCES = ("lead_id", "sender_account_id")
+
 # Added to the send log later, so older files may lack them.
 OPTIONAL_COLUMNS = frozenset({"copy_variant"})
 

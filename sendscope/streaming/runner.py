@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sendscope.session import is_local
+from sendscope.session import is_local, unless_configured
 from sendscope.sources.schemas import SCHEMAS
 
 
@@ -58,18 +57,6 @@ def start_job(
     if is_local(spark):
         # State partitions are never merged, and Spark's 200 would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _unless_configured(spark, defaults):
+    # The query keeps its own copy of the settings that it starts with.
+    with unless_configured(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).start()
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply `defaults` while a query starts. The query keeps its own copy of the settings."""
-    applied = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)

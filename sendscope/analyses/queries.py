@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sendscope.analyses import (
     audience,
+    capacity,
     decay,
     economics,
     efficiency,
@@ -33,6 +34,7 @@ from sendscope.presets import (
     cube_of,
     enriched_of,
 )
+from sendscope.sources.schemas import QUOTAS
 from sendscope.sources.scratch import materialize, scratch_path
 from sendscope.sources.versions import VersionedTable
 from sendscope.sources.warehouse import Warehouse
@@ -257,6 +259,12 @@ def sender_account_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_health.sender_account_health(attributed_sends(tables.sends, tables.senders))
 
 
+def sending_capacity_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each platform's weekly booked capacity, and how far its accounts used or overran it."""
+    tables = Warehouse(spark, data_dir)
+    return capacity.sending_capacity_use(tables.sends, tables.senders, tables.table(QUOTAS))
+
+
 def list_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How results change with the number of weeks in which a mailbox was mailed before."""
     return list_health.list_saturation(enriched_of(spark, data_dir))

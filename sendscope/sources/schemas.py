@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -25,6 +26,7 @@ INTERNAL_RECIPIENTS = "internal_recipients"
 SEND_COSTS = "send_costs"
 LEAD_COSTS = "lead_costs"
 INDUSTRY_REVIEWS = "industry_reviews"
+QUOTAS = "sending_quotas"
 
 # The columns by which sends are joined to their lead and account.
 SEND_REFERENCES = ("lead_id", "sender_account_id")
@@ -66,6 +68,9 @@ SCHEMAS = {
     SEND_COSTS: _schema(sender_esp=TEXT, cost_per_send=DecimalType(12, 6)),
     LEAD_COSTS: _schema(lead_source_raw=TEXT, cost_per_lead=DecimalType(12, 4)),
     INDUSTRY_REVIEWS: _schema(industry_raw=TEXT, reviewed_industry=TEXT, reviewed_on=DAY),
+    QUOTAS: _schema(
+        quota_id=ID, sender_account_id=TEXT, daily_sends=IntegerType(), valid_from=DAY, valid_to=DAY
+    ),
 }
 
 

@@ -141,6 +141,14 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
             ("day clinic", "healthcare", date(2025, 5, 5)),
             ("undated", "tech_it", None),
         ],
+        schemas.QUOTAS: [
+            (1, "a", 3, None, None),
+            (2, "a", 5, date(2025, 5, 14), date(2025, 5, 20)),
+            (3, "b", 4, date(2025, 5, 1), date(9999, 12, 31)),
+            (4, "c", 2, date(2025, 5, 20), date(2025, 5, 14)),
+            (5, "c", None, None, None),
+            (6, None, 5, None, None),
+        ],
     }
     for name, rows in tables.items():
         chance.shuffle(rows)

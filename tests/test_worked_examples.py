@@ -2,13 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from sendscope.analyses import audience, economics, efficiency, send_level
+from sendscope.analyses import audience, capacity, economics, efficiency, send_level
 from sendscope.operators.enrich import enrich_sends
 from sendscope.operators.filters import active_sender_sends
 from sendscope.plans.ingest import preview_restatement
 from sendscope.quality.audit import cohort_flag_drift
 from sendscope.reports import sections
 from sendscope.reports.sections import Thresholds
+from sendscope.sources.schemas import QUOTAS
 from tests.builders import MONDAY, account, cube_row, delivery, lead, send, version, week
 from tests.support import assert_same_rows, rows_of
 
@@ -43,6 +44,22 @@ def test_a_domain_is_compared_only_with_the_week_just_before(make):
     ]
 
 
+def test_spare_capacity_elsewhere_does_not_excuse_an_overrun(make):
+    tuesday = MONDAY + timedelta(days=1)
+    blocks = [
+        (1, "account", 1, None, None),
+        (2, "account", 2, tuesday, week(1)),
+        (3, "idle", 5, None, MONDAY),
+        (4, "idle", 5, tuesday, MONDAY),
+    ]
+    sends = make.sends(
+        *3 * [send(), send(send_date=tuesday), send(is_warmup=True)], send(send_date=week(1))
+    )
+    senders = make.senders(account(esp=None), account("idle", None))
+    use = capacity.sending_capacity_use(sends, senders, make.of(QUOTAS, blocks))
+    assert_same_rows(use, [(None, week(0), 24, 6, 2, 1, 25.0), (None, week(1), 9, 1, 0, 0, 11.1)])
+
+
 def test_the_cohort_gap_is_undefined_without_prospecting_opportunities(make):
     cube = make.cube(
         cube_row(100, opps=8),

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.functions.rules import cohort_of, has_id
-from sendscope.operators.joins import lookup_join
 from sendscope.operators.metrics import union_all
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 
@@ -37,20 +36,24 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return _one_per_key(feed.drop("batch_id"), "send_id", F.max_by, FEED_ORDER)
 
 
+def winning_version(row: Column) -> Column:
+    """The aggregate that picks a send's newest row. Arriving rows have the origin `inserted`."""
+    origin = F.expr("if(bool_and(origin = 'inserted'), 'inserted', 'updated')")
+    return F.max_by(row, F.struct(*FEED_ORDER)).withField("origin", origin)
+
+
 def apply_versions(sends: DataFrame, versions: DataFrame) -> DataFrame:
     """Let each version replace all stored rows of its `send_id`, and add `origin`.
 
-    `origin` is `updated` or `inserted` for a version, and `kept` for every other stored row.
+    `origin` is `updated` or `inserted` for a synced send, and `kept` for every other stored row.
+    Rows keep their `synced_at` and `feed_row_id`, so merging older versions later undoes nothing.
     """
     synced = versions.select("send_id")
-    kept = lookup_join(sends, synced, "send_id", "left_anti").withColumn("origin", F.lit("kept"))
-    replaced = (
-        lookup_join(sends.select("send_id"), synced, "send_id", "left_semi")
-        .distinct()
-        .withColumn("origin", F.lit("updated"))
-    )
-    arrived = versions.drop(*FEED_ORDER).join(replaced, "send_id", "left")
-    return union_all([kept, arrived.fillna({"origin": "inserted"})])
+    kept = sends.join(synced, "send_id", "left_anti").withColumn("origin", F.lit("kept"))
+    stored = sends.join(synced, "send_id", "left_semi").withColumn("origin", F.lit("updated"))
+    rivals = union_all([stored, versions.withColumn("origin", F.lit("inserted"))])
+    winners = rivals.groupBy("send_id").agg(winning_version(F.struct(*rivals.columns)).alias("row"))
+    return union_all([kept, winners.select("row.*")])
 
 
 def sync_sends(sends: DataFrame, feed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sendscope.functions.rules import has_id
 from sendscope.operators.classify import tag_internal_sends, tag_internal_traffic
 from sendscope.operators.joins import with_key_shares
-from sendscope.operators.merge import DELIVERY_ORDER, FEED_ORDER, delivered_leads
+from sendscope.operators.merge import DELIVERY_ORDER, FEED_ORDER, delivered_leads, winning_version
 from sendscope.plans.ingest import quarantine, quarantine_path
 from sendscope.plans.stored_cube import (
     CUBE_TABLE,
@@ -94,11 +94,10 @@ class Store:
         keeps_tags = self.sends.notes().get("internal_list") is not None
 
         def latest(row: Column) -> Column:
-            winner = F.max_by(row, F.struct(*FEED_ORDER))
+            winner = winning_version(row)
             was_tagged = F.bool_or("is_internal_test") & keeps_tags
             flag = F.when(was_tagged, True).otherwise(winner.is_internal_test)
-            origin = F.expr("if(bool_and(origin = 'inserted'), 'inserted', 'updated')")
-            return winner.withField("is_internal_test", flag).withField("origin", origin)
+            return winner.withField("is_internal_test", flag)
 
         def merge() -> KeyedTable:
             times = [synced_through(self.sends), feed.agg(F.max("synced_at")).first()[0]]

@@ -37,7 +37,7 @@ def test_the_last_version_replaces_every_stored_copy(spark, make, store):
         version(4, None),
         version(5, ""),
     )
-    merged = store.start(sends).sync(feed).read().drop(*merge.FEED_ORDER)
+    merged = store.start(sends).sync(feed).read()
     assert_same_rows(
         merged.select("send_id", "send_status", "has_opportunity", "origin"),
         [
@@ -54,6 +54,11 @@ def test_the_last_version_replaces_every_stored_copy(spark, make, store):
     )
 
 
+def test_an_older_feed_does_not_roll_a_merged_send_back(make):
+    newer = merge.sync_sends(make.sends(send()), make.feed(version(2, "s", at=1, is_bounced=True)))
+    assert rows_of(merge.sync_sends(newer, make.feed(version(1, "s"))), "is_bounced") == [(True,)]
+
+
 def test_a_stopped_sync_leaves_the_earlier_table(spark, make, store):
     store.start(make.sends(send("a")))
     feed = make.feed(version(1, "b"))

@@ -75,7 +75,7 @@ def test_the_streamed_cube_equals_a_rebuild(spark, awkward_dir, published, tmp_p
     tables, landing = Warehouse(spark, awkward_dir), str(tmp_path / "landing")
     tables.feed.repartition(2).write.parquet(landing)
     cube.stream_cube_refresh(*tables.star, landing, tmp_path, pace=FILE_BY_FILE).awaitTermination()
-    merged = merge.sync_sends(tables.sends, tables.feed).drop("origin")
+    merged = merge.sync_sends(tables.sends, tables.feed).drop("origin", *merge.FEED_ORDER)
     assert_same_rows(published(SENDS).select(*SCHEMAS[SENDS].names), merged)
     assert_same_rows(published("cube"), build_cube(merged, tables.leads, tables.senders))
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendscope.llm.arrays import mix, opens_run, owners, ranges, run_offsets
+from sendscope.llm.arrays import list_array, mix, opens_run, owners, ranges, run_offsets
 from sendscope.llm.batches import TERMS, TILE, as_terms, columns, in_tiles, sum_terms, whole_groups
 from sendscope.llm.union_find import connected_components
 from sendscope.operators.joins import lookup_join
@@ -38,9 +38,7 @@ TILE_ROWS = 1024
 # Bars that every cosine passes, and that none does.
 OPEN, CLOSED = -2.0, 2.0
 
-_NO_NEIGHBOURS = (
-    "cast(array() AS array<struct<rank float, other long, cosine double, new boolean>>)"
-)
+_NEIGHBOURS = "array<struct<rank float, other long, cosine double, new boolean>>"
 
 
 @dataclass(frozen=True)
@@ -118,7 +116,7 @@ def _rows(vectors: DataFrame) -> DataFrame:
         "label IS NOT NULL AND exists(embedding, x -> x != 0)"
         " AND forall(embedding, x -> abs(x) < double('inf'))"
     )
-    digest = F.sha2(F.to_json(F.struct("label", "embedding")), 256)
+    digest = F.concat_ws("/", *(F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1)))
     return (
         vectors.where("vec_id IS NOT NULL")
         .select(F.col("vec_id").cast("long"), F.struct("label", "embedding").alias("row"))
@@ -139,11 +137,9 @@ def _unconnected_graph(rows: DataFrame, scratch: Scratch) -> DataFrame:
     scopes = distinct.groupBy("label", "length").agg(
         F.min("id").alias("scope"), F.count("*").alias("scope_size")
     )
-    return (
-        lookup_join(distinct, scratch.materialize(scopes), ["label", "length"])
-        .selectExpr("*", f"{_NO_NEIGHBOURS} AS near", "0 AS n_listed", f"double({OPEN}) AS bar")
-        .drop("label", "length")
-    )
+    scoped = lookup_join(distinct, scratch.materialize(scopes), ["label", "length"])
+    blank = {"near": F.array().cast(_NEIGHBOURS), "n_listed": F.lit(0), "bar": F.lit(OPEN)}
+    return scoped.drop("label", "length").withColumns(blank)
 
 
 def _cells(graph: DataFrame, search: Search, draw: int) -> DataFrame:
@@ -185,19 +181,19 @@ def _refined(graph: DataFrame, meetings: DataFrame, search: Search, scratch: Scr
         .join(guests, "id")
         .repartition("hub", "room")
         .sortWithinPartitions("hub", "room", "scope")
-        .mapInArrow(partial(_propose, search), "id long, rank float, other long, cosine double")
+        .mapInArrow(partial(_propose, search), f"id long, offers {_NEIGHBOURS}")
     )
-    place = F.dense_rank().over(Window.partitionBy("id").orderBy("rank", "other"))
+    # A popular vector is a guest in many rooms, so only its best proposals are gathered.
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.expr("offers[0].rank")))
     offers = (
         proposals.withColumn("place", place)
-        .where(F.col("place") <= 2 * search.max_neighbours)
-        .groupBy("id", "other")
-        .agg(F.expr("struct(min(rank) rank, other, max(cosine) cosine, true AS new) AS offer"))
+        .where(F.col("place") <= search.max_neighbours)
         .groupBy("id")
-        .agg(F.collect_list("offer").alias("offers"))
+        .agg(F.flatten(F.collect_list("offers")).alias("offers"))
     )
 
     aged = F.transform("near", lambda entry: entry.withField("new", F.lit(False)))
+    distinct = F.expr("filter(near, (entry, at) -> at = 0 OR entry.other != near[at - 1].other)")
     n_links = F.size(F.filter("near", lambda entry: entry.cosine >= search.min_cosine))
     doublings = F.greatest(F.ceil(F.log2((F.col("n_listed") + 1) / search.neighbours)), F.lit(0))
     capacity = F.least(search.neighbours * F.pow(2, doublings), F.lit(search.max_neighbours))
@@ -207,6 +203,7 @@ def _refined(graph: DataFrame, meetings: DataFrame, search: Search, scratch: Scr
     return scratch.materialize(
         graph.join(offers, "id", "left")
         .withColumn("near", F.sort_array(F.concat(aged, F.coalesce("offers", F.array()))))
+        .withColumn("near", distinct)
         .withColumn("n_listed", F.least(n_links, F.lit(search.max_neighbours)))
         .withColumn("capacity", capacity.cast("int"))
         .withColumns({"near": F.slice("near", 1, F.col("capacity")), "bar": bar})
@@ -246,8 +243,11 @@ def _propose(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             order = unknown[np.lexsort((other[unknown], rank[unknown], guest[unknown]))]
             order = order[opens_run(pair[order])]
             order = order[ranges(0, np.diff(run_offsets(guest[order]))) < search.max_neighbours]
-            offers = {"id": guest, "rank": np.float32(rank), "other": other, "cosine": cosine}
-            yield pa.record_batch(offers).take(order)
+            entries = {"rank": np.float32(rank), "other": other, "cosine": cosine}
+            entries = pa.record_batch(entries | {"new": np.ones(len(other), bool)}).take(order)
+            runs = run_offsets(guest[order])
+            offers = list_array(entries.to_struct_array(), runs)
+            yield pa.record_batch({"id": guest[order[runs[:-1]]], "offers": offers})
 
 
 def _meet(

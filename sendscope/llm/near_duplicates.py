@@ -40,8 +40,8 @@ from sendscope.operators.joins import lookup_join
 from sendscope.sources.scratch import Scratch, materialize
 
 # These only cut the work into pieces. Results do not depend on them.
-PROBES_PER_SLICE = 128
-PANEL_SHINGLES = 50_000
+PROBES_PER_SLICE = 64
+PANEL_DOCUMENTS, PANEL_SHINGLES = 128, 200_000
 TILE_ROWS = 512
 PAIRS_AT_ONCE = 2**16
 
@@ -126,7 +126,7 @@ def _link_sets(sets: DataFrame, docs: DataFrame, rule: Similarity, scratch: Scra
     candidates = scratch.materialize(shared.select("doc_id").distinct())
     texts = scratch.materialize(docs.join(candidates, "doc_id", "left_semi").distinct())
 
-    probes = _in_slices(shared.where("doc_id != panel"))
+    probes = _in_slices(shared.where("doc_id != panel"), scratch)
     seats = probes.selectExpr("panel", "slice", "panel AS doc_id").distinct()
     roots = connected_components(_confirmed_links(probes, seats, texts, rule), scratch)
 
@@ -134,15 +134,15 @@ def _link_sets(sets: DataFrame, docs: DataFrame, rule: Similarity, scratch: Scra
         _with_group(sets.join(candidates, "doc_id", "left_semi").drop("buckets", "set_key"), roots)
     )
     unsettled = scratch.materialize(_unsettled_entries(shared.drop("panel"), members, scratch))
-    close = in_tiles(unsettled, "doc_id", TILE_ROWS).mapInArrow(
-        partial(_screen, rule), "panel long, doc_id long, n_rows long"
-    )
-    probes = scratch.materialize(_in_slices(close))
+    tiles = in_tiles(unsettled, "doc_id", TILE_ROWS)
+    close = tiles.mapInArrow(partial(_screen, rule), "panel long, doc_id long")
+    probes = _in_slices(close, scratch)
     if probes.isEmpty():
         return roots
     panels = unsettled.select("panel", "doc_id").distinct()
     seats = probes.select("panel", "slice").distinct().join(panels, "panel")
-    return connected_components(roots.union(_confirmed_links(probes, seats, texts, rule)), scratch)
+    links = scratch.materialize(_confirmed_links(probes, seats, texts, rule))
+    return connected_components(roots.union(links), scratch)
 
 
 def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -150,10 +150,14 @@ def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("group", "doc_id"))
 
 
-def _in_slices(probes: DataFrame) -> DataFrame:
-    """Each (`panel`, `doc_id`) once, with the probes from a large bucket spread over slices."""
-    slices = F.ceil(F.max("n_rows") / PROBES_PER_SLICE)
-    return probes.groupBy("panel", "doc_id").agg(F.pmod(F.xxhash64("doc_id"), slices).alias("slice"))
+def _in_slices(probes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each (`panel`, `doc_id`) once, with the probes of a popular panel spread over slices."""
+    probes = scratch.materialize(probes.select("panel", "doc_id").distinct())
+    sizes = probes.groupBy("panel").agg(F.ceil(F.count("*") / PROBES_PER_SLICE).alias("slices"))
+    popular = scratch.materialize(sizes.where("slices > 1"))
+    return lookup_join(probes, popular, "panel", "left").select(
+        "panel", "doc_id", F.expr("pmod(xxhash64(panel, doc_id), coalesce(slices, 1)) AS slice")
+    )
 
 
 def _unsettled_entries(shared: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -166,18 +170,15 @@ def _unsettled_entries(shared: DataFrame, members: DataFrame, scratch: Scratch)
         .agg(F.expr("max(struct(n, group)).group AS main"), F.expr("sum(n) - max(n) AS n_queries"))
         .where("n_queries > 0")
     )
-    split_groups = (
-        members.groupBy("group")
-        .agg(F.ceil(F.sum("n_shingles") / PANEL_SHINGLES).alias("panels"))
-        .where("panels > 1")
-    )
+    panels = F.greatest(F.count("*") / PANEL_DOCUMENTS, F.sum("n_shingles") / PANEL_SHINGLES)
+    split_groups = members.groupBy("group").agg(F.ceil(panels).alias("panels")).where("panels > 1")
     seated = lookup_join(members, split_groups, "group", "left").withColumn(
         "panel", F.expr("xxhash64(group, pmod(hash(doc_id), coalesce(panels, 1)))")
     )
     return (
         lookup_join(shared, scratch.materialize(mixed), "bucket")
         .join(seated, "doc_id")
-        .selectExpr("*", "bucket AS scope", "group != main AS asks", "n_rows AS bucket_rows")
+        .selectExpr("*", "bucket AS scope", "group != main AS asks")
         .drop("bucket", "main", "panels")
     )
 
@@ -221,7 +222,7 @@ def _screen(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     limit = max_sketch_distance(rule.min_percent / 100, rule.slots)
     for batch, offsets in whole_groups(batches, TILE):
         size, group, asks, is_query = columns(batch, "n_shingles", "group", "asks", "is_query")
-        doc_id, panel, bucket_rows = columns(batch, "doc_id", "panel", "bucket_rows")
+        doc_id, panel = columns(batch, "doc_id", "panel")
         bits = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64)
         bits = bits.reshape(len(batch), -1)
         tile, queries = owners(np.diff(offsets)), np.flatnonzero(is_query)
@@ -236,7 +237,7 @@ def _screen(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             query, target = query[wanted], target[wanted]
             close = sketch_distances(bits[query], bits[target]) <= limit
             query, target = query[close], target[close]
-            found = {"panel": panel[target], "doc_id": doc_id[query], "n_rows": bucket_rows[query]}
+            found = {"panel": panel[target], "doc_id": doc_id[query]}
             distinct = pa.table(found).group_by(list(found), use_threads=False).aggregate([])
             yield from distinct.to_batches()
 

@@ -126,15 +126,16 @@ def fit_language_model(
     idf = _inverse_document_frequencies(rows, ngrams)
 
     def cluster(texts: pa.Table) -> pa.Table:
-        vectors, filled = np.empty((len(texts), ngrams.size), np.float32), 0
-        for counts, _ in ngrams.count(texts.sort_by("draw")["text"].combine_chunks()):
+        sample = texts.sort_by("draw")["text"][:texts_per_language].combine_chunks()
+        vectors, filled = np.empty((len(sample), ngrams.size), np.float32), 0
+        for counts, _ in ngrams.count(sample):
             vectors[filled : filled + len(counts)] = _unit_tf_idf(counts, idf)
             filled += len(counts)
         sums = _spherical_kmeans(vectors, centroids_per_language)
         return pa.table({"lang": texts["lang"][:1], "sums": [sums.tobytes()]})
 
-    sample = _sample(rows, texts_per_language)
-    found = sample.groupBy("lang").applyInArrow(cluster, "lang string, sums binary").collect()
+    shortlists = _shortlist(rows, texts_per_language).groupBy("lang")
+    found = shortlists.applyInArrow(cluster, "lang string, sums binary").collect()
     if not found:
         return LanguageModel(ngrams, idf, np.zeros((1, ngrams.size), np.float32), (UNDETERMINED,))
     clusters = {
@@ -144,7 +145,9 @@ def fit_language_model(
     return _calibrated(LanguageModel(ngrams, idf, *_loyal_centroids(clusters)), rows)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.4) -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.4
+) -> DataFrame:
     """Add `lang_pred`, `score`, `rejected` and `n_letters`, from the whole `text` alone.
 
     `lang_pred` is the language of the nearest centroid, the first by name in a tie, and `score`
@@ -180,19 +183,23 @@ def _count_documents(ngrams: NGrams, batches: Iterator[pa.RecordBatch]) -> Itera
     yield as_terms(documents)
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """Each language's `size` distinct texts of smallest hash. Only those texts are shuffled."""
-    rows = rows.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    smallest = rows.select("lang", "draw").distinct().withColumn("place", place)
-    limits = smallest.where(F.col("place") <= size).groupBy("lang").agg(F.max("draw"))
-    limits = limits.orderBy("lang").take(MAX_LANGUAGES + 1)
+def _shortlist(rows: DataFrame, size: int) -> DataFrame:
+    """Each language's distinct texts of smallest hash, between `size` and about twice as many.
+
+    A histogram of the hashes' lengths in bits sets the limit, so only those texts are shuffled.
+    """
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    bits = F.length(F.bin("draw")).alias("bits")
+    histogram = rows.select("lang", "draw").distinct().groupBy("lang", bits).count()
+    shorter = F.sum("count").over(Window.partitionBy("lang").orderBy("bits")) - F.col("count")
+    needed = histogram.withColumn("shorter", shorter).where(F.col("shorter") < size)
+    limits = needed.groupBy("lang").agg(F.max("bits")).orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(limits) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} language labels")
     if not limits:
         return rows
     limit_of = F.create_map(*(F.lit(value) for pair in limits for value in pair))
-    return rows.where(F.col("draw") <= limit_of[F.col("lang")]).distinct()
+    return rows.where(bits <= limit_of[F.col("lang")]).distinct()
 
 
 def _spherical_kmeans(vectors: np.ndarray, k: int) -> np.ndarray:

@@ -30,7 +30,7 @@ def add_text_columns(
         return describe(texts).to_struct_array()
 
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    fields = F.arrow_udf(described, schema)(F.col("text").cast("string"))
+    fields = F.arrow_udf(described, schema)(F.make_valid_utf8(F.col("text").cast("string")))
     # A generator evaluates the function once, however later steps filter on its fields.
     return docs.drop(*types).select("*", F.inline_outer(F.array(fields)))
 
@@ -76,27 +76,27 @@ def whole_groups(
 TILE = ("scope", "query_block", "target_block")
 
 
-def in_tiles(rows: DataFrame, row_id: str, block_rows: int) -> DataFrame:
-    """Lay out each scope's queries against all of its rows, in tiles of bounded size.
+def in_tiles(queries: DataFrame, targets: DataFrame, row_id: str, block_rows: int) -> DataFrame:
+    """Lay out each scope's `queries` against its `targets`, in tiles of bounded size.
 
-    `rows` has `scope`, the flag `asks` on its queries, and the scope's `n_queries` and `n_rows`.
-    Every query meets every row of its scope in exactly one tile. The result is sorted by `TILE`
-    within partitions, and a tile's targets come before the copies that have `is_query` set.
+    Both have the same columns, among them `scope` and the scope's `n_queries` and `n_targets`.
+    Every query meets every target of its scope in exactly one tile. The result is sorted by `TILE`
+    within partitions, and a tile's targets come before the rows that have `is_query` set.
     """
 
     def side(is_query: bool, own: str, other: str) -> DataFrame:
-        counts = {"query_block": F.col("n_queries"), "target_block": F.col("n_rows")}
+        counts = {"query_block": F.col("n_queries"), "target_block": F.col("n_targets")}
         blocks = {name: F.ceil(count / block_rows) for name, count in counts.items()}
-        return (rows.where("asks") if is_query else rows).select(
+        return (queries if is_query else targets).select(
             "*",
             F.lit(is_query).alias("is_query"),
             F.pmod(F.xxhash64(row_id), blocks[own]).alias(own),
             F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(other),
         )
 
-    targets = side(False, "target_block", "query_block")
-    both = targets.unionByName(side(True, "query_block", "target_block"))
-    tiled = both.drop("n_queries", "n_rows").repartition(*TILE)
+    asking = side(True, "query_block", "target_block")
+    both = asking.unionByName(side(False, "target_block", "query_block"))
+    tiled = both.drop("n_queries", "n_targets").repartition(*TILE)
     return tiled.sortWithinPartitions(*TILE, "is_query")
 
 

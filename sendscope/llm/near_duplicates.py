@@ -118,10 +118,10 @@ def _link_sets(sets: DataFrame, docs: DataFrame, rule: Similarity, scratch: Scra
     """The components among documents whose shingle sets all differ."""
     entries = sets.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("panel"), F.count("*").alias("n_rows")
+        F.min("doc_id").alias("panel"), F.count("*").alias("n_targets")
     )
     shared = scratch.materialize(
-        lookup_join(entries, scratch.materialize(buckets.where("n_rows > 1")), "bucket")
+        lookup_join(entries, scratch.materialize(buckets.where("n_targets > 1")), "bucket")
     )
     candidates = scratch.materialize(shared.select("doc_id").distinct())
     texts = scratch.materialize(docs.join(candidates, "doc_id", "left_semi").distinct())
@@ -134,7 +134,7 @@ def _link_sets(sets: DataFrame, docs: DataFrame, rule: Similarity, scratch: Scra
         _with_group(sets.join(candidates, "doc_id", "left_semi").drop("buckets", "set_key"), roots)
     )
     unsettled = scratch.materialize(_unsettled_entries(shared.drop("panel"), members, scratch))
-    tiles = in_tiles(unsettled, "doc_id", TILE_ROWS)
+    tiles = in_tiles(unsettled.where("asks"), unsettled, "doc_id", TILE_ROWS)
     close = tiles.mapInArrow(partial(_screen, rule), "panel long, doc_id long")
     probes = _in_slices(close, scratch)
     if probes.isEmpty():

@@ -5,8 +5,9 @@ Then, pass by pass, the neighbours and reverse neighbours of each vector meet an
 each other, which joins every vector to its neighbours' neighbours.
 
 A list is *saturated* when all its entries are links, since more may lie beyond it, and its capacity
-then doubles. A vector that saturates the largest capacity is *crowded*. Its links are counted
-exactly, tile by tile, against its whole component, so a dense cluster's pairs are never listed.
+then doubles. A vector that saturates the largest capacity is *crowded*. Its links in its whole
+component are counted exactly, but never listed: those within the component's tight *core* follow
+from the triangle inequality, and the others are counted tile by tile.
 
 After each pass, the links found for a sample are audited against an exact scan. The search ends
 when a pass adds next to nothing and the recall suffices; if it does not, new cells are drawn.
@@ -14,6 +15,7 @@ when a pass adds next to nothing and the recall suffices; if it does not, new ce
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +24,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendscope.llm.arrays import list_array, mix, opens_run, owners, ranges, run_offsets
@@ -307,12 +309,12 @@ def _groups(
 ) -> DataFrame:
     roots = connected_components(links.select("vec_id", "other"), scratch).toDF("id", "root")
     points = scratch.materialize(
-        graph.join(roots, "id", "left").selectExpr(
-            "id", "digest", "copies", "embedding", "nvl(root, id) scope", f"bar = {CLOSED} asks"
-        )
+        graph.join(roots, "id", "left")
+        .withColumns({"scope": F.coalesce("root", "id"), "crowded": F.col("bar") == CLOSED})
+        .select("id", "digest", "copies", "embedding", "scope", "crowded")
     )
 
-    roomy = points.where("NOT asks").select("id", "copies")
+    roomy = points.where("NOT crowded").select("id", "copies")
     listed = (
         links.selectExpr("stack(2, vec_id, other, other, vec_id) AS (id, other)")
         .join(roomy, "id", "left_semi")
@@ -320,13 +322,7 @@ def _groups(
         .join(roomy.toDF("other", "linked"), "other")
         .select("id", "linked")
     )
-    dense = points.groupBy("scope").agg(
-        F.count_if("asks").alias("n_queries"), F.count("*").alias("n_rows")
-    )
-    dense = lookup_join(points, scratch.materialize(dense.where("n_queries > 0")), "scope")
-    counted = in_tiles(dense.drop("digest"), "id", TILE_ROWS).mapInArrow(
-        partial(_count_links, search.min_cosine), "id long, linked long"
-    )
+    counted = _crowded_links(points.drop("digest"), search.min_cosine, scratch)
     totals = listed.union(counted).groupBy("id").agg(F.sum("linked").alias("linked"))
     by_digest = points.join(totals, "id", "left").selectExpr(
         "digest", "scope", "coalesce(linked, 0) + copies - 1 AS n_links"
@@ -338,14 +334,62 @@ def _groups(
     )
 
 
+def _crowded_links(points: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
+    """Rows of `id` and `linked` that add up to each vector's links with a crowded end.
+
+    Crowded vectors within half the linking angle of their mean direction form the `core`. They are
+    all linked with each other, so a tight cluster of any size needs no comparison of pairs.
+    """
+
+    def dot(left: str, right: str) -> str:
+        return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (s, x) -> s + x)"
+
+    def unit(name: str) -> Column:
+        # Scaling by the largest component first keeps the squares within range.
+        largest = f"nullif(double(greatest(array_max({name}), -array_min({name}))), 0)"
+        scaled = f"transform(array({largest}), top -> transform({name}, x -> x / top))"
+        normed = f"transform(array(sqrt({dot('v', 'v')})), norm -> transform(v, x -> x / norm))[0]"
+        return F.expr(f"transform({scaled}, v -> {normed})[0]")
+
+    centres = scratch.materialize(
+        points.where("crowded")
+        .select("scope", F.posexplode(unit("embedding")))
+        .groupBy("scope", "pos")
+        .agg(F.sum("col").alias("col"))
+        .groupBy("scope")
+        .agg(F.expr("sort_array(collect_list(struct(pos, col))).col AS centre"))
+        .withColumn("centre", unit("centre"))
+    )
+    is_central = F.expr(dot("direction", "centre")) > math.sqrt((1 + min_cosine) / 2) + 1e-9
+    dense = scratch.materialize(
+        lookup_join(points, centres, "scope")
+        .withColumn("direction", unit("embedding"))
+        .select(*points.columns, (F.col("crowded") & is_central.eqNullSafe(True)).alias("core"))
+    )
+    sizes = dense.groupBy("scope").agg(
+        F.expr("count_if(crowded) AS n_queries"),
+        F.expr("count_if(NOT core) AS n_targets"),
+        F.expr("sum(if(core, copies, 0)) AS core_copies"),
+    )
+    dense = lookup_join(dense, scratch.materialize(sizes), "scope")
+    queries, targets = dense.where("crowded AND n_targets > 0"), dense.where("NOT core")
+    tiles = in_tiles(queries, targets, "id", TILE_ROWS)
+    in_core = dense.where("core").selectExpr("id", "core_copies - copies AS linked")
+    counted = tiles.mapInArrow(partial(_count_links, min_cosine), "id long, linked long")
+    return in_core.union(counted)
+
+
 def _count_links(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a tile's links for its crowded queries, and for the targets that are not crowded."""
+    """Count a tile's links at both ends, unless the two meet again with their roles swapped."""
     for whole, offsets in whole_groups(batches, TILE):
         for start, end in pairwise(offsets):
             ((tile, vectors),) = _unit_vectors(whole[start:end])
-            ids, copies, crowded, query = columns(tile, "id", "copies", "asks", "is_query")
+            ids, copies, query = columns(tile, "id", "copies", "is_query")
+            crowded, core = columns(tile, "crowded", "core")
             linked = vectors[query] @ vectors[~query].T >= min_cosine
             linked &= ids[query][:, None] != ids[~query]
+            meet_once = core[query][:, None] | ~crowded[~query]
             counts = np.zeros(len(tile), np.int64)
-            counts[query], counts[~query] = linked @ copies[~query], copies[query] @ linked
-            yield pa.record_batch({"id": ids, "linked": counts}).filter(query | ~crowded)
+            counts[query] = linked @ copies[~query]
+            counts[~query] = copies[query] @ (linked & meet_once)
+            yield pa.record_batch({"id": ids, "linked": counts})

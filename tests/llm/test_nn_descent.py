@@ -30,8 +30,11 @@ def twins(random, count, length):
 def test_pairs_clusters_and_copies_have_all_their_links(spark, without_broadcast, monkeypatch):
     monkeypatch.setattr(nn_descent, "TILE_ROWS", 100)
     random = np.random.default_rng(0)
+    # The largest cluster has a tight core, and a halo in which not all pairs are linked.
+    spreads = [*(np.full(size, 0.1) for size in (9, 40, 65)), np.linspace(0.05, 0.22, 600)]
     clusters = [
-        random.normal(size=32) + 0.1 * random.normal(size=(size, 32)) for size in (9, 40, 65, 600)
+        random.choice([-1, 1], 32) + spread[:, None] * random.normal(size=(len(spread), 32))
+        for spread in spreads
     ]
     vectors = np.vstack([twins(random, 300, 32), *clusters])
     vectors = random.permutation(np.vstack([vectors, vectors[::50], [vectors[0]] * 100]))

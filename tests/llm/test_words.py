@@ -60,11 +60,9 @@ def test_groups_are_put_together_across_batches():
 
 
 def test_each_query_meets_each_row_in_one_small_tile(spark):
-    rows = spark.range(300).selectExpr(
-        "id", "0 AS scope", "id < 100 AS asks", "100 AS n_queries", "300 AS n_rows"
-    )
+    rows = spark.range(300).selectExpr("id", "0 AS scope", "100 AS n_queries", "300 AS n_targets")
     tiles = {}
-    for row in in_tiles(rows, "id", 20).collect():
+    for row in in_tiles(rows.where("id < 100"), rows, "id", 20).collect():
         tiles.setdefault((row.query_block, row.target_block), ([], []))[row.is_query].append(row.id)
     pairs = [(q, t) for targets, queries in tiles.values() for q in queries for t in targets]
     assert len(pairs) == len(set(pairs)) == 100 * 300

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.llm.arrays import below, binary_rows, bytes_of, mix, owners
@@ -28,9 +28,9 @@ CELLS_AT_ONCE = 2**18
 
 @dataclass(frozen=True)
 class Fingerprinter:
-    """Column functions that make and compare fingerprints of `bins * bits / 8` bytes.
+    """Makes and compares fingerprints of `bins * bits / 8` bytes.
 
-    They work row by row without a shuffle, so repeated rows, other columns and empty tables need
+    It works row by row without a shuffle, so repeated rows, other columns and empty tables need
     no care. Equal texts have equal fingerprints, whatever their spacing or the case of A to Z.
     A text shorter than a shingle is one shingle, and a text of any length is read whole. Null and
     blank texts get all zeros, which is fully like itself and unlike every other fingerprint.
@@ -64,6 +64,17 @@ class Fingerprinter:
 
         return F.arrow_udf(of_pairs, "double")(left, right)
 
+    def compare(self, rows: DataFrame, *others: str) -> DataFrame:
+        """Add the `fingerprint` of `text`, and compare it with the text columns `others`.
+
+        Each of those adds `<other>_fingerprint` and `near_<other>`. Columns of the same names are
+        replaced.
+        """
+        names = {"text": "fingerprint"} | {other: f"{other}_fingerprint" for other in others}
+        prints = {name: self.fingerprint(text) for text, name in names.items()}
+        likenesses = {f"near_{one}": self.likeness("fingerprint", names[one]) for one in others}
+        return rows.withColumns(prints).withColumns(likenesses)
+
     def minima(self, texts: pa.Array) -> np.ndarray:
         """Each text's densified bins, at full width."""
         hashes, counts = shingles(texts, self.shingle_words)

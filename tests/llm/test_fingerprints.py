@@ -7,13 +7,21 @@ import pytest
 from sendscope.llm.arrays import below, mix
 from sendscope.llm.fingerprints import Fingerprinter
 from sendscope.llm.words import shingles
-from tests.llm.corpus import LONG_TEXT_WORDS, edited, jaccard, prose, shingle_set, text_of
+from tests.llm.corpus import (
+    LONG_TEXT_WORDS,
+    edited,
+    jaccard,
+    prose,
+    shingle_set,
+    text_of,
+    with_clutter,
+)
 
 
 def likenesses(spark, pairs, printer=Fingerprinter()):
-    frame = spark.createDataFrame(pairs, "a string, b string")
-    likeness = printer.likeness(printer.fingerprint("a"), printer.fingerprint("b"))
-    return [row[0] for row in frame.select(likeness).collect()]
+    frame = spark.createDataFrame(pairs, "text string, other string")
+    compared = printer.compare(with_clutter(frame, "fingerprint", "near_other"), "other")
+    return [row.near_other for row in compared.select("near_other").collect()]
 
 
 @pytest.mark.parametrize("bits", [1, 4])

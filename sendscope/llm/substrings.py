@@ -5,6 +5,8 @@ ranks lowest by hash, so equal windows have the same one. Consecutive windows th
 minimiser form a *strand* (a super-k-mer), which travels as one string to the minimiser's bucket.
 That moves about three times the text, where single windows would move it twenty times. Each
 bucket then sorts its windows and finds the repeats on its own, comparing the words themselves.
+Buckets are large, so that the strands bound for one compress well together, and a task works
+through its bucket one *shelf* of minimisers at a time.
 
 Two things keep buckets even. Frequent phrases rank last, so that boilerplate does not draw its
 varied surroundings into one bucket. And equal strands are reduced to the earliest one both before
@@ -14,6 +16,7 @@ and after they travel, so that the copies of a passage never pile up.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -39,23 +42,25 @@ from sendscope.llm.arrays import (
 )
 from sendscope.llm.batches import columns, text_chunks, texts_of
 from sendscope.llm.words import Words, gram_hashes, in_word, locate_words, split_words
+from sendscope.session import releasing_shuffles
 from sendscope.sources.scratch import materialize
 
 # These only steer how the work is spread. Results do not depend on them.
 PHRASE_WORDS = 4
 MAX_STRAND_WINDOWS = 64
-BUCKET_BYTES = 4 * 2**20
+BUCKET_BYTES, SHELVES_PER_BUCKET = 64 * 2**20, 16
 PILE_BYTES = 16 * 2**20
 STRAND_BYTES_PER_TEXT_BYTE = 3
 SAMPLE_BYTES, MIN_SAMPLED_PHRASES, MAX_FREQUENT_PHRASES = 8 * 2**20, 8, 2**15
 FREQUENT_TABLE_SIZE = 2**20
 
-_NUMBERS = ("doc_id", "start", "n_windows")
+_NUMBERS = ("doc_id", "start", "n_windows", "shelf")
 
 
 @dataclass(frozen=True)
 class _Routing:
     window: int
+    partitions: int
     buckets: int
     frequent: np.ndarray
 
@@ -78,8 +83,11 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     def find_repeats(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _repeats_in_bucket(window, parcels)
 
+    # Where a copy goes depends on its pile, so a task that is run again must see the same order.
     return (
-        docs.mapInArrow(partial(_send_strands, routing), "bucket long, numbers binary, words binary")
+        docs.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(partial(_send_strands, routing), "bucket int, numbers binary, words binary")
+        .repartitionById(routing.partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(find_repeats, "doc_id long, start long, end long")
     )
@@ -95,15 +103,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     Rows that share an id count as one document and get the same cuts. Other columns pass through,
     except that the two counts replace columns of their names. No rows give no rows.
     """
-    cuts = repeated_spans(docs, window).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans")
-    )
+    spans = F.collect_list(F.struct("start", "end")).alias("spans")
+    with releasing_shuffles(docs.sparkSession):
+        cuts = materialize(repeated_spans(docs, window).groupBy("doc_id").agg(spans))
     added = ("n_words", "n_removed")
     names = docs.drop(*added).columns
     others = F.struct(*(f"`{name}`" for name in names if name != "text")).alias("others")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), others)
     schema = rows.select("others", "text", *(F.lit(0).cast("long").alias(n) for n in added)).schema
-    shortened = rows.join(materialize(cuts), "doc_id", "left").mapInArrow(_cut_spans, schema)
+    shortened = rows.join(cuts, "doc_id", "left").mapInArrow(_cut_spans, schema)
     restored = (name if name == "text" else F.col("others")[name].alias(name) for name in names)
     return shortened.select(*restored, *added)
 
@@ -111,9 +119,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 def _plan_routing(docs: DataFrame, window: int) -> _Routing:
     """Size the buckets from all of the text, and find the frequent phrases in a sample of it."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    buckets = math.ceil(size * STRAND_BYTES_PER_TEXT_BYTE / BUCKET_BYTES)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    routing = _Routing(window, max(buckets, 2 * partitions), np.zeros(0, np.uint64))
+    each = math.ceil(size * STRAND_BYTES_PER_TEXT_BYTE / BUCKET_BYTES / partitions)
+    routing = _Routing(window, partitions, each * partitions, np.zeros(0, np.uint64))
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -161,6 +169,7 @@ def _strands(chunk: pa.RecordBatch, routing: _Routing, is_frequent: np.ndarray)
     heads = np.repeat(runs[:-1], parts) + ranges(0, parts) * MAX_STRAND_WINDOWS
     lengths = np.diff(heads, append=len(text))
     text, first_word = text[heads], first_word[heads]
+    end_word = first_word + lengths + routing.window - 1
 
     spaced, at = _single_spaced(words)
     return pa.record_batch(
@@ -168,8 +177,9 @@ def _strands(chunk: pa.RecordBatch, routing: _Routing, is_frequent: np.ndarray)
             "doc_id": chunk["doc_id"].take(text),
             "start": first_word - words.offsets[text],
             "n_windows": lengths,
-            "words": excerpts(spaced, at[first_word], at[first_word + lengths + routing.window - 1]),
+            "words": excerpts(spaced, at[first_word], at[end_word]),
             "minimiser": lowest[first_word],
+            "shelf": (lowest[first_word] % SHELVES_PER_BUCKET).view(np.int64),
         }
     )
 
@@ -212,7 +222,7 @@ def _pack(bucket: np.ndarray, numbers: np.ndarray, words: pa.Array) -> pa.Record
     runs = list(pairwise(offsets))
     return pa.record_batch(
         {
-            "bucket": bucket[offsets[:-1]],
+            "bucket": bucket[offsets[:-1]].astype(np.int32),
             "numbers": pa.array([compress(planes[:, a:b].tobytes()) for a, b in runs], pa.binary()),
             "words": pa.array([compress(data[at[a] : at[b]]) for a, b in runs], pa.binary()),
         }
@@ -229,20 +239,22 @@ def _unpack(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeats_in_bucket(window: int, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    distinct = []
+    shelves = defaultdict(list)
     for pile in _piles(_unpack(parcels)):
-        strands = pa.concat_batches([*distinct, pile])
-        doc_id, start, n_windows = columns(strands, *_NUMBERS)
-        copy = pc.binary_length(strands["words"]).to_numpy() == 0
-        copy |= _occurs_earlier(strands["words"], doc_id, start)
-        yield _spans(doc_id[copy], start[copy], n_windows[copy], window)
-        distinct = [strands.filter(~copy)]
-    for strands in distinct:
+        for shelf in pile["shelf"].unique().to_pylist():
+            arrived = pile.filter(pc.equal(pile["shelf"], shelf))
+            strands = pa.concat_batches([*shelves[shelf], arrived])
+            doc_id, start, n_windows, _ = columns(strands, *_NUMBERS)
+            copy = pc.binary_length(strands["words"]).to_numpy() == 0
+            copy |= _occurs_earlier(strands["words"], doc_id, start)
+            yield _spans(doc_id[copy], start[copy], n_windows[copy], window)
+            shelves[shelf] = [strands.filter(~copy)]
+    for (strands,) in shelves.values():
         yield _repeated_windows(strands, window)
 
 
 def _repeated_windows(strands: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    doc_id, start, n_windows = columns(strands, *_NUMBERS)
+    doc_id, start, n_windows, _ = columns(strands, *_NUMBERS)
     words = locate_words(*bytes_of(strands["words"]))
     first_word = ranges(words.offsets[:-1], n_windows)
 

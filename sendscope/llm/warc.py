@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.operators.joins import lookup_join
+from sendscope.session import releasing_shuffles
 from sendscope.sources.scratch import Scratch
 
 LINE_END = "\r\n"
@@ -149,7 +150,8 @@ def page_id_of(record_id: Column) -> Column:
 
 def _write(headers: DataFrame, payloads: DataFrame, path: str) -> None:
     distinct = payloads.select("payload_digest", "payload").distinct()
-    distinct.write.parquet(f"{path}/payloads", compression="zstd")
+    with releasing_shuffles(payloads.sparkSession):
+        distinct.write.parquet(f"{path}/payloads", compression="zstd")
     headers.write.parquet(f"{path}/headers", compression="zstd")
 
 

@@ -7,14 +7,43 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sendscope.llm.arrays import portions, run_offsets
 
 # The working arrays for this much text still fit a processor's cache.
 CHUNK_BYTES = 2**19
 
+# Spark's own limit of 64 MB costs each task several times that outside the executor's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
+
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches unless the session has chosen. It lasts, since results are lazy."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def release_memory() -> None:
+    """Hand freed memory back, which a reused Python worker would otherwise keep for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_texts(rows: DataFrame, task: Task, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows of text, with little memory held during and after each task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with a working name."""
@@ -26,9 +55,11 @@ def add_text_columns(
 ) -> DataFrame:
     """Add the columns that `describe` gives for a batch of texts, replacing any of their names."""
 
-    def described(texts: pa.Array) -> pa.Array:
-        return describe(texts).to_struct_array()
+    def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (describe(texts).to_struct_array() for texts in batches)
+        release_memory()
 
+    prefer_small_batches(docs.sparkSession)
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
     fields = F.arrow_udf(described, schema)(F.make_valid_utf8(F.col("text").cast("string")))
     # A generator evaluates the function once, however later steps filter on its fields.
@@ -50,6 +81,19 @@ def text_chunks(
             yield batch[rows]
 
 
+def piles(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with consecutive batches joined until they reach `min_bytes`."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            pile, held, size = pa.concat_batches(held), [], 0
+            yield pile
+    if held:
+        yield pa.concat_batches(held)
+
+
 def columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
     """
     types = {"token_ids": "array<int>", "n_tokens": "long"}
     checks = {"round_trip": "boolean"} if verify else {}
-    return add_text_columns(docs, partial(encode_texts, model, verify=verify), types | checks)
+    return add_text_columns(docs, Encoder(model, verify).encode, types | checks)
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -46,25 +46,36 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     outside the vocabulary is an error.
     """
 
-    def decoded(ids: pa.Array) -> pa.Array:
-        return Decoder(model).decode(ids)
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(Decoder(model).decode, batches)
 
     return F.arrow_udf(decoded, "string")(token_ids)
 
 
-def encode_texts(model: PieceModel, texts: pa.Array, verify: bool = False) -> pa.RecordBatch:
-    """The columns that `encode` adds. The library is asked only to normalise."""
-    normalise = SentencePieceProcessor(model_proto=model.serialized).normalize
-    segmenter, decoder, parts = Segmenter(model.lattice), Decoder(model), []
-    for rows in text_portions(texts, PORTION_BYTES, PORTION_BYTES):
-        portion = texts[rows].fill_null("")
-        normalised = pa.array(normalise(portion.cast(pa.binary()).to_pylist()), pa.binary())
-        ids = _segment(model, segmenter, normalised)
-        part = {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
-        if verify:
-            part["round_trip"] = pc.equal(decoder.decode(ids), portion)
-        parts.append(pa.record_batch(part))
-    return pa.concat_batches(parts)
+class Encoder:
+    """Turns texts into the columns that `encode` adds. The library is asked only to normalise."""
+
+    def __init__(self, model: PieceModel, verify: bool = False) -> None:
+        self._model, self._verify = model, verify
+        self._tools: tuple[SentencePieceProcessor, Segmenter, Decoder] | None = None
+
+    def encode(self, texts: pa.Array) -> pa.RecordBatch:
+        # The tools are built on first use, so once in each task rather than sent to it.
+        self._tools = self._tools or (
+            SentencePieceProcessor(model_proto=self._model.serialized),
+            Segmenter(self._model.lattice),
+            Decoder(self._model),
+        )
+        (library, segmenter, decoder), parts = self._tools, []
+        for rows in text_portions(texts, PORTION_BYTES, PORTION_BYTES):
+            portion = texts[rows].fill_null("")
+            normalised = library.normalize(portion.cast(pa.binary()).to_pylist())
+            ids = _segment(self._model, segmenter, pa.array(normalised, pa.binary()))
+            part = {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
+            if self._verify:
+                part["round_trip"] = pc.equal(decoder.decode(ids), portion)
+            parts.append(pa.record_batch(part))
+        return pa.concat_batches(parts)
 
 
 def _segment(model: PieceModel, segmenter: Segmenter, normalised: pa.Array) -> pa.Array:

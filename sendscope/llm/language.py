@@ -22,6 +22,7 @@ from sendscope.llm.batches import (
     TERMS,
     add_text_columns,
     as_terms,
+    map_texts,
     sum_terms,
     text_portions,
 )
@@ -168,7 +169,7 @@ def _unit_tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def _inverse_document_frequencies(rows: DataFrame, ngrams: NGrams) -> np.ndarray:
-    terms = rows.select("text").mapInArrow(partial(_count_documents, ngrams), TERMS)
+    terms = map_texts(rows.select("text"), partial(_count_documents, ngrams), TERMS)
     sums = sum_terms(terms, ngrams.size + 1)
     return (1 + np.log((1 + sums[-1]) / (1 + sums[:-1]))).astype(np.float32)
 

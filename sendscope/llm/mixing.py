@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendscope.llm.arrays import mix, owners, ranges
-from sendscope.llm.batches import text_chunks
+from sendscope.llm.batches import map_texts, text_chunks
 from sendscope.llm.words import SEPARATORS, split_words
 from sendscope.operators.joins import null_safe_join
 from sendscope.operators.running import running_total
@@ -121,7 +121,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
         _doc_key(), *map(F.expr, ("bigint(doc_id)", "string(source)", "string(text)"))
     ).toDF("doc_key", "doc_id", "source", "text")
     with Scratch(spark) as scratch:
-        sized = keyed.mapInArrow(_measure, "doc_key binary, doc_id long, source string, size long")
+        sized = map_texts(keyed, _measure, "doc_key binary, doc_id long, source string, size long")
         sized = scratch.materialize(sized.distinct())
         sources = _source_targets(sized, recipe)
         documents = materialize(

@@ -26,7 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.llm.arrays import binary_rows, list_array, mix, offsets_of, owners, portions, ranges
-from sendscope.llm.batches import TILE, columns, in_tiles, text_chunks, texts_of, whole_groups
+from sendscope.llm.batches import (
+    TILE,
+    columns,
+    in_tiles,
+    map_texts,
+    text_chunks,
+    texts_of,
+    whole_groups,
+)
 from sendscope.llm.superminhash import (
     band_keys,
     max_sketch_distance,
@@ -84,7 +92,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     docs = texts_of(docs).where("doc_id IS NOT NULL")
     with Scratch(docs.sparkSession) as scratch:
         schema = "doc_id long, n_shingles long, set_key binary, buckets array<long>, sketch binary"
-        signed = docs.mapInArrow(partial(_sign, rule), schema)
+        signed = map_texts(docs, partial(_sign, rule), schema)
         signed = scratch.materialize(signed.withColumn("set_key", F.hex("set_key")))
         alike = [F.first(name).alias(name) for name in ("n_shingles", "buckets", "sketch")]
         by_set = signed.where("n_shingles > 0").groupBy("set_key")
@@ -190,12 +198,9 @@ def _confirmed_links(
     roles = seats.withColumn("is_probe", F.lit(False)).unionByName(
         probes.withColumn("is_probe", F.lit(True))
     )
-    return (
-        roles.join(texts, "doc_id")
-        .repartition("panel", "slice")
-        .sortWithinPartitions("panel", "slice", "is_probe")
-        .mapInArrow(partial(_confirm, rule), "node long, root long")
-    )
+    slices = roles.join(texts, "doc_id").repartition("panel", "slice")
+    panels_first = slices.sortWithinPartitions("panel", "slice", "is_probe")
+    return map_texts(panels_first, partial(_confirm, rule), "node long, root long")
 
 
 def _sign(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

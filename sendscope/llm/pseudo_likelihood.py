@@ -27,6 +27,8 @@ from sendscope.llm.batches import (
     TERMS,
     add_text_columns,
     as_terms,
+    map_texts,
+    piles,
     sum_terms,
     text_chunks,
     text_portions,
@@ -108,7 +110,7 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
     """
     texts = docs.select(F.col("text").cast("string")).dropna()
     counted = (
-        texts.mapInArrow(_count_words, "word long, n long")
+        map_texts(texts, _count_words, "word long, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.col("word") != _ALL_WORDS, F.desc("n"), "word")
@@ -123,7 +125,7 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
     passes, size = training.passes_per_epoch, len(network.weights)
     for number in range(training.epochs * passes):
         share = texts.where(F.pmod(F.xxhash64("text"), passes) == number % passes)
-        terms = share.mapInArrow(partial(_train, model, training, number), TERMS)
+        terms = map_texts(share, partial(_train, model, training, number), TERMS)
         change, byte_counts, examples = np.split(sum_terms(terms, size + 257), [size, size + 256])
         weights = network.weights + change / max(examples.item(), 1)
         network = replace(network, weights=weights.astype(np.float32))
@@ -143,7 +145,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
 
 def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[Words]]:
-    for pool in text_chunks(batches, POOL_BYTES, POOL_BYTES):
+    for pool in piles(batches, POOL_BYTES):
         yield (split_words(chunk["text"], fold_case=True) for chunk in text_chunks([pool]))
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -40,7 +40,7 @@ from sendscope.llm.arrays import (
     ranges,
     run_offsets,
 )
-from sendscope.llm.batches import columns, text_chunks, texts_of
+from sendscope.llm.batches import columns, map_texts, piles, release_memory, text_chunks, texts_of
 from sendscope.llm.words import Words, gram_hashes, in_word, locate_words, split_words
 from sendscope.session import releasing_shuffles
 from sendscope.sources.scratch import materialize
@@ -81,12 +81,13 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     routing = _plan_routing(docs, window)
 
     def find_repeats(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _repeats_in_bucket(window, parcels)
+        yield from _repeats_in_bucket(window, parcels)
+        release_memory()
 
     # Where a copy goes depends on its pile, so a task that is run again must see the same order.
+    docs = docs.sortWithinPartitions("doc_id", "text")
     return (
-        docs.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_send_strands, routing), "bucket int, numbers binary, words binary")
+        map_texts(docs, partial(_send_strands, routing), "bucket int, numbers binary, words binary")
         .repartitionById(routing.partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(find_repeats, "doc_id long, start long, end long")
@@ -111,7 +112,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     others = F.struct(*(f"`{name}`" for name in names if name != "text")).alias("others")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), others)
     schema = rows.select("others", "text", *(F.lit(0).cast("long").alias(n) for n in added)).schema
-    shortened = rows.join(cuts, "doc_id", "left").mapInArrow(_cut_spans, schema)
+    shortened = map_texts(rows.join(cuts, "doc_id", "left"), _cut_spans, schema)
     restored = (name if name == "text" else F.col("others")[name].alias(name) for name in names)
     return shortened.select(*restored, *added)
 
@@ -145,7 +146,8 @@ def _send_strands(routing: _Routing, batches: Iterator[pa.RecordBatch]) -> Itera
     """Cut texts into strands, and pack each pile of them into one parcel per bucket."""
     is_frequent = np.zeros(FREQUENT_TABLE_SIZE, bool)
     is_frequent[below(routing.frequent, FREQUENT_TABLE_SIZE)] = True
-    for pile in _piles(_strands(chunk, routing, is_frequent) for chunk in text_chunks(batches)):
+    strands = (_strands(chunk, routing, is_frequent) for chunk in text_chunks(batches))
+    for pile in piles(strands, PILE_BYTES):
         # A later copy needs no more judging. It goes without its words, to any bucket.
         copy = _occurs_earlier(pile["words"], *columns(pile, "doc_id", "start"))
         minimiser, doc_id, start = columns(pile, "minimiser", "doc_id", "start")
@@ -200,18 +202,6 @@ def _single_spaced(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return data[keep], offsets_of(words.ends - words.starts + 1)
 
 
-def _piles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= PILE_BYTES:
-            pile, held, size = pa.concat_batches(held), [], 0
-            yield pile
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _pack(bucket: np.ndarray, numbers: np.ndarray, words: pa.Array) -> pa.RecordBatch:
     """One compressed parcel for each run of `bucket`."""
     compress = zstandard.ZstdCompressor(level=1).compress
@@ -240,7 +230,7 @@ def _unpack(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeats_in_bucket(window: int, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shelves = defaultdict(list)
-    for pile in _piles(_unpack(parcels)):
+    for pile in piles(_unpack(parcels), PILE_BYTES):
         for shelf in pile["shelf"].unique().to_pylist():
             arrived = pile.filter(pc.equal(pile["shelf"], shelf))
             strands = pa.concat_batches([*shelves[shelf], arrived])

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from sendscope.llm.encoding import Decoder, decode, encode, encode_texts
+from sendscope.llm.encoding import Decoder, Encoder, decode, encode
 from sendscope.llm.piece_model import load_piece_model
 from sendscope.llm.queries import encoded_documents, read_table, standard_piece_model
 from sendscope.llm.viterbi import Segmenter
@@ -31,7 +31,7 @@ def library(model):
 
 
 def ids_of(model, texts):
-    return encode_texts(model, pa.array(texts))["token_ids"].to_pylist()
+    return Encoder(model).encode(pa.array(texts))["token_ids"].to_pylist()
 
 
 def test_the_supplied_documents(spark, sample_dir, library):
@@ -93,7 +93,8 @@ def test_odd_rows_round_trip(spark, model, library):
 
 
 def test_the_space_mark_itself_is_reported_as_lost(model):
-    assert encode_texts(model, pa.array(["a▁b"]), verify=True)["round_trip"].to_pylist() == [False]
+    encoded = Encoder(model, verify=True).encode(pa.array(["a▁b"]))
+    assert encoded["round_trip"].to_pylist() == [False]
 
 
 def test_decoding_odd_ids(model, library):

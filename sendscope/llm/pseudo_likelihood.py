@@ -35,6 +35,7 @@ from sendscope.llm.batches import (
 )
 from sendscope.llm.window_network import Adam, Shape, WindowNetwork
 from sendscope.llm.words import Words, in_word, split_words
+from sendscope.sources.scratch import Scratch
 
 RARE = 0
 
@@ -62,7 +63,7 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """`vocabulary` has the word hashes of tokens 1 onwards, and `byte_counts` the corpus's bytes."""
+    """`vocabulary` has the word hashes of tokens 1 onwards. `byte_counts` serve for spelling."""
 
     vocabulary: pd.Index
     network: WindowNetwork
@@ -109,18 +110,9 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
     little on how the rows are partitioned.
     """
     texts = docs.select(F.col("text").cast("string")).dropna()
-    counted = (
-        map_texts(texts, _count_words, "word long, n long")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.col("word") != _ALL_WORDS, F.desc("n"), "word")
-        .limit(training.vocabulary_size)
-        .toArrow()
-    )
-    words, counts = counted["word"].to_numpy(), counted["n"].to_numpy()
-    counts = np.append(counts[:1].sum() - counts[1:].sum() + 1, counts[1:])
+    vocabulary, counts = _most_frequent_words(texts, training.vocabulary_size)
     network = WindowNetwork.untrained(counts, training.shape, training.seed)
-    model = MaskedModel(pd.Index(words[1:]), network, np.zeros(256))
+    model = MaskedModel(vocabulary, network, np.zeros(256))
 
     passes, size = training.passes_per_epoch, len(network.weights)
     for number in range(training.epochs * passes):
@@ -144,6 +136,21 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return scored.withColumn("score", F.try_divide("pseudo_log_likelihood", "n_words"))
 
 
+def _most_frequent_words(texts: DataFrame, size: int) -> tuple[pd.Index, np.ndarray]:
+    """The hashes of the top `size` - 1 words, and the counts of all others and of each of them."""
+    counted = map_texts(texts, _count_words, "word long, n long").groupBy("word")
+    with Scratch(texts.sparkSession) as scratch:
+        counted = scratch.materialize(counted.agg(F.sum("n").alias("n")))
+        # A floor from a histogram by powers of two keeps partitions from each offering a full list.
+        histogram = counted.groupBy(F.length(F.bin("n")).alias("bits")).count().collect()
+        enough = (low for low, _ in histogram if sum(n for b, n in histogram if b >= low) >= size)
+        frequent = counted.where(F.col("n") >= 2 ** (max(enough, default=1) - 1))
+        ranked = frequent.orderBy(F.col("word") != _ALL_WORDS, F.desc("n"), "word")
+        top = ranked.limit(size).toArrow()
+    words, counts = top["word"].to_numpy(), top["n"].to_numpy()
+    return pd.Index(words[1:]), np.append(counts[:1].sum() - counts[1:].sum() + 1, counts[1:])
+
+
 def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[Words]]:
     for pool in piles(batches, POOL_BYTES):
         yield (split_words(chunk["text"], fold_case=True) for chunk in text_chunks([pool]))

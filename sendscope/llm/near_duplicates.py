@@ -49,7 +49,7 @@ from sendscope.sources.scratch import Scratch, materialize
 
 # These only cut the work into pieces. Results do not depend on them.
 PROBES_PER_SLICE = 64
-PANEL_DOCUMENTS, PANEL_SHINGLES = 128, 200_000
+PANEL_SHINGLES = 50_000
 TILE_ROWS = 512
 PAIRS_AT_ONCE = 2**16
 
@@ -178,7 +178,7 @@ def _unsettled_entries(shared: DataFrame, members: DataFrame, scratch: Scratch)
         .agg(F.expr("max(struct(n, group)).group AS main"), F.expr("sum(n) - max(n) AS n_queries"))
         .where("n_queries > 0")
     )
-    panels = F.greatest(F.count("*") / PANEL_DOCUMENTS, F.sum("n_shingles") / PANEL_SHINGLES)
+    panels = F.sum("n_shingles") / PANEL_SHINGLES
     split_groups = members.groupBy("group").agg(F.ceil(panels).alias("panels")).where("panels > 1")
     seated = lookup_join(members, split_groups, "group", "left").withColumn(
         "panel", F.expr("xxhash64(group, pmod(hash(doc_id), coalesce(panels, 1)))")

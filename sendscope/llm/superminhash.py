@@ -22,23 +22,36 @@ def superminhash(elements: np.ndarray, counts: np.ndarray, slots: int) -> np.nda
     element gives each rank only once, slots are negatively correlated and estimates vary less
     than MinHash's. All elements advance one rank at a time. A set stops as soon as its slots are
     all taken, since no later rank can win. An empty set's slots stay `UNSET`.
+
+    The first rank needs no stored shuffle, and it fills every large set. So shuffles, at `slots`
+    bytes an element, are kept only for small sets, however long a text is.
     """
     signatures = np.full((len(counts), slots), UNSET)
+    owner, open_sets = owners(counts), np.flatnonzero(counts)
+
+    def offer(rank: int, slot: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """Enter the open sets' values of one rank, and tell which of them still lack a slot."""
+        values = (draws & 0xFFFFFFFF) | np.uint64(rank << 32)
+        np.minimum.at(signatures.ravel(), owner * slots + slot, values)
+        return signatures[open_sets].max(axis=1) == UNSET
+
+    salts = mix(np.arange(slots))
+    draws = mix(elements ^ salts[0])
+    unfilled = offer(0, below(draws, slots), draws)
+    going_on = np.repeat(unfilled, counts[open_sets])
+    elements, owner, open_sets = elements[going_on], owner[going_on], open_sets[unfilled]
+
     shuffles = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), len(elements))
-    shuffle_at, owner = np.arange(len(elements)) * slots, owners(counts)
-    open_sets = np.flatnonzero(counts)
-    for rank, salt in enumerate(mix(np.arange(slots))):
+    shuffle_at = np.arange(len(elements)) * slots
+    shuffles[shuffle_at + below(draws[going_on], slots)] = 0
+    for rank in range(1, slots):
         if not len(open_sets):
             break
-        draws = mix(elements ^ salt)
+        draws = mix(elements ^ salts[rank])
         here = shuffle_at + rank
         there = here + below(draws, slots - rank)
-        slot = shuffles[there]
+        unfilled = offer(rank, shuffles[there], draws)
         shuffles[there] = shuffles[here]
-        offers = (draws & 0xFFFFFFFF) | np.uint64(rank << 32)
-        np.minimum.at(signatures.ravel(), owner * slots + slot, offers)
-
-        unfilled = signatures[open_sets].max(axis=1) == UNSET
         if not unfilled.all():
             going_on = np.repeat(unfilled, counts[open_sets])
             elements, shuffle_at, owner = elements[going_on], shuffle_at[going_on], owner[going_on]

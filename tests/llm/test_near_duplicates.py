@@ -1,5 +1,6 @@
 """Near-duplicate groups equal those of comparing all pairs."""
 
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -47,6 +48,19 @@ def test_early_stopping_gives_the_signature_of_full_permutations():
     assert (superminhash(elements, counts, slots) == expected).all()
 
 
+def test_a_huge_set_is_signed_without_a_shuffle_for_each_element():
+    counts = np.array([3, 1_000_000])
+    elements = mix(np.arange(counts.sum()))
+    tracemalloc.start()
+    try:
+        signatures = superminhash(elements, counts, Similarity().slots)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (signatures != UNSET).all()
+    assert peak < 8 * elements.nbytes
+
+
 def test_small_sets_vary_less_than_under_minhash():
     pool = mix(np.arange(1000 * 30)).reshape(1000, 30)
     left, right = (

@@ -125,7 +125,8 @@ def in_tiles(queries: DataFrame, targets: DataFrame, row_id: str, block_rows: in
 
     Both have the same columns, among them `scope` and the scope's `n_queries` and `n_targets`.
     Every query meets every target of its scope in exactly one tile. The result is sorted by `TILE`
-    within partitions, and a tile's targets come before the rows that have `is_query` set.
+    within partitions, and a tile's targets come before the rows that have `is_query` set. Rows
+    that share a `row_id` share a block, so the caller must have bounded their number.
     """
 
     def side(is_query: bool, own: str, other: str) -> DataFrame:

@@ -142,7 +142,9 @@ def _link_sets(sets: DataFrame, docs: DataFrame, rule: Similarity, scratch: Scra
         _with_group(sets.join(candidates, "doc_id", "left_semi").drop("buckets", "set_key"), roots)
     )
     unsettled = scratch.materialize(_unsettled_entries(shared.drop("panel"), members, scratch))
-    tiles = in_tiles(unsettled.where("asks"), unsettled, "doc_id", TILE_ROWS)
+    # A panel's members stay in one block, so that a query names the panel once for each bucket.
+    queries = unsettled.where("asks").withColumn("unit", F.col("doc_id"))
+    tiles = in_tiles(queries, unsettled.withColumn("unit", F.col("panel")), "unit", TILE_ROWS)
     close = tiles.mapInArrow(partial(_screen, rule), "panel long, doc_id long")
     probes = _in_slices(close, scratch)
     if probes.isEmpty():
@@ -229,7 +231,7 @@ def _screen(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         size, group, asks, is_query = columns(batch, "n_shingles", "group", "asks", "is_query")
         doc_id, panel = columns(batch, "doc_id", "panel")
         bits = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64)
-        bits = bits.reshape(len(batch), -1)
+        bits = np.asfortranarray(bits.reshape(len(batch), -1))
         tile, queries = owners(np.diff(offsets)), np.flatnonzero(is_query)
         n_targets = np.bincount(tile[~is_query], minlength=len(offsets))[tile[queries]]
         for some in portions(n_targets, PAIRS_AT_ONCE):
@@ -240,7 +242,7 @@ def _screen(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             wanted = ~asks[target] | (group[target] < group[query])
             wanted &= 100 * np.minimum(*sizes) >= rule.min_percent * np.maximum(*sizes)
             query, target = query[wanted], target[wanted]
-            close = sketch_distances(bits[query], bits[target]) <= limit
+            close = sketch_distances(bits, query, target) <= limit
             query, target = query[close], target[close]
             found = {"panel": panel[target], "doc_id": doc_id[query]}
             distinct = pa.table(found).group_by(list(found), use_threads=False).aggregate([])
@@ -256,18 +258,33 @@ class _Entrant(NamedTuple):
 
 
 class _Panel:
-    """An inverted index of some documents of one group."""
+    """An inverted index of some documents of one group.
+
+    For the `usual` shingles, which most of them have, it lists who lacks them instead of who has
+    them. So a probe's exact overlaps cost only as much as the members differ from each other.
+    """
 
     def __init__(self, members: list[_Entrant]) -> None:
         self.ids = np.array([member.doc_id for member in members])
         self.sizes = np.array([len(member.shingles) for member in members])
         shingles = np.concatenate([member.shingles for member in members])
-        order = shingles.argsort(kind="stable")
-        self.shingles, self.holders = shingles[order], owners(self.sizes)[order]
+        distinct, place, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        is_usual = 2 * counts > len(members)
+        self.usual, holder, rare = distinct[is_usual], owners(self.sizes), ~is_usual[place]
+
+        lacking = np.ones((len(self.usual), len(members)), bool)
+        lacking[offsets_of(is_usual)[place[~rare]], holder[~rare]] = False
+        lacked, lacker = lacking.nonzero()
+        listed = np.append(shingles[rare], self.usual[lacked])
+        order = listed.argsort()
+        self.listed, self.members = listed[order], np.append(holder[rare], lacker)[order]
+        self.signs = np.where(order < rare.sum(), 1.0, -1.0)
 
     def partners(self, shingles: np.ndarray, min_percent: int) -> np.ndarray:
-        first, last = (self.shingles.searchsorted(shingles, side) for side in ("left", "right"))
-        common = np.bincount(self.holders[ranges(first, last - first)], minlength=len(self.ids))
+        first, last = (self.listed.searchsorted(shingles, side) for side in ("left", "right"))
+        met = ranges(first, last - first)
+        common = np.bincount(self.members[met], self.signs[met], len(self.ids))
+        common += len(np.intersect1d(self.usual, shingles, assume_unique=True))
         return self.ids[100 * common >= min_percent * (self.sizes + len(shingles) - common)]
 
 

@@ -71,10 +71,12 @@ def sketches(signatures: np.ndarray) -> np.ndarray:
     return np.packbits(np.hstack([low & 1, low & 2]), axis=1).view(np.uint64)
 
 
-def sketch_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """In how many slots the sketches differ, row by row."""
-    first, second = np.hsplit(left ^ right, 2)
-    return np.bitwise_count(first | second).sum(axis=1)
+def sketch_distances(bits: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many slots the sketches in the rows `left` and `right` of `bits` differ."""
+    distances = np.zeros(len(left), np.uint32)
+    for first, second in zip(*np.split(bits.T, 2), strict=True):
+        distances += np.bitwise_count((first[left] ^ first[right]) | (second[left] ^ second[right]))
+    return distances
 
 
 def max_sketch_distance(similarity: float, slots: int) -> float:

@@ -73,7 +73,7 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """`doc_id`, `start` and `end`: word ranges covered by windows that also start earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Words count
-    from 0, `end` is exclusive, and ranges may overlap.
+    from 0, `end` is exclusive, and ranges may overlap or come more than once.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
@@ -94,6 +94,12 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     )
 
 
+def spans_by_document(docs: DataFrame, window: int = 20) -> DataFrame:
+    """`doc_id` and its distinct `spans`, whose number is bounded however often its row repeats."""
+    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    return repeated_spans(docs, window).groupBy("doc_id").agg(spans)
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """`docs` with the repeated words cut from `text`, plus `n_words` and `n_removed`.
 
@@ -104,9 +110,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     Rows that share an id count as one document and get the same cuts. Other columns pass through,
     except that the two counts replace columns of their names. No rows give no rows.
     """
-    spans = F.collect_list(F.struct("start", "end")).alias("spans")
     with releasing_shuffles(docs.sparkSession):
-        cuts = materialize(repeated_spans(docs, window).groupBy("doc_id").agg(spans))
+        cuts = materialize(spans_by_document(docs, window))
     added = ("n_words", "n_removed")
     names = docs.drop(*added).columns
     others = F.struct(*(f"`{name}`" for name in names if name != "text")).alias("others")

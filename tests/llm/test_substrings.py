@@ -66,5 +66,14 @@ def test_layout_other_columns_and_odd_rows_are_kept(spark):
     )
 
 
+def test_a_much_repeated_row_gathers_no_more_spans_than_it_has_words(spark):
+    passage, own_part = text_of("shared", 60), text_of("own", 30)
+    docs = docs_frame(spark, [(1, passage), *[(2, f"{passage} {own_part}")] * 3000])
+    ((doc_id, spans),) = substrings.spans_by_document(docs).collect()
+    assert doc_id == 2 and len(spans) <= 60 < substrings.repeated_spans(docs).count()
+    cut = remove_repeated_passages(docs).groupBy("doc_id", "text", "n_removed").count()
+    assert sorted(cut.collect()) == [(1, passage, 0, 1), (2, own_part, 60, 3000)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(docs_frame(spark, [])).isEmpty()

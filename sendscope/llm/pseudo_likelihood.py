@@ -1,12 +1,17 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
 Every word is predicted from its neighbours on both sides, and the log-probabilities are summed.
-The model is learned from the whole corpus. Spark counts all words to choose the vocabulary. Then,
+The model is learned from the whole corpus. Spark counts all words and keeps every one. Then,
 pass by pass, each task trains a copy of the network on its own documents, and Spark averages the
 copies' changes. Each document is used in exactly one pass of an epoch.
 
-Words ignore the case of A to Z. A word outside the vocabulary is predicted as the token `RARE` and
-then spelled out byte by byte, so that a text of rare words does not pass for a likely one.
+The most frequent words have a token of their own in the network. Any other word, as target and as
+context, has the token of its class, which follows from its last two bytes. Its probability is that
+of its class times its share of the class. The counts for that stay in a Spark table, which grows
+with the corpus and is joined for scoring.
+
+Words ignore the case of A to Z. Each class sets aside as much for words that the corpus lacks as it
+has words seen once, and divides that among them by their spelling, byte by byte.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendscope.llm.arrays import owners
+from sendscope.llm.arrays import below, list_array, mix, offsets_of, owners
 from sendscope.llm.batches import (
     CHUNK_BYTES,
     TERMS,
@@ -35,23 +40,31 @@ from sendscope.llm.batches import (
 )
 from sendscope.llm.window_network import Adam, Shape, WindowNetwork
 from sendscope.llm.words import Words, in_word, split_words
-from sendscope.sources.scratch import Scratch
+from sendscope.operators.joins import lookup_join
+from sendscope.sources.scratch import Scratch, materialize, scratch_path
 
-RARE = 0
+# Tokens below this number are classes, and the others are single words.
+CLASSES = 1024
 
 # Words are counted, and training examples shuffled, within this much text at a time.
 POOL_BYTES = 16 * 2**20
 WORDS_AT_ONCE = 1024
 
-# The hash under which the number of all words is counted along with the single words.
-_ALL_WORDS = 0
+_CLASS_OF_ENDING = below(mix(np.arange(256 * 256)), CLASSES).astype(np.int32).reshape(256, 256)
+_SPACE = ord(" ")
+_DIGEST = "_text_digest"
 
 
 @dataclass(frozen=True)
 class Training:
-    """How to learn. `mask_rate` is the share of each document's words used as targets."""
+    """How to learn.
+
+    Attributes:
+        own_tokens: How many words have a token of their own, instead of their class's.
+        mask_rate: The share of each document's words used as targets.
+    """
 
-    vocabulary_size: int = 10_000
+    own_tokens: int = 10_000
     shape: Shape = Shape()
     epochs: int = 1
     passes_per_epoch: int = 3
@@ -63,36 +76,57 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """`vocabulary` has the word hashes of tokens 1 onwards. `byte_counts` serve for spelling."""
+    """A network over tokens, and the counts that tell the words of a class apart.
+
+    Attributes:
+        frequent: The word hashes of the tokens from `CLASSES` onwards.
+        vocabulary_path: A table of every `word` hash of the corpus with its count `n`.
+        class_counts: How often each class occurs, including its `unseen_counts`.
+        byte_counts: How often each byte occurs, for spelling unseen words.
+    """
 
-    vocabulary: pd.Index
+    frequent: pd.Index
+    vocabulary_path: str
+    class_counts: np.ndarray
+    unseen_counts: np.ndarray
     network: WindowNetwork
     byte_counts: np.ndarray
 
-    def tokens(self, words: Words) -> np.ndarray:
-        return self.vocabulary.get_indexer(words.hashes().view(np.int64)) + 1
+    def tokens(self, words: Words, hashes: np.ndarray | None = None) -> np.ndarray:
+        hashes = words.hashes() if hashes is None else hashes
+        own = self.frequent.get_indexer(hashes.view(np.int64)).astype(np.int32)
+        return np.where(own < 0, _classes(words), own + CLASSES)
 
     def score(self, texts: pa.Array) -> pa.RecordBatch:
+        """Each text's sum, short of one term for each of its words `in_classes`.
+
+        That term is the logarithm of the word's count, or `if_unseen` if it has none.
+        """
         portions = text_portions(texts, CHUNK_BYTES, CHUNK_BYTES)
         return pa.concat_batches([self._score(texts[rows]) for rows in portions])
 
     def _score(self, texts: pa.Array) -> pa.RecordBatch:
         words = split_words(texts, fold_case=True)
-        tokens, text = self.tokens(words), owners(words.counts)
+        hashes = words.hashes().view(np.int64)
+        tokens, text = self.tokens(words, hashes), owners(words.counts)
         contexts = self.network.contexts(tokens, words.counts, np.arange(len(tokens)))
         scores = np.zeros(len(tokens))
         for start in range(0, len(tokens), WORDS_AT_ONCE):
             some = slice(start, start + WORDS_AT_ONCE)
             scores[some] = self.network.log_probabilities(contexts[some], tokens[some])
 
-        rare = np.flatnonzero(tokens == RARE)
+        classed = np.flatnonzero(tokens < CLASSES)
+        scores[classed] -= np.log(self.class_counts)[tokens[classed]]
         spelled = np.cumulative_sum(self._byte_scores()[words.data], include_initial=True)
-        scores[rare] += spelled[words.ends[rare] + 1] - spelled[words.starts[rare]]
+        if_unseen = spelled[words.ends[classed] + 1] - spelled[words.starts[classed]]
+        if_unseen += np.log(self.unseen_counts / self._spelled_shares())[tokens[classed]]
+        entries = pa.record_batch({"word": hashes[classed], "if_unseen": np.float32(if_unseen)})
+        offsets = offsets_of(np.bincount(text[classed], minlength=len(texts)))
         return pa.record_batch(
             {
                 "n_words": words.counts,
-                "n_rare": np.bincount(text[rare], minlength=len(texts)),
                 "pseudo_log_likelihood": np.bincount(text, scores, len(texts)).astype(float),
+                "in_classes": list_array(entries.to_struct_array(), offsets),
             }
         )
 
@@ -101,18 +135,31 @@ class MaskedModel:
         counts, ends_word = self.byte_counts + 1.0, ~in_word(np.arange(256))
         return np.log(np.where(ends_word, counts[ends_word].sum(), counts) / counts.sum())
 
+    def _spelled_shares(self) -> np.ndarray:
+        """The chance that spelling at random gives a word of each class."""
+        every = np.arange(256)
+        chances = np.exp(self._byte_scores()) * (in_word(every) | (every == _SPACE))
+        return np.bincount(_CLASS_OF_ENDING.ravel(), np.outer(chances, chances).ravel())
+
 
 def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Learn from the `text` of all rows. Only the vocabulary and the weights are fetched.
+    """Learn from the `text` of all rows. Only the tokens' counts and the weights are fetched.
 
     Null and blank texts add nothing, and repeated rows count as often as they occur. Without any
     words, the model can only spell. As with any data-parallel training, the weights depend a
-    little on how the rows are partitioned.
+    little on how the rows are partitioned. The vocabulary lasts until the application ends.
     """
-    texts = docs.select(F.col("text").cast("string")).dropna()
-    vocabulary, counts = _most_frequent_words(texts, training.vocabulary_size)
+    spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string")).dropna()
+    path = scratch_path(spark)
+    counted = map_texts(texts, _count_words, "word long, class int, n long").groupBy("word")
+    counted.agg(F.min("class").alias("class"), F.sum("n").alias("n")).write.parquet(path)
+    vocabulary = spark.read.parquet(path)
+    top = _most_frequent_words(vocabulary, training.own_tokens)
+    class_counts, unseen_counts = _class_counts(vocabulary, top)
+    counts = np.append(class_counts, top["n"].to_numpy())
     network = WindowNetwork.untrained(counts, training.shape, training.seed)
-    model = MaskedModel(vocabulary, network, np.zeros(256))
+    frequent = pd.Index(top["word"].to_numpy())
+    model = MaskedModel(frequent, path, class_counts, unseen_counts, network, np.zeros(256))
 
     passes, size = training.passes_per_epoch, len(network.weights)
     for number in range(training.epochs * passes):
@@ -121,34 +168,74 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
         change, byte_counts, examples = np.split(sum_terms(terms, size + 257), [size, size + 256])
         weights = network.weights + change / max(examples.item(), 1)
         network = replace(network, weights=weights.astype(np.float32))
-        model = MaskedModel(model.vocabulary, network, model.byte_counts + byte_counts)
+        model = replace(model, network=network, byte_counts=model.byte_counts + byte_counts)
     return model
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add `n_words`, `n_rare`, `pseudo_log_likelihood` in nats, and its mean `score` per word.
 
-    Higher is more like the corpus. Every word of every row is scored. A null or blank text has a
-    sum of 0 and a null `score`. The new columns replace any of the same name.
+    Higher is more like the corpus. Every word of every row is scored, and `n_rare` counts those
+    that the corpus lacks. A null or blank text has a sum of 0 and a null `score`. The new columns
+    replace any of the same name. `docs` is read twice, and must give the same texts both times.
     """
-    types = {"n_words": "long", "n_rare": "long", "pseudo_log_likelihood": "double"}
-    scored = add_text_columns(docs.drop("score"), model.score, types)
+    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
+    added = ("n_words", "n_rare", "pseudo_log_likelihood", "score")
+    docs = docs.drop(*added).withColumn(_DIGEST, digest)
+    types = {
+        "n_words": "long",
+        "pseudo_log_likelihood": "double",
+        "in_classes": "array<struct<word long, if_unseen float>>",
+    }
+    vocabulary = docs.sparkSession.read.parquet(model.vocabulary_path)
+    with Scratch(docs.sparkSession) as scratch:
+        # A row number travels with each word, as it is far smaller than the digest.
+        texts = scratch.materialize(
+            add_text_columns(docs.select(_DIGEST, "text"), model.score, types)
+            .drop("text")
+            .withColumn("row", F.monotonically_increasing_id())
+        )
+        terms = (
+            texts.select("row", F.inline("in_classes"))
+            .join(vocabulary.hint("shuffle_hash"), "word", "left")
+            .groupBy("row")
+            .agg(F.expr("count_if(n IS NULL) unseen"), F.expr("sum(nvl(ln(n), if_unseen)) term"))
+        )
+        sums = texts.join(terms, "row", "left").selectExpr(
+            _DIGEST,
+            "n_words",
+            "nvl(unseen, 0) AS n_rare",
+            "pseudo_log_likelihood + nvl(term, 0) AS pseudo_log_likelihood",
+        )
+        sums = materialize(sums.dropDuplicates([_DIGEST]))
+        scored = lookup_join(docs, sums, _DIGEST, "left", sample_from=texts).drop(_DIGEST)
     return scored.withColumn("score", F.try_divide("pseudo_log_likelihood", "n_words"))
 
 
-def _most_frequent_words(texts: DataFrame, size: int) -> tuple[pd.Index, np.ndarray]:
-    """The hashes of the top `size` - 1 words, and the counts of all others and of each of them."""
-    counted = map_texts(texts, _count_words, "word long, n long").groupBy("word")
-    with Scratch(texts.sparkSession) as scratch:
-        counted = scratch.materialize(counted.agg(F.sum("n").alias("n")))
-        # A floor from a histogram by powers of two keeps partitions from each offering a full list.
-        histogram = counted.groupBy(F.length(F.bin("n")).alias("bits")).count().collect()
-        enough = (low for low, _ in histogram if sum(n for b, n in histogram if b >= low) >= size)
-        frequent = counted.where(F.col("n") >= 2 ** (max(enough, default=1) - 1))
-        ranked = frequent.orderBy(F.col("word") != _ALL_WORDS, F.desc("n"), "word")
-        top = ranked.limit(size).toArrow()
-    words, counts = top["word"].to_numpy(), top["n"].to_numpy()
-    return pd.Index(words[1:]), np.append(counts[:1].sum() - counts[1:].sum() + 1, counts[1:])
+def _classes(words: Words) -> np.ndarray:
+    last_but_one = np.where(words.ends - words.starts > 1, words.data[words.ends - 2], _SPACE)
+    return _CLASS_OF_ENDING[last_but_one, words.data[words.ends - 1]]
+
+
+def _most_frequent_words(vocabulary: DataFrame, size: int) -> pa.Table:
+    # A floor from a histogram by powers of two keeps partitions from each offering a full list.
+    histogram = vocabulary.groupBy(F.length(F.bin("n")).alias("bits")).count().collect()
+    enough = (low for low, _ in histogram if sum(n for b, n in histogram if b >= low) >= size)
+    frequent = vocabulary.where(F.col("n") >= 2 ** (max(enough, default=1) - 1))
+    return frequent.orderBy(F.desc("n"), "word").limit(size).toArrow()
+
+
+def _class_counts(vocabulary: DataFrame, top: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each class's count without the `top` words, and the part of it that is for unseen words."""
+
+    def by_class(rows: pa.Table, values: np.ndarray) -> np.ndarray:
+        return np.bincount(rows["class"].to_numpy(), values, CLASSES)
+
+    sums = (F.sum("n").alias("total"), F.expr("count_if(n = 1) AS once"))
+    classes, n_top = vocabulary.groupBy("class").agg(*sums).toArrow(), top["n"].to_numpy()
+    seen = by_class(classes, classes["total"].to_numpy()) - by_class(top, n_top)
+    unseen = by_class(classes, classes["once"].to_numpy()) - by_class(top, n_top == 1) + 1
+    return seen + unseen, unseen
 
 
 def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[Words]]:
@@ -158,11 +245,12 @@ def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[Words]]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pool in _pools(batches):
-        hashes = np.concatenate([words.hashes() for words in pool]).view(np.int64)
-        words, counts = np.unique(hashes, return_counts=True)
-        yield pa.record_batch(
-            {"word": np.append(words, _ALL_WORDS), "n": np.append(counts, len(hashes))}
-        )
+        chunks = ((words.hashes().view(np.int64), _classes(words)) for words in pool)
+        hashes, classes = map(np.concatenate, zip(*chunks, strict=True))
+        index, words = pd.factorize(hashes)
+        class_of_word = np.zeros(len(words), np.int32)
+        class_of_word[index] = classes
+        yield pa.record_batch({"word": words, "class": class_of_word, "n": np.bincount(index)})
 
 
 def _train(

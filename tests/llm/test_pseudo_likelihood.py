@@ -93,6 +93,20 @@ def test_training_helps_on_held_out_supplied_documents(spark, sample_dir):
     assert with_context > without + 0.1
 
 
+def test_words_beyond_the_most_frequent_keep_their_counts_and_their_context(spark):
+    common = [" ".join(f"w{n}" for n in range(at, at + 100)) for at in range(0, 10_000, 100)]
+    # The first two words have the same letters and the same ending, so only their counts differ.
+    texts = ["abing", "baing", "left right", "right left", "unseen"]
+    corpus = common * 31 + ["abing"] * 6 + ["baing"] + ["left right"] * 30
+    trained = fit_masked_model(docs_frame(spark, enumerate(corpus)), Training(mask_rate=1.0))
+    scored = score_documents(docs_frame(spark, enumerate(texts)), trained).orderBy("doc_id")
+    rows = scored.collect()
+    often, once, in_order, swapped, unseen = (row.score for row in rows)
+    assert [row.n_rare for row in rows] == [0, 0, 0, 0, 1]
+    assert often - once == pytest.approx(np.log(6), abs=1e-4)
+    assert in_order > swapped and once > unseen
+
+
 def test_odd_rows(spark, model):
     long = " ".join(counting(1, LONG_TEXT_WORDS))
     rows = [(1, None), (None, " "), (2, "W1 w2\tunseen"), (2, "w1 w2 unseen"), (3, long)]

@@ -5,9 +5,10 @@ Then, pass by pass, the neighbours and reverse neighbours of each vector meet an
 each other, which joins every vector to its neighbours' neighbours.
 
 A list is *saturated* when all its entries are links, since more may lie beyond it, and its capacity
-then doubles. A vector that saturates the largest capacity is *crowded*. Its links in its whole
-component are counted exactly, but never listed: those within the component's tight *core* follow
-from the triangle inequality, and the others are counted tile by tile.
+then doubles. A vector that saturates the largest capacity is *crowded*. All its links are counted
+exactly, but never listed: those within its component's tight *core* follow from the triangle
+inequality, and the others are counted tile by tile. Vectors of other components take part as
+*visitors* if they are near enough, and the components that they link are merged.
 
 After each pass, the links found for a sample are audited against an exact scan. The search ends
 when a pass adds next to nothing and the recall suffices; if it does not, new cells are drawn.
@@ -72,7 +73,7 @@ class VectorGroups:
     Attributes:
         groups: Per `vec_id`: `n_links`, `component_id` (the smallest id reached) and `kept`.
         links: `vec_id`, `other` and `cosine` from the final lists of the distinct vectors.
-        recall: The share of the audited vectors' links that their lists hold, as far as they fit.
+        recall: The share of all the audited vectors' links that their `n_links` count.
     """
 
     groups: DataFrame
@@ -103,12 +104,13 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Vec
             settled, passes = found - before <= search.tolerance * found, passes + 1
             if settled and recall >= search.min_recall:
                 break
-        if recall < search.min_recall:
-            warnings.warn(f"Recall is only {recall:.3f} after {passes} passes", stacklevel=2)
 
         links = graph.select(F.col("id").alias("vec_id"), F.inline("near"))
         links = materialize(links.where(F.col("cosine") >= search.min_cosine).drop("rank", "new"))
         groups = materialize(_groups(rows, graph, links, search, scratch))
+        listed, recall = recall, audit.recall_of(groups)
+        if (least := min(listed, recall)) < search.min_recall:
+            warnings.warn(f"Recall is only {least:.3f} after {passes} passes", stacklevel=2)
     return VectorGroups(groups, links, recall, passes)
 
 
@@ -272,13 +274,16 @@ class _Audit:
     """The true numbers of links of a bounded sample, from one exact scan of all vectors."""
 
     def __init__(self, graph: DataFrame, search: Search) -> None:
-        points = graph.select("id", "scope", "embedding", F.xxhash64("id").alias("draw"))
+        points = graph.select("id", "scope", "copies", "embedding", F.xxhash64("id").alias("draw"))
         sample = points.orderBy("draw").limit(search.audit_size).toArrow().combine_chunks()
         self._last_draw = max(sample["draw"].to_pylist(), default=0)
         sample = sample.append_column("position", pa.array(np.arange(len(sample))))
         queries = [part for batch in sample.to_batches() for part in _unit_vectors(batch)]
         terms = points.mapInArrow(partial(_scan, queries, search.min_cosine), TERMS)
-        self._expected = np.minimum(sum_terms(terms, len(sample)), search.max_neighbours).sum()
+        distinct, with_copies = np.split(sum_terms(terms, 2 * len(sample)), 2)
+        self._expected = np.minimum(distinct, search.max_neighbours).sum()
+        self._all_links = (with_copies + sample["copies"].to_numpy() - 1).sum()
+        self._sample = points.where(F.col("draw") <= self._last_draw).selectExpr("id AS vec_id")
 
     def measure(self, graph: DataFrame) -> tuple[int, float]:
         """The number of links in all lists, and the recall of the sample's."""
@@ -286,22 +291,29 @@ class _Audit:
         found, of_sample = graph.agg(F.sum("n_listed"), F.sum(audited)).first()
         return found or 0, float(of_sample / self._expected) if self._expected else 1.0
 
+    def recall_of(self, groups: DataFrame) -> float:
+        """The share of the sample's links, however many, that the final counts hold."""
+        (counted,) = groups.join(self._sample, "vec_id").agg(F.sum("n_links")).first()
+        return float(counted / self._all_links) if self._all_links else 1.0
+
 
 def _scan(
     queries: list[tuple[pa.RecordBatch, np.ndarray]],
     min_cosine: float,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(sum(len(asked) for asked, _ in queries))
+    counts = np.zeros((2, sum(len(asked) for asked, _ in queries)))
     blocks = (b.slice(at, TILE_ROWS) for b in batches for at in range(0, len(b), TILE_ROWS))
     for block, vectors in (part for block in blocks for part in _unit_vectors(block)):
-        ids, scope = columns(block, "id", "scope")
+        ids, scope, copies = columns(block, "id", "scope", "copies")
         for asked, probes in queries:
             if probes.shape[1] == vectors.shape[1]:
                 probe_ids, probe_scope, position = columns(asked, "id", "scope", "position")
                 comparable = (probe_scope[:, None] == scope) & (probe_ids[:, None] != ids)
-                counts[position] += (comparable & (probes @ vectors.T >= min_cosine)).sum(axis=1)
-    yield as_terms(counts)
+                linked = comparable & (probes @ vectors.T >= min_cosine)
+                counts[:, position] += linked.sum(axis=1)
+                counts[1, position] += linked[:, copies > 1] @ (copies[copies > 1] - 1)
+    yield as_terms(counts.ravel())
 
 
 def _groups(
@@ -310,8 +322,9 @@ def _groups(
     roots = connected_components(links.select("vec_id", "other"), scratch).toDF("id", "root")
     points = scratch.materialize(
         graph.join(roots, "id", "left")
+        .withColumnRenamed("scope", "label")
         .withColumns({"scope": F.coalesce("root", "id"), "crowded": F.col("bar") == CLOSED})
-        .select("id", "digest", "copies", "embedding", "scope", "crowded")
+        .select("id", "digest", "copies", "embedding", "label", "scope", "crowded")
     )
 
     roomy = points.where("NOT crowded").select("id", "copies")
@@ -323,9 +336,14 @@ def _groups(
         .select("id", "linked")
     )
     counted = _crowded_links(points.drop("digest"), search.min_cosine, scratch)
-    totals = listed.union(counted).groupBy("id").agg(F.sum("linked").alias("linked"))
-    by_digest = points.join(totals, "id", "left").selectExpr(
-        "digest", "scope", "coalesce(linked, 0) + copies - 1 AS n_links"
+    totals = listed.union(counted.select("id", "linked")).groupBy("id")
+    totals = totals.agg(F.sum("linked").alias("linked"))
+    bridges = counted.where("home != scope").select("home", "scope").distinct()
+    merged = connected_components(bridges, scratch).toDF("scope", "root")
+    by_digest = (
+        lookup_join(points, merged, "scope", "left")
+        .join(totals, "id", "left")
+        .selectExpr("digest", "nvl(root, scope) AS scope", "nvl(linked, 0) + copies - 1 AS n_links")
     )
     return (
         lookup_join(rows.select("vec_id", "digest"), by_digest, "digest", "left")
@@ -337,6 +355,8 @@ def _groups(
 def _crowded_links(points: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
     """Rows of `id` and `linked` that add up to each vector's links with a crowded end.
 
+    `home` is the vector's own component, and `scope` the one in which these links were counted.
+
     Crowded vectors within half the linking angle of their mean direction form the `core`. They are
     all linked with each other, so a tight cluster of any size needs no comparison of pairs.
     """
@@ -360,23 +380,74 @@ def _crowded_links(points: DataFrame, min_cosine: float, scratch: Scratch) -> Da
         .agg(F.expr("sort_array(collect_list(struct(pos, col))).col AS centre"))
         .withColumn("centre", unit("centre"))
     )
-    is_central = F.expr(dot("direction", "centre")) > math.sqrt((1 + min_cosine) / 2) + 1e-9
-    dense = scratch.materialize(
+    members = scratch.materialize(
         lookup_join(points, centres, "scope")
         .withColumn("direction", unit("embedding"))
-        .select(*points.columns, (F.col("crowded") & is_central.eqNullSafe(True)).alias("core"))
+        .select(*points.columns, F.expr(f"nvl({dot('direction', 'centre')}, -1) AS centrality"))
+    )
+    # Directions that cancel out have no centre. Their radius is a half turn, so any one will do.
+    balls = (
+        members.where("crowded")
+        .groupBy("label", "scope")
+        .agg(F.expr("acos(greatest(least(min(centrality), 1), -1)) AS radius"))
+        .join(centres.withColumn("centre", F.expr("transform(centre, x -> nvl(x, 1))")), "scope")
+    )
+    visitors = _visitors(points, scratch.materialize(balls), min_cosine, scratch)
+    is_central = F.col("centrality") > math.sqrt((1 + min_cosine) / 2) + 1e-9
+    dense = scratch.materialize(
+        members.withColumns({"home": F.col("scope"), "core": F.col("crowded") & is_central})
+        .drop("centrality")
+        .unionByName(visitors.withColumn("core", F.lit(False)))
+        .drop("label")
     )
     sizes = dense.groupBy("scope").agg(
-        F.expr("count_if(crowded) AS n_queries"),
+        F.expr("count_if(crowded AND home = scope) AS n_queries"),
         F.expr("count_if(NOT core) AS n_targets"),
         F.expr("sum(if(core, copies, 0)) AS core_copies"),
     )
     dense = lookup_join(dense, scratch.materialize(sizes), "scope")
-    queries, targets = dense.where("crowded AND n_targets > 0"), dense.where("NOT core")
+    queries = dense.where("crowded AND home = scope AND n_targets > 0")
+    tiles = in_tiles(queries, dense.where("NOT core"), "id", TILE_ROWS)
+    in_core = dense.where("core").selectExpr("id", "home", "scope", "core_copies - copies linked")
+    counted = tiles.mapInArrow(partial(_count_links, min_cosine), in_core.schema)
+    return scratch.materialize(in_core.union(counted))
+
+
+def _visitors(
+    points: DataFrame, balls: DataFrame, min_cosine: float, scratch: Scratch
+) -> DataFrame:
+    """Each vector in the `scope` of every other component to whose crowded vectors it may link.
+
+    Those lie within a `radius` of their `centre`, so by the triangle inequality nothing beyond the
+    radius plus the linking angle is linked to any of them.
+    """
+    sizes = scratch.materialize(
+        points.groupBy("label")
+        .agg(F.count("*").alias("n_queries"))
+        .join(balls.groupBy("label").agg(F.count("*").alias("n_targets")), "label")
+    )
+
+    def side(rows: DataFrame, *fields: str) -> DataFrame:
+        shared = ("scope AS home", "label AS scope", "n_queries", "n_targets")
+        return lookup_join(rows, sizes, "label").selectExpr(*fields, *shared)
+
+    queries = side(points, "id", "cast(embedding AS array<double>) AS embedding", "0D AS radius")
+    targets = side(balls, "scope AS id", "centre AS embedding", "radius")
     tiles = in_tiles(queries, targets, "id", TILE_ROWS)
-    in_core = dense.where("core").selectExpr("id", "core_copies - copies AS linked")
-    counted = tiles.mapInArrow(partial(_count_links, min_cosine), "id long, linked long")
-    return in_core.union(counted)
+    visits = tiles.mapInArrow(partial(_within_reach, min_cosine), "id long, scope long")
+    return visits.join(points.withColumnRenamed("scope", "home"), "id")
+
+
+def _within_reach(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole, offsets in whole_groups(batches, TILE):
+        for start, end in pairwise(offsets):
+            ((tile, vectors),) = _unit_vectors(whole[start:end])
+            ids, home, radius, query = columns(tile, "id", "home", "radius", "is_query")
+            reach = np.minimum(radius[~query] + math.acos(min_cosine), math.pi)
+            # The margin keeps rounding from turning a linked vector away.
+            near = vectors[query] @ vectors[~query].T >= np.cos(reach) - 1e-6
+            visitor, ball = (near & (home[query][:, None] != home[~query])).nonzero()
+            yield pa.record_batch({"id": ids[query][visitor], "scope": home[~query][ball]})
 
 
 def _count_links(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -385,11 +456,12 @@ def _count_links(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterat
         for start, end in pairwise(offsets):
             ((tile, vectors),) = _unit_vectors(whole[start:end])
             ids, copies, query = columns(tile, "id", "copies", "is_query")
-            crowded, core = columns(tile, "crowded", "core")
+            crowded, core, home, scope = columns(tile, "crowded", "core", "home", "scope")
             linked = vectors[query] @ vectors[~query].T >= min_cosine
             linked &= ids[query][:, None] != ids[~query]
-            meet_once = core[query][:, None] | ~crowded[~query]
+            meet_once = (core[query][:, None] & (home == scope)[~query]) | ~crowded[~query]
             counts = np.zeros(len(tile), np.int64)
             counts[query] = linked @ copies[~query]
             counts[~query] = copies[query] @ (linked & meet_once)
-            yield pa.record_batch({"id": ids, "linked": counts})
+            counted = pa.record_batch({"id": ids, "home": home, "scope": scope, "linked": counts})
+            yield counted.filter(np.append(linked.any(axis=0), linked.any(axis=1)))

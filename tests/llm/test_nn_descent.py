@@ -45,6 +45,20 @@ def test_pairs_clusters_and_copies_have_all_their_links(spark, without_broadcast
     assert lengths == {1, 8, 39, 64}
 
 
+def test_one_link_between_full_lists_joins_two_dense_clusters(spark):
+    random = np.random.default_rng(2)
+    # Only the two vectors at 15 and 35 degrees are close enough to link the clusters.
+    angles = np.radians([0] * 1000 + [15, 35] + [50] * 1000)
+    vectors = 0.001 * random.normal(size=(len(angles), 16))
+    vectors[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    vectors = np.vstack([vectors, vectors[[1000, 1000, 1001]]])
+    found = near_duplicate_vectors(frame(spark, vectors))
+    assert found.links.where("vec_id IN (1000, 1001) AND other IN (1000, 1001)").isEmpty()
+    assert found.groups.where("kept").count() == 1
+    assert_same_rows(found.groups, brute_force(vectors))
+    assert found.recall == 1
+
+
 def test_descent_finds_what_the_cells_miss_and_the_audit_tells(spark, monkeypatch):
     monkeypatch.setattr(nn_descent, "CELL_ROWS", 4)
     vectors = twins(np.random.default_rng(1), 400, 24)

@@ -10,8 +10,9 @@ exactly, but never listed: those within its component's tight *core* follow from
 inequality, and the others are counted tile by tile. Vectors of other components take part as
 *visitors* if they are near enough, and the components that they link are merged.
 
-After each pass, the links found for a sample are audited against an exact scan. The search ends
-when a pass adds next to nothing and the recall suffices; if it does not, new cells are drawn.
+After each pass, the links found for a sample are audited against an exact scan, and new cells are
+drawn whenever the recall falls short. The search ends when a pass adds next to nothing and the
+recall suffices, both that of the lists and that of the final counts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,8 @@ class Search:
         projections: How many sets of cells are drawn at a time.
         tolerance: A pass that adds no more than this share of links has settled.
         audit_size: At most this many vectors, those of smallest id hash, are audited.
+        max_passes: If set, the search ends there at the latest, and only warns of a low recall.
+        patience: After this many passes in a row that add no link, a low recall is an error.
     """
 
     min_cosine: float = 0.93
@@ -62,8 +65,9 @@ class Search:
     tolerance: float = 0.0001
     min_recall: float = 0.99
     audit_size: int = 1000
-    max_passes: int = 10
+    max_passes: int | None = None
     seed: int = 0
+    patience: int = 10
 
 
 @dataclass(frozen=True)
@@ -73,7 +77,8 @@ class VectorGroups:
     Attributes:
         groups: Per `vec_id`: `n_links`, `component_id` (the smallest id reached) and `kept`.
         links: `vec_id`, `other` and `cosine` from the final lists of the distinct vectors.
-        recall: The share of all the audited vectors' links that their `n_links` count.
+        recall: The share of all the audited vectors' links that their `n_links` count, or the
+            share that their lists hold of those that fit, whichever is lower.
     """
 
     groups: DataFrame
@@ -89,28 +94,37 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Vec
     if its vector is null, zero, or has a null or non-finite component. Rows without a `vec_id` are
     left out, and of rows that share one the greatest stands for all. Other columns are not read.
     No rows give no groups and a recall of 1. Ties between neighbours go to the smaller id.
+
+    Raises:
+        RuntimeError: The search has stopped finding links, and its recall is below `min_recall`.
     """
     with Scratch(vectors.sparkSession) as scratch:
         rows = scratch.materialize(_rows(vectors))
         graph = scratch.materialize(_unconnected_graph(rows, scratch))
         audit = _Audit(graph, search)
-        found, recall, settled, passes = 0, 0.0, True, 0
-        while passes < search.max_passes:
-            if settled:
-                graph = _refined(graph, _cells(graph, search, passes), search, scratch)
+        found, recall, fruitless = 0, 0.0, 0
+        for passes in count(1):
+            at_start = found
+            if passes == 1 or recall < search.min_recall:
+                graph = _refined(graph, _cells(graph, search, passes - 1), search, scratch)
                 found, _ = audit.measure(graph)
             graph = _refined(graph, _neighbourhoods(graph, search), search, scratch)
             before, (found, recall) = found, audit.measure(graph)
-            settled, passes = found - before <= search.tolerance * found, passes + 1
-            if settled and recall >= search.min_recall:
-                break
-
-        links = graph.select(F.col("id").alias("vec_id"), F.inline("near"))
-        links = materialize(links.where(F.col("cosine") >= search.min_cosine).drop("rank", "new"))
-        groups = materialize(_groups(rows, graph, links, search, scratch))
-        listed, recall = recall, audit.recall_of(groups)
-        if (least := min(listed, recall)) < search.min_recall:
-            warnings.warn(f"Recall is only {least:.3f} after {passes} passes", stacklevel=2)
+            settled = found - before <= search.tolerance * found
+            is_last = search.max_passes is not None and passes >= search.max_passes
+            if is_last or (settled and recall >= search.min_recall):
+                links = graph.select(F.col("id").alias("vec_id"), F.inline("near"))
+                links = links.where(F.col("cosine") >= search.min_cosine).drop("rank", "new")
+                links = materialize(links)
+                groups = materialize(_groups(rows, graph, links, search, scratch))
+                recall = min(recall, audit.recall_of(groups))
+                if is_last or recall >= search.min_recall:
+                    break
+            fruitless = 0 if found > at_start else fruitless + 1
+            if fruitless >= search.patience:
+                raise RuntimeError(f"Recall is stuck at {recall:.3f} after {passes} passes")
+        if recall < search.min_recall:
+            warnings.warn(f"Recall is only {recall:.3f} after {passes} passes", stacklevel=2)
     return VectorGroups(groups, links, recall, passes)
 
 

@@ -76,6 +76,17 @@ def test_descent_finds_what_the_cells_miss_and_the_audit_tells(spark, monkeypatc
     assert search(tolerance=0.2) >= 0.99
 
 
+def test_a_search_that_stays_short_of_its_recall_keeps_drawing_and_then_fails(spark, monkeypatch):
+    draws, found = [], iter(range(1, 7))
+    monkeypatch.setattr(nn_descent, "_cells", lambda graph, search, draw: draws.append(draw))
+    monkeypatch.setattr(nn_descent, "_refined", lambda graph, *_: graph)
+    # Three passes add links, so they have not settled, and no pass raises the recall.
+    monkeypatch.setattr(nn_descent._Audit, "measure", lambda *_: (next(found, 6), 0.5))
+    with pytest.raises(RuntimeError, match="Recall is stuck at 0.500"):
+        near_duplicate_vectors(frame(spark, np.eye(2)))
+    assert draws == list(range(13))
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [-inf, 1.0]]

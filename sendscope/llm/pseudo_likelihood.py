@@ -61,14 +61,15 @@ class Training:
 
     Attributes:
         own_tokens: How many words have a token of their own, instead of their class's.
-        mask_rate: The share of each document's words used as targets.
+        mask_rate: The share of each document's words used as targets. A window never holds its
+            own target, so all of them can be.
     """
 
     own_tokens: int = 10_000
     shape: Shape = Shape()
     epochs: int = 1
     passes_per_epoch: int = 3
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     batch_size: int = 1024
     learning_rate: float = 0.01
     seed: int = 0

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sendscope.llm.pseudo_likelihood import Training, fit_masked_model, score_documents
+from sendscope.llm.pseudo_likelihood import Training, _train, fit_masked_model, score_documents
 from sendscope.llm.queries import read_table
 from sendscope.llm.window_network import Shape, WindowNetwork
 from sendscope.llm.words import split_words
@@ -107,6 +107,12 @@ def test_words_beyond_the_most_frequent_keep_their_counts_and_their_context(spar
     assert in_order > swapped and once > unseen
 
 
+def test_every_word_is_a_training_target(model):
+    batch = pa.record_batch({"text": [" ".join(counting(n, 100)) for n in range(30)]})
+    (terms,) = _train(model, Training(), 0, iter([batch]))
+    assert terms["value"][-1].as_py() == 3000
+
+
 def test_odd_rows(spark, model):
     long = " ".join(counting(1, LONG_TEXT_WORDS))
     rows = [(1, None), (None, " "), (2, "W1 w2\tunseen"), (2, "w1 w2 unseen"), (3, long)]

@@ -11,7 +11,7 @@ import re
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendscope.llm.batches import add_text_columns
@@ -56,9 +56,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     The parent is the earlier message that wrote most of the shallowest quote level, and at least
     half of it. If nobody did, the next level is tried, so a thread survives a lost message. Case,
-    punctuation and line wrapping do not matter. Equal passages are credited to their first writer,
-    unless the next quote level shows which of them is meant. A message's first reply continues its
-    conversation, and each further reply opens a new one that is named after it.
+    punctuation and line wrapping do not matter. Of messages that wrote equally much the first is
+    taken, unless the next quote level shows which of them is meant. A message's first reply
+    continues its conversation, and each further reply opens a new one that is named after it.
 
     Messages are ordered by `sent_at`, nulls first, and then by id, so links never form a cycle. A
     null text has an empty body. Rows without an id are left out, and of rows that share one the
@@ -167,15 +167,32 @@ def _passages(parsed: DataFrame) -> DataFrame:
 
 
 def _parents(levels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Match whole levels first. All their writers weigh the same, so the first stands for all."""
     passages = levels.select("place", "depth", "size", F.inline("passages"))
-    writers = passages.where("depth = 0").groupBy("passage").agg(F.min("place").alias("writer"))
+    writers = scratch.materialize(
+        passages.where("depth = 0")
+        .groupBy("passage")
+        .agg(F.min("place").alias("writer"), F.count("*").alias("n_written"))
+    )
+    whole = scratch.materialize(
+        lookup_join(passages.where("depth > 0 AND weight > size"), writers, "passage", "left")
+        .groupBy("place", "depth")
+        .agg(F.expr("min(if(writer < place, struct(-weight AS lack, writer), NULL)) AS best"))
+        .selectExpr("place", "depth", "best.writer", "-best.lack AS weight")
+    )
+    matches, unmatched = whole.where("writer IS NOT NULL"), whole.where("writer IS NULL")
+    if not unmatched.isEmpty():
+        sentences = scratch.materialize(
+            levels.join(unmatched, ["place", "depth"], "left_semi")
+            .select("place", "depth", "size", F.inline("passages"))
+            .where("weight <= size")
+            .groupBy("place", "depth", "size", "passage")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        quoted = lookup_join(sentences, writers, "passage").where("writer < place")
+        matches = matches.union(_partial_matches(scratch.materialize(quoted), levels, scratch))
     return (
-        lookup_join(passages.where("depth > 0"), scratch.materialize(writers), "passage")
-        .where("writer < place")
-        .groupBy("place", "depth", "size", "writer")
-        .agg(F.sum("weight").alias("weight"))
-        .where("2 * weight >= size")
-        .groupBy("place")
+        matches.groupBy("place")
         .agg(F.expr("min(struct(depth, -weight, writer)) AS best"))
         .selectExpr(
             "place",
@@ -186,6 +203,48 @@ def _parents(levels: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _partial_matches(quoted: DataFrame, levels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Earlier messages with their weight in each level's `quoted` sentences, the best among them.
+
+    The best has at least half of the level, and at least what the first writer of its rarest
+    sentence has. So going from the rarest sentence to the commonest, writers are listed only while
+    that much weight is left. Each is then weighed on all the sentences.
+    """
+    level = ["place", "depth"]
+    written = scratch.materialize(
+        levels.where("depth = 0")
+        .groupBy(F.array_distinct("passages.passage").alias("passages"))
+        .agg(F.min("place").alias("writer"))
+        .select(F.explode("passages").alias("passage"), "writer")
+    )
+
+    def weighed(candidates: DataFrame) -> DataFrame:
+        return (
+            candidates.select(*level, "writer")
+            .distinct()
+            .join(quoted.drop("writer"), level)
+            .join(written, ["passage", "writer"], "left_semi")
+            .groupBy(*level, "size", "writer")
+            .agg(F.sum("weight").alias("weight"))
+        )
+
+    commonest_first = Window.partitionBy(*level).orderBy(F.desc("n_written"), "passage")
+    ranked = scratch.materialize(
+        quoted.withColumn("rest", F.sum("weight").over(commonest_first)).withColumn(
+            "is_rarest", F.lead("passage").over(commonest_first).isNull()
+        )
+    )
+    floors = weighed(ranked.where("is_rarest")).selectExpr(*level, "weight AS floor")
+    telling = scratch.materialize(
+        ranked.join(floors, level).where("rest >= floor AND 2 * rest >= size")
+    )
+    # Whoever wrote only the commonest sentence cannot beat that sentence's first writer.
+    firsts = telling.where("rest = weight")
+    others = telling.where("rest > weight").drop("writer").join(written, "passage")
+    candidates = firsts.unionByName(others.where("writer < place"))
+    return weighed(candidates).where("2 * weight >= size").select(*level, "writer", "weight")
+
+
 def _turns(parents: DataFrame, scratch: Scratch) -> DataFrame:
     """Each first reply's distance from the head of its chain, found by pointer doubling."""
     chains = scratch.materialize(

@@ -1,5 +1,7 @@
 """Quote levels, reply links and chats. Every message here is made up for the test."""
 
+import random
+
 from sendscope.llm.quotations import format_conversations, link_replies, quote_levels
 from tests.llm.corpus import LONG_TEXT_WORDS, text_of, with_clutter
 from tests.support import assert_same_rows, rows_of
@@ -60,6 +62,25 @@ def test_deeper_levels_tell_equal_texts_apart_and_bridge_lost_messages(spark):
     assert parents == [(3, 1), (0, 2), (None, None), (None, None)]
 
 
+def test_a_partial_quotation_finds_who_wrote_most_of_it_though_others_wrote_it_first(spark):
+    chance = random.Random(0)
+    stock = [letter * (5 + at) for at, letter in enumerate("abcdefghijkl")]
+    own = [[stock[0]], [stock[1]], [stock[2]], stock[:4], []]
+    quoted = [[], [], [], [], stock[:3]]
+    own += [chance.sample(stock, chance.randint(1, 4)) for _ in range(100)]
+    quoted += [chance.choices(stock, k=chance.randint(1, 6)) for _ in range(100)]
+    texts = (f"Note {n}. {'. '.join(own[n])}\n> {'. '.join(quoted[n])}" for n in range(len(own)))
+
+    def parent(n):
+        weights = [sum(len(one) for one in quoted[n] if one in wrote) for wrote in own[:n]]
+        best = max(weights, default=0)
+        return weights.index(best) if best and 2 * best >= sum(map(len, quoted[n])) else None
+
+    assert parent(4) == 3
+    linked = in_order(spark, *texts).select("message_id", "parent_id")
+    assert_same_rows(linked, [(n, parent(n)) for n in range(len(own))])
+
+
 def test_a_long_thread_and_a_much_answered_message(spark, without_broadcast):
     def message(n, parent):
         return (-n, n, "user", f"{text_of(n, 8)}\n> {text_of(parent, 8)}")

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from sendscope.llm import warc
 from sendscope.llm.encoding import encode
 from sendscope.llm.language import fit_language_model, identify_language
+from sendscope.llm.lexical_search import search_documents
 from sendscope.llm.mixing import Recipe, plan_mix
 from sendscope.llm.near_duplicates import Similarity, near_duplicate_groups
 from sendscope.llm.nn_descent import Search, near_duplicate_vectors
 from sendscope.llm.piece_model import PieceModel, load_piece_model
 from sendscope.llm.pseudo_likelihood import fit_masked_model, score_documents
+from sendscope.llm.quality import fit_quality_model, score_quality
 from sendscope.llm.substrings import remove_repeated_passages
+from sendscope.llm.text_statistics import with_statistics
 from sendscope.llm.words import SEPARATORS
-from sendscope.sources.scratch import scratch_path
+from sendscope.sources.scratch import materialize, scratch_path
 
 # The pages carry no time of capture, and a fixed one keeps their records the same in every run.
 CAPTURED_AT = datetime(2025, 6, 2)
@@ -97,3 +100,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(docs, window=20).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels of two thirds of the documents, and score all of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    described = materialize(with_statistics(docs).drop("text")).withColumn("held_out", held_out)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = fit_quality_model(described.where("NOT held_out").join(labels, "doc_id"))
+    return score_quality(described, model).select(
+        "doc_id", "held_out", "score", "predicted", "ridge_score"
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, as a first look for leaked items."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, items, k=10)

@@ -15,7 +15,7 @@ WITH_SQL = sorted(path.stem for path in Path(queries.__file__).parent.glob("sql/
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_the_supplied_tables(spark, sample_dir, name):
     connection = duckdb.connect()
-    for table in ("documents", "embeddings", "pages"):
+    for table in ("benchmark", "documents", "embeddings", "pages"):
         connection.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
     expected = connection.sql(crosscheck_sql(name))
     result = getattr(queries, name)(spark, sample_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sendscope.llm.arrays import portions, run_offsets
+from sendscope.llm.arrays import list_array, portions, run_offsets
 
 # The working arrays for this much text still fit a processor's cache.
 CHUNK_BYTES = 2**19
@@ -160,3 +160,24 @@ def sum_terms(terms: DataFrame, length: int) -> np.ndarray:
     total = np.zeros(length)
     total[sums["position"].to_numpy()] = sums["value"].to_numpy()
     return total
+
+
+PIECES, PIECE_LENGTH = "start long, values array<double>", 2048
+
+
+def as_pieces(vector: np.ndarray, start: int = 0) -> pa.RecordBatch:
+    """Like `as_terms`, for a vector with few zeros: whole stretches of it as rows of `PIECES`."""
+    offsets = np.append(np.arange(0, len(vector), PIECE_LENGTH), len(vector))
+    values = list_array(vector.astype(np.float64), offsets)
+    return pa.record_batch({"start": start + offsets[:-1], "values": values})
+
+
+def sum_pieces(pieces: DataFrame, length: int) -> np.ndarray:
+    """Like `sum_terms`, for rows of `PIECES`."""
+
+    def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch["values"].flatten().to_numpy().reshape(len(batch), -1) for batch in batches)
+        yield as_pieces(sum(some.sum(axis=0) for some in rows), key[0].as_py())
+
+    sums = pieces.groupBy("start").applyInArrow(add, PIECES).toArrow().sort_by("start")
+    return np.array(pc.list_flatten(sums["values"])) if len(sums) else np.zeros(length)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendscope.llm.batches import TERMS, as_terms, columns, sum_terms
+from sendscope.llm.batches import PIECES, as_pieces, columns, sum_pieces
 from sendscope.llm.text_statistics import STATISTICS
 from sendscope.sources.scratch import Scratch
 
@@ -227,9 +227,9 @@ def _summed(examples: DataFrame, summarise: Summary, shape: tuple[int, ...]) ->
         total = np.zeros(shape)
         for rows in (batch[step] for batch in batches for step in _steps(len(batch))):
             total += summarise(_matrix(rows["statistics"]), *columns(rows, "label", "fold"))
-        yield as_terms(total.ravel())
+        yield as_pieces(total.ravel())
 
-    return sum_terms(examples.mapInArrow(partition_sum, TERMS), math.prod(shape)).reshape(shape)
+    return sum_pieces(examples.mapInArrow(partition_sum, PIECES), math.prod(shape)).reshape(shape)
 
 
 def _steps(n_rows: int) -> Iterator[slice]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sendscope.analyses import (
     audience,
+    backtest,
     capacity,
     decay,
     economics,
@@ -20,7 +21,7 @@ from sendscope.analyses import (
     settling,
 )
 from sendscope.dimensions import CELL, CELL_WEEK, COHORT_WEEK, PLATFORM, SOURCE
-from sendscope.functions.weeks import weeks_before
+from sendscope.functions.weeks import last_settled_week, weeks_before
 from sendscope.operators.cube import build_cube
 from sendscope.operators.enrich import attributed_sends
 from sendscope.operators.metrics import union_all
@@ -128,6 +129,13 @@ def cohort_winner_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.cohort_winner_comparison(cube_of(spark, data_dir, _ROUTE))
 
 
+def allocation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the best fifth of each settled week's sends brought, chosen by source and by cell."""
+    last_week = last_settled_week(AS_OF, settling.SETTLE_DAYS)
+    cube = cube_of(spark, data_dir, CELL_WEEK, end=last_week)
+    return backtest.allocation_backtest(cube, min_sends=SMALL_VOLUME_CELL_SENDS)
+
+
 def source_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's weekly reply rate and its change over eight weeks, at two sample minimums."""
     cube = _last_weeks(spark, data_dir, _SOURCE_WEEK, 8)

@@ -38,6 +38,11 @@ def share(part: str, whole: str) -> Column:
     return F.expr(f"try_divide(CAST({part} AS DOUBLE), {whole})")
 
 
+def exact_share(part: str, whole: str) -> Column:
+    """`part / whole` to 25 places, at which two rates of up to a trillion tie only if equal."""
+    return F.expr(f"try_divide(CAST({part} AS DECIMAL(24, 11)), CAST({whole} AS DECIMAL(13, 0)))")
+
+
 def exact_product(*factors: str | float | Decimal) -> Column:
     """A product of counts and constants, for comparing two rates by cross-multiplication."""
     terms = [

@@ -20,15 +20,16 @@ from typing import TypeVar
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from sendscope.analyses import decay, efficiency, experiments, routing
+from sendscope.analyses import backtest, decay, efficiency, experiments, routing
 from sendscope.analyses.settling import SETTLE_DAYS
 from sendscope.functions.weeks import weeks_before
 from sendscope.models import bayesian, mix
 from sendscope.operators.cube import NO_RULES, CubeRules, build_cube, build_settled_cube, cube_sql
 from sendscope.operators.filters import week_range
 from sendscope.operators.metrics import rollup_metrics
-from sendscope.plans import ingest, publish, reconcile, stored_cube
+from sendscope.plans import ingest, publish, reconcile, repair, stored_cube, traffic
 from sendscope.plans.backfill import ReportArchive
+from sendscope.plans.change_log import ChangeLog
 from sendscope.plans.remapping import Mappings, restate_cube
 from sendscope.plans.store import Store
 from sendscope.plans.sync_to_report import sync_to_report
@@ -38,7 +39,7 @@ from sendscope.session import get_session
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources import database, monthly
 from sendscope.sources.schemas import LEADS, SENDS
-from sendscope.sources.versions import VersionedOutput, VersionedTable
+from sendscope.sources.versions import KEPT_VERSIONS, VersionedOutput, VersionedTable
 from sendscope.sources.warehouse import Warehouse
 from sendscope.streaming import cube as cube_stream
 from sendscope.streaming import leads as lead_stream
@@ -65,6 +66,7 @@ _USUAL_WEEKS = {
     routing.industry_routing: None,
     routing.sender_migration_impact: None,
     routing.cohort_winner_comparison: None,
+    backtest.allocation_backtest: None,
     decay.source_decay: 8,
     decay.source_decline_streaks: None,
     decay.source_rolling_hrr: None,
@@ -104,7 +106,8 @@ _ARGUMENTS = {
     "--full": {"action": "store_true", "help": "all twelve sections instead of three"},
     "--intent": {"nargs": "*", "default": [], "help": "sources to add to the intent cohort"},
     "--interval": {"help": "keep running and look for files this often, e.g. '30 minutes'"},
-    "--keep": {"type": int, "default": 2, "help": "how many versions stay readable"},
+    "--keep": {"type": int, "default": KEPT_VERSIONS, "help": "how many versions stay readable"},
+    "--log-changes": {"action": "store_true", "help": "log what each run changes in the cube"},
     "--output": {"help": "the folder to publish to"},
     "--parameters": {"type": json.loads, "default": {}, "help": "a JSON object of values"},
     "--settle-days": {"type": int, "help": "leave this many last days out of the rates"},
@@ -156,11 +159,17 @@ def _cube(tables: Warehouse, options: Options, start: date | None, end: date | N
     return build_settled_cube(*tables.star, rules, options.settings, start=start, end=end)
 
 
-def _store(tables: Warehouse, options: Options, root: str | None, *names: str) -> Store:
+def _store(
+    tables: Warehouse,
+    options: Options,
+    root: str | None,
+    *names: str,
+    feed: DataFrame | None = None,
+) -> Store:
     """The store in `root`, or else in the data folder itself, with the named tables started."""
     listed = tables.internal_recipients if getattr(options, "tag_internal", False) else None
     store = Store(tables.spark, root or tables.root, options.settings, listed)
-    return store.start_from(tables, *names)
+    return store.start_from(tables, *names, feed=feed)
 
 
 def _saved(result: DataFrame, options: Options) -> DataFrame:
@@ -227,6 +236,14 @@ def _exclusions(tables: Warehouse, options: Options) -> DataFrame:
     return reconcile.explain_exclusions(*tables.star, options.output).orderBy("send_week", "reason")
 
 
+@_command("repair", "--output", "--as-of")
+def _repair(tables: Warehouse, options: Options) -> DataFrame:
+    """Keep one row per send, recover lost leads, and show the checks before and after."""
+    arguments = (tables.deliveries, options.as_of, options.output, options.settings)
+    checks = repair.repair_send_log(*tables.star, *arguments).record.read("checks")
+    return checks.orderBy("check_no", "stage", ascending=[True, False])
+
+
 @_command(
     "report",
     "--start --end --output",
@@ -285,7 +302,22 @@ def _remap(tables: Warehouse, options: Options) -> DataFrame:
 @_command("sync", "--output", "--tag-internal")
 def _sync(tables: Warehouse, options: Options) -> None:
     """Merge the sync feed into the send log of the store in OUTPUT."""
-    _store(tables, options, options.output, SENDS).sync(tables.feed)
+    _store(tables, options, options.output, SENDS, feed=tables.feed)
+
+
+@_command("sync-changes", "--output", "--tag-internal")
+def _sync_changes(tables: Warehouse, options: Options) -> DataFrame:
+    """Sync the store in OUTPUT, refresh its cube, and log what each run changed in it."""
+    log = ChangeLog(_store(tables, options, options.output, SENDS, LEADS))
+    return log.apply(tables.feed, tables.senders).read().orderBy("synced_at", ascending=False)
+
+
+@_command("apply-internal-list", "--output")
+def _apply_internal_list(tables: Warehouse, options: Options) -> DataFrame:
+    """Take mail to the listed recipients out of the send log and cube of the store in OUTPUT."""
+    store = _store(tables, options, options.output, SENDS, LEADS)
+    traffic.change_internal_list(store, tables.internal_recipients, tables.senders)
+    return traffic.weekly_traffic(store).orderBy("send_week")
 
 
 @_command("import-leads", "--output")
@@ -346,7 +378,11 @@ def _load_database(tables: Warehouse, options: Options) -> None:
     database.load_from_database(tables.spark, source, tables.root, ranges)
 
 
-@_command("stream", "job --output", "--feed --deliveries --interval --files-per-batch --thresholds")
+@_command(
+    "stream",
+    "job --output",
+    "--feed --deliveries --interval --files-per-batch --thresholds --log-changes",
+)
 def _stream(tables: Warehouse, options: Options) -> None:
     """Keep tables current from landing folders, by default those under DATA/landing."""
     feed = options.feed or f"{tables.root}/landing/feed"
@@ -355,7 +391,9 @@ def _stream(tables: Warehouse, options: Options) -> None:
     classed = {**to, "settings": options.settings}
     minimum = _call(Thresholds, given=options.thresholds).cell_weekly_sends
     jobs = {
-        "cube": lambda: cube_stream.stream_cube_refresh(*tables.star, feed, **classed),
+        "cube": lambda: cube_stream.stream_cube_refresh(
+            *tables.star, feed, log_changes=options.log_changes, **classed
+        ),
         "alerts": lambda: cube_stream.stream_decay_alerts(
             *tables.star, feed, min_sends=minimum, **classed
         ),

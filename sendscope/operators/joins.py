@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sendscope.functions.rules import mapped
 from sendscope.session import run_for_each
+from sendscope.sources.buckets import BUCKETS
 
 # The sample only steers how rows are spread. It never affects which rows come out.
 SAMPLE_FRACTION = 0.01
@@ -77,9 +78,10 @@ def with_key_shares(rows: DataFrame, *keys: str) -> DataFrame:
     return rows
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
-    """The non-null keys too heavy for one task, each with the number of pieces it needs."""
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
+def hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> dict[str, int]:
+    """The non-null keys too heavy for one of the `tasks`, each with the pieces that it needs."""
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = tasks * PIECES_PER_PARTITION
     needed = {value: math.ceil(part * pieces) for value, part in key_shares(rows, key).items()}
     return {value: count for value, count in needed.items() if count > 1}
 
@@ -99,6 +101,9 @@ def lookup_join(
     over several tasks, and only their lookup rows are copied to each. Facts are dealt by input
     partition, which also splits identical rows and is the same when a task is retried.
 
+    A lookup that is stored in buckets of the key stays where it is, which salting would undo. The
+    facts of hot keys then meet a broadcast of just their lookup rows, and only the others move.
+
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
         sample_from: Rows with the same hot keys as `facts` that are cheaper to scan.
@@ -109,13 +114,18 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    key = F.col(keys[0]).cast("string")
-    hot = hot_keys(facts if sample_from is None else sample_from, keys[0])
+    key, buckets = F.col(keys[0]).cast("string"), lookup.schema[keys[0]].metadata.get(BUCKETS)
+    hot = hot_keys(facts if sample_from is None else sample_from, keys[0], buckets)
     if not _KEEPS_UNMATCHED[how]:
         facts = facts.where(key.isNotNull())
         if not hot:
             return facts.join(lookup, keys, how)
-    pieces = F.when(key.isin(list(hot)), mapped(key, hot)).otherwise(1)
+    is_hot = key.isin(list(hot))
+    if buckets and len(keys) == 1:
+        stays = key.isNull() | is_hot
+        in_place = facts.where(stays).join(F.broadcast(lookup.where(is_hot)), keys, how)
+        return facts.where(~stays).join(lookup, keys, how).union(in_place)
+    pieces = F.when(is_hot, mapped(key, hot)).otherwise(1)
     # A null key matches nothing, so its rows may go anywhere without a copy of any lookup row.
     salt = F.when(key.isNull(), F.spark_partition_id()).otherwise(F.spark_partition_id() % pieces)
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -1,10 +1,11 @@
-"""Steps around taking in a batch: quarantine, tagging, and a preview of what it would change."""
+"""Steps around taking in a batch: quarantine, tagging, and what it would change or has changed."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sendscope.analyses.settling import late_outcome_restatement
 from sendscope.dimensions import COHORT_WEEK
@@ -14,11 +15,14 @@ from sendscope.operators.classify import tag_internal_traffic
 from sendscope.operators.cube import build_cube
 from sendscope.operators.filters import sent_in_weeks
 from sendscope.operators.joins import lookup_join
+from sendscope.operators.metrics import side_by_side
+from sendscope.operators.signed import WEIGHT
 from sendscope.session import run_for_each
 from sendscope.settings import DEFAULT_SETTINGS, Settings
+from sendscope.sources.keyed import KeyedTable
 from sendscope.sources.schemas import SENDS
 from sendscope.sources.scratch import materialize
-from sendscope.sources.versions import SENDS_BY_WEEK, VersionedTable, by_week
+from sendscope.sources.versions import KEPT_VERSIONS, SENDS_BY_DAY, VersionedTable, by_week
 
 
 def send_weeks(sends: DataFrame) -> set[date | None]:
@@ -30,16 +34,19 @@ def quarantine_path(output: str, source: str) -> str:
     return f"{output}/quarantine/{source}"
 
 
-def quarantine(batch: DataFrame, key: str, order: tuple[str, str], path: str) -> None:
+def quarantine(
+    batch: DataFrame, key: str, order: tuple[str, str], path: str, keep: int = KEPT_VERSIONS
+) -> None:
     """Add the batch's rows without a `key` to the table at `path`, each only once.
 
     `order` names a row's time of arrival and its id.
     """
-    rejected, weekly = merge.rejected_rows(batch, key), by_week(order[0])
-    table = VersionedTable(batch.sparkSession, path).create(rejected.schema, weekly)
-    if weeks := [row[0] for row in rejected.select(weekly.label()).distinct().collect()]:
-        both = table.read(weeks).unionByName(rejected, allowMissingColumns=True)
-        table.replace_partitions(both.dropDuplicates(list(order)), weeks)
+    rejected = merge.rejected_rows(batch, key)
+    table = VersionedTable(batch.sparkSession, path).create(rejected.schema, by_week(order[0]))
+    draft = table.draft_adding(rejected, lambda rows: rows.dropDuplicates(list(order)))
+    if draft.differs_from(table.current()):
+        table.commit(draft)
+        table.release(keep)
 
 
 def write_tagged_sends(
@@ -47,7 +54,7 @@ def write_tagged_sends(
 ) -> VersionedTable:
     """Publish the send log in `output` with mail to internal recipients flagged as test mail."""
     tagged = tag_internal_traffic(sends, internal_recipients)
-    return VersionedTable(sends.sparkSession, f"{output}/{SENDS}").overwrite(tagged, SENDS_BY_WEEK)
+    return VersionedTable(sends.sparkSession, f"{output}/{SENDS}").overwrite(tagged, SENDS_BY_DAY)
 
 
 def preview_restatement(
@@ -79,3 +86,33 @@ def preview_restatement(
         before=build_cube(stored, leads, senders, settings, dimensions=COHORT_WEEK),
         after=build_cube(*merged, senders, settings, dimensions=COHORT_WEEK),
     )
+
+
+def rewritten_days(log: KeyedTable, since: int) -> DataFrame:
+    """What the syncs after version `since` cost: each day that they rewrote, and why.
+
+    `rows_removed` and `rows_added` are what changed, and `rows_stored` is what had to be written.
+    """
+    changed = _changes(log, since).selectExpr(
+        "send_date", f"int({WEIGHT} < 0) AS rows_removed", f"int({WEIGHT} > 0) AS rows_added"
+    )
+    written = log.read(log.changed_since(since)).selectExpr("send_date", "1 AS rows_stored")
+    return side_by_side(["send_date"], changed, written)
+
+
+def imported_leads(leads: KeyedTable, since: int) -> DataFrame:
+    """The rows that the imports after version `since` left, each with an `action`.
+
+    A lead is `appended` if it was unknown, and `corrected` if an earlier delivery of it came late.
+    """
+    known = _changes(leads, since).where(F.col("added_in") <= since)
+    written = leads.read(leads.changed_since(since)).where(F.col("added_in") > since)
+    actions = known.selectExpr("lead_id", "'corrected' AS action")
+    return written.join(actions, "lead_id", "left").fillna({"action": "appended"})
+
+
+def _changes(table: KeyedTable, since: int) -> DataFrame:
+    changes = table.changes_since(since)
+    if changes is None:
+        raise ValueError(f"{table.root} no longer knows what has changed since version {since}")
+    return changes

@@ -12,18 +12,23 @@ from pyspark.sql.types import StructType
 
 from sendscope.analyses import settling
 from sendscope.dimensions import CELL_WEEK, COUNTS, DIMENSIONS
-from sendscope.operators.cube import CubeRules
+from sendscope.functions.weeks import monday_of
+from sendscope.operators.cube import CubeRules, cube_sql
+from sendscope.operators.deltas import COUNT_CHANGES
+from sendscope.operators.filters import week_range
 from sendscope.operators.merge import FEED_ORDER
 from sendscope.operators.metrics import union_all
-from sendscope.plans import ingest, publish, reconcile, stored_cube
+from sendscope.operators.queries import COHORT_SLICE
+from sendscope.plans import ingest, publish, reconcile, repair, stored_cube
 from sendscope.plans.backfill import ReportArchive
+from sendscope.plans.change_log import ChangeLog
 from sendscope.plans.remapping import Mappings, restate_cube
 from sendscope.plans.store import Store
 from sendscope.plans.sync_to_report import sync_to_report as run_sync_to_report
 from sendscope.presets import AS_OF, REPORT_WINDOW, SMALL_VOLUME, YEAR_START
 from sendscope.quality.gate import ReconciliationError
 from sendscope.settings import DEFAULT_SETTINGS
-from sendscope.sources.scratch import scratch_path
+from sendscope.sources.scratch import materialize, scratch_path
 from sendscope.sources.versions import Bundle, null_row
 from sendscope.sources.warehouse import Warehouse
 
@@ -35,6 +40,9 @@ SYNCED_WINDOW = (date(2025, 5, 26), date(2025, 6, 15))
 # The days on which the second and the third period of the feeds begin.
 PERIOD_STARTS = (date(2025, 6, 7), date(2025, 6, 11))
 
+# An order of the three periods in which the middle one arrives late.
+LATE_ORDER = (1, 3, 2)
+
 # The source that the mapping check reports, and that turns out to sell intent data.
 NEW_VENDOR = "intent_vendor_d"
 
@@ -68,8 +76,16 @@ def _summary_rows(spark: SparkSession, run: Callable[[str], Bundle]) -> DataFram
 def sync_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The send log after the sync feed, with each row's `origin`."""
     tables = Warehouse(spark, data_dir, verify=True)
-    store = Store(spark, scratch_path(spark)).start(sends=tables.sends)
-    return store.sync(tables.feed).read().drop(*FEED_ORDER)
+    store = Store(spark, scratch_path(spark)).start(tables.sends, feed=tables.feed)
+    return store.sends.read().drop(*FEED_ORDER)
+
+
+def sync_rewritten_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of a stored log that the feed rewrites, with the rows changed and written."""
+    tables = Warehouse(spark, data_dir)
+    store = Store(spark, scratch_path(spark)).start(tables.sends)
+    filled = store.sends.current().number
+    return ingest.rewritten_days(store.sync(tables.feed), filled)
 
 
 def import_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +95,23 @@ def import_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.import_leads(tables.deliveries).read().drop("delivery_row_id", "added_in")
 
 
+def _of_period(rows: DataFrame, column: str, period: int) -> DataFrame:
+    begun = [(F.col(column).cast("date") >= day).cast("int") for day in PERIOD_STARTS]
+    return rows.where(sum(begun, F.lit(1)) == period)
+
+
+def import_lead_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads that each of three imports appends or corrects. The middle period arrives last."""
+    tables = Warehouse(spark, data_dir)
+    store, written = Store(spark, scratch_path(spark)).start(leads=tables.leads), []
+    for cycle, period in enumerate(LATE_ORDER, start=1):
+        before = store.leads.current().number
+        store.import_leads(_of_period(tables.deliveries, "delivered_at", period))
+        rows = ingest.imported_leads(store.leads, before).withColumn("cycle", F.lit(cycle))
+        written.append(materialize(rows.select("cycle", "action", *tables.leads.columns)))
+    return union_all(written)
+
+
 def tag_internal_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every send's test flag after applying the list of internal recipients."""
     tables = Warehouse(spark, data_dir, verify=True)
@@ -104,19 +137,51 @@ def run_sync_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cube after each of three cycles. The feed's middle period arrives last."""
     tables = Warehouse(spark, data_dir)
     store, cubes = _store_with_cube(tables), []
-
-    def of_period(rows: DataFrame, column: str, period: int) -> DataFrame:
-        begun = [(F.col(column).cast("date") >= day).cast("int") for day in PERIOD_STARTS]
-        return rows.where(sum(begun, F.lit(1)) == period)
-
-    for cycle, feed_period in enumerate((1, 3, 2), start=1):
-        feed = of_period(tables.feed, "synced_at", feed_period)
-        deliveries = of_period(tables.deliveries, "delivered_at", cycle)
+    for cycle, feed_period in enumerate(LATE_ORDER, start=1):
+        feed = _of_period(tables.feed, "synced_at", feed_period)
+        deliveries = _of_period(tables.deliveries, "delivered_at", cycle)
         cube = store.run_cycle(tables.senders, feed, deliveries).read()
-        cubes.append(cube.select(F.lit(cycle).alias("cycle"), *DIMENSIONS, *COUNTS))
+        cubes.append(materialize(cube.select(F.lit(cycle).alias("cycle"), *DIMENSIONS, *COUNTS)))
     return union_all(cubes)
 
 
+def cube_refresh_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a refresh adds to each cube row, split into late leads and changed sends."""
+    tables = Warehouse(spark, data_dir)
+    store = Store(spark, scratch_path(spark)).start(tables.sends, tables.leads)
+    before = store.inputs(tables.senders).state()
+    store.take_in(tables.feed, tables.deliveries)
+    return store.inputs(tables.senders).delta_since(before).withColumnsRenamed(COUNT_CHANGES)
+
+
+def sync_cube_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sync run adds to the cube and takes from it, once all leads are imported."""
+    tables = Warehouse(spark, data_dir, verify=True)
+    store = Store(spark, scratch_path(spark)).start(tables.sends, tables.leads)
+    store.import_leads(tables.deliveries)
+    store.refresh_cube(tables.senders)
+    return ChangeLog(store).apply(tables.feed, tables.senders).read()
+
+
+def _live_cube(tables: Warehouse) -> DataFrame:
+    store = Store(tables.spark, scratch_path(tables.spark))
+    store.start(tables.sends, tables.leads, feed=tables.feed).import_leads(tables.deliveries)
+    return store.live_cube(tables.senders)
+
+
+def live_week_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest week's cube, straight from a synced store's days and its bucketed leads."""
+    last_day = SYNCED_WINDOW[1]
+    return week_range(_live_cube(Warehouse(spark, data_dir)), monday_of(last_day), last_day)
+
+
+def live_cube_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prospecting cohort's cells in the last three weeks, by SQL on a synced store."""
+    start, end = SYNCED_WINDOW
+    parameters = {"cohort": "prospecting", "start": start, "end": end}
+    return cube_sql(_live_cube(Warehouse(spark, data_dir)), COHORT_SLICE, parameters)
+
+
 def build_settled_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's cube of active accounts and whole weeks, with rates from settled days only."""
     cube = stored_cube.store_settled_cube(
@@ -148,6 +213,12 @@ def reconciliation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.run_reconciliation(*tables.star, AS_OF, scratch_path(spark)).summary
 
 
+def repair_send_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per send after a repair, with what was wrong with it and what still is."""
+    tables = Warehouse(spark, data_dir, verify=True)
+    return repair.repair_send_log(*tables.star, tables.deliveries, AS_OF, scratch_path(spark)).sends
+
+
 def validate_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each documented key, link and value list."""
     return reconcile.validate_source_tables(spark, data_dir, scratch_path(spark))
@@ -194,10 +265,10 @@ def restate_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every week, merge the feed and the deliveries, and update the weeks that changed."""
     tables = Warehouse(spark, data_dir)
     store = Store(spark, scratch_path(spark)).start(tables.sends, tables.leads)
-    archive, inputs = ReportArchive(spark, f"{store.root}/reports"), store.inputs(tables.senders)
-    archive.restate(inputs)
+    archive = ReportArchive(spark, f"{store.root}/reports")
+    archive.restate(store.inputs(tables.senders))
     store.take_in(tables.feed, tables.deliveries)
-    return archive.restate(inputs)
+    return archive.restate(store.inputs(tables.senders))
 
 
 def backfill_weekly_reports(spark: SparkSession, data_dir: str) -> DataFrame:

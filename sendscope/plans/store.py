@@ -1,19 +1,27 @@
 """The sends, leads and cube of an operation, kept current batch by batch.
 
 Batch jobs and streams all take in their rows here. Whatever the order, overlap or repetition of
-the batches, the tables end up as one merge of all of them would leave them, and each batch
-rewrites only the weeks in which it changes a row.
+the batches, the tables end up as one merge of all of them would leave them. Each is laid out so
+that a batch touches little of it:
+
+- Sends lie in a folder per day, and a sync rewrites only the days in which it changes a row.
+- Leads lie in a folder per import, so new ones are appended. They are bucketed by `lead_id`, so
+  no join with sends or deliveries shuffles them.
+- Both note the rows that each batch removed and added, and the cube counts only those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.rules import has_id
 from sendscope.operators.classify import tag_internal_sends, tag_internal_traffic
+from sendscope.operators.cube import build_cube
 from sendscope.operators.joins import with_key_shares
 from sendscope.operators.merge import DELIVERY_ORDER, FEED_ORDER, delivered_leads, winning_version
 from sendscope.plans.ingest import quarantine, quarantine_path
@@ -26,22 +34,39 @@ from sendscope.plans.stored_cube import (
 )
 from sendscope.session import run_for_each, run_together
 from sendscope.settings import DEFAULT_SETTINGS, Settings
+from sendscope.sources.buckets import buckets_for
 from sendscope.sources.keyed import KeyedTable
 from sendscope.sources.monthly import BY_MONTH
 from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SEND_REFERENCES, SENDS
-from sendscope.sources.versions import SENDS_BY_WEEK, WHOLE, Notes, VersionedTable, by_week
+from sendscope.sources.scratch import Scratch
+from sendscope.sources.versions import (
+    KEPT_VERSIONS,
+    SENDS_BY_DAY,
+    WHOLE,
+    Notes,
+    Partitioning,
+    VersionedTable,
+)
 from sendscope.sources.warehouse import Warehouse
 
-TRAFFIC_FOLDER = "traffic"
-TRAFFIC_TABLES = ("send_log", "warmup", "internal")
+LIST_TABLE = "internal_list"
+LEAD_COPY_TABLE = "lead_copy"
+
+# A cube that is more batches behind than this recounts the changed weeks instead.
+TRACKED_BATCHES = 24
+
+LEADS_PER_BUCKET = 1_000_000
+
+# Each import adds a file to every bucket. Beyond this many, the older three quarters are merged.
+MAX_IMPORTS = 128
 
 # The columns that the store adds, with their values for the rows that it starts from.
-_SEND_HISTORY = {
+SEND_HISTORY = {
     "origin": "'kept'",
     "feed_row_id": "bigint(NULL)",
     "synced_at": "CAST(NULL AS TIMESTAMP_NTZ)",
 }
-_LEAD_HISTORY = {"is_new": "false", "delivery_row_id": "bigint(NULL)"}
+LEAD_HISTORY = {"is_new": "false", "delivery_row_id": "bigint(NULL)"}
 
 
 class Store:
@@ -51,8 +76,10 @@ class Store:
     `updated` if the store started with it, and otherwise `inserted`. A lead has `is_new` if it was
     delivered later, and the table version it was `added_in`.
 
-    With `internal_recipients`, mail to them is flagged before it is stored, and a send that has
-    ever been flagged stays so, whatever its later versions say.
+    Args:
+        internal_recipients: A list for `apply_internal_list`, applied at the next start or sync.
+        keep_versions: How many versions of each table stay readable while batches arrive. Raise it
+            if queries run for longer than the time between two batches.
     """
 
     def __init__(
@@ -61,19 +88,31 @@ class Store:
         root: str,
         settings: Settings = DEFAULT_SETTINGS,
         internal_recipients: DataFrame | None = None,
+        keep_versions: int = KEPT_VERSIONS,
     ) -> None:
         self.spark, self.root = spark, str(root).rstrip("/")
-        self.settings, self.internal_recipients = settings, internal_recipients
-        self.sends = KeyedTable(spark, f"{self.root}/{SENDS}", ["send_id"], ["lead_id"])
-        self.leads = KeyedTable(spark, f"{self.root}/{LEADS}", ["lead_id"])
+        self.settings, self.keep_versions = settings, keep_versions
+        self.sends = self._table(SENDS, "send_id", indexed=["send_id", "lead_id"])
+        self.leads = self._table(LEADS, "lead_id", indexed=[])
         self.cube = VersionedTable(spark, f"{self.root}/{CUBE_TABLE}")
+        self.internal_list = VersionedTable(spark, f"{self.root}/{LIST_TABLE}")
+        self._given_list = internal_recipients
 
-    def start(self, sends: DataFrame | None = None, leads: DataFrame | None = None) -> Store:
-        """Fill the tables that are still missing. This is the only time they are written whole."""
-        given = {SENDS: sends, LEADS: leads}
-        return self._start({name: rows for name, rows in given.items() if rows is not None}, {})
+    def start(
+        self,
+        sends: DataFrame | None = None,
+        leads: DataFrame | None = None,
+        *,
+        feed: DataFrame | None = None,
+    ) -> Store:
+        """Fill the tables that are still missing.
+
+        With `sends`, a `feed` is synced as well. A new log is then written once, already merged.
+        """
+        given = {name: rows for name, rows in ((SENDS, sends), (LEADS, leads)) if rows is not None}
+        return self._start(given, {}, feed)
 
-    def start_from(self, source: Warehouse, *names: str) -> Store:
+    def start_from(self, source: Warehouse, *names: str, feed: DataFrame | None = None) -> Store:
         """`start` with the named tables of `source`, which may be the store's own folder.
 
         Raises `ValueError` if another folder's table has changed since the store was filled from
@@ -83,33 +122,54 @@ class Store:
         for name, table in ((SENDS, self.sends), (LEADS, self.leads)):
             if name in seeds and table.notes().get("seed") not in (None, seeds[name]):
                 raise ValueError(f"{table.root} was started from other files; choose a new output")
-        return self._start({name: source.table(name) for name in names}, seeds)
-
-    def sync(self, feed: DataFrame, notes: Notes | None = None) -> KeyedTable:
-        """Merge `feed` into the sends. A version older than the stored one changes nothing."""
-        versions = feed.where(has_id("send_id")).withColumn("origin", F.lit("inserted"))
-        if self.internal_recipients is not None:
-            self._apply_internal_list()
-            versions = tag_internal_traffic(versions, self.internal_recipients).drop("on_list")
-        keeps_tags = self.sends.notes().get("internal_list") is not None
-
-        def latest(row: Column) -> Column:
-            winner = winning_version(row)
-            was_tagged = F.bool_or("is_internal_test") & keeps_tags
-            flag = F.when(was_tagged, True).otherwise(winner.is_internal_test)
-            return winner.withField("is_internal_test", flag)
-
-        def merge() -> KeyedTable:
-            times = [synced_through(self.sends), feed.agg(F.max("synced_at")).first()[0]]
-            newest = {"synced_through": str(max(filter(None, times)))} if any(times) else {}
-            return self.sends.upsert(versions.drop("batch_id"), latest, {**newest, **(notes or {})})
+        return self._start({name: source.table(name) for name in names}, seeds, feed)
 
-        rejects = quarantine_path(self.root, FEED)
-        run_together(self.spark, merge, lambda: quarantine(feed, "send_id", FEED_ORDER, rejects))
+    def use_leads(self, leads: DataFrame) -> Store:
+        """Work with `leads` that are maintained elsewhere, and leave the store's own alone.
+
+        They are copied into buckets, unless they are the same as last time.
+        """
+        self.leads = self._table(LEAD_COPY_TABLE, "lead_id", indexed=[])
+        digest = content_digest(leads.select("lead_id", "lead_source_raw", "industry_raw"))
+        if self.leads.notes().get("seed") != digest:
+            self._write_leads(leads, digest)
+        return self
+
+    @property
+    def keeps_tags(self) -> bool:
+        """Whether an internal list has been applied, after which no flag is ever cleared."""
+        return self.sends.notes().get(LIST_TABLE) is not None
+
+    def usable_versions(self, feed: DataFrame) -> DataFrame:
+        """The rows of `feed` that have an id, flagged by the internal list if there is one."""
+        versions = feed.where(has_id("send_id")).drop("batch_id")
+        if (listed := self._list_in_force()) is not None:
+            versions = tag_internal_traffic(versions, listed).drop("on_list")
+        return versions.withColumn("origin", F.lit("inserted"))
+
+    def sync(
+        self, feed: DataFrame, notes: Notes | None = None, stored: DataFrame | None = None
+    ) -> KeyedTable:
+        """Merge `feed` into the sends. A version older than the stored one changes nothing.
+
+        `notes` and `stored` are passed on to `KeyedTable.upsert`.
+        """
+        versions = self.usable_versions(feed)
+        latest = partial(_latest_version, self.keeps_tags)
+
+        def merge() -> None:
+            newest = _time_note(feed, synced_through(self.sends))
+            self.sends.upsert(versions, latest, {**newest, **(notes or {})}, stored)
+
+        run_together(self.spark, merge, partial(self._quarantine_feed, feed))
         return self.sends
 
     def import_leads(self, deliveries: DataFrame, notes: Notes | None = None) -> KeyedTable:
-        """Add each new lead from its earliest delivery. The store's original leads never change."""
+        """Append each new lead from its earliest delivery. The store's original leads never change.
+
+        If a lead's earlier delivery arrives late, only the import that added it is rewritten.
+        """
+        self._merge_old_imports()
         delivered = delivered_leads(deliveries, self.settings).withColumns(
             {"is_new": F.lit(True), "added_in": F.lit(self.leads.next_number())}
         )
@@ -118,19 +178,33 @@ class Store:
         run_together(
             self.spark,
             lambda: self.leads.upsert(delivered, lambda row: F.min_by(row, seniority), notes),
-            lambda: quarantine(deliveries, "lead_id", DELIVERY_ORDER, rejects),
+            lambda: quarantine(deliveries, "lead_id", DELIVERY_ORDER, rejects, self.keep_versions),
         )
         return self.leads
 
     def take_in(self, feed: DataFrame, deliveries: DataFrame) -> None:
         run_together(self.spark, lambda: self.sync(feed), lambda: self.import_leads(deliveries))
 
+    def apply_internal_list(self, internal_recipients: DataFrame) -> KeyedTable:
+        """Flag the stored mail to these recipients now, and that of every later sync as it comes.
+
+        Once any row of a send is flagged, all are, and they stay so whatever later versions or
+        lists say. The list is kept as `internal_list`, and the sends note its digest.
+        """
+        self._given_list = internal_recipients
+        self._list_in_force()
+        return self.sends
+
     def inputs(self, senders: DataFrame) -> CubeInputs:
         return CubeInputs(self.sends, self.leads, senders, self.settings)
 
+    def live_cube(self, senders: DataFrame) -> DataFrame:
+        """The cube, computed when it is read. A filter on weeks opens only their days."""
+        return build_cube(self.sends.read(), self.leads.read(), senders, self.settings)
+
     def refresh_cube(self, senders: DataFrame) -> VersionedTable:
-        """Recompute the weeks whose sends or leads have changed since the last refresh."""
-        return refresh_cube(self.inputs(senders), self.cube.root)
+        """Bring the stored cube up to date with the sends and leads that have changed."""
+        return refresh_cube(self.inputs(senders), self.cube.root, self.keep_versions)
 
     def run_cycle(
         self, senders: DataFrame, feed: DataFrame, deliveries: DataFrame
@@ -139,54 +213,109 @@ class Store:
         self.take_in(feed, deliveries)
         return self.refresh_cube(senders)
 
-    def separate_traffic(self) -> None:
-        """Bring `<root>/traffic/send_log`, `warmup` and `internal` up to date with the sends.
-
-        Each send is in exactly one, so that readers of the first need no exclusion rules.
-        """
-        log, warmup, internal = TRAFFIC_TABLES
-        flagged = F.when(F.col("is_internal_test"), internal).when(F.col("is_warmup"), warmup)
-
-        def update(name: str) -> None:
-            table = VersionedTable(self.spark, f"{self.root}/{TRAFFIC_FOLDER}/{name}")
-            belongs = flagged.otherwise(log) == name
-            table.follow(self.sends, lambda rows: rows.where(belongs).drop(*_SEND_HISTORY))
-
-        run_for_each(self.spark, update, TRAFFIC_TABLES)
-
-    def _start(self, tables: Mapping[str, DataFrame], seeds: Mapping[str, str]) -> Store:
-        fill = {SENDS: self._fill_sends, LEADS: self._fill_leads}
-        run_for_each(self.spark, lambda name: fill[name](tables[name], seeds.get(name)), tables)
+    def _table(self, name: str, key: str, indexed: list[str]) -> KeyedTable:
+        root = f"{self.root}/{name}"
+        return KeyedTable(self.spark, root, [key], indexed, TRACKED_BATCHES, self.keep_versions)
+
+    def _start(
+        self, tables: Mapping[str, DataFrame], seeds: Mapping[str, str], feed: DataFrame | None
+    ) -> Store:
+        if feed is not None and SENDS not in tables:
+            raise ValueError("A feed can only be merged at the start together with the sends")
+        start = {SENDS: partial(self._start_sends, feed=feed), LEADS: self._start_leads}
+        run_for_each(self.spark, lambda name: start[name](tables[name], seeds.get(name)), tables)
         return self
 
-    def _fill_sends(self, sends: DataFrame, seed: str | None) -> None:
+    def _start_sends(self, sends: DataFrame, seed: str | None, feed: DataFrame | None) -> None:
+        listed = self._list_in_force()
         if self.sends.is_started():
+            if feed is not None:
+                self.sync(feed)
             return
-        notes, sends = {"seed": seed}, with_key_shares(sends, *SEND_REFERENCES)
-        if self.internal_recipients is not None:
-            sends = tag_internal_sends(sends, self.internal_recipients)
-            notes["internal_list"] = content_digest(self.internal_recipients)
+        rows = with_key_shares(_with_history(sends, SEND_HISTORY), *SEND_REFERENCES)
+        if listed is not None:
+            rows = tag_internal_sends(rows, listed)
         is_partitioned = self.sends.exists() and self.sends.partitions() != [WHOLE]
         is_monthly = is_partitioned and self.sends.partitioning().name == BY_MONTH.name
-        rows = _with_history(sends, _SEND_HISTORY)
-        self.sends.overwrite(rows, BY_MONTH if is_monthly else SENDS_BY_WEEK, notes)
+        layout = BY_MONTH if is_monthly else SENDS_BY_DAY
+        notes = {"seed": seed} | self.internal_list.notes()
+        if feed is None:
+            self.sends.overwrite(rows, layout, notes)
+            return
+        latest = partial(_latest_version, listed is not None)
+        draft, newest, _ = run_together(
+            self.spark,
+            partial(self.sends.draft_merged, rows, self.usable_versions(feed), latest, layout),
+            partial(_time_note, feed),
+            partial(self._quarantine_feed, feed),
+        )
+        self.sends.commit(draft, notes | newest)
 
-    def _fill_leads(self, leads: DataFrame, seed: str | None) -> None:
+    def _start_leads(self, leads: DataFrame, seed: str | None) -> None:
         if not self.leads.is_started():
-            rows = _with_history(leads, _LEAD_HISTORY).withColumn("added_in", F.lit(0))
-            self.leads.overwrite(rows, by_week("created_at"), {"seed": seed})
-
-    def _apply_internal_list(self) -> None:
-        """Flag the stored sends too, unless that has been done with the same list."""
-        notes = self.sends.notes() | {"internal_list": content_digest(self.internal_recipients)}
-        if notes != self.sends.notes():
-            label = self.sends.partitioning().label()
-            stored = self.sends.read().withColumn("_flagged", F.col("is_internal_test"))
-            tagged = tag_internal_sends(stored, self.internal_recipients)
-            newly = tagged.where("is_internal_test AND _flagged IS NOT TRUE")
-            weeks = [row[0] for row in newly.select(label).distinct().collect()]
-            rewritten = tagged.where(label.isin(weeks)).drop("_flagged")
-            self.sends.replace_partitions(rewritten, weeks, notes)
+            self._write_leads(leads, seed)
+
+    def _write_leads(self, leads: DataFrame, seed: str | None) -> None:
+        rows = _with_history(leads, LEAD_HISTORY).withColumn("added_in", F.lit(0))
+        self.leads.overwrite(rows, _by_import(rows, merged_through=0), {"seed": seed})
+
+    def _merge_old_imports(self) -> None:
+        """Bound the number of files, and let the number of buckets follow the table's growth."""
+        labels = self.leads.partitions()
+        if self.leads.partitioning().bucketed_by and len(labels) > MAX_IMPORTS:
+            last_merged = sorted(map(int, labels))[3 * len(labels) // 4]
+            self.leads.rearrange(_by_import(self.leads.read(), last_merged))
+
+    def _quarantine_feed(self, feed: DataFrame) -> None:
+        rejects = quarantine_path(self.root, FEED)
+        quarantine(feed, "send_id", FEED_ORDER, rejects, self.keep_versions)
+
+    def _list_in_force(self) -> DataFrame | None:
+        """Record a newly given list, and make sure that the stored sends reflect the last one."""
+        if self._given_list is not None:
+            note = {LIST_TABLE: content_digest(self._given_list)}
+            if note != self.internal_list.notes():
+                self.internal_list.overwrite(self._given_list, notes=note)
+            self._given_list = None
+        if not self.internal_list.exists():
+            return None
+        listed, note = self.internal_list.read(), self.internal_list.notes()
+        if self.sends.is_started() and self.sends.notes().get(LIST_TABLE) != note[LIST_TABLE]:
+            self._flag_stored_sends(listed, note)
+        return listed
+
+    def _flag_stored_sends(self, listed: DataFrame, note: Notes) -> None:
+        """One pass over three columns finds the sends, and only their days are rewritten."""
+        unflagged, stored = "is_internal_test IS NOT TRUE", self.sends.read()
+        # After the first list, a send's rows are all flagged already if one of them is.
+        suspects = stored.where(unflagged) if self.keeps_tags else stored
+        internal = tag_internal_traffic(suspects, listed).where("is_internal_test")
+        with Scratch(self.spark) as scratch:
+            ids = scratch.materialize(internal.select("send_id").distinct())
+            rows = scratch.materialize(self.sends.rows_with(ids, ["send_id"]))
+            due = rows.where(unflagged).select("send_id").distinct()
+            before = rows.join(due, "send_id", "left_semi")
+            after = before.withColumn("is_internal_test", F.lit(True))
+            self.sends.replace_rows(before, after, note)
+
+
+def _latest_version(keeps_tags: bool, row: Column) -> Column:
+    winner = winning_version(row)
+    if not keeps_tags:
+        return winner
+    flag = F.when(F.bool_or("is_internal_test"), True).otherwise(winner.is_internal_test)
+    return winner.withField("is_internal_test", flag)
+
+
+def _time_note(feed: DataFrame, so_far: datetime | None = None) -> dict[str, str]:
+    times = [time for time in (so_far, feed.agg(F.max("synced_at")).first()[0]) if time]
+    return {"synced_through": str(max(times))} if times else {}
+
+
+def _by_import(leads: DataFrame, merged_through: int) -> Partitioning:
+    buckets = buckets_for(leads, LEADS_PER_BUCKET)
+    label = f"greatest(added_in, {merged_through})"
+    return Partitioning("of_import", label, bucketed_by="lead_id", buckets=buckets)
 
 
 def _with_history(rows: DataFrame, history: Mapping[str, str]) -> DataFrame:

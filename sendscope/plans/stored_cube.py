@@ -1,80 +1,131 @@
-"""A cube stored by week, and kept current by recomputing only the weeks that have changed.
+"""A cube stored by week, and kept current by adding what has changed.
 
 The cube notes which versions of the sends and leads it reflects, and a refresh asks those tables
-what has changed since. So it does not matter how many syncs and imports came in between, in which
+for the rows that they have lost and gained since. It subtracts the counts of the first and adds
+those of the second. So it does not matter how many syncs and imports came in between, in which
 order, or whether a job was stopped after one of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sendscope.functions.weeks import monday_of
 from sendscope.operators.cube import CubeRules, build_cube, build_settled_cube
+from sendscope.operators.deltas import delta_of_leads, delta_of_sends, summed_cube
+from sendscope.operators.signed import change
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.keyed import KeyedTable
 from sendscope.sources.monthly import BY_MONTH, weeks_of_month
-from sendscope.sources.versions import CUBE_BY_WEEK, SENDS_BY_WEEK, Notes, VersionedTable
+from sendscope.sources.scratch import Scratch
+from sendscope.sources.versions import (
+    CUBE_BY_WEEK,
+    KEPT_VERSIONS,
+    UNDATED,
+    Notes,
+    VersionedTable,
+    by_week,
+)
 
 CUBE_TABLE = "cube"
 
+# What the cube's notes repeat from those of the sends.
+_SHARED_NOTES = ("synced_through", "internal_list")
 
-@dataclass(frozen=True)
-class CubeInputs:
-    """What a cube is made from. `leads` are a store's, or else a fixed table."""
 
-    log: KeyedTable
-    leads: KeyedTable | DataFrame
-    senders: DataFrame
-    settings: Settings = DEFAULT_SETTINGS
+class CubeInputs:
+    """What a cube is made from: a store's tables as they stand now, whatever is merged later."""
+
+    def __init__(
+        self,
+        log: KeyedTable,
+        leads: KeyedTable,
+        senders: DataFrame,
+        settings: Settings = DEFAULT_SETTINGS,
+    ) -> None:
+        self.log, self.leads, self.senders, self.settings = log, leads, senders, settings
+        self._log_version, self._leads_version = log.current(), leads.current()
+        self._is_monthly = log.partitioning() == BY_MONTH
 
     def state(self) -> dict[str, object]:
-        """What to note with a result, so that `weeks_changed_since` can be asked later."""
-        tables = {"log": self.log} | ({"leads": self.leads} if self._has_stored_leads else {})
-        versions = {name: table.current() for name, table in tables.items()}
-        basis = [self._fixed_digest, *(version.layout["lineage"] for version in versions.values())]
-        return {"basis": basis} | {f"{name}_version": one.number for name, one in versions.items()}
+        """What to note with a result, so that what has changed since can be asked later."""
+        return {
+            "basis": self._basis,
+            "log_version": self._log_version.number,
+            "leads_version": self._leads_version.number,
+            **{name: self._log_version.notes.get(name) for name in _SHARED_NOTES},
+        }
+
+    def delta_since(self, noted: Notes) -> DataFrame | None:
+        """The signed counts that bring a cube of the `noted` state up to date; None if unknown.
+
+        Their `cause` is `leads` where sends that were stored already got another lead, and `sends`
+        where the sends themselves changed. No send is counted for which neither is the case.
+        """
+        if not self._follows(noted):
+            return None
+        sends = self.log.changes_since(noted["log_version"], self._log_version)
+        leads = self.leads.changes_since(noted["leads_version"], self._leads_version)
+        if sends is None or leads is None:
+            return None
+        of_sends = delta_of_sends(sends, self._all_leads(), self.senders, self.settings)
+        delta = of_sends.selectExpr("'sends' AS cause", "*")
+        if leads.isEmpty():
+            return delta
+        # The changed sends have met the new leads above, so here the leads meet the earlier sends.
+        earlier = change(sends, self.log.rows_with(leads, ["lead_id"], self._log_version))
+        of_leads = delta_of_leads(earlier, leads, self.senders, self.settings)
+        return delta.union(of_leads.selectExpr("'leads' AS cause", "*"))
 
     def weeks_changed_since(self, noted: Notes) -> set[str] | None:
         """The weeks whose figures can differ from the `noted` state's; None if any of them can."""
-        if noted.get("basis") != self.state()["basis"]:
+        if not self._follows(noted):
             return None
-        changed = self.log.changed_since(noted["log_version"])
-        if rewritten := self._has_stored_leads and self.leads.changed_since(noted["leads_version"]):
-            added = self.leads.read(rewritten).where(F.col("added_in") > noted["leads_version"])
+        changed = self._log_version.differs_from(self.log.version(noted["log_version"]))
+        if imports := self._leads_version.differs_from(self.leads.version(noted["leads_version"])):
+            imported = self.leads.read(imports, self._leads_version)
+            added = imported.where(F.col("added_in") > noted["leads_version"])
             changed |= self.log.partitions_with(added, "lead_id")
         return self._weeks_in(changed)
 
     def weeks(self) -> set[str]:
-        return self._weeks_in(self.log.partitions())
+        return self._weeks_in(self._log_version.folders)
 
     def star(self, weeks: Collection[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The sends of `weeks`, and all leads and sender accounts."""
-        needed = [label for label in self.log.partitions() if self._weeks_in([label]) & set(weeks)]
-        sends = self.log.read(needed).where(SENDS_BY_WEEK.label().isin(list(weeks)))
-        return sends, self.leads.read() if self._has_stored_leads else self.leads, self.senders
-
-    @property
-    def _has_stored_leads(self) -> bool:
-        return isinstance(self.leads, KeyedTable)
+        stored = self._log_version.folders
+        needed = {label for label in stored if not self._weeks_in([label]).isdisjoint(weeks)}
+        sends = self.log.read(needed, self._log_version)
+        in_weeks = by_week("send_date").label().isin(list(weeks))
+        return sends.where(in_weeks), self._all_leads(), self.senders
 
     @cached_property
-    def _fixed_digest(self) -> str:
+    def _basis(self) -> list[str]:
+        """Changes when a table is written anew as a whole, or the accounts or settings differ."""
         rules = F.xxhash64(F.lit(self.settings.to_json()))
-        fixed = [self.senders.select(rules, "sender_account_id", "sender_esp")]
-        if not self._has_stored_leads:
-            fixed.append(self.leads.select("lead_id", "lead_source_raw", "industry_raw"))
-        return "/".join(map(content_digest, fixed))
+        fixed = content_digest(self.senders.select(rules, "sender_account_id", "sender_esp"))
+        return [fixed, self._log_version.layout["lineage"], self._leads_version.layout["lineage"]]
+
+    def _follows(self, noted: Notes) -> bool:
+        """Whether these inputs have grown out of the `noted` ones by merges alone."""
+        state, numbers = self.state(), ("log_version", "leads_version")
+        return noted.get("basis") == self._basis and all(noted[n] <= state[n] for n in numbers)
+
+    def _all_leads(self) -> DataFrame:
+        return self.leads.read(version=self._leads_version)
 
     def _weeks_in(self, partitions: Iterable[str]) -> set[str]:
-        if self.log.partitioning() == BY_MONTH:
+        if self._is_monthly:
             return {week for month in partitions for week in weeks_of_month(month)}
-        return set(partitions)
+        return {
+            day if day == UNDATED else str(monday_of(date.fromisoformat(day))) for day in partitions
+        }
 
 
 def content_digest(rows: DataFrame) -> str:
@@ -95,21 +146,32 @@ def store_cube(
     return VersionedTable(sends.sparkSession, path).overwrite(cube, CUBE_BY_WEEK, notes)
 
 
-def refresh_cube(inputs: CubeInputs, path: str) -> VersionedTable:
-    """Make the cube at `path` equal a rebuild from `inputs`. An emptied week disappears.
+def refresh_cube(inputs: CubeInputs, path: str, keep: int = KEPT_VERSIONS) -> VersionedTable:
+    """Make the cube at `path` equal a rebuild from `inputs`. Emptied rows and weeks disappear.
+
+    The notes record the `refreshed_weeks`, the time it is `synced_through`, and the `method`:
 
-    A cube that is missing, or was made from other tables, accounts or settings, is built anew.
-    The notes record the `refreshed_weeks` and the time it is `synced_through`.
+    - `delta` rewrites the weeks whose counts change, from their cube rows and the changed rows.
+    - `recount` counts the changed weeks again, if the cube is further behind than changes are kept.
+    - `rebuild` replaces a cube that is missing, or made from other tables, accounts or settings.
     """
     cube, state = VersionedTable(inputs.log.spark, path), inputs.state()
-    if all(cube.notes().get(name) == value for name, value in state.items()):
+    noted = cube.notes()
+    if all(noted.get(name) == value for name, value in state.items()):
         return cube
-    changed = inputs.weeks_changed_since(cube.notes())
-    weeks = sorted(inputs.weeks() if changed is None else changed)
-    notes = state | {"refreshed_weeks": weeks, "synced_through": synced_through(inputs.log)}
-    if changed is None:
-        return store_cube(*inputs.star(weeks), path, inputs.settings, notes)
-    return cube.replace_partitions(build_cube(*inputs.star(weeks), inputs.settings), weeks, notes)
+    if (delta := inputs.delta_since(noted)) is not None:
+        with Scratch(cube.spark) as scratch:
+            method, draft = "delta", cube.draft_adding(scratch.materialize(delta), summed_cube)
+    elif (weeks := inputs.weeks_changed_since(noted)) is not None:
+        recounted = build_cube(*inputs.star(weeks), inputs.settings)
+        method, draft = "recount", cube.draft_partitions(recounted, weeks)
+    else:
+        rebuilt = build_cube(*inputs.star(inputs.weeks()), inputs.settings)
+        method, draft = "rebuild", cube.draft(rebuilt, CUBE_BY_WEEK)
+    refreshed = sorted(draft.differs_from(cube.latest()))
+    cube.commit(draft, state | {"method": method, "refreshed_weeks": refreshed})
+    cube.release(keep)
+    return cube
 
 
 def synced_through(table: VersionedTable) -> datetime | None:

@@ -30,9 +30,9 @@ def sync_to_report(
 ) -> Bundle:
     """Run one cycle on the store in `output`, and publish the window's report to its `report`.
 
-    Only the weeks that the feed and the deliveries touch are rewritten. Each stage notes a digest
-    of its inputs with what it publishes, and a later run skips those that are unchanged, so it
-    goes on where a stopped run left off. `output` may be the source folder itself.
+    Only what the feed and the deliveries touch is rewritten. Each stage notes a digest of its
+    inputs with what it publishes, and a later run skips those that are unchanged, so it goes on
+    where a stopped run left off. `output` may be the source folder itself.
 
     Raises `ReconciliationError` if the gate fails; the new tables are kept in that case.
     """

@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # With thousands of partitions Spark averages block sizes, which would hide a skewed one.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A stored log has a folder per day, which is too little work for a listing task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Jobs of many steps, and streams, reuse more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows down building a plan.

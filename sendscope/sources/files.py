@@ -17,6 +17,11 @@ class Folder:
         self._location = self._to_path(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system, as the catalog needs it."""
+        return self._system.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if the folder is missing."""
         if not self._system.exists(self._location):
@@ -49,7 +54,14 @@ class Folder:
         return self._to_path(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
+class OwnFolder(Folder):
+    """A folder that this application has named and written itself, and so may remove again."""
+
+    def discard(self) -> None:
+        self._system.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
     """A new folder inside `parent`, gone once it is discarded or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
@@ -59,4 +71,4 @@ class TemporaryFolder(Folder):
 
     def discard(self) -> None:
         self._system.cancelDeleteOnExit(self._location)
-        self._system.delete(self._location, True)
+        super().discard()

@@ -1,50 +1,76 @@
-"""Merging batches into a partitioned table by key, without searching its history.
+"""Merging batches into a partitioned table by key, and telling its followers what changed.
 
 Ids say nothing about dates, and dates get corrected, so a batch cannot tell where its stored rows
 lie. A narrow *index* beside the table does: an ordinary bucketed Spark table of key hashes and
 partition labels, which a batch joins without the index being shuffled. It is written before the
 rows are published and only ever added to. So it may name a partition too many, which costs a read,
-but never one too few.
+but never one too few. A table that is itself bucketed by its key needs none.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sendscope.operators.metrics import union_all
+from sendscope.operators.signed import WEIGHT, change
 from sendscope.session import run_together
+from sendscope.sources.buckets import buckets_for, read_buckets, write_buckets
 from sendscope.sources.scratch import Scratch
-from sendscope.sources.versions import Notes, Partitioning, Version, VersionedTable, no_rows
+from sendscope.sources.versions import (
+    KEPT_VERSIONS,
+    Notes,
+    Partitioning,
+    Version,
+    VersionedTable,
+    no_rows,
+)
 
 KEYS_PER_BUCKET = 16_000_000
 
 # Each merge adds a file to every bucket. After this many the indexes are written anew.
 MERGES_PER_INDEX = 200
 
+# Up to this many keys are looked up by a filter, which opens only their buckets.
+MAX_LISTED_KEYS = 1000
+
+# Given a whole row as a struct, the aggregate that yields a key's new row. If order and repeats
+# don't affect it, then neither do late or replayed batches.
+Combine = Callable[[Column], Column]
+
+_INDEX_SCHEMA = StructType().add("key_hash", "long").add("label", "string")
+
 
 class KeyedTable(VersionedTable):
     """A table whose rows are identified by the non-null `keys`.
 
-    It can be searched by the first of them, and by the columns that are `also_indexed`.
+    Args:
+        indexed: The columns that get an index; by default the first key.
+        tracked: For how many versions `changes_since` can look back.
+        keep: How many versions stay readable after a merge; see `release`.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], also_indexed: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        indexed: Sequence[str] | None = None,
+        tracked: int = 0,
+        keep: int = KEPT_VERSIONS,
     ) -> None:
         super().__init__(spark, root)
-        self.keys, self.indexed = list(keys), [keys[0], *also_indexed]
+        self.keys, self.indexed = list(keys), list(keys[:1] if indexed is None else indexed)
+        self._tracked, self._keep = tracked, keep
 
     def is_started(self) -> bool:
-        """Whether there is a table, and no job without indexes has replaced it since."""
-        return self.exists() and bool(self.current().indexes)
+        """Whether there is a table, and no job that ignores its keys has replaced it since."""
+        return self.exists() and "indexed_in" in self.current().layout
 
     def create(self, schema: StructType, partitioning: Partitioning) -> KeyedTable:
         if not self.is_started():
@@ -57,78 +83,142 @@ class KeyedTable(VersionedTable):
         write = partial(super().draft, rows, partitioning)
         return self._with_new_indexes(rows, partitioning, write)
 
-    def index_entries(self, wanted: DataFrame, column: str) -> DataFrame:
+    def draft_merged(
+        self, rows: DataFrame, arriving: DataFrame, combine: Combine, partitioning: Partitioning
+    ) -> Version:
+        """`draft` what `rows` would be after an `upsert` of `arriving`, writing each row once."""
+        rivals = union_all([_matching(rows, arriving, self.keys), arriving])
+        winners = rivals.groupBy(*self.keys).agg(combine(F.struct(*rivals.columns)).alias("row"))
+        others = _matching(rows, arriving, self.keys, "left_anti")
+        write = partial(super().draft, union_all([others, winners.select("row.*")]), partitioning)
+        return self._with_new_indexes(union_all([rows, arriving]), partitioning, write)
+
+    def rearrange(self, partitioning: Partitioning) -> None:
+        """Write the same rows anew. To the table's followers, nothing has changed."""
+        base, draft = self.current(), self.draft(self.read(), partitioning)
+        layout = draft.layout | {"lineage": base.layout["lineage"]}
+        self.commit(replace(draft, layout=layout, changes=self._changes_with(None)), base.notes)
+
+    def index_entries(
+        self, wanted: DataFrame, column: str, version: Version | None = None
+    ) -> DataFrame:
         """The `key_hash` and partition `label` of the entries for `wanted`'s indexed `column`."""
-        version = self.current()
-        buckets = version.layout["buckets"]
-        hashes = wanted.select(F.xxhash64(column).alias("key_hash")).distinct()
-        with self._index(version.indexes[column], buckets) as index:
-            return self.spark.table(index).join(hashes, "key_hash", "left_semi")
-
-    def partitions_with(self, wanted: DataFrame, column: str) -> set[str]:
-        """The partitions that may hold one of the values of `wanted`'s indexed `column`."""
-        if not self.partitions():
-            return set()
-        found = self.index_entries(wanted, column).select("label").distinct()
+        version = version or self.current()
+        path, buckets = f"{self.root}/{version.indexes[column]}", version.layout["buckets"]
+        index = read_buckets(self.spark, path, _INDEX_SCHEMA, "key_hash", buckets)
+        hashes = wanted.select(F.xxhash64(column).alias("key_hash"))
+        listed = [f"{row.key_hash}L" for row in hashes.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) > MAX_LISTED_KEYS:
+            return _matching(index, hashes, ["key_hash"])
+        return index.where(f"key_hash IN ({', '.join(listed)})" if listed else "false")
+
+    def partitions_with(
+        self, wanted: DataFrame, column: str, version: Version | None = None
+    ) -> set[str]:
+        """The partitions that may hold one of the values of `wanted`'s `column`."""
+        version = version or self.current()
+        if column not in version.indexes or not version.folders:
+            return set(version.folders)
+        found = self.index_entries(wanted, column, version).select("label").distinct()
         return {row.label for row in found.collect()}
 
-    def rows_with(self, wanted: DataFrame, columns: list[str]) -> DataFrame:
-        """The rows that match one of `wanted` in `columns`, the first of which is indexed."""
-        likely = self.read(self.partitions_with(wanted, columns[0]))
-        values = wanted.select(*columns).distinct()
-        return likely.join(values, columns, "left_semi").select(*likely.columns)
+    def rows_with(
+        self, wanted: DataFrame, columns: list[str], version: Version | None = None
+    ) -> DataFrame:
+        """The rows that match one of `wanted` in `columns`, found by the first of those."""
+        likely = self.read(self.partitions_with(wanted, columns[0], version), version)
+        return _matching(likely, wanted, columns)
+
+    def changes_since(self, number: int, version: Version | None = None) -> DataFrame | None:
+        """The signed rows that lead from version `number` to `version`, by default the current.
+
+        None if that is too long ago, or if the table was written in another way in between.
+        """
+        version = version or self.current()
+        skipped = len(version.changes) - (version.number - number)
+        if skipped < 0:
+            return None
+        schema = StructType.fromJson(version.layout["schema"]).add(WEIGHT, "long")
+        paths = [f"{self.root}/{folder}" for folder in version.changes[skipped:] if folder]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def upsert(
-        self, rows: DataFrame, combine: Callable[[Column], Column], notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        combine: Combine,
+        notes: Notes | None = None,
+        stored: DataFrame | None = None,
     ) -> KeyedTable:
-        """Reduce each key's stored and arriving `rows` to one, and add `notes` to the table's.
-
-        Only partitions in which a row really changes are rewritten.
+        """Reduce each key's stored and arriving `rows` to one, and `replace_rows` that differ.
 
         Args:
             rows: Files or a written table, since they are read several times.
-            combine: Given a whole row as a struct, the aggregate that yields the new row. If
-                order and repeats don't affect it, then neither do late or replayed batches.
+            stored: A written copy of the table's rows with those keys, if the caller has one.
         """
-        base, label = self.current(), self.partitioning().label()
-        stored = self.rows_with(rows, self.keys).withColumn("_stored_in", label)
-        both = stored.unionByName(rows, allowMissingColumns=True)
-        row = F.struct(*both.drop("_stored_in").columns)
-        merged = both.groupBy(*self.keys).agg(
-            combine(row).alias("_after"),
-            F.max_by(row, "_stored_in").alias("_before"),
-            F.count("_stored_in").alias("_copies"),
-            F.collect_set("_stored_in").alias("_left"),
-        )
-        changed = merged.where("_copies != 1 OR _after != _before").select("_after.*", "_left")
         with Scratch(self.spark) as scratch:
-            changed = scratch.materialize(changed)
-            affected = changed.select(F.explode(F.array_append("_left", label))).distinct()
-            touched, notes = [row[0] for row in affected.collect()], {**base.notes, **(notes or {})}
-            if touched:
-                self.commit(self._draft_changes(changed.drop("_left"), touched), notes)
+            if stored is None:
+                stored = scratch.materialize(self.rows_with(rows, self.keys))
+            both = union_all([stored.withColumn("_stored", F.lit(True)), rows])
+            row = F.struct(*both.drop("_stored").columns)
+            merged = both.groupBy(*self.keys).agg(
+                combine(row).alias("_after"),
+                F.max_by(row, "_stored").alias("_before"),
+                F.count("_stored").alias("_copies"),
+            )
+            differing = merged.where("_copies != 1 OR _after != _before")
+            after = scratch.materialize(differing.select("_after.*"))
+            return self.replace_rows(_matching(stored, after, self.keys), after, notes)
+
+    def replace_rows(
+        self, before: DataFrame, after: DataFrame, notes: Notes | None = None
+    ) -> KeyedTable:
+        """Put `after` in the place of `before`, which are all stored rows of the keys concerned.
+
+        Only the partitions that lose or gain a row are rewritten. `notes` are added to the table's.
+        """
+        base = self.current()
+        notes = {**base.notes, **(notes or {})}
+        with Scratch(self.spark) as scratch:
+            changes = scratch.materialize(change(before, after))
+            if touched := self.partitions_of(changes):
+                self.commit(self._draft_changes(changes, touched), notes)
+                self.release(self._keep)
             elif notes != base.notes:
-                self.commit(replace(base, number=base.number + 1), notes)
+                same_rows = replace(base, number=base.number + 1, changes=self._changes_with(None))
+                self.commit(same_rows, notes)
         return self
 
-    def _draft_changes(self, changed: DataFrame, touched: list[str]) -> Version:
+    def _draft_changes(self, changes: DataFrame, touched: list[str]) -> Version:
         base, partitioning = self.current(), self.partitioning()
-        others = self.read(touched).join(changed.select(*self.keys), self.keys, "left_anti")
-        rows = others.unionByName(changed, allowMissingColumns=True)
-        if base.number - base.layout["indexed_in"] >= MERGES_PER_INDEX:
-            draft = self.draft_partitions(rows, touched)
+        leaving, entering = (changes.where(f"{WEIGHT} {sign} 0").drop(WEIGHT) for sign in "<>")
+        rows = union_all([_matching(self.read(touched), leaving, self.keys, "left_anti"), entering])
+        steps = [partial(self.draft_partitions, rows, touched)]
+        if record := self._tracked and self.new_folder("changes"):
+            steps.append(partial(changes.write.parquet, f"{self.root}/{record}"))
+        renews = base.number - base.layout["indexed_in"] >= MERGES_PER_INDEX
+        if not renews:
+            steps += self._entries(entering, partitioning, base.indexes, base.layout["buckets"])
+        draft = replace(run_together(self.spark, *steps)[0], changes=self._changes_with(record))
+        if renews:
             return self._with_new_indexes(self.read(version=draft), partitioning, lambda: draft)
-        entries = self._entries(changed, partitioning, base.indexes, base.layout["buckets"])
-        return run_together(self.spark, lambda: self.draft_partitions(rows, touched), *entries)[0]
+        return draft
+
+    def _changes_with(self, folder: str | None) -> list[str | None]:
+        return [*self.current().changes, folder][-self._tracked :] if self._tracked else []
 
     def _with_new_indexes(
         self, rows: DataFrame, partitioning: Partitioning, write: Callable[[], Version]
     ) -> Version:
-        cores = self.spark.sparkContext.defaultParallelism
-        buckets = max(cores, math.ceil(rows.count() / KEYS_PER_BUCKET))
-        indexes = {column: f"keys/{column}/{uuid4().hex}" for column in self.indexed}
-        entries = self._entries(rows, partitioning, indexes, buckets)
-        draft = run_together(self.spark, write, *entries)[0]
+        indexes = {column: self.new_folder(f"keys/{column}") for column in self.indexed}
+
+        def index() -> int:
+            buckets = buckets_for(rows, KEYS_PER_BUCKET) if indexes else 0
+            run_together(self.spark, *self._entries(rows, partitioning, indexes, buckets))
+            return buckets
+
+        draft, buckets = run_together(self.spark, write, index)
         layout = draft.layout | {"buckets": buckets, "indexed_in": draft.number}
         return replace(draft, layout=layout, indexes=indexes)
 
@@ -138,23 +228,14 @@ class KeyedTable(VersionedTable):
         """For each index, the action that enters `rows` in it."""
 
         def enter(column: str) -> None:
-            entries = rows.select(F.xxhash64(column).alias("key_hash"), partitioning.label())
-            with self._index(indexes[column], buckets) as index:
-                entries.distinct().repartition(buckets, "key_hash").write.insertInto(index)
+            entries = rows.select(F.xxhash64(column), partitioning.label()).distinct()
+            path = f"{self.root}/{indexes[column]}"
+            write_buckets(entries.toDF(*_INDEX_SCHEMA.names), path, "key_hash", buckets)
 
         return [partial(enter, column) for column in indexes]
 
-    @contextmanager
-    def _index(self, folder: str, buckets: int) -> Iterator[str]:
-        """Spark knows of buckets only through its catalog, so name the files there for a moment."""
-        name = f"sendscope_keys_{uuid4().hex}"
-        self.spark.sql(
-            f"CREATE TABLE {name} (key_hash BIGINT, label STRING) USING parquet"
-            f" CLUSTERED BY (key_hash) INTO {buckets} BUCKETS LOCATION :path",
-            args={"path": f"{self.root}/{folder}"},
-        )
-        try:
-            yield name
-        finally:
-            # The table is external, so this leaves its files alone.
-            self.spark.sql(f"DROP TABLE {name}")
+
+def _matching(
+    rows: DataFrame, wanted: DataFrame, columns: list[str], how: str = "left_semi"
+) -> DataFrame:
+    return rows.join(wanted.select(*columns).distinct(), columns, how).select(*rows.columns)

@@ -8,12 +8,14 @@ which folders are current:
     <root>/_versions/0000000007.json    the highest number is what readers see
 
 A job that stops before that last step has changed nothing. Each root has one writer at a time.
-Nothing is ever deleted; `unused_folders` tells a retention job what it may remove.
+An application can `release` superseded folders that it wrote itself. It never deletes any others;
+`unused_folders` tells a retention job which of those it may remove.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sendscope.session import run_for_each
-from sendscope.sources.files import Folder
+from sendscope.sources.buckets import read_buckets, write_buckets
+from sendscope.sources.files import Folder, OwnFolder
 
 Notes = Mapping[str, Any]
 
@@ -32,31 +35,56 @@ Notes = Mapping[str, Any]
 UNDATED = "undated"
 WHOLE = "all"
 
+# The current version, and the one that readers may still be working on.
+KEPT_VERSIONS = 2
+
 _WRITTEN = "written"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# By root, the folders that this application has written, each with the version it was meant for.
+_own_folders: dict[str, dict[str, int]] = defaultdict(dict)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state: where its parts lie, how to read them, and what the writer noted."""
+    """One published state: where its parts lie, how to read them, and what the writer noted.
+
+    `changes` ends with the folder of the rows that this version changed, or None if it changed
+    none. Before that come those of the versions before it.
+    """
 
     number: int
     folders: dict[str, str]
     layout: dict[str, Any]
     notes: dict[str, Any] = field(default_factory=dict)
     indexes: dict[str, str] = field(default_factory=dict)
+    changes: list[str | None] = field(default_factory=list)
+
+    def all_folders(self) -> set[str]:
+        return {*self.folders.values(), *self.indexes.values(), *filter(None, self.changes)}
+
+    def differs_from(self, other: Version | None) -> set[str]:
+        """The partitions that only one of the two has, or that were rewritten between them."""
+        own, others = self.folders, other.folders if other else {}
+        return {label for label in own | others if own.get(label) != others.get(label)}
 
 
 @dataclass(frozen=True)
 class Partitioning:
     """Rows go to folders called `<name>=<label>`, where the label is a SQL expression.
 
-    With `pruned_by`, each holds a subfolder per value of that column. Spark then skips files for
-    any filter that derives from the column, such as one on the week of a date.
+    Attributes:
+        pruned_by: A column whose values get a subfolder each, or the partition's own folder if it
+            is also the `name`. Spark then skips files for any filter that derives from the column,
+            such as one on the week of a date.
+        bucketed_by: A column by which every partition is cut into the same `buckets`.
     """
 
     name: str
     expression: str
     pruned_by: str | None = None
+    bucketed_by: str | None = None
+    buckets: int = 0
 
     def label(self) -> Column:
         return F.expr(f"coalesce(CAST({self.expression} AS STRING), '{UNDATED}')")
@@ -67,7 +95,11 @@ def by_week(column: str, *, pruned: bool = False) -> Partitioning:
     return Partitioning("week_of", f"trunc({column}, 'week')", column if pruned else None)
 
 
-SENDS_BY_WEEK = by_week("send_date", pruned=True)
+def by_day(column: str) -> Partitioning:
+    return Partitioning("day_of", f"CAST({column} AS DATE)")
+
+
+SENDS_BY_DAY = Partitioning("send_date", "send_date", pruned_by="send_date")
 CUBE_BY_WEEK = by_week("send_week", pruned=True)
 
 
@@ -105,9 +137,9 @@ class VersionedOutput:
         version = self.latest()
         return version.notes if version else {}
 
-    def new_folder(self) -> str:
+    def new_folder(self, parent: str = "data") -> str:
         """An unused folder, relative to the root. Spark can read several as one table."""
-        return f"data/{_WRITTEN}={uuid4().hex}"
+        return self._claim(f"{parent}/{_WRITTEN}={uuid4().hex}")
 
     def next_number(self) -> int:
         version = self.latest()
@@ -119,15 +151,32 @@ class VersionedOutput:
         self._versions.create_text(_file_name(draft.number), text)
         self._latest = Version(**json.loads(text))
 
-    def unused_folders(self, keep: int = 2) -> list[str]:
+    def unused_folders(self, keep: int = KEPT_VERSIONS) -> list[str]:
         """Folders that only versions older than the last `keep` refer to."""
+        needed, root = self._needed_folders(keep), Folder(self.spark, self.root)
+        older = map(self.version, range(1, self.current().number - keep + 1))
+        unused = set().union(*(version.all_folders() for version in older)) - needed
+        return sorted(f"{self.root}/{folder}" for folder in unused if root.holds(folder))
+
+    def release(self, keep: int = KEPT_VERSIONS) -> None:
+        """Remove what this application wrote here and none of the last `keep` versions needs."""
+        needed, own = self._needed_folders(keep), _own_folders[self.root]
+        needed |= {folder.rpartition("/")[0] for folder in needed}
+        last_expired = self.current().number - keep
+        for folder, number in list(own.items()):
+            if number <= last_expired and folder not in needed:
+                OwnFolder(self.spark, f"{self.root}/{folder}").discard()
+                del own[folder]
+
+    def _needed_folders(self, keep: int) -> set[str]:
         if keep < 1:
             raise ValueError("The current version must be kept")
-        last = self.current().number
-        versions = map(self.version, range(1, last + 1))
-        used = [{*version.folders.values(), *version.indexes.values()} for version in versions]
-        unused = set().union(*used[:-keep]).difference(*used[-keep:])
-        return sorted(f"{self.root}/{folder}" for folder in unused)
+        kept = map(self.version, range(1, self.current().number + 1)[-keep:])
+        return set().union(*(version.all_folders() for version in kept))
+
+    def _claim(self, folder: str, number: int | None = None) -> str:
+        _own_folders[self.root][folder] = number or self.next_number()
+        return folder
 
 
 class VersionedTable(VersionedOutput):
@@ -142,23 +191,33 @@ class VersionedTable(VersionedOutput):
     def partitions(self) -> list[str]:
         return sorted(self.current().folders)
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which `rows` would lie."""
+        return [row[0] for row in rows.select(self.partitioning().label()).distinct().collect()]
+
     def read(
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
         """The rows, by default the current ones. With `partitions`, no other folder is listed."""
         version = version or self.current()
         schema = StructType.fromJson(version.layout["schema"])
-        paths = [
-            f"{self.root}/{folder}"
+        folders = [
+            folder
             for label, folder in version.folders.items()
             if partitions is None or label in partitions
         ]
-        if not paths:
+        if not folders:
             return no_rows(self.spark, schema)
         partitioning = version.layout["partitioning"] or {}
+        if key := partitioning.get("bucketed_by"):
+            pattern = f"{self.root}/{{{','.join(folders)}}}"
+            return read_buckets(self.spark, pattern, schema, key, partitioning["buckets"])
+        paths = [f"{self.root}/{folder}" for folder in folders]
         if not partitioning.get("pruned_by"):
             return self.spark.read.schema(schema).parquet(*paths)
-        found = StructType([*schema]).add(_WRITTEN, "string").add(partitioning["name"], "string")
+        found = StructType([*schema]).add(_WRITTEN, "string")
+        if partitioning["name"] not in schema.names:
+            found.add(partitioning["name"], "string")
         reader = self.spark.read.schema(found).option("basePath", f"{self.root}/data")
         return reader.parquet(*paths).to(schema)
 
@@ -199,6 +258,14 @@ class VersionedTable(VersionedOutput):
         layout = base.layout | {"schema": schema.jsonValue()}
         return Version(self.next_number(), kept | written, layout, indexes=base.indexes)
 
+    def draft_adding(
+        self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame], base: Version | None = None
+    ) -> Version:
+        """Redraft the partitions that `rows` fall in, as `settle` of them and the stored ones."""
+        touched = self.partitions_of(rows)
+        both = self.read(touched, base).unionByName(rows, allowMissingColumns=True)
+        return self.draft_partitions(settle(both), touched, base)
+
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], notes: Notes | None = None
     ) -> VersionedTable:
@@ -220,27 +287,31 @@ class VersionedTable(VersionedOutput):
 
     def changed_since(self, number: int) -> set[str]:
         """The partitions that were added, rewritten or removed after version `number`."""
-        before, now = self.version(number).folders, self.current().folders
-        return {label for label in before | now if before.get(label) != now.get(label)}
+        return self.current().differs_from(self.version(number))
 
     def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> dict[str, str]:
-        folder = self.new_folder()
+        folder, number = self.new_folder(), self.next_number()
         path = f"{self.root}/{folder}"
         if partitioning is None:
             rows.write.parquet(path)
             return {WHOLE: folder}
-        if partitioning.name in rows.columns:
-            raise ValueError(f"The column name {partitioning.name} is reserved for partitions")
-        labelled = rows.withColumn(partitioning.name, partitioning.label())
-        levels = [name for name in (partitioning.name, partitioning.pruned_by) if name]
-        # This splits a heavy partition over many tasks and packs light ones together.
-        labelled.hint("rebalance", *levels).write.parquet(path, partitionBy=levels)
-        prefix = f"{partitioning.name}="
-        return {
-            name.removeprefix(prefix): f"{folder}/{name}"
-            for name in Folder(self.spark, path).names()
-            if name.startswith(prefix)
-        }
+        levels = [partitioning.pruned_by] if partitioning.pruned_by else []
+        if partitioning.name not in levels:
+            if partitioning.name in rows.columns:
+                raise ValueError(f"The column name {partitioning.name} is reserved for partitions")
+            rows = rows.withColumn(partitioning.name, partitioning.label())
+            levels.insert(0, partitioning.name)
+        if partitioning.bucketed_by:
+            write_buckets(rows, path, partitioning.bucketed_by, partitioning.buckets, levels)
+        else:
+            # This splits a heavy partition over many tasks and packs light ones together.
+            rows.hint("rebalance", *levels).write.parquet(path, partitionBy=levels)
+        prefix, written = f"{partitioning.name}=", {}
+        for name in Folder(self.spark, path).names():
+            if name.startswith(prefix):
+                label = name.removeprefix(prefix).replace(_NULL_FOLDER, UNDATED)
+                written[label] = self._claim(f"{folder}/{name}", number)
+        return written
 
 
 class Bundle(VersionedOutput):

@@ -12,8 +12,10 @@ from sendscope.analyses.decay import MIN_WEEKLY_SENDS, cell_decay_alerts
 from sendscope.analyses.settling import SETTLE_DAYS
 from sendscope.functions.weeks import last_settled_week
 from sendscope.operators.filters import week_range
-from sendscope.plans.store import TRAFFIC_FOLDER, Store
-from sendscope.plans.stored_cube import CUBE_TABLE, CubeInputs, refresh_cube, synced_through
+from sendscope.plans.change_log import ChangeLog
+from sendscope.plans.store import Store
+from sendscope.plans.stored_cube import CUBE_TABLE, synced_through
+from sendscope.plans.traffic import TRAFFIC_FOLDER, separate_traffic
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.schemas import FEED
 from sendscope.sources.versions import VersionedTable
@@ -24,30 +26,40 @@ ALERTS_TABLE = "decay_alerts"
 
 def stream_cube_refresh(
     sends: DataFrame,
-    leads: DataFrame,
+    leads: DataFrame | None,
     senders: DataFrame,
     landing: str,
     output: str,
     settings: Settings = DEFAULT_SETTINGS,
     pace: Pace = CATCH_UP,
     after_refresh: Callable[[VersionedTable], object] = lambda cube: None,
+    *,
+    log_changes: bool = False,
 ) -> StreamingQuery:
-    """Sync each batch into the `Store` in `output`, and refresh the weeks of its cube that change.
+    """Sync each batch into the `Store` in `output`, and add what it changes to the cube.
 
+    A batch rewrites the days of its own sends and counts only those sends. It shuffles no lead.
     The store starts from `sends` on the first run. If the job is restarted with other leads,
     accounts or settings, it first rebuilds the cube from the stored log.
 
     Args:
+        leads: None stands for the store's own. Imports into it then count from the next batch on.
         after_refresh: Called with the cube at the start and after every batch.
+        log_changes: Whether to keep the store's `ChangeLog` as well.
     """
     spark = sends.sparkSession
     store = Store(spark, output, settings).start(sends=sends)
-    inputs = CubeInputs(store.sends, leads, senders, settings)
-    after_refresh(refresh_cube(inputs, store.cube.root))
+    if leads is not None:
+        store.use_leads(leads)
+    after_refresh(store.refresh_cube(senders))
 
     def take_in(batch: DataFrame) -> None:
-        store.sync(batch)
-        after_refresh(refresh_cube(inputs, store.cube.root))
+        if log_changes:
+            ChangeLog(store).apply(batch, senders)
+        else:
+            store.sync(batch)
+            store.refresh_cube(senders)
+        after_refresh(store.cube)
 
     feed = read_arrivals(spark, FEED, landing, pace)
     return start_job(feed, take_in, f"{output}/checkpoints/{CUBE_TABLE}", pace)
@@ -60,17 +72,18 @@ def stream_clean_ingest(
     output: str,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Sync each batch with the internal list applied, and keep `Store.separate_traffic` current.
+    """Sync each batch with the internal list applied, and keep `separate_traffic` current.
 
-    The list also applies to the stored sends, and does so again if a restart brings a new one.
+    The list also applies to the stored sends. A restart with a new one applies it at once, whether
+    or not another batch is waiting.
     """
     spark = sends.sparkSession
     store = Store(spark, output, internal_recipients=internal_recipients).start(sends=sends)
-    store.separate_traffic()
+    separate_traffic(store)
 
     def take_in(batch: DataFrame) -> None:
         store.sync(batch)
-        store.separate_traffic()
+        separate_traffic(store)
 
     feed = read_arrivals(spark, FEED, landing, pace)
     return start_job(feed, take_in, f"{output}/checkpoints/{TRAFFIC_FOLDER}", pace)

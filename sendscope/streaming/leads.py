@@ -61,7 +61,7 @@ def stream_late_lead_match(
     pair = ["send_id", "lead_id"]
     arrived = KeyedTable(spark, f"{output}/first_deliveries", ["lead_id"])
     arrived.create(StructType.fromDDL(_FIRST_DELIVERY_COLUMNS), by_week("first_delivered_at"))
-    matches = KeyedTable(spark, f"{output}/{MATCHES_TABLE}", pair, also_indexed=["lead_id"])
+    matches = KeyedTable(spark, f"{output}/{MATCHES_TABLE}", pair, indexed=pair)
     matches.create(StructType.fromDDL(_MATCH_COLUMNS), by_week("first_synced_at"))
 
     def judged(_: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -70,10 +71,16 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(result, connection.sql("FROM expected").fetchall())
 
 
-def plan_of(frame: DataFrame) -> str:
-    """The physical plan as `explain("formatted")` prints it."""
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan as `explain(mode)` prints it."""
     explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
-    return explain(frame._jdf.queryExecution(), "formatted")
+    return explain(frame._jdf.queryExecution(), mode)
+
+
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan, the names of the columns that it moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
 @contextmanager

@@ -64,7 +64,7 @@ def test_the_order_of_sync_and_refresh_does_not_matter(spark, run, tmp_path, cap
         assert run(line) == 0
     assert rows_of(VersionedTable(spark, tmp_path / "out").read(), "sends") == [(3,)]
     assert run(f"unused-folders --keep 1 --output {tmp_path}/data/{schemas.SENDS}") == 0
-    assert capsys.readouterr().out.count("week_of=2025-05-12") == 1
+    assert capsys.readouterr().out.count("send_date=2025-05-12") == (0 if sync_first else 1)
 
 
 def test_rules_apply_to_an_analysis(spark, run, tmp_path):
@@ -104,6 +104,10 @@ def test_the_exit_status_tells_whether_the_numbers_reconcile(run, tmp_path, caps
         "remap --intent vendor",
         "sync",
         "sync --tag-internal",
+        "sync-changes",
+        "apply-internal-list",
+        "repair",
+        "stream cube --log-changes",
         "refresh-cube",
         "import-leads",
         "tag-internal",

@@ -159,14 +159,17 @@ def test_three_feeds_with_a_late_one_equal_a_rebuild(make, store, refresh_betwee
 def test_a_cycle_opens_no_file_of_an_untouched_week(make, store, tmp_path, without_broadcast):
     sends, leads, senders = make.star(send("old", send_date=week(-9)), send("recent"))
     store.start(sends, leads).refresh_cube(senders)
-    (file,) = (tmp_path / SENDS).glob(f"data/*/week_of={week(-9)}/*/*.parquet")
+    (file,) = (tmp_path / SENDS).glob(f"data/*/send_date={week(-9)}/*.parquet")
     file.write_bytes(b"made unreadable on purpose")
     feed = make.feed(version(1, "recent", has_opportunity=True), version(2, "new", lead_id="late"))
     cube = store.run_cycle(senders, feed, make.deliveries(delivery(1, "late")))
     assert_same_rows(cube.read().select("sends", "opportunities"), [(1, 0), (2, 1)])
 
 
-def test_the_key_index_is_joined_without_being_shuffled(make, store, without_broadcast):
+def test_the_key_index_is_joined_without_being_shuffled(
+    make, store, without_broadcast, monkeypatch
+):
+    monkeypatch.setattr(keyed, "MAX_LISTED_KEYS", 0)
     entries = store.start(make.sends(send())).sends.index_entries(make.sends(send()), "send_id")
     plan = plan_of(entries)
     assert "Bucketed: true" in plan and plan.count("hashpartitioning") == 1

@@ -66,12 +66,12 @@ def test_sql_leaves_the_whole_cube_exposed(spark, sample_dir):
     assert_same_rows(spark.table(CUBE_VIEW), whole)
 
 
-@pytest.fixture(scope="module", params=["weekly", "monthly"])
+@pytest.fixture(scope="module", params=["daily", "monthly"])
 def stored_dir(spark, make, request, tmp_path_factory):
     """A stored log of three months whose files can be read only for the week of `week(0)`."""
     folder = tmp_path_factory.mktemp(request.param)
     sends = make.sends(send(send_date=None), *(send(send_date=week(n)) for n in (-5, 0, 1, 5)))
-    if request.param == "weekly":
+    if request.param == "daily":
         Store(spark, folder).start(sends=sends)
     else:
         write_sends_by_month(sends, folder / SENDS)

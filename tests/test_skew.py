@@ -12,7 +12,8 @@ from sendscope.operators.components import component_roots
 from sendscope.operators.joins import hot_keys, lookup_join
 from sendscope.operators.running import number_rows, running_total
 from sendscope.operators.windows import ascending
-from tests.support import NO_COALESCING, assert_same_rows, configured, plan_of
+from sendscope.sources.buckets import read_buckets, write_buckets
+from tests.support import NO_COALESCING, assert_same_rows, configured, plan_of, shuffled_columns
 
 
 @pytest.fixture
@@ -50,6 +51,17 @@ def test_a_salted_join_equals_a_plain_one(facts, lookup, without_broadcast, how)
     assert Counter(joined.collect()) == Counter(facts.join(lookup, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_bucketed_lookup_stays_in_place_and_no_task_gets_the_hot_key(
+    spark, facts, lookup, without_broadcast, tmp_path, how
+):
+    write_buckets(lookup, tmp_path, "key", 8)
+    joined = lookup_join(facts, read_buckets(spark, tmp_path, lookup.schema, "key", 8), "key", how)
+    assert shuffled_columns(joined) == [{"key"}]
+    assert Counter(joined.collect()) == Counter(facts.join(lookup, "key", how).collect())
+    assert largest_task_share(joined) < 1 / 10
+
+
 def test_keys_need_not_be_text(spark, without_broadcast):
     facts = spark.range(20_000).selectExpr("least(id, 100) AS id")
     assert lookup_join(facts, spark.range(50, 101), "id").count() == 19_950

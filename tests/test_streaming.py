@@ -120,6 +120,16 @@ def test_a_send_changes_its_table_but_never_loses_its_tag(make, land, published,
         assert_same_rows(published(f"traffic/{name}").select("send_id", "is_internal_test"), rows)
 
 
+def test_a_restart_applies_a_longer_list_without_a_new_batch(make, land, published, tmp_path):
+    sends = make.sends(send("stored", recipient_email="qa@inside.example"), send("outside"))
+    landing = land(FEED, [version(1, "synced", recipient_email="dev@inside.example")])
+    for entries, internal in (([], []), ([("inside.example", "domain")], ["stored", "synced"])):
+        listed = make.of(INTERNAL_RECIPIENTS, entries)
+        cube.stream_clean_ingest(sends, listed, landing, tmp_path).awaitTermination()
+        assert_same_rows(published("traffic/internal").select("send_id"), list(zip(internal)))
+    assert rows_of(published("traffic/send_log"), "send_id") == [("outside",)]
+
+
 def test_the_earliest_delivery_wins_even_if_it_arrives_last(make, land, published, tmp_path):
     stored = make.leads(lead("stored", None, created_at=hour(900)))
     portions = [

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from sendscope.operators.metrics import union_all
 from sendscope.operators.signed import WEIGHT, change
 from sendscope.session import run_together
-from sendscope.sources.buckets import buckets_for, read_buckets, write_buckets
+from sendscope.sources.buckets import BUCKETS, buckets_for, read_buckets, write_buckets
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import (
     KEPT_VERSIONS,
@@ -238,4 +238,8 @@ class KeyedTable(VersionedTable):
 def _matching(
     rows: DataFrame, wanted: DataFrame, columns: list[str], how: str = "left_semi"
 ) -> DataFrame:
-    return rows.join(wanted.select(*columns).distinct(), columns, how).select(*rows.columns)
+    values = wanted.select(*columns).distinct()
+    if buckets := rows.schema[columns[0]].metadata.get(BUCKETS):
+        # Spark would rather shuffle the table than values that lie in more partitions already.
+        values = values.repartition(buckets, columns[0])
+    return rows.join(values, columns, how).select(*rows.columns)

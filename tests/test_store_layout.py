@@ -15,7 +15,7 @@ from sendscope.plans.ingest import imported_leads, rewritten_days
 from sendscope.sources import versions
 from sendscope.sources.schemas import INTERNAL_RECIPIENTS, LEADS, SENDS
 from tests.builders import MONDAY, account, delivery, hour, lead, send, version, week
-from tests.support import assert_same_rows, plan_of, rows_of, shuffled_columns
+from tests.support import assert_same_rows, configured, plan_of, rows_of, shuffled_columns
 
 
 @pytest.fixture
@@ -93,6 +93,15 @@ def test_new_leads_are_appended_and_an_earlier_delivery_still_wins(make, store):
     assert leads.changed_since(3) == {"2", "4"} and leads.read().count() == 5
 
 
+def test_finding_a_deliverys_stored_leads_shuffles_none(spark, make, store, without_broadcast):
+    leads = store.start(leads=make.leads(lead())).leads
+    delivered = merge.delivered_leads(make.deliveries(delivery(1, "lead"), delivery(2, "new")))
+    with configured(spark, {"spark.sql.shuffle.partitions": "500"}):
+        found = leads.rows_with(delivered, ["lead_id"])
+        assert all(columns == {"lead_id"} for columns in shuffled_columns(found))
+    assert rows_of(found, "lead_id") == [("lead",)]
+
+
 def test_old_imports_are_merged_without_disturbing_the_cube(make, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_IMPORTS", 2)
     sends, leads, senders = make.star(*(send(name, lead_id=name) for name in "abc"))

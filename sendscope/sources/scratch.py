@@ -43,11 +43,15 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def discard(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._folder.discard()
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._folder.discard()
+        self.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     """
     kept = near_duplicate_groups(docs, rule).where("kept").select("doc_id")
     rows = docs.join(kept, "doc_id", "left_semi").select("doc_id", F.struct("*").alias("row"))
-    chosen = rows.groupBy("doc_id").agg(F.max_by("row", F.to_json("row")).alias("row"))
+    chosen = rows.groupBy("doc_id").agg(F.max_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return chosen.select("row.*").select(*(f"`{name}`" for name in docs.columns))
 
 
@@ -136,7 +136,9 @@ def _link_sets(sets: DataFrame, docs: DataFrame, rule: Similarity, scratch: Scra
 
     probes = _in_slices(shared.where("doc_id != panel"), scratch)
     seats = probes.selectExpr("panel", "slice", "panel AS doc_id").distinct()
-    roots = connected_components(_confirmed_links(probes, seats, texts, rule), scratch)
+    # Two Python steps in one stage would double the workers that every executor keeps alive.
+    links = scratch.materialize(_confirmed_links(probes, seats, texts, rule))
+    roots = connected_components(links, scratch)
 
     members = scratch.materialize(
         _with_group(sets.join(candidates, "doc_id", "left_semi").drop("buckets", "set_key"), roots)

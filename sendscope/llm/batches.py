@@ -84,14 +84,21 @@ def text_chunks(
 def piles(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows, with consecutive batches joined until they reach `min_bytes`."""
     held, size = [], 0
+
+    def joined() -> pa.RecordBatch:
+        """Leaves no reference behind, so that a pile is freed as soon as its user lets go."""
+        pile = pa.concat_batches(held)
+        held.clear()
+        return pile
+
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
         if size >= min_bytes:
-            pile, held, size = pa.concat_batches(held), [], 0
-            yield pile
+            size = 0
+            yield joined()
     if held:
-        yield pa.concat_batches(held)
+        yield joined()
 
 
 def columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:

@@ -20,7 +20,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,13 +47,14 @@ from sendscope.sources.scratch import materialize
 # These only steer how the work is spread. Results do not depend on them.
 PHRASE_WORDS = 4
 MAX_STRAND_WINDOWS = 64
-BUCKET_BYTES, SHELVES_PER_BUCKET = 64 * 2**20, 16
+BUCKET_BYTES, SHELVES_PER_BUCKET = 64 * 2**20, 64
 PILE_BYTES = 16 * 2**20
 STRAND_BYTES_PER_TEXT_BYTE = 3
 SAMPLE_BYTES, MIN_SAMPLED_PHRASES, MAX_FREQUENT_PHRASES = 8 * 2**20, 8, 2**15
 FREQUENT_TABLE_SIZE = 2**20
 
 _NUMBERS = ("doc_id", "start", "n_windows", "shelf")
+_PARCEL = pa.struct({"bucket": pa.int32(), "numbers": pa.binary(), "words": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -152,15 +152,9 @@ def _send_strands(routing: _Routing, batches: Iterator[pa.RecordBatch]) -> Itera
     is_frequent = np.zeros(FREQUENT_TABLE_SIZE, bool)
     is_frequent[below(routing.frequent, FREQUENT_TABLE_SIZE)] = True
     strands = (_strands(chunk, routing, is_frequent) for chunk in text_chunks(batches))
-    for pile in piles(strands, PILE_BYTES):
-        # A later copy needs no more judging. It goes without its words, to any bucket.
-        copy = _occurs_earlier(pile["words"], *columns(pile, "doc_id", "start"))
-        minimiser, doc_id, start = columns(pile, "minimiser", "doc_id", "start")
-        address = np.where(copy, mix(doc_id) + start.view(np.uint64), minimiser)
-        bucket = below(mix(address), routing.buckets)
-        order = bucket.argsort(kind="stable")
-        words = pile["words"].take(pa.array(order, mask=copy[order])).fill_null(b"")
-        yield _pack(bucket[order], np.stack(columns(pile, *_NUMBERS))[:, order], words)
+    for parcels in map(partial(_parcels, routing), piles(strands, PILE_BYTES)):
+        yield from parcels
+        release_memory()
 
 
 def _strands(chunk: pa.RecordBatch, routing: _Routing, is_frequent: np.ndarray) -> pa.RecordBatch:
@@ -207,21 +201,31 @@ def _single_spaced(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return data[keep], offsets_of(words.ends - words.starts + 1)
 
 
-def _pack(bucket: np.ndarray, numbers: np.ndarray, words: pa.Array) -> pa.RecordBatch:
-    """One compressed parcel for each run of `bucket`."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    data, at = bytes_of(words)
-    # Bytes of equal significance are laid side by side, where they compress best.
-    planes = np.column_stack([*numbers, np.diff(at)]).view(np.uint8).T
-    offsets = run_offsets(bucket)
-    runs = list(pairwise(offsets))
-    return pa.record_batch(
-        {
-            "bucket": bucket[offsets[:-1]].astype(np.int32),
-            "numbers": pa.array([compress(planes[:, a:b].tobytes()) for a, b in runs], pa.binary()),
-            "words": pa.array([compress(data[at[a] : at[b]]) for a, b in runs], pa.binary()),
-        }
-    )
+def _parcels(routing: _Routing, pile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """One compressed parcel for each bucket. Only one parcel's words are copied at a time."""
+    # A later copy needs no more judging. It goes without its words, to any bucket.
+    minimiser, doc_id, start = columns(pile, "minimiser", "doc_id", "start")
+    copy, suspects = np.zeros(len(pile), bool), _may_repeat(pile)
+    words = pile["words"].take(suspects)
+    copy[suspects] = _occurs_earlier(words, doc_id[suspects], start[suspects])
+    address = np.where(copy, mix(doc_id) + start.view(np.uint64), minimiser)
+    bucket = below(mix(address), routing.buckets)
+    order = bucket.argsort(kind="stable")
+    sizes = np.where(copy, 0, pc.binary_length(pile["words"]))
+    numbers = np.column_stack([*columns(pile, *_NUMBERS), sizes])
+    compress, packed = zstandard.ZstdCompressor(level=1).compress, []
+    for rows in np.split(order, run_offsets(bucket[order])[:-1])[1:]:
+        # Bytes of equal significance are laid side by side, where they compress best.
+        planes = numbers[rows].view(np.uint8).T.tobytes()
+        words, _ = bytes_of(pile["words"].take(rows[~copy[rows]]))
+        packed.append((bucket[rows[0]], compress(planes), compress(words)))
+    yield pa.RecordBatch.from_struct_array(pa.array(packed, _PARCEL))
+
+
+def _may_repeat(strands: pa.RecordBatch) -> np.ndarray:
+    """The strands that share their minimiser with another. No others can have a copy."""
+    _, kind, counts = np.unique(strands["minimiser"], return_inverse=True, return_counts=True)
+    return np.flatnonzero(counts[kind] > 1)
 
 
 def _unpack(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +239,7 @@ def _unpack(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeats_in_bucket(window: int, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shelves = defaultdict(list)
-    for pile in piles(_unpack(parcels), PILE_BYTES):
+    for pile in piles(_unpack(parcels), PILE_BYTES // 2):
         for shelf in pile["shelf"].unique().to_pylist():
             arrived = pile.filter(pc.equal(pile["shelf"], shelf))
             strands = pa.concat_batches([*shelves[shelf], arrived])
@@ -244,7 +248,9 @@ def _repeats_in_bucket(window: int, parcels: Iterator[pa.RecordBatch]) -> Iterat
             copy |= _occurs_earlier(strands["words"], doc_id, start)
             yield _spans(doc_id[copy], start[copy], n_windows[copy], window)
             shelves[shelf] = [strands.filter(~copy)]
-    for (strands,) in shelves.values():
+        release_memory()
+    while shelves:
+        _, (strands,) = shelves.popitem()
         yield _repeated_windows(strands, window)
 
 

@@ -32,8 +32,8 @@ from sendscope.sources.scratch import Scratch, materialize
 # One number per source is fetched, and sent back to every task.
 MAX_SOURCES = 100_000
 
-# NumPy draws from urns of less than a billion items. A larger mix gets larger blocks.
-MAX_BLOCKS = 900_000_000
+# NumPy draws only from urns with fewer items than this.
+NUMPY_URN_LIMIT = 10**9
 
 
 @dataclass(frozen=True)
@@ -129,9 +129,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
         )
 
     quotas = sources["quota"].to_numpy()
-    block_words = max(recipe.block_words, math.ceil(quotas.sum() / MAX_BLOCKS))
     shards = max(math.ceil(quotas.sum() / recipe.shard_words), 1)
-    tree = SplittingTree(-(-quotas // block_words), shards, recipe.seed)
+    tree = SplittingTree(-(-quotas // recipe.block_words), shards, recipe.seed)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (tree.blocks(shard) for batch in batches for shard in batch["id"].to_pylist())
@@ -141,9 +140,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
         F.xxhash64("doc_key", "copy", F.lit(recipe.seed)), "doc_key", "copy"
     )
     # The planner takes the blocks for as small as the list of shards, and would broadcast them.
-    draws = _copies(documents, recipe, block_words).join(
-        blocks.hint("merge"), ["source_number", "block"]
-    )
+    draws = _copies(documents, recipe).join(blocks.hint("merge"), ["source_number", "block"])
     position = (F.row_number().over(shuffled) - 1).alias("position")
     return Mix(
         documents.select("doc_key", "doc_id", "source", "size", "source_size", "target"),
@@ -177,7 +174,7 @@ class SplittingTree:
             middle = (low + high) // 2
             wanted = total * middle // self.shards - total * low // self.shards
             node = np.random.default_rng([self.seed, low, high])
-            left = node.multivariate_hypergeometric(held, wanted)
+            left = draw_from_urn(node, held, wanted)
             if shard < middle:
                 held, high = left, middle
             else:
@@ -194,6 +191,22 @@ class SplittingTree:
         )
 
 
+def draw_from_urn(random: np.random.Generator, urn: np.ndarray, wanted: int) -> np.ndarray:
+    """How many of each kind are among `wanted` items drawn without replacement, from any urn.
+
+    If every item tosses a coin, the heads are the front part of a random order. The draw lies
+    within that part or takes all of it, so either way about half of the urn is left to draw from.
+    """
+    drawn = np.zeros_like(urn)
+    while urn.sum() >= NUMPY_URN_LIMIT:
+        front = random.binomial(urn, 0.5)
+        if front.sum() >= wanted:
+            urn = front
+        else:
+            drawn, urn, wanted = drawn + front, urn - front, wanted - front.sum()
+    return drawn + random.multivariate_hypergeometric(urn, wanted)
+
+
 def permute(values: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Each value's place in a keyed permutation of 0 to its size - 1, without storing that.
 
@@ -244,7 +257,7 @@ def _source_targets(sized: DataFrame, recipe: Recipe) -> pa.Table:
     )
 
 
-def _copies(documents: DataFrame, recipe: Recipe, block_words: int) -> DataFrame:
+def _copies(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The copies that lie within their source's quota, with their blocks."""
     drawn = documents.where("size > 0").select(
         "doc_key",
@@ -258,7 +271,7 @@ def _copies(documents: DataFrame, recipe: Recipe, block_words: int) -> DataFrame
     copies = (
         laid_out.withColumn("copy", F.expr("explode(sequence(0, int(quota div source_size)))"))
         .withColumn("start", F.expr("copy * source_size + end - size"))
-        .withColumn("block", F.expr(f"start div {block_words}"))
+        .withColumn("block", F.expr(f"start div {recipe.block_words}"))
     )
     if recipe.exact:
         return copies.where("start < quota").selectExpr("*", "least(size, quota - start) AS words")

@@ -3,11 +3,14 @@
 from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from sendscope.llm import mixing
 from sendscope.llm.mixing import Recipe, SplittingTree, capped_shares, plan_mix
 from tests.llm.corpus import LONG_TEXT_WORDS, text_of, with_clutter, words_of
 from tests.support import assert_same_rows, rows_of
@@ -39,12 +42,37 @@ def test_every_block_goes_to_one_shard_and_shards_are_even(shards):
     assert blocks["block"][:10] != list(range(10))
 
 
-def test_a_shard_holds_a_hypergeometric_share():
+@pytest.mark.parametrize("urn_limit", [mixing.NUMPY_URN_LIMIT, 50])
+def test_a_shard_holds_a_hypergeometric_share(monkeypatch, urn_limit):
+    monkeypatch.setattr(mixing, "NUMPY_URN_LIMIT", urn_limit)
     counts = [SplittingTree(np.array([300, 700]), 10, seed).share(6)[1][0] for seed in range(2000)]
     assert np.mean(counts) == pytest.approx(30, abs=0.3)
     assert np.var(counts) == pytest.approx(100 * 0.3 * 0.7 * 900 / 999, rel=0.08)
 
 
+def test_a_trillion_blocks_are_dealt_exactly():
+    quotas = np.array([7 * 10**11, 3 * 10**11, 5])
+    held = np.stack([SplittingTree(quotas, 9, seed=0).share(shard)[1] for shard in range(9)])
+    assert held.sum(axis=0).tolist() == quotas.tolist() and np.ptp(held.sum(axis=1)) <= 1
+
+
+def test_the_plan_equals_a_walk_through_each_source(spark):
+    mix = plan_mix(spark.createDataFrame(ROWS, SCHEMA), RECIPE)
+    in_order = mix.documents.orderBy(F.xxhash64("doc_key", F.lit(RECIPE.seed))).collect()
+    tree = SplittingTree(np.array([-(-target // 16) for target in TARGETS.values()]), 30, seed=0)
+    dealt = pa.concat_batches([tree.blocks(shard) for shard in range(30)]).to_pylist()
+    shard_of = {(row["source_number"], row["block"]): row["shard"] for row in dealt}
+    expected = []
+    for number, (source, target) in enumerate(TARGETS.items()):
+        ids, taken = [row.doc_id for row in in_order if ROWS[row.doc_id][1] == source], 0
+        for copy, doc_id in product(range(RECIPE.max_repeats), ids):
+            if words := min(len(words_of(ROWS[doc_id][2])), target - taken):
+                expected.append((doc_id, copy, words, shard_of[number, taken // 16]))
+                taken += words
+    drawn = mix.draws.join(mix.documents, "doc_key")
+    assert_same_rows(drawn.select("doc_id", "copy", "words", "shard"), expected)
+
+
 @pytest.mark.parametrize("exact", [True, False])
 def test_the_mixed_rows_meet_the_targets(spark, without_broadcast, exact):
     docs = with_clutter(spark.createDataFrame(ROWS, SCHEMA), "size", "shard", "doc_key", "row")

@@ -4,6 +4,8 @@ Each string is a *lane*, and all lanes advance by one character per step. A lane
 live matches, the pieces that have begun and could still end, so it never spans more than the
 longest piece. Whenever the backpointer paths from all of those matches converge on one boundary,
 nothing that follows can change what lies before it: its ids are committed and its pointers dropped.
+Paths always converge between two characters that no piece has side by side, so long strings are cut
+there, and their parts run as lanes of their own.
 
 A unigram model scores a path by the sum of its pieces' scores. For a BPE model that sum would give
 other ids than merging does. But merging yields the only sequence in which every two neighbours
@@ -60,9 +62,13 @@ class Merges:
 
 @dataclass(frozen=True)
 class Lattice:
-    """A trie of the pieces, with the means to score them. Node 0 is the root."""
+    """A trie of the pieces, with the means to score them. Node 0 is the root.
+
+    `joints` are the pairs of characters that follow each other in some piece.
+    """
 
     edges: pd.Index
+    joints: pd.Index
     piece_at: np.ndarray
     depths: np.ndarray
     lengths: np.ndarray
@@ -113,7 +119,9 @@ def _lattice(
     lengths[list(ids.values())] = [len(piece) for piece in ids]
     piece_at = np.array([ids.get(prefix, -1) for prefix in prefixes])
     depths = np.array([len(prefix) for prefix in prefixes])
-    return Lattice(pd.Index(edges), piece_at, depths, lengths, scores, unknown, merges)
+    pairs = {ord(a) * CODE_POINTS + ord(b) for piece in ids for a, b in pairwise(piece)}
+    joints = pd.Index(sorted(pairs), dtype=np.int64)
+    return Lattice(pd.Index(edges), joints, piece_at, depths, lengths, scores, unknown, merges)
 
 
 class Segmenter:
@@ -121,13 +129,18 @@ class Segmenter:
 
     def __init__(self, lattice: Lattice) -> None:
         self.lattice = lattice
-        self.widest_backlog = 0
+        self.widest_backlog = self.steps = 0
         self._cached_pairs = np.full(2**CACHED_PAIR_BITS, -1)
         self._cached_weights = np.zeros(2**CACHED_PAIR_BITS, np.float32)
 
     def segment(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each code point of the strings, the id of the piece that ends there, or -1."""
         ending = np.full(len(points), -1, np.int32)
+        pairs = points[:-1].astype(np.int64) * CODE_POINTS + points[1:]
+        opens = np.ones(len(points) + 1, bool)
+        opens[1:-1] = self.lattice.joints.get_indexer(pairs) < 0
+        opens[offsets] = True
+        offsets = np.flatnonzero(opens)
         lengths = np.diff(offsets)
         longest_first = np.argsort(-lengths, kind="stable")
         for first in range(0, len(lengths), LANES):
@@ -138,6 +151,7 @@ class Segmenter:
                 stream.advance(max(self.lattice.lengths.max(), len(stream.pointers)))
                 self.widest_backlog = max(self.widest_backlog, len(stream.pointers))
                 stream.commit(ending)
+            self.steps += stream.position
         return ending
 
     def weights(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Ids equal the SentencePiece library's, and decoding gives the text back."""
 
 import random
+import string
 import struct
 
 import numpy as np
@@ -61,6 +62,14 @@ def test_an_unbroken_text_is_committed_as_it_streams(model, library, text):
     assert segmenter.widest_backlog <= 4 * model.lattice.lengths.max()
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, "梦想成真的一是不了龘"], ids=len)
+def test_a_long_text_without_spaces_runs_as_many_lanes(model, library, letters):
+    text = "".join(random.Random(0).choices(letters, k=300_000))
+    segmenter, points = Segmenter(model.lattice), np.array([ord(c) for c in f"▁{text}"])
+    segmenter.segment(points, np.array([0, len(points)]))
+    assert segmenter.steps < len(text) / 100 and ids_of(model, [text]) == [library.encode(text)]
+
+
 def test_a_unigram_model_gets_its_best_path(tmp_path):
     def field(number, payload):
         return bytes([number << 3 | 2, len(payload)]) + payload

@@ -1,5 +1,8 @@
 """Held-out accuracy, rejection, and odd rows. The three small languages here are made up."""
 
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +42,36 @@ def test_held_out_accuracy_on_the_supplied_documents(spark, sample_dir):
     assert accuracy > 0.99 and rejected < 0.01 and 0 <= low <= high <= 1
 
 
+def plain_counts(text):
+    letters = re.sub(r"[\W\d_]+", "\0", f" {text.lower()} ")
+    counts = np.zeros(2**14)
+    for gram in (letters[at : at + n] for n in (1, 2, 3) for at in range(len(letters) - n + 1)):
+        code = 0
+        for letter in gram:
+            code = (code ^ (ord(letter) + 1)) * 0x9E3779B1 % 2**32
+        counts[code >> 18] += 1
+    return counts
+
+
+def test_scores_equal_plain_tf_idf_cosines(spark):
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    alphabets = dict(ALPHABETS)
+    rows = [(lang, text_of(n, 20, abc)) for lang, abc in alphabets.items() for n in range(9)]
+    texts = [f"{text_of('new', 15, abc).title()}, 42!" for abc in (*alphabets.values(), "aeäöх")]
+    counts = np.stack([plain_counts(text) for _, text in rows])
+    idf = 1 + np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0)))
+    centroids = unit(unit(np.sqrt(counts) * idf).reshape(len(alphabets), 9, -1).sum(axis=1))
+    cosines = unit(np.sqrt([plain_counts(text) for text in texts]) * idf) @ centroids.T
+
+    model = fit_language_model(spark.createDataFrame(rows, ["lang", "text"]), 1)
+    judged = identify_language(docs_frame(spark, enumerate(texts)), model).orderBy("doc_id")
+    languages, scores = zip(*rows_of(judged, "lang_pred", "score"))
+    assert list(languages) == [list(alphabets)[best] for best in cosines.argmax(axis=1)]
+    assert scores == pytest.approx(cosines.max(axis=1), abs=1e-4)
+
+
 def test_each_script_has_its_centroid_and_wrong_labels_have_none(spark, model):
     texts = [text_of(("new", n), 40, abc).upper() for _, abc in ALPHABETS for n in range(20)]
     assert judge(spark, model, texts) == [(lang, False) for lang, _ in ALPHABETS for _ in range(20)]

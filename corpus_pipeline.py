@@ -7,6 +7,7 @@ Every stage turns an empty table into an empty one, and reads texts of any lengt
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,10 +79,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Stage outputs lie on shared storage."""
+    """Apply all stages to the folder's `documents`.
+
+    A stage's output lies on shared storage, and only until the next stage has written its own.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
-    with Scratch(spark) as scratch:
-        for stage in earlier:
-            docs = scratch.materialize(stage(spark, docs, sf_dir))
+    with ExitStack() as cleanup:
+        folders = [cleanup.enter_context(Scratch(spark)) for _ in earlier]
+        for number, stage in enumerate(earlier):
+            docs = folders[number].materialize(stage(spark, docs, sf_dir))
+            if number:
+                folders[number - 1].discard()
         return materialize(last(spark, docs, sf_dir))

@@ -1,8 +1,9 @@
 """Near-duplicate vectors by NN-descent (Dong, Charikar and Li, 2011).
 
 Every vector keeps a list of its best neighbours. Random-projection cells fill the lists first.
-Then, pass by pass, the neighbours and reverse neighbours of each vector meet and are compared with
-each other, which joins every vector to its neighbours' neighbours.
+A pair with no other vector near it gives descent nothing to follow, so a larger label, whose cells
+are finer, gets more sets of them. Then, pass by pass, the neighbours and reverse neighbours of each
+vector meet and are compared, which joins every vector to its neighbours' neighbours.
 
 A list is *saturated* when all its entries are links, since more may lie beyond it, and its capacity
 then doubles. A vector that saturates the largest capacity is *crowded*. All its links are counted
@@ -10,9 +11,9 @@ exactly, but never listed: those within its component's tight *core* follow from
 inequality, and the others are counted tile by tile. Vectors of other components take part as
 *visitors* if they are near enough, and the components that they link are merged.
 
-After each pass, the links found for a sample are audited against an exact scan, and new cells are
-drawn whenever the recall falls short. The search ends when a pass adds next to nothing and the
-recall suffices, both that of the lists and that of the final counts.
+After each pass, the links found for a fixed share of the vectors are audited against an exact scan,
+and new cells are drawn whenever the recall falls short. The search ends when a pass adds next to
+nothing and the recall suffices, both that of the lists and that of the final counts.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendscope.llm.arrays import list_array, mix, opens_run, owners, ranges, run_offsets
-from sendscope.llm.batches import TERMS, TILE, as_terms, columns, in_tiles, sum_terms, whole_groups
+from sendscope.llm.batches import TILE, columns, in_tiles, whole_groups
 from sendscope.llm.union_find import connected_components
 from sendscope.operators.joins import lookup_join
 from sendscope.sources.scratch import Scratch, materialize
@@ -42,6 +43,9 @@ TILE_ROWS = 1024
 # Bars that every cosine passes, and that none does.
 OPEN, CLOSED = -2.0, 2.0
 
+# The normal quantile for a one-sided 95% bound.
+CONFIDENCE_Z = 1.645
+
 _NEIGHBOURS = "array<struct<rank float, other long, cosine double, new boolean>>"
 
 
@@ -52,8 +56,10 @@ class Search:
     Attributes:
         neighbours: A list's first capacity. It doubles up to `max_neighbours`.
         projections: How many sets of cells are drawn at a time.
+        cell_misses: The chance that a pair at `min_cosine` shares none of the first cells.
         tolerance: A pass that adds no more than this share of links has settled.
-        audit_size: At most this many vectors, those of smallest id hash, are audited.
+        audit_modulus: The distinct vectors whose id it divides are compared with all of their
+            label. That work is quadratic, so raise it for labels of many millions.
         max_passes: If set, the search ends there at the latest, and only warns of a low recall.
         patience: After this many passes in a row that add no link, a low recall is an error.
     """
@@ -61,14 +67,21 @@ class Search:
     min_cosine: float = 0.93
     neighbours: int = 8
     max_neighbours: int = 64
-    projections: int = 6
+    projections: int = 12
+    cell_misses: float = 0.001
     tolerance: float = 0.0001
     min_recall: float = 0.99
-    audit_size: int = 1000
+    audit_modulus: int = 50
     max_passes: int | None = None
     seed: int = 0
     patience: int = 10
 
+    def projections_for(self, n_vectors: np.ndarray | int) -> np.ndarray:
+        """How many sets of cells a label of that size needs to keep to `cell_misses`."""
+        together = (1 - math.acos(self.min_cosine) / math.pi) ** _hyperplanes(n_vectors)
+        needed = math.log(self.cell_misses) / np.log(np.maximum(1 - together, self.cell_misses / 2))
+        return np.maximum(np.ceil(needed), 1)
+
 
 @dataclass(frozen=True)
 class VectorGroups:
@@ -78,12 +91,19 @@ class VectorGroups:
         groups: Per `vec_id`: `n_links`, `component_id` (the smallest id reached) and `kept`.
         links: `vec_id`, `other` and `cosine` from the final lists of the distinct vectors.
         recall: The share of all the audited vectors' links that their `n_links` count, or the
-            share that their lists hold of those that fit, whichever is lower.
+            share that their lists hold of those that fit, whichever is lower. None if they have no
+            links, which shows nothing. Links between exact copies are not audited.
+        recall_floor: The recall that the audit supports with 95% confidence.
+        audited_links: How many links between distinct vectors the audit held.
+        added_by_descent: How many entries of `links` came from neighbours' neighbours.
     """
 
     groups: DataFrame
     links: DataFrame
-    recall: float
+    recall: float | None
+    recall_floor: float
+    audited_links: int
+    added_by_descent: int
     passes: int
 
 
@@ -93,7 +113,7 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Vec
     Only vectors of the same length are compared. A row links with nothing if its label is null, or
     if its vector is null, zero, or has a null or non-finite component. Rows without a `vec_id` are
     left out, and of rows that share one the greatest stands for all. Other columns are not read.
-    No rows give no groups and a recall of 1. Ties between neighbours go to the smaller id.
+    No rows give no groups and no recall. Ties between neighbours go to the smaller id.
 
     Raises:
         RuntimeError: The search has stopped finding links, and its recall is below `min_recall`.
@@ -101,15 +121,21 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Vec
     with Scratch(vectors.sparkSession) as scratch:
         rows = scratch.materialize(_rows(vectors))
         graph = scratch.materialize(_unconnected_graph(rows, scratch))
-        audit = _Audit(graph, search)
-        found, recall, fruitless = 0, 0.0, 0
+        audit = _Audit(graph, search, scratch)
+        largest = graph.agg(F.max("scope_size")).first()[0] or 1
+        first_draws = math.ceil(search.projections_for(largest) / search.projections)
+        for draw in range(first_draws):
+            graph = _refined(graph, _cells(graph, search, draw, as_planned=True), search, scratch)
+        (found, _), draws = audit.measure(graph), count(first_draws)
+        recall, by_descent, fruitless = 1.0, 0, 0
         for passes in count(1):
             at_start = found
-            if passes == 1 or recall < search.min_recall:
-                graph = _refined(graph, _cells(graph, search, passes - 1), search, scratch)
+            if recall < search.min_recall:
+                graph = _refined(graph, _cells(graph, search, next(draws)), search, scratch)
                 found, _ = audit.measure(graph)
             graph = _refined(graph, _neighbourhoods(graph, search), search, scratch)
             before, (found, recall) = found, audit.measure(graph)
+            by_descent += found - before
             settled = found - before <= search.tolerance * found
             is_last = search.max_passes is not None and passes >= search.max_passes
             if is_last or (settled and recall >= search.min_recall):
@@ -125,7 +151,8 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Vec
                 raise RuntimeError(f"Recall is stuck at {recall:.3f} after {passes} passes")
         if recall < search.min_recall:
             warnings.warn(f"Recall is only {recall:.3f} after {passes} passes", stacklevel=2)
-    return VectorGroups(groups, links, recall, passes)
+    measured = (recall, audit.floor(recall)) if audit.n_links else (None, 0.0)
+    return VectorGroups(groups, links, *measured, audit.n_links, by_descent, passes)
 
 
 def _rows(vectors: DataFrame) -> DataFrame:
@@ -160,19 +187,27 @@ def _unconnected_graph(rows: DataFrame, scratch: Scratch) -> DataFrame:
     return scoped.drop("label", "length").withColumns(blank)
 
 
-def _cells(graph: DataFrame, search: Search, draw: int) -> DataFrame:
-    """Meetings of the vectors that lie on the same sides of some random hyperplanes."""
+def _hyperplanes(n_vectors: np.ndarray | int) -> np.ndarray:
+    return np.log2(n_vectors / CELL_ROWS).clip(min=0).astype(np.int64)
+
+
+def _cells(graph: DataFrame, search: Search, draw: int, as_planned: bool = False) -> DataFrame:
+    """Meetings of the vectors that lie on the same sides of some random hyperplanes.
+
+    With `as_planned`, each label takes part only in as many sets as its size calls for.
+    """
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, vectors in (part for batch in batches for part in _unit_vectors(batch)):
             scope, scope_size = columns(batch, "scope", "scope_size")
-            bits = np.log2(scope_size / CELL_ROWS).clip(min=0).astype(np.int64)
-            for projection in range(search.projections):
-                random = np.random.default_rng([search.seed, draw, projection])
+            bits, planned = _hyperplanes(scope_size), search.projections_for(scope_size)
+            for number in range(draw * search.projections, (draw + 1) * search.projections):
+                random = np.random.default_rng([search.seed, number])
                 planes = random.normal(size=(bits.max(), vectors.shape[1]))
                 sides = (vectors @ planes.T > 0) @ (1 << np.arange(len(planes))) % (1 << bits)
-                hub = mix(mix(scope).view(np.int64) + draw * search.projections + projection)
-                yield pa.record_batch({"hub": hub.view(np.int64) ^ sides, "id": batch["id"]})
+                hub = mix(mix(scope).view(np.int64) + number).view(np.int64) ^ sides
+                seats = pa.record_batch({"hub": hub, "id": batch["id"]})
+                yield seats.filter(number < planned) if as_planned else seats
 
     points = graph.select("id", "scope", "scope_size", "embedding")
     return points.mapInArrow(assign, "hub long, id long").withColumn("new", F.lit(True))
@@ -191,11 +226,17 @@ def _neighbourhoods(graph: DataFrame, search: Search) -> DataFrame:
 def _refined(graph: DataFrame, meetings: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
     """The graph after the `meetings`. A list's `bar` is the cosine that a newcomer must beat."""
     meetings = scratch.materialize(meetings)
-    large = meetings.groupBy("hub").agg(F.ceil(F.count("*") / ROOM_ROWS).alias("rooms"))
+    # No vector travels to a hub where all have met before.
+    hubs = (
+        meetings.groupBy("hub")
+        .agg(F.count("*").alias("guests"), F.bool_or("new").alias("has_news"))
+        .where("has_news AND guests > 1")
+        .select("hub", F.ceil(F.col("guests") / ROOM_ROWS).alias("rooms"))
+    )
     guests = graph.selectExpr("id", "scope", "embedding", "bar", "near.other AS known")
     proposals = (
-        lookup_join(meetings, scratch.materialize(large.where("rooms > 1")), "hub", "left")
-        .selectExpr("hub", "pmod(xxhash64(hub, id), coalesce(rooms, 1)) AS room", "id", "new")
+        lookup_join(meetings, scratch.materialize(hubs), "hub")
+        .selectExpr("hub", "pmod(xxhash64(hub, id), rooms) AS room", "id", "new")
         .join(guests, "id")
         .repartition("hub", "room")
         .sortWithinPartitions("hub", "room", "scope")
@@ -285,49 +326,56 @@ def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 class _Audit:
-    """The true numbers of links of a bounded sample, from one exact scan of all vectors."""
-
-    def __init__(self, graph: DataFrame, search: Search) -> None:
-        points = graph.select("id", "scope", "copies", "embedding", F.xxhash64("id").alias("draw"))
-        sample = points.orderBy("draw").limit(search.audit_size).toArrow().combine_chunks()
-        self._last_draw = max(sample["draw"].to_pylist(), default=0)
-        sample = sample.append_column("position", pa.array(np.arange(len(sample))))
-        queries = [part for batch in sample.to_batches() for part in _unit_vectors(batch)]
-        terms = points.mapInArrow(partial(_scan, queries, search.min_cosine), TERMS)
-        distinct, with_copies = np.split(sum_terms(terms, 2 * len(sample)), 2)
-        self._expected = np.minimum(distinct, search.max_neighbours).sum()
-        self._all_links = (with_copies + sample["copies"].to_numpy() - 1).sum()
-        self._sample = points.where(F.col("draw") <= self._last_draw).selectExpr("id AS vec_id")
+    """The true numbers of links of the audited vectors, from an exact scan in tiles.
+
+    Where those have no links, the recalls given here are 1, as no link is known to be missing.
+    """
+
+    def __init__(self, graph: DataFrame, search: Search, scratch: Scratch) -> None:
+        self._is_audited = F.col("id") % search.audit_modulus == 0
+        points = graph.selectExpr("id", "scope", "copies", "embedding", "scope_size AS n_targets")
+        asking = points.where(self._is_audited).groupBy("scope").agg(F.expr("count(*) n_queries"))
+        targets = lookup_join(points, scratch.materialize(asking), "scope")
+        tiles = in_tiles(targets.where(self._is_audited), targets, "id", TILE_ROWS)
+        schema = "vec_id long, copies long, n_distinct long, n_all long"
+        self._truth = scratch.materialize(
+            tiles.mapInArrow(partial(_scan, search.min_cosine), schema)
+            .groupBy("vec_id", "copies")
+            .agg(*(F.sum(name).alias(name) for name in ("n_distinct", "n_all")))
+        )
+        totals = ("1", "n_distinct", f"least(n_distinct, {search.max_neighbours})", "n_all")
+        sums = self._truth.selectExpr(*(f"nvl(sum({total}), 0)" for total in totals)).first()
+        self._n_linked, self.n_links, self._listable, self._with_copies = sums
 
     def measure(self, graph: DataFrame) -> tuple[int, float]:
-        """The number of links in all lists, and the recall of the sample's."""
-        audited = F.when(F.xxhash64("id") <= self._last_draw, F.col("n_listed"))
-        found, of_sample = graph.agg(F.sum("n_listed"), F.sum(audited)).first()
-        return found or 0, float(of_sample / self._expected) if self._expected else 1.0
+        """The number of links in all lists, and the recall of the audited ones."""
+        audited = F.when(self._is_audited, F.col("n_listed"))
+        found, of_audited = graph.agg(F.sum("n_listed"), F.sum(audited)).first()
+        return found or 0, of_audited / self._listable if self.n_links else 1.0
 
     def recall_of(self, groups: DataFrame) -> float:
-        """The share of the sample's links, however many, that the final counts hold."""
-        (counted,) = groups.join(self._sample, "vec_id").agg(F.sum("n_links")).first()
-        return float(counted / self._all_links) if self._all_links else 1.0
-
-
-def _scan(
-    queries: list[tuple[pa.RecordBatch, np.ndarray]],
-    min_cosine: float,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, sum(len(asked) for asked, _ in queries)))
-    blocks = (b.slice(at, TILE_ROWS) for b in batches for at in range(0, len(b), TILE_ROWS))
-    for block, vectors in (part for block in blocks for part in _unit_vectors(block)):
-        ids, scope, copies = columns(block, "id", "scope", "copies")
-        for asked, probes in queries:
-            if probes.shape[1] == vectors.shape[1]:
-                probe_ids, probe_scope, position = columns(asked, "id", "scope", "position")
-                comparable = (probe_scope[:, None] == scope) & (probe_ids[:, None] != ids)
-                linked = comparable & (probes @ vectors.T >= min_cosine)
-                counts[:, position] += linked.sum(axis=1)
-                counts[1, position] += linked[:, copies > 1] @ (copies[copies > 1] - 1)
-    yield as_terms(counts.ravel())
+        """The share of the audited links, however many, that the final counts hold."""
+        to_others = F.expr("sum(n_links - copies + 1)")
+        (counted,) = groups.join(self._truth, "vec_id").agg(to_others).first()
+        return counted / self._with_copies if self.n_links else 1.0
+
+    def floor(self, recall: float) -> float:
+        """Wilson's lower bound. A vector's links are found or lost together, so it counts once."""
+        recall, pull = min(recall, 1.0), CONFIDENCE_Z**2 / self._n_linked
+        margin = math.sqrt(pull * recall * (1 - recall) + pull**2 / 4)
+        return (recall + pull / 2 - margin) / (1 + pull)
+
+
+def _scan(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole, offsets in whole_groups(batches, TILE):
+        for start, end in pairwise(offsets):
+            ((tile, vectors),) = _unit_vectors(whole[start:end])
+            ids, copies, query = columns(tile, "id", "copies", "is_query")
+            linked = vectors[query] @ vectors[~query].T >= min_cosine
+            linked &= ids[query][:, None] != ids[~query]
+            counts = {"n_distinct": linked.sum(axis=1), "n_all": linked @ copies[~query]}
+            counted = pa.record_batch({"vec_id": ids[query], "copies": copies[query]} | counts)
+            yield counted.filter(linked.any(axis=1))
 
 
 def _groups(

@@ -75,9 +75,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the vectors of each label whose cosine is at least 0.93."""
+    """Group the vectors of each label whose cosine is at least 0.93, and show the audit."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return near_duplicate_vectors(vectors, Search(min_cosine=0.93)).groups
+    found = near_duplicate_vectors(vectors, Search(min_cosine=0.93))
+    return found.groups.select(
+        "*",
+        F.lit(found.audited_links).cast("long").alias("audited_links"),
+        F.lit(found.recall).cast("double").alias("recall"),
+        F.lit(found.recall_floor).alias("recall_floor"),
+    )
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Vector groups equal those of comparing all pairs."""
 
+import duckdb
 import numpy as np
 import pytest
 
+from sendscope.crosscheck import crosscheck_sql
 from sendscope.llm import nn_descent
 from sendscope.llm.nn_descent import Search, near_duplicate_vectors
+from sendscope.llm.queries import near_duplicate_embeddings
 from tests.llm.corpus import smallest_reachable, with_clutter
 from tests.support import assert_same_rows
 
@@ -65,20 +68,61 @@ def test_descent_finds_what_the_cells_miss_and_the_audit_tells(spark, monkeypatc
     links = sum(row[1] for row in brute_force(vectors))
 
     def search(**options):
-        found = near_duplicate_vectors(frame(spark, vectors), Search(projections=1, **options))
+        one_set = Search(projections=1, cell_misses=1, audit_modulus=1, **options)
+        found = near_duplicate_vectors(frame(spark, vectors), one_set)
         assert found.groups.selectExpr("sum(n_links)").first()[0] / links == pytest.approx(
             found.recall, abs=0.01
         )
-        return found.recall
+        return found
 
     with pytest.warns(UserWarning, match="Recall is only"):
-        assert search(max_passes=1) < 0.7
-    assert search(tolerance=0.2) >= 0.99
+        assert search(max_passes=1).recall < 0.7
+    finished = search(tolerance=0.2)
+    assert finished.recall >= 0.99 and 0.97 < finished.recall_floor < finished.recall
+    assert finished.added_by_descent > 0
+
+
+def test_where_neighbourhoods_overlap_descent_finds_most_of_the_links(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "CELL_ROWS", 1)
+    vectors = np.random.default_rng(5).normal(size=(1100, 5))
+    two_sets = Search(projections=2, cell_misses=0.6, min_recall=0)
+    found = near_duplicate_vectors(frame(spark, vectors), two_sets)
+    links = sum(row[1] for row in brute_force(vectors))
+    assert found.links.count() > 0.95 * links and found.added_by_descent > links / 3
+
+
+def test_lone_pairs_are_found_although_the_audit_holds_none(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "CELL_ROWS", 2)
+    vectors = np.random.default_rng(3).normal(size=(2500, 64))
+    for first in range(1, len(vectors), 25):
+        plane, _ = np.linalg.qr(vectors[first : first + 2].T)
+        vectors[first : first + 2] = [[1, 0], [0.932, np.sqrt(1 - 0.932**2)]] @ plane.T
+    found = near_duplicate_vectors(frame(spark, vectors))
+    assert found.groups.where("NOT kept").count() >= 99
+    assert (found.audited_links, found.recall, found.recall_floor) == (0, None, 0)
+
+
+def test_larger_labels_get_more_cells():
+    assert Search().projections_for(np.array([200, 135_000, 30_000_000])).tolist() == [1, 22, 57]
+
+
+def test_the_query_equals_its_sql_on_a_table_with_links(spark, tmp_path):
+    vectors = twins(np.random.default_rng(4), 350, 32)
+    labelled = frame(spark, np.vstack([vectors, vectors[:51]])).selectExpr(
+        "vec_id", "embedding", "int(vec_id % 7 = 1) AS label"
+    )
+    labelled.write.parquet(f"{tmp_path}/embeddings.parquet")
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW embeddings AS FROM '{tmp_path}/embeddings.parquet/*.parquet'")
+    expected = connection.sql(crosscheck_sql("near_duplicate_embeddings")).fetchall()
+    result = near_duplicate_embeddings(spark, str(tmp_path))
+    assert result.first().audited_links > 5
+    assert_same_rows(result, expected)
 
 
 def test_a_search_that_stays_short_of_its_recall_keeps_drawing_and_then_fails(spark, monkeypatch):
     draws, found = [], iter(range(1, 7))
-    monkeypatch.setattr(nn_descent, "_cells", lambda graph, search, draw: draws.append(draw))
+    monkeypatch.setattr(nn_descent, "_cells", lambda graph, search, draw, **_: draws.append(draw))
     monkeypatch.setattr(nn_descent, "_refined", lambda graph, *_: graph)
     # Three passes add links, so they have not settled, and no pass raises the recall.
     monkeypatch.setattr(nn_descent._Audit, "measure", lambda *_: (next(found, 6), 0.5))
@@ -103,4 +147,4 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     found = near_duplicate_vectors(spark.createDataFrame([], SCHEMA))
-    assert found.groups.isEmpty() and found.recall == 1
+    assert found.groups.isEmpty() and found.recall is None

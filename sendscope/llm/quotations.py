@@ -16,36 +16,33 @@ from pyspark.sql import functions as F
 
 from sendscope.llm.batches import add_text_columns
 from sendscope.operators.joins import lookup_join
+from sendscope.operators.metrics import union_all
+from sendscope.operators.running import running_total
+from sendscope.session import releasing_shuffles
 from sendscope.sources.scratch import Scratch, materialize
 
 CHAT_TEMPLATE = "<|%s|>\n%s\n"
 UNKNOWN_ROLE = "unknown"
 
+# A name in an attribution line has at most this many words.
+NAME_WORDS = 5
+
 _QUOTE_MARKS = re.compile(r"[ \t]*>[> \t]*|")
+_CODE_FENCE = re.compile(r"\s*(?:```+[^`]*|~~~.*)")
+_NOT_A_LETTER = r"[^\p{L}\p{N}]+"
 
 # How mail programs introduce a quotation, in English, German, French and Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b")
 
-_LEVELS = pa.list_(pa.struct({"depth": pa.int32(), "text": pa.string()}))
+_LEVELS = pa.list_(pa.struct({"depth": pa.int32(), "text": pa.string(), "by": pa.string()}))
 
 
 def quote_levels(text: str | None) -> dict[int, str]:
-    """The text at each quote depth, 0 being the writer's own, without attribution lines."""
-    levels, depth_below = defaultdict(list), 0
-    for line in reversed(re.split(r"\r\n?|\n", text or "")):
-        marks = _QUOTE_MARKS.match(line)[0]
-        depth, content = marks.count(">"), line[len(marks) :]
-        introduces = depth_below > depth and content.rstrip().endswith(":")
-        if not (introduces and _ATTRIBUTION.search(content)):
-            levels[depth].append(content)
-        if content.strip():
-            depth_below = depth
-    joined = {depth: "\n".join(reversed(lines)) for depth, lines in sorted(levels.items())}
-    return {
-        depth: re.sub(r"\n{3,}", "\n\n", level).strip("\n")
-        for depth, level in joined.items()
-        if level.strip()
-    }
+    """The text at each quote depth, 0 being the writer's own, without attribution lines.
+
+    Between two code fences, `>` is part of the code and quotes nothing.
+    """
+    return _levels_and_attributions(text)[0]
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -56,13 +53,17 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     The parent is the earlier message that wrote most of the shallowest quote level, and at least
     half of it. If nobody did, the next level is tried, so a thread survives a lost message. Case,
-    punctuation and line wrapping do not matter. Of messages that wrote equally much the first is
-    taken, unless the next quote level shows which of them is meant. A message's first reply
-    continues its conversation, and each further reply opens a new one that is named after it.
+    punctuation and line wrapping do not matter, unless a level has no letter or digit at all.
 
-    Messages are ordered by `sent_at`, nulls first, and then by id, so links never form a cycle. A
-    null text has an empty body. Rows without an id are left out, and of rows that share one the
-    last stands for all. Other columns are not read, and no rows give no rows.
+    Of several messages that consist of just the quoted text, the one is meant that fits the next
+    quote level, then one whose `role` the attribution line names, and then the latest. Of those
+    that wrote equal parts of it, the first is taken. A message's first reply continues its
+    conversation, and each further reply opens a new one that is named after it.
+
+    Messages are ordered by `sent_at`, nulls first, then by how deeply they quote, and then by id,
+    so links never form a cycle. A null text has an empty body. Rows without an id are left out, and
+    of rows that share one the last stands for all. Other columns are not read, and no rows give no
+    rows.
     """
     latest = (
         messages.where("message_id IS NOT NULL")
@@ -70,18 +71,19 @@ def link_replies(messages: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("sent_at", "role", "text")).alias("row"))
         .select("message_id", "row.*")
     )
-    types = {"body": "string", "levels": "array<struct<depth int, text string>>"}
-    with Scratch(messages.sparkSession) as scratch:
+    types = {"body": "string", "levels": "array<struct<depth int, text string, by string>>"}
+    nesting = F.array_max("levels.depth").alias("nesting")
+    with Scratch(messages.sparkSession) as scratch, releasing_shuffles(messages.sparkSession):
+        # Of the quotations, only hashes and sizes are written down.
         parsed = scratch.materialize(
-            add_text_columns(latest, _parse, types).select(
-                "message_id",
-                F.struct("sent_at", "message_id").alias("place"),
-                "role",
-                "body",
-                F.transform("levels", _normalised).alias("levels"),
-            )
+            add_text_columns(latest, _parse, types)
+            .withColumn("place", F.struct("sent_at", nesting, "message_id"))
+            .withColumn("levels", F.transform("levels", _normalised))
+            .withColumn("levels", F.transform("levels", _hashed))
+            .select("message_id", "place", "role", "body", "levels")
         )
-        parents = scratch.materialize(_parents(scratch.materialize(_passages(parsed)), scratch))
+        levels = parsed.select("place", "role", F.inline("levels"))
+        parents = scratch.materialize(_parents(levels, scratch))
         return materialize(
             parsed.select("message_id", "role", "body")
             .join(parents.drop("place"), "message_id", "left")
@@ -124,63 +126,105 @@ def format_conversations(
     )
 
 
+def _marked_lines(text: str) -> list[tuple[int, str]]:
+    """Each line's quote depth and content. A fence that is never closed counts for nothing."""
+    raw, lines, open_fences = re.split(r"\r\n?|\n", text), [], {}
+    for line in raw:
+        marks = _QUOTE_MARKS.match(line)[0]
+        depth, content = marks.count(">"), line[len(marks) :]
+        if open_fences and line.strip():
+            open_fences = {level: at for level, at in open_fences.items() if level <= depth}
+        if _CODE_FENCE.fullmatch(content):
+            if (start := open_fences.pop(depth, None)) is None:
+                open_fences[depth] = len(lines) + 1
+            else:
+                code = (fenced.split(">", depth)[-1] for fenced in raw[start : len(lines)])
+                lines[start:] = [(depth, row.removeprefix(" " if depth else "")) for row in code]
+        lines.append((depth, content))
+    return lines
+
+
+def _levels_and_attributions(text: str | None) -> tuple[dict[int, str], dict[int, str]]:
+    """`quote_levels`, and for each depth the first line that introduces it."""
+    levels, attributions, depth_below = defaultdict(list), {}, 0
+    for depth, content in reversed(_marked_lines(text or "")):
+        introduces = depth_below > depth and content.rstrip().endswith(":")
+        if introduces and _ATTRIBUTION.search(content):
+            attributions[depth_below] = content
+        else:
+            levels[depth].append(content)
+        if content.strip():
+            depth_below = depth
+    joined = {depth: "\n".join(reversed(lines)) for depth, lines in sorted(levels.items())}
+    tidied = {depth: re.sub(r"\n{3,}", "\n\n", level) for depth, level in joined.items()}
+    return {at: level.strip("\n") for at, level in tidied.items() if level.strip()}, attributions
+
+
 def _parse(texts: pa.Array) -> pa.RecordBatch:
-    parsed = [quote_levels(text) for text in texts.to_pylist()]
+    bodies, described = [], []
+    for levels, attributions in map(_levels_and_attributions, texts.to_pylist()):
+        bodies.append(levels.get(0, ""))
+        described.append([(at, level, attributions.get(at, "")) for at, level in levels.items()])
     return pa.record_batch(
-        {
-            "body": pa.array([levels.get(0, "") for levels in parsed], pa.string()),
-            "levels": pa.array([list(levels.items()) for levels in parsed], _LEVELS),
-        }
+        {"body": pa.array(bodies, pa.string()), "levels": pa.array(described, _LEVELS)}
     )
 
 
 def _normalised(level: Column) -> Column:
-    """A level with its sentences, each reduced to its lower-case letters and digits."""
+    """A level with its sentences, each reduced to its lower-case letters and digits.
+
+    A level that has none is one sentence of whatever else it has.
+    """
     marked = F.regexp_replace(F.lower(level.text), r"[!?。！？]|\n\n", ".")
     sentences = F.split(F.regexp_replace(marked, r"[^.\p{L}\p{N}]+", ""), r"\.")
-    return F.struct(level.depth.alias("depth"), F.array_remove(sentences, "").alias("sentences"))
+    symbols = F.array(F.regexp_replace(level.text, r"\s+", ""))
+    worded = F.when(level.text.rlike(r"[\p{L}\p{N}]"), F.array_remove(sentences, ""))
+    return level.withField("sentences", worded.otherwise(symbols)).dropFields("text")
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """The hashed passages of every level, and how much a match of each one counts.
+def _hashed(level: Column, position: Column) -> Column:
+    """One of the normalised `levels` as hashed passages, and how much a match of each one counts.
 
     Sentences find partial quotations. The level as a whole outweighs them together, and the level
     with the one below it outweighs both, as it tells equal texts in different threads apart.
     """
-    levels = parsed.select("place", "levels", F.posexplode("levels")).select(
-        "place",
-        "col.*",
-        F.array_join("col.sentences", "").alias("whole"),
-        F.array_join(F.get("levels", F.col("pos") + 1).sentences, "").alias("below"),
-    )
-    size = F.length("whole").cast("long")
+    whole, below = F.array_join(level.sentences, ""), F.get("levels", position + 1).sentences
+    size = F.length(whole).cast("long")
 
-    def passage(weight: Column, *parts: Column | str) -> Column:
+    def passage(weight: Column, *parts: Column) -> Column:
         return F.struct(F.xxhash64(*parts).alias("passage"), weight.cast("long").alias("weight"))
 
-    sentences = F.transform("sentences", lambda sentence: passage(F.length(sentence), sentence))
-    nested = F.when(F.col("below") != "", passage(4 * size, "whole", "below"))
-    wholes = F.array_compact(F.array(passage(2 * size, "whole"), nested))
-    return levels.where(size > 0).select(
-        "place", "depth", size.alias("size"), F.concat(sentences, wholes).alias("passages")
-    )
+    sentences = F.transform(level.sentences, lambda sentence: passage(F.length(sentence), sentence))
+    nested = F.when(below.isNotNull(), passage(4 * size, whole, F.array_join(below, "")))
+    passages = F.concat(sentences, F.array_compact(F.array(passage(2 * size, whole), nested)))
+    fields = {"depth": level.depth, "by": level.by, "size": size, "passages": passages}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _parents(levels: DataFrame, scratch: Scratch) -> DataFrame:
-    """Match whole levels first. All their writers weigh the same, so the first stands for all."""
-    passages = levels.select("place", "depth", "size", F.inline("passages"))
+    """Match whole levels first, and look closer only where they have several writers, or none."""
+    passages = levels.select("place", "role", "depth", "by", "size", F.inline("passages"))
     writers = scratch.materialize(
         passages.where("depth = 0")
         .groupBy("passage")
-        .agg(F.min("place").alias("writer"), F.count("*").alias("n_written"))
+        .agg(
+            F.min("place").alias("writer"),
+            F.count("*").alias("n_written"),
+            F.expr("min(xxhash64(place)) != max(xxhash64(place)) AS is_shared"),
+        )
     )
+    found = "struct(-weight, weight, writer, passage, is_shared)"
     whole = scratch.materialize(
         lookup_join(passages.where("depth > 0 AND weight > size"), writers, "passage", "left")
-        .groupBy("place", "depth")
-        .agg(F.expr("min(if(writer < place, struct(-weight AS lack, writer), NULL)) AS best"))
-        .selectExpr("place", "depth", "best.writer", "-best.lack AS weight")
+        .groupBy("place", "depth", "by")
+        .agg(F.expr(f"min(if(writer < place, {found}, NULL)) AS best"))
+        .select("place", "depth", "by", "best.*")
     )
-    matches, unmatched = whole.where("writer IS NOT NULL"), whole.where("writer IS NULL")
+    matches = whole.where("writer IS NOT NULL").select("place", "depth", "writer", "weight")
+    contested, unmatched = whole.where("is_shared"), whole.where("writer IS NULL")
+    if not contested.isEmpty():
+        own_texts = passages.where("depth = 0 AND weight > size")
+        matches = matches.union(_meant_writers(contested, own_texts, scratch))
     if not unmatched.isEmpty():
         sentences = scratch.materialize(
             levels.join(unmatched, ["place", "depth"], "left_semi")
@@ -203,6 +247,43 @@ def _parents(levels: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _meant_writers(quotes: DataFrame, own_texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each of the `quotes`, the latest earlier writer of its text, the named ones first.
+
+    Writers and quotes of a passage stand in one queue for each name, and in one for nobody's. A
+    quote takes the writer just ahead of it, so no quote is set against all writers.
+    """
+    words = F.regexp_extract_all(F.lower("by"), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+    def starting_at(_: Column, at: Column) -> Column:
+        sizes = range(1, NAME_WORDS + 1)
+        return F.array(*(F.array_join(F.slice("words", at + 1, size), "") for size in sizes))
+
+    def queued(rows: DataFrame, names: Column, *fields: str) -> DataFrame:
+        name = F.explode(F.array_union(F.array_compact(names), F.array(F.lit("")))).alias("name")
+        return rows.select("passage", name, "place", "depth", *fields)
+
+    named = F.flatten(F.transform("words", starting_at))
+    role = F.regexp_replace(F.lower(F.col("role").cast("string")), _NOT_A_LETTER, "")
+    asked = scratch.materialize(quotes.select("passage").distinct())
+    queues = union_all(
+        [
+            queued(quotes.withColumn("words", words), named, "weight"),
+            queued(lookup_join(own_texts, asked, "passage", "left_semi"), F.array(role)),
+        ]
+    )
+    queue, order, writes = ["passage", "name"], ["place", F.desc("depth")], F.expr("int(depth = 0)")
+    numbered = scratch.materialize(
+        running_total(scratch.materialize(queues), queue, order, writes, "number")
+    )
+    writers = numbered.where("depth = 0").selectExpr(*queue, "number", "place AS writer")
+    return (
+        lookup_join(numbered.where("depth > 0 AND number > 0"), writers, [*queue, "number"])
+        .groupBy("place", "depth")
+        .agg(F.expr("max(struct(length(name), writer)).writer"), F.max("weight") + 1)
+    )
+
+
 def _partial_matches(quoted: DataFrame, levels: DataFrame, scratch: Scratch) -> DataFrame:
     """Earlier messages with their weight in each level's `quoted` sentences, the best among them.
 

@@ -23,6 +23,29 @@ def test_levels_are_parsed_without_attributions():
     assert quote_levels(None) == quote_levels(" \n>") == {}
 
 
+def test_fenced_code_is_not_a_quotation():
+    code = "```python\n>>> 1 + 1\n2\n```"
+    quoted = code.replace("\n", "\n> ")
+    assert quote_levels(f"Try:\n{code}\n> {quoted}") == {0: f"Try:\n{code}", 1: code}
+    assert quote_levels("```\n> never closed") == {0: "```", 1: "never closed"}
+
+
+def test_equal_texts_go_to_the_named_writer_or_else_the_latest(spark, without_broadcast):
+    opener = "Can we talk on Monday?"
+    rows = [(n, n, name, opener) for n, name in enumerate(["Kim", "Kim Lee", "Kim", None])]
+    named = enumerate(["Kim Lee", "kim", "Someone"], start=4)
+    rows += [(n, n, "Sam", f"At 9, {name} wrote:\n> {opener}") for n, name in named]
+    rows += [(7, 7, "Kim", opener), (8, 8, "Sam", f"Yes.\n> {opener}")]
+    linked = link_replies(spark.createDataFrame(rows, SCHEMA)).where("parent_id IS NOT NULL")
+    assert_same_rows(linked.select("message_id", "parent_id"), [(4, 1), (5, 2), (6, 3), (8, 7)])
+
+
+def test_a_reply_of_the_same_instant_finds_a_parent_without_letters(spark):
+    rows = [(2, 0, "user", "👍 ?!"), (1, 0, "assistant", "Glad to help.\n> 👍\n> ?!")]
+    linked = link_replies(spark.createDataFrame(rows, SCHEMA))
+    assert_same_rows(linked.select("message_id", "parent_id"), [(1, 2), (2, None)])
+
+
 def test_rewrapped_and_partial_quotes_are_linked_and_branches_keep_their_context(spark):
     linked = in_order(
         spark,

@@ -2,8 +2,8 @@
 
 Every word is predicted from its neighbours on both sides, and the log-probabilities are summed.
 The model is learned from the whole corpus. Spark counts all words and keeps every one. Then,
-pass by pass, each task trains a copy of the network on its own documents, and Spark averages the
-copies' changes. Each document is used in exactly one pass of an epoch.
+pass by pass, documents are dealt by hash to *trainers*, each of which trains a copy of the network,
+and Spark averages the copies' changes. Each document is used in exactly one pass of an epoch.
 
 The most frequent words have a token of their own in the network. Any other word, as target and as
 context, has the token of its class, which follows from its last two bytes. Its probability is that
@@ -16,6 +16,7 @@ has words seen once, and divides that among them by their spelling, byte by byte
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -26,21 +27,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendscope.llm.arrays import below, list_array, mix, offsets_of, owners
+from sendscope.llm.arrays import below, list_array, mix, offsets_of, owners, run_offsets
 from sendscope.llm.batches import (
     CHUNK_BYTES,
-    TERMS,
+    PIECES,
     add_text_columns,
-    as_terms,
+    as_pieces,
     map_texts,
     piles,
-    sum_terms,
+    sum_pieces,
     text_chunks,
     text_portions,
+    texts_of,
 )
 from sendscope.llm.window_network import Adam, Shape, WindowNetwork
 from sendscope.llm.words import Words, in_word, split_words
 from sendscope.operators.joins import lookup_join
+from sendscope.session import releasing_shuffles
 from sendscope.sources.scratch import Scratch, materialize, scratch_path
 
 # Tokens below this number are classes, and the others are single words.
@@ -52,7 +55,6 @@ WORDS_AT_ONCE = 1024
 
 _CLASS_OF_ENDING = below(mix(np.arange(256 * 256)), CLASSES).astype(np.int32).reshape(256, 256)
 _SPACE = ord(" ")
-_DIGEST = "_text_digest"
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ class Training:
 
     Attributes:
         own_tokens: How many words have a token of their own, instead of their class's.
+        words_per_trainer: About the most words that one copy of the network gets in a pass.
         mask_rate: The share of each document's words used as targets. A window never holds its
             own target, so all of them can be.
     """
@@ -69,6 +72,7 @@ class Training:
     shape: Shape = Shape()
     epochs: int = 1
     passes_per_epoch: int = 3
+    words_per_trainer: int = 1_500_000
     mask_rate: float = 1.0
     batch_size: int = 1024
     learning_rate: float = 0.01
@@ -99,9 +103,9 @@ class MaskedModel:
         return np.where(own < 0, _classes(words), own + CLASSES)
 
     def score(self, texts: pa.Array) -> pa.RecordBatch:
-        """Each text's sum, short of one term for each of its words `in_classes`.
+        """Each text's sum, short of one term for each of its distinct words `in_classes`.
 
-        That term is the logarithm of the word's count, or `if_unseen` if it has none.
+        That term is the logarithm of the word's count, or `if_unseen` if it has none, `times` over.
         """
         portions = text_portions(texts, CHUNK_BYTES, CHUNK_BYTES)
         return pa.concat_batches([self._score(texts[rows]) for rows in portions])
@@ -118,10 +122,17 @@ class MaskedModel:
 
         classed = np.flatnonzero(tokens < CLASSES)
         scores[classed] -= np.log(self.class_counts)[tokens[classed]]
+        kinds, distinct = pd.factorize(hashes[classed])
+        cells = text[classed] * len(distinct) + kinds
+        order = cells.argsort()
+        runs = run_offsets(cells[order])
+        classed, times = classed[order[runs[:-1]]], np.diff(runs).astype(np.int32)
         spelled = np.cumulative_sum(self._byte_scores()[words.data], include_initial=True)
         if_unseen = spelled[words.ends[classed] + 1] - spelled[words.starts[classed]]
         if_unseen += np.log(self.unseen_counts / self._spelled_shares())[tokens[classed]]
-        entries = pa.record_batch({"word": hashes[classed], "if_unseen": np.float32(if_unseen)})
+        entries = pa.record_batch(
+            {"word": hashes[classed], "times": times, "if_unseen": np.float32(if_unseen)}
+        )
         offsets = offsets_of(np.bincount(text[classed], minlength=len(texts)))
         return pa.record_batch(
             {
@@ -147,10 +158,11 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
     """Learn from the `text` of all rows. Only the tokens' counts and the weights are fetched.
 
     Null and blank texts add nothing, and repeated rows count as often as they occur. Without any
-    words, the model can only spell. As with any data-parallel training, the weights depend a
-    little on how the rows are partitioned. The vocabulary lasts until the application ends.
+    words, the model can only spell. It does not depend on the order or partitioning of the rows:
+    they are dealt and sorted by a hash of `doc_id` and `text`, which also spreads a text's copies.
+    The vocabulary lasts until the application ends.
     """
-    spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string")).dropna()
+    spark, texts = docs.sparkSession, texts_of(docs).dropna(subset="text")
     path = scratch_path(spark)
     counted = map_texts(texts, _count_words, "word long, class int, n long").groupBy("word")
     counted.agg(F.min("class").alias("class"), F.sum("n").alias("n")).write.parquet(path)
@@ -163,10 +175,18 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
     model = MaskedModel(frequent, path, class_counts, unseen_counts, network, np.zeros(256))
 
     passes, size = training.passes_per_epoch, len(network.weights)
+    trainers = math.ceil(counts.sum() / passes / training.words_per_trainer)
+    dealt = texts.select("text", F.shiftrightunsigned(F.xxhash64("*"), 1).alias("draw"))
     for number in range(training.epochs * passes):
-        share = texts.where(F.pmod(F.xxhash64("text"), passes) == number % passes)
-        terms = map_texts(share, partial(_train, model, training, number), TERMS)
-        change, byte_counts, examples = np.split(sum_terms(terms, size + 257), [size, size + 256])
+        share = (
+            dealt.where(F.col("draw") % passes == number % passes)
+            .repartitionById(trainers, F.expr(f"int(draw DIV {passes} % {trainers})"))
+            .sortWithinPartitions("draw")
+        )
+        pieces = map_texts(share, partial(_train, model, training, number), PIECES)
+        with releasing_shuffles(spark):
+            sums = sum_pieces(pieces, size + 257)
+        change, byte_counts, examples = np.split(sums, [size, size + 256])
         weights = network.weights + change / max(examples.item(), 1)
         network = replace(network, weights=weights.astype(np.float32))
         model = replace(model, network=network, byte_counts=model.byte_counts + byte_counts)
@@ -178,39 +198,44 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     Higher is more like the corpus. Every word of every row is scored, and `n_rare` counts those
     that the corpus lacks. A null or blank text has a sum of 0 and a null `score`. The new columns
-    replace any of the same name. `docs` is read twice, and must give the same texts both times.
+    replace any of the same name, and all others pass through. `docs` is read twice, and must give
+    the same texts both times.
     """
     digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
     added = ("n_words", "n_rare", "pseudo_log_likelihood", "score")
-    docs = docs.drop(*added).withColumn(_DIGEST, digest)
+    rows = docs.drop(*added).select(digest.alias("digest"), F.struct("*").alias("given"))
     types = {
         "n_words": "long",
         "pseudo_log_likelihood": "double",
-        "in_classes": "array<struct<word long, if_unseen float>>",
+        "in_classes": "array<struct<word long, times int, if_unseen float>>",
     }
     vocabulary = docs.sparkSession.read.parquet(model.vocabulary_path)
     with Scratch(docs.sparkSession) as scratch:
         # A row number travels with each word, as it is far smaller than the digest.
         texts = scratch.materialize(
-            add_text_columns(docs.select(_DIGEST, "text"), model.score, types)
+            add_text_columns(rows.select("digest", "given.text"), model.score, types)
             .drop("text")
             .withColumn("row", F.monotonically_increasing_id())
         )
         terms = (
             texts.select("row", F.inline("in_classes"))
-            .join(vocabulary.hint("shuffle_hash"), "word", "left")
+            .join(vocabulary, "word", "left")
             .groupBy("row")
-            .agg(F.expr("count_if(n IS NULL) unseen"), F.expr("sum(nvl(ln(n), if_unseen)) term"))
+            .agg(
+                F.expr("sum(if(n IS NULL, times, 0)) AS unseen"),
+                F.expr("sum(times * nvl(ln(n), if_unseen)) AS term"),
+            )
         )
         sums = texts.join(terms, "row", "left").selectExpr(
-            _DIGEST,
+            "digest",
             "n_words",
             "nvl(unseen, 0) AS n_rare",
             "pseudo_log_likelihood + nvl(term, 0) AS pseudo_log_likelihood",
         )
-        sums = materialize(sums.dropDuplicates([_DIGEST]))
-        scored = lookup_join(docs, sums, _DIGEST, "left", sample_from=texts).drop(_DIGEST)
-    return scored.withColumn("score", F.try_divide("pseudo_log_likelihood", "n_words"))
+        sums = materialize(sums.dropDuplicates(["digest"]))
+        scored = lookup_join(rows, sums, "digest", "left", sample_from=texts)
+    scored = scored.withColumn("score", F.try_divide("pseudo_log_likelihood", "n_words"))
+    return scored.select("given.*", *added)
 
 
 def _classes(words: Words) -> np.ndarray:
@@ -276,4 +301,4 @@ def _train(
             optimiser.step(network.gradient(batch[:, 1:], batch[:, 0]))
         examples += len(shuffled)
     change = (network.weights - model.network.weights) * examples
-    yield as_terms(np.concatenate([change, byte_counts, [examples]]))
+    yield as_pieces(np.concatenate([change, byte_counts, [examples]]))

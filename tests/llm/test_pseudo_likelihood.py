@@ -1,13 +1,20 @@
 """The network is a proper distribution, learns from both sides, and scores whole texts."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from sendscope.llm.pseudo_likelihood import Training, _train, fit_masked_model, score_documents
+from sendscope.llm.pseudo_likelihood import (
+    CLASSES,
+    Training,
+    _train,
+    fit_masked_model,
+    score_documents,
+)
 from sendscope.llm.queries import read_table
 from sendscope.llm.window_network import Shape, WindowNetwork
 from sendscope.llm.words import split_words
@@ -82,6 +89,40 @@ def test_the_score_is_the_sum_over_masked_words(model):
     assert model.score(texts)["pseudo_log_likelihood"][0].as_py() == pytest.approx(expected, 1e-4)
 
 
+def test_scores_equal_a_plain_network_and_plain_counts(spark, without_broadcast):
+    corpus = [counting(n, 60) + [f"rare{n % 30}ing"] for n in range(40)]
+    docs = docs_frame(spark, enumerate(map(" ".join, corpus)))
+    trained = fit_masked_model(docs, Training(own_tokens=10, batch_size=64))
+    network, counts = trained.network, Counter(word for words in corpus for word in words)
+    layers, edge = network.layers(network.weights), [network.side**2] * 2
+    token_of = dict(zip(counts, trained.tokens(split_words(pa.array([" ".join(counts)])))))
+
+    def chance(logits, place):
+        return np.exp(logits[place]) / np.exp(logits).sum()
+
+    def plain_score(words, at):
+        padded, token = edge + [token_of[word] for word in words] + edge, token_of[words[at]]
+        inputs = layers.embeddings[padded[at : at + 2] + padded[at + 3 : at + 5]].ravel()
+        hidden = np.tanh(inputs @ layers.to_hidden + layers.hidden_bias)
+        row, column = divmod(token, network.side)
+        in_row = layers.to_column @ (hidden * layers.row_gates[row]) + network.column_prior[row]
+        of_token = chance(layers.to_row @ hidden + network.row_prior, row) * chance(in_row, column)
+        alike = [n for word, n in counts.items() if token_of[word] == token]
+        unseen = alike.count(1) + 1 if token < CLASSES else 0
+        return np.log(of_token * counts[words[at]] / (sum(alike) + unseen))
+
+    expected = [sum(plain_score(words, at) for at in range(len(words))) for words in corpus]
+    scored = score_documents(docs, trained).orderBy("doc_id").collect()
+    assert [row.pseudo_log_likelihood for row in scored] == pytest.approx(expected, rel=1e-4)
+
+
+def test_the_model_does_not_depend_on_the_partitioning(spark):
+    docs = docs_frame(spark, [(n, " ".join(counting(n % 150, 100))) for n in range(200)])
+    training = Training(words_per_trainer=2000, batch_size=64)
+    one, many = (fit_masked_model(docs.repartition(n), training).network for n in (1, 13))
+    assert one.weights == pytest.approx(many.weights, abs=1e-6)
+
+
 def test_training_helps_on_held_out_supplied_documents(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     trained = fit_masked_model(docs.where("doc_id % 5 > 0"))
@@ -109,14 +150,16 @@ def test_words_beyond_the_most_frequent_keep_their_counts_and_their_context(spar
 
 def test_every_word_is_a_training_target(model):
     batch = pa.record_batch({"text": [" ".join(counting(n, 100)) for n in range(30)]})
-    (terms,) = _train(model, Training(), 0, iter([batch]))
-    assert terms["value"][-1].as_py() == 3000
+    (pieces,) = _train(model, Training(), 0, iter([batch]))
+    assert pieces["values"].flatten()[-1].as_py() == 3000
 
 
 def test_odd_rows(spark, model):
     long = " ".join(counting(1, LONG_TEXT_WORDS))
     rows = [(1, None), (None, " "), (2, "W1 w2\tunseen"), (2, "w1 w2 unseen"), (3, long)]
-    scored = score_documents(with_clutter(docs_frame(spark, rows), "score", "n_words"), model)
+    docs = with_clutter(docs_frame(spark, rows), "score", "n_words", "digest", "given", "_salt")
+    scored = score_documents(docs, model)
+    assert set(docs.columns) <= set(scored.columns) and scored.first().digest == "clutter"
     null, blank, first, second, whole = rows_of(
         scored, "n_words", "n_rare", "pseudo_log_likelihood", "score"
     )

@@ -1,5 +1,8 @@
 """Each stage's decisions take effect, and clean documents pass untouched. The prose is made up."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -54,6 +57,20 @@ def test_a_run_ends_in_a_tokenised_mix(spark, tmp_path):
     assert words == pytest.approx(1.5 * (40 * 200 + 150), abs=300)
 
 
+def test_a_stages_output_is_freed_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    files, on_disk = [], []
+
+    def watch(spark, docs, sf_dir):
+        files.append(Path(urlparse(docs.inputFiles()[0]).path))
+        on_disk.append([file.exists() for file in files])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("watch", watch)] * 4)
+    documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(CLEAN | PLANTED)
+    assert on_disk[-1] == [True, False, False, True]
+
+
 @pytest.mark.parametrize(("number", "n_rows"), [(0, 4), (1, 4), (2, 7), (3, 5), (4, 7)])
 def test_every_stage_takes_odd_rows_and_none(spark, number, n_rows):
     rows = [

@@ -114,4 +114,5 @@ class ChangeLog:
         return draft.number
 
     def _in_effect(self, name: str) -> Version:
-        return self._tables[name].version(self._store.sends.notes().get(name, 1))
+        table, number = self._tables[name], self._store.sends.notes().get(name, 1)
+        return table.current() if table.current().number == number else table.version(number)

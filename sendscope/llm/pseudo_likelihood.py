@@ -53,6 +53,9 @@ CLASSES = 1024
 POOL_BYTES = 16 * 2**20
 WORDS_AT_ONCE = 1024
 
+# The vocabulary is joined by hashing, which cannot spill, so a task gets at most this many words.
+WORDS_PER_JOIN_TASK = 1_000_000
+
 _CLASS_OF_ENDING = below(mix(np.arange(256 * 256)), CLASSES).astype(np.int32).reshape(256, 256)
 _SPACE = ord(" ")
 
@@ -209,8 +212,11 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         "pseudo_log_likelihood": "double",
         "in_classes": "array<struct<word long, times int, if_unseen float>>",
     }
-    vocabulary = docs.sparkSession.read.parquet(model.vocabulary_path)
-    with Scratch(docs.sparkSession) as scratch:
+    spark = docs.sparkSession
+    vocabulary = spark.read.parquet(model.vocabulary_path)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, math.ceil(vocabulary.count() / WORDS_PER_JOIN_TASK))
+    with Scratch(spark) as scratch:
         # A row number travels with each word, as it is far smaller than the digest.
         texts = scratch.materialize(
             add_text_columns(rows.select("digest", "given.text"), model.score, types)
@@ -219,7 +225,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         )
         terms = (
             texts.select("row", F.inline("in_classes"))
-            .join(vocabulary, "word", "left")
+            .repartition(tasks, "word")
+            .join(vocabulary.repartition(tasks, "word").hint("shuffle_hash"), "word", "left")
             .groupBy("row")
             .agg(
                 F.expr("sum(if(n IS NULL, times, 0)) AS unseen"),

@@ -106,7 +106,8 @@ class WindowNetwork:
         slopes.hidden_bias[:] = at_hidden.sum(axis=0)
         slopes.to_hidden[:] = inputs.T @ at_hidden
         _add_rows(slopes.embeddings, contexts.ravel(), at_hidden @ layers.to_hidden.T)
-        return flat / len(targets)
+        flat *= 1 / len(targets)
+        return flat
 
     def _forward(self, layers: Layers, contexts: np.ndarray, row: np.ndarray) -> list[np.ndarray]:
         """Logits have one column per example, which NumPy reduces much faster than short rows."""
@@ -124,16 +125,23 @@ class Adam:
 
     def __init__(self, weights: np.ndarray, rate: float) -> None:
         self.weights, self.rate, self.steps = weights, rate, 0
-        self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
+        self.mean, self.square, self._work = np.zeros((3, len(weights)), weights.dtype)
 
     def step(self, gradient: np.ndarray) -> None:
         # The tiny shift keeps unused weights' averages from decaying to slow subnormal numbers.
-        gradient = gradient + 1e-15
+        tenth = np.add(gradient, 1e-15, out=self._work)
+        tenth *= 0.1
         self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.01 * (gradient**2 - self.square)
+        self.mean *= 0.9
+        self.mean += tenth
+        self.square *= 0.99
+        self.square += np.square(tenth, out=self._work)
         rate = self.rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        self.weights -= rate * self.mean / (np.sqrt(self.square) + 1e-6)
+        divisor = np.sqrt(self.square, out=self._work)
+        divisor += 1e-6
+        change = np.divide(self.mean, divisor, out=self._work)
+        change *= rate
+        self.weights -= change
 
 
 def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -143,8 +151,9 @@ def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
 
 def _error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    error = np.exp(logits - logits.max(axis=0))
-    error /= error.sum(axis=0)
+    logits -= logits.max(axis=0)
+    error = np.exp(logits, out=logits)
+    error *= 1 / error.sum(axis=0)
     error[chosen, np.arange(len(chosen))] -= 1
     return error
 

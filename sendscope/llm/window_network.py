@@ -10,12 +10,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
 from sendscope.llm.arrays import offsets_of, owners
 
+# Up to this size, exponentials and their sums are far from the limits of single precision.
+SAFE_LOGIT = 50
+
 
 class Layers(NamedTuple):
     embeddings: np.ndarray
@@ -95,29 +99,31 @@ class WindowNetwork:
         row, column = np.divmod(targets, self.side)
         flat = np.zeros_like(self.weights)
         layers, slopes = self.layers(self.weights), self.layers(flat)
-        inputs, hidden, gates, row_logits, column_logits = self._forward(layers, contexts, row)
-        row_error, column_error = _error(row_logits, row), _error(column_logits, column)
+        inputs, hidden, gates, gated, *logits = self._forward(layers, contexts, row)
+        row_error, column_error = map(_mean_error, logits, (row, column))
 
-        slopes.to_row[:] = row_error @ hidden
-        slopes.to_column[:] = column_error @ (hidden * gates)
-        at_gates = column_error.T @ layers.to_column
+        np.matmul(row_error.T, hidden, out=slopes.to_row)
+        np.matmul(column_error.T, gated, out=slopes.to_column)
+        at_gates = column_error @ layers.to_column
         _add_rows(slopes.row_gates, row, at_gates * hidden)
-        at_hidden = (row_error.T @ layers.to_row + at_gates * gates) * (1 - hidden**2)
-        slopes.hidden_bias[:] = at_hidden.sum(axis=0)
-        slopes.to_hidden[:] = inputs.T @ at_hidden
+        at_hidden = row_error @ layers.to_row
+        at_hidden += np.multiply(at_gates, gates, out=gates)
+        at_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        slopes.hidden_bias[:] = _row_sums(at_hidden.T)
+        np.matmul(inputs.T, at_hidden, out=slopes.to_hidden)
         _add_rows(slopes.embeddings, contexts.ravel(), at_hidden @ layers.to_hidden.T)
-        flat *= 1 / len(targets)
         return flat
 
     def _forward(self, layers: Layers, contexts: np.ndarray, row: np.ndarray) -> list[np.ndarray]:
-        """Logits have one column per example, which NumPy reduces much faster than short rows."""
         inputs = layers.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(inputs @ layers.to_hidden + layers.hidden_bias)
+        hidden = inputs @ layers.to_hidden
+        hidden += layers.hidden_bias
         gates = layers.row_gates.take(row, axis=0)
-        row_logits, column_logits = layers.to_row @ hidden.T, layers.to_column @ (hidden * gates).T
-        row_logits += self.row_prior[:, None]
-        column_logits += self.column_prior.take(row, axis=0).T
-        return [inputs, hidden, gates, row_logits, column_logits]
+        gated = np.tanh(hidden, out=hidden) * gates
+        row_logits, column_logits = hidden @ layers.to_row.T, gated @ layers.to_column.T
+        row_logits += self.row_prior
+        column_logits += self.column_prior.take(row, axis=0)
+        return [inputs, hidden, gates, gated, row_logits, column_logits]
 
 
 class Adam:
@@ -145,19 +151,46 @@ class Adam:
 
 
 def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+    picked = _within_range(logits, chosen)
+    return picked - np.log(_row_sums(np.exp(logits, out=logits)))
 
 
-def _error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
-    error = np.exp(logits, out=logits)
-    error *= 1 / error.sum(axis=0)
-    error[chosen, np.arange(len(chosen))] -= 1
+def _mean_error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    _within_range(logits, chosen)
+    error, share = np.exp(logits, out=logits), 1 / len(chosen)
+    error *= (share / _row_sums(error))[:, None]
+    error[np.arange(len(chosen)), chosen] -= share
     return error
 
 
+def _within_range(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Shift the rows if their exponentials could overflow or all vanish; give the `chosen` logits.
+
+    Finding the maximum of each short row is slow, and the shift changes no probability.
+    """
+    places = np.arange(len(chosen)), chosen
+    picked = logits[places]
+    if logits.max(initial=0) < SAFE_LOGIT and picked.min(initial=0) > -SAFE_LOGIT:
+        return picked
+    logits -= logits.max(axis=1, keepdims=True)
+    return logits[places]
+
+
+def _row_sums(matrix: np.ndarray) -> np.ndarray:
+    """A product, which is much faster than `sum` on short rows."""
+    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.ravel(), cells.ravel(), values.ravel())
+    if table.shape[1] % 2 == 0:
+        # Two neighbours are added as one complex number, which halves the scattered writes.
+        pair = np.promote_types(table.dtype, np.complex64)
+        table, values = table.view(pair), values.view(pair)
+    width = table.shape[1]
+    cells = (rows.astype(np.intp) * width).repeat(width) + _places_in_rows(len(rows), width)
+    np.add.at(table.ravel(), cells, values.ravel())
+
+
+@lru_cache(maxsize=4)
+def _places_in_rows(rows: int, width: int) -> np.ndarray:
+    return np.tile(np.arange(width), rows)

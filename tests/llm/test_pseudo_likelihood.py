@@ -51,6 +51,15 @@ def test_probabilities_add_up_and_start_as_frequencies(network):
     assert predicted == pytest.approx(COUNTS / COUNTS.sum(), rel=1e-5)
 
 
+@pytest.mark.parametrize("offset", [-1000, 1000])
+def test_extreme_logits_change_neither_probabilities_nor_the_gradient(network, offset):
+    contexts, everything = np.tile([3, 25, 0, 7], (20, 1)), np.arange(20)
+    extreme = replace(network, row_prior=network.row_prior.astype(float) + offset)
+    for method in (WindowNetwork.log_probabilities, WindowNetwork.gradient):
+        expected = method(network, contexts, everything)
+        assert method(extreme, contexts, everything) == pytest.approx(expected, abs=1e-9)
+
+
 def test_the_gradient_matches_finite_differences(network):
     examples = np.random.default_rng(2).integers(20, size=(30, 5))
     contexts, targets = examples[:, 1:], examples[:, 0]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.llm.arrays import below, binary_rows, bytes_of, mix, owners
-from sendscope.llm.batches import CHUNK_BYTES, text_portions
+from sendscope.llm.batches import CHUNK_BYTES, prefer_small_batches, text_portions
 from sendscope.llm.words import shingles
 
 EMPTY = np.iinfo(np.uint64).max
@@ -70,6 +70,7 @@ class Fingerprinter:
         Each of those adds `<other>_fingerprint` and `near_<other>`. Columns of the same names are
         replaced.
         """
+        prefer_small_batches(rows.sparkSession)
         names = {"text": "fingerprint"} | {other: f"{other}_fingerprint" for other in others}
         prints = {name: self.fingerprint(text) for text, name in names.items()}
         likenesses = {f"near_{one}": self.likeness("fingerprint", names[one]) for one in others}

@@ -56,32 +56,29 @@ def link_replies(messages: DataFrame) -> DataFrame:
     punctuation and line wrapping do not matter, unless a level has no letter or digit at all.
 
     Of several messages that consist of just the quoted text, the one is meant that fits the next
-    quote level, then one whose `role` the attribution line names, and then the latest. Of those
-    that wrote equal parts of it, the first is taken. A message's first reply continues its
-    conversation, and each further reply opens a new one that is named after it.
+    quote level, then one whose `role` the attribution line names, and then the latest. An excerpt
+    stands for the first text that holds most of it, and goes to that text's named or latest writer.
+    A message's first reply continues its conversation, and each further reply opens a new one that
+    is named after it.
 
     Messages are ordered by `sent_at`, nulls first, then by how deeply they quote, and then by id,
     so links never form a cycle. A null text has an empty body. Rows without an id are left out, and
     of rows that share one the last stands for all. Other columns are not read, and no rows give no
     rows.
     """
-    latest = (
-        messages.where("message_id IS NOT NULL")
-        .groupBy("message_id")
-        .agg(F.max(F.struct("sent_at", "role", "text")).alias("row"))
-        .select("message_id", "row.*")
-    )
+    named = messages.select("message_id", "sent_at", "role", "text").dropna(subset="message_id")
     types = {"body": "string", "levels": "array<struct<depth int, text string, by string>>"}
     nesting = F.array_max("levels.depth").alias("nesting")
     with Scratch(messages.sparkSession) as scratch, releasing_shuffles(messages.sparkSession):
         # Of the quotations, only hashes and sizes are written down.
         parsed = scratch.materialize(
-            add_text_columns(latest, _parse, types)
+            add_text_columns(named, _parse, types)
             .withColumn("place", F.struct("sent_at", nesting, "message_id"))
             .withColumn("levels", F.transform("levels", _normalised))
             .withColumn("levels", F.transform("levels", _hashed))
             .select("message_id", "place", "role", "body", "levels")
         )
+        parsed = _last_of_each_id(parsed, scratch)
         levels = parsed.select("place", "role", F.inline("levels"))
         parents = scratch.materialize(_parents(levels, scratch))
         return materialize(
@@ -201,9 +198,26 @@ def _hashed(level: Column, position: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def _last_of_each_id(parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Ids are counted on their own, so only the bodies of repeated ones are shuffled."""
+    repeated = scratch.materialize(parsed.groupBy("message_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return parsed
+    last = (
+        lookup_join(parsed, repeated, "message_id", "left_semi")
+        .groupBy("message_id")
+        .agg(F.max(F.struct("place.sent_at", "role", "body", "place", "levels")).alias("row"))
+        .select("message_id", "row.*")
+        .drop("sent_at")
+    )
+    single = lookup_join(parsed, repeated, "message_id", "left_anti")
+    return scratch.materialize(single.unionByName(last))
+
+
 def _parents(levels: DataFrame, scratch: Scratch) -> DataFrame:
     """Match whole levels first, and look closer only where they have several writers, or none."""
     passages = levels.select("place", "role", "depth", "by", "size", F.inline("passages"))
+    own_texts = passages.where("depth = 0 AND weight > size")
     writers = scratch.materialize(
         passages.where("depth = 0")
         .groupBy("passage")
@@ -211,30 +225,25 @@ def _parents(levels: DataFrame, scratch: Scratch) -> DataFrame:
             F.min("place").alias("writer"),
             F.count("*").alias("n_written"),
             F.expr("min(xxhash64(place)) != max(xxhash64(place)) AS is_shared"),
+            F.expr("bool_or(weight > size) AS is_whole"),
         )
     )
-    found = "struct(-weight, weight, writer, passage, is_shared)"
+    found = "struct(-weight, weight, writer, passage, is_shared, is_whole)"
     whole = scratch.materialize(
         lookup_join(passages.where("depth > 0 AND weight > size"), writers, "passage", "left")
         .groupBy("place", "depth", "by")
         .agg(F.expr(f"min(if(writer < place, {found}, NULL)) AS best"))
         .select("place", "depth", "by", "best.*")
     )
-    matches = whole.where("writer IS NOT NULL").select("place", "depth", "writer", "weight")
-    contested, unmatched = whole.where("is_shared"), whole.where("writer IS NULL")
-    if not contested.isEmpty():
-        own_texts = passages.where("depth = 0 AND weight > size")
+    is_excerpt = F.expr("is_shared AND NOT is_whole")
+    traced, excerpts = whole.where(~is_excerpt), whole.where(is_excerpt)
+    if not (unmatched := whole.where("writer IS NULL")).isEmpty():
+        excerpts = union_all([excerpts, _first_sources(unmatched, levels, writers, scratch)])
+    if not excerpts.isEmpty():
+        traced = union_all([traced, _as_whole_texts(excerpts, own_texts, writers, scratch)])
+    matches = traced.select("place", "depth", "writer", "weight")
+    if not (contested := traced.where("is_shared")).isEmpty():
         matches = matches.union(_meant_writers(contested, own_texts, scratch))
-    if not unmatched.isEmpty():
-        sentences = scratch.materialize(
-            levels.join(unmatched, ["place", "depth"], "left_semi")
-            .select("place", "depth", "size", F.inline("passages"))
-            .where("weight <= size")
-            .groupBy("place", "depth", "size", "passage")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        quoted = lookup_join(sentences, writers, "passage").where("writer < place")
-        matches = matches.union(_partial_matches(scratch.materialize(quoted), levels, scratch))
     return (
         matches.groupBy("place")
         .agg(F.expr("min(struct(depth, -weight, writer)) AS best"))
@@ -247,6 +256,39 @@ def _parents(levels: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _first_sources(
+    unmatched: DataFrame, levels: DataFrame, writers: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """For the `unmatched` levels, the first `writer` among those who wrote most of each."""
+    level = ["place", "depth"]
+    sentences = scratch.materialize(
+        levels.where("depth > 0")
+        .join(unmatched, level, "left_semi")
+        .select(*level, "size", F.inline("passages"))
+        .where("weight <= size")
+        .groupBy(*level, "size", "passage")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    quoted = lookup_join(sentences, writers, "passage").where("writer < place")
+    return scratch.materialize(
+        _partial_matches(scratch.materialize(quoted), levels, scratch)
+        .groupBy(*level)
+        .agg(F.max("weight").alias("weight"), F.expr("min(struct(-weight, writer)).writer writer"))
+        .join(unmatched.select(*level, "by"), level)
+    )
+
+
+def _as_whole_texts(
+    excerpts: DataFrame, own_texts: DataFrame, writers: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The `excerpts` with the `passage` of all that their writer wrote, which others may share."""
+    texts = own_texts.where("weight = 2 * size").select("place.message_id", "passage")
+    sources = excerpts.select("place", "depth", "by", "weight", "writer", "writer.message_id")
+    widened = scratch.materialize(lookup_join(sources, texts, "message_id").drop("message_id"))
+    sharing = writers.select("passage", "is_shared")
+    return scratch.materialize(lookup_join(widened, sharing, "passage"))
+
+
 def _meant_writers(quotes: DataFrame, own_texts: DataFrame, scratch: Scratch) -> DataFrame:
     """For each of the `quotes`, the latest earlier writer of its text, the named ones first.
 

@@ -40,6 +40,21 @@ def test_equal_texts_go_to_the_named_writer_or_else_the_latest(spark, without_br
     assert_same_rows(linked.select("message_id", "parent_id"), [(4, 1), (5, 2), (6, 3), (8, 7)])
 
 
+def test_excerpts_of_equal_texts_go_to_the_named_or_latest_writer(spark, without_broadcast):
+    opener = "Good morning. Can we talk on Monday? Any hour suits me."
+    rows = [(n, n, name, opener) for n, name in ((0, "Kim"), (1, "Lee"), (2, "Ash"), (5, "Lee"))]
+    rows += [(3, 3, "Sam", "Lee wrote:\n> Can we talk on Monday?\nYes.")]
+    rows += [(4, 4, "Sam", "> Any hour suits me.\nAt noon, then.")]
+    linked = link_replies(spark.createDataFrame(rows, SCHEMA)).where("parent_id IS NOT NULL")
+    assert_same_rows(linked.select("message_id", "parent_id"), [(3, 1), (4, 2)])
+
+
+def test_the_last_row_of_an_id_stands_for_all(spark):
+    rows = [(1, 0, "user", "Withdrawn."), (1, 1, "user", "Amended."), (2, 2, None, "> Withdrawn.")]
+    linked = link_replies(spark.createDataFrame(rows, SCHEMA))
+    assert_same_rows(linked.select("parent_id", "body"), [(None, "Amended."), (None, "")])
+
+
 def test_a_reply_of_the_same_instant_finds_a_parent_without_letters(spark):
     rows = [(2, 0, "user", "👍 ?!"), (1, 0, "assistant", "Glad to help.\n> 👍\n> ?!")]
     linked = link_replies(spark.createDataFrame(rows, SCHEMA))

@@ -8,6 +8,7 @@ that a batch touches little of it:
 - Leads lie in a folder per import, so new ones are appended. They are bucketed by `lead_id`, so
   no join with sends or deliveries shuffles them.
 - Both note the rows that each batch removed and added, and the cube counts only those.
+- Only a store with leads of its own indexes the sends by `lead_id`, for leads that arrive late.
 """
 
 from __future__ import annotations
@@ -92,8 +93,8 @@ class Store:
     ) -> None:
         self.spark, self.root = spark, str(root).rstrip("/")
         self.settings, self.keep_versions = settings, keep_versions
-        self.sends = self._table(SENDS, "send_id", indexed=["send_id", "lead_id"])
-        self.leads = self._table(LEADS, "lead_id", indexed=[])
+        self.sends = self._table(SENDS, "send_id", indexed=["send_id"])
+        self.leads = self._own_leads = self._table(LEADS, "lead_id", indexed=[])
         self.cube = VersionedTable(spark, f"{self.root}/{CUBE_TABLE}")
         self.internal_list = VersionedTable(spark, f"{self.root}/{LIST_TABLE}")
         self._given_list = internal_recipients
@@ -158,6 +159,8 @@ class Store:
         latest = partial(_latest_version, self.keeps_tags)
 
         def merge() -> None:
+            if self._own_leads.exists():
+                self.sends.add_index("lead_id")
             newest = _time_note(feed, synced_through(self.sends))
             self.sends.upsert(versions, latest, {**newest, **(notes or {})}, stored)
 
@@ -222,6 +225,8 @@ class Store:
     ) -> Store:
         if feed is not None and SENDS not in tables:
             raise ValueError("A feed can only be merged at the start together with the sends")
+        if SENDS in tables and (LEADS in tables or self._own_leads.exists()):
+            self.sends.add_index("lead_id")
         start = {SENDS: partial(self._start_sends, feed=feed), LEADS: self._start_leads}
         run_for_each(self.spark, lambda name: start[name](tables[name], seeds.get(name)), tables)
         return self
@@ -232,24 +237,28 @@ class Store:
             if feed is not None:
                 self.sync(feed)
             return
-        rows = with_key_shares(_with_history(sends, SEND_HISTORY), *SEND_REFERENCES)
+        rows = _with_history(sends, SEND_HISTORY)
         if listed is not None:
             rows = tag_internal_sends(rows, listed)
         is_partitioned = self.sends.exists() and self.sends.partitions() != [WHOLE]
         is_monthly = is_partitioned and self.sends.partitioning().name == BY_MONTH.name
         layout = BY_MONTH if is_monthly else SENDS_BY_DAY
         notes = {"seed": seed} | self.internal_list.notes()
+        sample = partial(with_key_shares, sends, *SEND_REFERENCES)
         if feed is None:
-            self.sends.overwrite(rows, layout, notes)
-            return
-        latest = partial(_latest_version, listed is not None)
-        draft, newest, _ = run_together(
-            self.spark,
-            partial(self.sends.draft_merged, rows, self.usable_versions(feed), latest, layout),
-            partial(_time_note, feed),
-            partial(self._quarantine_feed, feed),
-        )
-        self.sends.commit(draft, notes | newest)
+            write = partial(self.sends.draft, rows, layout)
+            draft, sampled = run_together(self.spark, write, sample)
+        else:
+            latest = partial(_latest_version, listed is not None)
+            draft, sampled, newest, _ = run_together(
+                self.spark,
+                partial(self.sends.draft_merged, rows, self.usable_versions(feed), latest, layout),
+                sample,
+                partial(_time_note, feed),
+                partial(self._quarantine_feed, feed),
+            )
+            notes |= newest
+        self.sends.commit(draft.with_metadata_of(sampled.schema), notes)
 
     def _start_leads(self, leads: DataFrame, seed: str | None) -> None:
         if not self.leads.is_started():

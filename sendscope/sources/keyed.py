@@ -9,7 +9,7 @@ but never one too few. A table that is itself bucketed by its key needs none.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -50,7 +50,8 @@ class KeyedTable(VersionedTable):
     """A table whose rows are identified by the non-null `keys`.
 
     Args:
-        indexed: The columns that get an index; by default the first key.
+        indexed: The columns that get an index when the table is written whole; by default the
+            first key. Every merge keeps up all indexes that the table has.
         tracked: For how many versions `changes_since` can look back.
         keep: How many versions stay readable after a merge; see `release`.
     """
@@ -81,7 +82,7 @@ class KeyedTable(VersionedTable):
         if partitioning is None:
             raise ValueError("A keyed table must be partitioned")
         write = partial(super().draft, rows, partitioning)
-        return self._with_new_indexes(rows, partitioning, write)
+        return self._with_new_indexes(rows, partitioning, self.indexed, write)
 
     def draft_merged(
         self, rows: DataFrame, arriving: DataFrame, combine: Combine, partitioning: Partitioning
@@ -91,7 +92,19 @@ class KeyedTable(VersionedTable):
         winners = rivals.groupBy(*self.keys).agg(combine(F.struct(*rivals.columns)).alias("row"))
         others = _matching(rows, arriving, self.keys, "left_anti")
         write = partial(super().draft, union_all([others, winners.select("row.*")]), partitioning)
-        return self._with_new_indexes(union_all([rows, arriving]), partitioning, write)
+        both = union_all([rows, arriving])
+        return self._with_new_indexes(both, partitioning, self.indexed, write)
+
+    def add_index(self, column: str) -> None:
+        """Index `column` from now on. Stored rows are entered by one pass over it, and stay put."""
+        if column not in self.indexed:
+            self.indexed.append(column)
+        if not self.is_started() or column in (base := self.current()).indexes:
+            return
+        added = {column: self.new_folder(f"keys/{column}")}
+        (enter,) = self._entries(self.read(), self.partitioning(), added, base.layout["buckets"])
+        enter()
+        self.commit(replace(self._same_rows(), indexes=base.indexes | added), base.notes)
 
     def rearrange(self, partitioning: Partitioning) -> None:
         """Write the same rows anew. To the table's followers, nothing has changed."""
@@ -186,10 +199,12 @@ class KeyedTable(VersionedTable):
                 self.commit(self._draft_changes(changes, touched), notes)
                 self.release(self._keep)
             elif notes != base.notes:
-                same_rows = replace(base, number=base.number + 1, changes=self._changes_with(None))
-                self.commit(same_rows, notes)
+                self.commit(self._same_rows(), notes)
         return self
 
+    def _same_rows(self) -> Version:
+        return replace(self.current(), number=self.next_number(), changes=self._changes_with(None))
+
     def _draft_changes(self, changes: DataFrame, touched: list[str]) -> Version:
         base, partitioning = self.current(), self.partitioning()
         leaving, entering = (changes.where(f"{WEIGHT} {sign} 0").drop(WEIGHT) for sign in "<>")
@@ -202,16 +217,21 @@ class KeyedTable(VersionedTable):
             steps += self._entries(entering, partitioning, base.indexes, base.layout["buckets"])
         draft = replace(run_together(self.spark, *steps)[0], changes=self._changes_with(record))
         if renews:
-            return self._with_new_indexes(self.read(version=draft), partitioning, lambda: draft)
+            written = self.read(version=draft)
+            return self._with_new_indexes(written, partitioning, base.indexes, lambda: draft)
         return draft
 
     def _changes_with(self, folder: str | None) -> list[str | None]:
         return [*self.current().changes, folder][-self._tracked :] if self._tracked else []
 
     def _with_new_indexes(
-        self, rows: DataFrame, partitioning: Partitioning, write: Callable[[], Version]
+        self,
+        rows: DataFrame,
+        partitioning: Partitioning,
+        columns: Iterable[str],
+        write: Callable[[], Version],
     ) -> Version:
-        indexes = {column: self.new_folder(f"keys/{column}") for column in self.indexed}
+        indexes = {column: self.new_folder(f"keys/{column}") for column in columns}
 
         def index() -> int:
             buckets = buckets_for(rows, KEYS_PER_BUCKET) if indexes else 0

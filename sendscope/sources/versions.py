@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -68,6 +68,13 @@ class Version:
         own, others = self.folders, other.folders if other else {}
         return {label for label in own | others if own.get(label) != others.get(label)}
 
+    def with_metadata_of(self, schema: StructType) -> Version:
+        """The same version of a table, whose columns are read with their metadata in `schema`."""
+        stored = StructType.fromJson(self.layout["schema"])
+        for column in schema:
+            stored[column.name].metadata = column.metadata
+        return replace(self, layout=self.layout | {"schema": stored.jsonValue()})
+
 
 @dataclass(frozen=True)
 class Partitioning:

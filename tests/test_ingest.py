@@ -177,7 +177,7 @@ def test_the_key_index_is_joined_without_being_shuffled(
 
 def test_indexes_are_renewed_and_then_forget_moved_keys(make, store, monkeypatch):
     monkeypatch.setattr(keyed, "MERGES_PER_INDEX", 1)
-    store.start(make.sends(send()))
+    store.start(make.sends(send()), make.leads())
     for number, expected in ((1, labels(0, 1)), (2, labels(2))):
         store.sync(make.feed(version(number, "s", send_date=week(number))))
         assert store.sends.partitions_with(make.sends(send()), "send_id") == expected

@@ -6,13 +6,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sendscope import Store, Warehouse, build_cube
 from sendscope.operators import merge
 from sendscope.operators.filters import week_range
+from sendscope.operators.joins import KEY_SHARES
 from sendscope.plans import store as store_module
 from sendscope.plans.ingest import imported_leads, rewritten_days
-from sendscope.sources import versions
+from sendscope.sources import keyed, versions
 from sendscope.sources.schemas import INTERNAL_RECIPIENTS, LEADS, SENDS
 from tests.builders import MONDAY, account, delivery, hour, lead, send, version, week
 from tests.support import assert_same_rows, configured, plan_of, rows_of, shuffled_columns
@@ -59,6 +61,36 @@ def test_a_few_keys_open_only_their_buckets_of_the_index(make, store):
     assert log.partitions_with(make.sends(send()), "send_id") == {str(day(1))}
 
 
+def test_sends_are_indexed_by_lead_only_once_the_store_has_leads(spark, make, store):
+    sends, leads, senders = make.star(send(), send("waits", lead_id="late", send_date=day(1)))
+    assert list(store.start(sends).sends.current().indexes) == ["send_id"]
+    store.start(leads=leads).refresh_cube(senders)
+    log = store.sync(make.feed(version(1, "new", lead_id="late", send_date=day(2))))
+    assert log.changed_since(1) == {str(day(2))}
+    late = make.deliveries(delivery(1, "late"))
+    assert log.partitions_with(late, "lead_id") == {str(day(1)), str(day(2))}
+    store.import_leads(late)
+    cube = store.refresh_cube(senders)
+    assert (cube.notes()["method"], rows_of(cube.read(), "sends")) == ("delta", [(3,)])
+
+
+def test_renewed_indexes_keep_every_column_and_forget_vacated_days(spark, make, store, monkeypatch):
+    monkeypatch.setattr(keyed, "MERGES_PER_INDEX", 1)
+    sends, leads, _ = make.star(send())
+    store.start(sends, leads)
+    log = keyed.KeyedTable(spark, store.sends.root, ["send_id"])
+    for moved_to in (day(2), day(3)):
+        log.replace_rows(log.read(), log.read().withColumn("send_date", F.lit(moved_to)))
+    assert set(log.current().indexes) == {"send_id", "lead_id"}
+    assert log.partitions_with(leads, "lead_id") == {str(day(3))}
+
+
+def test_a_log_that_starts_with_a_feed_notes_its_hot_lead(spark, awkward_dir, store):
+    plain = Warehouse(spark, awkward_dir)
+    stored = store.start(plain.sends, feed=plain.feed).sends.read()
+    assert "lead-7" in stored.schema["lead_id"].metadata[KEY_SHARES]
+
+
 def test_superseded_days_do_not_pile_up_and_the_last_reader_can_finish(make, store):
     store.start(make.sends(send(), send("other", send_date=day(1))))
     for number in range(4):

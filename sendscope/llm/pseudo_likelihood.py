@@ -291,21 +291,21 @@ def _train(
 ) -> Iterator[pa.RecordBatch]:
     """A task's change of the weights times its examples, its byte counts, and its examples."""
     network = replace(model.network, weights=model.network.weights.copy())
-    optimiser = Adam(network.weights, training.learning_rate / np.sqrt(number + 1).item())
+    optimiser = Adam(network, training.learning_rate / np.sqrt(number + 1).item())
     random = np.random.default_rng([training.seed, number])
     byte_counts, examples = np.zeros(256), 0
     for pool in _pools(batches):
-        masked = []
+        chunks = []
         for words in pool:
             byte_counts += np.bincount(words.data, minlength=256)
-            tokens = model.tokens(words)
-            chosen = np.flatnonzero(random.random(len(tokens)) < training.mask_rate)
-            contexts = network.contexts(tokens, words.counts, chosen)
-            masked.append(np.column_stack([tokens[chosen], contexts]))
-        shuffled = random.permutation(np.concatenate(masked))
-        for start in range(0, len(shuffled), training.batch_size):
-            batch = shuffled[start : start + training.batch_size]
-            optimiser.step(network.gradient(batch[:, 1:], batch[:, 0]))
-        examples += len(shuffled)
+            chunks.append(network.padded(model.tokens(words), words.counts))
+        tokens = np.concatenate(chunks)
+        drawn = random.random(len(tokens), np.float32) < training.mask_rate
+        masked = np.flatnonzero(drawn & (tokens != network.edge))
+        random.shuffle(masked)
+        for start in range(0, len(masked), training.batch_size):
+            places = masked[start : start + training.batch_size]
+            optimiser.step(network.gradient(network.neighbours(tokens, places), tokens[places]))
+        examples += len(masked)
     change = (network.weights - model.network.weights) * examples
     yield as_pieces(np.concatenate([change, byte_counts, [examples]]))

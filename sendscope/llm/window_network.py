@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,9 @@ from sendscope.llm.arrays import offsets_of, owners
 # Up to this size, exponentials and their sums are far from the limits of single precision.
 SAFE_LOGIT = 50
 
+# Products of this many rows are small enough for BLAS to skip repacking their factors.
+BLOCK_ROWS = 128
+
 
 class Layers(NamedTuple):
     embeddings: np.ndarray
@@ -30,6 +33,14 @@ class Layers(NamedTuple):
     to_column: np.ndarray
 
 
+class Gradient(NamedTuple):
+    """Slopes for the embeddings of a batch's distinct `tokens`, and for all later layers."""
+
+    tokens: np.ndarray
+    embeddings: np.ndarray
+    later_layers: np.ndarray
+
+
 @dataclass(frozen=True)
 class Shape:
     """`reach` is the number of tokens seen on each side."""
@@ -69,6 +80,15 @@ class WindowNetwork:
     def side(self) -> int:
         return len(self.row_prior)
 
+    @property
+    def edge(self) -> int:
+        """The token that stands beyond both ends of a text."""
+        return self.side**2
+
+    @cached_property
+    def _layers(self) -> Layers:
+        return self.layers(self.weights)
+
     def layers(self, flat: np.ndarray) -> Layers:
         sizes = self._sizes()
         at = offsets_of(np.array([math.prod(size) for size in sizes]))
@@ -80,100 +100,160 @@ class WindowNetwork:
         first = [(side * side + 1, embedding), (inputs, hidden), (hidden,)]
         return [*first, (side, hidden), (side, hidden), (side, hidden)]
 
-    def contexts(self, tokens: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """The neighbours of the `chosen` tokens of several texts. An edge token pads each text."""
+    def padded(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The tokens of several texts, with as many `edge` tokens around each as a window sees."""
         reach = self.shape.reach
-        padded = np.full(len(tokens) + reach * (len(counts) + 1), self.side**2, np.int32)
-        places = np.arange(len(tokens)) + reach * (owners(counts) + 1)
-        padded[places] = tokens
-        steps = [step for step in range(-reach, reach + 1) if step]
-        return np.column_stack([padded[places[chosen] + step] for step in steps])
+        padded = np.full(len(tokens) + reach * (len(counts) + 1), self.edge, np.int32)
+        padded[np.arange(len(tokens)) + reach * (owners(counts) + 1)] = tokens
+        return padded
+
+    def neighbours(self, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """A row for each of the `places`, with the tokens on both sides of it."""
+        reach = self.shape.reach
+        steps = np.array([step for step in range(-reach, reach + 1) if step])
+        return padded.take(steps[:, None] + places).T
+
+    def contexts(self, tokens: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The neighbours of the `chosen` tokens of several texts."""
+        padded = self.padded(tokens, counts)
+        return self.neighbours(padded, np.flatnonzero(padded != self.edge)[chosen])
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         row, column = np.divmod(targets, self.side)
-        *_, row_logits, column_logits = self._forward(self.layers(self.weights), contexts, row)
-        return _log_softmax_at(row_logits, row) + _log_softmax_at(column_logits, column)
+        _, hidden, _, gated = self._forward(contexts, row)
+        of_row = _log_softmax_at(self._row_logits(hidden), row)
+        return of_row + _log_softmax_at(self._column_logits(gated, row), column)
 
-    def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log-probability, laid out like `weights`."""
+    def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> Gradient:
+        """The gradient of the mean negative log-probability."""
+        contexts, layers = np.ascontiguousarray(contexts, np.intp), self._layers
         row, column = np.divmod(targets, self.side)
-        flat = np.zeros_like(self.weights)
-        layers, slopes = self.layers(self.weights), self.layers(flat)
-        inputs, hidden, gates, gated, *logits = self._forward(layers, contexts, row)
-        row_error, column_error = map(_mean_error, logits, (row, column))
-
-        np.matmul(row_error.T, hidden, out=slopes.to_row)
-        np.matmul(column_error.T, gated, out=slopes.to_column)
-        at_gates = column_error @ layers.to_column
-        _add_rows(slopes.row_gates, row, at_gates * hidden)
-        at_hidden = row_error @ layers.to_row
-        at_hidden += np.multiply(at_gates, gates, out=gates)
+        inputs, hidden, gates, gated = self._forward(contexts, row)
+        to_row, at_hidden = _softmax_slopes(hidden, layers.to_row, self._row_logits(hidden), row)
+        to_column, at_gated = _softmax_slopes(
+            gated, layers.to_column, self._column_logits(gated, row), column
+        )
+
+        row_gates = _sums_by(row, at_gated * hidden, self.side)
+        at_hidden += np.multiply(at_gated, gates, out=gates)
         at_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-        slopes.hidden_bias[:] = _row_sums(at_hidden.T)
-        np.matmul(inputs.T, at_hidden, out=slopes.to_hidden)
-        _add_rows(slopes.embeddings, contexts.ravel(), at_hidden @ layers.to_hidden.T)
-        return flat
-
-    def _forward(self, layers: Layers, contexts: np.ndarray, row: np.ndarray) -> list[np.ndarray]:
+        to_hidden, hidden_bias = _summed_outer(inputs, at_hidden), _row_sums(at_hidden.T)
+        at_inputs = _product(at_hidden, layers.to_hidden.T).reshape(contexts.size, -1)
+        tokens, slots = _distinct(contexts.ravel(), len(layers.embeddings))
+        later = np.concatenate([to_hidden, hidden_bias, to_row, row_gates, to_column], axis=None)
+        return Gradient(tokens, _sums_by(slots, at_inputs, len(tokens)), later)
+
+    def _forward(self, contexts: np.ndarray, row: np.ndarray) -> list[np.ndarray]:
+        layers = self._layers
         inputs = layers.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = inputs @ layers.to_hidden
+        hidden = _product(inputs, layers.to_hidden)
         hidden += layers.hidden_bias
         gates = layers.row_gates.take(row, axis=0)
-        gated = np.tanh(hidden, out=hidden) * gates
-        row_logits, column_logits = hidden @ layers.to_row.T, gated @ layers.to_column.T
-        row_logits += self.row_prior
-        column_logits += self.column_prior.take(row, axis=0)
-        return [inputs, hidden, gates, gated, row_logits, column_logits]
+        return [inputs, hidden, gates, np.tanh(hidden, out=hidden) * gates]
+
+    def _row_logits(self, hidden: np.ndarray) -> np.ndarray:
+        logits = _product(hidden, self._layers.to_row.T)
+        return np.add(logits, self.row_prior, out=logits)
+
+    def _column_logits(self, gated: np.ndarray, row: np.ndarray) -> np.ndarray:
+        logits = _product(gated, self._layers.to_column.T)
+        return np.add(logits, self.column_prior.take(row, axis=0), out=logits)
 
 
 class Adam:
-    """The optimiser of Kingma and Ba (2015). It changes `weights` in place."""
+    """The optimiser of Kingma and Ba (2015). It changes the network's `weights` in place.
 
-    def __init__(self, weights: np.ndarray, rate: float) -> None:
-        self.weights, self.rate, self.steps = weights, rate, 0
-        self.mean, self.square, self._work = np.zeros((3, len(weights)), weights.dtype)
+    Embeddings go without momentum. Those that a batch lacks then stay as they are, so a step costs
+    as much as the batch has tokens, whatever the size of the vocabulary.
+    """
 
-    def step(self, gradient: np.ndarray) -> None:
-        # The tiny shift keeps unused weights' averages from decaying to slow subnormal numbers.
-        tenth = np.add(gradient, 1e-15, out=self._work)
-        tenth *= 0.1
+    def __init__(self, network: WindowNetwork, rate: float) -> None:
+        self.rate, self.steps = rate, 0
+        self._embeddings = network.layers(network.weights).embeddings
+        self._embedding_squares = np.zeros_like(self._embeddings)
+        self._last_step = np.zeros(len(self._embeddings), np.int64)
+        self._later = network.weights[self._embeddings.size :]
+        self._mean, self._squares = np.zeros((2, len(self._later)), self._later.dtype)
+
+    def step(self, gradient: Gradient) -> None:
         self.steps += 1
-        self.mean *= 0.9
-        self.mean += tenth
-        self.square *= 0.99
-        self.square += np.square(tenth, out=self._work)
-        rate = self.rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        divisor = np.sqrt(self.square, out=self._work)
+        rate = self.rate * math.sqrt(1 - 0.99**self.steps)
+        self._step_embeddings(gradient.tokens, gradient.embeddings, rate)
+        # The tiny shift keeps unused weights' averages from decaying to slow subnormal numbers.
+        tenth = 0.1 * (gradient.later_layers + 1e-15)
+        self._mean = 0.9 * self._mean + tenth
+        self._squares = 0.99 * self._squares + np.square(tenth)
+        self._later -= rate / (1 - 0.9**self.steps) * self._mean / (np.sqrt(self._squares) + 1e-6)
+
+    def _step_embeddings(self, tokens: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+        waited = (self.steps - self._last_step[tokens]).astype(slopes.dtype)
+        self._last_step[tokens] = self.steps
+        squares = self._embedding_squares.take(tokens, axis=0)
+        squares *= _widened(np.exp(math.log(0.99) * waited), squares)
+        tenth = 0.1 * slopes
+        squares += np.square(tenth, out=tenth)
+        _put_rows(self._embedding_squares, tokens, squares)
+        divisor = np.sqrt(squares, out=squares)
         divisor += 1e-6
-        change = np.divide(self.mean, divisor, out=self._work)
+        change = np.divide(slopes, divisor, out=divisor)
         change *= rate
-        self.weights -= change
+        embeddings = self._embeddings.take(tokens, axis=0)
+        embeddings -= change
+        _put_rows(self._embeddings, tokens, embeddings)
 
 
 def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    picked = _within_range(logits, chosen)
+    picked = _within_range(logits, _places_of(logits, chosen))
     return picked - np.log(_row_sums(np.exp(logits, out=logits)))
 
 
-def _mean_error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    _within_range(logits, chosen)
-    error, share = np.exp(logits, out=logits), 1 / len(chosen)
-    error *= (share / _row_sums(error))[:, None]
-    error[np.arange(len(chosen)), chosen] -= share
-    return error
+def _softmax_slopes(
+    inputs: np.ndarray, weights: np.ndarray, logits: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slopes of a softmax layer's mean loss for its `weights` and for its `inputs`.
+
+    The errors are left unnormalised, and the much narrower inputs are scaled instead.
+    """
+    places = _places_of(logits, chosen)
+    _within_range(logits, places)
+    errors = np.exp(logits, out=logits)
+    totals = _row_sums(errors)
+    errors.ravel()[places] -= totals
+    scale = _widened(1 / (len(chosen) * totals), inputs)
+    at_inputs = _product(errors, weights)
+    at_inputs *= scale
+    return _summed_outer(errors, np.multiply(inputs, scale, out=scale)), at_inputs
+
 
+def _places_of(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Where each row's `chosen` column lies in the flattened `logits`."""
+    return np.arange(0, logits.size, logits.shape[1]) + chosen
 
-def _within_range(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Shift the rows if their exponentials could overflow or all vanish; give the `chosen` logits.
+
+def _within_range(logits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Shift the rows if their exponentials could overflow or all vanish; give those at `places`.
 
     Finding the maximum of each short row is slow, and the shift changes no probability.
     """
-    places = np.arange(len(chosen)), chosen
-    picked = logits[places]
+    picked = logits.take(places)
     if logits.max(initial=0) < SAFE_LOGIT and picked.min(initial=0) > -SAFE_LOGIT:
         return picked
     logits -= logits.max(axis=1, keepdims=True)
-    return logits[places]
+    return logits.take(places)
+
+
+def _blocks(rows: np.ndarray) -> np.ndarray:
+    return rows[None] if len(rows) % BLOCK_ROWS else rows.reshape(-1, BLOCK_ROWS, rows.shape[1])
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """`rows @ matrix`, block by block."""
+    return (_blocks(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left.T @ right`, block by block."""
+    return (_blocks(left).mT @ _blocks(right)).sum(axis=0)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
@@ -181,16 +261,38 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    if table.shape[1] % 2 == 0:
+def _widened(per_row: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """Each number repeated along its row, which is faster than broadcasting over short rows."""
+    return per_row.repeat(like.shape[1]).reshape(like.shape)
+
+
+def _distinct(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """`np.unique` with its inverse, but without a sort, for `values` below a small `limit`."""
+    occurs, slots = np.zeros(limit, bool), np.empty(limit, np.intp)
+    occurs[values] = True
+    distinct = np.flatnonzero(occurs)
+    slots[distinct] = np.arange(len(distinct))
+    return distinct, slots[values]
+
+
+def _sums_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of each group's `rows`."""
+    sums = table = np.zeros((n_groups, rows.shape[1]), rows.dtype)
+    if rows.shape[1] % 2 == 0:
         # Two neighbours are added as one complex number, which halves the scattered writes.
-        pair = np.promote_types(table.dtype, np.complex64)
-        table, values = table.view(pair), values.view(pair)
-    width = table.shape[1]
-    cells = (rows.astype(np.intp) * width).repeat(width) + _places_in_rows(len(rows), width)
-    np.add.at(table.ravel(), cells, values.ravel())
+        pair = np.promote_types(rows.dtype, np.complex64)
+        table, rows = table.view(pair), rows.view(pair)
+    cells = _numbered_cells(1 << n_groups.bit_length(), table.shape[1]).take(groups, axis=0)
+    np.add.at(table.ravel(), cells.ravel(), rows.ravel())
+    return sums
+
+
+@lru_cache(maxsize=8)
+def _numbered_cells(rows: int, width: int) -> np.ndarray:
+    return np.arange(rows * width).reshape(rows, width)
 
 
-@lru_cache(maxsize=4)
-def _places_in_rows(rows: int, width: int) -> np.ndarray:
-    return np.tile(np.arange(width), rows)
+def _put_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """`table[places] = rows`, with each row moved as a single item."""
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(places, rows.view(whole_row))

@@ -16,7 +16,7 @@ from sendscope.llm.pseudo_likelihood import (
     score_documents,
 )
 from sendscope.llm.queries import read_table
-from sendscope.llm.window_network import Shape, WindowNetwork
+from sendscope.llm.window_network import BLOCK_ROWS, Adam, Shape, WindowNetwork
 from sendscope.llm.words import split_words
 from tests.llm.corpus import LONG_TEXT_WORDS, docs_frame, text_of, with_clutter
 from tests.support import rows_of
@@ -31,6 +31,14 @@ def counting(seed, n_words):
     return [f"w{number % 40}" for number in np.cumsum(steps)]
 
 
+def whole_gradient(network, contexts, targets):
+    """The gradient laid out like the weights, with zeros for the tokens that the batch lacks."""
+    gradient = network.gradient(contexts, targets)
+    embeddings = np.zeros_like(network.layers(network.weights).embeddings)
+    embeddings[gradient.tokens] = gradient.embeddings
+    return np.append(embeddings, gradient.later_layers)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     docs = docs_frame(spark, [(n, " ".join(counting(n, 100))) for n in range(600)]).repartition(3)
@@ -55,13 +63,14 @@ def test_probabilities_add_up_and_start_as_frequencies(network):
 def test_extreme_logits_change_neither_probabilities_nor_the_gradient(network, offset):
     contexts, everything = np.tile([3, 25, 0, 7], (20, 1)), np.arange(20)
     extreme = replace(network, row_prior=network.row_prior.astype(float) + offset)
-    for method in (WindowNetwork.log_probabilities, WindowNetwork.gradient):
+    for method in (WindowNetwork.log_probabilities, whole_gradient):
         expected = method(network, contexts, everything)
         assert method(extreme, contexts, everything) == pytest.approx(expected, abs=1e-9)
 
 
-def test_the_gradient_matches_finite_differences(network):
-    examples = np.random.default_rng(2).integers(20, size=(30, 5))
+@pytest.mark.parametrize("batch_size", [30, 2 * BLOCK_ROWS])
+def test_the_gradient_matches_finite_differences(network, batch_size):
+    examples = np.random.default_rng(2).integers(20, size=(batch_size, 5))
     contexts, targets = examples[:, 1:], examples[:, 0]
 
     def loss(step):
@@ -69,7 +78,20 @@ def test_the_gradient_matches_finite_differences(network):
         return -shifted.log_probabilities(contexts, targets).mean()
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.weights))]
-    assert network.gradient(contexts, targets) == pytest.approx(slopes, abs=1e-6)
+    assert whole_gradient(network, contexts, targets) == pytest.approx(slopes, abs=1e-6)
+
+
+def test_steps_on_a_batchs_tokens_equal_plain_steps_on_all_weights(network):
+    plain, optimiser = replace(network, weights=network.weights.copy()), Adam(network, 0.01)
+    n_embedded = network.layers(network.weights).embeddings.size
+    momentum, mean, square = np.where(np.arange(len(plain.weights)) < n_embedded, 0, 0.9), 0, 0
+    for step, batch in enumerate(np.random.default_rng(3).integers(20, size=(40, 2, 5)), 1):
+        optimiser.step(network.gradient(batch[:, 1:], batch[:, 0]))
+        slopes = whole_gradient(plain, batch[:, 1:], batch[:, 0])
+        mean, square = momentum * mean + (1 - momentum) * slopes, 0.99 * square + 0.01 * slopes**2
+        rate = 0.01 * np.sqrt(1 - 0.99**step) / (1 - momentum**step)
+        plain.weights[:] -= rate * mean / (np.sqrt(square) + 1e-6)
+    assert network.weights == pytest.approx(plain.weights, abs=1e-8)
 
 
 def test_a_context_has_both_sides_but_not_the_token_or_other_texts(network):

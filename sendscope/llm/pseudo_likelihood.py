@@ -8,7 +8,8 @@ and Spark averages the copies' changes. Each document is used in exactly one pas
 The most frequent words have a token of their own in the network. Any other word, as target and as
 context, has the token of its class, which follows from its last two bytes. Its probability is that
 of its class times its share of the class. The counts for that stay in a Spark table, which grows
-with the corpus and is joined for scoring.
+with the corpus and is joined for scoring. Tasks carry a copy of its head, so that only rare words
+are shuffled and no word weighs on one task of the join.
 
 Words ignore the case of A to Z. Each class sets aside as much for words that the corpus lacks as it
 has words seen once, and divides that among them by their spelling, byte by byte.
@@ -18,8 +19,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendscope.llm.arrays import below, list_array, mix, offsets_of, owners, run_offsets
+from sendscope.llm.arrays import below, list_array, mix, offsets_of, owners, ranges, run_offsets
 from sendscope.llm.batches import (
     CHUNK_BYTES,
     PIECES,
@@ -66,12 +67,15 @@ class Training:
 
     Attributes:
         own_tokens: How many words have a token of their own, instead of their class's.
+        carried_counts: For how many further words the scoring tasks hold the count, at 16 bytes
+            each. All others are joined, so this changes no score.
         words_per_trainer: About the most words that one copy of the network gets in a pass.
         mask_rate: The share of each document's words used as targets. A window never holds its
             own target, so all of them can be.
     """
 
     own_tokens: int = 10_000
+    carried_counts: int = 250_000
     shape: Shape = Shape()
     epochs: int = 1
     passes_per_epoch: int = 3
@@ -91,6 +95,7 @@ class MaskedModel:
         vocabulary_path: A table of every `word` hash of the corpus with its count `n`.
         class_counts: How often each class occurs, including its `unseen_counts`.
         byte_counts: How often each byte occurs, for spelling unseen words.
+        carried: The vocabulary's counts of the words next in frequency to the `frequent` ones.
     """
 
     frequent: pd.Index
@@ -99,6 +104,7 @@ class MaskedModel:
     unseen_counts: np.ndarray
     network: WindowNetwork
     byte_counts: np.ndarray
+    carried: pd.Series = field(default_factory=partial(pd.Series, dtype=np.int64))
 
     def tokens(self, words: Words, hashes: np.ndarray | None = None) -> np.ndarray:
         hashes = words.hashes() if hashes is None else hashes
@@ -108,7 +114,8 @@ class MaskedModel:
     def score(self, texts: pa.Array) -> pa.RecordBatch:
         """Each text's sum, short of one term for each of its distinct words `in_classes`.
 
-        That term is the logarithm of the word's count, or `if_unseen` if it has none, `times` over.
+        Those are the words whose count is not `carried`. The term is the logarithm of that count,
+        or `if_unseen` if there is none, `times` over.
         """
         portions = text_portions(texts, CHUNK_BYTES, CHUNK_BYTES)
         return pa.concat_batches([self._score(texts[rows]) for rows in portions])
@@ -125,14 +132,18 @@ class MaskedModel:
 
         classed = np.flatnonzero(tokens < CLASSES)
         scores[classed] -= np.log(self.class_counts)[tokens[classed]]
+        found = self.carried.index.get_indexer(hashes[classed])
+        scores[classed[found >= 0]] += np.log(self.carried.to_numpy()[found[found >= 0]])
+        classed = classed[found < 0]
         kinds, distinct = pd.factorize(hashes[classed])
         cells = text[classed] * len(distinct) + kinds
         order = cells.argsort()
         runs = run_offsets(cells[order])
         classed, times = classed[order[runs[:-1]]], np.diff(runs).astype(np.int32)
-        spelled = np.cumulative_sum(self._byte_scores()[words.data], include_initial=True)
-        if_unseen = spelled[words.ends[classed] + 1] - spelled[words.starts[classed]]
-        if_unseen += np.log(self.unseen_counts / self._spelled_shares())[tokens[classed]]
+        lengths = words.ends[classed] + 1 - words.starts[classed]
+        spelled = self._byte_scores[words.data[ranges(words.starts[classed], lengths)]]
+        if_unseen = np.log(self.unseen_counts / self._spelled_shares)[tokens[classed]]
+        if_unseen += np.bincount(owners(lengths), spelled)
         entries = pa.record_batch(
             {"word": hashes[classed], "times": times, "if_unseen": np.float32(if_unseen)}
         )
@@ -145,20 +156,22 @@ class MaskedModel:
             }
         )
 
+    @cached_property
     def _byte_scores(self) -> np.ndarray:
         """Log-probabilities of bytes, where every separator stands for the end of a word."""
         counts, ends_word = self.byte_counts + 1.0, ~in_word(np.arange(256))
         return np.log(np.where(ends_word, counts[ends_word].sum(), counts) / counts.sum())
 
+    @cached_property
     def _spelled_shares(self) -> np.ndarray:
         """The chance that spelling at random gives a word of each class."""
         every = np.arange(256)
-        chances = np.exp(self._byte_scores()) * (in_word(every) | (every == _SPACE))
+        chances = np.exp(self._byte_scores) * (in_word(every) | (every == _SPACE))
         return np.bincount(_CLASS_OF_ENDING.ravel(), np.outer(chances, chances).ravel())
 
 
 def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Learn from the `text` of all rows. Only the tokens' counts and the weights are fetched.
+    """Learn from the `text` of all rows. Only the vocabulary's head and the weights are fetched.
 
     Null and blank texts add nothing, and repeated rows count as often as they occur. Without any
     words, the model can only spell. It does not depend on the order or partitioning of the rows:
@@ -170,7 +183,8 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
     counted = map_texts(texts, _count_words, "word long, class int, n long").groupBy("word")
     counted.agg(F.min("class").alias("class"), F.sum("n").alias("n")).write.parquet(path)
     vocabulary = spark.read.parquet(path)
-    top = _most_frequent_words(vocabulary, training.own_tokens)
+    head = _most_frequent_words(vocabulary, training.own_tokens + training.carried_counts)
+    top, carried = head[: training.own_tokens], head[training.own_tokens :]
     class_counts, unseen_counts = _class_counts(vocabulary, top)
     counts = np.append(class_counts, top["n"].to_numpy())
     network = WindowNetwork.untrained(counts, training.shape, training.seed)
@@ -193,7 +207,7 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
         weights = network.weights + change / max(examples.item(), 1)
         network = replace(network, weights=weights.astype(np.float32))
         model = replace(model, network=network, byte_counts=model.byte_counts + byte_counts)
-    return model
+    return replace(model, carried=pd.Series(carried["n"].to_numpy(), carried["word"].to_numpy()))
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -280,7 +294,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pool in _pools(batches):
         chunks = ((words.hashes().view(np.int64), _classes(words)) for words in pool)
         hashes, classes = map(np.concatenate, zip(*chunks, strict=True))
-        index, words = pd.factorize(hashes)
+        index, words = pd.factorize(hashes, size_hint=len(hashes) // 8)
         class_of_word = np.zeros(len(words), np.int32)
         class_of_word[index] = classes
         yield pa.record_batch({"word": words, "class": class_of_word, "n": np.bincount(index)})

@@ -120,10 +120,12 @@ def test_the_score_is_the_sum_over_masked_words(model):
     assert model.score(texts)["pseudo_log_likelihood"][0].as_py() == pytest.approx(expected, 1e-4)
 
 
-def test_scores_equal_a_plain_network_and_plain_counts(spark, without_broadcast):
+@pytest.mark.parametrize("carried", [0, 40])
+def test_scores_equal_a_plain_network_and_plain_counts(spark, without_broadcast, carried):
     corpus = [counting(n, 60) + [f"rare{n % 30}ing"] for n in range(40)]
     docs = docs_frame(spark, enumerate(map(" ".join, corpus)))
-    trained = fit_masked_model(docs, Training(own_tokens=10, batch_size=64))
+    trained = fit_masked_model(docs, Training(own_tokens=10, carried_counts=carried, batch_size=64))
+    assert len(trained.carried) == carried
     network, counts = trained.network, Counter(word for words in corpus for word in words)
     layers, edge = network.layers(network.weights), [network.side**2] * 2
     token_of = dict(zip(counts, trained.tokens(split_words(pa.array([" ".join(counts)])))))

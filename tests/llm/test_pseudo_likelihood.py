@@ -181,6 +181,13 @@ def test_words_beyond_the_most_frequent_keep_their_counts_and_their_context(spar
     assert in_order > swapped and once > unseen
 
 
+def test_unseen_words_of_one_class_differ_by_the_chances_of_their_bytes(spark, model):
+    scored = score_documents(docs_frame(spark, enumerate(["wing", "w1éwing"])), model)
+    short, long = (row.score for row in scored.orderBy("doc_id").collect())
+    chances = (model.byte_counts + 1) / (model.byte_counts + 1).sum()
+    assert long - short == pytest.approx(np.log(chances[list("w1é".encode())]).sum(), abs=1e-4)
+
+
 def test_every_word_is_a_training_target(model):
     batch = pa.record_batch({"text": [" ".join(counting(n, 100)) for n in range(30)]})
     (pieces,) = _train(model, Training(), 0, iter([batch]))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sendscope.operators.joins import fits_broadcast
 from sendscope.operators.metrics import union_all
 from sendscope.operators.signed import WEIGHT, change
 from sendscope.session import run_together
@@ -258,8 +259,13 @@ class KeyedTable(VersionedTable):
 def _matching(
     rows: DataFrame, wanted: DataFrame, columns: list[str], how: str = "left_semi"
 ) -> DataFrame:
-    values = wanted.select(*columns).distinct()
-    if buckets := rows.schema[columns[0]].metadata.get(BUCKETS):
+    values = wanted.select(*columns)
+    if fits_broadcast(values):
+        # Repeats don't affect these joins, so a small batch is spared the shuffle that drops them.
+        values = F.broadcast(values)
+    elif buckets := rows.schema[columns[0]].metadata.get(BUCKETS):
         # Spark would rather shuffle the table than values that lie in more partitions already.
-        values = values.repartition(buckets, columns[0])
+        values = values.distinct().repartition(buckets, columns[0])
+    else:
+        values = values.distinct()
     return rows.join(values, columns, how).select(*rows.columns)

@@ -125,6 +125,13 @@ def test_new_leads_are_appended_and_an_earlier_delivery_still_wins(make, store):
     assert leads.changed_since(3) == {"2", "4"} and leads.read().count() == 5
 
 
+def test_a_small_batch_finds_each_stored_row_once_without_any_shuffle(make, store):
+    log = store.start(make.sends(send("a"), send("b"))).sends
+    repeating = log.read().where("send_id = 'a'").union(log.read().where("send_id = 'a'"))
+    found = log.rows_with(repeating, ["send_id"])
+    assert shuffled_columns(found) == [] and rows_of(found, "send_id") == [("a",)]
+
+
 def test_finding_a_deliverys_stored_leads_shuffles_none(spark, make, store, without_broadcast):
     leads = store.start(leads=make.leads(lead())).leads
     delivered = merge.delivered_leads(make.deliveries(delivery(1, "lead"), delivery(2, "new")))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sendscope.functions.addresses import domain_of, normalized
 from sendscope.functions.rules import cohort_of, not_among, recipient_class_of, vertical_of
 from sendscope.functions.weeks import week_of
-from sendscope.operators.joins import lookup_join
+from sendscope.operators.joins import fits_broadcast, lookup_join
+from sendscope.operators.screening import key_hashes, screen
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 
 
@@ -86,5 +87,12 @@ def tag_internal_sends(sends: DataFrame, internal_recipients: DataFrame) -> Data
     tagged = tag_internal_traffic(sends, internal_recipients).where("is_internal_test")
     internal = tagged.select("send_id", F.lit(True).alias("_internal")).distinct()
     flag = F.coalesce("_internal", "is_internal_test")
-    flagged = sends.join(internal, "send_id", "left").withColumn("is_internal_test", flag)
-    return flagged.select(*sends.columns)
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        joined = rows.join(internal, "send_id", "left")
+        return joined.withColumn("is_internal_test", flag).select(*sends.columns)
+
+    if fits_broadcast(sends):
+        return flagged(sends)
+    near, rest = screen(sends, {"send_id": key_hashes(internal, "send_id")})
+    return rest.union(flagged(near))

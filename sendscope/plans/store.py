@@ -245,14 +245,16 @@ class Store:
         layout = BY_MONTH if is_monthly else SENDS_BY_DAY
         notes = {"seed": seed} | self.internal_list.notes()
         sample = partial(with_key_shares, sends, *SEND_REFERENCES)
+        in_place = layout.suits(sends)
         if feed is None:
-            write = partial(self.sends.draft, rows, layout)
+            write = partial(self.sends.draft, rows, layout, in_place=in_place, index_from=sends)
             draft, sampled = run_together(self.spark, write, sample)
         else:
             latest = partial(_latest_version, listed is not None)
+            versions = self.usable_versions(feed)
             draft, sampled, newest, _ = run_together(
                 self.spark,
-                partial(self.sends.draft_merged, rows, self.usable_versions(feed), latest, layout),
+                partial(self.sends.draft_merged, rows, versions, latest, layout, in_place=in_place),
                 sample,
                 partial(_time_note, feed),
                 partial(self._quarantine_feed, feed),
@@ -301,7 +303,7 @@ class Store:
         internal = tag_internal_traffic(suspects, listed).where("is_internal_test")
         with Scratch(self.spark) as scratch:
             ids = scratch.materialize(internal.select("send_id").distinct())
-            rows = scratch.materialize(self.sends.rows_with(ids, ["send_id"]))
+            rows = self.sends.copy_rows_with(ids, scratch)
             due = rows.where(unflagged).select("send_id").distinct()
             before = rows.join(due, "send_id", "left_semi")
             after = before.withColumn("is_internal_test", F.lit(True))

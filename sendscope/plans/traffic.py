@@ -29,7 +29,9 @@ def separate_traffic(store: Store) -> None:
 
     def update(name: str) -> None:
         table, belongs = traffic_table(store, name), flagged.otherwise(log) == name
-        table.follow(store.sends, lambda rows: rows.where(belongs).drop(*SEND_HISTORY))
+        table.follow(
+            store.sends, lambda rows: rows.where(belongs).drop(*SEND_HISTORY), row_by_row=True
+        )
         table.release(store.keep_versions)
 
     run_for_each(store.spark, update, TRAFFIC_TABLES)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +34,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By session and setting, how many blocks of `unless_configured` rely on its default right now.
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = Lock()
+
 
 def get_session(
     app_name: str = "sendscope",
@@ -51,15 +57,34 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those `defaults` that the session does not set itself."""
-    applied = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, defaults[key])
+    """Apply, for the length of the block, those `defaults` that the session does not set itself.
+
+    Where the blocks of several threads overlap, the first one's value holds until the last ends.
+    """
+    with _settings_lock:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        applied = [key for key in defaults if key in unset or _open_blocks[spark, key]]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        _open_blocks.update((spark, key) for key in applied)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in applied:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)
+
+
+def sortable_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task reads little enough Parquet to sort its rows in memory.
+
+    Small files are packed closely, so that rewriting them merges them.
+    """
+    sizes = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "512k"}
+    return unless_configured(spark, sizes)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sendscope.sources.files import Folder
+from sendscope.sources.files import COMPRESSION, Folder
 
 # The key of a bucketed table has its number of buckets under this name in its metadata.
 BUCKETS = "buckets"
@@ -56,7 +56,8 @@ def _named(
     name = f"sendscope_{uuid4().hex}"
     partitions = f"PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     spark.sql(
-        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {partitions}"
+        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
+        f" OPTIONS (compression '{COMPRESSION}') {partitions}"
         f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION :path",
         args={"path": Folder(spark, path).full_path},
     )

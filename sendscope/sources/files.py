@@ -7,6 +7,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Ids and addresses make up most of a table, and take far less room so than with Spark's default.
+COMPRESSION = "zstd"
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""

@@ -5,6 +5,8 @@ lie. A narrow *index* beside the table does: an ordinary bucketed Spark table of
 partition labels, which a batch joins without the index being shuffled. It is written before the
 rows are published and only ever added to. So it may name a partition too many, which costs a read,
 but never one too few. A table that is itself bucketed by its key needs none.
+
+Stored rows that a batch does not concern are copied to the new files without joining its shuffles.
 """
 
 from __future__ import annotations
@@ -17,11 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sendscope.operators.joins import fits_broadcast
+from sendscope.operators.joins import fits_broadcast, hot_keys
 from sendscope.operators.metrics import union_all
+from sendscope.operators.screening import key_hashes, screen, shared_hashes
 from sendscope.operators.signed import WEIGHT, change
-from sendscope.session import run_together
+from sendscope.session import run_together, sortable_splits
 from sendscope.sources.buckets import BUCKETS, buckets_for, read_buckets, write_buckets
+from sendscope.sources.files import COMPRESSION
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import (
     KEPT_VERSIONS,
@@ -79,20 +83,45 @@ class KeyedTable(VersionedTable):
             self.overwrite(no_rows(self.spark, schema), partitioning)
         return self
 
-    def draft(self, rows: DataFrame, partitioning: Partitioning | None = None) -> Version:
+    def draft(
+        self,
+        rows: DataFrame,
+        partitioning: Partitioning | None = None,
+        *,
+        in_place: bool = False,
+        index_from: DataFrame | None = None,
+    ) -> Version:
+        """Also write the indexes, for which `index_from` may offer the same keys more cheaply."""
         if partitioning is None:
             raise ValueError("A keyed table must be partitioned")
-        write = partial(super().draft, rows, partitioning)
-        return self._with_new_indexes(rows, partitioning, self.indexed, write)
+        write = partial(super().draft, rows, partitioning, in_place=in_place)
+        entered = rows if index_from is None else index_from
+        return self._with_new_indexes(entered, partitioning, self.indexed, write)
 
     def draft_merged(
-        self, rows: DataFrame, arriving: DataFrame, combine: Combine, partitioning: Partitioning
+        self,
+        rows: DataFrame,
+        arriving: DataFrame,
+        combine: Combine,
+        partitioning: Partitioning,
+        *,
+        in_place: bool = False,
     ) -> Version:
         """`draft` what `rows` would be after an `upsert` of `arriving`, writing each row once."""
-        rivals = union_all([_matching(rows, arriving, self.keys), arriving])
-        winners = rivals.groupBy(*self.keys).agg(combine(F.struct(*rivals.columns)).alias("row"))
-        others = _matching(rows, arriving, self.keys, "left_anti")
-        write = partial(super().draft, union_all([others, winners.select("row.*")]), partitioning)
+        draft_rows = partial(super().draft, partitioning=partitioning, in_place=in_place)
+        gather = partitioning.gathered if in_place else _as_they_lie
+
+        def write() -> Version:
+            with Scratch(self.spark, COMPRESSION) as scratch:
+                hashes = None
+                if _would_move(rows, arriving, self.keys):
+                    hashes = scratch.materialize(shared_hashes(rows, arriving, self.keys[0]))
+                stored, others = _split(rows, arriving, self.keys, hashes, gather)
+                rivals = union_all([stored, arriving])
+                winner = combine(F.struct(*rivals.columns)).alias("row")
+                winners = rivals.groupBy(*self.keys).agg(winner).select("row.*")
+                return draft_rows(union_all([others, gather(winners)]))
+
         both = union_all([rows, arriving])
         return self._with_new_indexes(both, partitioning, self.indexed, write)
 
@@ -120,7 +149,7 @@ class KeyedTable(VersionedTable):
         version = version or self.current()
         path, buckets = f"{self.root}/{version.indexes[column]}", version.layout["buckets"]
         index = read_buckets(self.spark, path, _INDEX_SCHEMA, "key_hash", buckets)
-        hashes = wanted.select(F.xxhash64(column).alias("key_hash"))
+        hashes = key_hashes(wanted, column)
         listed = [f"{row.key_hash}L" for row in hashes.take(MAX_LISTED_KEYS + 1)]
         if len(listed) > MAX_LISTED_KEYS:
             return _matching(index, hashes, ["key_hash"])
@@ -133,15 +162,27 @@ class KeyedTable(VersionedTable):
         version = version or self.current()
         if column not in version.indexes or not version.folders:
             return set(version.folders)
-        found = self.index_entries(wanted, column, version).select("label").distinct()
-        return {row.label for row in found.collect()}
+        return _labels(self.index_entries(wanted, column, version))
 
     def rows_with(
         self, wanted: DataFrame, columns: list[str], version: Version | None = None
     ) -> DataFrame:
         """The rows that match one of `wanted` in `columns`, found by the first of those."""
         likely = self.read(self.partitions_with(wanted, columns[0], version), version)
-        return _matching(likely, wanted, columns)
+        return _split(likely, wanted, columns)[0]
+
+    def copy_rows_with(self, wanted: DataFrame, scratch: Scratch) -> DataFrame:
+        """A written copy of the `rows_with` the keys of `wanted`.
+
+        Most keys of a large batch are new, so the rows are screened for those in the index only.
+        """
+        version, column = self.current(), self.keys[0]
+        is_indexed = column in version.indexes and version.folders
+        if not is_indexed or fits_broadcast(wanted.select(*self.keys)):
+            return scratch.materialize(self.rows_with(wanted, self.keys))
+        entries = scratch.materialize(self.index_entries(wanted, column))
+        found, _ = _split(self.read(_labels(entries)), wanted, self.keys, entries)
+        return scratch.materialize(found)
 
     def changes_since(self, number: int, version: Version | None = None) -> DataFrame | None:
         """The signed rows that lead from version `number` to `version`, by default the current.
@@ -165,15 +206,15 @@ class KeyedTable(VersionedTable):
         notes: Notes | None = None,
         stored: DataFrame | None = None,
     ) -> KeyedTable:
-        """Reduce each key's stored and arriving `rows` to one, and `replace_rows` that differ.
+        """Reduce each key's stored and arriving `rows` to one, and replace those that differ.
 
         Args:
             rows: Files or a written table, since they are read several times.
             stored: A written copy of the table's rows with those keys, if the caller has one.
         """
-        with Scratch(self.spark) as scratch:
+        with Scratch(self.spark, COMPRESSION) as scratch, sortable_splits(self.spark):
             if stored is None:
-                stored = scratch.materialize(self.rows_with(rows, self.keys))
+                stored = self.copy_rows_with(rows, scratch)
             both = union_all([stored.withColumn("_stored", F.lit(True)), rows])
             row = F.struct(*both.drop("_stored").columns)
             merged = both.groupBy(*self.keys).agg(
@@ -183,7 +224,8 @@ class KeyedTable(VersionedTable):
             )
             differing = merged.where("_copies != 1 OR _after != _before")
             after = scratch.materialize(differing.select("_after.*"))
-            return self.replace_rows(_matching(stored, after, self.keys), after, notes)
+            before = scratch.materialize(_matching(stored, after, self.keys))
+            return self._apply(change(before, after), notes)
 
     def replace_rows(
         self, before: DataFrame, after: DataFrame, notes: Notes | None = None
@@ -192,15 +234,18 @@ class KeyedTable(VersionedTable):
 
         Only the partitions that lose or gain a row are rewritten. `notes` are added to the table's.
         """
+        with Scratch(self.spark, COMPRESSION) as scratch:
+            return self._apply(scratch.materialize(change(before, after)), notes)
+
+    def _apply(self, changes: DataFrame, notes: Notes | None) -> KeyedTable:
+        """Publish the table with the signed `changes`, which have been written down."""
         base = self.current()
         notes = {**base.notes, **(notes or {})}
-        with Scratch(self.spark) as scratch:
-            changes = scratch.materialize(change(before, after))
-            if touched := self.partitions_of(changes):
-                self.commit(self._draft_changes(changes, touched), notes)
-                self.release(self._keep)
-            elif notes != base.notes:
-                self.commit(self._same_rows(), notes)
+        if touched := self.partitions_of(changes):
+            self.commit(self._draft_changes(changes, touched), notes)
+            self.release(self._keep)
+        elif notes != base.notes:
+            self.commit(self._same_rows(), notes)
         return self
 
     def _same_rows(self) -> Version:
@@ -209,10 +254,10 @@ class KeyedTable(VersionedTable):
     def _draft_changes(self, changes: DataFrame, touched: list[str]) -> Version:
         base, partitioning = self.current(), self.partitioning()
         leaving, entering = (changes.where(f"{WEIGHT} {sign} 0").drop(WEIGHT) for sign in "<>")
-        rows = union_all([_matching(self.read(touched), leaving, self.keys, "left_anti"), entering])
-        steps = [partial(self.draft_partitions, rows, touched)]
+        steps = [partial(self._rewrite, touched, leaving, entering)]
         if record := self._tracked and self.new_folder("changes"):
-            steps.append(partial(changes.write.parquet, f"{self.root}/{record}"))
+            path = f"{self.root}/{record}"
+            steps.append(partial(changes.write.parquet, path, compression=COMPRESSION))
         renews = base.number - base.layout["indexed_in"] >= MERGES_PER_INDEX
         if not renews:
             steps += self._entries(entering, partitioning, base.indexes, base.layout["buckets"])
@@ -222,6 +267,15 @@ class KeyedTable(VersionedTable):
             return self._with_new_indexes(written, partitioning, base.indexes, lambda: draft)
         return draft
 
+    def _rewrite(self, touched: list[str], leaving: DataFrame, entering: DataFrame) -> Version:
+        stored, partitioning = self.read(touched), self.partitioning()
+        in_place = partitioning.suits(stored)
+        gather = partitioning.gathered if in_place else _as_they_lie
+        _, staying = _split(stored, leaving, self.keys, gather=gather)
+        if in_place and not partitioning.suits(entering):
+            entering = gather(entering)
+        return self.draft_partitions(union_all([staying, entering]), touched, in_place=in_place)
+
     def _changes_with(self, folder: str | None) -> list[str | None]:
         return [*self.current().changes, folder][-self._tracked :] if self._tracked else []
 
@@ -246,16 +300,60 @@ class KeyedTable(VersionedTable):
     def _entries(
         self, rows: DataFrame, partitioning: Partitioning, indexes: dict[str, str], buckets: int
     ) -> list[Callable[[], None]]:
-        """For each index, the action that enters `rows` in it."""
+        """For each index, the action that enters `rows` in it.
+
+        A repeated entry does no harm, so only those that would swamp a bucket are reduced first.
+        """
 
         def enter(column: str) -> None:
-            entries = rows.select(F.xxhash64(column), partitioning.label()).distinct()
+            entry = F.xxhash64(column), partitioning.label()
+            entries = rows.select(*entry)
+            if not fits_broadcast(rows):
+                key = F.col(column).cast("string")
+                is_hot = key.isNull() | key.isin(list(hot_keys(rows, column, buckets)))
+                light, heavy = (rows.where(test).select(*entry) for test in (~is_hot, is_hot))
+                entries = light.union(heavy.distinct())
             path = f"{self.root}/{indexes[column]}"
             write_buckets(entries.toDF(*_INDEX_SCHEMA.names), path, "key_hash", buckets)
 
         return [partial(enter, column) for column in indexes]
 
 
+def _labels(entries: DataFrame) -> set[str]:
+    return {row.label for row in entries.select("label").distinct().collect()}
+
+
+def _as_they_lie(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _would_move(rows: DataFrame, wanted: DataFrame, columns: list[str]) -> bool:
+    """Whether `_matching` has to shuffle `rows`."""
+    is_bucketed = BUCKETS in rows.schema[columns[0]].metadata
+    return not is_bucketed and not fits_broadcast(wanted.select(*columns))
+
+
+def _split(
+    rows: DataFrame,
+    wanted: DataFrame,
+    columns: list[str],
+    hashes: DataFrame | None = None,
+    gather: Callable[[DataFrame], DataFrame] = _as_they_lie,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that match one of `wanted`, and the others, of which hardly any are shuffled.
+
+    Args:
+        hashes: The `key_hashes` of the first column that can match; by default all of `wanted`'s.
+        gather: Applied to those of the others that did have to be shuffled.
+    """
+    if not _would_move(rows, wanted, columns):
+        return _matching(rows, wanted, columns), _matching(rows, wanted, columns, "left_anti")
+    hashes = key_hashes(wanted, columns[0]) if hashes is None else hashes
+    near, rest = screen(rows, {columns[0]: hashes})
+    cleared = gather(_matching(near, wanted, columns, "left_anti"))
+    return _matching(near, wanted, columns), rest.union(cleared)
+
+
 def _matching(
     rows: DataFrame, wanted: DataFrame, columns: list[str], how: str = "left_semi"
 ) -> DataFrame:

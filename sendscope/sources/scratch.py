@@ -24,10 +24,14 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A private working folder. As a context manager it is emptied when the block ends."""
+    """A private working folder. As a context manager it is emptied when the block ends.
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
+    Args:
+        compression: The Parquet codec of what is written; by default the session's.
+    """
+
+    def __init__(self, spark: SparkSession, compression: str | None = None) -> None:
+        self._spark, self._compression = spark, compression
         self._folder = TemporaryFolder(spark, shared_root(spark))
 
     def new_path(self) -> str:
@@ -40,7 +44,7 @@ class Scratch:
         its size is known exactly, which lets later joins choose their strategy safely.
         """
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=self._compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:

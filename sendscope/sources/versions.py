@@ -25,9 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sendscope.session import run_for_each
+from sendscope.operators.joins import fits_broadcast
+from sendscope.session import run_for_each, sortable_splits
 from sendscope.sources.buckets import read_buckets, write_buckets
-from sendscope.sources.files import Folder, OwnFolder
+from sendscope.sources.files import COMPRESSION, Folder, OwnFolder
 
 Notes = Mapping[str, Any]
 
@@ -38,6 +39,12 @@ WHOLE = "all"
 # The current version, and the one that readers may still be working on.
 KEPT_VERSIONS = 2
 
+# A file is small if it has fewer rows than this, and less than this share of its folder's.
+SMALL_FILE_ROWS, SMALL_FILE_SHARE = 10_000, 0.25
+
+# A write without a shuffle may leave this share of its rows in small files.
+MAX_STRAY_SHARE = 0.25
+
 _WRITTEN = "written"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -96,6 +103,40 @@ class Partitioning:
     def label(self) -> Column:
         return F.expr(f"coalesce(CAST({self.expression} AS STRING), '{UNDATED}')")
 
+    def levels(self) -> list[str]:
+        """The columns that name a row's folders, from the outside in."""
+        return list(dict.fromkeys(filter(None, [self.name, self.pruned_by])))
+
+    def with_levels(self, rows: DataFrame) -> DataFrame:
+        if self.name == self.pruned_by:
+            return rows
+        if self.name in rows.columns:
+            raise ValueError(f"The column name {self.name} is reserved for partitions")
+        return rows.withColumn(self.name, self.label())
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """`rows` shuffled by folder. Heavy folders are split and light ones packed together."""
+        return self.with_levels(rows).hint("rebalance", *self.levels()).select(*rows.columns)
+
+    def suits(self, files: DataFrame) -> bool:
+        """Whether the rows of `files` can be written `in_place` with few ending in small files.
+
+        That holds for a log that is roughly in time order, and for a stored table until its
+        rewrites have fragmented it. One pass over the partition column tells. A small table is
+        not examined, since shuffling it costs less.
+        """
+        if self.bucketed_by or fits_broadcast(files):
+            return False
+        placed = self.with_levels(files).select(
+            F.struct(*self.levels()).alias("folder"), F.spark_partition_id().alias("task")
+        )
+        pieces = placed.groupBy("folder", "task").agg(F.count("*").alias("size"))
+        share = "size / sum(size) OVER (PARTITION BY folder)"
+        small = F.expr(f"size < {SMALL_FILE_ROWS} AND {share} < {SMALL_FILE_SHARE}")
+        few_stray = f"sum(if(small, size, 0)) <= {MAX_STRAY_SHARE} * sum(size)"
+        with sortable_splits(files.sparkSession):
+            return bool(pieces.withColumn("small", small).selectExpr(few_stray).first()[0])
+
 
 def by_week(column: str, *, pruned: bool = False) -> Partitioning:
     """One partition per week. Only a date column should be `pruned`."""
@@ -234,11 +275,17 @@ class VersionedTable(VersionedOutput):
             self.commit(Version(1, {}, _table_layout(schema, partitioning)))
         return self
 
-    def draft(self, rows: DataFrame, partitioning: Partitioning | None = None) -> Version:
-        """Write `rows` as the next version without publishing it, so it can be checked first."""
+    def draft(
+        self, rows: DataFrame, partitioning: Partitioning | None = None, *, in_place: bool = False
+    ) -> Version:
+        """Write `rows` as the next version without publishing it, so it can be checked first.
+
+        Args:
+            in_place: Whether each task writes the rows that it has; see `Partitioning.suits`.
+        """
         number = self.next_number()
         layout = _table_layout(rows.schema, partitioning)
-        return Version(number, self._write(rows, partitioning), layout)
+        return Version(number, self._write(rows, partitioning, in_place), layout)
 
     def overwrite(
         self, rows: DataFrame, partitioning: Partitioning | None = None, notes: Notes | None = None
@@ -248,7 +295,12 @@ class VersionedTable(VersionedOutput):
         return self
 
     def draft_partitions(
-        self, rows: DataFrame, partitions: Collection[str], base: Version | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        base: Version | None = None,
+        *,
+        in_place: bool = False,
     ) -> Version:
         """Write, without publishing it, `base` with `rows` as the content of `partitions`.
 
@@ -257,7 +309,7 @@ class VersionedTable(VersionedOutput):
         base = base or self.current()
         stored = StructType.fromJson(base.layout["schema"])
         schema = StructType([*stored, *rows.drop(*stored.names).schema.toNullable()])
-        written = self._write(rows.to(schema), self.partitioning()) if partitions else {}
+        written = self._write(rows.to(schema), self.partitioning(), in_place) if partitions else {}
         strays = sorted(set(written) - set(partitions))
         if strays:
             raise ValueError(f"Rows lie outside the partitions being replaced: {strays}")
@@ -280,39 +332,50 @@ class VersionedTable(VersionedOutput):
         self.commit(self.draft_partitions(rows, partitions), notes)
         return self
 
-    def follow(self, source: VersionedTable, derive: Callable[[DataFrame], DataFrame]) -> None:
+    def follow(
+        self,
+        source: VersionedTable,
+        derive: Callable[[DataFrame], DataFrame],
+        *,
+        row_by_row: bool = False,
+    ) -> None:
         """Keep this table equal to `derive(source)`, redoing only the partitions that changed.
 
-        `derive` must work on each partition by itself, and keep the column that names it.
+        `derive` must work on each partition by itself, and keep the column that names it. If it
+        even works `row_by_row`, the rows need no shuffle on their way from one table to the other.
         """
         seen = self.notes().get("source_version")
         notes = {"source_version": source.current().number}
-        if seen is None:
-            self.overwrite(derive(source.read()), source.partitioning(), notes)
-        elif changed := source.changed_since(seen):
-            self.replace_partitions(derive(source.read(changed)), changed, notes)
+        changed = None if seen is None else source.changed_since(seen)
+        if changed == set():
+            return
+        rows, partitioning = derive(source.read(changed)), source.partitioning()
+        in_place = row_by_row and partitioning.suits(rows)
+        if changed is None:
+            self.commit(self.draft(rows, partitioning, in_place=in_place), notes)
+        else:
+            self.commit(self.draft_partitions(rows, changed, in_place=in_place), notes)
 
     def changed_since(self, number: int) -> set[str]:
         """The partitions that were added, rewritten or removed after version `number`."""
         return self.current().differs_from(self.version(number))
 
-    def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, partitioning: Partitioning | None, in_place: bool
+    ) -> dict[str, str]:
         folder, number = self.new_folder(), self.next_number()
         path = f"{self.root}/{folder}"
         if partitioning is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=COMPRESSION)
             return {WHOLE: folder}
-        levels = [partitioning.pruned_by] if partitioning.pruned_by else []
-        if partitioning.name not in levels:
-            if partitioning.name in rows.columns:
-                raise ValueError(f"The column name {partitioning.name} is reserved for partitions")
-            rows = rows.withColumn(partitioning.name, partitioning.label())
-            levels.insert(0, partitioning.name)
+        if not (in_place or partitioning.bucketed_by):
+            rows = partitioning.gathered(rows)
+        rows, levels = partitioning.with_levels(rows), partitioning.levels()
         if partitioning.bucketed_by:
             write_buckets(rows, path, partitioning.bucketed_by, partitioning.buckets, levels)
         else:
-            # This splits a heavy partition over many tasks and packs light ones together.
-            rows.hint("rebalance", *levels).write.parquet(path, partitionBy=levels)
+            with sortable_splits(rows.sparkSession):
+                rows.write.parquet(path, partitionBy=levels, compression=COMPRESSION)
         prefix, written = f"{partitioning.name}=", {}
         for name in Folder(self.spark, path).names():
             if name.startswith(prefix):

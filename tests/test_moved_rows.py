@@ -81,3 +81,11 @@ def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(key, None) == "7"
     assert spark.conf.get(key, None) is None
+
+
+def test_a_new_list_shuffles_only_the_sends_that_it_flags(spark, make, tmp_path, moved):
+    sends = make.sends(send("qa", recipient_email="qa@inside.example"), *BYSTANDERS)
+    store = Store(spark, tmp_path).start(sends)
+    log = store.apply_internal_list(make.of(INTERNAL_RECIPIENTS, [("inside.example", "domain")]))
+    assert rows_of(log.read().where("is_internal_test"), "send_id") == [("qa",)]
+    assert log.read().count() == 201 and sum(moved) < FEW

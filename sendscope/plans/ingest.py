@@ -15,7 +15,8 @@ from sendscope.operators.classify import tag_internal_traffic
 from sendscope.operators.cube import build_cube
 from sendscope.operators.filters import sent_in_weeks
 from sendscope.operators.joins import lookup_join
-from sendscope.operators.metrics import side_by_side
+from sendscope.operators.metrics import side_by_side, union_all
+from sendscope.operators.screening import key_hashes, screen, shared_hashes
 from sendscope.operators.signed import WEIGHT
 from sendscope.session import run_for_each
 from sendscope.settings import DEFAULT_SETTINGS, Settings
@@ -67,21 +68,26 @@ def preview_restatement(
 ) -> DataFrame:
     """The weekly figures that `feed` and `deliveries` would change. Nothing is published.
 
-    One pass over the log's ids finds the weeks concerned, and only those are counted.
+    One pass over the log's ids finds the weeks concerned, and only those are counted. Sends that
+    the feed does not name are counted without going through the merge.
     """
     versions, added = run_for_each(
         sends.sparkSession,
         materialize,
         [merge.latest_versions(feed), merge.new_leads(leads, deliveries, settings)],
     )
+    synced = {"send_id": materialize(shared_hashes(sends, versions, "send_id"))}
+    near, _ = screen(sends, synced | {"lead_id": key_hashes(added, "lead_id")})
     concerned = (
-        lookup_join(sends, added.selectExpr("lead_id", "true AS _has_new_lead"), "lead_id", "left")
+        lookup_join(near, added.selectExpr("lead_id", "true AS _has_new_lead"), "lead_id", "left")
         .join(versions.selectExpr("send_id", "true AS _is_synced"), "send_id", "left")
         .where("_has_new_lead OR _is_synced")
     )
     weeks = send_weeks(concerned.select("send_date").union(versions.select("send_date")))
     stored = sends.where(sent_in_weeks(weeks))
-    merged = merge.apply_versions(stored, versions), merge.append_leads(leads, added)
+    named, others = screen(stored, synced)
+    replaced = materialize(merge.apply_versions(named, versions))
+    merged = union_all([others, replaced]), merge.append_leads(leads, added)
     return late_outcome_restatement(
         before=build_cube(stored, leads, senders, settings, dimensions=COHORT_WEEK),
         after=build_cube(*merged, senders, settings, dimensions=COHORT_WEEK),

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrameWriter
 
 from sendscope import Store
 from sendscope.operators import screening
-from sendscope.plans import traffic
+from sendscope.plans import ingest, traffic
 from sendscope.session import unless_configured
 from sendscope.sources.schemas import INTERNAL_RECIPIENTS
 from sendscope.sources.versions import SENDS_BY_DAY
-from tests.builders import send, version
+from tests.builders import delivery, send, version
 from tests.support import assert_same_rows, configured, rows_of
 
 BYSTANDERS = [send(f"n{n}", send_date=MONDAY + timedelta(days=n // 100)) for n in range(200)]
@@ -89,3 +89,11 @@ def test_a_new_list_shuffles_only_the_sends_that_it_flags(spark, make, tmp_path,
     log = store.apply_internal_list(make.of(INTERNAL_RECIPIENTS, [("inside.example", "domain")]))
     assert rows_of(log.read().where("is_internal_test"), "send_id") == [("qa",)]
     assert log.read().count() == 201 and sum(moved) < FEW
+
+
+def test_a_preview_merges_only_the_synced_sends(make, moved):
+    star = make.star(send("waits", lead_id="late"), *BYSTANDERS)
+    feed = make.feed(version(1, "n1", has_opportunity=True))
+    preview = ingest.preview_restatement(*star, feed, make.deliveries(delivery(1, "late")))
+    assert shuffled_sends(preview) + sum(moved) < FEW
+    assert rows_of(preview, "sends_before", "sends_after", "opps_after") == [(200, 201, 1)]

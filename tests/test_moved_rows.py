@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from sendscope import Store
-from sendscope.operators import screening
+from sendscope.operators import merge, screening
 from sendscope.plans import ingest, traffic
 from sendscope.session import unless_configured
 from sendscope.sources.schemas import INTERNAL_RECIPIENTS
@@ -97,3 +97,11 @@ def test_a_preview_merges_only_the_synced_sends(make, moved):
     preview = ingest.preview_restatement(*star, feed, make.deliveries(delivery(1, "late")))
     assert shuffled_sends(preview) + sum(moved) < FEW
     assert rows_of(preview, "sends_before", "sends_after", "opps_after") == [(200, 201, 1)]
+
+
+def test_a_first_feed_shuffles_only_its_own_sends(spark, make, tmp_path, moved):
+    sends = make.sends(send("n1"), *BYSTANDERS)
+    feed = make.feed(version(1, "n1", send_date=None), version(2, "new"))
+    log = Store(spark, tmp_path).start(sends, feed=feed).sends.read()
+    assert sum(moved) < FEW
+    assert_same_rows(log, merge.sync_sends(sends, feed).select(*log.columns))

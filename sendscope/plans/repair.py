@@ -17,13 +17,14 @@ from sendscope.operators.filters import eligible_sends
 from sendscope.operators.joins import lookup_join
 from sendscope.operators.merge import new_leads
 from sendscope.operators.metrics import union_all
+from sendscope.operators.screening import key_hashes, screen
 from sendscope.plans.reconcile import run_reconciliation
 from sendscope.plans.store import Store
 from sendscope.quality.audit import ORPHAN_REASONS, flag_orphans
 from sendscope.session import run_for_each
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.schemas import LEADS, SCHEMAS, SENDS
-from sendscope.sources.scratch import Scratch
+from sendscope.sources.scratch import Scratch, materialize
 from sendscope.sources.versions import SENDS_BY_DAY, Bundle, VersionedTable
 
 RECORD = "repair"
@@ -68,14 +69,15 @@ def repair_send_log(
     log, lead_table = (VersionedTable(spark, f"{output}/{name}") for name in (SENDS, LEADS))
     with Scratch(spark) as scratch:
         kept, removed = split_copies(sends, scratch)
-        log_draft = log.draft(kept, SENDS_BY_DAY)
+        log_draft = log.draft(kept, SENDS_BY_DAY, in_place=SENDS_BY_DAY.suits(sends))
         kept = log.read(version=log_draft)
-        mailed = kept.select("lead_id").distinct()
-        recovered = new_leads(leads, deliveries, settings).join(mailed, "lead_id", "left_semi")
-        recovered = scratch.materialize(recovered)
+        faulty = _faulty_keys(kept, removed, leads, senders)
+        delivered = new_leads(leads, deliveries, settings)
+        recovered = scratch.materialize(delivered.join(faulty["lead_id"], "lead_id", "left_semi"))
         lead_draft = lead_table.draft(union_all([leads, recovered]))
         all_leads = lead_table.read(version=lead_draft)
-        flagged = flag_orphans(kept, all_leads, senders)
+        doubtful, sound = screen(kept, {key: key_hashes(ids, key) for key, ids in faulty.items()})
+        flagged = flag_orphans(materialize(doubtful), all_leads, senders)
 
         def reconcile(stage: str) -> list[DataFrame]:
             tables = (sends, leads) if stage == "before" else (kept, all_leads)
@@ -95,7 +97,7 @@ def repair_send_log(
     notes = {"repair_version": record.current().number}
     lead_table.commit(lead_draft, notes)
     log.commit(log_draft, notes)
-    return Repair(_with_findings(flagged, record), record)
+    return Repair(_with_findings(flagged, record).unionByName(_without_findings(sound)), record)
 
 
 def split_copies(sends: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -106,15 +108,28 @@ def split_copies(sends: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFra
     """
     counted = sends.groupBy("send_id").count()
     repeated = scratch.materialize(counted.where("count > 1").select("send_id"))
+    near, single = screen(sends, {"send_id": key_hashes(repeated, "send_id")})
     # Equal rows are told apart by a number, which is stable once it is written down.
-    copies = sends.join(repeated, "send_id", "left_semi")
+    copies = near.join(repeated, "send_id", "left_semi")
     copies = scratch.materialize(copies.withColumn("_copy", F.monotonically_increasing_id()))
     best = copies.groupBy("send_id").agg(F.min_by("_copy", _preference(sends)).alias("_copy"))
     best = scratch.materialize(best.select("_copy"))
     chosen, removed = (
         copies.join(best, "_copy", how).select(*sends.columns) for how in ("left_semi", "left_anti")
     )
-    return chosen.unionByName(sends.join(repeated, "send_id", "left_anti")), removed
+    moved = chosen.unionByName(near.join(repeated, "send_id", "left_anti"))
+    return single.unionByName(SENDS_BY_DAY.gathered(moved)), removed
+
+
+def _faulty_keys(
+    kept: DataFrame, removed: DataFrame, leads: DataFrame, senders: DataFrame
+) -> dict[str, DataFrame]:
+    """By column, the ids that were repeated, and the references that lead nowhere, even null."""
+    found = {"send_id": removed.select("send_id")}
+    for key, table in (("lead_id", leads), ("sender_account_id", senders)):
+        found[key] = kept.select(key).distinct().join(table.select(key), key, "left_anti")
+    written = run_for_each(kept.sparkSession, materialize, found.values())
+    return dict(zip(found, written, strict=True))
 
 
 def _preference(sends: DataFrame) -> Column:
@@ -130,6 +145,11 @@ def _unresolved(flagged: DataFrame) -> DataFrame:
     return orphans.withColumn("reason", reason).drop(*ORPHAN_REASONS)
 
 
+def _without_findings(sound: DataFrame) -> DataFrame:
+    findings = "1L AS stored_copies", "'known' AS lead_state", "true AS sender_known"
+    return sound.selectExpr("*", *findings)
+
+
 def _with_findings(flagged: DataFrame, record: Bundle) -> DataFrame:
     surplus = record.read("removed_copies").groupBy("send_id").agg(F.count("*").alias("_surplus"))
     recovered = record.read("recovered_leads").selectExpr("lead_id", "'recovered' AS _state")

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrameWriter
 
 from sendscope import Store
 from sendscope.operators import merge, screening
-from sendscope.plans import ingest, traffic
+from sendscope.plans import ingest, repair, traffic
 from sendscope.session import unless_configured
 from sendscope.sources.schemas import INTERNAL_RECIPIENTS
 from sendscope.sources.versions import SENDS_BY_DAY
-from tests.builders import delivery, send, version
+from tests.builders import MONDAY, delivery, send, version
 from tests.support import assert_same_rows, configured, rows_of
 
 BYSTANDERS = [send(f"n{n}", send_date=MONDAY + timedelta(days=n // 100)) for n in range(200)]
@@ -105,3 +105,16 @@ def test_a_first_feed_shuffles_only_its_own_sends(spark, make, tmp_path, moved):
     log = Store(spark, tmp_path).start(sends, feed=feed).sends.read()
     assert sum(moved) < FEW
     assert_same_rows(log, merge.sync_sends(sends, feed).select(*log.columns))
+
+
+def test_a_repair_shuffles_only_faulty_sends(make, tmp_path, moved):
+    lost = send("lost", lead_id=None, sender_account_id=None)
+    star = make.star(send("n1"), send("waits", lead_id="late"), lost, *BYSTANDERS)
+    deliveries = make.deliveries(delivery(1, "late"))
+    sends = repair.repair_send_log(*star, deliveries, MONDAY, str(tmp_path)).sends
+    assert shuffled_sends(sends) + sum(moved) < FEW
+    assert_same_rows(
+        sends.select("stored_copies", "lead_state", "sender_known"),
+        [(2, "known", True), (1, "recovered", True), (1, "missing", False)]
+        + 199 * [(1, "known", True)],
+    )

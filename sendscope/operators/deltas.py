@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sendscope.dimensions import COUNTS, DIMENSIONS, OUTCOME_COUNTS
 from sendscope.operators.classify import classify_leads
 from sendscope.operators.enrich import attributed_sends, enrich_sends
-from sendscope.operators.joins import lookup_join, null_safe_join
+from sendscope.operators.joins import lookup_join
 from sendscope.operators.merge import FEED_ORDER
 from sendscope.operators.metrics import with_metrics
 from sendscope.operators.signed import WEIGHT, net
@@ -60,18 +60,20 @@ def lifetimes(states: DataFrame, keeps_tags: bool = False) -> DataFrame:
     Args:
         keeps_tags: Whether a send stays test mail once any of its rows so far has said so.
     """
-    version = ["send_id", *FEED_ORDER]
-    in_order = Window.partitionBy("send_id").orderBy("synced_at")
-    runs = (
-        states.groupBy("send_id", "synced_at")
-        .agg(F.max("feed_row_id").alias("feed_row_id"), F.bool_or("is_internal_test").alias("_tag"))
-        .withColumn("replaced_at", F.lead("synced_at").over(in_order))
-        .withColumn("_tag", F.bool_or("_tag").over(in_order) & keeps_tags)
+    in_order = Window.partitionBy("send_id").orderBy(*FEED_ORDER)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    run, row_id = map(F.col, FEED_ORDER)
+    is_stored, next_run = run.isNull(), F.lead(run).over(in_order)
+    last_stored = row_id.eqNullSafe(F.max(F.when(is_stored, row_id)).over(whole))
+    tagged = F.bool_or("is_internal_test").over(in_order) & keeps_tags
+    judged = states.select(
+        "*",
+        F.when(is_stored, last_stored).otherwise(~run.eqNullSafe(next_run)).alias("_in_force"),
+        F.when(is_stored, F.min(run).over(whole)).otherwise(next_run).alias("replaced_at"),
+        F.when(tagged, True).otherwise(F.col("is_internal_test")).alias("_tag"),
     )
-    synced = states.where("synced_at IS NOT NULL").dropDuplicates(version)
-    in_force = null_safe_join(states.where("synced_at IS NULL").union(synced), runs, version)
-    flag = F.when(F.col("_tag"), True).otherwise(F.col("is_internal_test"))
-    return in_force.withColumn("is_internal_test", flag).drop("_tag")
+    in_force = judged.where("_in_force").withColumn("is_internal_test", F.col("_tag"))
+    return in_force.drop("_in_force", "_tag")
 
 
 def delta_by_run(

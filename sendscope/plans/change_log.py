@@ -23,7 +23,8 @@ from sendscope.operators.merge import FEED_ORDER
 from sendscope.operators.metrics import union_all
 from sendscope.operators.signed import change, net, weighted
 from sendscope.plans.store import Store
-from sendscope.session import run_together
+from sendscope.session import run_together, sortable_splits
+from sendscope.sources.files import COMPRESSION
 from sendscope.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SENDS
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import Version, VersionedTable, by_day
@@ -62,16 +63,17 @@ class ChangeLog:
         """Log one or many runs, merge them into the sends, and refresh the stored cube."""
         store = self._store
         versions = store.usable_versions(feed)
-        with Scratch(store.spark) as scratch:
-            stored = scratch.materialize(store.sends.rows_with(versions, ["send_id"]))
+        with Scratch(store.spark, COMPRESSION) as scratch, sortable_splits(store.spark):
+            stored = store.sends.copy_rows_with(versions, scratch)
             known = self._known_lifetimes(stored, versions)
             states = union_all([known.drop("replaced_at"), weighted(versions.select(*_STATE))])
-            spans = scratch.materialize(net(change(known, lifetimes(states, store.keeps_tags))))
+            # Spans that stay as they were cancel out in the counts, which spares a shuffle here.
+            spans = scratch.materialize(change(known, lifetimes(states, store.keeps_tags)))
             entries = delta_by_run(spans, store.leads.read(), senders, store.settings)
             logged, kept = run_together(
                 store.spark,
                 lambda: self._log(scratch.materialize(entries)),
-                lambda: self._keep_replaced(spans.where("replaced_at IS NOT NULL")),
+                lambda: self._keep_replaced(net(spans.where("replaced_at IS NOT NULL"))),
             )
             store.sync(feed, {CHANGES_TABLE: logged, REPLACED_TABLE: kept}, stored)
         for name, table in self._tables.items():

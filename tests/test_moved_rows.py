@@ -9,12 +9,13 @@ from pyspark.sql import DataFrameWriter
 
 from sendscope import Store
 from sendscope.operators import merge, screening
+from sendscope.operators.deltas import lifetimes
 from sendscope.plans import ingest, repair, traffic
 from sendscope.session import unless_configured
 from sendscope.sources.schemas import INTERNAL_RECIPIENTS
 from sendscope.sources.versions import SENDS_BY_DAY
-from tests.builders import MONDAY, delivery, send, version
-from tests.support import assert_same_rows, configured, rows_of
+from tests.builders import MONDAY, delivery, hour, send, version
+from tests.support import assert_same_rows, configured, rows_of, shuffled_columns
 
 BYSTANDERS = [send(f"n{n}", send_date=MONDAY + timedelta(days=n // 100)) for n in range(200)]
 FEW = 30
@@ -83,6 +84,18 @@ def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
     assert spark.conf.get(key, None) is None
 
 
+def test_lifetimes_shuffle_each_version_once(make, without_broadcast):
+    stored = {**version(0, "s"), "feed_row_id": None, "synced_at": None}
+    retried, tagged = version(2, "s", at=1), version(1, "s", at=1, is_internal_test=True)
+    states = make.feed(stored, stored, tagged, retried, retried, version(3, "s", at=2))
+    spans = lifetimes(states, keeps_tags=True)
+    assert len(shuffled_columns(spans)) == 1
+    assert_same_rows(
+        spans.select("feed_row_id", "replaced_at", "is_internal_test"),
+        [*2 * [(None, hour(1), False)], (2, hour(2), True), (3, None, True)],
+    )
+
+
 def test_a_new_list_shuffles_only_the_sends_that_it_flags(spark, make, tmp_path, moved):
     sends = make.sends(send("qa", recipient_email="qa@inside.example"), *BYSTANDERS)
     store = Store(spark, tmp_path).start(sends)

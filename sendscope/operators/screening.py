@@ -29,6 +29,11 @@ def shared_hashes(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     return left.join(right, KEY_HASH, "left_semi")
 
 
+def repeated_hashes(rows: DataFrame, column: str) -> DataFrame:
+    """The `key_hashes` that several rows have. Nothing else of them is shuffled."""
+    return key_hashes(rows, column).groupBy(KEY_HASH).count().where("count > 1").drop("count")
+
+
 def screen(rows: DataFrame, hashes: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of a column's `key_hashes`, and the rest, which surely don't.
 

@@ -162,7 +162,7 @@ class Store:
             if self._own_leads.exists():
                 self.sends.add_index("lead_id")
             newest = _time_note(feed, synced_through(self.sends))
-            self.sends.upsert(versions, latest, {**newest, **(notes or {})}, stored)
+            self.sends.upsert(versions, latest, {**newest, **(notes or {})}, stored, picks=True)
 
         run_together(self.spark, merge, partial(self._quarantine_feed, feed))
         return self.sends

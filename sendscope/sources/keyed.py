@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from sendscope.operators.joins import fits_broadcast, hot_keys
 from sendscope.operators.metrics import union_all
-from sendscope.operators.screening import key_hashes, screen, shared_hashes
+from sendscope.operators.screening import key_hashes, repeated_hashes, screen, shared_hashes
 from sendscope.operators.signed import WEIGHT, change
 from sendscope.session import run_together, sortable_splits
 from sendscope.sources.buckets import BUCKETS, buckets_for, read_buckets, write_buckets
@@ -205,17 +205,21 @@ class KeyedTable(VersionedTable):
         combine: Combine,
         notes: Notes | None = None,
         stored: DataFrame | None = None,
+        *,
+        picks: bool = False,
     ) -> KeyedTable:
         """Reduce each key's stored and arriving `rows` to one, and replace those that differ.
 
         Args:
             rows: Files or a written table, since they are read several times.
             stored: A written copy of the table's rows with those keys, if the caller has one.
+            picks: Whether `combine` leaves a key's only row as it is. Such rows are not shuffled.
         """
         with Scratch(self.spark, COMPRESSION) as scratch, sortable_splits(self.spark):
             if stored is None:
                 stored = self.copy_rows_with(rows, scratch)
-            both = union_all([stored.withColumn("_stored", F.lit(True)), rows])
+            rivals, alone = self._to_combine(rows, stored, scratch, picks)
+            both = union_all([stored.withColumn("_stored", F.lit(True)), rivals])
             row = F.struct(*both.drop("_stored").columns)
             merged = both.groupBy(*self.keys).agg(
                 combine(row).alias("_after"),
@@ -223,7 +227,7 @@ class KeyedTable(VersionedTable):
                 F.count("_stored").alias("_copies"),
             )
             differing = merged.where("_copies != 1 OR _after != _before")
-            after = scratch.materialize(differing.select("_after.*"))
+            after = scratch.materialize(union_all([differing.select("_after.*"), alone]))
             before = scratch.materialize(_matching(stored, after, self.keys))
             return self._apply(change(before, after), notes)
 
@@ -237,6 +241,12 @@ class KeyedTable(VersionedTable):
         with Scratch(self.spark, COMPRESSION) as scratch:
             return self._apply(scratch.materialize(change(before, after)), notes)
 
+    def _to_combine(
+        self, rows: DataFrame, stored: DataFrame, scratch: Scratch, picks: bool
+    ) -> tuple[DataFrame, DataFrame]:
+        """The arriving `rows` that have to be combined, and those that can be taken as they are."""
+        return split_rivals(rows, stored, self.keys[0], scratch) if picks else (rows, rows.limit(0))
+
     def _apply(self, changes: DataFrame, notes: Notes | None) -> KeyedTable:
         """Publish the table with the signed `changes`, which have been written down."""
         base = self.current()
@@ -319,6 +329,19 @@ class KeyedTable(VersionedTable):
         return [partial(enter, column) for column in indexes]
 
 
+def split_rivals(
+    rows: DataFrame, others: DataFrame, column: str, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `column` may recur, there or in `others`, and those that are surely alone.
+
+    Only hashes are shuffled to tell. A small batch is not examined, since shuffling it costs less.
+    """
+    if fits_broadcast(rows):
+        return rows, rows.limit(0)
+    values = rows.select(column).union(others.select(column))
+    return screen(rows, {column: scratch.materialize(repeated_hashes(values, column))})
+
+
 def _labels(entries: DataFrame) -> set[str]:
     return {row.label for row in entries.select("label").distinct().collect()}
 

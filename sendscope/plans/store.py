@@ -35,7 +35,7 @@ from sendscope.plans.stored_cube import (
 )
 from sendscope.session import run_for_each, run_together
 from sendscope.settings import DEFAULT_SETTINGS, Settings
-from sendscope.sources.buckets import buckets_for
+from sendscope.sources.buckets import buckets_for, fills_buckets
 from sendscope.sources.keyed import KeyedTable
 from sendscope.sources.monthly import BY_MONTH
 from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SEND_REFERENCES, SENDS
@@ -268,7 +268,9 @@ class Store:
 
     def _write_leads(self, leads: DataFrame, seed: str | None) -> None:
         rows = _with_history(leads, LEAD_HISTORY).withColumn("added_in", F.lit(0))
-        self.leads.overwrite(rows, _by_import(rows, merged_through=0), {"seed": seed})
+        layout = _by_import(rows, merged_through=0)
+        draft = self.leads.draft(rows, layout, in_place=fills_buckets(rows, layout.buckets))
+        self.leads.commit(draft, {"seed": seed})
 
     def _merge_old_imports(self) -> None:
         """Bound the number of files, and let the number of buckets follow the table's growth."""

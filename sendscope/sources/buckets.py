@@ -14,11 +14,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sendscope.session import sortable_splits
 from sendscope.sources.files import COMPRESSION, Folder
 
 # The key of a bucketed table has its number of buckets under this name in its metadata.
 BUCKETS = "buckets"
 
+# Without a shuffle, every task adds a file to every bucket. These bound how many and how small.
+MAX_FILES_PER_BUCKET, MIN_FILE_ROWS = 100, 10_000
+
 
 def buckets_for(rows: DataFrame, rows_per_bucket: int) -> int:
     """Enough buckets to keep all cores busy and each bucket small, as far as Spark allows."""
@@ -27,6 +31,11 @@ def buckets_for(rows: DataFrame, rows_per_bucket: int) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
+def fills_buckets(rows: DataFrame, buckets: int) -> bool:
+    """Whether `rows` can be written `in_place` without leaving small or very many files."""
+    return buckets <= MAX_FILES_PER_BUCKET and rows.count() >= buckets**2 * MIN_FILE_ROWS
+
+
 def read_buckets(
     spark: SparkSession, path: str, schema: StructType, key: str, buckets: int
 ) -> DataFrame:
@@ -36,12 +45,25 @@ def read_buckets(
 
 
 def write_buckets(
-    rows: DataFrame, path: str, key: str, buckets: int, partitioned_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    key: str,
+    buckets: int,
+    partitioned_by: Sequence[str] = (),
+    *,
+    in_place: bool = False,
 ) -> None:
-    """Add `rows` to `path`, as one file sorted by `key` for each bucket and partition."""
+    """Add `rows` to `path`, as one file sorted by `key` for each bucket and partition.
+
+    Args:
+        in_place: Spare the shuffle. Up to `buckets` tasks then each write such a set of files.
+    """
     spark = rows.sparkSession
     with _named(spark, path, rows.schema, key, buckets, partitioned_by) as name:
-        rows.to(spark.table(name).schema).repartition(buckets, key).write.insertInto(name)
+        typed = rows.to(spark.table(name).schema)
+        placed = typed.coalesce(buckets) if in_place else typed.repartition(buckets, key)
+        with sortable_splits(spark):
+            placed.write.insertInto(name)
 
 
 @contextmanager

@@ -371,8 +371,8 @@ class VersionedTable(VersionedOutput):
         if not (in_place or partitioning.bucketed_by):
             rows = partitioning.gathered(rows)
         rows, levels = partitioning.with_levels(rows), partitioning.levels()
-        if partitioning.bucketed_by:
-            write_buckets(rows, path, partitioning.bucketed_by, partitioning.buckets, levels)
+        if key := partitioning.bucketed_by:
+            write_buckets(rows, path, key, partitioning.buckets, levels, in_place=in_place)
         else:
             with sortable_splits(rows.sparkSession):
                 rows.write.parquet(path, partitionBy=levels, compression=COMPRESSION)

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from sendscope import Store
+from sendscope import Store, build_cube
 from sendscope.operators import merge
-from sendscope.sources import keyed
+from sendscope.sources import buckets, keyed
 from sendscope.sources.versions import SENDS_BY_DAY
-from tests.builders import MONDAY, send, version
+from tests.builders import MONDAY, account, lead, send, version
 from tests.support import assert_same_rows, configured, rows_of
 
 MANY, FEW = 200, 30
@@ -84,3 +84,19 @@ def test_a_rule_that_alters_rows_is_applied_to_lone_ones_too(spark, make, tmp_pa
     table = keyed.KeyedTable(spark, tmp_path, ["send_id"]).create(sends.schema, SENDS_BY_DAY)
     table.upsert(sends, lambda row: F.max(row).withField("send_status", F.lit("seen")))
     assert rows_of(table.read(), "send_status") == [("seen",)]
+
+
+def test_many_leads_are_bucketed_without_a_shuffle(make, store, costs, monkeypatch):
+    monkeypatch.setattr(buckets, "MIN_FILE_ROWS", 0)
+    names, senders = [f"lead{n}" for n in range(MANY)], make.senders(account())
+    sends = make.sends(*(send(name, lead_id=name) for name in names))
+    leads = make.leads(*(lead(name, source=name) for name in names))
+    store.start(sends).use_leads(leads)
+    assert costs.shuffled("lead_source_raw") == 0
+    assert_same_rows(store.live_cube(senders), build_cube(sends, leads, senders))
+
+
+def test_rows_are_still_shuffled_if_their_files_would_be_small(spark):
+    enough = 4**2 * buckets.MIN_FILE_ROWS
+    assert buckets.fills_buckets(spark.range(enough), 4)
+    assert not buckets.fills_buckets(spark.range(enough - 1), 4)

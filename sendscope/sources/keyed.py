@@ -24,7 +24,13 @@ from sendscope.operators.metrics import union_all
 from sendscope.operators.screening import key_hashes, repeated_hashes, screen, shared_hashes
 from sendscope.operators.signed import WEIGHT, change
 from sendscope.session import run_together, sortable_splits
-from sendscope.sources.buckets import BUCKETS, buckets_for, read_buckets, write_buckets
+from sendscope.sources.buckets import (
+    BUCKETS,
+    buckets_for,
+    fills_buckets,
+    read_buckets,
+    write_buckets,
+)
 from sendscope.sources.files import COMPRESSION
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import (
@@ -317,14 +323,16 @@ class KeyedTable(VersionedTable):
 
         def enter(column: str) -> None:
             entry = F.xxhash64(column), partitioning.label()
-            entries = rows.select(*entry)
+            entries, in_place = rows.select(*entry), False
             if not fits_broadcast(rows):
                 key = F.col(column).cast("string")
                 is_hot = key.isNull() | key.isin(list(hot_keys(rows, column, buckets)))
                 light, heavy = (rows.where(test).select(*entry) for test in (~is_hot, is_hot))
-                entries = light.union(heavy.distinct())
-            path = f"{self.root}/{indexes[column]}"
-            write_buckets(entries.toDF(*_INDEX_SCHEMA.names), path, "key_hash", buckets)
+                # What is left of the heavy ones is an entry per hot key and partition.
+                entries = light.union(heavy.distinct().repartition(1))
+                in_place = fills_buckets(rows, buckets)
+            path, named = f"{self.root}/{indexes[column]}", entries.toDF(*_INDEX_SCHEMA.names)
+            write_buckets(named, path, "key_hash", buckets, in_place=in_place)
 
         return [partial(enter, column) for column in indexes]
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sendscope import Store, build_cube
 from sendscope.operators import merge
 from sendscope.sources import buckets, keyed
+from sendscope.sources.schemas import INTERNAL_RECIPIENTS
 from sendscope.sources.versions import SENDS_BY_DAY
 from tests.builders import MONDAY, account, lead, send, version
 from tests.support import assert_same_rows, configured, rows_of
@@ -100,3 +101,15 @@ def test_rows_are_still_shuffled_if_their_files_would_be_small(spark):
     enough = 4**2 * buckets.MIN_FILE_ROWS
     assert buckets.fills_buckets(spark.range(enough), 4)
     assert not buckets.fills_buckets(spark.range(enough - 1), 4)
+
+
+def test_a_large_log_is_indexed_without_a_shuffle(make, store, costs, monkeypatch):
+    monkeypatch.setattr(buckets, "MIN_FILE_ROWS", 0)
+    monkeypatch.setattr(keyed, "MAX_LISTED_KEYS", 0)
+    staff = send("qa", lead_id=None, send_date=None, recipient_email="qa@inside.example")
+    sends, leads, _ = make.star(staff, send("qa"), *(send(f"n{n}") for n in range(MANY)))
+    store.start(sends, leads)
+    assert costs.shuffled() < FEW
+    assert store.sends.partitions_with(leads, "lead_id") == {str(MONDAY)}
+    log = store.apply_internal_list(make.of(INTERNAL_RECIPIENTS, [("inside.example", "domain")]))
+    assert rows_of(log.read().where("is_internal_test"), "send_id") == 2 * [("qa",)]

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from sendscope.operators.joins import fits_broadcast, hot_keys
 from sendscope.operators.metrics import union_all
 from sendscope.operators.screening import key_hashes, repeated_hashes, screen, shared_hashes
-from sendscope.operators.signed import WEIGHT, change
+from sendscope.operators.signed import WEIGHT, weighted
 from sendscope.session import run_together, sortable_splits
 from sendscope.sources.buckets import (
     BUCKETS,
@@ -203,7 +203,7 @@ class KeyedTable(VersionedTable):
         paths = [f"{self.root}/{folder}" for folder in version.changes[skipped:] if folder]
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def upsert(
         self,
@@ -233,9 +233,8 @@ class KeyedTable(VersionedTable):
                 F.count("_stored").alias("_copies"),
             )
             differing = merged.where("_copies != 1 OR _after != _before")
-            after = scratch.materialize(union_all([differing.select("_after.*"), alone]))
-            before = scratch.materialize(_matching(stored, after, self.keys))
-            return self._apply(change(before, after), notes)
+            after = union_all([differing.select("_after.*"), alone])
+            return self._apply(after, lambda new: _matching(stored, new, self.keys), scratch, notes)
 
     def replace_rows(
         self, before: DataFrame, after: DataFrame, notes: Notes | None = None
@@ -245,7 +244,8 @@ class KeyedTable(VersionedTable):
         Only the partitions that lose or gain a row are rewritten. `notes` are added to the table's.
         """
         with Scratch(self.spark, COMPRESSION) as scratch:
-            return self._apply(scratch.materialize(change(before, after)), notes)
+            whole_rows = union_all([before.limit(0), after])
+            return self._apply(whole_rows, lambda _: before, scratch, notes)
 
     def _to_combine(
         self, rows: DataFrame, stored: DataFrame, scratch: Scratch, picks: bool
@@ -253,27 +253,41 @@ class KeyedTable(VersionedTable):
         """The arriving `rows` that have to be combined, and those that can be taken as they are."""
         return split_rivals(rows, stored, self.keys[0], scratch) if picks else (rows, rows.limit(0))
 
-    def _apply(self, changes: DataFrame, notes: Notes | None) -> KeyedTable:
-        """Publish the table with the signed `changes`, which have been written down."""
+    def _apply(
+        self,
+        after: DataFrame,
+        displaced_by: Callable[[DataFrame], DataFrame],
+        scratch: Scratch,
+        notes: Notes | None,
+    ) -> KeyedTable:
+        """Publish the table with `after` in the place of the rows that are `displaced_by` them.
+
+        Both are written down once. That copy serves the rewrite, and later `changes_since`.
+        """
         base = self.current()
         notes = {**base.notes, **(notes or {})}
-        if touched := self.partitions_of(changes):
-            self.commit(self._draft_changes(changes, touched), notes)
+        record = self.new_folder("changes") if self._tracked else None
+        path = f"{self.root}/{record}" if record else scratch.new_path()
+        entering = _write_signed(after, 1, f"{path}/entering")
+        leaving = _write_signed(displaced_by(entering), -1, f"{path}/leaving")
+        if touched := self.partitions_of(union_all([leaving, entering])):
+            self.commit(self._draft_changes(touched, leaving, entering, record), notes)
             self.release(self._keep)
-        elif notes != base.notes:
+            return self
+        if record:
+            self.withdraw(record)
+        if notes != base.notes:
             self.commit(self._same_rows(), notes)
         return self
 
     def _same_rows(self) -> Version:
         return replace(self.current(), number=self.next_number(), changes=self._changes_with(None))
 
-    def _draft_changes(self, changes: DataFrame, touched: list[str]) -> Version:
+    def _draft_changes(
+        self, touched: list[str], leaving: DataFrame, entering: DataFrame, record: str | None
+    ) -> Version:
         base, partitioning = self.current(), self.partitioning()
-        leaving, entering = (changes.where(f"{WEIGHT} {sign} 0").drop(WEIGHT) for sign in "<>")
         steps = [partial(self._rewrite, touched, leaving, entering)]
-        if record := self._tracked and self.new_folder("changes"):
-            path = f"{self.root}/{record}"
-            steps.append(partial(changes.write.parquet, path, compression=COMPRESSION))
         renews = base.number - base.layout["indexed_in"] >= MERGES_PER_INDEX
         if not renews:
             steps += self._entries(entering, partitioning, base.indexes, base.layout["buckets"])
@@ -350,6 +364,12 @@ def split_rivals(
     return screen(rows, {column: scratch.materialize(repeated_hashes(values, column))})
 
 
+def _write_signed(rows: DataFrame, weight: int, path: str) -> DataFrame:
+    """Write `rows` with their `weight`, and return the written copy without it."""
+    weighted(rows, weight).write.parquet(path, compression=COMPRESSION)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _labels(entries: DataFrame) -> set[str]:
     return {row.label for row in entries.select("label").distinct().collect()}
 

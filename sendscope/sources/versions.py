@@ -216,6 +216,11 @@ class VersionedOutput:
                 OwnFolder(self.spark, f"{self.root}/{folder}").discard()
                 del own[folder]
 
+    def withdraw(self, folder: str) -> None:
+        """Remove a `new_folder` of this application that is not going to be published."""
+        del _own_folders[self.root][folder]
+        OwnFolder(self.spark, f"{self.root}/{folder}").discard()
+
     def _needed_folders(self, keep: int) -> set[str]:
         if keep < 1:
             raise ValueError("The current version must be kept")

@@ -1,6 +1,7 @@
 """Filling a store and merging a large batch move each row no more often than they have to."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -113,3 +114,12 @@ def test_a_large_log_is_indexed_without_a_shuffle(make, store, costs, monkeypatc
     assert store.sends.partitions_with(leads, "lead_id") == {str(MONDAY)}
     log = store.apply_internal_list(make.of(INTERNAL_RECIPIENTS, [("inside.example", "domain")]))
     assert rows_of(log.read().where("is_internal_test"), "send_id") == 2 * [("qa",)]
+
+
+def test_a_new_send_is_written_once_to_the_log_and_once_to_its_changes(make, store, costs):
+    feed = make.feed(*NEWCOMERS)
+    log = store.start(make.sends()).sync(feed)
+    assert sum(rows for columns, rows in costs.writes if "send_id" in columns) == 2 * MANY
+    assert log.changes_since(1).count() == MANY
+    store.sync(feed)
+    assert len(list(Path(log.root).glob("changes/*"))) == 1

@@ -252,9 +252,10 @@ class Store:
         else:
             latest = partial(_latest_version, listed is not None)
             versions = self.usable_versions(feed)
+            merge = partial(self.sends.draft_merged, in_place=in_place, picks=True)
             draft, sampled, newest, _ = run_together(
                 self.spark,
-                partial(self.sends.draft_merged, rows, versions, latest, layout, in_place=in_place),
+                partial(merge, rows, versions, latest, layout),
                 sample,
                 partial(_time_note, feed),
                 partial(self._quarantine_feed, feed),

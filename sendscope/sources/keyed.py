@@ -112,6 +112,7 @@ class KeyedTable(VersionedTable):
         partitioning: Partitioning,
         *,
         in_place: bool = False,
+        picks: bool = False,
     ) -> Version:
         """`draft` what `rows` would be after an `upsert` of `arriving`, writing each row once."""
         draft_rows = partial(super().draft, partitioning=partitioning, in_place=in_place)
@@ -123,10 +124,13 @@ class KeyedTable(VersionedTable):
                 if _would_move(rows, arriving, self.keys):
                     hashes = scratch.materialize(shared_hashes(rows, arriving, self.keys[0]))
                 stored, others = _split(rows, arriving, self.keys, hashes, gather)
-                rivals = union_all([stored, arriving])
+                contested, alone = self._to_combine(arriving, stored, scratch, picks)
+                if in_place and picks and not partitioning.suits(arriving):
+                    alone = gather(alone)
+                rivals = union_all([stored, contested])
                 winner = combine(F.struct(*rivals.columns)).alias("row")
                 winners = rivals.groupBy(*self.keys).agg(winner).select("row.*")
-                return draft_rows(union_all([others, gather(winners)]))
+                return draft_rows(union_all([others, gather(winners), alone]))
 
         both = union_all([rows, arriving])
         return self._with_new_indexes(both, partitioning, self.indexed, write)

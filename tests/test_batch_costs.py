@@ -123,3 +123,10 @@ def test_a_new_send_is_written_once_to_the_log_and_once_to_its_changes(make, sto
     assert log.changes_since(1).count() == MANY
     store.sync(feed)
     assert len(list(Path(log.root).glob("changes/*"))) == 1
+
+
+def test_a_first_feed_shuffles_only_sends_with_several_versions(make, store, costs):
+    sends, feed = make.sends(send(), send(), send("kept")), make.feed(*BATCH)
+    log = store.start(sends, feed=feed).sends.read()
+    assert costs.carried("send_id") < FEW
+    assert_same_rows(log, merge.sync_sends(sends, feed).select(*log.columns))

@@ -36,6 +36,7 @@ from sendscope.plans.stored_cube import (
 from sendscope.session import run_for_each, run_together
 from sendscope.settings import DEFAULT_SETTINGS, Settings
 from sendscope.sources.buckets import buckets_for, fills_buckets
+from sendscope.sources.files import COMPRESSION
 from sendscope.sources.keyed import KeyedTable
 from sendscope.sources.monthly import BY_MONTH
 from sendscope.sources.schemas import DELIVERIES, FEED, LEADS, SEND_REFERENCES, SENDS
@@ -178,9 +179,15 @@ class Store:
         )
         seniority = F.struct("is_new", "created_at", "delivery_row_id", "added_in")
         rejects = quarantine_path(self.root, DELIVERIES)
+
+        def merge() -> None:
+            with Scratch(self.spark, COMPRESSION) as scratch:
+                rows = scratch.materialize(delivered)
+                self.leads.upsert(rows, lambda row: F.min_by(row, seniority), notes, picks=True)
+
         run_together(
             self.spark,
-            lambda: self.leads.upsert(delivered, lambda row: F.min_by(row, seniority), notes),
+            merge,
             lambda: quarantine(deliveries, "lead_id", DELIVERY_ORDER, rejects, self.keep_versions),
         )
         return self.leads

@@ -12,7 +12,7 @@ from sendscope.operators import merge
 from sendscope.sources import buckets, keyed
 from sendscope.sources.schemas import INTERNAL_RECIPIENTS
 from sendscope.sources.versions import SENDS_BY_DAY
-from tests.builders import MONDAY, account, lead, send, version
+from tests.builders import MONDAY, account, delivery, lead, send, version
 from tests.support import assert_same_rows, configured, rows_of
 
 MANY, FEW = 200, 30
@@ -130,3 +130,15 @@ def test_a_first_feed_shuffles_only_sends_with_several_versions(make, store, cos
     log = store.start(sends, feed=feed).sends.read()
     assert costs.carried("send_id") < FEW
     assert_same_rows(log, merge.sync_sends(sends, feed).select(*log.columns))
+
+
+def test_a_new_lead_is_shuffled_once_to_pick_its_delivery_and_once_to_its_bucket(
+    make, store, costs
+):
+    leads = make.leads(lead())
+    repeats = delivery(1, "lead", source="resold"), delivery(2, "new0", at=-1, source="first")
+    deliveries = make.deliveries(*repeats, *(delivery(10 + n, f"new{n}") for n in range(MANY)))
+    imported = store.start(leads=leads).import_leads(deliveries).read()
+    assert costs.carried("lead_id") < 2 * MANY + FEW
+    expected = merge.import_leads(leads, deliveries)
+    assert_same_rows(imported.select(*expected.columns), expected)

@@ -24,8 +24,9 @@ def key_hashes(rows: DataFrame, column: str) -> DataFrame:
 
 
 def shared_hashes(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The `key_hashes` that both sides have. Nothing else of them is shuffled."""
-    left, right = (key_hashes(side, column).distinct() for side in (rows, others))
+    """The `key_hashes` that both sides have. Of `rows`, hardly any other hashes are shuffled."""
+    near, _ = screen(rows.select(column), {column: key_hashes(others, column)})
+    left, right = (key_hashes(side, column).distinct() for side in (near, others))
     return left.join(right, KEY_HASH, "left_semi")
 
 

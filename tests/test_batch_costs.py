@@ -142,3 +142,11 @@ def test_a_new_lead_is_shuffled_once_to_pick_its_delivery_and_once_to_its_bucket
     assert costs.carried("lead_id") < 2 * MANY + FEW
     expected = merge.import_leads(leads, deliveries)
     assert_same_rows(imported.select(*expected.columns), expected)
+
+
+def test_a_first_feed_shuffles_no_hashes_of_the_sends_that_it_does_not_name(make, store, costs):
+    sends = make.sends(*(send(f"n{n}") for n in range(MANY)))
+    feed = make.feed(version(1, "n1", is_bounced=True), version(2, "new"))
+    log = store.start(sends, feed=feed).sends.read()
+    assert costs.shuffled("key_hash") - costs.shuffled("key_hash", "label") < FEW
+    assert_same_rows(log, merge.sync_sends(sends, feed).select(*log.columns))

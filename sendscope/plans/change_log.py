@@ -25,6 +25,7 @@ from sendscope.operators.signed import change, net, weighted
 from sendscope.plans.store import Store
 from sendscope.session import run_together, sortable_splits
 from sendscope.sources.files import COMPRESSION
+from sendscope.sources.keyed import split_rivals
 from sendscope.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SENDS
 from sendscope.sources.scratch import Scratch
 from sendscope.sources.versions import Version, VersionedTable, by_day
@@ -66,14 +67,19 @@ class ChangeLog:
         with Scratch(store.spark, COMPRESSION) as scratch, sortable_splits(store.spark):
             stored = store.sends.copy_rows_with(versions, scratch)
             known = self._known_lifetimes(stored, versions)
-            states = union_all([known.drop("replaced_at"), weighted(versions.select(*_STATE))])
+            arriving = weighted(versions.select(*_STATE))
+            rivals, alone = split_rivals(arriving, known, "send_id", scratch)
+            states = union_all([known.drop("replaced_at"), rivals])
+            # A send's only version is in force from its run on, with nothing to be sorted against.
+            lived = union_all([lifetimes(states, store.keeps_tags), alone])
             # Spans that stay as they were cancel out in the counts, which spares a shuffle here.
-            spans = scratch.materialize(change(known, lifetimes(states, store.keeps_tags)))
+            spans = scratch.materialize(change(known, lived))
+            replaced = net(spans.where("replaced_at IS NOT NULL"))
             entries = delta_by_run(spans, store.leads.read(), senders, store.settings)
             logged, kept = run_together(
                 store.spark,
                 lambda: self._log(scratch.materialize(entries)),
-                lambda: self._keep_replaced(net(spans.where("replaced_at IS NOT NULL"))),
+                lambda: self._keep_replaced(scratch.materialize(replaced)),
             )
             store.sync(feed, {CHANGES_TABLE: logged, REPLACED_TABLE: kept}, stored)
         for name, table in self._tables.items():

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from sendscope import Store, build_cube
 from sendscope.operators import merge
+from sendscope.plans.change_log import ChangeLog
 from sendscope.sources import buckets, keyed
 from sendscope.sources.schemas import INTERNAL_RECIPIENTS
 from sendscope.sources.versions import SENDS_BY_DAY
-from tests.builders import MONDAY, account, delivery, lead, send, version
+from tests.builders import MONDAY, account, delivery, hour, lead, send, version
 from tests.support import assert_same_rows, configured, rows_of
 
 MANY, FEW = 200, 30
@@ -150,3 +151,13 @@ def test_a_first_feed_shuffles_no_hashes_of_the_sends_that_it_does_not_name(make
     log = store.start(sends, feed=feed).sends.read()
     assert costs.shuffled("key_hash") - costs.shuffled("key_hash", "label") < FEW
     assert_same_rows(log, merge.sync_sends(sends, feed).select(*log.columns))
+
+
+def test_the_change_log_sorts_only_sends_with_several_versions(make, store, costs):
+    sends, leads, senders = make.star(send())
+    log = ChangeLog(store.start(sends, leads)).apply(make.feed(*BATCH), senders).read()
+    assert costs.carried("send_id") < FEW
+    assert_same_rows(
+        log.select("synced_at", "sends_change", "opportunities_change", "bounces_change"),
+        [(hour(0), MANY + 1, 1, 0), (hour(1), 0, 0, 1)],
+    )

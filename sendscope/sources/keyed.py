@@ -403,7 +403,10 @@ def _split(
     """
     if not _would_move(rows, wanted, columns):
         return _matching(rows, wanted, columns), _matching(rows, wanted, columns, "left_anti")
-    hashes = key_hashes(wanted, columns[0]) if hashes is None else hashes
+    if hashes is None:
+        hashes = key_hashes(wanted, columns[0])
+    else:
+        wanted, _ = screen(wanted.select(*columns), {columns[0]: hashes})
     near, rest = screen(rows, {columns[0]: hashes})
     cleared = gather(_matching(near, wanted, columns, "left_anti"))
     return _matching(near, wanted, columns), rest.union(cleared)

@@ -161,3 +161,9 @@ def test_the_change_log_sorts_only_sends_with_several_versions(make, store, cost
         log.select("synced_at", "sends_change", "opportunities_change", "bounces_change"),
         [(hour(0), MANY + 1, 1, 0), (hour(1), 0, 0, 1)],
     )
+
+
+def test_ids_that_the_index_does_not_know_are_not_joined_with_stored_sends(make, store, costs):
+    log = store.start(make.sends(send(), send())).sync(make.feed(*BATCH)).read()
+    assert costs.shuffled("send_id") < MANY + FEW
+    assert rows_of(log.where("origin = 'updated'"), "send_id", "has_opportunity") == [("s", True)]

@@ -42,7 +42,8 @@ from sendscope.sources.versions import (
     no_rows,
 )
 
-KEYS_PER_BUCKET = 16_000_000
+# A task sorts this many entries to write or join a bucket, in about 340 MB and without spilling.
+KEYS_PER_BUCKET = 4_000_000
 
 # Each merge adds a file to every bucket. After this many the indexes are written anew.
 MERGES_PER_INDEX = 200

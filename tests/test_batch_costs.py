@@ -167,3 +167,9 @@ def test_ids_that_the_index_does_not_know_are_not_joined_with_stored_sends(make,
     log = store.start(make.sends(send(), send())).sync(make.feed(*BATCH)).read()
     assert costs.shuffled("send_id") < MANY + FEW
     assert rows_of(log.where("origin = 'updated'"), "send_id", "has_opportunity") == [("s", True)]
+
+
+def test_an_index_bucket_of_a_long_log_can_be_sorted_in_half_a_gigabyte(spark):
+    keys, sorted_entry_bytes = 10**9, 84
+    count = buckets.buckets_for(spark.range(keys), keyed.KEYS_PER_BUCKET)
+    assert keys / count * sorted_entry_bytes < 2**29

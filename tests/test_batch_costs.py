@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from sendscope import Store, build_cube
+from sendscope import Store, Warehouse, build_cube
 from sendscope.operators import merge
 from sendscope.plans.change_log import ChangeLog
+from sendscope.plans.sync_to_report import sync_to_report
 from sendscope.sources import buckets, keyed
-from sendscope.sources.schemas import INTERNAL_RECIPIENTS
+from sendscope.sources.schemas import DELIVERIES, FEED, INTERNAL_RECIPIENTS, LEADS, SENDERS, SENDS
 from sendscope.sources.versions import SENDS_BY_DAY
-from tests.builders import MONDAY, account, delivery, hour, lead, send, version
+from tests.builders import MONDAY, account, delivery, hour, lead, send, version, write_table
 from tests.support import assert_same_rows, configured, rows_of
 
 MANY, FEW = 200, 30
@@ -173,3 +174,13 @@ def test_an_index_bucket_of_a_long_log_can_be_sorted_in_half_a_gigabyte(spark):
     keys, sorted_entry_bytes = 10**9, 84
     count = buckets.buckets_for(spark.range(keys), keyed.KEYS_PER_BUCKET)
     assert keys / count * sorted_entry_bytes < 2**29
+
+
+def test_new_sends_reach_the_report_without_being_shuffled_whole(spark, tmp_path, store, costs):
+    tables = {SENDS: [send()], LEADS: [lead()], SENDERS: [account()], FEED: BATCH, DELIVERIES: []}
+    for name, rows in tables.items():
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+    sunday = MONDAY + timedelta(days=6)
+    report = sync_to_report(Warehouse(spark, tmp_path), MONDAY, sunday, store.root)
+    assert costs.carried("send_id") < FEW
+    assert rows_of(report.read("snapshot"), "sends", "opportunities") == [(MANY + 2, 1)]

@@ -184,3 +184,15 @@ def test_new_sends_reach_the_report_without_being_shuffled_whole(spark, tmp_path
     report = sync_to_report(Warehouse(spark, tmp_path), MONDAY, sunday, store.root)
     assert costs.carried("send_id") < FEW
     assert rows_of(report.read("snapshot"), "sends", "opportunities") == [(MANY + 2, 1)]
+
+
+def test_a_delta_counts_the_sends_and_leads_that_needed_no_merge(make, store, costs):
+    sends, leads, senders = make.star(send(), send("waits", lead_id="late"))
+    before = store.start(sends, leads).inputs(senders).state()
+    store.take_in(make.feed(*BATCH), make.deliveries(delivery(1, "late")))
+    delta = store.inputs(senders).delta_since(before)
+    assert costs.carried("send_id") < FEW
+    assert_same_rows(
+        delta.select("cause", "sends", "opportunities", "bounces"),
+        [("sends", MANY + 1, 1, 1), ("leads", 1, 0, 0)],
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sendscope import Store, Warehouse, build_cube
 from sendscope.operators import merge
 from sendscope.plans.change_log import ChangeLog
+from sendscope.plans.ingest import rewritten_days
 from sendscope.plans.sync_to_report import sync_to_report
 from sendscope.sources import buckets, keyed
 from sendscope.sources.schemas import DELIVERIES, FEED, INTERNAL_RECIPIENTS, LEADS, SENDERS, SENDS
@@ -196,3 +197,10 @@ def test_a_delta_counts_the_sends_and_leads_that_needed_no_merge(make, store, co
         delta.select("cause", "sends", "opportunities", "bounces"),
         [("sends", MANY + 1, 1, 1), ("leads", 1, 0, 0)],
     )
+
+
+def test_days_of_new_sends_are_written_as_they_arrive(make, store, costs):
+    log = store.start(make.sends(send(), send("kept"))).sync(make.feed(*BATCH))
+    assert costs.carried("send_id") < FEW
+    new_days = [(MONDAY + timedelta(days=number), 0, 100, 100) for number in (1, 2)]
+    assert_same_rows(rewritten_days(log, 1), [(MONDAY, 1, 2, 3), *new_days])

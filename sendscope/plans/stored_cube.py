@@ -51,7 +51,7 @@ class CubeInputs:
     ) -> None:
         self.log, self.leads, self.senders, self.settings = log, leads, senders, settings
         self._log_version, self._leads_version = log.current(), leads.current()
-        self._is_monthly = log.partitioning() == BY_MONTH
+        self._partitioning = log.partitioning()
 
     def state(self) -> dict[str, object]:
         """What to note with a result, so that what has changed since can be asked later."""
@@ -79,7 +79,7 @@ class CubeInputs:
         if leads.isEmpty():
             return delta
         # The changed sends have met the new leads above, so here the leads meet the earlier sends.
-        earlier = change(sends, self.log.rows_with(leads, ["lead_id"], self._log_version))
+        earlier = self._earlier_sends(leads, noted["log_version"], sends)
         of_leads = delta_of_leads(earlier, leads, self.senders, self.settings)
         return delta.union(of_leads.selectExpr("'leads' AS cause", "*"))
 
@@ -117,11 +117,23 @@ class CubeInputs:
         state, numbers = self.state(), ("log_version", "leads_version")
         return noted.get("basis") == self._basis and all(noted[n] <= state[n] for n in numbers)
 
+    def _earlier_sends(self, leads: DataFrame, number: int, changes: DataFrame) -> DataFrame:
+        """Signed rows that, for `leads`, add up to their sends in the log's version `number`.
+
+        They are the present rows less the `changes` since. In a partition that did not exist then,
+        the two cancel out, so both are left out.
+        """
+        then, among = self.log.version(number), None
+        if then.layout["partitioning"] == self._log_version.layout["partitioning"]:
+            among = list(then.folders)
+            changes = changes.where(self._partitioning.label().isin(among))
+        return change(changes, self.log.rows_with(leads, ["lead_id"], self._log_version, among))
+
     def _all_leads(self) -> DataFrame:
         return self.leads.read(version=self._leads_version)
 
     def _weeks_in(self, partitions: Iterable[str]) -> set[str]:
-        if self._is_monthly:
+        if self._partitioning == BY_MONTH:
             return {week for month in partitions for week in weeks_of_month(month)}
         return {
             day if day == UNDATED else str(monday_of(date.fromisoformat(day))) for day in partitions

@@ -11,7 +11,7 @@ Stored rows that a batch does not concern are copied to the new files without jo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -176,11 +176,25 @@ class KeyedTable(VersionedTable):
         return _labels(self.index_entries(wanted, column, version))
 
     def rows_with(
-        self, wanted: DataFrame, columns: list[str], version: Version | None = None
+        self,
+        wanted: DataFrame,
+        columns: list[str],
+        version: Version | None = None,
+        among: Collection[str] | None = None,
     ) -> DataFrame:
-        """The rows that match one of `wanted` in `columns`, found by the first of those."""
-        likely = self.read(self.partitions_with(wanted, columns[0], version), version)
-        return _split(likely, wanted, columns)[0]
+        """The rows that match one of `wanted` in `columns`, found by the first of those.
+
+        Args:
+            among: The only partitions to look in. Their rows are screened for the values that the
+                index has there, so that the others, however many, let no further rows through.
+        """
+        version, column, entries = version or self.current(), columns[0], None
+        if among is None:
+            among = self.partitions_with(wanted, column, version)
+        elif among and column in version.indexes and version.folders:
+            entries = self.index_entries(wanted, column, version).where(F.col("label").isin(*among))
+            among = _labels(entries)
+        return _split(self.read(among, version), wanted, columns, entries)[0]
 
     def copy_rows_with(self, wanted: DataFrame, scratch: Scratch) -> DataFrame:
         """A written copy of the `rows_with` the keys of `wanted`.

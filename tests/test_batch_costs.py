@@ -8,11 +8,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sendscope import Store, Warehouse, build_cube
-from sendscope.operators import merge
+from sendscope.operators import merge, screening
 from sendscope.plans.change_log import ChangeLog
 from sendscope.plans.ingest import rewritten_days
 from sendscope.plans.sync_to_report import sync_to_report
 from sendscope.sources import buckets, keyed
+from sendscope.sources.monthly import BY_MONTH
 from sendscope.sources.schemas import DELIVERIES, FEED, INTERNAL_RECIPIENTS, LEADS, SENDERS, SENDS
 from sendscope.sources.versions import SENDS_BY_DAY
 from tests.builders import MONDAY, account, delivery, hour, lead, send, version, write_table
@@ -199,6 +200,44 @@ def test_a_delta_counts_the_sends_and_leads_that_needed_no_merge(make, store, co
     )
 
 
+def test_a_delta_looks_up_earlier_sends_only_for_leads_that_have_some(
+    make, store, costs, tmp_path, monkeypatch
+):
+    names, later = [f"new{n}" for n in range(MANY)], MONDAY + timedelta(days=1)
+    stored = (send(f"n{n}") for n in range(MANY))
+    sends, leads, senders = make.star(send("waits", lead_id="late"), *stored)
+    before = store.start(sends, leads).inputs(senders).state()
+    store.take_in(
+        make.feed(*(version(n, new, lead_id=new, send_date=later) for n, new in enumerate(names))),
+        make.deliveries(*(delivery(n, new) for n, new in enumerate([*names, "late"]))),
+    )
+    # The new leads fill a filter of one word as tens of millions fill the real one.
+    monkeypatch.setattr(screening, "FILTER_WORDS", 1)
+    costs.shuffles.clear()
+    delta = store.inputs(senders).delta_since(before)
+    delta.write.parquet(str(tmp_path / "delta"))
+    # A new send goes to its account and to its lead, and a new lead to the earlier sends.
+    assert costs.carried("lead_id") < 3 * MANY + FEW
+    assert_same_rows(delta.select("cause", "sends"), [("sends", MANY), ("leads", 1)])
+
+
+@pytest.mark.parametrize("layout", [None, SENDS_BY_DAY, BY_MONTH])
+def test_a_late_lead_is_credited_with_earlier_sends_wherever_they_lie_now(
+    make, store, without_broadcast, layout
+):
+    late, later = {"lead_id": "late"}, MONDAY + timedelta(weeks=5)
+    sends, leads, senders = make.star(send("moves", **late), send("stays", send_date=None, **late))
+    before = store.start(sends, leads).inputs(senders).state()
+    feed = (version(n, name, send_date=later, **late) for n, name in enumerate(["moves", "new"]))
+    store.take_in(make.feed(*feed), make.deliveries(delivery(1, "late")))
+    if layout:
+        store.sends.rearrange(layout)
+    assert_same_rows(
+        store.inputs(senders).delta_since(before).select("cause", "send_week", "sends"),
+        [("leads", MONDAY, 1), ("leads", None, 1), ("sends", MONDAY, -1), ("sends", later, 2)],
+    )
+
+
 def test_days_of_new_sends_are_written_as_they_arrive(make, store, costs):
     log = store.start(make.sends(send(), send("kept"))).sync(make.feed(*BATCH))
     assert costs.carried("send_id") < FEW

@@ -24,6 +24,9 @@ MIN_SAMPLED_ROWS = 10
 # At most this many keys are salted. Lighter ones are left to adaptive skew handling.
 MAX_HOT_KEYS = 500
 
+# A sample of several columns fetches at most this many of their heaviest keys in all.
+MAX_FETCHED_KEYS = 10_000
+
 # A hot key is cut into pieces that each fill about an eighth of a shuffle partition.
 PIECES_PER_PARTITION = 8
 
@@ -70,6 +73,38 @@ def key_shares(rows: DataFrame, key: str) -> dict[str, float]:
     return shares
 
 
+def sample_keys(rows: DataFrame, *keys: str) -> None:
+    """Sample all `keys` in one pass over `rows`, so that `key_shares` needs none for each."""
+    values = {key: F.col(key).cast("string") for key in keys}
+    slots = {key: rows.select(value).semanticHash() for key, value in values.items()}
+    shares: dict[str, dict[str, float]] = {
+        key: {}
+        for key, slot in slots.items()
+        if KEY_SHARES not in rows.schema[key].metadata and slot not in _remembered_shares
+    }
+    if not shares:
+        return
+    heaviest = (
+        rows.select(*(values[key] for key in shares))
+        .sample(fraction=SAMPLE_FRACTION, seed=0)
+        .unpivot([], list(shares), "key", "value")
+        .groupingSets([["key", "value"], ["key"]], "key", "value")
+        .agg(F.count("*").alias("sampled"), F.grouping("value").alias("is_total"))
+        .where(F.col("sampled") >= MIN_SAMPLED_ROWS)
+        .orderBy(F.desc("is_total"), F.desc("sampled"))
+        .take(MAX_FETCHED_KEYS)
+    )
+    for row in heaviest:
+        if row.value is not None and len(shares[row.key]) < MAX_HOT_KEYS:
+            shares[row.key][row.value] = row.sampled / heaviest[0].sampled
+    if len(heaviest) == MAX_FETCHED_KEYS:
+        # A column that the others may have crowded out is left to a sample of its own.
+        shares = {key: found for key, found in shares.items() if len(found) == MAX_HOT_KEYS}
+    if len(_remembered_shares) >= _MAX_REMEMBERED:
+        _remembered_shares.clear()
+    _remembered_shares.update({slots[key]: found for key, found in shares.items()})
+
+
 def with_key_shares(rows: DataFrame, *keys: str) -> DataFrame:
     """`rows` with their heaviest `keys` noted, so that readers of a stored copy need no sample."""
     found = run_for_each(rows.sparkSession, partial(key_shares, rows), keys)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sendscope.functions.rules import has_id
 from sendscope.operators.classify import tag_internal_sends, tag_internal_traffic
 from sendscope.operators.cube import build_cube
-from sendscope.operators.joins import with_key_shares
+from sendscope.operators.joins import sample_keys, with_key_shares
 from sendscope.operators.merge import DELIVERY_ORDER, FEED_ORDER, delivered_leads, winning_version
 from sendscope.plans.ingest import quarantine, quarantine_path
 from sendscope.plans.stored_cube import (
@@ -251,19 +251,22 @@ class Store:
         is_monthly = is_partitioned and self.sends.partitioning().name == BY_MONTH.name
         layout = BY_MONTH if is_monthly else SENDS_BY_DAY
         notes = {"seed": seed} | self.internal_list.notes()
-        sample = partial(with_key_shares, sends, *SEND_REFERENCES)
-        in_place = layout.suits(sends)
+        # Without a feed the indexes are made of `sends` alone, and share their count and sample.
+        keys = [*SEND_REFERENCES, *(self.sends.indexed if feed is None else [])]
+        spread, _ = run_together(
+            self.spark, partial(layout.spread_of, sends), partial(sample_keys, sends, *keys)
+        )
+        sampled, in_place = with_key_shares(sends, *SEND_REFERENCES), layout.suits(sends, spread)
         if feed is None:
-            write = partial(self.sends.draft, rows, layout, in_place=in_place, index_from=sends)
-            draft, sampled = run_together(self.spark, write, sample)
+            size = spread.size if spread else None
+            draft = self.sends.draft(rows, layout, in_place=in_place, index_from=sends, size=size)
         else:
             latest = partial(_latest_version, listed is not None)
             versions = self.usable_versions(feed)
             merge = partial(self.sends.draft_merged, in_place=in_place, picks=True)
-            draft, sampled, newest, _ = run_together(
+            draft, newest, _ = run_together(
                 self.spark,
                 partial(merge, rows, versions, latest, layout),
-                sample,
                 partial(_time_note, feed),
                 partial(self._quarantine_feed, feed),
             )
@@ -276,8 +279,9 @@ class Store:
 
     def _write_leads(self, leads: DataFrame, seed: str | None) -> None:
         rows = _with_history(leads, LEAD_HISTORY).withColumn("added_in", F.lit(0))
-        layout = _by_import(rows, merged_through=0)
-        draft = self.leads.draft(rows, layout, in_place=fills_buckets(rows, layout.buckets))
+        size = rows.count()
+        layout = _by_import(rows, merged_through=0, size=size)
+        draft = self.leads.draft(rows, layout, in_place=fills_buckets(rows, layout.buckets, size))
         self.leads.commit(draft, {"seed": seed})
 
     def _merge_old_imports(self) -> None:
@@ -333,8 +337,8 @@ def _time_note(feed: DataFrame, so_far: datetime | None = None) -> dict[str, str
     return {"synced_through": str(max(times))} if times else {}
 
 
-def _by_import(leads: DataFrame, merged_through: int) -> Partitioning:
-    buckets = buckets_for(leads, LEADS_PER_BUCKET)
+def _by_import(leads: DataFrame, merged_through: int, size: int | None = None) -> Partitioning:
+    buckets = buckets_for(leads, LEADS_PER_BUCKET, size)
     label = f"greatest(added_in, {merged_through})"
     return Partitioning("of_import", label, bucketed_by="lead_id", buckets=buckets)
 

@@ -24,16 +24,24 @@ BUCKETS = "buckets"
 MAX_FILES_PER_BUCKET, MIN_FILE_ROWS = 100, 10_000
 
 
-def buckets_for(rows: DataFrame, rows_per_bucket: int) -> int:
-    """Enough buckets to keep all cores busy and each bucket small, as far as Spark allows."""
-    spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_bucket))
+def buckets_for(rows: DataFrame, rows_per_bucket: int, size: int | None = None) -> int:
+    """Enough buckets to keep all cores busy and each bucket small, as far as Spark allows.
+
+    `rows` are counted, unless their `size` is given.
+    """
+    spark, size = rows.sparkSession, rows.count() if size is None else size
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(size / rows_per_bucket))
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
-def fills_buckets(rows: DataFrame, buckets: int) -> bool:
-    """Whether `rows` can be written `in_place` without leaving small or very many files."""
-    return buckets <= MAX_FILES_PER_BUCKET and rows.count() >= buckets**2 * MIN_FILE_ROWS
+def fills_buckets(rows: DataFrame, buckets: int, size: int | None = None) -> bool:
+    """Whether `rows` can be written `in_place` without leaving small or very many files.
+
+    They are counted, unless their `size` is given.
+    """
+    if buckets > MAX_FILES_PER_BUCKET:
+        return False
+    return (rows.count() if size is None else size) >= buckets**2 * MIN_FILE_ROWS
 
 
 def read_buckets(

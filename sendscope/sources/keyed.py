@@ -97,13 +97,18 @@ class KeyedTable(VersionedTable):
         *,
         in_place: bool = False,
         index_from: DataFrame | None = None,
+        size: int | None = None,
     ) -> Version:
-        """Also write the indexes, for which `index_from` may offer the same keys more cheaply."""
+        """Also write the indexes, for which `index_from` may offer the same keys more cheaply.
+
+        Args:
+            size: The number of `rows`, if the caller has counted them.
+        """
         if partitioning is None:
             raise ValueError("A keyed table must be partitioned")
         write = partial(super().draft, rows, partitioning, in_place=in_place)
         entered = rows if index_from is None else index_from
-        return self._with_new_indexes(entered, partitioning, self.indexed, write)
+        return self._with_new_indexes(entered, partitioning, self.indexed, write, size)
 
     def draft_merged(
         self,
@@ -334,12 +339,16 @@ class KeyedTable(VersionedTable):
         partitioning: Partitioning,
         columns: Iterable[str],
         write: Callable[[], Version],
+        size: int | None = None,
     ) -> Version:
         indexes = {column: self.new_folder(f"keys/{column}") for column in columns}
 
         def index() -> int:
-            buckets = buckets_for(rows, KEYS_PER_BUCKET) if indexes else 0
-            run_together(self.spark, *self._entries(rows, partitioning, indexes, buckets))
+            if not indexes:
+                return 0
+            counted = rows.count() if size is None else size
+            buckets = buckets_for(rows, KEYS_PER_BUCKET, counted)
+            run_together(self.spark, *self._entries(rows, partitioning, indexes, buckets, counted))
             return buckets
 
         draft, buckets = run_together(self.spark, write, index)
@@ -347,7 +356,12 @@ class KeyedTable(VersionedTable):
         return replace(draft, layout=layout, indexes=indexes)
 
     def _entries(
-        self, rows: DataFrame, partitioning: Partitioning, indexes: dict[str, str], buckets: int
+        self,
+        rows: DataFrame,
+        partitioning: Partitioning,
+        indexes: dict[str, str],
+        buckets: int,
+        size: int | None = None,
     ) -> list[Callable[[], None]]:
         """For each index, the action that enters `rows` in it.
 
@@ -363,7 +377,7 @@ class KeyedTable(VersionedTable):
                 light, heavy = (rows.where(test).select(*entry) for test in (~is_hot, is_hot))
                 # What is left of the heavy ones is an entry per hot key and partition.
                 entries = light.union(heavy.distinct().repartition(1))
-                in_place = fills_buckets(rows, buckets)
+                in_place = fills_buckets(rows, buckets, size)
             path, named = f"{self.root}/{indexes[column]}", entries.toDF(*_INDEX_SCHEMA.names)
             write_buckets(named, path, "key_hash", buckets, in_place=in_place)
 

@@ -83,6 +83,14 @@ class Version:
         return replace(self, layout=self.layout | {"schema": stored.jsonValue()})
 
 
+@dataclass(frozen=True)
+class Spread:
+    """How many rows there are, and how many of them a write `in_place` leaves in small files."""
+
+    size: int
+    strays: int
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Rows go to folders called `<name>=<label>`, where the label is a SQL expression.
@@ -118,24 +126,31 @@ class Partitioning:
         """`rows` shuffled by folder. Heavy folders are split and light ones packed together."""
         return self.with_levels(rows).hint("rebalance", *self.levels()).select(*rows.columns)
 
-    def suits(self, files: DataFrame) -> bool:
+    def suits(self, files: DataFrame, spread: Spread | None = None) -> bool:
         """Whether the rows of `files` can be written `in_place` with few ending in small files.
 
         That holds for a log that is roughly in time order, and for a stored table until its
-        rewrites have fragmented it. One pass over the partition column tells. A small table is
-        not examined, since shuffling it costs less.
+        rewrites have fragmented it. Their `spread` tells, which is measured unless it is given.
+        """
+        spread = spread or self.spread_of(files)
+        return bool(spread and spread.size and spread.strays <= MAX_STRAY_SHARE * spread.size)
+
+    def spread_of(self, files: DataFrame) -> Spread | None:
+        """How the rows of `files` lie, from one pass over the partition column.
+
+        None for buckets, and for a small table, since shuffling it costs less than examining it.
         """
         if self.bucketed_by or fits_broadcast(files):
-            return False
+            return None
         placed = self.with_levels(files).select(
             F.struct(*self.levels()).alias("folder"), F.spark_partition_id().alias("task")
         )
         pieces = placed.groupBy("folder", "task").agg(F.count("*").alias("size"))
         share = "size / sum(size) OVER (PARTITION BY folder)"
         small = F.expr(f"size < {SMALL_FILE_ROWS} AND {share} < {SMALL_FILE_SHARE}")
-        few_stray = f"sum(if(small, size, 0)) <= {MAX_STRAY_SHARE} * sum(size)"
+        totals = "nvl(sum(size), 0)", "nvl(sum(if(small, size, 0)), 0)"
         with sortable_splits(files.sparkSession):
-            return bool(pieces.withColumn("small", small).selectExpr(few_stray).first()[0])
+            return Spread(*pieces.withColumn("small", small).selectExpr(*totals).first())
 
 
 def by_week(column: str, *, pruned: bool = False) -> Partitioning:

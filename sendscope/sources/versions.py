@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sendscope.operators.joins import fits_broadcast
+from sendscope.operators.signed import WEIGHT, change
 from sendscope.session import run_for_each, sortable_splits
 from sendscope.sources.buckets import read_buckets, write_buckets
 from sendscope.sources.files import COMPRESSION, Folder, OwnFolder
@@ -362,15 +363,25 @@ class VersionedTable(VersionedOutput):
         """Keep this table equal to `derive(source)`, redoing only the partitions that changed.
 
         `derive` must work on each partition by itself, and keep the column that names it. If it
-        even works `row_by_row`, the rows need no shuffle on their way from one table to the other.
+        even works `row_by_row`, the rows need no shuffle on their way from one table to the other,
+        and a partition is left alone if `derive` drops all the rows that have changed in it.
         """
         seen = self.notes().get("source_version")
         notes = {"source_version": source.current().number}
         changed = None if seen is None else source.changed_since(seen)
         if changed == set():
             return
-        rows, partitioning = derive(source.read(changed)), source.partitioning()
-        in_place = row_by_row and partitioning.suits(rows)
+        partitioning, gained = source.partitioning(), None
+        if row_by_row and changed and partitioning == self.partitioning():
+            if (changes := source.changes_since(seen)) is not None:
+                changed, gained = self._affected_by(changes, derive)
+        if gained is None:
+            rows = derive(source.read(changed))
+            # These lie as the source's files do, and the source keeps those from fragmenting.
+            in_place = row_by_row and not partitioning.bucketed_by and not fits_broadcast(rows)
+        else:
+            rows = self.read(changed).unionByName(gained, allowMissingColumns=True)
+            in_place = partitioning.suits(rows)
         if changed is None:
             self.commit(self.draft(rows, partitioning, in_place=in_place), notes)
         else:
@@ -380,6 +391,22 @@ class VersionedTable(VersionedOutput):
         """The partitions that were added, rewritten or removed after version `number`."""
         return self.current().differs_from(self.version(number))
 
+    def changes_since(self, number: int, version: Version | None = None) -> DataFrame | None:
+        """The signed rows that lead on from version `number`. Only a keyed table knows them."""
+        return None
+
+    def _affected_by(
+        self, changes: DataFrame, derive: Callable[[DataFrame], DataFrame]
+    ) -> tuple[set[str], DataFrame | None]:
+        """The partitions that a source's `changes` alter here, and their new rows if none leave."""
+        lost, gained = (
+            derive(changes.where(test).drop(WEIGHT)) for test in (f"{WEIGHT} < 0", f"{WEIGHT} > 0")
+        )
+        moves = change(lost, gained).select(self.partitioning().label(), WEIGHT)
+        found = moves.distinct().collect()
+        only_gains = {weight for _, weight in found} == {1}
+        return {label for label, _ in found}, gained if only_gains else None
+
     def _write(
         self, rows: DataFrame, partitioning: Partitioning | None, in_place: bool
     ) -> dict[str, str]:

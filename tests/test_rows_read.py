@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from sendscope import Store
 from sendscope.operators import joins
+from sendscope.plans import store as store_module
+from sendscope.plans.traffic import TRAFFIC_TABLES, separate_traffic, traffic_table
+from sendscope.sources.schemas import INTERNAL_RECIPIENTS
 from sendscope.sources.versions import SENDS_BY_DAY, UNDATED
-from tests.builders import lead, send
+from tests.builders import lead, send, version, week
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
 
+STAFF = "qa@inside.example"
+
 
 class Watched:
     """The `rows` of a frame, which count the `passes` that Spark makes over them."""
@@ -77,3 +82,43 @@ def test_one_sample_finds_the_same_hot_keys_as_one_for_each_column(spark, monkey
     joins.sample_keys(rows, *rows.columns)
     assert len(joins._remembered_shares) == (3 if fetched == 100 else 0)
     assert [list(joins.key_shares(rows, key).items()) for key in rows.columns] == apart
+
+
+def test_newly_listed_mail_is_moved_with_one_pass_over_its_days(make, store, monkeypatch):
+    others = send("warms", is_warmup=True), send("test", is_internal_test=True), send("kept")
+    separate_traffic(store.start(make.sends(send("staff", recipient_email=STAFF), *others)))
+    store.apply_internal_list(make.of(INTERNAL_RECIPIENTS, [(STAFF, "address")]))
+    read, reads = store.sends.read, []
+
+    def watched_read(days):
+        reads.append(watched := Watched(read(days)))
+        return watched.rows
+
+    monkeypatch.setattr(store.sends, "read", watched_read)
+    separate_traffic(store)
+    assert sum(watched.passes for watched in reads) == 1
+    log, warmup, internal = (traffic_table(store, name) for name in TRAFFIC_TABLES)
+    assert warmup.changed_since(1) == set()
+    assert_same_rows(log.read(), make.sends(send("kept")))
+    assert_same_rows(internal.read().select("send_id"), [("staff",), ("test",)])
+
+
+@pytest.mark.parametrize("tracked", [24, 1])
+def test_traffic_tables_catch_up_with_repeated_undated_and_moved_sends(
+    spark, make, tmp_path, monkeypatch, tracked
+):
+    monkeypatch.setattr(store_module, "TRACKED_BATCHES", tracked)
+    twins = *2 * [send("twin", recipient_email=STAFF)], send("twin", send_date=None)
+    unknown = send("odd", recipient_email=None, is_warmup=None, is_internal_test=None)
+    sends = make.sends(*twins, unknown, send("warms", is_warmup=True))
+    separate_traffic(store := Store(spark, tmp_path).start(sends))
+    store.sync(make.feed(version(1, "warms", send_date=week(1))))
+    store.apply_internal_list(make.of(INTERNAL_RECIPIENTS, [(STAFF, "address")]))
+    store.sync(make.feed(version(2, "warms", at=1, send_date=week(2), is_warmup=True)))
+    separate_traffic(store)
+    log, warmup, internal = (
+        traffic_table(store, name).read().select("send_id", "send_date") for name in TRAFFIC_TABLES
+    )
+    assert_same_rows(log, [("odd", week(0))])
+    assert_same_rows(warmup, [("warms", week(2))])
+    assert_same_rows(internal, [*2 * [("twin", week(0))], ("twin", None)])

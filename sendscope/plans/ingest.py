@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.analyses.settling import late_outcome_restatement
 from sendscope.dimensions import COHORT_WEEK
+from sendscope.functions.rules import has_id
 from sendscope.functions.weeks import week_of
 from sendscope.operators import merge
 from sendscope.operators.classify import tag_internal_traffic
@@ -35,16 +37,29 @@ def quarantine_path(output: str, source: str) -> str:
     return f"{output}/quarantine/{source}"
 
 
+def arrivals(
+    batch: DataFrame, key: str, order: tuple[str, str]
+) -> tuple[datetime | None, list[str]]:
+    """From one pass, when the batch's last row came, and the weeks of its rows without a `key`."""
+    rejected_in = F.when(~has_id(key), by_week(order[0]).label())
+    return tuple(batch.agg(F.max(order[0]), F.collect_set(rejected_in)).first())
+
+
 def quarantine(
-    batch: DataFrame, key: str, order: tuple[str, str], path: str, keep: int = KEPT_VERSIONS
+    batch: DataFrame,
+    key: str,
+    order: tuple[str, str],
+    path: str,
+    keep: int = KEPT_VERSIONS,
+    weeks: Collection[str] | None = None,
 ) -> None:
     """Add the batch's rows without a `key` to the table at `path`, each only once.
 
-    `order` names a row's time of arrival and its id.
+    `order` names a row's time of arrival and its id. The `weeks` from `arrivals` spare a pass.
     """
     rejected = merge.rejected_rows(batch, key)
     table = VersionedTable(batch.sparkSession, path).create(rejected.schema, by_week(order[0]))
-    draft = table.draft_adding(rejected, lambda rows: rows.dropDuplicates(list(order)))
+    draft = table.draft_adding(rejected, lambda rows: rows.dropDuplicates([*order]), touched=weeks)
     if draft.differs_from(table.current()):
         table.commit(draft)
         table.release(keep)

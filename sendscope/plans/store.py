@@ -25,7 +25,7 @@ from sendscope.operators.classify import tag_internal_sends, tag_internal_traffi
 from sendscope.operators.cube import build_cube
 from sendscope.operators.joins import sample_keys, with_key_shares
 from sendscope.operators.merge import DELIVERY_ORDER, FEED_ORDER, delivered_leads, winning_version
-from sendscope.plans.ingest import quarantine, quarantine_path
+from sendscope.plans.ingest import arrivals, quarantine, quarantine_path
 from sendscope.plans.stored_cube import (
     CUBE_TABLE,
     CubeInputs,
@@ -158,14 +158,15 @@ class Store:
         """
         versions = self.usable_versions(feed)
         latest = partial(_latest_version, self.keeps_tags)
+        last_sync, rejected_in = arrivals(feed, "send_id", FEED_ORDER)
 
         def merge() -> None:
             if self._own_leads.exists():
                 self.sends.add_index("lead_id")
-            newest = _time_note(feed, synced_through(self.sends))
+            newest = _time_note(last_sync, synced_through(self.sends))
             self.sends.upsert(versions, latest, {**newest, **(notes or {})}, stored, picks=True)
 
-        run_together(self.spark, merge, partial(self._quarantine_feed, feed))
+        run_together(self.spark, merge, partial(self._quarantine_feed, feed, rejected_in))
         return self.sends
 
     def import_leads(self, deliveries: DataFrame, notes: Notes | None = None) -> KeyedTable:
@@ -264,13 +265,13 @@ class Store:
             latest = partial(_latest_version, listed is not None)
             versions = self.usable_versions(feed)
             merge = partial(self.sends.draft_merged, in_place=in_place, picks=True)
-            draft, newest, _ = run_together(
+            last_sync, rejected_in = arrivals(feed, "send_id", FEED_ORDER)
+            draft, _ = run_together(
                 self.spark,
                 partial(merge, rows, versions, latest, layout),
-                partial(_time_note, feed),
-                partial(self._quarantine_feed, feed),
+                partial(self._quarantine_feed, feed, rejected_in),
             )
-            notes |= newest
+            notes |= _time_note(last_sync)
         self.sends.commit(draft.with_metadata_of(sampled.schema), notes)
 
     def _start_leads(self, leads: DataFrame, seed: str | None) -> None:
@@ -291,9 +292,9 @@ class Store:
             last_merged = sorted(map(int, labels))[3 * len(labels) // 4]
             self.leads.rearrange(_by_import(self.leads.read(), last_merged))
 
-    def _quarantine_feed(self, feed: DataFrame) -> None:
+    def _quarantine_feed(self, feed: DataFrame, weeks: list[str]) -> None:
         rejects = quarantine_path(self.root, FEED)
-        quarantine(feed, "send_id", FEED_ORDER, rejects, self.keep_versions)
+        quarantine(feed, "send_id", FEED_ORDER, rejects, self.keep_versions, weeks)
 
     def _list_in_force(self) -> DataFrame | None:
         """Record a newly given list, and make sure that the stored sends reflect the last one."""
@@ -332,8 +333,8 @@ def _latest_version(keeps_tags: bool, row: Column) -> Column:
     return winner.withField("is_internal_test", flag)
 
 
-def _time_note(feed: DataFrame, so_far: datetime | None = None) -> dict[str, str]:
-    times = [time for time in (so_far, feed.agg(F.max("synced_at")).first()[0]) if time]
+def _time_note(last_sync: datetime | None, so_far: datetime | None = None) -> dict[str, str]:
+    times = [time for time in (so_far, last_sync) if time]
     return {"synced_through": str(max(times))} if times else {}
 
 

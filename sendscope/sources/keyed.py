@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sendscope.operators.joins import fits_broadcast, hot_keys
+from sendscope.operators.joins import KEY_SHARES, fits_broadcast, hot_keys
 from sendscope.operators.metrics import union_all
 from sendscope.operators.screening import key_hashes, repeated_hashes, screen, shared_hashes
 from sendscope.operators.signed import WEIGHT, weighted
@@ -37,6 +37,7 @@ from sendscope.sources.versions import (
     KEPT_VERSIONS,
     Notes,
     Partitioning,
+    Spread,
     Version,
     VersionedTable,
     no_rows,
@@ -258,6 +259,9 @@ class KeyedTable(VersionedTable):
             )
             differing = merged.where("_copies != 1 OR _after != _before")
             after = union_all([differing.select("_after.*"), alone])
+            if len(self.keys) == 1:
+                # Each key is down to one row, so its index needs no sample to look for hot ones.
+                after = after.withMetadata(self.keys[0], {KEY_SHARES: {}})
             return self._apply(after, lambda new: _matching(stored, new, self.keys), scratch, notes)
 
     def replace_rows(
@@ -294,8 +298,12 @@ class KeyedTable(VersionedTable):
         path = f"{self.root}/{record}" if record else scratch.new_path()
         entering = _write_signed(after, 1, f"{path}/entering")
         leaving = _write_signed(displaced_by(entering), -1, f"{path}/leaving")
-        if touched := self.partitions_of(union_all([leaving, entering])):
-            self.commit(self._draft_changes(touched, leaving, entering, record), notes)
+        if spread := self.partitioning().spread_of(entering):
+            touched = sorted({*self.partitions_of(leaving), *spread.partitions})
+        else:
+            touched = self.partitions_of(union_all([leaving, entering]))
+        if touched:
+            self.commit(self._draft_changes(touched, leaving, entering, spread, record), notes)
             self.release(self._keep)
             return self
         if record:
@@ -308,25 +316,33 @@ class KeyedTable(VersionedTable):
         return replace(self.current(), number=self.next_number(), changes=self._changes_with(None))
 
     def _draft_changes(
-        self, touched: list[str], leaving: DataFrame, entering: DataFrame, record: str | None
+        self,
+        touched: list[str],
+        leaving: DataFrame,
+        entering: DataFrame,
+        spread: Spread | None,
+        record: str | None,
     ) -> Version:
         base, partitioning = self.current(), self.partitioning()
-        steps = [partial(self._rewrite, touched, leaving, entering)]
+        steps = [partial(self._rewrite, touched, leaving, entering, spread)]
         renews = base.number - base.layout["indexed_in"] >= MERGES_PER_INDEX
         if not renews:
-            steps += self._entries(entering, partitioning, base.indexes, base.layout["buckets"])
+            buckets, size = base.layout["buckets"], spread.size if spread else None
+            steps += self._entries(entering, partitioning, base.indexes, buckets, size)
         draft = replace(run_together(self.spark, *steps)[0], changes=self._changes_with(record))
         if renews:
             written = self.read(version=draft)
             return self._with_new_indexes(written, partitioning, base.indexes, lambda: draft)
         return draft
 
-    def _rewrite(self, touched: list[str], leaving: DataFrame, entering: DataFrame) -> Version:
+    def _rewrite(
+        self, touched: list[str], leaving: DataFrame, entering: DataFrame, spread: Spread | None
+    ) -> Version:
         stored, partitioning = self.read(touched), self.partitioning()
         in_place = partitioning.suits(stored)
         gather = partitioning.gathered if in_place else _as_they_lie
         _, staying = _split(stored, leaving, self.keys, gather=gather)
-        if in_place and not partitioning.suits(entering):
+        if in_place and not partitioning.suits(entering, spread):
             entering = gather(entering)
         return self.draft_partitions(union_all([staying, entering]), touched, in_place=in_place)
 

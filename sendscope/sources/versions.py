@@ -86,10 +86,11 @@ class Version:
 
 @dataclass(frozen=True)
 class Spread:
-    """How many rows there are, and how many of them a write `in_place` leaves in small files."""
+    """How many rows there are, how many a write `in_place` leaves in small files, and where."""
 
     size: int
     strays: int
+    partitions: list[str]
 
 
 @dataclass(frozen=True)
@@ -149,9 +150,14 @@ class Partitioning:
         pieces = placed.groupBy("folder", "task").agg(F.count("*").alias("size"))
         share = "size / sum(size) OVER (PARTITION BY folder)"
         small = F.expr(f"size < {SMALL_FILE_ROWS} AND {share} < {SMALL_FILE_SHARE}")
-        totals = "nvl(sum(size), 0)", "nvl(sum(if(small, size, 0)), 0)"
+        label = self.label() if self.name == self.pruned_by else F.col(self.name)
+        totals = pieces.select("folder.*", "size", small.alias("small")).agg(
+            F.expr("nvl(sum(size), 0)"),
+            F.expr("nvl(sum(if(small, size, 0)), 0)"),
+            F.collect_set(label),
+        )
         with sortable_splits(files.sparkSession):
-            return Spread(*pieces.withColumn("small", small).selectExpr(*totals).first())
+            return Spread(*totals.first())
 
 
 def by_week(column: str, *, pruned: bool = False) -> Partitioning:
@@ -339,10 +345,19 @@ class VersionedTable(VersionedOutput):
         return Version(self.next_number(), kept | written, layout, indexes=base.indexes)
 
     def draft_adding(
-        self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame], base: Version | None = None
+        self,
+        rows: DataFrame,
+        settle: Callable[[DataFrame], DataFrame],
+        base: Version | None = None,
+        touched: Collection[str] | None = None,
     ) -> Version:
-        """Redraft the partitions that `rows` fall in, as `settle` of them and the stored ones."""
-        touched = self.partitions_of(rows)
+        """Redraft the partitions that `rows` fall in, as `settle` of them and the stored ones.
+
+        Args:
+            touched: Those partitions, if the caller knows them.
+        """
+        if touched is None:
+            touched = self.partitions_of(rows)
         both = self.read(touched, base).unionByName(rows, allowMissingColumns=True)
         return self.draft_partitions(settle(both), touched, base)
 

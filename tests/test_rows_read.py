@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from sendscope import Store
 from sendscope.operators import joins
 from sendscope.plans import store as store_module
+from sendscope.plans.ingest import quarantine_path
+from sendscope.plans.stored_cube import synced_through
 from sendscope.plans.traffic import TRAFFIC_TABLES, separate_traffic, traffic_table
-from sendscope.sources.schemas import INTERNAL_RECIPIENTS
-from sendscope.sources.versions import SENDS_BY_DAY, UNDATED
-from tests.builders import lead, send, version, week
+from sendscope.sources import keyed
+from sendscope.sources.schemas import FEED, INTERNAL_RECIPIENTS
+from sendscope.sources.versions import SENDS_BY_DAY, UNDATED, VersionedTable
+from tests.builders import hour, lead, send, version, week
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
@@ -122,3 +125,39 @@ def test_traffic_tables_catch_up_with_repeated_undated_and_moved_sends(
     assert_same_rows(log, [("odd", week(0))])
     assert_same_rows(warmup, [("warms", week(2))])
     assert_same_rows(internal, [*2 * [("twin", week(0))], ("twin", None)])
+
+
+def test_one_pass_tells_a_feeds_time_and_the_weeks_of_its_rejects(spark, make, store, monkeypatch):
+    feed = make.feed(version(1, "new"), *2 * [version(2, "")], version(3, None, at=200))
+    watched, usable = Watched(feed), store.start(make.sends(send())).usable_versions(feed)
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "usable_versions", lambda _: usable)
+        store.sync(watched.rows)
+    # The merge's own passes are not watched, and the second one writes the rejects.
+    assert watched.passes == 2
+    store.sync(make.feed())
+    assert synced_through(store.sends) == hour(200)
+    assert_same_rows(
+        VersionedTable(spark, quarantine_path(store.root, FEED)).read().select("reason"),
+        [("empty_send_id",), ("missing_send_id",)],
+    )
+
+
+def test_merged_rows_are_measured_once(make, store, monkeypatch):
+    store.start(make.sends(send(), send(), send("kept", send_date=week(2))), make.leads(lead()))
+    write, written = keyed._write_signed, {}
+
+    def watched_write(rows, weight, path):
+        written[weight] = Watched(write(rows, weight, path))
+        return written[weight].rows
+
+    monkeypatch.setattr(keyed, "_write_signed", watched_write)
+    moved, odd = version(1, "s", send_date=week(1)), version(2, "odd", send_date=None, lead_id=None)
+    log = store.sync(make.feed(moved, odd, odd))
+    # The others find the displaced rows, and write the log and two parts of each of its indexes.
+    assert written[1].passes == 1 + 6
+    assert log.changed_since(1) == {str(week(0)), str(week(1)), UNDATED}
+    assert_same_rows(
+        log.read().select("send_id", "send_date"),
+        [("s", week(1)), ("kept", week(2)), ("odd", None)],
+    )
